@@ -16,6 +16,11 @@ def constant(value: Any, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with a costly value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient that is 0 where the denominator is."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DATE_PATTERN, MINUTE, TIME_PATTERN, parse_utc
+from txnrisk.functions.numeric import let
 from txnrisk.functions.text import PLAIN_DECIMAL, matches
 
 Reader = Callable[[Column], Column]
@@ -39,7 +40,7 @@ def parse(text: Column) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
         return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(sealed), unseal)[0]
+    return let(sealed, unseal)
 
 
 def members(value: Column) -> Column:

@@ -68,6 +68,11 @@ class Slicing:
         cuts = constant(self.cuts, ArrayType(self.cut_type))
         return F.when(self.is_cut(), count_at_most(cuts, position, len(self.cuts))).otherwise(0)
 
+    def last_number(self) -> Column:
+        """The last slice of a row's group."""
+        groups = constant([cut["group"] for cut in self.cuts], "array<bigint>")
+        return F.when(self.is_cut(), count_at_most(groups, _group_hash(self.keys), len(self.cuts))).otherwise(0)
+
 
 def plan_slices(
     rows: DataFrame,

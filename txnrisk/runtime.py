@@ -5,9 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from functools import reduce
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -64,14 +64,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached while a block makes several passes over them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several DataFrames, matched by column name; a column that one lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -109,13 +109,23 @@ class AppendTable:
     def parts(self) -> list[str]:
         return [name.removeprefix("part=") for name in self._files.names(self.path, "part=*")]
 
+    def has_seed(self) -> bool:
+        return bool(self._seeds)
+
+    def is_blank(self) -> bool:
+        """Whether nothing was ever stored, which spares a first batch its lookups."""
+        return not self._seeds and not self.parts()
+
     def read(self) -> DataFrame:
         """The seed and the parts that exist now; later parts do not change the result."""
-        return self.read_seed().unionByName(self.read_parts(self.parts()))
+        return self.read_seed().unionByName(self.read_added())
 
     def read_seed(self) -> DataFrame:
         return self._scan(self._seeds)
 
+    def read_added(self) -> DataFrame:
+        return self.read_parts(self.parts())
+
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
         return self._scan([self._folder(part) for part in parts])
 
