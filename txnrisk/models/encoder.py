@@ -54,7 +54,8 @@ class Encoder:
         counted = values.unpivot([], list(CATEGORICAL_FEATURES), "feature", "value").groupBy("feature", "value").count()
         counts = sorted(collect_bounded(counted, "distinct categories"))
 
-        inputs = [Input(name, name, divisors[name]) for name in NUMERIC_FEATURES]
+        # The last digits depend on the order of summation, and would tip values that lie on a tree's split.
+        inputs = [Input(name, name, float(f"{divisors[name]:.12g}")) for name in NUMERIC_FEATURES]
         for name in CATEGORICAL_FEATURES:
             inputs += _indicators(name, {value: count for feature, value, count in counts if feature == name})
         return cls(inputs)
