@@ -1,10 +1,10 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from txnrisk.operators.ordered import SLICE_ROWS_SETTING
 from txnrisk.plans.workspace import Workspace
+from txnrisk.runtime import session_builder
 
 
 def pytest_addoption(parser):
@@ -14,12 +14,13 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("txnrisk tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        # Test inputs are too small for the optimizing compiler to pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC and not a whole hour, so that any reliance on the session zone shows.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .getOrCreate()

@@ -68,7 +68,12 @@ def event_payload(paid: dict, **changes) -> str:
 
 
 def label_payload(transaction_id: str, is_fraud: object = True, **changes) -> str:
-    fields = {"transaction_id": transaction_id, "is_fraud": is_fraud, "observed_at": START.isoformat(), "source": "chargeback"}
+    fields = {
+        "transaction_id": transaction_id,
+        "is_fraud": is_fraud,
+        "observed_at": START.isoformat(),
+        "source": "chargeback",
+    }
     return json.dumps(fields | changes)
 
 
@@ -106,7 +111,10 @@ def history_features(paid: dict, past: list[dict]) -> dict:
         "customer_avg_amount_7d": mean(recent("customer_id", "7d")),
         "customer_avg_amount_30d": mean(month),
         "amount_vs_customer_avg_30d": paid["amount"] / max(mean(month), 0.01),
-        **{f"customer_transactions_{span}": float(len(recent("customer_id", span))) for span in ("5m", "30m", "1h", "24h")},
+        **{
+            f"customer_transactions_{span}": float(len(recent("customer_id", span)))
+            for span in ("5m", "30m", "1h", "24h")
+        },
         "customer_amount_1h": math.fsum(row["amount"] for row in hour),
         "customer_unique_merchants_1h": float(len({row["merchant_id"] for row in hour})),
         "time_since_previous_seconds": seconds,

@@ -23,13 +23,17 @@ def scored(model_name: str, split_name: str, labels, scores, amounts=None) -> li
     ]
 
 
-def random_scores(model_name: str, split_name: str, count: int, seed: int, skill: float = 3, rate: float = 0.1) -> list[dict]:
+def random_scores(
+    model_name: str, split_name: str, count: int, seed: int, skill: float = 3, rate: float = 0.1
+) -> list[dict]:
     """Scores with heavy ties, exact zeros and ones, and two unusable rows."""
     draw = np.random.default_rng(seed)
     labels = draw.random(count) < rate
     scores = 1 / (1 + np.exp(3 - skill * labels - 1.5 * draw.normal(size=count)))
     scores = np.where(draw.random(count) < 0.4, scores.round(1), scores)
-    return scored(model_name, split_name, [*labels, None, 1], [*scores, 0.5, None], draw.uniform(1, 900, count + 2).round(2))
+    return scored(
+        model_name, split_name, [*labels, None, 1], [*scores, 0.5, None], draw.uniform(1, 900, count + 2).round(2)
+    )
 
 
 def columns(records: list[dict], model_name: str, split_name: str) -> list[np.ndarray]:
@@ -102,7 +106,9 @@ def grid(labels: np.ndarray, scores: np.ndarray, amounts: np.ndarray, quantiles=
 def best(pairs: list[dict]) -> dict:
     within_volume = [pair for pair in pairs if pair["review_rate"] <= 0.05 and pair["block_rate"] <= 0.01]
     pool = [pair for pair in pairs if pair["feasible"]] or within_volume or pairs
-    return min(pool, key=lambda it: (round(it["expected_cost"], 3), it["review_rate"], -round(it["fraud_dollar_capture"], 9)))
+    return min(
+        pool, key=lambda it: (round(it["expected_cost"], 3), it["review_rate"], -round(it["fraud_dollar_capture"], 9))
+    )
 
 
 def backtest(records: list[dict], model_name: str) -> dict:

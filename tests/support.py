@@ -54,11 +54,17 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], toler
     inexact = {name for name in columns if any(isinstance(row[name], float) for row in expected)}
 
     def order(row: dict) -> tuple:
-        exact = [str(row[name].timestamp() if hasattr(row[name], "timestamp") else row[name]) for name in columns if name not in inexact]
+        exact = [
+            str(row[name].timestamp() if hasattr(row[name], "timestamp") else row[name])
+            for name in columns
+            if name not in inexact
+        ]
         return exact, [round(row[name] or 0, 6) for name in columns if name in inexact]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        different = {name: (got[name], wanted[name]) for name in columns if not _same(got[name], wanted[name], tolerance)}
+        different = {
+            name: (got[name], wanted[name]) for name in columns if not _same(got[name], wanted[name], tolerance)
+        }
         assert not different, f"got, wanted: {different} in {wanted}"
 
 

@@ -80,7 +80,9 @@ def test_reports_on_existing_tables(run, data_dir, workspace):
         return f"{data_dir}/{name}.parquet"
 
     history, bundles = ("--transactions", table("card_transactions")), ("--bundles", table("model_bundles"))
-    assert run("features", *history, "--label-delay-days", 3)["rows"] > run("features", *history, "--since", "2020-12-01")["rows"] > 0
+    assert run("features", *history, "--label-delay-days", 3)["rows"] > run(
+        "features", *history, "--since", "2020-12-01"
+    )["rows"] > 0
     assert len(run("explain", *bundles)) == 20
     assert len({row["segment_feature"] for row in run("segments", *bundles)}) == 4
 
@@ -91,7 +93,9 @@ def test_reports_on_existing_tables(run, data_dir, workspace):
     ledgers = ("--prediction-ledger", table("prediction_ledger"), "--label-ledger", table("label_ledger"))
     signals = run("retraining", *bundles, *ledgers)
     requests = [json.loads(path.read_text()) for path in Path(workspace.report("retraining_requests")).glob("*.json")]
-    assert signals and sorted(it["evidence"]["observed_value"] for it in requests) == sorted(it["observed_value"] for it in signals)
+    assert signals and sorted(it["evidence"]["observed_value"] for it in requests) == sorted(
+        it["observed_value"] for it in signals
+    )
 
 
 def test_a_missing_bundle_ends_with_a_message(run):
@@ -100,7 +104,16 @@ def test_a_missing_bundle_ends_with_a_message(run):
 
 def test_settings_are_overridden_in_depth_and_checked():
     changed = overridden(DEFAULTS, {"splits": {"end": "2022-01-01"}, "costs": {"review_cost": 9}})
-    assert (changed.splits.end, changed.splits.test, changed.costs.review_cost) == (utc("2022-01-01"), DEFAULTS.splits.test, 9)
-    for wrong in ({"cost": {}}, {"splits": {"tune": "2018-01-01"}}, {"thresholds": {"review": 0.8}}, {"label_delay_days": -1}):
+    assert (changed.splits.end, changed.splits.test, changed.costs.review_cost) == (
+        utc("2022-01-01"),
+        DEFAULTS.splits.test,
+        9,
+    )
+    for wrong in (
+        {"cost": {}},
+        {"splits": {"tune": "2018-01-01"}},
+        {"thresholds": {"review": 0.8}},
+        {"label_delay_days": -1},
+    ):
         with pytest.raises(SettingsError):
             overridden(DEFAULTS, wrong)

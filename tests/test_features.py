@@ -23,11 +23,15 @@ def column(spark, payments, name):
 @pytest.mark.parametrize("delay_days", [7, 0])
 def test_features_equal_brute_force(spark, either_slicing, delay_days):
     payments = awkward_payments(500, seed=delay_days)
-    assert_same_rows(feature_table(frame(spark, payments, SCHEMA), delay_days), stored_features(payments, delay_days * DAY))
+    assert_same_rows(
+        feature_table(frame(spark, payments, SCHEMA), delay_days), stored_features(payments, delay_days * DAY)
+    )
 
 
 def test_a_burst_at_one_instant_counts_in_id_order(spark, tiny_slices):
-    payments = [payment(number, merchant_id=f"shop_{number % 3}", merchant_latitude=number / 2) for number in range(150)]
+    payments = [
+        payment(number, merchant_id=f"shop_{number % 3}", merchant_latitude=number / 2) for number in range(150)
+    ]
     assert_same_rows(feature_table(frame(spark, payments, SCHEMA)), stored_features(payments))
 
 
@@ -62,7 +66,9 @@ def test_the_future_and_young_labels_change_nothing(spark):
         return paid | {"is_fraud": 1} if paid["event_timestamp"] > cutoff - 7 * DAY else paid
 
     def early_features(records):
-        return rows(feature_table(frame(spark, records, SCHEMA)).where(F.col("event_timestamp") <= cutoff).drop("is_fraud"))
+        return rows(
+            feature_table(frame(spark, records, SCHEMA)).where(F.col("event_timestamp") <= cutoff).drop("is_fraud")
+        )
 
     shuffled = random.Random(4).sample(payments, len(payments))
     assert_same_rows(early_features([tampered(paid) for paid in shuffled]), early_features(payments), tolerance=0)

@@ -57,7 +57,13 @@ def csv_text(records, columns=RAW_COLUMNS, **dialect):
 
 def listing(files, **changes):
     return [
-        {"file_name": name, "expected_sha256": hashlib.sha256(text.encode()).hexdigest(), "expected_rows": 0, "expected_frauds": 0} | changes
+        {
+            "file_name": name,
+            "expected_sha256": hashlib.sha256(text.encode()).hexdigest(),
+            "expected_rows": 0,
+            "expected_frauds": 0,
+        }
+        | changes
         for name, text in files.items()
     ]
 
@@ -88,7 +94,10 @@ def every_file_is_large(spark, monkeypatch):
 
 
 def test_records_equal_those_of_pythons_csv_reader(deliver, every_file_is_large):
-    some = [record(f"t{number}", memo='a "long", memo ' * 2000 * (number == 1), job="" if number % 2 else '"') for number in range(60)]
+    some = [
+        record(f"t{number}", memo='a "long", memo ' * 2000 * (number == 1), job="" if number % 2 else '"')
+        for number in range(60)
+    ]
     files = {
         "plain.csv": csv_text(some),
         "odd name+100%.csv": csv_text(some[:3], ["", "memo", *reversed(RAW_COLUMNS)], lineterminator="\n").rstrip("\n"),
@@ -102,13 +111,18 @@ def test_records_equal_those_of_pythons_csv_reader(deliver, every_file_is_large)
         header, *lines = [next(csv.reader([line])) for line in text.splitlines() if line] or [[]]
         for number, cells in enumerate(lines, 1):
             named = dict(zip(header, cells))
-            expected.append({"file_name": name, "record_no": number} | {column: named.get(column) or None for column in RAW_COLUMNS})
+            expected.append(
+                {"file_name": name, "record_no": number} | {column: named.get(column) or None for column in RAW_COLUMNS}
+            )
     assert_same_rows(deliver(files | {"unlisted.csv": csv_text(some)}, listing(files)).records(), expected)
 
 
 def test_the_audit_tells_intact_changed_and_missing_files_apart(deliver, every_file_is_large):
     sent = {"large.csv": "é\r\n" * 500, "empty.csv": "", "changed.csv": "a\r\n", "lost.csv": "a", "small one.csv": "é"}
-    arrived = {name: text for name, text in sent.items() if name != "lost.csv"} | {"changed.csv": "a\n", "LOST.csv": "a"}
+    arrived = {name: text for name, text in sent.items() if name != "lost.csv"} | {
+        "changed.csv": "a\n",
+        "LOST.csv": "a",
+    }
     delivery = deliver(arrived, listing(sent))
     audit = keyed(raw_records.checksum_audit(delivery.manifest, delivery.digests()), "file_name")
     assert {name: (row["status"], row["file_bytes"]) for name, row in audit.items()} == {
@@ -150,14 +164,22 @@ def test_processing_keeps_first_sound_records_and_no_personal_data(spark, delive
 
 def test_a_clean_delivery_passes_the_strict_gate(deliver, workspace):
     files = {"a.csv": csv_text([record(name, category=name, is_fraud=str(int(name == "home"))) for name in CATEGORIES])}
-    checks = validate_delivery(deliver(files, listing(files, expected_rows=14, expected_frauds=1)), workspace, strict=True)
+    checks = validate_delivery(
+        deliver(files, listing(files, expected_rows=14, expected_frauds=1)), workspace, strict=True
+    )
     assert [row["violations"] for row in rows(checks)] == [0] * 8
 
 
 def test_the_strict_gate_reports_every_failure_before_it_stops(spark, deliver, workspace):
-    files = {"a.csv": csv_text([record("t1", amt="0", job=""), record("t1", trans_date_trans_time="soon", category="other")])}
+    files = {
+        "a.csv": csv_text([record("t1", amt="0", job=""), record("t1", trans_date_trans_time="soon", category="other")])
+    }
     with pytest.raises(DeliveryError, match="time_window"):
-        validate_delivery(deliver(files, listing(files, expected_sha256="0", expected_rows=5, expected_frauds=4)), workspace, strict=True)
+        validate_delivery(
+            deliver(files, listing(files, expected_sha256="0", expected_rows=5, expected_frauds=4)),
+            workspace,
+            strict=True,
+        )
     report = read_json(spark, workspace.report("validation.json"))
     assert report["profile"]["records"] == 2
     assert report["violations"] == {
@@ -175,4 +197,6 @@ def test_the_strict_gate_reports_every_failure_before_it_stops(spark, deliver, w
 def test_an_empty_delivery_only_lacks_its_categories(deliver, workspace):
     checks = rows(validate_delivery(deliver({}), workspace))
     assert len(checks) == 8
-    assert [(row["check_name"], row["violations"]) for row in checks if not row["passed"]] == [("category_registry", 14)]
+    assert [
+        (row["check_name"], row["violations"]) for row in checks if not row["passed"]
+    ] == [("category_registry", 14)]

@@ -13,13 +13,17 @@ from txnrisk.schemas import LABEL_SCHEMA, MESSAGE_SCHEMA, PREDICTION_SCHEMA
 def test_observed_rates_equal_brute_force(spark, either_slicing):
     draw, paid = random.Random(1), made_up.awkward_payments(300, seed=1)
     known = [
-        row | {"is_fraud": bool(row["is_fraud"]), "observed_at": draw.choice([row, draw.choice(paid)])["event_timestamp"]}
+        row
+        | {"is_fraud": bool(row["is_fraud"]), "observed_at": draw.choice([row, draw.choice(paid)])["event_timestamp"]}
         for row in paid[::2]
     ]
 
     def rates(row):
         def is_known(label):
-            precedes = (label["event_timestamp"], label["transaction_id"]) < (row["event_timestamp"], row["transaction_id"])
+            precedes = (label["event_timestamp"], label["transaction_id"]) < (
+                row["event_timestamp"],
+                row["transaction_id"],
+            )
             return precedes and label["observed_at"] <= row["event_timestamp"]
 
         return {"transaction_id": row["transaction_id"], **made_up.fraud_rates(row, known, is_known)}
@@ -32,12 +36,16 @@ def test_endlessly_repeated_requests_resolve_to_their_first_or_stored_answer(spa
     sent = [message(n, event_payload(payment(n % 2)), START + (n + 3) % 5 * MINUTE) for n in range(200)]
     too_early = message(999, event_payload(payment(1)), START - DAY)
     stored = frame(spark, [payment(0, decision="BLOCK", fraud_probability=0.9), payment(7)], PREDICTION_SCHEMA)
-    found = ledger.resolve_requests(messages.decode_events(frame(spark, [*sent, *sent[:9], too_early], MESSAGE_SCHEMA)), stored)
+    found = ledger.resolve_requests(
+        messages.decode_events(frame(spark, [*sent, *sent[:9], too_early], MESSAGE_SCHEMA)), stored
+    )
     answers = {
         0: {"outcome": "stored", "first_message_id": None, "stored_decision": "BLOCK", "stored_probability": 0.9},
         1: {"outcome": "repeat", "first_message_id": 7, "stored_decision": None, "stored_probability": None},
     }
-    assert_same_rows(found, [{"message_id": n} | answers[n % 2] | ({"outcome": "new"} if n == 7 else {}) for n in range(200)])
+    assert_same_rows(
+        found, [{"message_id": n} | answers[n % 2] | ({"outcome": "new"} if n == 7 else {}) for n in range(200)]
+    )
 
 
 def test_every_first_label_is_either_joined_or_an_orphan(spark):
@@ -51,7 +59,9 @@ def test_every_first_label_is_either_joined_or_an_orphan(spark):
     valid = messages.valid_labels(messages.decode_labels(frame(spark, sent, MESSAGE_SCHEMA)))
     stored = frame(spark, [payment(1)], PREDICTION_SCHEMA)
     assert_same_rows(labels.labels_with_predictions(valid, stored), [{"transaction_id": "txn0001", "is_fraud": False}])
-    assert_same_rows(labels.orphan_labels(valid, stored), [{"transaction_id": "TXN0001", "message_id": 1, "deliveries": 2}])
+    assert_same_rows(
+        labels.orphan_labels(valid, stored), [{"transaction_id": "TXN0001", "message_id": 1, "deliveries": 2}]
+    )
 
 
 def test_every_histogram_edge_starts_its_bin(spark):

@@ -32,7 +32,9 @@ class System:
 
     def send(self, topic, records):
         self.sent += 1
-        table = frame(self.store.spark, [record | {"topic": topic} for record in records], f"{MESSAGE_SCHEMA}, topic string")
+        table = frame(
+            self.store.spark, [record | {"topic": topic} for record in records], f"{MESSAGE_SCHEMA}, topic string"
+        )
         self.broker.publish(table, f"test-{self.sent}")
 
     @property
@@ -134,7 +136,9 @@ def test_events_in_time_order_get_their_batch_features(spark, new_system):
     paid = [row | {"is_fraud": None} for row in made_up.awkward_payments(120, seed=2)]
     paid.sort(key=lambda row: (row["event_timestamp"], row["transaction_id"]))
     system = new_system()
-    system.send(topics.TRANSACTIONS, [message(n, event_payload(row), row["event_timestamp"]) for n, row in enumerate(paid)])
+    system.send(
+        topics.TRANSACTIONS, [message(n, event_payload(row), row["event_timestamp"]) for n, row in enumerate(paid)]
+    )
     intake.start_features(system.events, system.store).awaitTermination()
     batch = feature_table(frame(spark, paid, made_up.SCHEMA)).select("transaction_id", *NUMERIC_FEATURES)
     assert_same_rows(intake.live_feature_table(system.store).read(), rows(batch))
@@ -156,7 +160,9 @@ def test_deduplication_and_the_time_gate_survive_redelivery(new_system):
 def test_dead_letters_are_published_once_under_their_key(new_system):
     system = new_system()
     for _ in range(2):
-        system.send(topics.TRANSACTIONS, [message(1, event_payload(payment(1), amount=-3.5), key="key-1"), message(2, None)])
+        system.send(
+            topics.TRANSACTIONS, [message(1, event_payload(payment(1), amount=-3.5), key="key-1"), message(2, None)]
+        )
         system.send(topics.LABELS, [message(1, "not json")])
         intake.start_dead_letters(system.events, system.labels, system.store, system.broker).awaitTermination()
     letters = keyed(system.published(topics.DEAD_LETTERS), "message_key")
@@ -174,7 +180,9 @@ def test_label_feedback_equals_brute_force(new_system, either_slicing, labels_ru
         outcome = draw.random() < 0.3
         labeled.append(event | {"is_fraud": outcome, "labeled_at": at})
         labels.append(message(2 * number, label_payload(event["transaction_id"], outcome), at))
-        labels.append(message(2 * number + 1, label_payload(event["transaction_id"], not outcome), at + draw.choice([0, 9]) * DAY))
+        labels.append(
+            message(2 * number + 1, label_payload(event["transaction_id"], not outcome), at + draw.choice([0, 9]) * DAY)
+        )
 
     for third in in_thirds(events):
         due = [label for label in labels if labels_run_ahead or label["received_at"] <= third[-1]["received_at"]]
@@ -199,7 +207,9 @@ def test_first_labels_win_and_orphans_wait_for_their_prediction(spark, new_syste
     book = feedback.LabelBook(system.store, system.store.predictions)
 
     def ingest(*labels):
-        system.send(topics.LABELS, [message(system.sent * 10 + n, label_payload(*label)) for n, label in enumerate(labels)])
+        system.send(
+            topics.LABELS, [message(system.sent * 10 + n, label_payload(*label)) for n, label in enumerate(labels)]
+        )
         feedback.start_label_ingestion(system.labels, system.store, system.broker).awaitTermination()
 
     ingest(("txn0001", True), ("txn0002", True), ("txn0002", False), ("txn0003", True), ("txn0004", "maybe"))
@@ -221,7 +231,9 @@ def loop_outcome(system):
 
 def test_the_loop_recovers_from_a_crash_before_any_of_its_writes(new_system, bundle, monkeypatch):
     events = late_and_early_events(60, seed=5)
-    labels = [message(n, label_payload(e["transaction_id"]), e["received_at"] + HOUR) for n, e in enumerate(events[::3])]
+    labels = [
+        message(n, label_payload(e["transaction_id"]), e["received_at"] + HOUR) for n, e in enumerate(events[::3])
+    ]
     seed = [prediction(0, transaction_id=events[0]["transaction_id"])]
     steady, shaky = new_system(prediction_seed=seed), new_system(prediction_seed=seed)
 
@@ -293,7 +305,9 @@ def test_scoring_degrades_while_the_history_is_corrupt_and_then_recovers(new_sys
     during = [row for row in loop_outcome(stricken) if row["transaction_id"] in outage]
     assert len(during) == 30
     assert all(row["degraded_mode"] and row["decision"] != "APPROVE" for row in during)
-    assert_same_rows(*([row for row in loop_outcome(it) if row["transaction_id"] not in outage] for it in (stricken, steady)))
+    assert_same_rows(
+        *([row for row in loop_outcome(it) if row["transaction_id"] not in outage] for it in (stricken, steady))
+    )
     queued = keyed(outbox.outbox_state(stricken.store), "message_key")
     assert len({row["outbox_id"] for row in queued.values() if row["published_at"] is None}) == 90
 
@@ -307,7 +321,11 @@ def test_a_batch_without_a_single_good_event_stores_nothing(new_system, bundle):
 
 
 def test_published_transactions_can_be_consumed(spark, new_system):
-    paid = [payment(1, TICK, amount=1e-7, customer_home_latitude=None), payment(2, amount=2e6), payment(3, customer_state="il")]
+    paid = [
+        payment(1, TICK, amount=1e-7, customer_home_latitude=None),
+        payment(2, amount=2e6),
+        payment(3, customer_state="il"),
+    ]
     system = new_system()
     system.broker.publish(messages.event_messages(frame(spark, paid, made_up.SCHEMA)), "history")
     (sent,) = system.published(topics.TRANSACTIONS)
@@ -318,7 +336,13 @@ def test_published_transactions_can_be_consumed(spark, new_system):
 
 
 def queued(outbox_id, topic, **changes):
-    row = {"message_key": "txn0001", "payload_json": ' {"é": 1}\n', "published_at": None, "attempts": 0, "created_at": START}
+    row = {
+        "message_key": "txn0001",
+        "payload_json": ' {"é": 1}\n',
+        "published_at": None,
+        "attempts": 0,
+        "created_at": START,
+    }
     return {"outbox_id": outbox_id, "topic": topic} | row | changes
 
 
@@ -332,15 +356,22 @@ def test_the_publisher_delivers_each_pending_message_once(spark, new_system):
     running.stop()
     outbox.deliver(system.store, system.broker, system.store.outbox.read(), "read-again")
 
-    delivered = [{"message_id": n, "topic": t, "payload": ' {"é": 1}\n'} for n, t in ((1, "a/b=c"), (2, "a/b=c"), (4, "other"))]
+    delivered = [
+        {"message_id": n, "topic": t, "payload": ' {"é": 1}\n'} for n, t in ((1, "a/b=c"), (2, "a/b=c"), (4, "other"))
+    ]
     assert_same_rows(system.broker.published(), delivered)
-    state = {key: (row["attempts"], row["published_at"]) for key, row in keyed(outbox.outbox_state(system.store), "outbox_id").items()}
+    state = {
+        key: (row["attempts"], row["published_at"])
+        for key, row in keyed(outbox.outbox_state(system.store), "outbox_id").items()
+    }
     assert state == {1: (1, START + DAY), 2: (5, START + DAY), 3: (1, START), 4: (1, START + 2 * DAY)}
 
 
 def test_routing_gives_each_silent_prediction_one_message(new_system):
     blocked = prediction(2, decision="BLOCK", risk_level="HIGH", reason_codes_json='["Z", "A"]')
-    system = new_system(prediction_seed=[prediction(1), blocked, prediction(3)], outbox_seed=[queued(1, topics.PREDICTIONS)])
+    system = new_system(
+        prediction_seed=[prediction(1), blocked, prediction(3)], outbox_seed=[queued(1, topics.PREDICTIONS)]
+    )
     for _ in range(2):
         outbox.start_alert_routing(system.store, system.broker).awaitTermination()
     sent = keyed(system.broker.published(), "message_key")

@@ -52,7 +52,10 @@ def test_each_event_field_keeps_its_rule(spark):
     good_and_bad = {
         "schema_version": (['"1.0"'], ["1.0", "null", '"1.00"']),
         "currency": (['"USD"'], ["null", '"usd"']),
-        "transaction_id": (['"abc"', '"' + "😀" * 128 + '"', r'"Abc"'], ['"ab"', '"😀😀"', "12345", '"' + "x" * 129 + '"']),
+        "transaction_id": (
+            ['"abc"', '"' + "😀" * 128 + '"', r'"Abc"'],
+            ['"ab"', '"😀😀"', "12345", '"' + "x" * 129 + '"'],
+        ),
         "amount": (
             ['"12.50"', "1e6", "4.25E1", "1e-300", "0.00000001", '"007"'],
             ["0", "1000000.01", '"1e3"', '" 5"', '"5."', '"5d"', '"NaN"', "true", "null", "1e999", "[5]", '{"a": 5}'],
@@ -119,7 +122,9 @@ def test_missing_state_and_population_get_defaults_but_home_does_not(spark):
 
 
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, data_dir):
-    first = messages.first_events(messages.decode_events(spark.read.parquet(f"{data_dir}/transaction_messages.parquet")))
+    first = messages.first_events(
+        messages.decode_events(spark.read.parquet(f"{data_dir}/transaction_messages.parquet"))
+    )
     assert first._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
     assert "Python" not in physical_plan(first)
 
@@ -136,7 +141,10 @@ def test_dead_letters_keep_only_version_and_id_as_written(spark):
     }
     decoded = messages.decode_events(table(spark, [*kept, GOOD]))
     letters = keyed(messages.dead_letters(decoded.union(decoded), topics.TRANSACTIONS), "message_id")
-    found = [(it["payload_schema_version"], it["payload_transaction_id"], it["payload_bytes"]) for _, it in sorted(letters.items())]
+    found = [
+        (it["payload_schema_version"], it["payload_transaction_id"], it["payload_bytes"])
+        for _, it in sorted(letters.items())
+    ]
     assert found == list(kept.values())
     assert [letters[number]["error_type"] for number in (0, 6)] == ["ValidationError", "ValueError"]
     assert all(0 < len(it["error_message"]) <= 200 and "77" not in it["error_message"] for it in letters.values())
@@ -144,7 +152,9 @@ def test_dead_letters_keep_only_version_and_id_as_written(spark):
 
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
-    records = [{"partition": part, "offset": 5, "key": b"k", "value": "é".encode(), "timestamp": START} for part in (0, 1)]
+    records = [
+        {"partition": part, "offset": 5, "key": b"k", "value": "é".encode(), "timestamp": START} for part in (0, 1)
+    ]
     received = topics.from_kafka_records(frame(spark, records, schema))
     assert received.schema == frame(spark, [], MESSAGE_SCHEMA).schema
     assert len(keyed(received, "message_id")) == 2

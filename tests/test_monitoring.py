@@ -8,7 +8,7 @@ from tests.scores import assert_rank_error
 from tests.support import assert_same_rows, frame, keyed, rows
 from txnrisk.operators import drift, performance
 from txnrisk.plans.monitoring import report_drift
-from txnrisk.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from txnrisk.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, PREDICTION_SCHEMA
 from txnrisk.settings import utc
 from txnrisk.sources.reports import read_json
 
@@ -25,7 +25,10 @@ def periods(spark, baseline, current, schema):
 
 def stability_index(baseline, current, deciles):
     inner = np.unique(deciles)[1:-1]
-    before, after = (np.bincount(np.digitize(values, inner), minlength=len(inner) + 1) / len(values) for values in (baseline, current))
+    before, after = (
+        np.bincount(np.digitize(values, inner), minlength=len(inner) + 1) / len(values)
+        for values in (baseline, current)
+    )
     before, after = np.maximum(before, 1e-6), np.maximum(after, 1e-6)
     return float(np.sum((after - before) * np.log(after / before)))
 
@@ -33,7 +36,11 @@ def stability_index(baseline, current, deciles):
 @pytest.mark.parametrize("exact", [True, False])
 def test_population_stability_equals_brute_force(spark, exact):
     draw, size = np.random.default_rng(1), 30_001
-    baseline = {"smooth": draw.normal(size=size).round(9), "tied": draw.poisson(1.5, size) * 1.0, "flag": np.arange(size) % 50 // 49 * 1.0}
+    baseline = {
+        "smooth": draw.normal(size=size).round(9),
+        "tied": draw.poisson(1.5, size) * 1.0,
+        "flag": np.arange(size) % 50 // 49 * 1.0,
+    }
     current = {"smooth": baseline["smooth"][:900] + 9, "tied": draw.poisson(2, 900) * 1.0, "flag": np.ones(900)}
     table = periods(spark, baseline, current, "smooth double, tied double, flag double")
     found = keyed(drift.population_stability(table, list(baseline), exact=exact), "feature")
@@ -54,52 +61,118 @@ def test_an_empty_period_leaves_stability_unknown(spark, baseline, current):
 
 
 def test_categorical_drift_on_hand_worked_cases(spark):
-    baseline = {"same": ["a", None], "disjoint": ["a", "a"], "half": ["a", "a"], "gone": ["a", "b"], "never": [None, None]}
-    current = {"same": ["a", "a"], "disjoint": ["A", "a "], "half": ["a", "b"], "gone": [None, None], "never": [None, None]}
-    expected = {"same": (1, 0.0), "disjoint": (3, 1.0), "half": (2, 1.5 - 0.75 * math.log2(3)), "gone": (2, None), "never": (0, None)}
+    baseline = {
+        "same": ["a", None],
+        "disjoint": ["a", "a"],
+        "half": ["a", "a"],
+        "gone": ["a", "b"],
+        "never": [None, None],
+    }
+    current = {
+        "same": ["a", "a"],
+        "disjoint": ["A", "a "],
+        "half": ["a", "b"],
+        "gone": [None, None],
+        "never": [None, None],
+    }
+    expected = {
+        "same": (1, 0.0),
+        "disjoint": (3, 1.0),
+        "half": (2, 1.5 - 0.75 * math.log2(3)),
+        "gone": (2, None),
+        "never": (0, None),
+    }
     table = periods(spark, baseline, current, ", ".join(f"{name} string" for name in baseline))
     assert_same_rows(
         drift.categorical_drift(table, list(baseline)),
-        [{"feature": name, "distinct_values": count, "js_divergence": value} for name, (count, value) in expected.items()],
+        [
+            {"feature": name, "distinct_values": count, "js_divergence": value}
+            for name, (count, value) in expected.items()
+        ],
     )
 
 
-@pytest.mark.parametrize(("moved", "status"), [("customer_confirmed_fraud_rate", "stable"), ("customer_state", "warning"), ("amount", "critical")])
+@pytest.mark.parametrize(
+    ("moved", "status"),
+    [("customer_confirmed_fraud_rate", "stable"), ("customer_state", "warning"), ("amount", "critical")],
+)
 def test_the_drift_status_depends_on_which_feature_moved(spark, workspace, moved, status):
     steady, is_current = F.col("id") % 50, F.col("id") >= 100
-    values = {name: steady + F.when(is_current, 100 * (name == moved)).otherwise(0) for name in NUMERIC_FEATURES + CATEGORICAL_FEATURES}
+    values = {
+        name: steady + F.when(is_current, 100 * (name == moved)).otherwise(0)
+        for name in NUMERIC_FEATURES + CATEGORICAL_FEATURES
+    }
     table = spark.range(200).select(
         F.when(is_current, AFTER).otherwise(BEFORE).alias("event_timestamp"),
         *(value.cast("double" if name in NUMERIC_FEATURES else "string").alias(name) for name, value in values.items()),
     )
     assert [row["status"] for row in rows(report_drift(table, workspace))] == [status] * 31
     report = read_json(spark, workspace.report("drift.json"))
-    assert (report["status"], set(report["maturing_psi"]), len(report["psi"])) == (status, set(drift.MATURING_FEATURES), 25)
+    assert (report["status"], set(report["maturing_psi"]), len(report["psi"])) == (
+        status,
+        set(drift.MATURING_FEATURES),
+        25,
+    )
 
 
 def test_quality_is_withheld_until_there_are_enough_labels_and_decay_raises_requests(spark):
-    support = {"decayed": (200, 20), "unbundled": (200, 20), "few labels": (199, 50), "few frauds": (300, 19), "unlabeled": (0, 0)}
+    support = {
+        "decayed": (200, 20),
+        "unbundled": (200, 20),
+        "few labels": (199, 50),
+        "few frauds": (300, 19),
+        "unlabeled": (0, 0),
+    }
     served = [
-        {"transaction_id": f"{name}{n}", "model_version": name, "amount": 10.0, "fraud_probability": 0.35, "is_fraud": n < frauds, "known": n < size}
+        {
+            "transaction_id": f"{name}{n}",
+            "model_version": name,
+            "amount": 10.0,
+            "fraud_probability": 0.35,
+            "is_fraud": n < frauds,
+            "known": n < size,
+        }
         for name, (size, frauds) in support.items()
         for n in range(size + 1)
     ]
-    table = frame(spark, served, "transaction_id string, model_version string, amount double, fraud_probability double, is_fraud boolean, known boolean")
-    released = {"review_threshold": 0.4, "block_threshold": 0.9, "test_metrics": {"pr_auc": 0.5, "cost_per_transaction": 0.8}}
+    table = frame(
+        spark,
+        served,
+        f"{PREDICTION_SCHEMA}, is_fraud boolean, known boolean",
+    )
+    released = {
+        "review_threshold": 0.4,
+        "block_threshold": 0.9,
+        "test_metrics": {"pr_auc": 0.5, "cost_per_transaction": 0.8},
+    }
     bundles = frame(
         spark,
         [{"model_version": name} | released for name in ("decayed", "few labels")],
-        "model_version string, review_threshold double, block_threshold double, test_metrics struct<pr_auc double, cost_per_transaction double>",
+        "model_version string, review_threshold double, block_threshold double, "
+        "test_metrics struct<pr_auc double, cost_per_transaction double>",
     )
     outcomes = performance.labeled_predictions(table, table.where("known"), bundles)
-    recall = {name: row["recall"] for name, row in keyed(performance.labeled_performance(table, outcomes), "model_version").items()}
+    recall = {
+        name: row["recall"]
+        for name, row in keyed(performance.labeled_performance(table, outcomes), "model_version").items()
+    }
     assert recall == {"decayed": 0, "unbundled": 1, "few labels": None, "few frauds": None, "unlabeled": None}
 
-    calm = frame(spark, [{"measure": "psi", "drift_value": 0.19, "is_maturing": False}], "measure string, drift_value double, is_maturing boolean")
+    calm = frame(
+        spark,
+        [{"measure": "psi", "drift_value": 0.19, "is_maturing": False}],
+        "measure string, drift_value double, is_maturing boolean",
+    )
     assert_same_rows(
         performance.retraining_signals(calm, outcomes, bundles, "decayed"),
         [
-            {"model_version": "decayed", "trigger_name": name, "observed_value": observed, "limit_value": limit, "automatic_promotion": False}
+            {
+                "model_version": "decayed",
+                "trigger_name": name,
+                "observed_value": observed,
+                "limit_value": limit,
+                "automatic_promotion": False,
+            }
             for name, observed, limit in (("pr_auc_drop", 0.1, 0.45), ("cost_increase", 1.0, 0.92))
         ],
     )

@@ -14,7 +14,12 @@ from txnrisk.operators.quantiles import exact_quantiles
 def skewed_rows(count=400):
     draw = random.Random(1)
     return [
-        {"id": number, "key": draw.choice(["hot", "hot", None, f"k{number % 11}"]), "at": draw.randrange(40), "value": draw.randrange(-9, 99)}
+        {
+            "id": number,
+            "key": draw.choice(["hot", "hot", None, f"k{number % 11}"]),
+            "at": draw.randrange(40),
+            "value": draw.randrange(-9, 99),
+        }
         for number in range(count)
     ]
 
@@ -55,7 +60,7 @@ def test_a_dominant_group_is_cut_evenly_even_at_a_single_instant(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
     table = spark.range(3_000_000).select("id", key.alias("key"), F.lit(0).alias("at"))
     slicing = ordered.plan_slices(table, ["key"], ["at", "id"])
-    largest = table.groupBy("key", slicing.number()).count().agg(F.max("count")).first()[0]
+    largest = slicing.with_slice(table, "slice").groupBy("key", "slice").count().agg(F.max("count")).first()[0]
     assert largest < 2 * ordered.DEFAULT_SLICE_ROWS
     assert table.where(slicing.is_cut()).select("key").distinct().collect() == [(-1,)]
 
@@ -89,8 +94,12 @@ def test_exact_quantiles_equal_numpy(spark, either_slicing):
         "single": np.array([4.2]),
     }
     levels = [Fraction(0), Fraction(1, 3), Fraction(1, 2), Fraction("0.999"), Fraction(1)]
-    table = frame(spark, [{"name": name, "x": x} for name, values in groups.items() for x in values], "name string, x double")
+    table = frame(
+        spark, [{"name": name, "x": x} for name, values in groups.items() for x in values], "name string, x double"
+    )
     found = keyed(exact_quantiles(table, ["name"], "x", levels), "name")
     for name, values in groups.items():
         assert found[name]["size"] == len(values)
-        assert found[name]["quantiles"] == pytest.approx(np.quantile(values, [float(q) for q in levels]), rel=1e-11, abs=0)
+        assert found[name]["quantiles"] == pytest.approx(
+            np.quantile(values, [float(q) for q in levels]), rel=1e-11, abs=0
+        )

@@ -14,11 +14,15 @@ from txnrisk.sources.reports import read_json
 
 def test_reports_read_back_with_odd_text_intact(spark, workspace):
     states = ["", " IL ", 'a"b', "a,b", "a\nb", "a\\", "#", "null", None]
-    payments = frame(spark, [payment(n, customer_state=state, is_fraud=n % 2 or None) for n, state in enumerate(states)], SCHEMA)
+    payments = frame(
+        spark, [payment(n, customer_state=state, is_fraud=n % 2 or None) for n, state in enumerate(states)], SCHEMA
+    )
     assert_same_rows(explore(payments, workspace), rows(profiling.fraud_by_dimension(payments)), tolerance=0)
     files = list(Path(workspace.report("fraud_by_dimension")).rglob("*.csv"))
     assert [file.read_text().splitlines()[0] for file in files] == ["dimension_value,transactions,fraud_rate"] * 5
-    assert read_json(spark, workspace.report("dataset_summary.json"))["minimum_timestamp"] == "2020-03-02T00:00:00.000000Z"
+    assert read_json(
+        spark, workspace.report("dataset_summary.json")
+    )["minimum_timestamp"] == "2020-03-02T00:00:00.000000Z"
 
 
 def test_an_empty_history_can_be_explored(spark, workspace):
@@ -30,7 +34,11 @@ def test_an_empty_history_can_be_explored(spark, workspace):
 def test_histogram_edges_are_exact_and_a_flat_class_has_one_bin(spark):
     on_edges = [payment(step, amount=round(0.1 + 0.07 * step, 2)) for step in range(61)]
     flat = [payment(100 + n, amount=amount, is_fraud=1) for n, amount in enumerate((1000.0, 5000.0))]
-    found = rows(profiling.amount_histogram(frame(spark, [*on_edges, *flat, payment(200, is_fraud=None)], SCHEMA)).orderBy("is_fraud", "bin_no"))
+    found = rows(
+        profiling.amount_histogram(
+            frame(spark, [*on_edges, *flat, payment(200, is_fraud=None)], SCHEMA)
+        ).orderBy("is_fraud", "bin_no")
+    )
     assert [row["transactions"] for row in found] == [1] * 59 + [2, 2]
     assert_same_rows(found[-1:], [{"is_fraud": 1, "bin_no": 0, "bin_low": 1000.0, "bin_high": 1000.0, "density": None}])
 

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, keyed, rows, run_sql
+from tests.support import assert_same_rows, keyed, physical_plan, rows, run_sql
 from txnrisk.errors import BundleError
+from txnrisk.models import classifiers
 from txnrisk.models.bundle import current_bundle, dataset_hash, feature_schema_hash, load_bundle
 from txnrisk.operators import attribution
 from txnrisk.operators.scoring import score_by_bundle
@@ -39,7 +40,9 @@ def shapley_by_definition(bundle_row, feature_row):
     inputs = {}
     for each in bundle_row["encoder"]:
         value = feature_row[each["feature"]]
-        inputs[each["input_name"]] = (value if each["category"] is None else (value or "NA") == each["category"]) / each["divisor"]
+        inputs[each["input_name"]] = (
+            value if each["category"] is None else (value or "NA") == each["category"]
+        ) / each["divisor"]
     nodes = {(node["tree_no"], node["node_no"]): node for node in bundle_row["nodes"]}
     roots = [node for node in nodes.values() if node["node_no"] == 0]
     values = dict.fromkeys(inputs, 0.0)
@@ -54,7 +57,9 @@ def shapley_by_definition(bundle_row, feature_row):
 
         @cache
         def worth(known):
-            return node["fraud_share"] * math.prod(followed if name in known else share for name, followed, share in path)
+            return node["fraud_share"] * math.prod(
+                followed if name in known else share for name, followed, share in path
+            )
 
         players = {name for name, _, _ in path}
         for player in players:
@@ -76,11 +81,19 @@ def test_contributions_equal_the_definition_and_add_up_to_the_score(bundles, few
         inputs, values = shapley_by_definition(bundle_row, row)
         ranked = sorted(values, key=lambda name: (-round(abs(values[name]), 9), name))
         expected += [
-            {"transaction_id": row["transaction_id"], "input_name": name, "rank_no": rank, "input_value": inputs[name], "shap_value": values[name]}
+            {
+                "transaction_id": row["transaction_id"],
+                "input_name": name,
+                "rank_no": rank,
+                "input_value": inputs[name],
+                "shap_value": values[name],
+            }
             for rank, name in enumerate(ranked, 1)
         ]
         own = [each for each in found if each["transaction_id"] == row["transaction_id"]]
-        assert own[0]["base_value"] + sum(each["shap_value"] for each in own) == pytest.approx(own[0]["raw_score"], abs=1e-12)
+        assert own[0]["base_value"] + sum(each["shap_value"] for each in own) == pytest.approx(
+            own[0]["raw_score"], abs=1e-12
+        )
     assert_same_rows(found, expected, tolerance=1e-12)
 
 
@@ -89,7 +102,9 @@ def test_the_explanation_job_ranks_mean_contributions_and_writes_both_reports(sp
     each_row = [shapley_by_definition(bundle_row, row)[1] for row in rows(few_features)]
     means = {name: float(np.mean([abs(values[name]) for values in each_row])) for name in each_row[0]}
     top = sorted(means, key=lambda name: (-means[name], name))[:20]
-    expected = [{"input_name": name, "mean_absolute_shap": means[name], "rank_no": rank} for rank, name in enumerate(top, 1)]
+    expected = [
+        {"input_name": name, "mean_absolute_shap": means[name], "rank_no": rank} for rank, name in enumerate(top, 1)
+    ]
 
     assert_same_rows(explain_bundle(few_features, current_bundle(bundles), workspace), expected)
     assert_same_rows(read_json(spark, workspace.report("explanation/global_importance.json"))["inputs"], expected)
@@ -101,14 +116,18 @@ def test_nothing_to_explain_gives_no_ranking(bundles, few_features, workspace):
 
 
 def test_the_right_transactions_are_explained(spark, data_dir):
-    sql = f"SELECT s.*, event_timestamp FROM ({scoring_sql.BUNDLE_SCORES}) s JOIN card_transactions USING (transaction_id)"
+    sql = f"FROM ({scoring_sql.BUNDLE_SCORES}) s JOIN card_transactions USING (transaction_id)"
     scores = run_sql(data_dir, sql).to_pylist()
     alerts = [row for row in scores if row["decision"] != "APPROVE"]
     in_test = [row for row in scores if (2020, 7) <= row["event_timestamp"].utctimetuple()[:2] < (2021, 1)]
     riskiest = min(in_test, key=lambda row: (-row["raw_score"], row["event_timestamp"], row["transaction_id"]))
 
     def ten_rows_each(explained):
-        return [{"transaction_id": it["transaction_id"], "raw_score": it["raw_score"], "rank_no": n} for it in explained for n in range(1, 11)]
+        return [
+            {"transaction_id": it["transaction_id"], "raw_score": it["raw_score"], "rank_no": n}
+            for it in explained
+            for n in range(1, 11)
+        ]
 
     assert_same_rows(scoring.alert_attributions(spark, data_dir), ten_rows_each(alerts))
     assert_same_rows(scoring.local_attribution(spark, data_dir), ten_rows_each([riskiest]))
@@ -132,6 +151,17 @@ def test_a_tie_goes_left_and_odd_trees_are_read(spark, bundles, few_features):
     assert_same_rows(attribution.top_contributions(scored, bundle, 1), [{"base_value": 0.5, "shap_value": -0.1}] * 6)
 
 
+def test_a_forest_too_large_to_compile_scores_the_same(spark, data_dir, bundles, monkeypatch):
+    def scores():
+        return score_by_bundle(features(spark, data_dir), current_bundle(bundles)).select("transaction_id", "raw_score")
+
+    compiled = scores()
+    monkeypatch.setattr(classifiers, "MAX_COMPILED_NODES", 0)
+    in_workers = scores()
+    assert "Python" in physical_plan(in_workers) and "Python" not in physical_plan(compiled)
+    assert_same_rows(in_workers, rows(compiled), tolerance=0)
+
+
 def test_the_current_bundle_is_the_newest_then_the_greatest_version(bundles):
     same_day = bundles.withColumn("created_at", F.col("training_cutoff"))
     assert current_bundle(same_day).lineage.model_version == max(keyed(bundles, "model_version"))

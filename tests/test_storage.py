@@ -12,7 +12,9 @@ from txnrisk.sources.tables import AppendTable, read_table, replace_table
 
 
 def failing_halfway(spark):
-    return spark.range(0, 10, 1, 2).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    return spark.range(0, 10, 1, 2).select(
+        F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("lost")).alias("id")
+    )
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):

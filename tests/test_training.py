@@ -49,11 +49,15 @@ def benchmarked(features, tmp_path_factory):
 
 def test_the_encoder_pools_rare_values_and_ignores_unseen_ones(spark):
     def table(states):
-        return feature_table(frame(spark, [payment(n, customer_state=state, amount=n + 1.0) for n, state in enumerate(states)], SCHEMA))
+        return feature_table(
+            frame(spark, [payment(n, customer_state=state, amount=n + 1.0) for n, state in enumerate(states)], SCHEMA)
+        )
 
     encoder = Encoder.from_record(Encoder.fit(table(["IL", "IL", None, "NA", "TX", "it's"])).to_record())
     label, value = encoder.indicator("customer_state")
-    new = table(["IL", None, "it's", "il"]).select(label.alias("label"), value.alias("value"), *encoder.numeric_columns())
+    new = table(["IL", None, "it's", "il"]).select(
+        label.alias("label"), value.alias("value"), *encoder.numeric_columns()
+    )
     third = 1 / math.sqrt(2 / 9)
     expected = [
         {"label": name, "value": third if name else 0.0, "amount": amount / np.std(np.arange(6.0)), "hour_cos": 1.0}
@@ -74,11 +78,18 @@ def test_each_learner_ranks_held_out_frauds_far_above_chance(features, trained,
 def test_later_rows_and_storage_layout_do_not_influence_a_model(spark, features, trained, workspace):
     is_later = ~in_splits("train", "tune")
     tampered = features.repartition(5).withColumns(
-        {name: F.when(is_later, value).otherwise(F.col(name)) for name, value in {"is_fraud": 1, "amount": 1e6, "customer_state": "ZZ"}.items()}
+        {
+            name: F.when(is_later, value).otherwise(F.col(name))
+            for name, value in {"is_fraud": 1, "amount": 1e6, "customer_state": "ZZ"}.items()
+        }
     )
     train_models(tampered, ["random_forest"], workspace, QUICK)
     encoder, classifier = load_model(spark, workspace.model("random_forest"))
-    expected = [{name: row[name] for name in ("transaction_id", "score")} for row in trained[1] if row["model_name"] == "random_forest"]
+    expected = [
+        {name: row[name] for name in ("transaction_id", "score")}
+        for row in trained[1]
+        if row["model_name"] == "random_forest"
+    ]
     assert_same_rows(classifier.with_score(features.where(in_splits("test")), encoder, "score"), expected)
 
 
@@ -98,7 +109,9 @@ def test_the_logistic_model_minimizes_the_stated_objective(spark, features, trai
         curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + np.diag(penalty)
         best -= 0.5 * np.linalg.solve(curvature, inputs.T @ (weights * (fitted - labels)) + penalty * best)
     model = load_model(spark, trained[0].model("logistic_regression"))[1].model
-    assert objective(np.append(model.coefficients.toArray(), model.intercept)) == pytest.approx(objective(best), rel=1e-3)
+    assert objective(
+        np.append(model.coefficients.toArray(), model.intercept)
+    ) == pytest.approx(objective(best), rel=1e-3)
 
 
 @pytest.mark.parametrize("name", ["random_forest", "boosted_leafwise"])
@@ -106,9 +119,13 @@ def test_contributions_of_trained_trees_add_up_to_their_own_scores(spark, data_d
     encoder, classifier = load_model(spark, trained[0].model(name))
     bundle = replace(deployed_bundle(spark, data_dir), encoder=encoder, classifier=classifier)
     explained = attribution.top_contributions(score_by_bundle(features.limit(40), bundle), bundle, limit=1000)
-    for row in explained.groupBy("transaction_id", "raw_score", "base_value").agg(F.sum("shap_value").alias("moved")).collect():
+    for row in explained.groupBy("transaction_id", "raw_score", "base_value").agg(
+        F.sum("shap_value").alias("moved")
+    ).collect():
         output = row["base_value"] + row["moved"]
-        assert row["raw_score"] == pytest.approx(output if name == "random_forest" else 1 / (1 + math.exp(-output)), abs=1e-9)
+        assert row["raw_score"] == pytest.approx(
+            output if name == "random_forest" else 1 / (1 + math.exp(-output)), abs=1e-9
+        )
 
 
 def test_a_model_without_trees_is_reported_as_unsupported(spark, data_dir, features, trained, workspace):
@@ -127,7 +144,9 @@ def test_training_without_both_classes_stops_clearly(features, workspace, kept):
 def test_search_proposals_repeat_stay_in_range_and_come_to_span_it():
     for name, (smallest, largest) in experiments.TREE_SIZES.items():
         proposals = [experiments.propose(name, number) for number in range(200)]
-        assert proposals[7] == experiments.propose(name, 7) != experiments.propose(name, 7, replace(DEFAULTS.training, seed=1))
+        assert proposals[7] == experiments.propose(name, 7) != experiments.propose(
+            name, 7, replace(DEFAULTS.training, seed=1)
+        )
         assert all(150 <= it.rounds <= 550 and smallest <= it.tree_size <= largest for it in proposals)
         assert all(0.02 <= it.learning_rate <= 0.15 and 0.65 <= min(it.row_share, it.input_share) for it in proposals)
         assert max(it.rounds for it in proposals) > 530 and max(it.tree_size for it in proposals) > 0.95 * largest
@@ -190,4 +209,7 @@ def test_a_new_bundle_becomes_current_and_older_ones_stay(spark, benchmarked, wo
     save_bundle(spark, replace(first, lineage=replace(first.lineage, model_version="second")), workspace.bundles)
     assert load_bundle(spark, workspace.bundles).lineage.model_version == "second"
     assert load_bundle(spark, pinned).lineage == first.lineage
-    assert set(keyed(list_bundles(spark, workspace.bundles), "model_version")) == {first.lineage.model_version, "second"}
+    assert set(keyed(list_bundles(spark, workspace.bundles), "model_version")) == {
+        first.lineage.model_version,
+        "second",
+    }

@@ -20,7 +20,7 @@ from txnrisk.models.bundle import Bundle, list_bundles, load_bundle
 from txnrisk.operators import ledger, messages, performance, profiling
 from txnrisk.plans import benchmark, features, ingestion, monitoring, scoring, selection
 from txnrisk.plans.workspace import Workspace
-from txnrisk.runtime import build_session, spread
+from txnrisk.runtime import session_builder, spread
 from txnrisk.schemas import MANIFEST_SCHEMA
 from txnrisk.settings import PROFILES, Settings, overridden, utc
 from txnrisk.sources import topics
@@ -292,7 +292,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     function, _ = _COMMANDS[options.command]
     try:
         settings = _settings(options)
-        spark = SparkSession.getActiveSession() or build_session(f"txnrisk {options.command}")
+        spark = SparkSession.getActiveSession() or session_builder(f"txnrisk {options.command}").getOrCreate()
         print(to_json(function(Run(spark, options, Workspace(options.workspace), settings))))
     except RiskError as error:
         print(f"txnrisk {options.command}: {error}", file=sys.stderr)

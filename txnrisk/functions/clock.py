@@ -29,8 +29,8 @@ def utc_date(timestamp: Column) -> Column:
     return F.date_from_unix_date((floor_to(F.unix_micros(timestamp), DAY) / DAY).cast("int"))
 
 
-def minute_of_day(timestamp: Column) -> Column:
-    return F.floor(F.pmod(F.unix_micros(timestamp), F.lit(DAY)) / MINUTE)
+def minute_of_hour(timestamp: Column) -> Column:
+    return F.floor(F.pmod(F.unix_micros(timestamp), F.lit(HOUR)) / MINUTE)
 
 
 def hour_of_day(timestamp: Column) -> Column:

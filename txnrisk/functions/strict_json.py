@@ -1,22 +1,20 @@
 """Strict reading of JSON, built on Spark's variant type.
 
 `from_json` forgives single quotes, trailing text and wrong types, all of which a wire format must
-refuse. Each reader here turns a variant into a typed value, or into null if it breaks the rule.
+refuse. Each reader here turns a `Member` into a typed value, or into null if it breaks the rule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DATE_PATTERN, MINUTE, TIME_PATTERN, parse_utc
-from txnrisk.functions.numeric import let
 from txnrisk.functions.text import PLAIN_DECIMAL, matches
 
-Reader = Callable[[Column], Column]
-
 _OFFSET = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 _LOCAL_TIME = rf"{DATE_PATTERN}T{TIME_PATTERN}(?:\.\d{{1,6}})?"
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
@@ -27,25 +25,38 @@ _WRITE_OPTIONS = {
 }
 
 
-def parse(text: Column) -> Column:
-    """The one JSON value a text holds, as a variant; null if it holds anything else.
+class Member(NamedTuple):
+    """A JSON value as decoded `text`, null for a JSON null, and its SQL type name. Both are null if it is absent."""
+
+    text: Column
+    kind: Column
+
+    @staticmethod
+    def columns(variant: Column, name: str) -> tuple[Column, Column]:
+        """A variant as the two columns that `named` refers to."""
+        return variant.try_cast("string").alias(f"_{name}_text"), F.schema_of_variant(variant).alias(f"_{name}_kind")
+
+    @classmethod
+    def named(cls, name: str) -> Member:
+        return cls(F.col(f"_{name}_text"), F.col(f"_{name}_kind"))
+
+
+Reader = Callable[[Member], Column]
+
+
+def parse_sealed(text: Column) -> Column:
+    """Parse a text for `unseal`.
 
     Spark stops reading after the first value. So the text is parsed inside an array, followed by
     its own hash, which comes out as the second element only if nothing stood in between.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
-    return let(sealed, unseal)
 
-
-def members(value: Column) -> Column:
-    """An object's fields as a map of variants; null for any other value."""
-    return value.try_cast("map<string, variant>")
+def unseal(sealed: Column, text: Column, data_type: str = "variant") -> Column:
+    """The one JSON value that `text` holds; null if it holds anything else, or no value of that type."""
+    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", data_type))
 
 
 def quote_numbers(text: Column) -> Column:
@@ -58,55 +69,39 @@ def serialize(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), _WRITE_OPTIONS)
 
 
-def string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def string_where(rule: Callable[[Column], Column]) -> Reader:
-    return lambda value: F.when(rule(value.try_cast("string")), string(value))
-
+def string(member: Member) -> Column:
+    return F.when(member.kind == "STRING", member.text)
 
-def one_of(*allowed: str) -> Reader:
-    return string_where(lambda text: text.isin(*allowed))
 
-
-def number_where(rule: Callable[[Column], Column]) -> Reader:
+def number(member: Member) -> Column:
     """Reads a JSON number, or a string that holds a plain decimal."""
-
-    def read(value: Column) -> Column:
-        text = value.try_cast("string")
-        number = text.try_cast("double")
-        numeric = matches(text, PLAIN_DECIMAL) | (F.schema_of_variant(value) != "STRING")
-        return F.when(rule(number) & numeric, number)
-
-    return read
+    return F.when((member.kind != "STRING") | matches(member.text, PLAIN_DECIMAL), member.text).try_cast("double")
 
 
-def natural_number(value: Column) -> Column:
-    """Reads a whole number from 0 that fits a BIGINT, however it is spelled."""
-    digits = F.regexp_extract(value.try_cast("string"), r"\A(-?\d++)(?:\.0++)?\z", 1)
-    floating = value.try_cast("double")
-    whole_float = (F.schema_of_variant(value) == "DOUBLE") & (floating % 1 == 0) & (floating < 2.0**63)
-    number = F.when(digits != "", digits.try_cast("bigint")).when(whole_float, floating.try_cast("bigint"))
-    return F.when(number >= 0, number)
+def whole_number(member: Member) -> Column:
+    """Reads a whole `number` that fits a BIGINT, however it is spelled."""
+    floating = member.text.try_cast("double")
+    whole_float = F.when((floating % 1 == 0) & (floating < 2.0**63), floating).try_cast("bigint")
+    digits = F.regexp_extract(member.text, r"\A(-?\d++)(?:\.0++)?\z", 1).try_cast("bigint")
+    return F.when(member.kind == "DOUBLE", whole_float).otherwise(digits)
 
 
-def flag(value: Column) -> Column:
+def flag(member: Member) -> Column:
     """Reads true, false, 1 or 0."""
-    spelled = F.to_json(value)
-    return F.when(spelled.isin("true", "1"), True).when(spelled.isin("false", "0"), False)
+    is_flag = (member.kind != "STRING") & member.text.isin("true", "false", "1", "0")
+    return F.when(is_flag, member.text.isin("true", "1"))
 
 
 def moment(*, needs_offset: bool) -> Reader:
     """Reads an ISO time with up to six decimals. Where no offset is needed, none means UTC."""
     pattern = rf"\A({_LOCAL_TIME}){_OFFSET}{'' if needs_offset else '?'}\z"
 
-    def read(value: Column) -> Column:
-        text = value.try_cast("string")
+    def read(member: Member) -> Column:
+        text = member.text
         local = parse_utc(F.regexp_extract(text, pattern, 1))
         sign = F.substring(text, -6, 1)
         minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("int")
-        ahead = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
+        ahead = F.coalesce(F.when(sign == "+", 1).when(sign == "-", -1) * minutes, F.lit(0))
         return F.timestamp_micros(F.unix_micros(local) - ahead * MINUTE)
 
     return read

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"-?\d++(?:\.\d++)?"
 
-# Possessive quantifiers keep these linear and off the stack, however long a cell is.
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_CELL_AFTER_COMMA = rf',((?:"{_QUOTED_BODY}"?)?[^,]*+)'
+# A comma and the cell after it, capturing the text inside any enclosing quotes. Possessive
+# quantifiers keep the match linear and off the stack, however long a cell is.
+_CELL = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -16,19 +16,11 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def csv_cells(line: Column) -> Column:
-    """The cells of one CSV line, however many, with their quoting still on."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def csv_value(cell: Column) -> Column:
-    """A cell's text with its quoting undone; null if it is empty."""
-    body = F.regexp_extract(cell, rf'\A"({_QUOTED_BODY})', 1)
-    return (
-        F.when(cell.isin("", '"', '""'), None)
-        .when(cell.startswith('"'), F.replace(body, F.lit('""'), F.lit('"')))
-        .otherwise(cell)
-    )
+    """The cells of one CSV line, however many, with their quoting undone."""
+    # No cell holds a line break, so one can stand in for the commas that separate cells.
+    one_per_line = F.substr(F.regexp_replace(F.concat(F.lit(","), line), _CELL, "\n$1"), F.lit(2))
+    unquoted = F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def pseudonym(value: Column, namespace: str, salt: str) -> Column:

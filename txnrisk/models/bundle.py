@@ -118,18 +118,19 @@ def current_bundle(bundles: DataFrame) -> Bundle:
     if not newest:
         raise BundleError("the bundle table is empty")
     row = newest[0]
-    encoder = Encoder(
-        [
-            Input(each["input_name"], each["feature"], each["divisor"], None if each["category"] is None else [each["category"]])
-            for each in row["encoder"]
-        ]
-    )
+    encoder = Encoder([_stored_input(**each) for each in row["encoder"]])
     nodes = pd.DataFrame(row["nodes"]).rename(columns={"fraud_share": "value"})
     nodes["input_no"] = nodes["input_name"].map(encoder.names.index, na_action="ignore")
-    knots = calibration.Isotonic([knot["raw_score"] for knot in row["knots"]], [knot["probability"] for knot in row["knots"]])
+    knots = calibration.Isotonic(
+        [knot["raw_score"] for knot in row["knots"]], [knot["probability"] for knot in row["knots"]]
+    )
     return _bundle(row, encoder, NodeTableClassifier(Forest.from_nodes(nodes, averaged=True)), knots)
 
 
+def _stored_input(input_name: str, feature: str, category: str | None, divisor: float) -> Input:
+    return Input(input_name, feature, divisor, None if category is None else [category])
+
+
 def _is_saved_bundle(files: Files, folder: str) -> bool:
     return not files.is_file(folder) and files.exists(f"{folder}/{_DESCRIPTION}")
 

@@ -97,6 +97,11 @@ def per_model(values: Mapping[str, Column], data_type: str = "double") -> Column
     return F.coalesce(*cases, F.lit(None).cast(data_type))
 
 
+def method_of(calibrators: Mapping[str, Calibrator]) -> Column:
+    """The calibration method of a row's `model_name`."""
+    return per_model({name: F.lit(each.method) for name, each in calibrators.items()}, "string")
+
+
 def with_probability(scores: DataFrame, calibrators: Mapping[str, Calibrator]) -> DataFrame:
     """Add `probability`, keeping the rows that have a score and a calibrator."""
     covered = scores.where(F.col("score").isNotNull() & F.col("model_name").isin(list(calibrators)))
@@ -124,7 +129,9 @@ def fit_calibrators(
     tallies, support = _tallied(scores)
     fittable = {name: seen for name, seen in support.items() if seen.frauds and seen.legitimate}
     ample = [
-        name for name, seen in fittable.items() if seen.frauds >= min_isotonic_frauds and seen.scores >= MIN_ISOTONIC_SCORES
+        name
+        for name, seen in fittable.items()
+        if seen.frauds >= min_isotonic_frauds and seen.scores >= MIN_ISOTONIC_SCORES
     ]
     return _isotonic(tallies, ample) | _platt(tallies, [name for name in fittable if name not in ample])
 
@@ -165,7 +172,9 @@ def _platt(tallies: DataFrame, names: list[str]) -> dict[str, Platt]:
         .toArrow()
         .to_pandas()
     )
-    binned = {name: bins[["x", "positives", "negatives"]].to_numpy().T for name, bins in histogram.groupby("model_name")}
+    binned = {
+        name: bins[["x", "positives", "negatives"]].to_numpy().T for name, bins in histogram.groupby("model_name")
+    }
 
     def sums_over_bins(lines: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
         return {name: np.sum(_loss_terms(np, *binned[name], *line), axis=1) for name, line in lines.items()}
@@ -174,7 +183,8 @@ def _platt(tallies: DataFrame, names: list[str]) -> dict[str, Platt]:
         known = constant({name: line.tolist() for name, line in lines.items()}, "map<string, array<double>>")
         terms = _loss_terms(F, x, positives, negatives, F.col("line")[0], F.col("line")[1])
         open_points = points.where(F.col("model_name").isin(list(lines))).withColumn("line", known[F.col("model_name")])
-        return {row[0]: np.array(row[1:]) for row in open_points.groupBy("model_name").agg(*map(F.sum, terms)).collect()}
+        sums = open_points.groupBy("model_name").agg(*map(F.sum, terms))
+        return {name: np.array(values) for name, *values in sums.collect()}
 
     flat = {name: np.array([0.0, math.log(bins[1].sum() / bins[2].sum())]) for name, bins in binned.items()}
     fitted = _newton(sums_over_rows, _newton(sums_over_bins, flat))

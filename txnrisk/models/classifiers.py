@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import UnsupportedModelError
+from txnrisk.functions.numeric import let
 from txnrisk.models.encoder import Encoder
 from txnrisk.models.forest import Forest
+from txnrisk.runtime import computed_once
 
 # The vector column that MLlib models are fitted on.
 INPUTS = "model_inputs"
+# Forests up to this size are compiled into the query; larger ones are evaluated in Python workers.
+MAX_COMPILED_NODES = 10_000
+MAX_COMPILED_TREES = 100
 
 
 class Classifier(Protocol):
@@ -35,7 +40,14 @@ class NodeTableClassifier:
     forest: Forest
 
     def with_score(self, features: DataFrame, encoder: Encoder, name: str) -> DataFrame:
-        return features.withColumn(name, self.forest.output(encoder.array()))
+        if len(self.forest.left) > MAX_COMPILED_NODES or len(self.forest.roots) > MAX_COMPILED_TREES:
+            return features.withColumn(name, self.forest.output(encoder.array()))
+        columns = [f"_input_{number}" for number in range(len(encoder.inputs))]
+        inputs = {columns[number]: encoder.inputs[number].value() for number in set(self.forest.input_no)}
+        # The lambda keeps this step out of whole-stage code generation. That would make one method of
+        # all trees, too large for the JVM to compile; outside it Spark splits them into small ones.
+        score = F.expr(self.forest.output_sql(columns)) + let(F.lit(0.0), lambda zero: zero)
+        return computed_once(features.withColumns(inputs).withColumn(name, score).drop(*inputs), name)
 
     def trees(self, spark: SparkSession) -> Forest:
         return self.forest

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import batched, groupby
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
@@ -19,6 +20,7 @@ from txnrisk.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 # Values seen in fewer fit rows than this share one indicator per feature.
 MIN_CATEGORY_ROWS = 2
 INFREQUENT = "infrequent"
+_INPUTS_PER_LOOKUP = 64
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,12 @@ class Encoder:
         return [each.name for each in self.inputs]
 
     def array(self) -> Column:
-        return F.array(*(each.value() for each in self.inputs))
+        """All input values. Neighboring indicators of a feature come from one lookup, not one comparison each."""
+        pieces = []
+        for feature, run in groupby(self.inputs, lambda each: each.categories and each.feature):
+            for inputs in batched(run, _INPUTS_PER_LOOKUP):
+                pieces.append(_looked_up(feature, inputs) if feature else F.array(*(each.value() for each in inputs)))
+        return F.concat(*pieces)
 
     def vector(self) -> Column:
         return array_to_vector(self.array())
@@ -92,6 +99,16 @@ class Encoder:
         return found["label"], F.coalesce(found["value"], F.lit(0.0))
 
 
+def _looked_up(feature: str, inputs: Sequence[Input]) -> Column:
+    by_category = {
+        category: [(category in each.categories) / each.divisor for each in inputs]
+        for owner in inputs
+        for category in owner.categories
+    }
+    found = constant(by_category, "map<string, array<double>>")[category_value(feature)]
+    return F.coalesce(found, F.array_repeat(F.lit(0.0), len(inputs)))
+
+
 def _indicators(feature: str, counts: Mapping[str, int]) -> Iterable[Input]:
     def indicator(label: str, categories: list[str]) -> Input:
         share = sum(counts[category] for category in categories) / sum(counts.values())

@@ -1,8 +1,8 @@
-"""Tree ensembles given as a table of nodes: their output and its Shapley values, batch by batch in tasks."""
+"""Tree ensembles given as a table of nodes: their output, and its Shapley values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,8 +80,19 @@ class Forest:
             divisor=len(roots) if averaged else 1,
         )
 
+    def output_sql(self, columns: Sequence[str]) -> str:
+        """The ensemble's output as a SQL expression over one column per input. It grows with the nodes."""
+
+        def subtree(node: int) -> str:
+            if self.left[node] == node:
+                return f"{self.value[node].item()!r}D"
+            goes_left = f"{columns[self.input_no[node]]} <= {self.threshold[node].item()!r}D"
+            return f"CASE WHEN {goes_left} THEN {subtree(self.left[node])} ELSE {subtree(self.right[node])} END"
+
+        return f"({' + '.join(map(subtree, self.roots))}) / {self.divisor}"
+
     def output(self, inputs: Column) -> Column:
-        """The ensemble's output for an array of inputs."""
+        """The ensemble's output for an array of inputs, computed on Arrow batches for a forest of any size."""
 
         @F.arrow_udf("double")
         def forest_output(batch: pa.Array) -> pa.Array:

@@ -48,11 +48,13 @@ def look_back(marks: DataFrame, ages: Sequence[int]) -> DataFrame:
     spark = marks.sparkSession
     count = marks.count()
     by_arrival = plan_slices(marks, TIMELINE, ARRIVED, row_count=count, max_slices=MAX_SLICES)
-    work = marks.withColumns({"block": by_arrival.number(), "turn": F.col("arrived"), "tie": F.col("message_id")})
+    work = by_arrival.with_slice(marks, "block").withColumns({"turn": F.col("arrived"), "tie": F.col("message_id")})
     if by_arrival.cuts:
         work = work.unionByName(_across_arrival_slices(marks, by_arrival, ages), allowMissingColumns=True)
 
-    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(count / slice_rows(spark))) + 4 * len(by_arrival.cuts)
+    # Every slice that is cut off comes back as up to one slice of questions per age.
+    slices = math.ceil(count / slice_rows(spark)) + len(by_arrival.cuts) * len(ages)
+    buckets = max(spark.sparkContext.defaultParallelism, slices)
     totals = ", ".join(f"{weight}_{index} double" for index in range(len(ages)) for weight in WEIGHTS)
     latest = marks.select(F.struct(*DETAILS)).schema[0].dataType.simpleString()
 
@@ -69,11 +71,11 @@ def look_back(marks: DataFrame, ages: Sequence[int]) -> DataFrame:
 
 def _across_arrival_slices(marks: DataFrame, by_arrival: Slicing, ages: Sequence[int]) -> DataFrame:
     """The marks of cut timelines again, in blocks of time, each taking its arrival slice as its turn."""
-    cut = marks.where(by_arrival.is_cut()).withColumns({"turn": by_arrival.number(), "tie": F.lit(0)})
-    single = constant([{"bit": 1 << index, "age": age} for index, age in enumerate(ages)], "array<struct<bit int, age bigint>>")
+    cut = by_arrival.with_slice(marks.where(by_arrival.is_cut()), "turn").withColumn("tie", F.lit(0))
+    each_question = [{"bit": 1 << index, "age": age} for index, age in enumerate(ages)]
     questions = (
         cut.drop(*WEIGHTS)
-        .select("*", F.inline(single))
+        .select("*", F.inline(constant(each_question, "array<struct<bit int, age bigint>>")))
         .where(F.col("asks").bitwiseAND(F.col("bit")) > 0)
         .withColumns({"asks": F.col("bit"), "about": F.col("micros") - F.col("age")})
         .drop("bit", "age")
@@ -84,12 +86,13 @@ def _across_arrival_slices(marks: DataFrame, by_arrival: Slicing, ages: Sequence
 
     onwards = Window.partitionBy(*TIMELINE, "turn").orderBy("block")
     summaries = (
-        counting.groupBy(*TIMELINE, "turn", "tie", "asks", by_time.number().alias("block"))
+        by_time.with_slice(counting, "block")
+        .groupBy(*TIMELINE, "turn", "tie", "asks", "block")
         .agg(*summary_mark())
         .withColumns(
             {
                 **{name: F.sum(name).over(onwards) for name in WEIGHTS},
-                "until": F.coalesce(F.lead("block").over(onwards), by_time.last_number()),
+                "until": F.coalesce(F.lead("block").over(onwards), by_time.last_slice()),
             }
         )
         .where(F.col("block") < F.col("until"))
@@ -99,7 +102,7 @@ def _across_arrival_slices(marks: DataFrame, by_arrival: Slicing, ages: Sequence
     )
     # Negative block numbers keep these apart from the slices by arrival.
     return (
-        timed.withColumn("block", by_time.number())
+        by_time.with_slice(timed, "block")
         .drop("about")
         .unionByName(summaries)
         .withColumn("block", -1 - F.col("block"))

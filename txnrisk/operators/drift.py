@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import within
-from txnrisk.functions.numeric import rounded
+from txnrisk.functions.numeric import constant, rounded
 from txnrisk.operators.ordered import top_ranked
 from txnrisk.operators.quantiles import approximate_quantiles, exact_quantiles
 from txnrisk.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -54,35 +56,42 @@ def population_stability(
     single bin and so an index of 0. Without `exact` the deciles come from a sketch, which saves a
     pass; the index is still exact for the deciles returned.
     """
-    values = _two_periods(rows, splits).select("is_baseline", *(rounded(F.col(name)).alias(name) for name in features))
-    baseline = values.where("is_baseline").unpivot([], list(features), "feature", "value")
-    quantiles = (exact_quantiles if exact else approximate_quantiles)(baseline, ["feature"], "value", DECILES)
-    deciles = dict.fromkeys(features, ()) | {row["feature"]: row["quantiles"] for row in quantiles.collect()}
+    # One narrow row per value keeps the generated code small enough for the JVM to compile.
+    values = _two_periods(rows, splits).select(
+        "is_baseline", F.posexplode(F.array(*features)).alias("feature_no", "value")
+    )
+    values = values.withColumn("value", rounded(F.col("value")))
+    find_quantiles = exact_quantiles if exact else approximate_quantiles
+    quantiles = find_quantiles(values.where("is_baseline"), ["feature_no"], "value", DECILES)
+    found = dict(quantiles.select("feature_no", "quantiles").collect())
+    deciles = [found.get(number, []) for number in range(len(features))]
 
-    def bin_no(name: str) -> Column:
-        inner_edges = sorted(set(deciles[name]))[1:-1]
-        return F.expr(" + ".join(["0", *(f"int(`{name}` >= {edge!r}D)" for edge in inner_edges)])).alias(name)
+    inner_edges = constant([sorted(set(each))[1:-1] for each in deciles], "array<array<double>>")[F.col("feature_no")]
+    reached = (F.when(F.col("value") >= F.get(inner_edges, at), 1).otherwise(0) for at in range(len(DECILES) - 2))
 
     def share(period: str) -> Column:
-        of_feature = F.sum(period).over(Window.partitionBy("feature"))
+        of_feature = F.sum(period).over(Window.partitionBy("feature_no"))
         return F.greatest(F.try_divide(period, of_feature), F.lit(SMALLEST_SHARE))
 
     indexes = (
-        values.select("is_baseline", *map(bin_no, features))
-        .unpivot("is_baseline", list(features), "feature", "bin_no")
-        .groupBy("feature", "bin_no")
+        values.groupBy("feature_no", reduce(add, reached).alias("bin_no"))
         .agg(*_period_counts())
         .withColumn("term", (share("current") - share("baseline")) * F.log(share("current") / share("baseline")))
-        .groupBy("feature")
-        .agg(F.sum("baseline").alias("baseline_rows"), F.sum("current").alias("current_rows"), F.sum("term").alias("psi"))
+        .groupBy("feature_no")
+        .agg(
+            F.sum("baseline").alias("baseline_rows"), F.sum("current").alias("current_rows"), F.sum("term").alias("psi")
+        )
     )
     described = small_table(
         rows.sparkSession,
-        [{"feature": name, "deciles": edges, "edge_count": len(set(edges))} for name, edges in deciles.items()],
-        "feature string, deciles array<double>, edge_count int",
+        [
+            {"feature_no": number, "feature": name, "deciles": edges, "edge_count": len(set(edges))}
+            for number, (name, edges) in enumerate(zip(features, deciles))
+        ],
+        "feature_no int, feature string, deciles array<double>, edge_count int",
     )
     comparable = (F.col("baseline_rows") > 0) & (F.col("current_rows") > 0)
-    return described.join(indexes, "feature", "left").select(
+    return described.join(indexes, "feature_no", "left").select(
         "feature",
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("baseline_rows", "current_rows")),
         *(F.when(comparable, F.col(name)).alias(name) for name in ("deciles", "edge_count", "psi")),

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import SECOND, hour_of_day, minute_of_day, weekday
-from txnrisk.functions.geo import great_circle_km
+from txnrisk.functions.clock import SECOND, hour_of_day, minute_of_hour, weekday
+from txnrisk.functions.geo import Place, great_circle_km
 from txnrisk.functions.numeric import ratio
-from txnrisk.operators.history import empty_history, with_history
+from txnrisk.operators.history import HISTORY_COLUMNS, LABEL_COLUMNS, LONGEST_SPAN, empty_history, with_history
 from txnrisk.schemas import ENTITIES, FEATURE_TABLE_COLUMNS
 from txnrisk.settings import DEFAULTS
 
@@ -22,13 +24,29 @@ PRIOR_LABELS = 200
 IMPOSSIBLE_DISTANCE_KM = 500
 IMPOSSIBLE_SPEED_KMH = 900
 SMALLEST_BASELINE = 0.01
+VELOCITY_SPANS = ("5m", "30m", "1h", "24h")
 
+Formulas = dict[str, Column]
 
-def context_features() -> dict[str, Column]:
-    """The nine features that depend on the payment alone."""
+
+@dataclass(frozen=True)
+class FeatureGroup:
+    """Related features: the history columns they need, and their formulas by name."""
+
+    needs: tuple[str, ...]
+    formulas: Callable[[], Formulas]
+
+
+def _needing(*history_columns: str) -> Callable[[Callable[[], Formulas]], FeatureGroup]:
+    return lambda formulas: FeatureGroup(history_columns, formulas)
+
+
+@_needing()
+def context() -> Formulas:
+    """What the payment alone says: amount, UTC time of day and weekday, distance from home, city size."""
     time = F.col("event_timestamp")
     day = weekday(time)
-    hour_angle = 2 * math.pi * (hour_of_day(time) + minute_of_day(time) % 60 / 60) / 24
+    hour_angle = 2 * math.pi * (hour_of_day(time) + minute_of_hour(time) / 60) / 24
     day_angle = 2 * math.pi * day / 7
     home = (F.col("customer_home_latitude"), F.col("customer_home_longitude"))
     return {
@@ -44,46 +62,81 @@ def context_features() -> dict[str, Column]:
     }
 
 
-def customer_features() -> dict[str, Column]:
-    """The features that follow from the customer's history columns."""
+@_needing(*(f"customer_count_{span}" for span in VELOCITY_SPANS), "customer_spend_1h")
+def velocity() -> Formulas:
+    """How often, and for how much, the customer paid just before."""
+    counts = {
+        f"customer_transactions_{span}": F.col(f"customer_count_{span}").cast("double") for span in VELOCITY_SPANS
+    }
+    spend = F.when(F.col("customer_count_1h") > 0, F.col("customer_spend_1h")).otherwise(0.0)
+    return counts | {"customer_amount_1h": spend}
+
+
+@_needing("customer_merchants_1h")
+def distinct_merchants() -> Formulas:
+    return {"customer_unique_merchants_1h": F.col("customer_merchants_1h").cast("double")}
+
+
+@_needing("customer_count_7d", "customer_spend_7d", "customer_count_30d", "customer_spend_30d")
+def baselines() -> Formulas:
+    """The customer's usual amount, and how many times that this payment is."""
     monthly_mean = _mean_amount("customer", "30d")
     return {
         "customer_avg_amount_7d": _mean_amount("customer", "7d"),
         "customer_avg_amount_30d": monthly_mean,
         "amount_vs_customer_avg_30d": F.col("amount") / F.greatest(monthly_mean, F.lit(SMALLEST_BASELINE)),
-        **{
-            f"customer_transactions_{span}": F.col(f"customer_count_{span}").cast("double")
-            for span in ("5m", "30m", "1h", "24h")
-        },
-        "customer_amount_1h": F.when(F.col("customer_count_1h") > 0, F.col("customer_spend_1h")).otherwise(0.0),
-        "customer_unique_merchants_1h": F.col("customer_merchants_1h").cast("double"),
-        **_travel_features(),
-        **_standing("customer"),
     }
 
 
-def merchant_features() -> dict[str, Column]:
-    """The features that follow from the merchant's history columns."""
+@_needing("customer_previous")
+def travel() -> Formulas:
+    """Gap, distance and speed since the previous payment; all 0 if none is within 30 days."""
+    last = F.col("customer_previous")
+    gap = F.unix_micros("event_timestamp") - last["micros"]
+    is_recent = gap <= LONGEST_SPAN
+    seconds = F.when(is_recent, gap / SECOND).otherwise(0.0)
+    last_place = (last["latitude"], last["longitude"])
+    distance = F.when(is_recent, great_circle_km(last_place, _merchant_place())).otherwise(0.0)
+    speed = ratio(distance, seconds / 3600)
+    impossible = (distance >= IMPOSSIBLE_DISTANCE_KM) & (speed >= IMPOSSIBLE_SPEED_KMH)
+    return {
+        "time_since_previous_seconds": seconds,
+        "distance_from_previous_km": distance,
+        "travel_speed_kmh": speed,
+        "impossible_travel_flag": impossible.cast("double"),
+    }
+
+
+@_needing("merchant_count_24h", "merchant_count_30d", "merchant_spend_30d")
+def merchant_activity() -> Formulas:
     return {
         "merchant_transactions_24h": F.col("merchant_count_24h").cast("double"),
         "merchant_avg_amount_30d": _mean_amount("merchant", "30d"),
-        **_standing("merchant"),
     }
 
 
+@_needing("customer_count_30d", "merchant_count_30d")
+def cold_start() -> Formulas:
+    return {f"{entity}_cold_start": (F.col(f"{entity}_count_30d") == 0).cast("double") for entity in ENTITIES}
+
+
+@_needing(*LABEL_COLUMNS)
+def fraud_rates() -> Formulas:
+    return {f"{entity}_confirmed_fraud_rate": confirmed_fraud_rate(entity) for entity in ENTITIES}
+
+
+GROUPS = (context, velocity, distinct_merchants, baselines, travel, merchant_activity, cold_start, fraud_rates)
+
+
 def confirmed_fraud_rate(entity: str) -> Column:
     """An entity's share of frauds among its known labels, smoothed towards the prior."""
     return (F.col(f"{entity}_frauds") + PRIOR_FRAUDS) / (F.col(f"{entity}_labels") + PRIOR_LABELS)
 
 
-def with_features(history: DataFrame, entities: tuple[str, ...] = ENTITIES) -> DataFrame:
-    """Add the context features and those of `entities` to payments that carry history columns."""
-    features = context_features() | {"history_unavailable": F.lit(0.0)}
-    if "customer" in entities:
-        features |= customer_features()
-    if "merchant" in entities:
-        features |= merchant_features()
-    return history.withColumns(features)
+def with_features(history: DataFrame) -> DataFrame:
+    """Add all numeric features to payments that carry the history columns."""
+    formulas = {name: value for group in GROUPS for name, value in group.formulas().items()}
+    return history.withColumns(formulas | {"history_unavailable": F.lit(0.0)})
 
 
 def with_degraded_features(payments: DataFrame) -> DataFrame:
@@ -92,46 +145,28 @@ def with_degraded_features(payments: DataFrame) -> DataFrame:
 
 
 def feature_table(
-    transactions: DataFrame,
-    label_delay_days: float = DEFAULTS.label_delay_days,
-    since: datetime | None = None,
+    transactions: DataFrame, label_delay_days: float = DEFAULTS.label_delay_days, since: datetime | None = None
 ) -> DataFrame:
     """The point-in-time features of every transaction, or of those from `since` on.
 
     No value depends on a later row or on a label younger than the delay.
     """
-    history = with_history(transactions, label_delay_days, since=since)
+    history = with_history(transactions, HISTORY_COLUMNS, label_delay_days, since)
     return with_features(history).select(*FEATURE_TABLE_COLUMNS)
 
 
-def _merchant_place() -> tuple[Column, Column]:
+def group_table(
+    transactions: DataFrame, group: FeatureGroup, label_delay_days: float = DEFAULTS.label_delay_days
+) -> DataFrame:
+    """The `transaction_id` and one group of features, for the price of only the history that group needs."""
+    history = with_history(transactions, group.needs, label_delay_days) if group.needs else transactions
+    return history.select("transaction_id", *(value.alias(name) for name, value in group.formulas().items()))
+
+
+def _merchant_place() -> Place:
     return F.col("merchant_latitude"), F.col("merchant_longitude")
 
 
 def _mean_amount(entity: str, span: str) -> Column:
     """The mean over a span; with nothing to compare to, a payment is its own baseline."""
     return F.coalesce(F.try_divide(f"{entity}_spend_{span}", f"{entity}_count_{span}"), "amount")
-
-
-def _standing(entity: str) -> dict[str, Column]:
-    return {
-        f"{entity}_confirmed_fraud_rate": confirmed_fraud_rate(entity),
-        f"{entity}_cold_start": (F.col(f"{entity}_count_30d") == 0).cast("double"),
-    }
-
-
-def _travel_features() -> dict[str, Column]:
-    """Gap, distance and speed since the previous payment; all 0 if none is within 30 days."""
-    last = F.col("customer_previous")
-    is_warm = F.col("customer_count_30d") > 0
-    seconds = F.when(is_warm, (F.unix_micros("event_timestamp") - last["micros"]) / SECOND).otherwise(0.0)
-    distance = F.when(is_warm, great_circle_km((last["latitude"], last["longitude"]), _merchant_place()))
-    distance = distance.otherwise(0.0)
-    speed = ratio(distance, seconds / 3600)
-    impossible = (distance >= IMPOSSIBLE_DISTANCE_KM) & (speed >= IMPOSSIBLE_SPEED_KMH)
-    return {
-        "time_since_previous_seconds": seconds,
-        "distance_from_previous_km": distance,
-        "travel_speed_kmh": speed,
-        "impossible_travel_flag": impossible.cast("double"),
-    }

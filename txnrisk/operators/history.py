@@ -13,32 +13,34 @@ A sliding sum is the difference of two growing ones, which costs the same for a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import DAY, HOUR, MINUTE
+from txnrisk.functions.clock import DAY, HOUR, MINUTE, within
 from txnrisk.functions.numeric import join_dollars, split_dollars
-from txnrisk.operators.ordered import (
-    Running,
-    Slicing,
-    following,
-    plan_slices,
-    previous,
-    total_before,
-    with_running,
-)
+from txnrisk.operators.ordered import Running, Slicing, following, plan_slices, previous, total_before, with_running
+from txnrisk.runtime import union_all
 from txnrisk.schemas import ENTITIES
 from txnrisk.settings import DEFAULTS
+from txnrisk.sources.tables import stage
 
 SPANS = {"5m": 5 * MINUTE, "30m": 30 * MINUTE, "1h": HOUR, "24h": DAY, "7d": 7 * DAY, "30d": 30 * DAY}
 LONGEST_SPAN = max(SPANS.values())
 COUNT_SPANS = {"customer": ("5m", "30m", "1h", "24h", "7d", "30d"), "merchant": ("24h", "30d")}
 SPEND_SPANS = {"customer": ("1h", "7d", "30d"), "merchant": ("30d",)}
 
+_COUNTS = tuple(f"{entity}_count_{span}" for entity in ENTITIES for span in COUNT_SPANS[entity])
+_SPEND = tuple(f"{entity}_spend_{span}" for entity in ENTITIES for span in SPEND_SPANS[entity])
+LABEL_COLUMNS = tuple(f"{entity}_{count}" for entity in ENTITIES for count in ("labels", "frauds"))
+HISTORY_COLUMNS = (*_COUNTS, *_SPEND, "customer_merchants_1h", "customer_previous", *LABEL_COLUMNS)
+
 _TIME_ORDER = ("micros", "transaction_id")
+_VISIT = ("customer_id", "merchant_id")
 
 
 def time_and_place() -> Column:
@@ -52,124 +54,116 @@ def time_and_place() -> Column:
 
 def no_labels() -> dict[str, Column]:
     """The label columns of a history in which no outcome is known."""
-    return {f"{entity}_{count}": F.lit(0) for entity in ENTITIES for count in ("labels", "frauds")}
+    return dict.fromkeys(LABEL_COLUMNS, F.lit(0))
 
 
 def empty_history() -> dict[str, Column]:
     """The history columns of a payment with nothing before it."""
-    return {
-        **{f"{entity}_count_{span}": F.lit(0) for entity in ENTITIES for span in COUNT_SPANS[entity]},
-        **{f"{entity}_spend_{span}": F.lit(0.0) for entity in ENTITIES for span in SPEND_SPANS[entity]},
-        "customer_merchants_1h": F.lit(0),
-        "customer_previous": F.when(F.lit(False), time_and_place()),
-        **no_labels(),
-    }
+    return dict.fromkeys(HISTORY_COLUMNS, F.lit(0)) | {"customer_previous": F.when(F.lit(False), time_and_place())}
 
 
 def with_history(
     transactions: DataFrame,
+    wanted: Collection[str] = HISTORY_COLUMNS,
     label_delay_days: float = DEFAULTS.label_delay_days,
-    *,
-    entities: tuple[str, ...] = ENTITIES,
     since: datetime | None = None,
 ) -> DataFrame:
-    """Add the history columns of `entities`; a label is known `label_delay_days` after its payment.
+    """Add the `wanted` history columns; a label is known `label_delay_days` after its payment.
 
     With `since`, only rows from then on are returned. Rows too old for any of their spans are
-    then not sorted at all, but enter as one row of label counts per entity.
+    then not sorted at all, but enter as one opening row of label counts per entity.
     """
     delay = round(label_delay_days * DAY)
-    rows = transactions.withColumns(
-        {
-            "micros": F.unix_micros("event_timestamp"),
-            "payments": F.lit(1),
-            "labels": F.col("is_fraud").isNotNull().cast("int"),
-            "frauds": F.col("is_fraud").cast("int"),
-            **split_dollars(F.col("amount")),
-        }
-    )
-    settled = None
-    if since is not None:
-        horizon = F.lit(since - timedelta(microseconds=max(LONGEST_SPAN, delay)))
-        settled = rows.where(F.col("event_timestamp") < horizon)
-        rows = rows.where(F.col("event_timestamp") >= horizon)
-
-    working_columns = set(rows.columns) - set(transactions.columns)
-    row_count = rows.count()
-    slicings = {
-        entity: plan_slices(rows, [f"{entity}_id"], _TIME_ORDER, row_count=row_count) for entity in entities
+    weights = {
+        "micros": F.unix_micros("event_timestamp"),
+        "payments": F.lit(1),
+        "labels": F.col("is_fraud").isNotNull().cast("int"),
+        "frauds": F.col("is_fraud").cast("int"),
+        **split_dollars(F.col("amount")),
     }
-    if "customer" in entities:
-        visits = Slicing(["customer_id", "merchant_id"], _TIME_ORDER)
-        if slicings["customer"].cuts:
-            visits = plan_slices(rows, visits.keys, visits.order, row_count=row_count)
-    if "merchant" in entities:
-        rows = _with_entity_totals(rows, "merchant", slicings["merchant"], delay, settled, {})
-    if "customer" in entities:
-        rows = _with_customer_history(rows, slicings["customer"], visits, delay, settled)
-    rows = rows.drop(*working_columns)
-    return rows if since is None else rows.where(F.col("event_timestamp") >= F.lit(since))
-
-
-def _with_customer_history(
-    rows: DataFrame, customers: Slicing, visits: Slicing, delay: int, settled: DataFrame | None
+    recent = weighted = transactions.withColumns(weights)
+    if since is not None:
+        is_settled = F.col("event_timestamp") < F.lit(since - timedelta(microseconds=max(LONGEST_SPAN, delay)))
+        recent = weighted.where(~is_settled)
+
+    def with_opening(rows: DataFrame, entity: str) -> DataFrame:
+        if since is None:
+            return rows
+        totals = (F.max("micros").alias("micros"), F.sum("labels").alias("labels"), F.sum("frauds").alias("frauds"))
+        return union_all([rows, weighted.where(is_settled).groupBy(f"{entity}_id").agg(*totals)])
+
+    plan = partial(plan_slices, recent, order=_TIME_ORDER, row_count=recent.count())
+    entities = [entity for entity in ENTITIES if any(name.startswith(entity) for name in wanted)]
+    slicings = {entity: plan([f"{entity}_id"]) for entity in entities}
+    has_large_customers = "customer" in slicings and slicings["customer"].cuts
+
+    # Merchants add fewer columns, so they go first, unless large customers need a scan of their own.
+    rows = recent
+    for entity in entities if has_large_customers else reversed(entities):
+        rows, source = with_opening(rows, entity), with_opening(recent, entity)
+        if entity == "customer" and "customer_merchants_1h" in wanted:
+            rows = _with_totals_and_visits(rows, slicings[entity], plan, wanted, delay)
+        else:
+            rows = _with_totals(rows, source, entity, slicings[entity], wanted, delay)
+        if since is not None:
+            rows = rows.where(F.col("transaction_id").isNotNull())
+    return rows.where(within(F.col("event_timestamp"), since, None)).select(*transactions.columns, *wanted)
+
+
+def _with_totals_and_visits(
+    rows: DataFrame, customers: Slicing, plan: Callable[[Sequence[str]], Slicing], wanted: Collection[str], delay: int
 ) -> DataFrame:
-    """Add the customer's totals, predecessor and distinct merchants.
+    """Mark each customer's visits, then add the customer's history columns.
 
-    A customer's payments to one merchant form a visit while they are at most an hour apart. The
-    distinct merchants of the last hour are the visits begun, less those that ended over an hour ago.
+    For a customer of ordinary size, one shuffle serves both steps.
     """
-    if not customers.cuts:
-        # One shuffle then serves both the per-visit and the per-customer windows.
-        rows = rows.repartition("customer_id")
+    by_customer = rows.where(~customers.is_cut()).repartition("customer_id")
+    ordinary = _with_visit_marks(by_customer, Slicing(_VISIT, _TIME_ORDER))
+    parts = [_with_totals(ordinary, ordinary, "customer", replace(customers, cuts=()), wanted, delay)]
+    if customers.cuts:
+        large = stage(_with_visit_marks(rows.where(customers.is_cut()), plan(_VISIT)))
+        parts.append(_with_totals(large, large, "customer", customers, wanted, delay))
+    return union_all(parts)
+
+
+def _with_visit_marks(rows: DataFrame, visits: Slicing) -> DataFrame:
+    """A customer's payments to one merchant form a visit while they are at most an hour apart."""
     micros = F.col("micros")
     neighbors = {"paid_before": previous("micros"), "paid_after": following("micros")}
-    marks = {
-        "begins_visit": F.when(micros - F.col("paid_before") <= HOUR, 0).otherwise(1),
-        "ends_visit": F.when(F.col("paid_after") - micros <= HOUR, 0).otherwise(1),
-        "time_and_place": time_and_place(),
-    }
-    measures = {
-        "customer_previous": previous("time_and_place"),
-        "visits_begun": total_before("begins_visit"),
-        "visits_over": total_before("ends_visit", HOUR + 1),
-    }
-    marked = with_running(rows, visits, neighbors).withColumns(marks)
-    return (
-        _with_entity_totals(marked, "customer", customers, delay, settled, measures)
-        .withColumn("customer_merchants_1h", F.col("visits_begun") - F.col("visits_over"))
-        .drop(*neighbors, *marks, "visits_begun", "visits_over")
+    return with_running(rows, visits, neighbors).select(
+        *rows.columns,
+        F.when(micros - F.col("paid_before") <= HOUR, 0).otherwise(1).alias("begins_visit"),
+        F.when(F.col("paid_after") - micros <= HOUR, 0).otherwise(1).alias("ends_visit"),
     )
 
 
-def _with_entity_totals(
-    rows: DataFrame,
-    entity: str,
-    slicing: Slicing,
-    delay: int,
-    settled: DataFrame | None,
-    more: Mapping[str, Running],
+def _with_totals(
+    rows: DataFrame, source: DataFrame, entity: str, slicing: Slicing, wanted: Collection[str], delay: int
 ) -> DataFrame:
-    """Add an entity's counts, spend and known labels, and `more` measures on the same sort."""
-    totals: dict[str, Running] = {}
+    """Add the wanted history columns of one entity, on one sort."""
+    running: dict[str, Running] = {}
+
+    def total(column: str, age: int = 0) -> Column:
+        running[f"{column}_aged_{age}"] = total_before(column, age)
+        return F.col(f"{column}_aged_{age}")
 
     def sliding(column: str, span: str) -> Column:
-        ever, expired = f"{column}_ever", f"{column}_beyond_{span}"
-        totals[ever] = total_before(column)
-        totals[expired] = total_before(column, SPANS[span] + 1)
-        return F.col(ever) - F.col(expired)
-
-    counts = {f"{entity}_count_{span}": sliding("payments", span) for span in COUNT_SPANS[entity]}
-    spend = {
-        f"{entity}_spend_{span}": join_dollars(sliding("cents", span), sliding("dust", span))
-        for span in SPEND_SPANS[entity]
-    }
-    labels = {f"{entity}_{count}": total_before(count, delay) for count in ("labels", "frauds")}
-
-    if settled is not None:
-        opening = settled.groupBy(f"{entity}_id").agg(
-            F.max("micros").alias("micros"), F.sum("labels").alias("labels"), F.sum("frauds").alias("frauds")
-        )
-        rows = rows.unionByName(opening, allowMissingColumns=True)
-    rows = with_running(rows, slicing, {**totals, **labels, **more}).withColumns({**counts, **spend}).drop(*totals)
-    return rows if settled is None else rows.where(F.col("transaction_id").isNotNull())
+        return total(column) - total(column, SPANS[span] + 1)
+
+    columns = {}
+    for name in wanted:
+        match name.removeprefix(f"{entity}_").split("_"):
+            case ["count", span]:
+                columns[name] = sliding("payments", span)
+            case ["spend", span]:
+                columns[name] = join_dollars(sliding("cents", span), sliding("dust", span))
+            case ["labels" | "frauds" as outcome]:
+                columns[name] = total(outcome, delay)
+            case ["merchants", span]:
+                # One merchant for each visit begun, less those that ended before the span.
+                columns[name] = total("begins_visit") - total("ends_visit", SPANS[span] + 1)
+            case ["previous"]:
+                rows, source = (each.withColumn("time_and_place", time_and_place()) for each in (rows, source))
+                running["last_time_and_place"] = previous("time_and_place")
+                columns[name] = F.col("last_time_and_place")
+    return with_running(rows, slicing, running, source).withColumns(columns).drop(*running, "time_and_place")

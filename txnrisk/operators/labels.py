@@ -82,7 +82,8 @@ def observed_label_rates(predictions: DataFrame, labels: DataFrame) -> DataFrame
     placed = materialize(
         labels.select("transaction_id", "is_fraud", "observed_at")
         .join(payments, "transaction_id")
-        .select("customer_id", "merchant_id", *(value.alias(name) for value, name in zip(place, order)), *label_weights())
+        .withColumns(dict(zip(order, place)))
+        .select("customer_id", "merchant_id", *order, *label_weights())
     )
     counted = with_known_labels(payments, dict.fromkeys(ENTITIES, placed), order)
     return counted.select("transaction_id", *label_rate_columns())

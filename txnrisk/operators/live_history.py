@@ -18,7 +18,7 @@ from txnrisk.functions.numeric import join_dollars, split_dollars
 from txnrisk.operators.bitemporal import ARRIVED, DETAILS, TIMELINE, WEIGHTS, look_back, summary_mark
 from txnrisk.operators.history import COUNT_SPANS, LONGEST_SPAN, SPANS, SPEND_SPANS
 from txnrisk.operators.ordered import max_before, min_before, plan_slices, with_running
-from txnrisk.runtime import broadcast_if_small, materialize, union_all
+from txnrisk.runtime import is_small, materialize, union_all
 from txnrisk.schemas import ENTITIES
 
 # The columns of earlier events that are needed to give later ones their history.
@@ -36,28 +36,26 @@ _VISITS = "visits"
 def gather_marks(arrivals: DataFrame, past: DataFrame | None) -> DataFrame:
     """Lay out new events, and all they need of `past` ones, on customer and merchant timelines.
 
-    This is the only step that reads `past`, and only its last 30 days and the entities that have a new event.
+    This is the only step that reads `past`, and it reads only the last 30 days.
     """
-    new = _as_marks(arrivals)
-    marks = [
-        _on_timeline(new, entity, asks=1 + sum(1 << _QUESTION[span] for span in COUNT_SPANS[entity]))
-        for entity in ENTITIES
-    ]
-    recent = new
+    new = recent = _as_marks(arrivals)
+    marks = [_questions(new)]
     first, last = (None, None) if past is None else new.agg(F.min("micros"), F.max("micros")).first()
     if first is not None:
+        few_arrivals = is_small(arrivals)
 
         def recalled(entity: str, span: int) -> DataFrame:
             dated = F.col("event_timestamp").between(*(F.timestamp_micros(F.lit(at)) for at in (first - span, last)))
-            ids = broadcast_if_small(arrivals.select(f"{entity}_id").distinct())
-            return _as_marks(past.where(dated).join(ids, f"{entity}_id", "left_semi"))
+            rows = past.where(dated)
+            # A large batch touches most entities anyway, and a shuffle by id would gather the busy ones.
+            if few_arrivals:
+                rows = rows.join(F.broadcast(new.select(f"{entity}_id")), f"{entity}_id", "left_semi")
+            return _as_marks(rows)
 
         for entity in ENTITIES:
-            marks += _condensed(_on_timeline(recalled(entity, LONGEST_SPAN), entity, asks=0), entity, first, last)
+            marks += _condensed(recalled(entity, LONGEST_SPAN), entity, first, last)
         recent = new.unionByName(recalled("customer", HOUR))
-
-    marks += [_visit_marks(recent), _on_timeline(new, "customer", asks=1).drop(*WEIGHTS).withColumn("kind", F.lit(_VISITS))]
-    return materialize(union_all(marks))
+    return materialize(union_all([*marks, _visit_marks(recent)]))
 
 
 def with_live_history(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
@@ -74,7 +72,8 @@ def with_live_history(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
         for span in COUNT_SPANS[entity]:
             columns[f"{entity}_count_{span}"] = sliding(entity, "payments", span)
         for span in SPEND_SPANS[entity]:
-            columns[f"{entity}_spend_{span}"] = join_dollars(sliding(entity, "cents", span), sliding(entity, "dust", span))
+            cents, dust = (sliding(entity, weight, span) for weight in ("cents", "dust"))
+            columns[f"{entity}_spend_{span}"] = join_dollars(cents, dust)
     history = look_back(marks, _AGES).groupBy(*ARRIVED).agg(*(value.alias(name) for name, value in columns.items()))
     return arrivals.withColumn("arrived", F.unix_micros("received_at")).join(history, list(ARRIVED)).drop("arrived")
 
@@ -91,19 +90,34 @@ def _as_marks(events: DataFrame) -> DataFrame:
     return events.withColumns(columns).select("customer_id", "merchant_id", *DETAILS, *WEIGHTS)
 
 
-def _on_timeline(marks: DataFrame, entity: str, asks: int) -> DataFrame:
-    placed = marks.withColumns({"kind": F.lit(entity), "entity_id": F.col(f"{entity}_id"), "asks": F.lit(asks)})
-    return placed.select(*TIMELINE, "asks", *DETAILS, *WEIGHTS)
+def _questions(new: DataFrame) -> DataFrame:
+    """Each new event on its three timelines. On that of visits it only asks, and does not count."""
+    timelines = [
+        F.struct(F.lit(kind).alias("kind"), F.col(f"{entity}_id").alias("entity_id"), F.lit(asks).alias("asks"))
+        for kind, entity, asks in (
+            *((entity, entity, sum(1 << number for number in _asked(entity))) for entity in ENTITIES),
+            (_VISITS, "customer", 1),
+        )
+    ]
+    weights = (F.when(F.col("kind") != _VISITS, F.col(name)).alias(name) for name in WEIGHTS)
+    return new.select("*", F.inline(F.array(*timelines))).select(*TIMELINE, "asks", *DETAILS, *weights)
+
 
+def _asked(entity: str) -> list[int]:
+    return [0, *(_QUESTION[span] for span in COUNT_SPANS[entity])]
 
-def _condensed(marks: DataFrame, entity: str, first: int, last: int) -> list[DataFrame]:
-    """Past marks, merged over each stretch of time in which no span of a new event begins or ends."""
-    micros = F.col("micros")
-    ages = [0, *(_AGES[_QUESTION[span]] for span in COUNT_SPANS[entity])]
+
+def _condensed(past: DataFrame, entity: str, first: int, last: int) -> list[DataFrame]:
+    """An entity's past marks, merged over each stretch of time in which no span of a new event begins or ends."""
+    marks = past.withColumns({"kind": F.lit(entity), "entity_id": F.col(f"{entity}_id"), "asks": F.lit(0)})
+    micros, ages = F.col("micros"), [_AGES[number] for number in _asked(entity)]
     near_an_edge = reduce(or_, (micros.between(first - age, last - age) for age in ages))
     stretch = reduce(add, ((micros < first - age).cast("int") for age in ages))
     merged = marks.where(~near_an_edge).groupBy(*TIMELINE, "asks", stretch).agg(*summary_mark())
-    return [marks.where(near_an_edge), merged.select(*TIMELINE, "asks", "latest.*", *WEIGHTS)]
+    return [
+        marks.where(near_an_edge).select(*TIMELINE, "asks", *DETAILS, *WEIGHTS),
+        merged.select(*TIMELINE, "asks", "latest.*", *WEIGHTS),
+    ]
 
 
 def _visit_marks(marks: DataFrame) -> DataFrame:
@@ -118,7 +132,9 @@ def _visit_marks(marks: DataFrame) -> DataFrame:
     hourly = marks.select("customer_id", "merchant_id", "micros", *ARRIVED).withColumn(
         "hour", F.explode(F.array(own_hour, own_hour + HOUR))
     )
-    hourly = hourly.withColumns({"paid": F.when(micros >= hour, micros), "reach": F.when(micros < hour, micros + HOUR + 1)})
+    hourly = hourly.withColumns(
+        {"paid": F.when(micros >= hour, micros), "reach": F.when(micros < hour, micros + HOUR + 1)}
+    )
     slicing = plan_slices(hourly, ["customer_id", "merchant_id", "hour"], ARRIVED)
     begins = F.greatest("gap_start", micros, hour)
     ends = F.least("gap_end", micros + HOUR + 1, hour + HOUR)

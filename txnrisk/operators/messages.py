@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import strict_json
-from txnrisk.functions.clock import HOUR, MINUTE
+from txnrisk.functions.clock import HOUR, MINUTE, utc_date
+from txnrisk.functions.numeric import constant
 from txnrisk.functions.risk import category_value, is_alert
-from txnrisk.functions.strict_json import flag, moment, natural_number, number_where, one_of, serialize, string_where
+from txnrisk.functions.strict_json import Member, flag, moment, number, serialize, string, whole_number
 from txnrisk.functions.text import matches
 from txnrisk.operators.ordered import first_per_key
+from txnrisk.runtime import computed_once
 from txnrisk.schemas import ARRIVAL, CATEGORIES, SCHEMA_VERSION, TRANSACTION_COLUMNS
 from txnrisk.settings import DEFAULTS, Timeliness
 from txnrisk.sources import topics
@@ -25,71 +29,100 @@ MAX_ERROR_LENGTH = 200
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a message schema. Unless stated, it must be present and not null."""
+    """One field of a message schema. An `optional` one may be absent; a `nullable` one absent or null."""
 
     name: str
     read: strict_json.Reader
+    rule: Callable[[Column], Column] = F.isnotnull
     optional: bool = False
     nullable: bool = False
 
+    def is_sound(self) -> Column:
+        """Whether the typed column of this name has a value that keeps the rule."""
+        return self.rule(F.col(self.name)).eqNullSafe(True)
+
+
+def _is_identifier(text: Column) -> Column:
+    return F.length(text).between(3, 128)
+
+
+def _is_latitude(degrees: Column) -> Column:
+    return F.abs(degrees) <= 90
+
+
+def _is_longitude(degrees: Column) -> Column:
+    return F.abs(degrees) <= 180
+
+
+def _one_of(*allowed: str) -> Callable[[Column], Column]:
+    return lambda text: text.isin(*allowed)
 
-_IDENTIFIER = string_where(lambda text: F.length(text).between(3, 128))
-_LATITUDE = number_where(lambda degrees: degrees.between(-90, 90))
-_LONGITUDE = number_where(lambda degrees: degrees.between(-180, 180))
 
 EVENT_FIELDS = (
-    Field("schema_version", one_of(SCHEMA_VERSION), optional=True),
-    Field("transaction_id", _IDENTIFIER),
-    Field("customer_id", _IDENTIFIER),
-    Field("merchant_id", _IDENTIFIER),
+    Field("schema_version", string, _one_of(SCHEMA_VERSION), optional=True),
+    Field("transaction_id", string, _is_identifier),
+    Field("customer_id", string, _is_identifier),
+    Field("merchant_id", string, _is_identifier),
     Field("timestamp", moment(needs_offset=True)),
-    Field("amount", number_where(lambda dollars: (dollars > 0) & (dollars <= MAX_AMOUNT))),
-    Field("currency", one_of(CURRENCY), optional=True),
-    Field("merchant_category", one_of(*CATEGORIES, "other")),
-    Field("merchant_latitude", _LATITUDE),
-    Field("merchant_longitude", _LONGITUDE),
-    Field("customer_home_latitude", _LATITUDE, optional=True, nullable=True),
-    Field("customer_home_longitude", _LONGITUDE, optional=True, nullable=True),
-    Field("customer_state", string_where(lambda text: matches(text, "[A-Z]{2}")), optional=True, nullable=True),
-    Field("city_population", natural_number, optional=True, nullable=True),
+    Field("amount", number, lambda dollars: (dollars > 0) & (dollars <= MAX_AMOUNT)),
+    Field("currency", string, _one_of(CURRENCY), optional=True),
+    Field("merchant_category", string, _one_of(*CATEGORIES, "other")),
+    Field("merchant_latitude", number, _is_latitude),
+    Field("merchant_longitude", number, _is_longitude),
+    Field("customer_home_latitude", number, _is_latitude, nullable=True),
+    Field("customer_home_longitude", number, _is_longitude, nullable=True),
+    Field("customer_state", string, lambda text: matches(text, "[A-Z]{2}"), nullable=True),
+    Field("city_population", whole_number, lambda people: people >= 0, nullable=True),
 )
 LABEL_FIELDS = (
-    Field("schema_version", one_of(SCHEMA_VERSION), optional=True),
-    Field("transaction_id", _IDENTIFIER),
+    Field("schema_version", string, _one_of(SCHEMA_VERSION), optional=True),
+    Field("transaction_id", string, _is_identifier),
     Field("is_fraud", flag),
     Field("observed_at", moment(needs_offset=False)),
-    Field("source", one_of("chargeback", "investigation", "simulation")),
+    Field("source", string, _one_of("chargeback", "investigation", "simulation")),
 )
 
 
-def _computed_once(**columns: Column) -> Column:
-    """New columns behind a generator. Spark would otherwise copy their parsing into every later filter."""
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+def _decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add a typed column per field, the sorted `violations` and `is_valid`. Null payloads are skipped.
 
+    Parsing, typing and checking are separate steps, so that nothing is worked out twice.
+    """
+    names, payload = [field.name for field in fields], F.col("payload")
 
-def _decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add a typed column per field, the sorted `violations` and `is_valid`. Null payloads are skipped."""
-    members = F.col("members")
-
-    def violation(field: Field) -> Column:
-        given = members[field.name]
-        broken = F.col(field.name).isNull()
-        if field.optional:
-            broken &= given.isNotNull()
-        if field.nullable:
-            broken &= ~F.is_variant_null(given)
-        return F.when(broken, field.name)
-
-    extras = F.array_except(F.map_keys(members), F.array(*(F.lit(field.name) for field in fields)))
-    checks = {field.name: violation(field) for field in fields} | {"extra_field": F.when(F.size(extras) > 0, "extra_field")}
-    names = F.when(members.isNull(), "malformed").otherwise(F.concat_ws(",", *(checks[name] for name in sorted(checks))))
-    return (
-        messages.where(F.col("payload").isNotNull())
-        .select("*", _computed_once(members=strict_json.members(strict_json.parse(F.col("payload")))))
-        .select("*", _computed_once(**{field.name: field.read(members[field.name]) for field in fields}))
-        .select("*", _computed_once(violations=F.array_remove(F.split(names, ","), "")))
-        .withColumn("is_valid", F.size("violations") == 0)
-        .drop("members")
+    def unsealed(data_type: str) -> Column:
+        return strict_json.unseal(F.col("_sealed"), payload, data_type)
+
+    extras = F.array_except(F.map_keys(unsealed("map<string, string>")), constant(names, "array<string>"))
+    parsed = (
+        messages.where(payload.isNotNull())
+        .withColumn("_sealed", strict_json.parse_sealed(payload))
+        .withColumn("_known", unsealed(f"struct<{', '.join(f'{name} variant' for name in names)}>"))
+        .select(
+            *messages.columns,
+            F.array_size(extras).alias("_extras"),
+            *(column for name in names for column in Member.columns(F.col("_known")[name], name)),
+        )
+    )
+
+    def is_excused(field: Field) -> Column:
+        member = Member.named(field.name)
+        return (member.text if field.nullable else member.kind).isNull().alias(f"_{field.name}_excused")
+
+    excusable = [field for field in fields if field.optional or field.nullable]
+    values = (field.read(Member.named(field.name)).alias(field.name) for field in fields)
+    typed = computed_once(parsed).select(*messages.columns, "_extras", *values, *map(is_excused, excusable))
+
+    passes = {field.name: field.is_sound() for field in fields} | {"extra_field": F.col("_extras") == 0}
+    for field in excusable:
+        passes[field.name] |= F.col(f"_{field.name}_excused")
+    violated = F.concat_ws(",", *(F.when(~passes[name], name) for name in sorted(passes)))
+    checked = computed_once(typed).withColumn("_violated", F.when(F.isnull("_extras"), "malformed").otherwise(violated))
+    return computed_once(checked, "_violated").select(
+        *messages.columns,
+        *names,
+        F.array_remove(F.split("_violated", ","), "").alias("violations"),
+        (F.col("_violated") == "").alias("is_valid"),
     )
 
 
@@ -159,10 +192,15 @@ def dead_letters(decoded: DataFrame, source_topic: str) -> DataFrame:
         .when(_verdict(decoded) == "stale", "event is too old to score")
         .otherwise("event is dated in the future")
     )
-    spelled = F.when(F.col("is_json"), strict_json.members(F.try_parse_json(strict_json.quote_numbers(payload))))
+    spelled = F.when(F.col("is_json"), F.try_parse_json(strict_json.quote_numbers(payload)))
+
+    def as_written(name: str) -> Column:
+        return string(Member(*Member.columns(F.try_variant_get("spelled", f"$.{name}", "variant"), name)))
+
     return (
         decoded.where(is_rejected(decoded))
-        .withColumn("is_json", strict_json.parse(payload).isNotNull())
+        .withColumn("is_json", strict_json.unseal(strict_json.parse_sealed(payload), payload).isNotNull())
+        .withColumn("spelled", spelled)
         .select(
             F.lit(source_topic).alias("source_topic"),
             "message_id",
@@ -170,8 +208,8 @@ def dead_letters(decoded: DataFrame, source_topic: str) -> DataFrame:
             "received_at",
             F.when(is_valid, "ValueError").otherwise("ValidationError").alias("error_type"),
             F.substring(message, 1, MAX_ERROR_LENGTH).alias("error_message"),
-            strict_json.string(spelled["schema_version"]).alias("payload_schema_version"),
-            strict_json.string(spelled["transaction_id"]).alias("payload_transaction_id"),
+            as_written("schema_version").alias("payload_schema_version"),
+            as_written("transaction_id").alias("payload_transaction_id"),
             F.when(~F.col("is_json"), F.octet_length(payload)).alias("payload_bytes"),
         )
         .distinct()
@@ -203,16 +241,21 @@ def event_messages(transactions: DataFrame) -> DataFrame:
 
     A message is stamped with its event's own time, so a scorer accepts it however old the history is.
     """
-    renamed = {"schema_version": F.lit(SCHEMA_VERSION), "currency": F.lit(CURRENCY), "timestamp": F.col("event_timestamp")}
-    messages = topics.outgoing(
-        transactions.withColumns(renamed),
+    added = {
+        "schema_version": F.lit(SCHEMA_VERSION),
+        "currency": F.lit(CURRENCY),
+        "timestamp": F.col("event_timestamp"),
+    }
+    rules = (field.is_sound() | (F.isnull(field.name) & field.nullable) for field in EVENT_FIELDS)
+    has_four_digit_year = F.year(utc_date(F.col("timestamp"))).between(1, 9999)
+    return topics.outgoing(
+        transactions.withColumns(added).where(reduce(and_, rules, has_four_digit_year)),
         F.lit(topics.TRANSACTIONS),
         F.xxhash64("transaction_id"),
         F.col("transaction_id"),
         serialize(*(field.name for field in EVENT_FIELDS)),
         received_at=F.col("event_timestamp"),
     )
-    return decode_events(messages).where("is_valid").select(*messages.columns)
 
 
 def stored_reasons() -> Column:

@@ -10,7 +10,7 @@ take a plain window.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import add, itemgetter
@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from txnrisk.functions.numeric import constant, count_at_most
+from txnrisk.functions.numeric import constant
+from txnrisk.runtime import computed_once, shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.txnrisk.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -30,6 +31,8 @@ _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 
 _SLICE = "_slice"
+_SLICE_KEY = "_slice_key"
+# The age for which a row is echoed into a later slice; 0 for the row itself.
 _AGE = "_age"
 
 
@@ -60,18 +63,30 @@ class Slicing:
         """Whether a row belongs to a group that is cut."""
         return _group_hash(self.keys).isin(sorted({cut["group"] for cut in self.cuts}))
 
-    def number(self, order: Sequence[Column] | None = None) -> Column:
-        """The slice of a row, or of another place in its group's order; 0 in uncut groups."""
+    def with_slice(self, rows: DataFrame, name: str, order: Sequence[Column] | None = None) -> DataFrame:
+        """Add the slice of each row, or of another place in its group's order; 0 in uncut groups."""
         if not self.cuts:
-            return F.lit(0)
-        position = _position(self.keys, order or [F.col(name) for name in self.order])
+            return rows.withColumn(name, F.lit(0))
+        position = _position(self.keys, order or [F.col(column) for column in self.order])
         cuts = constant(self.cuts, ArrayType(self.cut_type))
-        return F.when(self.is_cut(), count_at_most(cuts, position, len(self.cuts))).otherwise(0)
+        return with_count_at_most(rows, name, cuts, F.when(self.is_cut(), position), len(self.cuts))
 
-    def last_number(self) -> Column:
-        """The last slice of a row's group."""
-        groups = constant([cut["group"] for cut in self.cuts], "array<bigint>")
-        return F.when(self.is_cut(), count_at_most(groups, _group_hash(self.keys), len(self.cuts))).otherwise(0)
+    def last_slice(self) -> Column:
+        """The last slice of a row's group, if that is cut."""
+        last = {str(cut["group"]): number for number, cut in enumerate(self.cuts, start=1)}
+        return constant(last, "map<string, int>")[_group_hash(self.keys).cast("string")]
+
+
+def with_count_at_most(rows: DataFrame, name: str, edges: Column, value: Column, max_edges: int) -> DataFrame:
+    """Add how many elements of a sorted array are at most `value`; 0 for a null value.
+
+    This binary search takes one projection per step, all of which compile into a single loop body.
+    """
+    found, sought = F.col(name), F.col("_sought")
+    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(max_edges.bit_length()))):
+        rows = rows.withColumn(name, found + F.when(F.get(edges, found + (step - 1)) <= sought, step).otherwise(0))
+    return computed_once(rows.drop("_sought"), name)
 
 
 def plan_slices(
@@ -90,7 +105,7 @@ def plan_slices(
     spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
     if max_slices is None:
-        max_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     fewest = 1 if keys else spark.sparkContext.defaultParallelism
     slices = min(max(round(row_count / slice_rows(spark)), fewest), max_slices, MAX_SLICES, row_count)
     if slices < 2:
@@ -164,8 +179,14 @@ def following(column: str) -> Running:
     return Running(column, F.lead, F.min_by, F.coalesce, is_neighbor=True)
 
 
-def with_running(rows: DataFrame, slicing: Slicing, measures: Mapping[str, Running]) -> DataFrame:
-    """Add one new column per measure, with one shuffle of the rows."""
+def with_running(
+    rows: DataFrame, slicing: Slicing, measures: Mapping[str, Running], source: DataFrame | None = None
+) -> DataFrame:
+    """Add one new column per measure, with one shuffle of the rows.
+
+    The keys, order and measured columns of cut groups are read a second time. If `rows` are costly
+    to compute, `source` can give those columns of the same rows more cheaply.
+    """
     keys, order = slicing.keys, slicing.order
     # Windows with the full order come first, so that their sort also serves the others.
     measures = dict(sorted(measures.items(), key=lambda item: item[1].age))
@@ -174,57 +195,60 @@ def with_running(rows: DataFrame, slicing: Slicing, measures: Mapping[str, Runni
             {name: each.over(F.col(each.column), keys, order, each.age) for name, each in measures.items()}
         )
 
-    matured = _maturity_slices(rows, slicing, measures)
-    sliced = rows.withColumns({_SLICE: slicing.number(), _AGE: F.lit(None).cast("bigint")})
-    if any(each.age for each in measures.values()):
-        echoes = matured.where(F.col(_SLICE) != slicing.number())
+    cut_rows = slicing.with_slice((rows if source is None else source).where(slicing.is_cut()), _SLICE)
+    sliced = slicing.with_slice(rows, _SLICE).withColumn(_AGE, F.lit(0).cast("bigint"))
+    summaries = _summaries(cut_rows, slicing, {name: each for name, each in measures.items() if not each.age})
+    if aged := {name: each for name, each in measures.items() if each.age}:
+        matured = _at_maturity(cut_rows, slicing, aged.values())
+        echoes = matured.where(F.col(_SLICE) != F.col("_own_slice")).drop("_own_slice")
         sliced = sliced.unionByName(echoes, allowMissingColumns=True)
+        summaries = summaries.join(_summaries(matured, slicing, aged), _SLICE_KEY, "full")
 
-    is_original = F.col(_AGE).isNull()
-    in_slice, merged = {}, []
+    in_slice, carried, merged = {}, [], []
     for name, each in measures.items():
-        value = F.when(is_original | (F.col(_AGE) == each.age), F.col(each.column))
-        in_slice[name] = each.over(value, [*keys, _SLICE], order, each.age)
+        value = F.when(F.col(_AGE).isin(0, each.age), F.col(each.column))
+        in_slice[name] = each.over(value, ["_partition", *keys, _SLICE], order, each.age)
+        carried.append(each.over(F.col(name), keys, [_SLICE], 0).alias(name))
         merged.append(each.merge(F.col(name), each.or_default(F.col("_carried")[name])).alias(name))
+    carried_in = summaries.select("*", f"{_SLICE_KEY}.*").select(_SLICE_KEY, F.struct(*carried).alias("_carried"))
+
+    # Slices are dealt out in turn; hashing would put several into one partition and none into others.
+    partitions = shuffle_partitions(rows.sparkSession)
     return (
-        sliced.withColumns(in_slice)
-        .where(is_original)
-        .withColumn("_slice_key", F.struct(*keys, _SLICE))
-        .join(F.broadcast(_carried(matured, slicing, measures)), "_slice_key", "left")
+        sliced.withColumn("_partition", F.pmod(_group_hash(keys) % partitions + F.col(_SLICE), partitions).cast("int"))
+        .repartitionById(partitions, "_partition")
+        .withColumns(in_slice)
+        .where(F.col(_AGE) == 0)
+        .withColumn(_SLICE_KEY, F.struct(*keys, _SLICE))
+        .join(F.broadcast(carried_in), _SLICE_KEY, "left")
         .select(*rows.columns, *merged)
     )
 
 
-def _maturity_slices(rows: DataFrame, slicing: Slicing, measures: Mapping[str, Running]) -> DataFrame:
-    """Each row of a cut group once per age, with the slice in which it reaches that age.
+def _at_maturity(cut_rows: DataFrame, slicing: Slicing, aged: Collection[Running]) -> DataFrame:
+    """Each row once per age, placed in the slice in which it reaches that age.
 
     If that is a later slice than its own, the row is echoed there, since only some rows of that
-    slice may count it. Slices after that one count it through the carried totals.
+    slice may count it. Slices after that one count it through the slice totals.
     """
-    age = F.col(_AGE)
-    first, *tie_breakers = (F.col(name) for name in slicing.order)
-    ages = sorted({each.age for each in measures.values()} | {0})
-    aged = [first + age, *(F.when(age == 0, column) for column in tie_breakers)] if ages[-1] else None
-    needed = dict.fromkeys([*slicing.keys, *slicing.order, *(each.column for each in measures.values())])
-    return (
-        rows.where(slicing.is_cut())
-        .select(*needed, F.explode(constant(ages, "array<bigint>")).alias(_AGE))
-        .withColumn(_SLICE, slicing.number(aged))
-    )
+    first, *tie_breakers = slicing.order
+    ages = constant(sorted({each.age for each in aged}), "array<bigint>")
+    needed = dict.fromkeys([*slicing.keys, *slicing.order, *(each.column for each in aged)])
+    copies = cut_rows.select(*needed, F.col(_SLICE).alias("_own_slice"), F.explode(ages).alias(_AGE))
+    before_all_ties = (F.lit(None).cast(cut_rows.schema[name].dataType) for name in tie_breakers)
+    return slicing.with_slice(copies, _SLICE, [F.col(first) + F.col(_AGE), *before_all_ties])
 
 
-def _carried(matured: DataFrame, slicing: Slicing, measures: Mapping[str, Running]) -> DataFrame:
-    """What each slice takes from the other slices of its group: at most two rows per cut."""
+def _summaries(cut_rows: DataFrame, slicing: Slicing, measures: Mapping[str, Running]) -> DataFrame:
+    """One row per slice, so at most two per cut, with what it hands on to other slices."""
 
     def summary(measure: Running) -> Column:
-        counts = F.col(_AGE) == measure.age
-        return measure.summarize(F.when(counts, F.col(measure.column)), F.when(counts, F.struct(*slicing.order)))
+        value = F.when(F.col(_AGE) == measure.age, F.col(measure.column)) if measure.age else F.col(measure.column)
+        return measure.summarize(value, F.struct(*slicing.order))
 
-    summaries = matured.groupBy(*slicing.keys, _SLICE).agg(
-        *(summary(each).alias(name) for name, each in measures.items())
-    )
-    carried = (each.over(F.col(name), slicing.keys, [_SLICE], 0).alias(name) for name, each in measures.items())
-    return summaries.select(F.struct(*slicing.keys, _SLICE).alias("_slice_key"), F.struct(*carried).alias("_carried"))
+    slices = cut_rows.groupBy(*slicing.keys, _SLICE)
+    summaries = slices.agg(F.count("*"), *(summary(each).alias(name) for name, each in measures.items()))
+    return summaries.select(F.struct(*slicing.keys, _SLICE).alias(_SLICE_KEY), *measures)
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[str], row_count: int | None = None) -> DataFrame:

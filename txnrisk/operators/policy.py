@@ -11,9 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.numeric import constant, count_at_most, ratio, sum_dollars
+from txnrisk.functions.numeric import constant, ratio, sum_dollars
 from txnrisk.operators.metrics import usable
-from txnrisk.operators.ordered import first_per_key
+from txnrisk.operators.ordered import first_per_key, with_count_at_most
 from txnrisk.operators.quantiles import approximate_quantiles, exact_quantiles
 from txnrisk.runtime import broadcast_if_small, materialize
 from txnrisk.settings import DEFAULTS, Costs, Thresholds
@@ -93,12 +93,9 @@ def threshold_grid(
     candidates = quantiles.select(*by, F.array_sort(F.array_distinct(every)).alias("candidates"))
 
     totals = _exposure(F.lit(True))
-    gaps = (
-        usable(scores)
-        .join(broadcast_if_small(candidates), list(by))
-        .groupBy(*by, count_at_most(F.col("candidates"), F.col("score"), steps + len(fixed)).alias("rank"))
-        .agg(*(total.alias(name) for name, total in totals.items()))
-    )
+    joined = usable(scores).join(broadcast_if_small(candidates), list(by))
+    placed = with_count_at_most(joined, "rank", F.col("candidates"), F.col("score"), steps + len(fixed))
+    gaps = placed.groupBy(*by, "rank").agg(*(total.alias(name) for name, total in totals.items()))
     ranked = candidates.select(*by, F.posexplode("candidates").alias("place", "threshold"))
     ladder = ranked.withColumn("rank", F.col("place") + 1).unionByName(gaps, allowMissingColumns=True)
 

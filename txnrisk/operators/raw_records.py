@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from txnrisk.functions.clock import DATE_PATTERN, TIME_PATTERN, parse_utc, withi
 from txnrisk.functions.numeric import constant
 from txnrisk.functions.text import PLAIN_DECIMAL, matches, pseudonym
 from txnrisk.operators.ordered import first_per_key
-from txnrisk.runtime import materialize
+from txnrisk.runtime import computed_once, materialize
 from txnrisk.schemas import CATEGORIES, RAW_COLUMNS, TRANSACTION_COLUMNS
 from txnrisk.settings import DEFAULTS, Splits
 from txnrisk.sources.tables import small_table
@@ -56,8 +56,8 @@ def typed_cells() -> dict[str, Column]:
 
 
 def _with_types(records: DataFrame) -> DataFrame:
-    empty_cells = reduce(add, (F.col(name).isNull().cast("int") for name in RAW_COLUMNS))
-    return records.withColumns({"empty_cells": empty_cells, **typed_cells()})
+    empty_cells = F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in RAW_COLUMNS))
+    return computed_once(records).withColumns({"empty_cells": empty_cells, **typed_cells()})
 
 
 def checksum_audit(manifest: DataFrame, digests: DataFrame) -> DataFrame:

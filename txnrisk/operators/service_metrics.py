@@ -18,6 +18,7 @@ WINDOW_SECONDS = 300
 LATENCY_BOUNDS_MS = (5, 10, 25, 50, 100, 250, 500, 1000)
 SCORE_BOUNDS = (0.01, 0.05, 0.1, 0.2, 0.3, 0.5, 0.75, 0.9, 0.99, 1.0)
 
+METERED_COLUMNS = ("created_at", "request_source", "decision", "latency_ms", "fraud_probability")
 MINUTE_COUNT_SCHEMA = """
     minute timestamp, request_source string, decision string, latency_bound double, score_bound double, requests bigint
 """
@@ -41,7 +42,9 @@ def minute_counts(predictions: DataFrame) -> DataFrame:
 def decision_rates(counts: DataFrame) -> DataFrame:
     """Decisions of each kind per window, and per second."""
     decisions = F.sum("requests")
-    return _per_window(counts, "decision").agg(decisions.alias("decisions"), (decisions / WINDOW_SECONDS).alias("per_second"))
+    return _per_window(counts, "decision").agg(
+        decisions.alias("decisions"), (decisions / WINDOW_SECONDS).alias("per_second")
+    )
 
 
 def latency_percentile(counts: DataFrame, percent: int = 95) -> DataFrame:
@@ -63,7 +66,8 @@ def latency_percentile(counts: DataFrame, percent: int = 95) -> DataFrame:
 def score_distribution(counts: DataFrame) -> DataFrame:
     """Per window and bound, how many served probabilities were at most that bound."""
     buckets = (
-        F.struct(F.lit(bound).alias("upper_bound"), _up_to("score_bound", bound).alias("scores")) for bound in SCORE_BOUNDS
+        F.struct(F.lit(bound).alias("upper_bound"), _up_to("score_bound", bound).alias("scores"))
+        for bound in SCORE_BOUNDS
     )
     return (
         _per_window(counts)

@@ -30,7 +30,8 @@ def extend_features(
     spark = transactions.sparkSession
     in_period = F.col("event_timestamp") >= F.lit(since)
     stored = read_table(spark, workspace.features).where(in_period)
-    missing = materialize(transactions.where(in_period).select("transaction_id").join(stored, "transaction_id", "left_anti"))
+    due = transactions.where(in_period).select("transaction_id")
+    missing = materialize(due.join(stored, "transaction_id", "left_anti"))
     if not missing.isEmpty():
         added = feature_table(transactions, settings.label_delay_days, since)
         if not stored.isEmpty():

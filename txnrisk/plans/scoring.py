@@ -27,7 +27,9 @@ def score_table(features: DataFrame, bundle: Bundle, workspace: Workspace) -> Da
     return replace_table(scored, workspace.scores)
 
 
-def explain_bundle(features: DataFrame, bundle: Bundle, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
+def explain_bundle(
+    features: DataFrame, bundle: Bundle, workspace: Workspace, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank the inputs over the test split, explain its riskiest payment, and write both as JSON.
 
     A model without trees is reported as `unsupported` and gives an empty ranking.
@@ -52,7 +54,9 @@ def explain_bundle(features: DataFrame, bundle: Bundle, workspace: Workspace, se
     return ranking
 
 
-def report_segments(features: DataFrame, bundle: Bundle, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
+def report_segments(
+    features: DataFrame, bundle: Bundle, workspace: Workspace, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure the bundle on the labeled test split, segment by segment, and write the result as CSV."""
     test = labeled(features).where(in_splits("test", splits=settings.splits))
     scored = score_by_bundle(test, bundle).withColumn("score", rounded(F.col("fraud_probability")))

@@ -54,7 +54,10 @@ def report_frontier(scores: DataFrame, workspace: Workspace, settings: Settings
     names = sorted(row["model_name"] for row in records(hopeless))
     if names:
         log.warning("no feasible policy for %s", ", ".join(names))
-    report = {"models_without_feasible_policy": names, "frontier": records(frontier.orderBy("model_name", "review_rank"))}
+    report = {
+        "models_without_feasible_policy": names,
+        "frontier": records(frontier.orderBy("model_name", "review_rank")),
+    }
     write_json(scores.sparkSession, workspace.report("policy_frontier.json"), report)
     return frontier
 

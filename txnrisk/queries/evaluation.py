@@ -90,7 +90,13 @@ def policy_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gate that each challenger fails against the logistic baseline."""
     return selection.gate_challengers(_scores(spark, data_dir)).select(
-        "model_name", "tune_pr_auc", "expected_cost", "feasible", "expected_calibration_error", "failed_gates", "accepted"
+        "model_name",
+        "tune_pr_auc",
+        "expected_cost",
+        "feasible",
+        "expected_calibration_error",
+        "failed_gates",
+        "accepted",
     )
 
 
@@ -130,7 +136,8 @@ def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         calibration.per_model({name: F.lit(getattr(line, part)) for name, line in fitted.items()}).alias(part)
         for part in ("slope", "intercept")
     ]
-    return _calibrated_test_scores(scores, fitted).select("model_name", "transaction_id", "score", *coefficients, "probability")
+    calibrated = _calibrated_test_scores(scores, fitted)
+    return calibrated.select("model_name", "transaction_id", "score", *coefficients, "probability")
 
 
 def calibrated_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

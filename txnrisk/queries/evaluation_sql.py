@@ -38,10 +38,12 @@ def cost_of(scores: str, by: str) -> str:
     """The policy figures of each group of scored rows that carry both thresholds."""
     return f"""
     SELECT {by},
-        fsum(CASE WHEN blocked THEN 25 * (1 - is_fraud) WHEN reviewed THEN 5 + 0.2 * loss ELSE loss END) AS expected_cost,
+        fsum(CASE WHEN blocked THEN 25 * (1 - is_fraud) WHEN reviewed THEN 5 + 0.2 * loss ELSE loss END)
+            AS expected_cost,
         avg(reviewed::INT) AS review_rate, avg(blocked::INT) AS block_rate,
         coalesce(fsum(saved) / nullif(fsum(loss), 0), 0) AS fraud_dollar_capture, fsum(saved) AS fraud_dollars_captured,
-        round(review_rate, 9) <= 0.05 AND round(block_rate, 9) <= 0.01 AND round(fraud_dollar_capture, 9) >= 0.8 AS feasible
+        round(review_rate, 9) <= 0.05 AND round(block_rate, 9) <= 0.01
+            AND round(fraud_dollar_capture, 9) >= 0.8 AS feasible
     FROM (
         SELECT *, score >= block_threshold AS blocked, score >= review_threshold AND NOT blocked AS reviewed,
             is_fraud * amount AS loss, CASE WHEN blocked THEN loss WHEN reviewed THEN 0.8 * loss ELSE 0 END AS saved
@@ -143,7 +145,8 @@ WITH considered AS MATERIALIZED (
     FROM considered WHERE beats_baseline OR model_name = 'logistic_regression'
     ORDER BY beats_baseline DESC, round(expected_cost, 3), list_order LIMIT 1
 ), tested AS (
-    SELECT * FROM backtest_scores JOIN champion USING (model_name) WHERE split_name = 'test' AND score + is_fraud NOT NULL
+    SELECT * FROM backtest_scores JOIN champion USING (model_name)
+    WHERE split_name = 'test' AND score IS NOT NULL AND is_fraud IS NOT NULL
 )
 SELECT champion.*, pr_auc AS test_pr_auc, expected_cost AS test_cost
 FROM champion

@@ -46,7 +46,9 @@ def earliest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the five consecutive splits each transaction belongs to."""
-    return with_split(transactions(spark, data_dir)).select("transaction_id", "split_name", "event_timestamp", "is_fraud")
+    return with_split(transactions(spark, data_dir)).select(
+        "transaction_id", "split_name", "event_timestamp", "is_fraud"
+    )
 
 
 def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:

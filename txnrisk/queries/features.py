@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import features
-from txnrisk.operators.history import with_history
 from txnrisk.plans.features import build_features, extend_features
 from txnrisk.queries.inputs import new_workspace, transactions
-from txnrisk.schemas import ENTITIES
 from txnrisk.settings import utc
 
 
-def _history_features(spark: SparkSession, data_dir: str, entities: tuple[str, ...], *names: str) -> DataFrame:
-    """Some features of every transaction; Spark prunes the windows that only the others need."""
-    history = with_history(transactions(spark, data_dir), entities=entities)
-    return features.with_features(history, entities).select("transaction_id", *names)
-
-
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: all 29 features of every transaction, as read back from the written feature table."""
     return build_features(transactions(spark, data_dir), new_workspace(spark, "features"))
@@ -33,43 +25,39 @@ def feature_table_increment(spark: SparkSession, data_dir: str, cutoff: str = "2
 
 def context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that need no history: amount, time of day, weekday, distance from home and city size."""
-    columns = (value.alias(name) for name, value in features.context_features().items())
-    return transactions(spark, data_dir).select("transaction_id", *columns)
+    return features.group_table(transactions(spark, data_dir), features.context)
 
 
 def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the customer paid in the last minutes and hours, and how much in the last hour."""
-    counts = (f"customer_transactions_{span}" for span in ("5m", "30m", "1h", "24h"))
-    return _history_features(spark, data_dir, ("customer",), *counts, "customer_amount_1h")
+    return features.group_table(transactions(spark, data_dir), features.velocity)
 
 
 def customer_distinct_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different merchants the customer paid in the last hour, which gives away card testing."""
-    return _history_features(spark, data_dir, ("customer",), "customer_unique_merchants_1h")
+    return features.group_table(transactions(spark, data_dir), features.distinct_merchants)
 
 
 def customer_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer's mean amount over a week and a month, and how the payment compares."""
-    names = ("customer_avg_amount_7d", "customer_avg_amount_30d", "amount_vs_customer_avg_30d")
-    return _history_features(spark, data_dir, ("customer",), *names)
+    return features.group_table(transactions(spark, data_dir), features.baselines)
 
 
 def travel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time, distance and speed since the customer's previous payment, and whether no traveler could do that."""
-    names = ("time_since_previous_seconds", "distance_from_previous_km", "travel_speed_kmh", "impossible_travel_flag")
-    return _history_features(spark, data_dir, ("customer",), *names)
+    return features.group_table(transactions(spark, data_dir), features.travel)
 
 
 def merchant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant's payments of the last day and mean amount of the last month."""
-    return _history_features(spark, data_dir, ("merchant",), "merchant_transactions_24h", "merchant_avg_amount_30d")
+    return features.group_table(transactions(spark, data_dir), features.merchant_activity)
 
 
 def cold_start_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the customer and the merchant have been silent for over 30 days."""
-    return _history_features(spark, data_dir, ENTITIES, "customer_cold_start", "merchant_cold_start")
+    return features.group_table(transactions(spark, data_dir), features.cold_start)
 
 
 def delayed_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed lifetime fraud rates of customer and merchant, from labels at least seven days old."""
-    return _history_features(spark, data_dir, ENTITIES, "customer_confirmed_fraud_rate", "merchant_confirmed_fraud_rate")
+    return features.group_table(transactions(spark, data_dir), features.fraud_rates)

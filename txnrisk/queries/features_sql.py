@@ -3,10 +3,10 @@
 from txnrisk.schemas import FEATURE_TABLE_COLUMNS
 
 
-def _distance(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    return f"""2 * 6371.0088 * asin(sqrt(
-        pow(sin(radians({lat2} - {lat1}) / 2), 2)
-        + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))"""
+def _km_to_merchant(lat: str, lon: str) -> str:
+    return f"""coalesce(2 * 6371.0088 * asin(sqrt(
+        pow(sin(radians(merchant_latitude - {lat}) / 2), 2) + cos(radians({lat})) * cos(radians(merchant_latitude))
+        * pow(sin(radians(merchant_longitude - {lon}) / 2), 2))), 0)"""
 
 
 def features_of(payments: str, is_history: str, tie_order: str) -> str:
@@ -33,15 +33,15 @@ def features_of(payments: str, is_history: str, tie_order: str) -> str:
             min(age) AS gap, arg_max(merchant_latitude, place) AS lat, arg_max(merchant_longitude, place) AS lon
         FROM ({past("customer")}) GROUP BY id
     ), of_merchant AS (
-        SELECT id, count(*) FILTER (age <= 86400) AS n_24h, avg(amount) AS mean_30d FROM ({past("merchant")}) GROUP BY id
+        SELECT id, count(*) FILTER (age <= 86400) AS n_24h, avg(amount) AS mean_30d
+        FROM ({past("merchant")}) GROUP BY id
     )
     SELECT t.*, ln(1 + amount) AS log_amount,
         sin(2 * pi() * (hour(utc) + minute(utc) / 60) / 24) AS hour_sin,
         cos(2 * pi() * (hour(utc) + minute(utc) / 60) / 24) AS hour_cos,
         sin(2 * pi() * (isodow(utc) - 1) / 7) AS weekday_sin, cos(2 * pi() * (isodow(utc) - 1) / 7) AS weekday_cos,
         (isodow(utc) >= 6)::DOUBLE AS is_weekend,
-        coalesce({_distance("customer_home_latitude", "customer_home_longitude", "merchant_latitude", "merchant_longitude")},
-            0) AS home_merchant_distance_km,
+        {_km_to_merchant("customer_home_latitude", "customer_home_longitude")} AS home_merchant_distance_km,
         ln(1 + coalesce(city_population, 0)::DOUBLE) AS log_city_population,
         coalesce(c.mean_7d, amount) AS customer_avg_amount_7d, coalesce(c.mean_30d, amount) AS customer_avg_amount_30d,
         amount / greatest(customer_avg_amount_30d, 0.01) AS amount_vs_customer_avg_30d,
@@ -51,10 +51,11 @@ def features_of(payments: str, is_history: str, tie_order: str) -> str:
         coalesce(c.n_24h, 0)::DOUBLE AS customer_transactions_24h,
         coalesce(c.spent, 0) AS customer_amount_1h, coalesce(c.visited, 0)::DOUBLE AS customer_unique_merchants_1h,
         coalesce(c.gap, 0) AS time_since_previous_seconds,
-        coalesce({_distance("c.lat", "c.lon", "merchant_latitude", "merchant_longitude")}, 0) AS distance_from_previous_km,
+        {_km_to_merchant("c.lat", "c.lon")} AS distance_from_previous_km,
         if(c.gap > 0, distance_from_previous_km / (c.gap / 3600), 0) AS travel_speed_kmh,
         (distance_from_previous_km >= 500 AND travel_speed_kmh >= 900)::DOUBLE AS impossible_travel_flag,
-        coalesce(m.n_24h, 0)::DOUBLE AS merchant_transactions_24h, coalesce(m.mean_30d, amount) AS merchant_avg_amount_30d,
+        coalesce(m.n_24h, 0)::DOUBLE AS merchant_transactions_24h,
+        coalesce(m.mean_30d, amount) AS merchant_avg_amount_30d,
         (c.id IS NULL)::DOUBLE AS customer_cold_start, (m.id IS NULL)::DOUBLE AS merchant_cold_start
     FROM payments t
     LEFT JOIN of_customer c ON c.id = t.transaction_id LEFT JOIN of_merchant m ON m.id = t.transaction_id

@@ -4,19 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk import schemas
 from txnrisk.models.bundle import Bundle, load_bundle
 from txnrisk.operators.features import feature_table
 from txnrisk.plans.workspace import Workspace
 from txnrisk.runtime import new_work_folder
 from txnrisk.sources.tables import stage
 
+# A declared schema spares each read a job that opens the files to find it.
+_SCHEMAS = {
+    "source_files": "file_name string, file_text string",
+    "source_manifest": schemas.MANIFEST_SCHEMA,
+    "card_transactions": f"{schemas.TRANSACTION_SCHEMA}, is_fraud tinyint",
+    "transaction_messages": schemas.MESSAGE_SCHEMA,
+    "label_messages": schemas.MESSAGE_SCHEMA,
+    "prediction_ledger": schemas.PREDICTION_SCHEMA,
+    "label_ledger": schemas.LABEL_SCHEMA,
+    "backtest_scores": schemas.SCORE_SCHEMA,
+    "candidate_models": schemas.CANDIDATE_SCHEMA,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:

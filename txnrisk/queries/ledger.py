@@ -51,8 +51,8 @@ def idempotent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_prediction_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's first label beside the prediction that was made for it."""
-    joined = labels.labels_with_predictions(messages.valid_labels(_labels(spark, data_dir)), _predictions(spark, data_dir))
-    return joined.select(
+    valid = messages.valid_labels(_labels(spark, data_dir))
+    return labels.labels_with_predictions(valid, _predictions(spark, data_dir)).select(
         *_LABEL_COLUMNS, "customer_id", "merchant_id", "amount", "model_version", "fraud_probability", "decision"
     )
 

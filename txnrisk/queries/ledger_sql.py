@@ -6,7 +6,8 @@ from txnrisk.schemas import CATEGORIES
 
 
 def _text(name: str, pattern: str) -> str:
-    return f"if(json_type(body, '{name}') = 'VARCHAR' AND regexp_full_match(body->>'{name}', '(?s){pattern}'), body->>'{name}', NULL)"
+    is_match = f"json_type(body, '{name}') = 'VARCHAR' AND regexp_full_match(body->>'{name}', '(?s){pattern}')"
+    return f"if({is_match}, body->>'{name}', NULL)"
 
 
 def _number(name: str, low: float, high: float) -> str:
@@ -69,7 +70,7 @@ DECODED_LABELS = _decoded(
     {
         "schema_version": _text("schema_version", r"1\.0"),
         "transaction_id": _text("transaction_id", _ID),
-        "is_fraud": "MAP {'true': true, '1': true, 'false': false, '0': false}[json_extract(body, 'is_fraud')::VARCHAR]",
+        "is_fraud": "MAP {'true': true, '1': true, 'false': false, '0': false}[(body->'is_fraud')::VARCHAR]",
         "observed_at": f"""try_cast(
             coalesce({_text("observed_at", _TIME)}, {_text("observed_at", _LOCAL_TIME)} || 'Z') AS TIMESTAMPTZ)""",
         "source": _text("source", "chargeback|investigation|simulation"),
@@ -116,7 +117,8 @@ FROM ({scored_by_bundle(features_of(_WITHOUT_HISTORY, "false", "h.message_id"))}
 
 RESOLVED_REQUESTS = f"""
 SELECT message_id, transaction_id,
-    CASE WHEN decision IS NOT NULL THEN 'stored' WHEN row_number() OVER arrival = 1 THEN 'new' ELSE 'repeat' END AS outcome,
+    CASE WHEN decision IS NOT NULL THEN 'stored' WHEN row_number() OVER arrival = 1 THEN 'new'
+         ELSE 'repeat' END AS outcome,
     if(decision IS NULL, first(message_id) OVER arrival, NULL) AS first_message_id,
     decision AS stored_decision, fraud_probability AS stored_probability
 FROM ({JUDGED_EVENTS}) LEFT JOIN prediction_ledger USING (transaction_id) WHERE verdict = 'timely'

@@ -57,9 +57,9 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: publish `card_transactions` as event messages without labels, and read them back from the topic."""
     _, broker = new_live_system(spark, data_dir)
     broker.publish(messages.event_messages(spread(transactions(spark, data_dir))), "history")
-    return messages.decode_events(broker.published()).select(
-        "message_key", "topic", "payload", "event_timestamp", "customer_id", "amount", "customer_state"
-    )
+    event = F.from_json("payload", "timestamp timestamp, customer_id string, amount double, customer_state string")
+    read_back = broker.published().withColumn("event", event).select("message_key", "topic", "payload", "event.*")
+    return read_back.withColumnRenamed("timestamp", "event_timestamp")
 
 
 def live_time_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected messages of both topics, stored and published without payment or customer data."""
     store, broker = new_live_system(spark, data_dir)
-    intake.start_dead_letters(event_stream(spark, data_dir), label_stream(spark, data_dir), store, broker).awaitTermination()
+    events, labels = event_stream(spark, data_dir), label_stream(spark, data_dir)
+    intake.start_dead_letters(events, labels, store, broker).awaitTermination()
     return store.dead_letters.read()
 
 
@@ -93,7 +94,8 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_label_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed fraud rates that each live event sees, from the labels received by then."""
     store, _ = new_live_system(spark, data_dir)
-    feedback.start_label_feedback(event_stream(spark, data_dir), label_stream(spark, data_dir), store).awaitTermination()
+    events, labels = event_stream(spark, data_dir), label_stream(spark, data_dir)
+    feedback.start_label_feedback(events, labels, store).awaitTermination()
     return feedback.counted_event_table(store).read().select("transaction_id", *label_rate_columns())
 
 

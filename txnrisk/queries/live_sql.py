@@ -76,7 +76,8 @@ FROM outbox_events o
 """
 
 _WINDOWED = """
-SELECT *, to_timestamp(60 * (floor(epoch_us(created_at) / 60e6) - unnest(range(5)))) AS window_start FROM prediction_ledger
+SELECT *, to_timestamp(60 * (floor(epoch_us(created_at) / 60e6) - unnest(range(5)))) AS window_start
+FROM prediction_ledger
 """
 
 DECISION_RATES = f"""
@@ -100,7 +101,8 @@ FROM buckets GROUP BY window_start, request_source, requests
 """
 
 SCORE_DISTRIBUTIONS = f"""
-SELECT window_start, upper_bound, count(*) FILTER (fraud_probability <= upper_bound) AS scores, scores / 300 AS per_second
+SELECT window_start, upper_bound, count(*) FILTER (fraud_probability <= upper_bound) AS scores,
+    scores / 300 AS per_second
 FROM (SELECT *, unnest({list(SCORE_BOUNDS)}::DOUBLE[]) AS upper_bound FROM ({_WINDOWED}))
 GROUP BY window_start, upper_bound
 """

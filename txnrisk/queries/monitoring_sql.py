@@ -13,7 +13,8 @@ WITH observed AS MATERIALIZED (
     FROM ({FEATURE_TABLE}) UNPIVOT (reading FOR feature IN ({", ".join(NUMERIC_FEATURES)}))
 ), cut AS MATERIALIZED (
     SELECT feature, list_sort(list(DISTINCT
-        sorted[tenths // 10 + 1] + (sorted[(tenths + 9) // 10 + 1] - sorted[tenths // 10 + 1]) * (tenths % 10 / 10))) AS edges
+        sorted[tenths // 10 + 1]
+        + (sorted[(tenths + 9) // 10 + 1] - sorted[tenths // 10 + 1]) * (tenths % 10 / 10))) AS edges
     FROM (
         SELECT feature, sorted, unnest(range(11)) * (len(sorted) - 1) AS tenths
         FROM (SELECT feature, list_sort(list(reading)) AS sorted FROM observed WHERE early GROUP BY feature)

@@ -68,16 +68,18 @@ SELECT transaction_id, rule_score, risk_level, decision, reason_codes
 FROM (
     SELECT *, {_RISK_AND_REASONS}
     FROM (
-        SELECT *, 1 / (1 + exp(4 - 0.65 * ln(1 + amount_vs_customer_avg_30d) - 0.20 * least(customer_transactions_30m, 10)
-                - 1.5 * impossible_travel_flag - 80 * merchant_confirmed_fraud_rate)) AS rule_score,
-            CASE WHEN rule_score >= 0.75 THEN 'BLOCK' WHEN rule_score >= 0.30 THEN 'REVIEW' ELSE 'APPROVE' END AS decision
+        SELECT *, 1 / (1 + exp(4 - 0.65 * ln(1 + amount_vs_customer_avg_30d) - 1.5 * impossible_travel_flag
+                - 0.20 * least(customer_transactions_30m, 10) - 80 * merchant_confirmed_fraud_rate)) AS rule_score,
+            CASE WHEN rule_score >= 0.75 THEN 'BLOCK' WHEN rule_score >= 0.30 THEN 'REVIEW'
+                 ELSE 'APPROVE' END AS decision
         FROM ({FEATURE_TABLE})
     )
 )
 """
 
 BUNDLE_SCORES = f"""
-SELECT transaction_id, raw_score, fraud_probability, risk_level, decision, reason_codes, model_version, threshold_version
+SELECT transaction_id, raw_score, fraud_probability, risk_level, decision, reason_codes, model_version,
+    threshold_version
 FROM ({scored_by_bundle(FEATURE_TABLE)})
 """
 

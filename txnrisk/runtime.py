@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -22,19 +22,24 @@ Result = TypeVar("Result")
 # Only narrow tables are broadcast (ids, or a short array per group), so rows bound their bytes.
 BROADCAST_ROWS = 200_000
 COLLECT_ROWS = 100_000
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 10
 
+# None of these changes a result.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A live job checkpoints in every micro-batch; Spark drops those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch generates more classes than the default cache holds, and sessions would not share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(name: str = "txnrisk") -> SparkSession:
-    """A session for the command line. Master and resources come from `spark-submit`."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+
+def session_builder(name: str = "txnrisk") -> SparkSession.Builder:
+    """A builder with the settings these jobs run best under. Master and resources come from `spark-submit`."""
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,17 +69,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Pass costly columns through a one-row generator, or Spark copies their formulas into every later filter.
+
+    Without `names`, all columns pass through it. Spark then also starts a new generated method here,
+    which keeps long row-wise steps small enough for the JVM to compile.
+    """
+    others = [name for name in rows.columns if names and name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*(names or ["*"])))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count stored or materialized rows and hint a broadcast only if they are few.
+def is_small(rows: DataFrame) -> bool:
+    """Count stored or materialized rows to see whether they may be broadcast."""
+    return rows.count() <= BROADCAST_ROWS
 
-    Larger tables are left to a shuffle join, whose skew adaptive execution splits.
-    """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Hint a broadcast only if rows are few. Others take a shuffle join, whose skew adaptive execution splits."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = COLLECT_ROWS) -> list[Row]:
@@ -85,6 +102,12 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = COLLECT_ROWS) -> li
     return collected
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Repartition a scan that has too few splits to keep the cores busy with costly rows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -92,10 +115,15 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that one's idle cores serve another."""
+    """Run a Spark job for each item `side_by_side`."""
+    return side_by_side(spark, *(partial(job, item) for item in items))
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark jobs together to share the cores. All end before any error is raised."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:

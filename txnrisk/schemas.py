@@ -116,3 +116,7 @@ OUTBOX_SCHEMA = """
     published_at timestamp, attempts int, created_at timestamp
 """
 MANIFEST_SCHEMA = "file_name string, expected_sha256 string, expected_rows bigint, expected_frauds bigint"
+SCORE_SCHEMA = """
+    transaction_id string, model_name string, split_name string, amount double, is_fraud tinyint, score double
+"""
+CANDIDATE_SCHEMA = "model_name string, list_order int, review_threshold double, block_threshold double"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numeric import constant, let
-from txnrisk.functions.text import csv_cells, csv_value
+from txnrisk.functions.text import csv_cells
 from txnrisk.runtime import broadcast_if_small, materialize, ship_with_tasks, spread
 from txnrisk.schemas import RAW_COLUMNS
 
@@ -142,7 +142,7 @@ def _column_places(header: Column) -> Column:
         expected = constant(RAW_COLUMNS, "array<string>")
         return F.transform(expected, lambda name: (F.array_position(names, name) - 1).cast("int"))
 
-    return let(F.transform(csv_cells(header), csv_value), places)
+    return let(csv_cells(header), places)
 
 
 def _line_blocks(files: DataFrame) -> DataFrame:
@@ -164,9 +164,6 @@ def _line_blocks(files: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame, record_no: Column) -> DataFrame:
-    identity = ("file_name", "record_no")
-    return (
-        lines.withColumns({"record_no": record_no.cast("bigint"), "cells": csv_cells(F.col("line"))})
-        .select(*identity, *(F.get("cells", F.col("places")[at]).alias(name) for at, name in enumerate(RAW_COLUMNS)))
-        .select(*identity, *(csv_value(F.col(name)).alias(name) for name in RAW_COLUMNS))
-    )
+    cells = lines.withColumns({"record_no": record_no.cast("bigint"), "cells": csv_cells(F.col("line"))})
+    named = (f"nullif(get(cells, get(places, {at})), '') AS `{name}`" for at, name in enumerate(RAW_COLUMNS))
+    return cells.selectExpr("file_name", "record_no", *named)

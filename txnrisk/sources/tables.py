@@ -7,7 +7,8 @@ file system that renames atomically.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,32 +44,32 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, path))
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file, or a folder that keeps growing, as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     if Files(spark).is_file(path):
         # The file source takes folders and globs only, so a lone file is named by a glob.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Add zstd Parquet files to a folder.
-
-    Times are stored as microseconds: Spark's legacy default has no statistics, so filters on time
-    could skip nothing.
-    """
-    settings = rows.sparkSession.conf
-    legacy = settings.get(_TIMESTAMP_TYPE) == "INT96"
-    if legacy:
-        settings.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+@contextmanager
+def microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet times as microseconds. Spark's legacy default has no statistics for time filters to skip by."""
+    is_legacy = spark.conf.get(_TIMESTAMP_TYPE) == "INT96"
+    if is_legacy:
+        spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
     try:
-        rows.write.parquet(folder, mode="append", partitionBy=list(partition_by), compression="zstd")
+        yield
     finally:
-        if legacy:
-            settings.set(_TIMESTAMP_TYPE, "INT96")
+        if is_legacy:
+            spark.conf.set(_TIMESTAMP_TYPE, "INT96")
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Add zstd Parquet files to a folder."""
+    with microsecond_timestamps(rows.sparkSession):
+        rows.write.parquet(folder, mode="append", partitionBy=list(partition_by), compression="zstd")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

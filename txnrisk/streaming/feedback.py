@@ -106,7 +106,9 @@ class LabelBook:
 
     def _count_changes(self) -> DataFrame:
         if self._store.labels.has_seed():
-            self._store.label_counts.append("seed", lambda: _counts_per_entity(_with_transaction(self._seeded_labels())))
+            self._store.label_counts.append(
+                "seed", lambda: _counts_per_entity(_with_transaction(self._seeded_labels()))
+            )
         return self._store.label_counts.read()
 
 
@@ -154,8 +156,9 @@ def start_label_feedback(
     book = LabelBook(store, table)
 
     def handle(batch: DataFrame, part: str) -> None:
-        arrivals = intake.new_events(intake.read_events(batch, settings), table)
-        matched = book.match(intake.read_labels(batch), arrivals)
+        decoded = intake.read_both(batch, settings)
+        arrivals = intake.new_events(decoded[topics.TRANSACTIONS], table)
+        matched = book.match(decoded[topics.LABELS], arrivals)
         table.append(part, lambda: book.with_counts(arrivals, matched))
         book.record(matched, part)
 

@@ -14,12 +14,12 @@ from txnrisk.operators import messages
 from txnrisk.operators.features import with_features
 from txnrisk.operators.history import no_labels
 from txnrisk.operators.live_history import gather_marks, with_live_history
-from txnrisk.runtime import materialize, spread, union_all
+from txnrisk.runtime import materialize, side_by_side, spread, union_all
 from txnrisk.schemas import ARRIVAL, NUMERIC_FEATURES, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources import topics
 from txnrisk.sources.tables import AppendTable
-from txnrisk.streaming.runner import absent_from, start
+from txnrisk.streaming.runner import absent_from, appending, matching, start
 from txnrisk.streaming.store import ARRIVAL_SCHEMA, LiveStore
 
 EVENT_SCHEMA = f"{TRANSACTION_SCHEMA}, {ARRIVAL_SCHEMA}"
@@ -27,7 +27,8 @@ EVENT_SCHEMA = f"{TRANSACTION_SCHEMA}, {ARRIVAL_SCHEMA}"
 
 def both_topics(events: DataFrame, labels: DataFrame) -> DataFrame:
     """One stream of both kinds of messages, told apart by `topic`, so that they advance together."""
-    return events.withColumn("topic", F.lit(topics.TRANSACTIONS)).unionByName(labels.withColumn("topic", F.lit(topics.LABELS)))
+    sources = {topics.TRANSACTIONS: events, topics.LABELS: labels}
+    return union_all(source.withColumn("topic", F.lit(topic)) for topic, source in sources.items())
 
 
 def _of_topic(batch: DataFrame, topic: str) -> DataFrame:
@@ -40,7 +41,8 @@ def _without_accepted_payloads(decoded: DataFrame) -> DataFrame:
 
 def read_events(batch: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """A batch's transaction messages, decoded once for all later steps."""
-    return _without_accepted_payloads(messages.decode_events(_of_topic(batch, topics.TRANSACTIONS), settings.timeliness))
+    events = _of_topic(batch, topics.TRANSACTIONS)
+    return _without_accepted_payloads(messages.decode_events(events, settings.timeliness))
 
 
 def read_labels(batch: DataFrame) -> DataFrame:
@@ -48,10 +50,18 @@ def read_labels(batch: DataFrame) -> DataFrame:
     return _without_accepted_payloads(messages.decode_labels(_of_topic(batch, topics.LABELS)))
 
 
+def read_both(batch: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """A batch of `both_topics`, decoded by topic."""
+    events, labels = side_by_side(batch.sparkSession, lambda: read_events(batch, settings), lambda: read_labels(batch))
+    return {topics.TRANSACTIONS: events, topics.LABELS: labels}
+
+
 def new_events(decoded: DataFrame, known: AppendTable) -> DataFrame:
     """The transactions of a decoded batch that `known` does not hold yet, each once."""
-    firsts = materialize(messages.first_events(decoded))
-    return firsts if known.is_blank() else materialize(absent_from(known.read(), firsts, ["transaction_id"]))
+    firsts = messages.first_events(decoded)
+    if not known.is_blank():
+        firsts = firsts.join(matching(known.read(), decoded, ["transaction_id"]), "transaction_id", "left_anti")
+    return materialize(firsts)
 
 
 def record_dead_letters(store: LiveStore, broker: topics.Broker, decoded: dict[str, DataFrame], part: str) -> None:
@@ -75,15 +85,15 @@ def start_dead_letters(
     """Turn the rejected messages of both topics into dead letters."""
 
     def handle(batch: DataFrame, part: str) -> None:
-        decoded = {topics.TRANSACTIONS: read_events(batch, settings), topics.LABELS: read_labels(batch)}
-        record_dead_letters(store, broker, decoded, part)
+        record_dead_letters(store, broker, read_both(batch, settings), part)
 
     return start(both_topics(events, labels), handle, store.checkpoint("dead_letters"), interval)
 
 
 def verdict_table(store: LiveStore) -> AppendTable:
     return store.table(
-        "verdicts", f"{ARRIVAL_SCHEMA}, transaction_id string, event_timestamp timestamp, lag_micros bigint, verdict string"
+        "verdicts",
+        f"{ARRIVAL_SCHEMA}, transaction_id string, event_timestamp timestamp, lag_micros bigint, verdict string",
     )
 
 
@@ -98,7 +108,7 @@ def start_time_gate(
         valid = read_events(batch, settings).where("is_valid").select(*stored.columns)
         return absent_from(stored, valid, ARRIVAL).distinct()
 
-    return start(events, lambda batch, part: verdicts.append(part, lambda: judged(batch)), store.checkpoint("time_gate"), interval)
+    return start(events, appending(verdicts, judged), store.checkpoint("time_gate"), interval)
 
 
 def transaction_table(store: LiveStore) -> AppendTable:
@@ -111,10 +121,10 @@ def start_deduplication(
     """Append each transaction to `transaction_table` exactly once, from its first accepted message."""
     transactions = transaction_table(store)
 
-    def handle(batch: DataFrame, part: str) -> None:
-        transactions.append(part, lambda: new_events(read_events(batch, settings), transactions))
+    def unseen(batch: DataFrame) -> DataFrame:
+        return new_events(read_events(batch, settings), transactions)
 
-    return start(events, handle, store.checkpoint("deduplication"), interval)
+    return start(events, appending(transactions, unseen), store.checkpoint("deduplication"), interval)
 
 
 def live_feature_table(store: LiveStore) -> AppendTable:
@@ -133,4 +143,4 @@ def start_features(
         marks = gather_marks(arrivals, None if table.is_blank() else table.read())
         return with_features(with_live_history(arrivals, marks).withColumns(no_labels()))
 
-    return start(events, lambda batch, part: table.append(part, lambda: featured(batch)), store.checkpoint("features"), interval)
+    return start(events, appending(table, featured), store.checkpoint("features"), interval)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.operators.service_metrics import MINUTE_COUNT_SCHEMA, minute_counts
+from txnrisk.operators.service_metrics import METERED_COLUMNS, MINUTE_COUNT_SCHEMA, minute_counts
 from txnrisk.sources.tables import AppendTable
-from txnrisk.streaming.runner import start
+from txnrisk.streaming.runner import appending, start
 from txnrisk.streaming.store import LiveStore
 
 
@@ -17,10 +16,5 @@ def minute_count_table(store: LiveStore) -> AppendTable:
 
 def start_metering(store: LiveStore, interval: str | None = None) -> StreamingQuery:
     """Count each prediction of the store's ledger once into `minute_count_table`."""
-    counts = minute_count_table(store)
-    served = store.predictions.stream().select("created_at", "request_source", "decision", "latency_ms", "fraud_probability")
-
-    def handle(batch: DataFrame, part: str) -> None:
-        counts.append(part, lambda: minute_counts(batch))
-
-    return start(served, handle, store.checkpoint("metering"), interval)
+    served = store.predictions.stream().select(*METERED_COLUMNS)
+    return start(served, appending(minute_count_table(store), minute_counts), store.checkpoint("metering"), interval)

@@ -39,7 +39,8 @@ def deliver(store: LiveStore, broker: Broker, queued: DataFrame, part: str, cloc
     """Publish those of some outbox rows that are still pending, and only then note their delivery."""
 
     def published() -> DataFrame:
-        pending = materialize(absent_from(store.receipts.read(), queued.where(F.col("published_at").isNull()), ["outbox_id"]))
+        unpublished = queued.where(F.col("published_at").isNull())
+        pending = materialize(absent_from(store.receipts.read(), unpublished, ["outbox_id"]))
         broker.publish(outgoing(pending, *map(F.col, ("topic", "outbox_id", "message_key", "payload_json"))), part)
         return pending.withColumn("delivered_at", F.lit(clock) if clock else F.current_timestamp())
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.runtime import broadcast_if_small
+from txnrisk.runtime import is_small
 from txnrisk.sources.reports import read_json
+from txnrisk.sources.tables import AppendTable, microsecond_timestamps
 
 Handler = Callable[[DataFrame, str], object]
 
@@ -22,15 +24,23 @@ def start(source: DataFrame, handle: Handler, checkpoint: str, interval: str | N
 
     def run_batch(batch: DataFrame, batch_no: int) -> None:
         query_id = read_json(source.sparkSession, f"{checkpoint}/metadata")["id"]
-        handle(batch, f"{query_id}-{batch_no:010d}")
+        # Set around the whole batch, because a handler's writes may overlap.
+        with microsecond_timestamps(source.sparkSession), microsecond_timestamps(batch.sparkSession):
+            handle(batch, f"{query_id}-{batch_no:010d}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return source.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return source.writeStream.foreachBatch(run_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+def appending(table: AppendTable, transform: Callable[[DataFrame], DataFrame]) -> Handler:
+    """A handler that stores each transformed batch as a part of `table`."""
+    return lambda batch, part: table.append(part, lambda: transform(batch))
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in a materialized batch; a small batch spares it a shuffle."""
-    return table.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
+    wanted = batch.select(*keys)
+    return table.join(F.broadcast(wanted) if is_small(wanted) else wanted.distinct(), list(keys), "left_semi")
 
 
 def absent_from(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from datetime import UTC, datetime
+from collections.abc import Mapping
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -19,7 +19,7 @@ from txnrisk.operators.features import with_degraded_features, with_features
 from txnrisk.operators.history import no_labels
 from txnrisk.operators.live_history import PAST_EVENT_SCHEMA, gather_marks, with_live_history
 from txnrisk.operators.scoring import score_by_bundle
-from txnrisk.runtime import materialize
+from txnrisk.runtime import side_by_side
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources import topics
 from txnrisk.sources.files import Files
@@ -78,12 +78,18 @@ class Scorer:
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Score the transaction topic. Without label feedback, both fraud rates stay at their prior."""
 
-        def handle(batch: DataFrame, part: str) -> None:
-            started = time.monotonic()
-            decoded = intake.read_events(batch, self._settings)
+        def score(decoded: DataFrame, part: str, started: float) -> None:
             arrivals = intake.new_events(decoded, self._store.predictions)
             self._store_predictions(arrivals, arrivals.withColumns(no_labels()), part, started)
-            intake.record_dead_letters(self._store, self._broker, {topics.TRANSACTIONS: decoded}, part)
+
+        def handle(batch: DataFrame, part: str) -> None:
+            started = time.time()
+            decoded = intake.read_events(batch, self._settings)
+            side_by_side(
+                batch.sparkSession,
+                lambda: score(decoded, part, started),
+                lambda: intake.record_dead_letters(self._store, self._broker, {topics.TRANSACTIONS: decoded}, part),
+            )
 
         return start(events, handle, self._store.checkpoint("scoring"), interval)
 
@@ -91,15 +97,24 @@ class Scorer:
         """Run scoring, label feedback and delivery as one query, so that arriving labels change later scores."""
         book = LabelBook(self._store, self._store.predictions)
 
-        def handle(batch: DataFrame, part: str) -> None:
-            started = time.monotonic()
-            decoded = {topics.TRANSACTIONS: intake.read_events(batch, self._settings), topics.LABELS: intake.read_labels(batch)}
+        def score(decoded: Mapping[str, DataFrame], part: str, started: float) -> None:
             arrivals = intake.new_events(decoded[topics.TRANSACTIONS], self._store.predictions)
             matched = book.match(decoded[topics.LABELS], arrivals)
             queued = self._store_predictions(arrivals, book.with_counts(arrivals, matched), part, started)
-            outbox.deliver(self._store, self._broker, queued, part)
-            book.record(matched, part)
-            intake.record_dead_letters(self._store, self._broker, decoded, part)
+            side_by_side(
+                self._store.spark,
+                lambda: outbox.deliver(self._store, self._broker, queued, part),
+                lambda: book.record(matched, part),
+            )
+
+        def handle(batch: DataFrame, part: str) -> None:
+            started = time.time()
+            decoded = intake.read_both(batch, self._settings)
+            side_by_side(
+                batch.sparkSession,
+                lambda: score(decoded, part, started),
+                lambda: intake.record_dead_letters(self._store, self._broker, decoded, part),
+            )
 
         return start(intake.both_topics(events, labels), handle, self._store.checkpoint("scoring_loop"), interval)
 
@@ -114,12 +129,12 @@ class Scorer:
         except HistoryUnavailableError as error:
             log.warning("scoring in degraded mode: %s (%s)", error, type(error.__cause__).__name__)
             features = with_degraded_features(arrivals)
-        scored = materialize(score_by_bundle(features, self._bundle))
-        return scored.withColumns(
-            {
-                "reason_codes_json": F.to_json("reason_codes"),
-                "latency_ms": F.lit((time.monotonic() - started) * 1000),
-                "created_at": F.lit(datetime.now(UTC)),
-                "request_source": F.lit("stream"),
-            }
-        )
+        # `current_timestamp` is fixed when a query starts; this clock is read as each row is scored.
+        clock = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+        stamps = {
+            "reason_codes_json": F.to_json("reason_codes"),
+            "latency_ms": F.greatest(F.col("scored_at_ms") - started * 1000, F.lit(0.0)),
+            "created_at": F.timestamp_millis("scored_at_ms"),
+            "request_source": F.lit("stream"),
+        }
+        return score_by_bundle(features, self._bundle).withColumn("scored_at_ms", clock).withColumns(stamps)

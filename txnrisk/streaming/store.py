@@ -18,7 +18,9 @@ _SCORED_SCHEMA = f"""
     {PREDICTION_SCHEMA}, threshold_version string, customer_confirmed_fraud_rate double,
     merchant_confirmed_fraud_rate double, merchant_latitude double, merchant_longitude double, {ARRIVAL_SCHEMA}
 """
-_MATCHED_LABEL_SCHEMA = f"{LABEL_SCHEMA}, customer_id string, merchant_id string, known_at timestamp, known_after bigint"
+_MATCHED_LABEL_SCHEMA = f"""
+    {LABEL_SCHEMA}, customer_id string, merchant_id string, known_at timestamp, known_after bigint
+"""
 _DEAD_LETTER_SCHEMA = """
     source_topic string, message_id bigint, message_key string, received_at timestamp, error_type string,
     error_message string, payload_schema_version string, payload_transaction_id string, payload_bytes int
