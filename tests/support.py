@@ -41,9 +41,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected.to_pylist())
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], tolerance: float = TOLERANCE) -> None:

@@ -45,6 +45,10 @@ class System:
     def labels(self):
         return self.broker.subscribe(topics.LABELS)
 
+    @property
+    def both(self):
+        return self.broker.subscribe(topics.TRANSACTIONS, topics.LABELS)
+
     def published(self, *names):
         return [record for record in rows(self.broker.published()) if record["topic"] in names]
 
@@ -164,7 +168,7 @@ def test_dead_letters_are_published_once_under_their_key(new_system):
             topics.TRANSACTIONS, [message(1, event_payload(payment(1), amount=-3.5), key="key-1"), message(2, None)]
         )
         system.send(topics.LABELS, [message(1, "not json")])
-        intake.start_dead_letters(system.events, system.labels, system.store, system.broker).awaitTermination()
+        intake.start_dead_letters(system.both, system.store, system.broker).awaitTermination()
     letters = keyed(system.published(topics.DEAD_LETTERS), "message_key")
     assert set(letters) == {"key-1", None}
     assert json.loads(letters["key-1"]["payload"])["schema_version"] == "1.0"
@@ -189,7 +193,7 @@ def test_label_feedback_equals_brute_force(new_system, either_slicing, labels_ru
         labels = [label for label in labels if label not in due]
         system.send(topics.TRANSACTIONS, third)
         system.send(topics.LABELS, due)
-        feedback.start_label_feedback(system.events, system.labels, system.store).awaitTermination()
+        feedback.start_label_feedback(system.both, system.store).awaitTermination()
 
     def rates(event):
         def is_known(row):
@@ -238,7 +242,7 @@ def test_the_loop_recovers_from_a_crash_before_any_of_its_writes(new_system, bun
     steady, shaky = new_system(prediction_seed=seed), new_system(prediction_seed=seed)
 
     def run(system):
-        Scorer(system.store, system.broker, bundle).start_loop(system.events, system.labels).awaitTermination()
+        Scorer(system.store, system.broker, bundle).start_loop(system.both).awaitTermination()
 
     def send(system, is_due):
         system.send(topics.TRANSACTIONS, list(filter(is_due, with_noise(events))))
@@ -316,7 +320,7 @@ def test_a_batch_without_a_single_good_event_stores_nothing(new_system, bundle):
     system = new_system()
     for payload in ("{", event_payload(payment(1)), "["):
         system.send(topics.TRANSACTIONS, [message(system.sent, payload)])
-        Scorer(system.store, system.broker, bundle).start_loop(system.events, system.labels).awaitTermination()
+        Scorer(system.store, system.broker, bundle).start_loop(system.both).awaitTermination()
     assert list(keyed(loop_outcome(system))) == ["txn0001"]
 
 

@@ -153,10 +153,11 @@ def test_dead_letters_keep_only_version_and_id_as_written(spark):
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
     records = [
-        {"partition": part, "offset": 5, "key": b"k", "value": "é".encode(), "timestamp": START} for part in (0, 1)
+        {"topic": "t", "partition": part, "offset": 5, "key": b"k", "value": "é".encode(), "timestamp": START}
+        for part in (0, 1)
     ]
     received = topics.from_kafka_records(frame(spark, records, schema))
-    assert received.schema == frame(spark, [], MESSAGE_SCHEMA).schema
+    assert received.drop("topic").schema == frame(spark, [], MESSAGE_SCHEMA).schema
     assert len(keyed(received, "message_id")) == 2
-    sent = topics.to_kafka_records(received.selectExpr("*", "'t' AS topic"))
+    sent = topics.to_kafka_records(received)
     assert rows(sent) == [{"topic": "t", "key": "k", "value": "é"}] * 2

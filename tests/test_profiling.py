@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, frame, keyed, physical_plan, rows
 from txnrisk.operators import profiling
 from txnrisk.plans.ingestion import explore
 from txnrisk.queries import exploration
-from txnrisk.sources.reports import read_json
+from txnrisk.sources.reports import read_csv, read_json
 
 
 def test_reports_read_back_with_odd_text_intact(spark, workspace):
@@ -17,7 +17,8 @@ def test_reports_read_back_with_odd_text_intact(spark, workspace):
     payments = frame(
         spark, [payment(n, customer_state=state, is_fraud=n % 2 or None) for n, state in enumerate(states)], SCHEMA
     )
-    assert_same_rows(explore(payments, workspace), rows(profiling.fraud_by_dimension(payments)), tolerance=0)
+    report = explore(payments, workspace)
+    assert_same_rows(read_csv(spark, workspace.report("fraud_by_dimension"), report.schema), rows(report), tolerance=0)
     files = list(Path(workspace.report("fraud_by_dimension")).rglob("*.csv"))
     assert [file.read_text().splitlines()[0] for file in files] == ["dimension_value,transactions,fraud_rate"] * 5
     assert read_json(

@@ -1,6 +1,10 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.support import assert_same_table, run_sql
 from txnrisk.queries import (
@@ -23,6 +27,7 @@ from txnrisk.queries import (
     training,
     training_sql,
 )
+from txnrisk.sources.topics import BATCH_ROWS_SETTING
 
 CASES = [
     (ingestion.raw_csv_scan, ingestion_sql.RAW_RECORDS),
@@ -72,6 +77,7 @@ CASES = [
     (monitoring.retraining_signals, monitoring_sql.RETRAINING_SIGNALS),
     (ledger.validate_events, ledger_sql.EVENT_VIOLATIONS),
     (ledger.validate_labels, ledger_sql.LABEL_VIOLATIONS),
+    (ledger.degraded_features, ledger_sql.DEGRADED_FEATURES),
     (ledger.degraded_scoring, ledger_sql.DEGRADED_SCORES),
     (ledger.idempotent_predictions, ledger_sql.RESOLVED_REQUESTS),
     (ledger.label_prediction_join, ledger_sql.LABELS_WITH_PREDICTIONS),
@@ -88,6 +94,7 @@ CASES = [
     (live.stream_label_feedback, live_sql.LIVE_LABEL_RATES),
     (live.score_transaction_stream, live_sql.LIVE_PREDICTIONS),
     (live.ingest_label_stream, live_sql.MERGED_LABEL_LEDGER),
+    (live.confirmed_label_counts, live_sql.LABEL_COUNTS),
     (live.live_scoring_loop, live_sql.PREDICTIONS_WITH_FEEDBACK),
     (live.publish_outbox, live_sql.DRAINED_OUTBOX),
     (live.decision_rate_windows, live_sql.DECISION_RATES),
@@ -96,6 +103,26 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The results of the selected queries, computed side by side because none keeps all cores busy."""
+    selected = [item.callspec.params["query"] for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        run = inheritable_thread_target(spark)(lambda query: query(spark, data_dir).toArrow())
+        return {query: pool.submit(run, query) for query in reversed(selected)}
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, sql))
+def test_query_matches_its_sql(results, data_dir, query, sql):
+    assert_same_table(results[query].result(), run_sql(data_dir, sql))
+
+
+def test_a_replay_in_several_batches_gives_the_same_result(spark, data_dir):
+    batch_rows = spark.read.parquet(f"{data_dir}/transaction_messages.parquet").count() * 2 // 3
+    spark.conf.set(BATCH_ROWS_SETTING, batch_rows)
+    try:
+        predictions = live.live_scoring_loop(spark, data_dir)
+    finally:
+        spark.conf.unset(BATCH_ROWS_SETTING)
+    assert len({Path(name).parent.name for name in predictions.inputFiles()}) == 3
+    assert_same_table(predictions.toArrow(), run_sql(data_dir, live_sql.PREDICTIONS_WITH_FEEDBACK))

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, keyed, physical_plan, rows, run_sql
 from txnrisk.errors import BundleError
 from txnrisk.models import classifiers
 from txnrisk.models.bundle import current_bundle, dataset_hash, feature_schema_hash, load_bundle
+from txnrisk.models.calibration import Isotonic
 from txnrisk.operators import attribution
 from txnrisk.operators.scoring import score_by_bundle
 from txnrisk.plans.scoring import explain_bundle
@@ -162,6 +163,12 @@ def test_a_forest_too_large_to_compile_scores_the_same(spark, data_dir, bundles,
     assert_same_rows(in_workers, rows(compiled), tolerance=0)
 
 
+def test_a_threshold_taken_from_a_rounded_plateau_still_catches_it(bundles, few_features):
+    plateau = {"calibrator": Isotonic([0.5], [2 / 3]), "thresholds": Thresholds(0.1, round(2 / 3, 9))}
+    bundle = replace(current_bundle(bundles), probability_decimals=9, **plateau)
+    assert {row["decision"] for row in rows(score_by_bundle(few_features, bundle))} == {"BLOCK"}
+
+
 def test_the_current_bundle_is_the_newest_then_the_greatest_version(bundles):
     same_day = bundles.withColumn("created_at", F.col("training_cutoff"))
     assert current_bundle(same_day).lineage.model_version == max(keyed(bundles, "model_version"))

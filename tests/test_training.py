@@ -177,8 +177,9 @@ def test_the_reloaded_champion_reproduces_its_reported_test_result(spark, featur
     scored = rows(score_by_bundle(labeled(features).where(in_splits("test")), bundle))
     labels, probabilities = np.array([(row["is_fraud"], row["fraud_probability"]) for row in scored]).T
     assert reported["is_champion"] and bundle.thresholds.block == reported["block_threshold"]
-    assert average_precision(labels, probabilities.round(9)) == pytest.approx(reported["pr_auc"], abs=1e-9)
+    assert average_precision(labels, probabilities) == pytest.approx(reported["pr_auc"], abs=1e-9)
     assert np.mean((probabilities - labels) ** 2) == pytest.approx(reported["brier_score"], abs=1e-9)
+    assert np.mean([row["decision"] == "REVIEW" for row in scored]) == pytest.approx(reported["review_rate"])
     assert (bundle.lineage.dataset_hash, bundle.lineage.training_cutoff[:10]) == (dataset_hash(features), "2020-04-01")
 
 

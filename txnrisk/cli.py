@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.errors import RiskError
+from txnrisk.errors import RiskError, SettingsError
 from txnrisk.models.bundle import Bundle, list_bundles, load_bundle
 from txnrisk.operators import ledger, messages, performance, profiling
 from txnrisk.plans import benchmark, features, ingestion, monitoring, scoring, selection
@@ -48,6 +48,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "label-ledger": {"help": "existing label ledger to start from"},
     "outbox": {"help": "existing outbox table to start from"},
     "kafka": {"help": "Kafka bootstrap servers (default: topic folders in the workspace)"},
+    "events": {"help": "table of transaction messages to replay in place of the topic"},
+    "labels": {"help": "table of label messages to replay in place of the topic"},
     "history": {"help": "folder for the history of live events (default: in the workspace)"},
     "every": {"help": "keep running at this interval, such as '10 seconds' (default: drain and stop)"},
     "earliest": {"type": int, "help": "publish only this many transactions, from the oldest"},
@@ -55,6 +57,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 _DELIVERY = ("files", "files-in-table", "manifest")
 _STORE = ("prediction-ledger", "label-ledger", "outbox")
 _LIVE = (*_STORE, "kafka", "every")
+_REPLAY_OPTIONS = {topics.TRANSACTIONS: "events", topics.LABELS: "labels"}
 
 
 @dataclass(frozen=True)
@@ -99,6 +102,15 @@ class Run:
             return topics.KafkaBroker(self.spark, self.options.kafka)
         return topics.FolderBroker(self.spark, self.workspace.topics)
 
+    def messages(self, *names: str) -> DataFrame:
+        """The named topics from the broker, or from the tables given in their place."""
+        tables = {topic: getattr(self.options, _REPLAY_OPTIONS[topic]) for topic in names}
+        if not any(tables.values()):
+            return self.broker().subscribe(*names)
+        if not all(tables.values()):
+            raise SettingsError("--events and --labels can only be replayed together")
+        return topics.replay(self.spark, tables, self.workspace.replay(self.options.command))
+
     def scorer(self) -> Scorer:
         return Scorer(self.store(), self.broker(), self.bundle(), self.settings, self.options.history)
 
@@ -233,16 +245,16 @@ def _publish(run: Run) -> Any:
     return {"topic": topics.TRANSACTIONS}
 
 
-@_command("stream-score", "bundles", "history", *_LIVE)
+@_command("stream-score", "bundles", "history", "events", *_LIVE)
 def _stream_score(run: Run) -> Any:
     """Score the transaction topic into the ledger and the outbox."""
-    return _awaited(run.scorer().start(run.broker().subscribe(topics.TRANSACTIONS), run.options.every))
+    return _awaited(run.scorer().start(run.messages(topics.TRANSACTIONS), run.options.every))
 
 
-@_command("stream-labels", *_LIVE)
+@_command("stream-labels", "labels", *_LIVE)
 def _stream_labels(run: Run) -> Any:
     """Merge the label topic into the label ledger."""
-    labels = run.broker().subscribe(topics.LABELS)
+    labels = run.messages(topics.LABELS)
     return _awaited(feedback.start_label_ingestion(labels, run.store(), run.broker(), run.options.every))
 
 
@@ -258,11 +270,10 @@ def _stream_metrics(run: Run) -> Any:
     return _awaited(metering.start_metering(run.store(), run.options.every))
 
 
-@_command("stream-loop", "bundles", "history", *_LIVE)
+@_command("stream-loop", "bundles", "history", "events", "labels", *_LIVE)
 def _stream_loop(run: Run) -> Any:
     """Run scoring, label feedback and delivery together."""
-    sources = (run.broker().subscribe(topic) for topic in (topics.TRANSACTIONS, topics.LABELS))
-    return _awaited(run.scorer().start_loop(*sources, run.options.every))
+    return _awaited(run.scorer().start_loop(run.messages(topics.TRANSACTIONS, topics.LABELS), run.options.every))
 
 
 def _parser() -> argparse.ArgumentParser:

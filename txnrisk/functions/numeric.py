@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# Values that are equal to this many decimals count as tied.
+COMPARED_DECIMALS = 9
+
 
 def constant(value: Any, data_type: DataType | str) -> Column:
     """A nested Python value as one literal, rather than one expression per element."""
@@ -34,7 +37,7 @@ def logit(probability: Column) -> Column:
     return F.log(probability / (1 - probability))
 
 
-def rounded(value: Column, decimals: int = 9) -> Column:
+def rounded(value: Column, decimals: int = COMPARED_DECIMALS) -> Column:
     """Round half away from zero in floating point; `round` builds a big decimal for every row."""
     scale = 10.0**decimals
     scaled = value * scale

@@ -9,10 +9,11 @@ from dataclasses import asdict, dataclass, fields
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import BundleError, SettingsError
+from txnrisk.functions.numeric import let, rounded
 from txnrisk.models import calibration
 from txnrisk.models.classifiers import Classifier, NodeTableClassifier, SparkClassifier
 from txnrisk.models.encoder import Encoder, Input
@@ -60,12 +61,19 @@ class Bundle:
     classifier: Classifier
     calibrator: calibration.Calibrator
     thresholds: Thresholds
+    # Thresholds that were chosen on rounded probabilities must meet probabilities rounded the same way.
+    probability_decimals: int | None = None
 
     def __post_init__(self) -> None:
         hashes = {self.lineage.feature_schema_hash, feature_schema_hash(self.lineage.feature_names)}
         if hashes != {feature_schema_hash()}:
             raise BundleError(f"bundle {self.lineage.model_version} has a feature hash other than this library's")
 
+    def probability(self, raw_score: Column) -> Column:
+        calibrated = self.calibrator.probability(raw_score)
+        decimals = self.probability_decimals
+        return calibrated if decimals is None else let(calibrated, lambda value: rounded(value, decimals))
+
 
 def save_bundle(spark: SparkSession, bundle: Bundle, registry: str) -> str:
     """Add a trained bundle to a registry folder, where it becomes the current one; older ones stay."""
@@ -76,6 +84,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, registry: str) -> str:
             **asdict(bundle.lineage),
             "review_threshold": bundle.thresholds.review,
             "block_threshold": bundle.thresholds.block,
+            "probability_decimals": bundle.probability_decimals,
             "calibrator": calibration.to_record(bundle.calibrator),
             "encoder": bundle.encoder.to_record(),
         }
@@ -143,4 +152,4 @@ def _bundle(
     except SettingsError as error:
         raise BundleError(f"bundle {record['model_version']}: {error}") from error
     lineage = Lineage(**{field.name: record[field.name] for field in fields(Lineage)})
-    return Bundle(lineage, encoder, classifier, calibrator, thresholds)
+    return Bundle(lineage, encoder, classifier, calibrator, thresholds, record.get("probability_decimals"))

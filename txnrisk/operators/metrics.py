@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numeric import probability_bin, ratio
 from txnrisk.operators.ordered import plan_slices, total_before, with_running
+from txnrisk.runtime import broadcast_if_small, materialize
 from txnrisk.settings import DEFAULTS
 
 CONFUSION_METRICS = (
@@ -69,7 +70,7 @@ def precision_recall_curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     caught = F.col("caught")
     return (
         _curve(scores, by)
-        .join(totals, list(by))
+        .join(broadcast_if_small(materialize(totals)), list(by))
         .select(
             *by,
             "score",

@@ -10,10 +10,10 @@ take a plain window.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
-from operator import add, itemgetter
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -77,18 +77,6 @@ class Slicing:
         return constant(last, "map<string, int>")[_group_hash(self.keys).cast("string")]
 
 
-def with_count_at_most(rows: DataFrame, name: str, edges: Column, value: Column, max_edges: int) -> DataFrame:
-    """Add how many elements of a sorted array are at most `value`; 0 for a null value.
-
-    This binary search takes one projection per step, all of which compile into a single loop body.
-    """
-    found, sought = F.col(name), F.col("_sought")
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
-    for step in (1 << bit for bit in reversed(range(max_edges.bit_length()))):
-        rows = rows.withColumn(name, found + F.when(F.get(edges, found + (step - 1)) <= sought, step).otherwise(0))
-    return computed_once(rows.drop("_sought"), name)
-
-
 def plan_slices(
     rows: DataFrame,
     keys: Sequence[str],
@@ -123,32 +111,36 @@ def plan_slices(
     return Slicing(keys, order, cuts, positions.schema["position"].dataType)
 
 
+def with_count_at_most(rows: DataFrame, name: str, edges: Column, value: Column, max_edges: int) -> DataFrame:
+    """Add how many elements of a sorted array are at most `value`; 0 for a null value.
+
+    This binary search takes one projection per step, all of which compile into a single loop body.
+    """
+    rows = rows.withColumns({"_edges": edges, "_sought": value, name: F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(max_edges.bit_length()))):
+        rows = rows.withColumn(name, F.expr(f"{name} + if(get(_edges, {name} + {step - 1}) <= _sought, {step}, 0)"))
+    return computed_once(rows.drop("_edges", "_sought"), name)
+
+
 @dataclass(frozen=True)
 class Running:
-    """A value that a row takes from other rows of its group.
+    """A value that a row takes from other rows of its group, as three SQL templates.
 
-    `function` computes it over a window, `summarize` reduces a slice's values and their positions
-    to the one value that stands for it in a window over slices, and `merge` joins the two results.
+    `scan` computes it over a window. `summary` reduces a slice to the one value that stands for it
+    in the same scan over slices. `merge` joins the results of the two scans.
     """
 
     column: str
-    function: Callable[[Column], Column]
-    summarize: Callable[[Column, Column], Column]
-    merge: Callable[[Column, Column], Column]
-    is_neighbor: bool = False
-    default: int | None = None
+    scan: str
+    summary: str
+    merge: str
     age: int = 0
 
-    def over(self, value: Column, partition: Sequence[str], order: Sequence[str], age: int) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        if age:
-            window = window.orderBy(order[0]).rangeBetween(Window.unboundedPreceding, -age)
-        elif not self.is_neighbor:
-            window = window.rowsBetween(Window.unboundedPreceding, -1)
-        return self.or_default(self.function(value).over(window))
-
-    def or_default(self, value: Column) -> Column:
-        return value if self.default is None else F.coalesce(value, F.lit(self.default))
+    def over(self, value: str, partition: Sequence[str], order: Sequence[str], age: int) -> str:
+        groups = f"PARTITION BY {', '.join(partition)} " if partition else ""
+        window = f"{groups}ORDER BY {', '.join(order[:1] if age else order)}"
+        earlier = f"{'RANGE' if age else 'ROWS'} BETWEEN UNBOUNDED PRECEDING AND {age or 1} PRECEDING"
+        return self.scan.format(value=value, window=window, earlier=earlier)
 
 
 def total_before(column: str, age: int = 0) -> Running:
@@ -156,27 +148,28 @@ def total_before(column: str, age: int = 0) -> Running:
 
     With an `age`, only rows count whose first order column, a BIGINT, is smaller by at least that.
     """
-    return Running(column, F.sum, lambda value, _: F.sum(value), add, default=0, age=age)
+    scan = "coalesce(sum({value}) OVER ({window} {earlier}), 0)"
+    return Running(column, scan, "sum({value})", "{own} + coalesce({carried}, 0)", age)
 
 
 def max_before(column: str) -> Running:
     """The largest value among earlier rows, or null."""
-    return Running(column, F.max, lambda value, _: F.max(value), F.greatest)
+    return Running(column, "max({value}) OVER ({window} {earlier})", "max({value})", "greatest({own}, {carried})")
 
 
 def min_before(column: str) -> Running:
     """The smallest value among earlier rows, or null."""
-    return Running(column, F.min, lambda value, _: F.min(value), F.least)
+    return Running(column, "min({value}) OVER ({window} {earlier})", "min({value})", "least({own}, {carried})")
 
 
 def previous(column: str) -> Running:
     """The preceding row's value, for a column without nulls."""
-    return Running(column, F.lag, F.max_by, F.coalesce, is_neighbor=True)
+    return Running(column, "lag({value}) OVER ({window})", "max_by({value}, {position})", "coalesce({own}, {carried})")
 
 
 def following(column: str) -> Running:
     """The next row's value, for a column without nulls."""
-    return Running(column, F.lead, F.min_by, F.coalesce, is_neighbor=True)
+    return Running(column, "lead({value}) OVER ({window})", "min_by({value}, {position})", "coalesce({own}, {carried})")
 
 
 def with_running(
@@ -191,9 +184,8 @@ def with_running(
     # Windows with the full order come first, so that their sort also serves the others.
     measures = dict(sorted(measures.items(), key=lambda item: item[1].age))
     if not slicing.cuts:
-        return rows.withColumns(
-            {name: each.over(F.col(each.column), keys, order, each.age) for name, each in measures.items()}
-        )
+        scans = (f"{each.over(each.column, keys, order, each.age)} AS {name}" for name, each in measures.items())
+        return rows.selectExpr("*", *scans)
 
     cut_rows = slicing.with_slice((rows if source is None else source).where(slicing.is_cut()), _SLICE)
     sliced = slicing.with_slice(rows, _SLICE).withColumn(_AGE, F.lit(0).cast("bigint"))
@@ -204,24 +196,26 @@ def with_running(
         sliced = sliced.unionByName(echoes, allowMissingColumns=True)
         summaries = summaries.join(_summaries(matured, slicing, aged), _SLICE_KEY, "full")
 
-    in_slice, carried, merged = {}, [], []
+    in_slice, across_slices, merged = [], [], []
     for name, each in measures.items():
-        value = F.when(F.col(_AGE).isin(0, each.age), F.col(each.column))
-        in_slice[name] = each.over(value, ["_partition", *keys, _SLICE], order, each.age)
-        carried.append(each.over(F.col(name), keys, [_SLICE], 0).alias(name))
-        merged.append(each.merge(F.col(name), each.or_default(F.col("_carried")[name])).alias(name))
-    carried_in = summaries.select("*", f"{_SLICE_KEY}.*").select(_SLICE_KEY, F.struct(*carried).alias("_carried"))
+        value = f"if({_AGE} IN (0, {each.age}), {each.column}, NULL)"
+        in_slice.append(f"{each.over(value, ['_partition', *keys, _SLICE], order, each.age)} AS {name}")
+        across_slices.append(f"{each.over(name, keys, [_SLICE], 0)} AS {name}")
+        merged.append(f"{each.merge.format(own=name, carried=f'_carried.{name}')} AS {name}")
+    carried = summaries.select("*", f"{_SLICE_KEY}.*").selectExpr(
+        _SLICE_KEY, f"struct({', '.join(across_slices)}) AS _carried"
+    )
 
     # Slices are dealt out in turn; hashing would put several into one partition and none into others.
     partitions = shuffle_partitions(rows.sparkSession)
     return (
         sliced.withColumn("_partition", F.pmod(_group_hash(keys) % partitions + F.col(_SLICE), partitions).cast("int"))
         .repartitionById(partitions, "_partition")
-        .withColumns(in_slice)
+        .selectExpr("*", *in_slice)
         .where(F.col(_AGE) == 0)
         .withColumn(_SLICE_KEY, F.struct(*keys, _SLICE))
-        .join(F.broadcast(carried_in), _SLICE_KEY, "left")
-        .select(*rows.columns, *merged)
+        .join(F.broadcast(carried), _SLICE_KEY, "left")
+        .selectExpr(*(f"`{column}`" for column in rows.columns), *merged)
     )
 
 
@@ -243,8 +237,8 @@ def _summaries(cut_rows: DataFrame, slicing: Slicing, measures: Mapping[str, Run
     """One row per slice, so at most two per cut, with what it hands on to other slices."""
 
     def summary(measure: Running) -> Column:
-        value = F.when(F.col(_AGE) == measure.age, F.col(measure.column)) if measure.age else F.col(measure.column)
-        return measure.summarize(value, F.struct(*slicing.order))
+        value = f"if({_AGE} = {measure.age}, {measure.column}, NULL)" if measure.age else measure.column
+        return F.expr(measure.summary.format(value=value, position=f"struct({', '.join(slicing.order)})"))
 
     slices = cut_rows.groupBy(*slicing.keys, _SLICE)
     summaries = slices.agg(F.count("*"), *(summary(each).alias(name) for name, each in measures.items()))

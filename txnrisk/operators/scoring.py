@@ -30,7 +30,7 @@ def score_by_bundle(features: DataFrame, bundle: Bundle) -> DataFrame:
     """Add `raw_score`, the calibrated `fraud_probability`, the decision and the bundle's versions."""
     scored = bundle.classifier.with_score(features, bundle.encoder, "raw_score").withColumns(
         {
-            "fraud_probability": bundle.calibrator.probability(F.col("raw_score")),
+            "fraud_probability": bundle.probability(F.col("raw_score")),
             "model_version": F.lit(bundle.lineage.model_version),
             "threshold_version": F.lit(bundle.lineage.threshold_version),
         }

@@ -11,7 +11,7 @@ from txnrisk.plans.workspace import Workspace
 from txnrisk.runtime import materialize
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources.deliveries import Delivery
-from txnrisk.sources.reports import read_csv, records, write_csv, write_json
+from txnrisk.sources.reports import records, write_csv, write_json
 from txnrisk.sources.tables import replace_table, stage
 
 
@@ -50,10 +50,10 @@ def process_delivery(
 
 
 def explore(transactions: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write the dataset summary and one fraud-rate report per dimension; returns those as read back."""
+    """Write the dataset summary and one fraud-rate report per dimension, and return the rows of those."""
     spark = transactions.sparkSession
     (summary,) = records(profiling.dataset_summary(transactions))
     write_json(spark, workspace.report("dataset_summary.json"), summary)
-    by_dimension, path = profiling.fraud_by_dimension(transactions), workspace.report("fraud_by_dimension")
-    write_csv(by_dimension, path, one_file_per="dimension")
-    return read_csv(spark, path, by_dimension.schema)
+    by_dimension = materialize(profiling.fraud_by_dimension(transactions))
+    write_csv(by_dimension, workspace.report("fraud_by_dimension"), one_file_per="dimension")
+    return by_dimension

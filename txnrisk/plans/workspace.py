@@ -39,6 +39,9 @@ class Workspace:
     def topics(self) -> str:
         return f"{self.root}/topics"
 
+    def replay(self, job: str) -> str:
+        return f"{self.root}/replays/{job}"
+
     def model(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 

@@ -13,7 +13,7 @@ _SAMPLE_COLUMNS = ("transaction_id", "event_timestamp", "is_fraud")
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: volume and fraud rate by hour, weekday, category, state and amount, read back from its CSV reports."""
+    """Job: volume and fraud rate by hour, weekday, category, state and amount, also written as CSV reports."""
     return explore(transactions(spark, data_dir), new_workspace(spark, "exploration"))
 
 

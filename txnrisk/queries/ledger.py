@@ -10,6 +10,7 @@ from txnrisk.operators.features import with_degraded_features
 from txnrisk.operators.scoring import DECISION_COLUMNS, score_by_bundle
 from txnrisk.queries.inputs import deployed_bundle, table
 from txnrisk.runtime import spread
+from txnrisk.schemas import MODEL_FEATURES
 
 _LABEL_COLUMNS = ("transaction_id", "is_fraud", "observed_at", "label_source")
 
@@ -36,10 +37,15 @@ def validate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labels(spark, data_dir).select("message_id", "is_valid", "violations").distinct()
 
 
+def degraded_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features that each live transaction gets while no history can be read."""
+    features = with_degraded_features(messages.first_events(_events(spark, data_dir)))
+    return features.select("transaction_id", *MODEL_FEATURES)
+
+
 def degraded_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live transaction scored as it would be without any history, so that none is approved."""
-    features = with_degraded_features(messages.first_events(_events(spark, data_dir)))
-    return score_by_bundle(features, deployed_bundle(spark, data_dir)).select(
+    return score_by_bundle(degraded_features(spark, data_dir), deployed_bundle(spark, data_dir)).select(
         "transaction_id", "fraud_probability", *DECISION_COLUMNS, "degraded_mode"
     )
 

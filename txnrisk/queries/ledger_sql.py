@@ -2,7 +2,7 @@
 
 from txnrisk.queries.features_sql import features_of
 from txnrisk.queries.scoring_sql import scored_by_bundle
-from txnrisk.schemas import CATEGORIES
+from txnrisk.schemas import CATEGORIES, MODEL_FEATURES
 
 
 def _text(name: str, pattern: str) -> str:
@@ -110,9 +110,13 @@ SELECT *, 0.005::DOUBLE AS customer_confirmed_fraud_rate, 0.005::DOUBLE AS merch
 FROM ({FIRST_EVENTS})
 """
 
+DEGRADED_FEATURES = f"""
+SELECT transaction_id, {", ".join(MODEL_FEATURES)} FROM ({features_of(_WITHOUT_HISTORY, "false", "h.message_id")})
+"""
+
 DEGRADED_SCORES = f"""
 SELECT transaction_id, fraud_probability, risk_level, decision, reason_codes, true AS degraded_mode
-FROM ({scored_by_bundle(features_of(_WITHOUT_HISTORY, "false", "h.message_id"))})
+FROM ({scored_by_bundle(DEGRADED_FEATURES)})
 """
 
 RESOLVED_REQUESTS = f"""

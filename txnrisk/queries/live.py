@@ -8,22 +8,20 @@ from pyspark.sql import functions as F
 from txnrisk.operators import messages, service_metrics
 from txnrisk.operators.labels import label_rate_columns
 from txnrisk.queries.inputs import deployed_bundle, new_workspace, table_path, transactions
-from txnrisk.runtime import spread
-from txnrisk.schemas import MESSAGE_SCHEMA, NUMERIC_FEATURES
+from txnrisk.runtime import new_work_folder, spread
+from txnrisk.schemas import NUMERIC_FEATURES
 from txnrisk.settings import utc
-from txnrisk.sources.tables import stream_table
-from txnrisk.sources.topics import FolderBroker
+from txnrisk.sources.topics import LABELS, TRANSACTIONS, FolderBroker, replay
 from txnrisk.streaming import feedback, intake, metering, outbox
 from txnrisk.streaming.scoring import Scorer
 from txnrisk.streaming.store import LiveStore
 
+_MESSAGE_TABLES = {TRANSACTIONS: "transaction_messages", LABELS: "label_messages"}
 
-def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "transaction_messages"), MESSAGE_SCHEMA)
 
-
-def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "label_messages"), MESSAGE_SCHEMA)
+def _replayed(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
+    tables = {topic: table_path(data_dir, _MESSAGE_TABLES[topic]) for topic in topics}
+    return replay(spark, tables, new_work_folder(spark, "replay"))
 
 
 def new_live_system(spark: SparkSession, data_dir: str, **seed_tables: str) -> tuple[LiveStore, FolderBroker]:
@@ -65,59 +63,67 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_time_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid event was timely, stale or dated in the future when it was received."""
     store, _ = new_live_system(spark, data_dir)
-    intake.start_time_gate(event_stream(spark, data_dir), store).awaitTermination()
+    intake.start_time_gate(_replayed(spark, data_dir, TRANSACTIONS), store).awaitTermination()
     return intake.verdict_table(store).read().drop("received_at")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction of the at-least-once topic exactly once, from its first accepted message."""
     store, _ = new_live_system(spark, data_dir)
-    intake.start_deduplication(event_stream(spark, data_dir), store).awaitTermination()
+    intake.start_deduplication(_replayed(spark, data_dir, TRANSACTIONS), store).awaitTermination()
     return intake.transaction_table(store).read()
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected messages of both topics, stored and published without payment or customer data."""
     store, broker = new_live_system(spark, data_dir)
-    events, labels = event_stream(spark, data_dir), label_stream(spark, data_dir)
-    intake.start_dead_letters(events, labels, store, broker).awaitTermination()
+    intake.start_dead_letters(_replayed(spark, data_dir, TRANSACTIONS, LABELS), store, broker).awaitTermination()
     return store.dead_letters.read()
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29 model features of each live event, from the events that arrived before it."""
     store, _ = new_live_system(spark, data_dir)
-    intake.start_features(event_stream(spark, data_dir), store).awaitTermination()
+    intake.start_features(_replayed(spark, data_dir, TRANSACTIONS), store).awaitTermination()
     return intake.live_feature_table(store).read().select("transaction_id", "event_timestamp", *NUMERIC_FEATURES)
 
 
 def stream_label_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed fraud rates that each live event sees, from the labels received by then."""
     store, _ = new_live_system(spark, data_dir)
-    events, labels = event_stream(spark, data_dir), label_stream(spark, data_dir)
-    feedback.start_label_feedback(events, labels, store).awaitTermination()
+    feedback.start_label_feedback(_replayed(spark, data_dir, TRANSACTIONS, LABELS), store).awaitTermination()
     return feedback.counted_event_table(store).read().select("transaction_id", *label_rate_columns())
 
 
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: score each event that `prediction_ledger` lacks, and store its prediction and outgoing message."""
     store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger")
-    Scorer(store, broker, deployed_bundle(spark, data_dir)).start(event_stream(spark, data_dir)).awaitTermination()
+    scorer = Scorer(store, broker, deployed_bundle(spark, data_dir))
+    scorer.start(_replayed(spark, data_dir, TRANSACTIONS)).awaitTermination()
     return new_predictions(store)
 
 
+def _ingested_labels(spark: SparkSession, data_dir: str) -> feedback.LabelBook:
+    store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
+    feedback.start_label_ingestion(_replayed(spark, data_dir, LABELS), store, broker).awaitTermination()
+    return feedback.LabelBook(store, store.predictions)
+
+
 def ingest_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: `label_ledger` after merging in the label topic, where a transaction's first label wins."""
-    store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
-    feedback.start_label_ingestion(label_stream(spark, data_dir), store, broker).awaitTermination()
-    return feedback.LabelBook(store, store.predictions).ledger()
+    return _ingested_labels(spark, data_dir).ledger()
+
+
+def confirmed_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels and frauds of every customer and merchant that label ingestion keeps for live fraud rates."""
+    return _ingested_labels(spark, data_dir).counts()
 
 
 def live_scoring_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: scoring, label feedback and delivery together; each new prediction with its rates and final label."""
     store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
     scorer = Scorer(store, broker, deployed_bundle(spark, data_dir))
-    scorer.start_loop(event_stream(spark, data_dir), label_stream(spark, data_dir)).awaitTermination()
+    scorer.start_loop(_replayed(spark, data_dir, TRANSACTIONS, LABELS)).awaitTermination()
     outcomes = store.labels.read_added().select("transaction_id", "is_fraud")
     predictions = new_predictions(store, "customer_confirmed_fraud_rate", "merchant_confirmed_fraud_rate")
     return predictions.join(outcomes, "transaction_id", "left")

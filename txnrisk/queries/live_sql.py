@@ -54,6 +54,13 @@ SELECT transaction_id, is_fraud, observed_at, label_source, customer_id, merchan
 FROM ({_EVERY_LABEL}) JOIN prediction_ledger USING (transaction_id)
 """
 
+LABEL_COUNTS = f"""
+SELECT entity, entity_id, count(*) AS labels, count(*) FILTER (is_fraud) AS frauds
+FROM (SELECT is_fraud, customer_id AS customer, merchant_id AS merchant FROM ({MERGED_LABEL_LEDGER}))
+    UNPIVOT (entity_id FOR entity IN (customer, merchant))
+GROUP BY entity, entity_id
+"""
+
 _LOOP_RATES = label_rates_of(
     _NEW_EVENTS,
     f"""FROM ({_EVERY_LABEL}) JOIN (

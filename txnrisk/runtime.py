@@ -75,8 +75,10 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     Without `names`, all columns pass through it. Spark then also starts a new generated method here,
     which keeps long row-wise steps small enough for the JVM to compile.
     """
-    others = [name for name in rows.columns if names and name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*(names or ["*"])))))
+    if not names:
+        return rows.selectExpr("inline(array(struct(*)))")
+    listed = ", ".join(f"`{name}`" for name in names)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -51,6 +51,10 @@ class Files:
         if system.exists(location) or not system.rename(self._path(draft), location):
             raise OSError(f"cannot publish {draft} as {target}")
 
+    def set_modified(self, path: str, millis: int) -> None:
+        system, location = self._locate(path)
+        system.setTimes(location, millis, -1)
+
     def write_text(self, path: str, text: str) -> None:
         system, location = self._locate(path)
         stream = system.create(location)

@@ -1,15 +1,20 @@
-"""Message topics, kept in Kafka or as Parquet folders."""
+"""Message topics, kept in Kafka or as Parquet folders, or replayed from tables."""
 
 from __future__ import annotations
 
+import math
+import posixpath
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.runtime import union_all
 from txnrisk.schemas import MESSAGE_SCHEMA
-from txnrisk.sources.files import Files
+from txnrisk.sources.files import Files, draft_path
 from txnrisk.sources.tables import small_table, stream_table, write_parquet
 
 # The topic names that producers and consumers agree on.
@@ -19,9 +24,46 @@ ALERTS = "fraud_alerts.v1"
 LABELS = "fraud_labels.v1"
 DEAD_LETTERS = "dead_letter_transactions.v1"
 
+BATCH_ROWS_SETTING = "spark.txnrisk.batchRows"
+DEFAULT_BATCH_ROWS = 100_000_000
+
+_TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, topic string"
 _OFFSET_BITS = 48
 
 
+def batch_rows(spark: SparkSession) -> int:
+    """About the most messages that one micro-batch should take from a backlog."""
+    return int(spark.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
+
+
+def replay(spark: SparkSession, tables: Mapping[str, str], folder: str) -> DataFrame:
+    """Message tables, by topic, as one stream whose micro-batches follow arrival order.
+
+    Tables promise no row order. So unless they fit in one batch, they are sorted once into
+    `folder`, where a resumed job finds them again.
+    """
+    files = Files(spark)
+    files_per_batch = spark.sparkContext.defaultParallelism
+    if not files.exists(folder):
+        messages = _with_topics(tables, spark.read.schema(MESSAGE_SCHEMA).parquet)
+        batches = math.ceil(messages.count() / batch_rows(spark))
+        if batches <= 1:
+            return _with_topics(tables, partial(stream_table, spark, schema=MESSAGE_SCHEMA))
+        # A label counts for the events received at the same instant, so it must not fall behind them.
+        order = ("received_at", F.col("topic") != LABELS, "message_id")
+        draft = draft_path(posixpath.dirname(folder))
+        write_parquet(messages.repartitionByRange(batches * files_per_batch, *order), draft)
+        # The file source takes files in the order of their modification times.
+        for number, name in enumerate(sorted(files.names(draft, "part-*"), key=lambda name: (len(name), name))):
+            files.set_modified(f"{draft}/{name}", millis=1000 * (number + 1))
+        files.reveal(draft, folder)
+    return spark.readStream.schema(_TOPIC_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def _with_topics(paths: Mapping[str, str], read: Callable[[str], DataFrame]) -> DataFrame:
+    return union_all(read(path).withColumn("topic", F.lit(topic)) for topic, path in paths.items())
+
+
 def outgoing(
     rows: DataFrame, topic: Column, message_id: Column, key: Column, payload: Column, received_at: Column | None = None
 ) -> DataFrame:
@@ -36,8 +78,8 @@ def outgoing(
 
 
 class Broker(Protocol):
-    def subscribe(self, topic: str) -> DataFrame:
-        """A topic from its start, as a stream of `message_id`, `message_key`, `payload` and `received_at`."""
+    def subscribe(self, *topics: str) -> DataFrame:
+        """Topics from their start, as one stream of messages with their `topic`."""
 
     def publish(self, messages: DataFrame, part: str) -> None:
         """Write `outgoing` messages to their topics. A retry passes the same `part` again."""
@@ -50,9 +92,11 @@ class FolderBroker:
     spark: SparkSession
     root: str
 
-    def subscribe(self, topic: str) -> DataFrame:
-        Files(self.spark).make_folder(self._folder(topic))
-        return stream_table(self.spark, self._folder(topic), MESSAGE_SCHEMA)
+    def subscribe(self, *topics: str) -> DataFrame:
+        folders = {topic: f"{self.root}/topic={topic}" for topic in topics}
+        for folder in folders.values():
+            Files(self.spark).make_folder(folder)
+        return _with_topics(folders, partial(stream_table, self.spark, schema=MESSAGE_SCHEMA))
 
     def publish(self, messages: DataFrame, part: str) -> None:
         files = Files(self.spark)
@@ -65,13 +109,9 @@ class FolderBroker:
 
     def published(self) -> DataFrame:
         """Every message published so far, with its `topic`."""
-        schema = f"{MESSAGE_SCHEMA}, topic string"
         if not Files(self.spark).names(self.root, "topic=*/part=*"):
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.root).drop("part")
-
-    def _folder(self, topic: str) -> str:
-        return f"{self.root}/topic={topic}"
+            return small_table(self.spark, [], _TOPIC_SCHEMA)
+        return self.spark.read.schema(_TOPIC_SCHEMA).parquet(self.root).drop("part")
 
 
 @dataclass(frozen=True)
@@ -81,8 +121,13 @@ class KafkaBroker:
     spark: SparkSession
     servers: str
 
-    def subscribe(self, topic: str) -> DataFrame:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": topic, "startingOffsets": "earliest"}
+    def subscribe(self, *topics: str) -> DataFrame:
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(topics),
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": batch_rows(self.spark),
+        }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, part: str) -> None:
@@ -92,6 +137,7 @@ class KafkaBroker:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's columns as messages; partition and offset make the id."""
     return records.select(
+        "topic",
         (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),

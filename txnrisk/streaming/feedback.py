@@ -149,7 +149,7 @@ def counted_event_table(store: LiveStore) -> AppendTable:
 
 
 def start_label_feedback(
-    events: DataFrame, labels: DataFrame, store: LiveStore, settings: Settings = DEFAULTS, interval: str | None = None
+    both_topics: DataFrame, store: LiveStore, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
     """Append each new event to `counted_event_table` with the label counts known when it arrived."""
     table = counted_event_table(store)
@@ -162,4 +162,4 @@ def start_label_feedback(
         table.append(part, lambda: book.with_counts(arrivals, matched))
         book.record(matched, part)
 
-    return start(intake.both_topics(events, labels), handle, store.checkpoint("label_feedback"), interval)
+    return start(both_topics, handle, store.checkpoint("label_feedback"), interval)

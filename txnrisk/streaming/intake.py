@@ -1,7 +1,8 @@
 """The first stages of the live path, each usable as a job of its own.
 
-Like all live jobs they return the started query, and need messages to reach them in arrival order
-from one micro-batch to the next; within a batch, order does not matter.
+Like all live jobs they take a stream from `Broker.subscribe` or `replay` and return the started query.
+Results do not depend on where the stream is cut, as long as micro-batches follow arrival order;
+within a batch, order does not matter.
 """
 
 from __future__ import annotations
@@ -25,14 +26,8 @@ from txnrisk.streaming.store import ARRIVAL_SCHEMA, LiveStore
 EVENT_SCHEMA = f"{TRANSACTION_SCHEMA}, {ARRIVAL_SCHEMA}"
 
 
-def both_topics(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """One stream of both kinds of messages, told apart by `topic`, so that they advance together."""
-    sources = {topics.TRANSACTIONS: events, topics.LABELS: labels}
-    return union_all(source.withColumn("topic", F.lit(topic)) for topic, source in sources.items())
-
-
 def _of_topic(batch: DataFrame, topic: str) -> DataFrame:
-    return spread(batch.where(F.col("topic") == topic).drop("topic") if "topic" in batch.columns else batch)
+    return spread(batch.where(F.col("topic") == topic).drop("topic"))
 
 
 def _without_accepted_payloads(decoded: DataFrame) -> DataFrame:
@@ -51,7 +46,7 @@ def read_labels(batch: DataFrame) -> DataFrame:
 
 
 def read_both(batch: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """A batch of `both_topics`, decoded by topic."""
+    """A batch's events and labels, decoded by topic."""
     events, labels = side_by_side(batch.sparkSession, lambda: read_events(batch, settings), lambda: read_labels(batch))
     return {topics.TRANSACTIONS: events, topics.LABELS: labels}
 
@@ -75,8 +70,7 @@ def record_dead_letters(store: LiveStore, broker: topics.Broker, decoded: dict[s
 
 
 def start_dead_letters(
-    events: DataFrame,
-    labels: DataFrame,
+    both_topics: DataFrame,
     store: LiveStore,
     broker: topics.Broker,
     settings: Settings = DEFAULTS,
@@ -87,7 +81,7 @@ def start_dead_letters(
     def handle(batch: DataFrame, part: str) -> None:
         record_dead_letters(store, broker, read_both(batch, settings), part)
 
-    return start(both_topics(events, labels), handle, store.checkpoint("dead_letters"), interval)
+    return start(both_topics, handle, store.checkpoint("dead_letters"), interval)
 
 
 def verdict_table(store: LiveStore) -> AppendTable:
@@ -105,8 +99,8 @@ def start_time_gate(
 
     def judged(batch: DataFrame) -> DataFrame:
         stored = verdicts.read()
-        valid = read_events(batch, settings).where("is_valid").select(*stored.columns)
-        return absent_from(stored, valid, ARRIVAL).distinct()
+        valid = read_events(batch, settings).where("is_valid").select(*stored.columns).distinct()
+        return valid if verdicts.is_blank() else absent_from(stored, materialize(valid), ARRIVAL)
 
     return start(events, appending(verdicts, judged), store.checkpoint("time_gate"), interval)
 

@@ -93,7 +93,7 @@ class Scorer:
 
         return start(events, handle, self._store.checkpoint("scoring"), interval)
 
-    def start_loop(self, events: DataFrame, labels: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start_loop(self, both_topics: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run scoring, label feedback and delivery as one query, so that arriving labels change later scores."""
         book = LabelBook(self._store, self._store.predictions)
 
@@ -116,7 +116,7 @@ class Scorer:
                 lambda: intake.record_dead_letters(self._store, self._broker, decoded, part),
             )
 
-        return start(intake.both_topics(events, labels), handle, self._store.checkpoint("scoring_loop"), interval)
+        return start(both_topics, handle, self._store.checkpoint("scoring_loop"), interval)
 
     def _store_predictions(self, arrivals: DataFrame, counted: DataFrame, part: str, started: float) -> DataFrame:
         """Store the predictions, then queue messages for them as stored, so that a retry cannot split the two."""
