@@ -9,6 +9,7 @@ from itertools import batched, groupby
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,17 +48,11 @@ class Encoder:
     @classmethod
     def fit(cls, rows: DataFrame) -> Encoder:
         """Scale each input by its population standard deviation over `rows`, or by 1 if it is constant."""
-
-        def spread_of(name: str) -> Column:
-            return F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0).alias(name)
-
-        divisors = rows.agg(*map(spread_of, NUMERIC_FEATURES)).first()
         values = rows.select(*(category_value(name).alias(name) for name in CATEGORICAL_FEATURES))
         counted = values.unpivot([], list(CATEGORICAL_FEATURES), "feature", "value").groupBy("feature", "value").count()
         counts = sorted(collect_bounded(counted, "distinct categories"))
-
-        # The last digits depend on the order of summation, and would tip values that lie on a tree's split.
-        inputs = [Input(name, name, float(f"{divisors[name]:.12g}")) for name in NUMERIC_FEATURES]
+        divisors = _standard_deviations(rows) if counts else {}
+        inputs = [Input(name, name, divisors.get(name, 1.0)) for name in NUMERIC_FEATURES]
         for name in CATEGORICAL_FEATURES:
             inputs += _indicators(name, {value: count for feature, value, count in counts if feature == name})
         return cls(inputs)
@@ -99,6 +94,20 @@ class Encoder:
         return found["label"], F.coalesce(found["value"], F.lit(0.0))
 
 
+def _standard_deviations(rows: DataFrame) -> dict[str, float]:
+    """Those of the numeric features that vary, cut to 12 digits.
+
+    The last digits depend on the order of summation, and would tip values that lie on a tree's split.
+    """
+    summarizer = Summarizer.metrics("count", "variance", "min", "max")
+    size, *statistics = rows.agg(summarizer.summary(array_to_vector(F.array(*NUMERIC_FEATURES)))).first()[0]
+    return {
+        name: float(f"{math.sqrt(variance * (size - 1) / size):.12g}")
+        for name, variance, lowest, highest in zip(NUMERIC_FEATURES, *statistics)
+        if lowest < highest
+    }
+
+
 def _looked_up(feature: str, inputs: Sequence[Input]) -> Column:
     by_category = {
         category: [(category in each.categories) / each.divisor for each in inputs]

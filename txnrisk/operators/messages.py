@@ -89,18 +89,15 @@ def _decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Parsing, typing and checking are separate steps, so that nothing is worked out twice.
     """
     names, payload = [field.name for field in fields], F.col("payload")
-
-    def unsealed(data_type: str) -> Column:
-        return strict_json.unseal(F.col("_sealed"), payload, data_type)
-
-    extras = F.array_except(F.map_keys(unsealed("map<string, string>")), constant(names, "array<string>"))
+    known_fields = f"struct<{', '.join(f'{name} variant' for name in names)}>"
+    extras = F.array_except(F.json_object_keys(payload), constant(names, "array<string>"))
     parsed = (
         messages.where(payload.isNotNull())
         .withColumn("_sealed", strict_json.parse_sealed(payload))
-        .withColumn("_known", unsealed(f"struct<{', '.join(f'{name} variant' for name in names)}>"))
+        .withColumn("_known", strict_json.unseal(F.col("_sealed"), payload, known_fields))
         .select(
             *messages.columns,
-            F.array_size(extras).alias("_extras"),
+            F.when(F.isnotnull("_known"), F.array_size(extras)).alias("_extras"),
             *(column for name in names for column in Member.columns(F.col("_known")[name], name)),
         )
     )

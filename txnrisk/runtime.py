@@ -23,6 +23,7 @@ Result = TypeVar("Result")
 BROADCAST_ROWS = 200_000
 COLLECT_ROWS = 100_000
 CONCURRENT_JOBS = 10
+ROW_GROUP_BYTES = 64 << 20
 
 # None of these changes a result.
 SESSION_SETTINGS = {
@@ -111,9 +112,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Repartition a scan that has too few splits to keep the cores busy with costly rows."""
+    """Repartition a scan so small that it may have fewer row groups than there are cores, before costly work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimated_bytes < cores * ROW_GROUP_BYTES else rows
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -152,8 +152,9 @@ def _line_blocks(files: DataFrame) -> DataFrame:
     def block(skipped: Column) -> Column:
         return F.struct(skipped.alias("records_before"), F.slice(lines, skipped + 2, BLOCK_LINES).alias("lines"))
 
+    text = F.replace("file_text", F.lit("\r"), F.lit("\n"))
     return (
-        files.select("file_name", F.array_remove(F.split("file_text", r"[\r\n]+"), "").alias("all_lines"))
+        files.select("file_name", F.array_remove(F.split(text, "\n"), "").alias("all_lines"))
         .select(
             "file_name",
             _column_places(F.get(lines, 0)).alias("places"),

@@ -127,6 +127,7 @@ class KafkaBroker:
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": batch_rows(self.spark),
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
         }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
