@@ -98,8 +98,9 @@ def test_reports_on_existing_tables(run, data_dir, workspace):
     )
 
 
-def test_a_missing_bundle_ends_with_a_message(run):
-    assert "no model bundle" in run("stream-score", code=1)
+def test_a_missing_input_ends_with_a_message(run):
+    assert "no bundles" in run("stream-score", code=1)
+    assert "no features" in run("drift", code=1)
 
 
 def test_settings_are_overridden_in_depth_and_checked():

@@ -2,12 +2,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import rows
 from txnrisk import runtime
 from txnrisk.errors import SettingsError, TooManyRowsError
+from txnrisk.sources.files import Files, is_storage_error
 from txnrisk.sources.tables import AppendTable, read_table, replace_table
 
 
@@ -42,6 +44,21 @@ def test_a_part_is_stored_whole_and_once(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path))) == [{"id": 0, "part": "a"}]
 
 
+def test_only_storage_is_blamed_for_storage_errors(spark, tmp_path):
+    Path(tmp_path, "file").write_text("not Parquet")
+    failures = [
+        (True, lambda: Files(spark).make_folder(f"{tmp_path}/file/below")),
+        (True, lambda: spark.read.parquet(f"{tmp_path}/absent")),
+        (True, lambda: spark.read.schema("id int").parquet(f"{tmp_path}/file").collect()),
+        (False, lambda: failing_halfway(spark).collect()),
+        (False, lambda: spark._jvm.java.lang.Thread.currentThread().interrupt() or spark._jvm.Thread.sleep(1)),
+    ]
+    for expected, fail in failures:
+        with pytest.raises((PySparkException, Py4JJavaError)) as raised:
+            fail()
+        assert is_storage_error(raised.value) == expected
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

@@ -25,6 +25,7 @@ from txnrisk.schemas import MANIFEST_SCHEMA
 from txnrisk.settings import PROFILES, Settings, overridden, utc
 from txnrisk.sources import topics
 from txnrisk.sources.deliveries import Delivery, FolderDelivery, TableDelivery
+from txnrisk.sources.files import Files
 from txnrisk.sources.reports import records, to_json
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming import feedback, metering, outbox
@@ -70,17 +71,20 @@ class Run:
     settings: Settings
 
     def delivery(self) -> Delivery:
-        path = self.options.manifest
+        path = self.path("manifest")
         if path.endswith(".csv"):
             manifest = self.spark.read.csv(path, MANIFEST_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
         else:
             manifest = read_table(self.spark, path)
         if self.options.files_in_table:
             return TableDelivery(self.table("files"), manifest)
-        return FolderDelivery(self.options.files, manifest)
+        return FolderDelivery(self.path("files"), manifest)
 
     def path(self, name: str) -> str:
-        return getattr(self.options, name) or getattr(self.workspace, name)
+        path = getattr(self.options, name) or getattr(self.workspace, name)
+        if not Files(self.spark).exists(path):
+            raise SettingsError(f"found no {name} at {path}; name another place with --{name}")
+        return path
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path(name))

@@ -15,6 +15,7 @@ from txnrisk.operators.splits import split_rows
 from txnrisk.plans import selection
 from txnrisk.queries.inputs import features, new_workspace, table
 from txnrisk.runtime import materialize
+from txnrisk.settings import DEFAULTS
 from txnrisk.sources.reports import write_json
 
 _BY_MODEL_AND_SPLIT = ["model_name", "split_name"]
@@ -147,4 +148,5 @@ def calibrated_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule score on `card_transactions` under the same protocol: the bar for learned models."""
-    return backtest(materialize(rule_scores(features(spark, data_dir)))).results.select(*_BACKTEST_COLUMNS)
+    scores = rule_scores(features(spark, data_dir, since=DEFAULTS.splits.calibration))
+    return backtest(materialize(scores)).results.select(*_BACKTEST_COLUMNS)

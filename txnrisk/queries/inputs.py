@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk import schemas
@@ -38,9 +40,9 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "card_transactions")
 
 
-def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of all transactions, for a single pass."""
-    return feature_table(transactions(spark, data_dir))
+def features(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    """The features of all transactions, or of those from `since` on, for a single pass."""
+    return feature_table(transactions(spark, data_dir), since=since)
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,11 @@ from txnrisk.operators.scoring import DECISION_COLUMNS, score_by_rules
 from txnrisk.operators.splits import in_splits
 from txnrisk.plans import scoring
 from txnrisk.queries.inputs import deployed_bundle, features, new_workspace
+from txnrisk.settings import DEFAULTS
+
+
+def _test_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features(spark, data_dir, since=DEFAULTS.splits.test).where(in_splits("test"))
 
 
 def rule_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,13 +36,12 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the 20 inputs that move the deployed forest most over the test split, by exact Shapley values."""
     bundle = deployed_bundle(spark, data_dir)
-    return scoring.explain_bundle(features(spark, data_dir), bundle, new_workspace(spark, "explanation"))
+    return scoring.explain_bundle(_test_features(spark, data_dir), bundle, new_workspace(spark, "explanation"))
 
 
 def local_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest Shapley contributions to the riskiest transaction of the test split."""
-    test = features(spark, data_dir).where(in_splits("test"))
-    return attribution.explain_riskiest(test, deployed_bundle(spark, data_dir)).select(
+    return attribution.explain_riskiest(_test_features(spark, data_dir), deployed_bundle(spark, data_dir)).select(
         "input_name", "transaction_id", "raw_score", "rank_no", "input_value", "shap_value"
     )
 
@@ -50,4 +54,4 @@ def alert_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the deployed bundle's test quality by category, state, amount and time of day, also written as CSV."""
     bundle = deployed_bundle(spark, data_dir)
-    return scoring.report_segments(features(spark, data_dir), bundle, new_workspace(spark, "segments"))
+    return scoring.report_segments(_test_features(spark, data_dir), bundle, new_workspace(spark, "segments"))

@@ -20,6 +20,7 @@ from txnrisk.functions.numeric import constant, let
 from txnrisk.functions.text import csv_cells
 from txnrisk.runtime import broadcast_if_small, materialize, ship_with_tasks, spread
 from txnrisk.schemas import RAW_COLUMNS
+from txnrisk.sources.files import Files
 
 ship_with_tasks(__name__)
 
@@ -111,7 +112,7 @@ class FolderDelivery:
         # That scan leaves out large files and empty ones, so the rest is opened by name.
         others = self.manifest.select("file_name").join(loaded, "file_name", "left_anti")
         tasks = self.manifest.sparkSession.sparkContext.defaultParallelism
-        folder = self.folder
+        folder = Files(self.manifest.sparkSession).uri(self.folder)
         streamed = others.repartition(tasks).mapInArrow(lambda names: _hash_files(folder, names), loaded.schema)
         return loaded.unionByName(streamed)
 

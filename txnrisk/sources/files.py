@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The error conditions with which Spark reports a file that it could not find, read or write.
+_FILE_CONDITIONS = ("[PATH_NOT_FOUND", "[FAILED_READ_FILE", "[TASK_WRITE_FAILED")
+
 
 class Files:
     """Path operations through Hadoop, so that they resolve exactly as Spark's own reads do."""
@@ -18,6 +22,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
+    def uri(self, path: str) -> str:
+        """A path with its scheme and root spelled out, for readers that do not go through Hadoop."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -72,6 +81,17 @@ class Files:
             stream.close()
 
 
+def is_storage_error(error: Exception) -> bool:
+    """Whether storage is to blame for an error, rather than a stop request or a failed computation."""
+    if isinstance(error, OSError) or any(condition in str(error) for condition in _FILE_CONDITIONS):
+        return True
+    kinds, kind = [], error.java_exception.getClass() if isinstance(error, Py4JJavaError) else None
+    while kind is not None:
+        kinds.append(kind.getName())
+        kind = kind.getSuperclass()
+    return "java.io.IOException" in kinds and "Interrupt" not in kinds[0]
+
+
 def draft_path(folder: str) -> str:
     """A new path inside `folder` whose leading underscore hides it from Spark's readers."""
     return f"{folder}/_draft-{uuid.uuid4().hex}"

@@ -7,8 +7,6 @@ import time
 from collections.abc import Mapping
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +20,7 @@ from txnrisk.operators.scoring import score_by_bundle
 from txnrisk.runtime import side_by_side
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources import topics
-from txnrisk.sources.files import Files
+from txnrisk.sources.files import Files, is_storage_error
 from txnrisk.sources.tables import AppendTable
 from txnrisk.streaming import intake, outbox
 from txnrisk.streaming.feedback import LabelBook
@@ -50,7 +48,10 @@ class EventHistory:
             for part in sorted(set(self._ledger.parts()) - set(self._table.parts())):
                 self._table.append(part, partial(self._ledger.read_parts, [part]))
             return gather_marks(arrivals, None if self._table.is_blank() else self._table.read())
-        except (OSError, Py4JJavaError, PySparkException) as error:
+        except Exception as error:
+            # Any other failure ends the batch, which is then repeated with its history.
+            if not is_storage_error(error):
+                raise
             raise HistoryUnavailableError(f"cannot read the event history at {self._table.path}") from error
 
 
