@@ -26,7 +26,7 @@ from txnrisk.plans.scoring import explain_bundle
 from txnrisk.plans.training import load_model, train_models
 from txnrisk.plans.workspace import Workspace
 from txnrisk.queries.inputs import deployed_bundle, stored_features
-from txnrisk.settings import DEFAULTS, QUICK
+from txnrisk.settings import DEFAULTS, QUICK, Training
 from txnrisk.sources.reports import read_json
 
 
@@ -204,6 +204,14 @@ def test_the_benchmark_writes_its_reports(spark, benchmarked):
     assert all(row["tune_pr_auc"] >= 5 * tune_frauds / tune_size for row in [*strategies.values(), search["best"]])
 
 
+def test_a_champion_that_cannot_be_calibrated_keeps_its_raw_score(spark, features, workspace):
+    tiny = replace(QUICK, training=Training(forest_trees=2, forest_depth=2, boosting_rounds=1, search_trials=0))
+    results = rows(run_benchmark(features.where(~in_splits("calibration") | (F.col("is_fraud") == 0)), workspace, tiny))
+    assert [row["model_name"] for row in results if row["is_champion"]] == ["logistic_regression"]
+    bundle = load_bundle(spark, workspace.bundles)
+    assert (bundle.calibrator.method, bundle.thresholds) == ("none", DEFAULTS.thresholds)
+
+
 def test_a_new_bundle_becomes_current_and_older_ones_stay(spark, benchmarked, workspace):
     first = load_bundle(spark, benchmarked[0].bundles)
     pinned = save_bundle(spark, first, workspace.bundles)

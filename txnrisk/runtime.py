@@ -28,6 +28,7 @@ ROW_GROUP_BYTES = 64 << 20
 # None of these changes a result.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # A live job checkpoints in every micro-batch; Spark drops those files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
