@@ -7,6 +7,14 @@ from txnrisk.operators.ordered import SLICE_ROWS_SETTING
 from txnrisk.plans.workspace import Workspace
 from txnrisk.runtime import session_builder
 
+JVM_OPTIONS = (
+    # Test inputs are too small for the optimizing compiler to pay off.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    # What a machine without a locale gives, so that any reliance on the default charset shows.
+    "-Dfile.encoding=US-ASCII",
+)
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR whose tables the tests read")
@@ -33,8 +41,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "3")
         .config("spark.driver.memory", "4g")
-        # Test inputs are too small for the optimizing compiler to pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and not a whole hour, so that any reliance on the session zone shows.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")

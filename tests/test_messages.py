@@ -1,5 +1,7 @@
 """The wire formats. Every payload here is made up for the test, and many are broken on purpose."""
 
+import json
+
 from tests.payments import DAY, HOUR, MINUTE, START, TICK, event_payload, label_payload, message, payment
 from tests.support import assert_same_rows, frame, keyed, physical_plan, rows
 from txnrisk.operators import messages
@@ -78,8 +80,8 @@ def test_each_event_field_keeps_its_rule(spark):
         "customer_home_longitude": (["null", "180"], ["-181", "[1]"]),
         "customer_state": (["null"], [r'"OH\n"', '"oh"', '""']),
         "city_population": (
-            ["null", "0", '"5200"', "120.0", "1e3", "9223372036854775807"],
-            ["120.5", "-1", "9223372036854775808", "1e19", "true", '""'],
+            ["null", "0", '"5200"', "120.0", "12345678.0", "1e3", "9223372036854775807"],
+            ["120.5", "-1", "9223372036854775808", "1e19", '"1e3"', "true", '""'],
         ),
     }
     expected = {}
@@ -109,6 +111,13 @@ def test_times_are_converted_to_utc_to_the_microsecond(spark):
     assert by_payload(messages.decode_labels(table(spark, expected)), "observed_at") == expected
 
 
+def test_ids_keep_their_characters_whether_escaped_or_not(spark):
+    escaped = event_payload(payment(1), transaction_id="txn-Ü店😀")
+    literal = json.dumps(json.loads(escaped), ensure_ascii=False)
+    decoded = messages.decode_events(table(spark, [escaped, literal]))
+    assert by_payload(decoded, "transaction_id") == dict.fromkeys([escaped, literal], "txn-Ü店😀")
+
+
 def test_both_time_limits_are_themselves_timely(spark):
     verdicts = {-DAY - TICK: "stale", -DAY: "timely", 5 * MINUTE: "timely", 5 * MINUTE + TICK: "future"}
     expected = {event_payload(payment(1, offset)): verdict for offset, verdict in verdicts.items()}

@@ -1,12 +1,14 @@
-"""Strict reading of JSON, built on Spark's variant type.
+"""Strict reading of JSON.
 
 `from_json` forgives single quotes, trailing text and wrong types, all of which a wire format must
-refuse. Each reader here turns a `Member` into a typed value, or into null if it breaks the rule.
+refuse, so syntax and types are taken from Spark's variant parser. The values still come from
+`from_json`, because a variant decodes its strings in the JVM's default charset, which need not be
+UTF-8. Each reader here turns a `Member` into a typed value, or into null if it is of another type.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -31,14 +33,10 @@ class Member(NamedTuple):
     text: Column
     kind: Column
 
-    @staticmethod
-    def columns(variant: Column, name: str) -> tuple[Column, Column]:
-        """A variant as the two columns that `named` refers to."""
-        return variant.try_cast("string").alias(f"_{name}_text"), F.schema_of_variant(variant).alias(f"_{name}_kind")
-
     @classmethod
-    def named(cls, name: str) -> Member:
-        return cls(F.col(f"_{name}_text"), F.col(f"_{name}_kind"))
+    def of(cls, texts: Column, variants: Column, name: str) -> Member:
+        """One member of an object, from its `member_texts` and `member_variants`."""
+        return cls(texts[name], F.schema_of_variant(variants[name]))
 
 
 Reader = Callable[[Member], Column]
@@ -59,6 +57,16 @@ def unseal(sealed: Column, text: Column, data_type: str = "variant") -> Column:
     return F.when(intact, F.try_variant_get(sealed, "$[0]", data_type))
 
 
+def member_texts(text: Column) -> Column:
+    """An object's members as a map to their text."""
+    return F.from_json(text, "map<string, string>")
+
+
+def member_variants(sealed: Column, text: Column, names: Sequence[str]) -> Column:
+    """The named members as a struct of variants; null unless `text` is one strict JSON object."""
+    return unseal(sealed, text, f"struct<{', '.join(f'{name} variant' for name in names)}>")
+
+
 def quote_numbers(text: Column) -> Column:
     """Valid JSON with each number turned into a string, which preserves its spelling."""
     return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
@@ -82,8 +90,8 @@ def whole_number(member: Member) -> Column:
     """Reads a whole `number` that fits a BIGINT, however it is spelled."""
     floating = member.text.try_cast("double")
     whole_float = F.when((floating % 1 == 0) & (floating < 2.0**63), floating).try_cast("bigint")
-    digits = F.regexp_extract(member.text, r"\A(-?\d++)(?:\.0++)?\z", 1).try_cast("bigint")
-    return F.when(member.kind == "DOUBLE", whole_float).otherwise(digits)
+    digits = F.regexp_extract(member.text, r"\A(-?\d++)(?:\.0++)?\z", 1)
+    return F.when(digits != "", digits.try_cast("bigint")).when(member.kind != "STRING", whole_float)
 
 
 def flag(member: Member) -> Column:

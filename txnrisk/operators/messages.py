@@ -89,25 +89,30 @@ def _decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Parsing, typing and checking are separate steps, so that nothing is worked out twice.
     """
     names, payload = [field.name for field in fields], F.col("payload")
-    known_fields = f"struct<{', '.join(f'{name} variant' for name in names)}>"
-    extras = F.array_except(F.json_object_keys(payload), constant(names, "array<string>"))
+    texts, variants = F.col("_texts"), F.col("_variants")
+    extras = F.array_except(F.map_keys(texts), constant(names, "array<string>"))
     parsed = (
         messages.where(payload.isNotNull())
-        .withColumn("_sealed", strict_json.parse_sealed(payload))
-        .withColumn("_known", strict_json.unseal(F.col("_sealed"), payload, known_fields))
+        .withColumns({"_sealed": strict_json.parse_sealed(payload), "_texts": strict_json.member_texts(payload)})
+        .withColumn("_variants", strict_json.member_variants(F.col("_sealed"), payload, names))
         .select(
             *messages.columns,
-            F.when(F.isnotnull("_known"), F.array_size(extras)).alias("_extras"),
-            *(column for name in names for column in Member.columns(F.col("_known")[name], name)),
+            F.when(variants.isNotNull(), F.array_size(extras)).alias("_extras"),
+            *(
+                column.alias(f"_{name}_{part}")
+                for name in names
+                for part, column in Member.of(texts, variants, name)._asdict().items()
+            ),
         )
     )
+    members = {name: Member(F.col(f"_{name}_text"), F.col(f"_{name}_kind")) for name in names}
 
     def is_excused(field: Field) -> Column:
-        member = Member.named(field.name)
-        return (member.text if field.nullable else member.kind).isNull().alias(f"_{field.name}_excused")
+        text, kind = members[field.name]
+        return (text if field.nullable else kind).isNull().alias(f"_{field.name}_excused")
 
     excusable = [field for field in fields if field.optional or field.nullable]
-    values = (field.read(Member.named(field.name)).alias(field.name) for field in fields)
+    values = (field.read(members[field.name]).alias(field.name) for field in fields)
     typed = computed_once(parsed).select(*messages.columns, "_extras", *values, *map(is_excused, excusable))
 
     passes = {field.name: field.is_sound() for field in fields} | {"extra_field": F.col("_extras") == 0}
@@ -189,15 +194,13 @@ def dead_letters(decoded: DataFrame, source_topic: str) -> DataFrame:
         .when(_verdict(decoded) == "stale", "event is too old to score")
         .otherwise("event is dated in the future")
     )
-    spelled = F.when(F.col("is_json"), F.try_parse_json(strict_json.quote_numbers(payload)))
-
-    def as_written(name: str) -> Column:
-        return string(Member(*Member.columns(F.try_variant_get("spelled", f"$.{name}", "variant"), name)))
-
+    kept, spelled = ("schema_version", "transaction_id"), F.col("spelled")
+    texts = strict_json.member_texts(spelled)
+    variants = strict_json.member_variants(strict_json.parse_sealed(spelled), spelled, kept)
     return (
         decoded.where(is_rejected(decoded))
         .withColumn("is_json", strict_json.unseal(strict_json.parse_sealed(payload), payload).isNotNull())
-        .withColumn("spelled", spelled)
+        .withColumn("spelled", F.when(F.col("is_json"), strict_json.quote_numbers(payload)))
         .select(
             F.lit(source_topic).alias("source_topic"),
             "message_id",
@@ -205,8 +208,7 @@ def dead_letters(decoded: DataFrame, source_topic: str) -> DataFrame:
             "received_at",
             F.when(is_valid, "ValueError").otherwise("ValidationError").alias("error_type"),
             F.substring(message, 1, MAX_ERROR_LENGTH).alias("error_message"),
-            as_written("schema_version").alias("payload_schema_version"),
-            as_written("transaction_id").alias("payload_transaction_id"),
+            *(string(Member.of(texts, variants, name)).alias(f"payload_{name}") for name in kept),
             F.when(~F.col("is_json"), F.octet_length(payload)).alias("payload_bytes"),
         )
         .distinct()
