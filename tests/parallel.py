@@ -17,8 +17,8 @@ import pytest
 # Modules that share a process, in groups of similar length. All other modules form one more group.
 GROUPS = (
     {"test_live", "test_messages"},
-    {"test_training", "test_evaluation", "test_monitoring"},
-    {"test_cli", "test_ingestion", "test_scoring"},
+    {"test_training", "test_queries_without_sql", "test_monitoring"},
+    {"test_cli", "test_ingestion", "test_scoring", "test_evaluation"},
 )
 
 

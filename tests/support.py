@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +45,16 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def run_queries(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[Callable, Future]:
+    """Run the `query` of each selected test of a module, side by side because none keeps all cores busy."""
+    tests = [item for item in request.session.items if item.module is request.module and "query" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            query: pool.submit(inheritable_thread_target(spark)(lambda it: it(spark, data_dir).toArrow()), query)
+            for query in reversed([item.callspec.params["query"] for item in tests])
+        }
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

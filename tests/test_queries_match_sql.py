@@ -1,12 +1,10 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark import inheritable_thread_target
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_queries, run_sql
 from txnrisk.queries import (
     evaluation,
     evaluation_sql,
@@ -105,11 +103,7 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The results of the selected queries, computed side by side because none keeps all cores busy."""
-    selected = [item.callspec.params["query"] for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        run = inheritable_thread_target(spark)(lambda query: query(spark, data_dir).toArrow())
-        return {query: pool.submit(run, query) for query in reversed(selected)}
+    return run_queries(request, spark, data_dir)
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
