@@ -7,9 +7,9 @@ whole text. The scan is one SQL expression with the templates as a literal: no s
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingsError
@@ -32,40 +32,62 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     go to the first licence by name. Case, punctuation, line wrapping and the spelling "licence" make no difference. A null
     or empty text has no licences. Each row is judged alone, so ids, repeated rows and empty tables need no care.
     """
-    templates = default_templates() if templates is None else templates
+    prepared = _prepared(docs.sparkSession, default_templates() if templates is None else templates)
+    closest = let_sql(_closest_sql(prepared, min_percent), own=_bigrams_sql("passage"))
+    licenses = let_sql(
+        """transform(filter(matches, (it, i) -> array_position(matches.license, it.license) = i + 1),
+                     it -> named_struct('license', it.license, 'category', it.category, 'dice', -it.lack))""",
+        lines=r"split(text, '\n')",
+        passages=f"""array_distinct(concat(array(text), split(text, r'{_PARAGRAPH_BREAK}'), lines,
+                                           flatten(transform(lines, line -> split(line, r'{_SENTENCE_BREAK}')))))""",
+        matches=f"""sort_array(array_distinct(
+            filter(transform(passages, passage -> {closest}), it -> -it.lack >= {min_percent / 100!r}D)))""",
+    )
+    may_match = f"exists({_words_sql('text')}, word -> word IN {_listed(_telling_words(prepared, min_percent))})"
+    return docs.withColumn("licenses", F.expr(f"IF({may_match}, {licenses}, array())"))
+
+
+def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
+    """The templates' bigrams, made by the very expression that documents go through."""
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise SettingsError(f"templates travel with every task and may have {MAX_TEMPLATE_CHARS:,} characters in all")
-    listed = small_table(docs.sparkSession, [each._asdict() for each in templates], "license string, category string, text string")
-    prepared = listed.selectExpr("license", "category", f"{_bigrams_sql('text')} AS bigrams").collect()
-    as_json = json.dumps([row.asDict() for row in prepared]).encode().hex()
-    known = ", ".join(f"'{bigram}'" for bigram in sorted({"", *(bigram for row in prepared for bigram in row.bigrams)}))
+    listed = small_table(spark, [each._asdict() for each in templates], "license string, category string, text string")
+    return listed.selectExpr("license", "category", f"{_bigrams_sql('text')} AS bigrams").collect()
+
+
+def _closest_sql(templates: Sequence[Row], min_percent: int) -> str:
+    """The template closest to the bigrams `own`, among those that size bounds leave; null if none can be close enough."""
 
     # Dice is 2c / (a + b) with c common bigrams. As c is at most b, reaching p percent takes (200 - p) c >= p a.
     def can_reach(common: str, size: str) -> str:
         return f"{200 - min_percent}L * {common} >= {min_percent}L * {size}"
 
+    as_json = json.dumps([row.asDict() for row in templates]).encode().hex()
+    known = f"size(filter(own, bigram -> bigram IN {_listed(bigram for row in templates for bigram in row.bigrams)}))"
     in_bounds = f"{can_reach('size(own)', 'size(it.bigrams)')} AND {can_reach('size(it.bigrams)', 'size(own)')}"
     closest = f"""array_min(transform(
         filter(from_json(string(X'{as_json}'), '{_TEMPLATES_TYPE}'), it -> {in_bounds}),
         it -> named_struct('lack', -2D * size(array_intersect(own, it.bigrams)) / (size(own) + size(it.bigrams)),
                            'license', it.license, 'category', it.category)))"""
-    is_promising = f"size(own) > 0 AND {can_reach(f'size(filter(own, bigram -> bigram IN ({known})))', 'size(own)')}"
-    match = let_sql(f"IF({is_promising}, {closest}, NULL)", own=_bigrams_sql("passage"))
-    licenses = let_sql(
-        """transform(filter(matches, (it, i) -> array_position(matches.license, it.license) = i + 1),
-                     it -> named_struct('license', it.license, 'category', it.category, 'dice', -it.lack))""",
-        whole="coalesce(text, '')",
-        lines=r"split(whole, '\n')",
-        passages=f"""array_distinct(concat(array(whole), split(whole, r'{_PARAGRAPH_BREAK}'), lines,
-                                           flatten(transform(lines, line -> split(line, r'{_SENTENCE_BREAK}')))))""",
-        matches=f"""sort_array(array_distinct(
-            filter(transform(passages, passage -> {match}), it -> -it.lack >= {min_percent / 100!r}D)))""",
-    )
-    return docs.withColumn("licenses", F.expr(licenses))
+    return f"IF(size(own) > 0 AND {can_reach(known, 'size(own)')}, {closest}, NULL)"
+
+
+def _telling_words(templates: Sequence[Row], min_percent: int) -> Iterator[str]:
+    """Long words of which a text needs one to match anything: one from more bigrams than a match can do without."""
+    for row in templates:
+        spare = len(row.bigrams) * (200 - 2 * min_percent) // (200 - min_percent)
+        yield from sorted((max(bigram.split(), key=len) for bigram in row.bigrams), key=len, reverse=True)[: spare + 1]
+
+
+def _listed(phrases: Iterable[str]) -> str:
+    """Normalised words hold nothing that SQL would have to escape."""
+    return "('" + "', '".join(sorted(set(phrases))) + "')"
+
+
+def _words_sql(text: str) -> str:
+    return rf"regexp_extract_all(replace(lower({text}), 'licence', 'license'), r'\p{{javaLetterOrDigit}}+', 0)"
 
 
 def _bigrams_sql(text: str) -> str:
-    return let_sql(
-        "array_distinct(transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word)))",
-        words=rf"regexp_extract_all(replace(lower({text}), 'licence', 'license'), r'[\p{{L}}\p{{N}}]+', 0)",
-    )
+    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
+    return let_sql(f"array_distinct({pairs})", words=_words_sql(text))
