@@ -130,6 +130,14 @@ def test_the_bootstrapped_champion_decides_every_test_transaction(found, ask):
     for row in found:
         reached = sum(row["fraud_probability"] >= row[name] for name in ("review_threshold", "block_threshold"))
         assert row["decision"] == ("APPROVE", "REVIEW", "BLOCK")[reached]
+    assert lift(found, "fraud_probability") >= 5
+
+
+@of(training.model_benchmark)
+def test_the_benchmark_has_one_champion_and_learners_far_above_chance(found, sizes):
+    fraud_rate = sizes["test", 1] / (sizes["test", 0] + sizes["test", 1])
+    assert (len(found), sum(row["is_champion"] for row in found)) == (7, 1)
+    assert sum(row["pr_auc"] >= 5 * fraud_rate for row in found if row["tune_pr_auc"] is not None) == 5
 
 
 @of(training.imbalance_comparison, training.hyperparameter_search)

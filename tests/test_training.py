@@ -22,13 +22,18 @@ from txnrisk.operators.features import feature_table
 from txnrisk.operators.scoring import score_by_bundle
 from txnrisk.operators.splits import in_splits, labeled
 from txnrisk.plans.benchmark import run_benchmark
+from txnrisk.plans.contest import TEST_METRICS
+from txnrisk.plans.retraining import challenge
 from txnrisk.plans.scoring import explain_bundle
 from txnrisk.plans.training import load_model, train_models
 from txnrisk.plans.workspace import Workspace
 from txnrisk.queries.inputs import deployed_bundle, stored_features
-from txnrisk.settings import DEFAULTS, QUICK, Training
+from txnrisk.settings import DEFAULTS, QUICK, Costs, Gates, Thresholds, Training
 from txnrisk.sources.reports import read_json
 
+# The registered queries search the full ranges; these tests are about what follows a search.
+SHORT_SEARCH = replace(QUICK, training=replace(QUICK.training, search_rounds=(15, 55)))
+
 
 @pytest.fixture(scope="module")
 def features(spark, data_dir):
@@ -44,7 +49,7 @@ def trained(features, tmp_path_factory):
 @pytest.fixture(scope="module")
 def benchmarked(features, tmp_path_factory):
     workspace = Workspace(str(tmp_path_factory.mktemp("benchmarked")))
-    return workspace, keyed(run_benchmark(features, workspace, QUICK), "model_name")
+    return workspace, keyed(run_benchmark(features, workspace, SHORT_SEARCH), "model_name")
 
 
 def test_the_encoder_pools_rare_values_and_ignores_unseen_ones(spark):
@@ -108,10 +113,8 @@ def test_the_logistic_model_minimizes_the_stated_objective(spark, features, trai
         fitted = np.exp(-np.logaddexp(0, -inputs @ best))
         curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + np.diag(penalty)
         best -= 0.5 * np.linalg.solve(curvature, inputs.T @ (weights * (fitted - labels)) + penalty * best)
-    model = load_model(spark, trained[0].model("logistic_regression"))[1].model
-    assert objective(
-        np.append(model.coefficients.toArray(), model.intercept)
-    ) == pytest.approx(objective(best), rel=1e-3)
+    model = load_model(spark, trained[0].model("logistic_regression"))[1]
+    assert objective(np.append(model.coefficients, model.intercept)) == pytest.approx(objective(best), rel=1e-9)
 
 
 @pytest.mark.parametrize("name", ["random_forest", "boosted_leafwise"])
@@ -152,6 +155,48 @@ def test_search_proposals_repeat_stay_in_range_and_come_to_span_it():
         assert max(it.rounds for it in proposals) > 530 and max(it.tree_size for it in proposals) > 0.95 * largest
 
 
+@pytest.mark.parametrize("trial_no", [0, 1])
+def test_the_first_trials_reach_the_whole_ranges_and_can_enlarge_a_preset(trial_no):
+    for name, sizes in experiments.TREE_SIZES.items():
+        drawn = [experiments.propose(name, trial_no, replace(QUICK.training, seed=seed)) for seed in range(3000)]
+        assert (min(it.rounds for it in drawn), max(it.rounds for it in drawn)) == (150, 550)
+        assert (min(it.tree_size for it in drawn), max(it.tree_size for it in drawn)) == sizes
+        assert any(it.rounds > learners()[name].rounds and it.tree_size > learners()[name].tree_size for it in drawn)
+
+
+def test_challengers_are_gated_against_the_deployed_bundle_and_wait_for_approval(spark, data_dir, features, workspace):
+    # Limits and a deployed policy that let a challenger pass even on a small table.
+    lenient = replace(SHORT_SEARCH, costs=Costs(max_review_rate=1, max_block_rate=1, min_dollar_capture=0))
+    lenient = replace(lenient, gates=Gates(min_pr_auc_ratio=0.1), training=replace(lenient.training, search_trials=0))
+    deployed = replace(deployed_bundle(spark, data_dir), thresholds=Thresholds(0.0, 1.0))
+    results = keyed(challenge(features, deployed, workspace, lenient), "model_name")
+
+    baseline, scored = results.pop("deployed"), rows(score_by_bundle(labeled(features).where(in_splits("test")), deployed))
+    labels, probabilities = np.array([(row["is_fraud"], round(row["fraud_probability"], 9)) for row in scored]).T
+    assert (baseline["test_rows"], baseline["training_seconds"], baseline["failed_gates"]) == (len(labels), None, None)
+    assert baseline["pr_auc"] == pytest.approx(average_precision(labels, probabilities))
+    assert set(results) == set(learners())
+    for name, row in results.items():
+        fails = {
+            "pr_auc": row["tune_pr_auc"] < 0.1 * baseline["tune_pr_auc"],
+            "cost": row["selection_cost"] > 0.98 * baseline["selection_cost"],
+            "calibration": row["selection_calibration_error"] > 0.03,
+        }
+        assert row["failed_gates"] == [gate for gate, failed in fails.items() if failed]
+        lineage = load_bundle(spark, workspace.candidates(name)).lineage
+        assert lineage.training_seconds == row["training_seconds"] > 0
+        assert all(lineage.test_metrics[metric] == row[metric] for metric in TEST_METRICS)
+
+    passed = [results[name] for name in learners() if not results[name]["failed_gates"]]
+    best = min(passed, key=lambda row: round(row["selection_cost"], 3))
+    assert [row for row in [baseline, *results.values()] if row["is_proposed"]] == [best]
+    (request,) = (read_json(spark, str(path)) for path in Path(workspace.report("promotion_requests")).glob("*.json"))
+    assert request["status"] == "awaiting_human_approval" and not Path(workspace.bundles).exists()
+    reloaded = score_by_bundle(labeled(features).where(in_splits("test")), load_bundle(spark, request["candidate_bundle"]))
+    errors = [(row["fraud_probability"] - row["is_fraud"]) ** 2 for row in rows(reloaded)]
+    assert np.mean(errors) == pytest.approx(best["brier_score"], abs=1e-9)
+
+
 def test_the_benchmark_picks_its_champion_by_the_gates(benchmarked):
     results = benchmarked[1]
     assert set(results) == {"always_legitimate", "rules", *learners()}
@@ -159,7 +204,7 @@ def test_the_benchmark_picks_its_champion_by_the_gates(benchmarked):
     fraud_rate = baseline["test_frauds"] / baseline["test_rows"]
     assert results["always_legitimate"]["pr_auc"] == pytest.approx(fraud_rate)
     assert results["always_legitimate"]["expected_cost"] is results["rules"]["tune_pr_auc"] is None
-    assert all(results[name]["pr_auc"] >= 5 * fraud_rate for name in learners())
+    assert all(results[name]["pr_auc"] >= 5 * fraud_rate and results[name]["training_seconds"] > 0 for name in learners())
     accepted = [
         row
         for row in map(results.get, list(learners())[1:])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.errors import BundleError, SettingsError
 from txnrisk.functions.numeric import let, rounded
 from txnrisk.models import calibration
-from txnrisk.models.classifiers import Classifier, NodeTableClassifier, SparkClassifier
+from txnrisk.models.classifiers import Classifier, NodeTableClassifier, Trained
 from txnrisk.models.encoder import Encoder, Input
 from txnrisk.models.forest import Forest
 from txnrisk.schemas import MODEL_FEATURES
@@ -52,6 +52,7 @@ class Lineage:
     training_cutoff: str
     created_at: str
     test_metrics: dict[str, float | None]
+    training_seconds: float | None = None
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, registry: str) -> str:
     """Add a trained bundle to a registry folder, where it becomes the current one; older ones stay."""
 
     def write(folder: str) -> None:
-        bundle.classifier.save(f"{folder}/{_CLASSIFIER}")
+        bundle.classifier.save(spark, f"{folder}/{_CLASSIFIER}")
         description = {
             **asdict(bundle.lineage),
             "review_threshold": bundle.thresholds.review,
@@ -105,7 +106,7 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         return current_bundle(spark.read.parquet(folder))
     saved = read_json(spark, f"{folder}/{_DESCRIPTION}")
     encoder = Encoder.from_record(saved["encoder"])
-    classifier = SparkClassifier.load(f"{folder}/{_CLASSIFIER}")
+    classifier = Trained.load(spark, f"{folder}/{_CLASSIFIER}")
     return _bundle(saved, encoder, classifier, calibration.from_record(saved["calibrator"]))
 
 
@@ -151,5 +152,5 @@ def _bundle(
         thresholds = Thresholds(record["review_threshold"], record["block_threshold"])
     except SettingsError as error:
         raise BundleError(f"bundle {record['model_version']}: {error}") from error
-    lineage = Lineage(**{field.name: record[field.name] for field in fields(Lineage)})
+    lineage = Lineage(**{field.name: record.get(field.name) for field in fields(Lineage)})
     return Bundle(lineage, encoder, classifier, calibrator, thresholds, record.get("probability_decimals"))

@@ -1,35 +1,41 @@
-"""Fitted classifiers: MLlib models trained here, and forests deployed as a table of nodes."""
+"""Fitted classifiers: the three kinds trained here, and forests deployed as a table of nodes."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Protocol
+from abc import ABC, abstractmethod
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
+from typing import Any, ClassVar, Protocol
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.errors import UnsupportedModelError
-from txnrisk.functions.numeric import let
+from txnrisk.errors import TooManyRowsError, UnsupportedModelError
+from txnrisk.functions.numeric import constant, let, sigmoid
 from txnrisk.models.encoder import Encoder
-from txnrisk.models.forest import Forest
+from txnrisk.models.forest import MAX_NODES, Forest
 from txnrisk.runtime import computed_once
+from txnrisk.sources.reports import read_json, write_json
+from txnrisk.sources.tables import write_parquet
 
-# The vector column that MLlib models are fitted on.
+# The vector column that models are fitted on.
 INPUTS = "model_inputs"
 # Forests up to this size are compiled into the query; larger ones are evaluated in Python workers.
 MAX_COMPILED_NODES = 10_000
 MAX_COMPILED_TREES = 100
 
+_DESCRIPTION = "model.json"
+
 
 class Classifier(Protocol):
     def with_score(self, features: DataFrame, encoder: Encoder, name: str) -> DataFrame:
         """Add the uncalibrated fraud probability as column `name`."""
 
-    def trees(self, spark: SparkSession) -> Forest:
+    def trees(self) -> Forest:
         """The model's trees, or `UnsupportedModelError` if it has none."""
 
 
@@ -49,61 +55,139 @@ class NodeTableClassifier:
         score = F.expr(self.forest.output_sql(columns)) + let(F.lit(0.0), lambda zero: zero)
         return computed_once(features.withColumns(inputs).withColumn(name, score).drop(*inputs), name)
 
-    def trees(self, spark: SparkSession) -> Forest:
+    def trees(self) -> Forest:
         return self.forest
 
 
-@dataclass(frozen=True)
-class SparkClassifier:
-    """An MLlib model, and the `path` it was loaded from, if any."""
+class Trained(ABC):
+    """A classifier that was fitted on input vectors, and can be saved and loaded again."""
 
-    model: Model
-    path: str | None = None
+    kind: ClassVar[str]
 
-    @classmethod
-    def load(cls, path: str) -> SparkClassifier:
-        return cls(PipelineModel.load(path).stages[0], path)
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Trained:
+        description = read_json(spark, f"{path}/{_DESCRIPTION}")
+        kinds = {each.kind: each for each in (LinearModel, SparkForest, BoostedTrees)}
+        return kinds[description.pop("kind")]._read(spark, path, description)
 
-    def save(self, path: str) -> None:
-        # A pipeline records the class of its stage, so loading need not know it.
-        PipelineModel([self.model]).save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_json(spark, f"{path}/{_DESCRIPTION}", {"kind": self.kind, **self._write(spark, path)})
 
     def with_score(self, features: DataFrame, encoder: Encoder, name: str) -> DataFrame:
-        return self.score_encoded(features.withColumn(INPUTS, encoder.vector()), name).drop(INPUTS)
+        return computed_once(self.score_encoded(features.withColumn(INPUTS, encoder.vector()), name).drop(INPUTS), name)
 
+    @abstractmethod
     def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
         """Like `with_score`, for rows that carry their input vector already."""
-        if isinstance(self.model, RandomForestRegressionModel):
-            score = F.greatest(F.lit(0.0), F.least("prediction", F.lit(1.0)))
-        else:
-            score = vector_to_array("probability")[1]
+
+    @abstractmethod
+    def trees(self) -> Forest:
+        """The trees, whose output is a forest's score or a booster's log-odds."""
+
+    @abstractmethod
+    def _write(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        """Store the large parts under `path`, and return the rest."""
+
+    @classmethod
+    @abstractmethod
+    def _read(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> Trained: ...
+
+
+@dataclass(frozen=True)
+class LinearModel(Trained):
+    kind = "linear"
+    coefficients: list[float]
+    intercept: float
+
+    def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
+        terms = F.zip_with(vector_to_array(INPUTS), constant(self.coefficients, "array<double>"), lambda x, c: x * c)
+        return encoded.withColumn(name, sigmoid(F.aggregate(terms, F.lit(self.intercept), _plus)))
+
+    def trees(self) -> Forest:
+        raise UnsupportedModelError("the model has no trees")
+
+    def _write(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        return asdict(self)
+
+    @classmethod
+    def _read(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> LinearModel:
+        return cls(**description)
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedTrees(Trained):
+    """Log-odds are `base_margin` plus the values of the leaves reached; `nodes` has `boosting.NODE_COLUMNS`."""
+
+    kind = "boosted_trees"
+    nodes: pd.DataFrame
+    base_margin: float
+    settings: dict[str, Any]
+
+    def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
+        return encoded.withColumn(name, sigmoid(self.trees().output(vector_to_array(INPUTS))))
+
+    def trees(self) -> Forest:
+        return replace(Forest.from_nodes(self.nodes, averaged=False), offset=self.base_margin)
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        table = spark.createDataFrame(pa.Table.from_pandas(self.nodes, preserve_index=False))
+        return table.withColumns({name: F.col(name).cast("int") for name in table.columns if name.endswith("_no")})
+
+    def _write(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        write_parquet(self.node_table(spark).coalesce(1), f"{path}/nodes")
+        return {"base_margin": self.base_margin, "settings": self.settings}
+
+    @classmethod
+    def _read(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> BoostedTrees:
+        return cls(_collected(spark.read.parquet(f"{path}/nodes")), **description)
+
+
+@dataclass(frozen=True, eq=False)
+class SparkForest(Trained):
+    """An MLlib forest, and the table of its nodes if it was loaded from storage."""
+
+    kind = "forest"
+    model: RandomForestRegressionModel
+    stored_nodes: DataFrame | None = None
+
+    def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
+        score = F.greatest(F.lit(0.0), F.least("prediction", F.lit(1.0)))
         return self.model.transform(encoded).select(*encoded.columns, score.alias(name))
 
-    def trees(self, spark: SparkSession) -> Forest:
-        """The saved model's trees. Their output is a forest's score, or a booster's log-odds."""
-        boosted = isinstance(self.model, GBTClassificationModel)
-        if not boosted and not isinstance(self.model, RandomForestRegressionModel):
-            raise UnsupportedModelError("the model has no trees")
-        if self.path is None:
+    def trees(self) -> Forest:
+        if self.stored_nodes is None:
             raise UnsupportedModelError("trees are read from a saved model; save and load it first")
+        return self._forest
+
+    @cached_property
+    def _forest(self) -> Forest:
         is_split = F.col("leftChild") >= 0
-        nodes = (
-            spark.read.parquet(f"{self.path}/stages/*/data")
-            .select(F.col("treeID").alias("tree_no"), "nodeData.*")
-            .select(
-                "tree_no",
-                F.col("id").alias("node_no"),
-                F.when(is_split, F.col("split.featureIndex")).alias("input_no"),
-                F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-                F.when(is_split, F.col("leftChild")).alias("left_no"),
-                F.when(is_split, F.col("rightChild")).alias("right_no"),
-                F.col("impurityStats")[0].alias("cover"),
-                F.col("prediction").alias("value"),
-            )
-            .toArrow()
-            .to_pandas()
+        nodes = self.stored_nodes.select(F.col("treeID").alias("tree_no"), "nodeData.*").select(
+            "tree_no",
+            F.col("id").alias("node_no"),
+            F.when(is_split, F.col("split.featureIndex")).alias("input_no"),
+            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+            F.when(is_split, F.col("leftChild")).alias("left_no"),
+            F.when(is_split, F.col("rightChild")).alias("right_no"),
+            F.col("impurityStats")[0].alias("cover"),
+            F.col("prediction").alias("value"),
         )
-        if boosted:
-            # MLlib's boosted margin is half the log-odds.
-            nodes["value"] *= 2 * nodes["tree_no"].map(dict(enumerate(self.model.treeWeights)))
-        return Forest.from_nodes(nodes, averaged=not boosted)
+        return Forest.from_nodes(_collected(nodes), averaged=True)
+
+    def _write(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        self.model.save(f"{path}/mllib")
+        return {}
+
+    @classmethod
+    def _read(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> SparkForest:
+        return cls(RandomForestRegressionModel.load(f"{path}/mllib"), spark.read.parquet(f"{path}/mllib/data"))
+
+
+def _plus(total: Column, term: Column) -> Column:
+    return total + term
+
+
+def _collected(nodes: DataFrame) -> pd.DataFrame:
+    if (count := nodes.count()) > MAX_NODES:
+        raise TooManyRowsError(f"the model has {count:,} nodes; at most {MAX_NODES:,} can be sent to Python workers")
+    return nodes.toArrow().to_pandas()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import batched, groupby
 from typing import Any
 
@@ -68,6 +68,9 @@ class Encoder:
     def names(self) -> list[str]:
         return [each.name for each in self.inputs]
 
+    def unscaled(self) -> Encoder:
+        return Encoder([replace(each, divisor=1.0) for each in self.inputs])
+
     def array(self) -> Column:
         """All input values. Neighboring indicators of a feature come from one lookup, not one comparison each."""
         pieces = []

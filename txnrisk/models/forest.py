@@ -15,38 +15,64 @@ from txnrisk.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Every Python worker holds a whole forest, at 48 bytes per node.
+MAX_NODES = 8_000_000
+
+_LEAVES_AT_ONCE = 8192
+_ROWS_AT_ONCE = 256
+_CELLS_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
-class Leaf:
-    """A leaf as a box: per input on its path, the range that leads to it and the share of cover that does."""
+class Leaves:
+    """Leaves with equally many inputs on their paths, as boxes.
 
-    value: float
+    For each leaf and input: the range that leads to the leaf, and the share of cover that does.
+    """
+
+    values: np.ndarray
     inputs: np.ndarray
     above: np.ndarray
     up_to: np.ndarray
     shares: np.ndarray
 
-    def contributions(self, inside: np.ndarray) -> np.ndarray:
-        """Shapley values of this leaf's inputs, given for each input and case whether it is in range.
+    def add_contributions(self, rows: np.ndarray, totals: np.ndarray) -> None:
+        """Add these leaves' Shapley values to `totals`; both arguments have a line per input and a column per case.
 
-        The leaf's worth is a product of one factor per input: `inside` if the input is known, its
-        share if not. The Shapley weights of such a product are an integral over the chance that each
-        other input is known, which Gauss-Legendre quadrature gives exactly.
+        A leaf's worth is a product of one factor per input: whether the case is in range if the input is known, its
+        share if not. The Shapley weights of such a product are an integral over the chance that each other input is
+        known, which Gauss-Legendre quadrature gives exactly. In logarithms, all steps are matrix products.
         """
-        points, weights = np.polynomial.legendre.leggauss(len(self.inputs) // 2 + 1)
-        gain = inside - self.shares[:, None]
-        others = np.zeros_like(gain)
-        for chance, weight in zip((points + 1) / 2, weights / 2):
-            factors = self.shares[:, None] + chance * gain
-            others += weight * factors.prod(axis=0) / factors
-        return self.value * gain * others
+        length = self.inputs.shape[1]
+        points, weights = np.polynomial.legendre.leggauss((length + 1) // 2)
+        chance, shares = (points[:, None] + 1) / 2, self.shares[:, None, :]
+        if_outside = shares * (1 - chance)
+        if_inside = if_outside + chance
+        log_ratios = np.log(if_inside / if_outside)
+        log_outside = np.log(if_outside).sum(axis=2, keepdims=True)
+        scale = self.values[:, None, None] * weights[:, None] / 2
+        # An input out of range gets the same share of the product whichever it is; one in range gets something more.
+        for_any = (-scale / (1 - chance)).mT
+        shared_out = np.concatenate([(scale * (1 - shares) / if_inside).mT - for_any, for_any], axis=1)
+
+        step = max(1, _CELLS_AT_ONCE // (length * min(rows.shape[1], _ROWS_AT_ONCE)))
+        for some in (slice(start, start + step) for start in range(0, len(self.values), step)):
+            used, places = np.unique(self.inputs[some].ravel(), return_inverse=True)
+            to_inputs = (places == np.arange(len(used))[:, None]).astype(float)
+            for cases in (slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows.shape[1], _ROWS_AT_ONCE)):
+                on_path = rows[self.inputs[some], cases]
+                inside = ((on_path > self.above[some, :, None]) & (on_path <= self.up_to[some, :, None])).astype(float)
+                parts = shared_out[some] @ np.exp(log_ratios[some] @ inside + log_outside[some])
+                inside *= parts[:, :-1]
+                inside += parts[:, -1:]
+                totals[used, cases] += to_inputs @ inside.reshape(len(places), -1)
 
 
 @dataclass(frozen=True)
 class Forest:
     """Binary trees in flat arrays. A row goes left if its input is at most the threshold.
 
-    The output is the sum of the leaf values reached, over `divisor`. A leaf is its own child.
+    The output is `offset` plus the sum of the leaf values reached over `divisor`. A leaf is its own child.
     """
 
     roots: np.ndarray
@@ -57,6 +83,7 @@ class Forest:
     cover: np.ndarray
     value: np.ndarray
     divisor: float
+    offset: float = 0.0
 
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, averaged: bool) -> Forest:
@@ -89,14 +116,14 @@ class Forest:
             goes_left = f"{columns[self.input_no[node]]} <= {self.threshold[node].item()!r}D"
             return f"CASE WHEN {goes_left} THEN {subtree(self.left[node])} ELSE {subtree(self.right[node])} END"
 
-        return f"({' + '.join(map(subtree, self.roots))}) / {self.divisor}"
+        return f"({' + '.join(map(subtree, self.roots))}) / {self.divisor} + {self.offset!r}D"
 
     def output(self, inputs: Column) -> Column:
         """The ensemble's output for an array of inputs, computed on Arrow batches for a forest of any size."""
 
         @F.arrow_udf("double")
         def forest_output(batch: pa.Array) -> pa.Array:
-            return pa.array(self._descend(_by_input(batch)))
+            return pa.array(self._descend(_by_case(batch)))
 
         return forest_output(inputs)
 
@@ -109,7 +136,7 @@ class Forest:
 
         @F.arrow_udf("array<double>")
         def shapley_values(batch: pa.Array) -> pa.Array:
-            values = self._attribute(_by_input(batch))
+            values = self._attribute(np.ascontiguousarray(_by_case(batch).T))
             return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(values), np.int32), values.T.ravel())
 
         return shapley_values(inputs)
@@ -118,44 +145,50 @@ class Forest:
         """The output when no input is known; a row's Shapley values add up to its distance from this."""
         nodes = np.arange(len(self.left))
         root = self.roots[np.searchsorted(self.roots, nodes, side="right") - 1]
-        return float((self.value * self.cover / self.cover[root])[self.left == nodes].sum() / self.divisor)
+        worth = (self.value * self.cover / self.cover[root])[self.left == nodes].sum()
+        return float(self.offset + worth / self.divisor)
 
-    def _descend(self, inputs: np.ndarray) -> np.ndarray:
-        rows = np.arange(inputs.shape[1])
-        total = np.zeros(len(rows))
+    def _descend(self, cases: np.ndarray) -> np.ndarray:
+        children, starts = np.column_stack([self.left, self.right]), np.arange(0, cases.size, cases.shape[1])
+        total = np.zeros(len(cases))
         for root in self.roots:
-            above, at = None, np.full(len(rows), root)
+            above, at = None, np.full(len(cases), root)
             while not np.array_equal(above, at):
-                goes_left = inputs[self.input_no[at], rows] <= self.threshold[at]
-                above, at = at, np.where(goes_left, self.left[at], self.right[at])
-            total += self.value[at]
-        return total / self.divisor
+                goes_right = cases.take(starts + self.input_no.take(at)) > self.threshold.take(at)
+                above, at = at, children.take(2 * at + goes_right)
+            total += self.value.take(at)
+        return total / self.divisor + self.offset
 
     def _attribute(self, inputs: np.ndarray) -> np.ndarray:
         values = np.zeros_like(inputs)
-        for leaf in self._leaves():
-            on_path = inputs[leaf.inputs]
-            inside = (on_path > leaf.above[:, None]) & (on_path <= leaf.up_to[:, None])
-            # Rows differ only in which ranges they meet, so each such case is worked out once.
-            bits = 1 << np.arange(len(leaf.inputs), dtype=np.uint64)[:, None]
-            case_no, cases = pd.factorize((inside * bits).sum(axis=0))
-            values[leaf.inputs] += leaf.contributions(cases & bits > 0)[:, case_no]
+        for leaves in self._leaves(len(inputs)):
+            leaves.add_contributions(inputs, values)
         return values / self.divisor
 
-    def _leaves(self) -> Iterator[Leaf]:
-        pending = [(root, {}) for root in self.roots]
-        while pending:
-            node, box = pending.pop()
-            if self.left[node] != node:
-                split_on, cut = self.input_no[node], self.threshold[node]
-                above, up_to, share = box.get(split_on, (-np.inf, np.inf, 1.0))
-                sides = {self.left[node]: (above, min(up_to, cut)), self.right[node]: (max(above, cut), up_to)}
-                for child, limits in sides.items():
-                    pending.append((child, box | {split_on: (*limits, share * self.cover[child] / self.cover[node])}))
-            elif box:
-                yield Leaf(self.value[node], np.array(list(box)), *np.array(list(box.values())).T)
-
-
-def _by_input(batch: pa.Array) -> np.ndarray:
-    """A batch of equally long lists as a matrix with one row per input."""
-    return np.ascontiguousarray(batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).T)
+    def _leaves(self, n_inputs: int) -> Iterator[Leaves]:
+        """The leaves that are worth anything, found by walking up from a few thousand at a time."""
+        nodes = np.arange(len(self.left))
+        splits, parent = nodes[self.left != nodes], np.full(len(nodes), -1)
+        parent[self.left[splits]] = parent[self.right[splits]] = splits
+        valued = nodes[(self.left == nodes) & (self.value != 0) & (parent >= 0)]
+        for leaves in (valued[start : start + _LEAVES_AT_ONCE] for start in range(0, len(valued), _LEAVES_AT_ONCE)):
+            above, up_to, shares = (np.full((len(leaves), n_inputs), each) for each in (-np.inf, np.inf, 1.0))
+            places, at = np.arange(len(leaves)), leaves
+            while len(at):
+                up = parent[at]
+                box, went_left = (places, self.input_no[up]), self.left[up] == at
+                above[box] = np.maximum(above[box], np.where(went_left, -np.inf, self.threshold[up]))
+                up_to[box] = np.minimum(up_to[box], np.where(went_left, self.threshold[up], np.inf))
+                shares[box] *= self.cover[at] / self.cover[up]
+                places, at = places[parent[up] >= 0], up[parent[up] >= 0]
+            on_path = (above > -np.inf) | (up_to < np.inf)
+            lengths = on_path.sum(axis=1)
+            for length in np.unique(lengths):
+                places = np.flatnonzero(lengths == length)
+                box = places[:, None], np.nonzero(on_path[places])[1].reshape(-1, length)
+                yield Leaves(self.value[leaves[places]], box[1], above[box], up_to[box], shares[box])
+
+
+def _by_case(batch: pa.Array) -> np.ndarray:
+    """A batch of equally long lists as a matrix."""
+    return batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)

@@ -6,6 +6,8 @@ Contributions are to a forest's raw score, or to a booster's log-odds. A model w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from txnrisk.operators.scoring import score_by_bundle
 
 def global_importance(features: DataFrame, bundle: Bundle, limit: int = 20) -> DataFrame:
     """The inputs with the largest mean absolute contribution over all rows."""
-    values = bundle.classifier.trees(features.sparkSession).shapley_values(bundle.encoder.array())
+    values = bundle.classifier.trees().shapley_values(bundle.encoder.array())
     means = (
         features.select(F.posexplode(values).alias("input_no", "value"))
         .groupBy("input_no")
@@ -28,9 +30,14 @@ def global_importance(features: DataFrame, bundle: Bundle, limit: int = 20) -> D
     return top_ranked(means, limit, "rank_no", F.desc("mean_absolute_shap"), "input_name")
 
 
-def top_contributions(scored: DataFrame, bundle: Bundle, limit: int = 10) -> DataFrame:
-    """For each row that the bundle has scored, one row per input among its `limit` largest contributions."""
-    trees = bundle.classifier.trees(scored.sparkSession)
+def top_contributions(
+    scored: DataFrame, bundle: Bundle, limit: int = 10, keep: Sequence[str] = (), scaled: bool = True
+) -> DataFrame:
+    """For each row that the bundle has scored, one row per input among its `limit` largest contributions.
+
+    `input_value` is the value that the model sees, or if not `scaled` the one before division. Columns in `keep` follow.
+    """
+    trees, shown = bundle.classifier.trees(), bundle.encoder if scaled else bundle.encoder.unscaled()
 
     def described(value: Column, input_no: Column) -> Column:
         return F.struct(
@@ -42,9 +49,8 @@ def top_contributions(scored: DataFrame, bundle: Bundle, limit: int = 10) -> Dat
 
     largest = F.slice(F.sort_array(F.transform("contributions", described)), 1, limit)
     return (
-        scored.select("transaction_id", "raw_score", bundle.encoder.array().alias("inputs"))
-        .withColumn("contributions", trees.shapley_values(F.col("inputs")))
-        .select("transaction_id", "raw_score", F.posexplode(largest).alias("place", "entry"))
+        scored.withColumns({"inputs": shown.array(), "contributions": trees.shapley_values(bundle.encoder.array())})
+        .select("transaction_id", "raw_score", *keep, F.posexplode(largest).alias("place", "entry"))
         .select(
             "transaction_id",
             "entry.input_name",
@@ -53,6 +59,7 @@ def top_contributions(scored: DataFrame, bundle: Bundle, limit: int = 10) -> Dat
             "entry.shap_value",
             F.lit(trees.expected_output()).alias("base_value"),
             "raw_score",
+            *keep,
         )
     )
 

@@ -41,7 +41,7 @@ def explain_bundle(
         write_json(spark, workspace.report(f"explanation/{name}.json"), about | content)
 
     try:
-        bundle.classifier.trees(spark)
+        bundle.classifier.trees()
     except UnsupportedModelError as error:
         for name in ("global_importance", "local_example"):
             report(name, status="unsupported", reason=str(error))

@@ -31,6 +31,14 @@ class Workspace:
     def bundles(self) -> str:
         return f"{self.root}/bundles"
 
+    def candidates(self, model_name: str) -> str:
+        """The registry of one learner's bundles that wait for approval."""
+        return f"{self.root}/candidates/{model_name}"
+
+    @property
+    def alert_explanations(self) -> str:
+        return f"{self.root}/tables/alert_explanations"
+
     @property
     def live(self) -> str:
         return f"{self.root}/live"
@@ -39,9 +47,6 @@ class Workspace:
     def topics(self) -> str:
         return f"{self.root}/topics"
 
-    def replay(self, job: str) -> str:
-        return f"{self.root}/replays/{job}"
-
     def model(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 

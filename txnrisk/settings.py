@@ -104,6 +104,9 @@ class Training:
     forest_trees: int = 300
     forest_depth: int = 30
     boosting_rounds: int = 350
+    boosting_depth: int = 7
+    boosting_leaves: int = 63
+    leaf_penalty: float = 2.0
     search_trials: int = 20
     search_rounds: tuple[int, int] = (150, 550)
     search_rows: int = 250_000
@@ -132,12 +135,8 @@ class Settings:
 
 DEFAULTS = Settings()
 
-# The same data and protocol as a full run, with smaller learners and a shorter search.
-QUICK = Settings(
-    training=Training(
-        forest_trees=40, forest_depth=10, boosting_rounds=20, search_trials=2, search_rounds=(15, 55)
-    )
-)
+# The same data, protocol and search ranges as a full run, with smaller preset learners and fewer trials.
+QUICK = Settings(training=Training(forest_trees=40, forest_depth=10, boosting_rounds=20, search_trials=2))
 
 PROFILES = {"full": DEFAULTS, "quick": QUICK}
 
