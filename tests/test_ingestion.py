@@ -2,8 +2,11 @@ import csv
 import hashlib
 import io
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, keyed, rows
 from txnrisk.errors import DeliveryError
@@ -85,15 +88,12 @@ def deliver(request, spark, tmp_path):
 
 
 @pytest.fixture
-def every_file_is_large(spark, monkeypatch):
-    for name, value in {"LARGE_TEXT_BYTES": 600, "LARGE_FILE_BYTES": 600, "BLOCK_LINES": 7}.items():
+def every_file_is_large(monkeypatch):
+    for name, value in {"LARGE_TEXT_BYTES": 600, "LARGE_FILE_BYTES": 600, "RANGE_BYTES": 997, "BLOCK_LINES": 3}.items():
         monkeypatch.setattr(deliveries, name, value)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_records_equal_those_of_pythons_csv_reader(deliver, every_file_is_large):
+def test_records_equal_those_of_pythons_csv_reader(spark, deliver, every_file_is_large):
     some = [
         record(f"t{number}", memo='a "long", memo ' * 2000 * (number == 1), job="" if number % 2 else '"')
         for number in range(60)
@@ -103,6 +103,8 @@ def test_records_equal_those_of_pythons_csv_reader(deliver, every_file_is_large)
         "odd name+100%.csv": csv_text(some[:3], ["", "memo", *reversed(RAW_COLUMNS)], lineterminator="\n").rstrip("\n"),
         "quoted.csv": "\n" + csv_text(some[:2], RAW_COLUMNS[3:], quoting=csv.QUOTE_ALL).replace("\r\n", "\r\n\r\n\n"),
         "ragged.csv": 'trans_num,amt,AMT\nshort\na,1,2,3,4\n \n,\nb,"cut, of',
+        "_late.csv": csv_text(some[:10]),
+        ".hidden.csv": csv_text(some[5:9]),
         "header only.csv": csv_text([]),
         "empty.csv": "",
     }
@@ -114,7 +116,35 @@ def test_records_equal_those_of_pythons_csv_reader(deliver, every_file_is_large)
             expected.append(
                 {"file_name": name, "record_no": number} | {column: named.get(column) or None for column in RAW_COLUMNS}
             )
-    assert_same_rows(deliver(files | {"unlisted.csv": csv_text(some)}, listing(files)).records(), expected)
+    records = deliver(files | {"unlisted.csv": csv_text(some)}, listing(files)).records()
+    # As when executors join between planning a job and running it.
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "17")
+    try:
+        assert_same_rows(records, expected)
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
+def test_a_file_that_changes_during_a_read_fails_it(spark, tmp_path):
+    text = csv_text([record("t1"), record("t2")])
+    Path(tmp_path, "a.csv").write_bytes(text.encode())
+    records = deliveries.FolderDelivery(str(tmp_path), frame(spark, listing({"a.csv": text}), MANIFEST_SCHEMA)).records()
+    Path(tmp_path, "a.csv").write_bytes(csv_text([record("t1")]).encode())
+    with pytest.raises(PySparkException, match="changed while it was being read"):
+        records.collect()
+
+
+def test_the_gate_lists_a_million_categories_without_collecting_them(spark, workspace):
+    cells = {name: F.lit(value) for name, value in record("t1").items()} | {"category": F.col("id").cast("string")}
+    digests = frame(spark, [], "file_name string, actual_sha256 string, file_bytes long")
+    shifted = SimpleNamespace(
+        manifest=frame(spark, [], MANIFEST_SCHEMA),
+        records=lambda: spark.range(1_000_000).withColumns(cells),
+        digests=lambda: digests,
+    )
+    assert keyed(validate_delivery(shifted, workspace), "check_name")["category_registry"]["violations"] == 1_000_014
+    assert read_table(spark, workspace.report("categories")).count() == 1_000_000
+    assert Path(workspace.report("validation.json")).stat().st_size < 5000
 
 
 def test_the_audit_tells_intact_changed_and_missing_files_apart(deliver, every_file_is_large):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DATE_PATTERN, TIME_PATTERN, parse_utc, within
-from txnrisk.functions.numeric import constant
 from txnrisk.functions.text import PLAIN_DECIMAL, matches, pseudonym
 from txnrisk.operators.ordered import first_per_key
 from txnrisk.runtime import computed_once, materialize
@@ -29,7 +29,6 @@ PROFILE_COLUMNS = (
     "minimum_amount",
     "maximum_amount",
     "null_values",
-    "categories",
 )
 _RECORD_ORDER = ("file_name", "record_no")
 
@@ -67,8 +66,8 @@ def checksum_audit(manifest: DataFrame, digests: DataFrame) -> DataFrame:
     return manifest.join(digests, "file_name", "left").select("file_name", status.alias("status"), actual, "file_bytes")
 
 
-def record_statistics(records: DataFrame, splits: Splits = DEFAULTS.splits) -> DataFrame:
-    """One row from one pass: the `PROFILE_COLUMNS`, plus counts of bad amounts and bad times."""
+def record_statistics(records: DataFrame, splits: Splits = DEFAULTS.splits, also: Sequence[Column] = ()) -> DataFrame:
+    """One row from one pass: the `PROFILE_COLUMNS`, counts of bad amounts and bad times, and `also` other aggregates."""
     time, amount = F.col("event_timestamp"), F.col("amount")
     frauds = F.count_if(F.col("is_fraud") == 1)
 
@@ -87,21 +86,26 @@ def record_statistics(records: DataFrame, splits: Splits = DEFAULTS.splits) -> D
         F.min(amount).alias("minimum_amount"),
         F.max(amount).alias("maximum_amount"),
         F.coalesce(F.sum("empty_cells"), F.lit(0)).alias("null_values"),
-        F.sort_array(F.collect_set("category")).alias("categories"),
         failing("amt", amount > 0).alias("bad_amounts"),
         failing("trans_date_trans_time", within(time, splits.train, splits.end)).alias("bad_times"),
         F.count("trans_num").alias("identified_records"),
+        *also,
     )
 
 
-def delivery_checks(statistics: DataFrame, audit: DataFrame, manifest: DataFrame) -> DataFrame:
+def source_profile(records: DataFrame) -> DataFrame:
+    """The `PROFILE_COLUMNS` and all `categories` in one row. The delivery checks do not depend on that row fitting."""
+    categories = F.sort_array(F.collect_set("category")).alias("categories")
+    return record_statistics(records, also=[categories]).select(*PROFILE_COLUMNS, "categories")
+
+
+def delivery_checks(statistics: DataFrame, registry_diff: DataFrame, audit: DataFrame, manifest: DataFrame) -> DataFrame:
     """The violations of each of the eight delivery checks; a failed check hides no other."""
 
     def amounts(totals: DataFrame, **by_check: Column) -> DataFrame:
         named = totals.select(*(value.cast("bigint").alias(check) for check, value in by_check.items()))
         return named.unpivot([], list(by_check), "check_name", "amount")
 
-    seen, registry = F.col("categories"), constant(CATEGORIES, "array<string>")
     observed = amounts(
         statistics,
         row_count=F.col("records"),
@@ -109,7 +113,6 @@ def delivery_checks(statistics: DataFrame, audit: DataFrame, manifest: DataFrame
         unique_ids=F.col("identified_records") - F.col("unique_transactions"),
         positive_amounts=F.col("bad_amounts"),
         no_nulls=F.col("null_values"),
-        category_registry=F.size(F.array_except(seen, registry)) + F.size(F.array_except(registry, seen)),
         time_window=F.col("bad_times"),
     )
     # What the manifest expects is subtracted from what was observed.
@@ -118,21 +121,26 @@ def delivery_checks(statistics: DataFrame, audit: DataFrame, manifest: DataFrame
     return (
         observed.unionByName(expected)
         .unionByName(damaged)
+        .unionByName(amounts(registry_diff, category_registry=F.count("*")))
         .groupBy("check_name")
         .agg(F.abs(F.sum("amount")).alias("violations"))
         .withColumn("passed", F.col("violations") == 0)
     )
 
 
-def category_registry_diff(records: DataFrame) -> DataFrame:
-    """Categories that are `unknown` to the registry, or in it but `absent` from the records."""
+def category_counts(records: DataFrame) -> DataFrame:
+    """The number of `records` of each category that occurs."""
+    return records.where(F.col("category").isNotNull()).groupBy("category").agg(F.count("*").alias("records"))
+
+
+def category_registry_diff(counts: DataFrame) -> DataFrame:
+    """From `category_counts`, those that are `unknown` to the registry, or in it but `absent` from the records."""
     registry = small_table(
-        records.sparkSession, [{"category": name, "records": 0} for name in CATEGORIES], "category string, records int"
+        counts.sparkSession, [{"category": name, "records": 0} for name in CATEGORIES], "category string, records int"
     )
     problem = F.when(~F.col("category").isin(*CATEGORIES), "unknown").when(F.col("records") == 0, "absent")
     return (
-        records.select("category", F.lit(1).alias("records"))
-        .unionByName(registry)
+        counts.unionByName(registry)
         .groupBy("category")
         .agg(F.sum("records").alias("records"))
         .select("category", problem.alias("problem"), "records")

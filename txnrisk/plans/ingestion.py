@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from txnrisk.errors import DeliveryError
 from txnrisk.operators import profiling, raw_records
-from txnrisk.operators.sampling import capped_sample
 from txnrisk.plans.workspace import Workspace
-from txnrisk.runtime import materialize
+from txnrisk.runtime import materialize, side_by_side
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources.deliveries import Delivery
 from txnrisk.sources.reports import records, write_csv, write_json
@@ -18,14 +17,24 @@ from txnrisk.sources.tables import replace_table, stage
 def validate_delivery(
     delivery: Delivery, workspace: Workspace, settings: Settings = DEFAULTS, strict: bool = False
 ) -> DataFrame:
-    """Run the eight delivery checks and write `validation.json`. If `strict`, then raise on any failure."""
-    statistics = materialize(raw_records.record_statistics(delivery.records(), settings.splits))
+    """Run the eight delivery checks and write `validation.json`. If `strict`, then raise on any failure.
+
+    Shifted cells can make any number of categories, so they are listed in a table of their own, `categories`.
+    """
+    delivered = delivery.records()
+    statistics, categories = side_by_side(
+        delivered.sparkSession,
+        lambda: materialize(raw_records.record_statistics(delivered, settings.splits)),
+        lambda: replace_table(raw_records.category_counts(delivered), workspace.report("categories")),
+    )
     audit = raw_records.checksum_audit(delivery.manifest, delivery.digests())
-    checks = materialize(raw_records.delivery_checks(statistics, audit, delivery.manifest))
+    registry_diff = raw_records.category_registry_diff(categories)
+    checks = materialize(raw_records.delivery_checks(statistics, registry_diff, audit, delivery.manifest))
 
     violations = dict(sorted(checks.select("check_name", "violations").collect()))
     failures = [name for name, count in violations.items() if count]
     (profile,) = records(statistics.select(*raw_records.PROFILE_COLUMNS))
+    profile |= {"distinct_categories": categories.count(), "categories": workspace.report("categories")}
     report = {"passed": not failures, "failures": failures, "violations": violations, "profile": profile}
     write_json(checks.sparkSession, workspace.report("validation.json"), report)
     if strict and failures:
@@ -33,19 +42,14 @@ def validate_delivery(
     return checks
 
 
-def process_delivery(
-    delivery: Delivery, workspace: Workspace, settings: Settings = DEFAULTS, sample_cap: int | None = None
-) -> DataFrame:
+def process_delivery(delivery: Delivery, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the transaction table, in time order, and the table of rejected records.
 
-    Personal data is dropped before anything is stored or shuffled by id. `sample_cap` shrinks the
-    table for a trial run, keeping every fraud.
+    Personal data is dropped before anything is stored or shuffled by id.
     """
     screened = stage(raw_records.screen_records(delivery.records(), settings.pseudonym_salt, settings.splits))
     replace_table(raw_records.rejected_records(screened), workspace.rejected_records)
     kept = raw_records.kept_transactions(screened)
-    if sample_cap is not None:
-        kept = capped_sample(stage(kept), sample_cap, settings.training.seed)
     return replace_table(kept.orderBy("event_timestamp", "transaction_id"), workspace.transactions)
 
 

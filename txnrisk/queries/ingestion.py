@@ -27,12 +27,12 @@ def source_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the raw records: volume, frauds, distinct ids, ranges, empty cells and categories."""
-    return raw_records.record_statistics(raw_csv_scan(spark, data_dir)).select(*raw_records.PROFILE_COLUMNS)
+    return raw_records.source_profile(raw_csv_scan(spark, data_dir))
 
 
 def category_registry_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant categories that only the delivery has, or only the registry."""
-    return raw_records.category_registry_diff(raw_csv_scan(spark, data_dir))
+    return raw_records.category_registry_diff(raw_records.category_counts(raw_csv_scan(spark, data_dir)))
 
 
 def rejected_source_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,13 @@ each file is read by its own header, and every record keeps its file name and nu
 
 from __future__ import annotations
 
+import codecs
 import hashlib
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
+from itertools import pairwise
+from typing import BinaryIO, Protocol
 
 import pyarrow as pa
 import pyarrow.fs
@@ -29,6 +32,9 @@ LARGE_TEXT_BYTES = 4 << 20
 BLOCK_LINES = 2000
 # Files above this size are hashed as a stream instead of being loaded whole.
 LARGE_FILE_BYTES = 256 << 20
+RANGE_BYTES = 32 << 20
+
+_RANGE_SCHEMA = "file_name string, start bigint, stop bigint"
 
 
 class Delivery(Protocol):
@@ -65,42 +71,35 @@ class TableDelivery:
 
 @dataclass(frozen=True)
 class FolderDelivery:
-    """A delivery held as files directly inside `folder`. Large files are read by many tasks."""
+    """A delivery held as files directly inside `folder`, which are opened by their names in the manifest."""
 
     folder: str
     manifest: DataFrame
 
     def records(self) -> DataFrame:
-        # Line ids are consecutive within a file split, so one summary row per split numbers them.
-        lines = (
-            self.manifest.sparkSession.read.text(self.folder)
-            .where(F.col("value") != "")
-            .select(
-                _file_name().alias("file_name"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("line_id"),
-                F.col("value").alias("line"),
-            )
+        """Read each file in fixed ranges of bytes: once to count their lines, and again for the numbered records.
+
+        No text is stored or shuffled in between. A file that changes meanwhile fails the read.
+        """
+        spark, range_bytes = self.manifest.sparkSession, RANGE_BYTES
+        folder, tasks = Files(spark).uri(self.folder), spark.sparkContext.defaultParallelism
+        names = self.manifest.select("file_name").distinct().repartition(tasks)
+        ranges = materialize(names.mapInArrow(lambda batches: _cut_files(folder, range_bytes, batches), _RANGE_SCHEMA))
+        tasks = max(tasks, (ranges.agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0) // (4 * range_bytes))
+
+        counted = ranges.repartition(tasks).mapInArrow(
+            lambda batches: _count_lines(folder, batches), f"{_RANGE_SCHEMA}, lines bigint, header string"
         )
-        in_file = Window.partitionBy("file_name").orderBy("split_start")
-        splits = (
-            lines.groupBy("file_name", "split_start")
-            .agg(
-                F.count("*").alias("lines"),
-                F.min("line_id").alias("first_id"),
-                F.min_by("line", "line_id").alias("first_line"),
-            )
-            .join(self.manifest, "file_name", "left_semi")
-            .select(
-                "file_name",
-                "split_start",
-                (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_id")).alias("id_offset"),
-                _column_places(F.first("first_line").over(in_file)).alias("places"),
-            )
+        in_file = Window.partitionBy("file_name").orderBy("start")
+        numbered = materialize(counted.withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines")))
+        blocks = numbered.repartition(tasks).mapInArrow(
+            lambda batches: _read_lines(folder, batches),
+            "file_name string, header string, lines_before bigint, lines array<string>",
         )
-        placed = lines.join(broadcast_if_small(materialize(splits)), ["file_name", "split_start"])
-        record_no = F.col("line_id") + F.col("id_offset")
-        return _records(placed.where(record_no > 0), record_no)
+        placed = blocks.withColumn("places", _column_places(F.col("header")))
+        record_no = F.col("lines_before") + F.col("line_no")
+        lines = placed.select("file_name", "places", "lines_before", F.posexplode("lines").alias("line_no", "line"))
+        return _records(lines.where(record_no > 0), record_no)
 
     def digests(self) -> DataFrame:
         files = self.manifest.sparkSession.read.format("binaryFile").load(self.folder)
@@ -125,15 +124,58 @@ def _digest_columns(content: Column) -> list[Column]:
     return [F.sha2(content, 256).alias("actual_sha256"), F.octet_length(content).cast("bigint").alias("file_bytes")]
 
 
-def _hash_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _arrived(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
+    """Each row whose `file_name` is a file in the folder, with that file open."""
     for batch in batches:
         system, root = pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        for name in batch["file_name"].to_pylist():
-            found = system.get_file_info(f"{root}/{name}")
-            if "/" not in name and found.is_file:
-                with system.open_input_stream(found.path, compression=None) as stream:
-                    digest = hashlib.file_digest(stream, "sha256").hexdigest()
-                yield pa.record_batch({"file_name": [name], "actual_sha256": [digest], "file_bytes": [found.size]})
+        for row in batch.to_pylist():
+            path = f"{root}/{row['file_name']}"
+            # A file that was cut into ranges has been seen already, so its absence is an error.
+            if "start" in row or ("/" not in row["file_name"] and system.get_file_info(path).is_file):
+                with io.BufferedReader(system.open_input_file(path)) as file:
+                    yield row, file
+
+
+def _hash_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, file in _arrived(folder, batches):
+        digest = hashlib.file_digest(file, "sha256").hexdigest()
+        yield pa.RecordBatch.from_pylist([row | {"actual_sha256": digest, "file_bytes": file.tell()}])
+
+
+def _cut_files(folder: str, range_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, file in _arrived(folder, batches):
+        if size := file.seek(0, io.SEEK_END):
+            bounds = pairwise([*range(0, size, range_bytes), size])
+            yield pa.RecordBatch.from_pylist([row | {"start": start, "stop": stop} for start, stop in bounds])
+
+
+def _lines_between(file: BinaryIO, start: int, stop: int) -> list[bytes]:
+    """The non-empty lines that begin in a range of bytes."""
+    file.seek(max(start - 1, 0))
+    if start:
+        file.readline()
+    data = file.read(max(stop - file.tell(), 0))
+    if data and not data.endswith(b"\n"):
+        data += file.readline()
+    return list(filter(None, (data if start else data.removeprefix(codecs.BOM_UTF8)).splitlines()))
+
+
+def _count_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, file in _arrived(folder, batches):
+        first_lines = (lines[0] for at in range(row["stop"]) if (lines := _lines_between(file, at, at + 1)))
+        header = next(first_lines, b"").decode(errors="replace")
+        count = len(_lines_between(file, row["start"], row["stop"]))
+        yield pa.RecordBatch.from_pylist([row | {"lines": count, "header": header}])
+
+
+def _read_lines(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, file in _arrived(folder, batches):
+        lines = [line.decode(errors="replace") for line in _lines_between(file, row["start"], row["stop"])]
+        if len(lines) != row["lines"]:
+            raise OSError(f"{row['file_name']} changed while it was being read")
+        for skipped in range(0, len(lines), BLOCK_LINES):
+            block = {"lines_before": row["lines_before"] + skipped, "lines": lines[skipped : skipped + BLOCK_LINES]}
+            yield pa.RecordBatch.from_pylist([{"file_name": row["file_name"], "header": row["header"]} | block])
 
 
 def _column_places(header: Column) -> Column:
