@@ -90,3 +90,11 @@ def _same(got: object, wanted: object, tolerance: float) -> bool:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned(result: DataFrame, metric: str) -> int:
+    """Run a plan without shuffles, and total a metric of its file scans, such as `numFiles` or `numOutputRows`."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.metrics().apply(metric).value() for scan in scans if scan.nodeName().startswith("Scan parquet"))

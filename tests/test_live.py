@@ -8,18 +8,21 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import payments as made_up
 from tests.payments import DAY, HOUR, MINUTE, START, TICK, event_payload, label_payload, message, payment
-from tests.support import assert_same_rows, frame, keyed, rows
+from tests.support import assert_same_rows, frame, keyed, rows, scanned
 from txnrisk.models.bundle import load_bundle
-from txnrisk.operators import messages, service_metrics
+from txnrisk.operators import attribution, messages, service_metrics
 from txnrisk.operators.features import feature_table
 from txnrisk.operators.labels import label_rate_columns
+from txnrisk.operators.scoring import score_by_bundle
+from txnrisk.plans.live import audit_parity, explain_alerts
 from txnrisk.schemas import LABEL_SCHEMA, MESSAGE_SCHEMA, NUMERIC_FEATURES, OUTBOX_SCHEMA, PREDICTION_SCHEMA
 from txnrisk.sources import topics
 from txnrisk.sources.tables import AppendTable
-from txnrisk.streaming import feedback, intake, metering, outbox
+from txnrisk.streaming import feedback, intake, lookups, metering, outbox, runner
 from txnrisk.streaming.scoring import Scorer
 from txnrisk.streaming.store import LiveStore
 
@@ -54,7 +57,11 @@ class System:
 
 
 @pytest.fixture
-def new_system(spark, tmp_path_factory):
+def new_system(spark, tmp_path_factory, monkeypatch):
+    # Lookups are merged after every second part, so that short tests read merged and loose state alike.
+    monkeypatch.setattr(lookups, "LOOSE_PARTS", 2)
+    monkeypatch.setattr(lookups, "ID_BUCKETS", 4)
+
     def build(**seeds):
         root = tmp_path_factory.mktemp("live")
         schemas = {"prediction_seed": PREDICTION_SCHEMA, "label_seed": LABEL_SCHEMA, "outbox_seed": OUTBOX_SCHEMA}
@@ -136,6 +143,48 @@ def test_features_equal_brute_force_across_restarts(new_system, either_slicing):
     assert_same_rows(intake.live_feature_table(system.store).read(), live_features(events))
 
 
+def test_an_event_sees_all_that_arrived_before_it_when_batches_overlap(new_system):
+    def event(number, dated, received):
+        paid = payment(number, dated)
+        return paid | message(number, event_payload(paid), START + received)
+
+    earlier = [event(number, number * HOUR, number * HOUR) for number in range(5)]
+    overtaken, overtaking = event(5, 10 * HOUR, 10 * HOUR), event(6, 5 * HOUR, 10 * HOUR + TICK)
+    system = new_system()
+    for batch in ([*earlier, overtaking], [overtaken]):
+        system.send(topics.TRANSACTIONS, batch)
+        intake.start_features(system.events, system.store).awaitTermination()
+    assert_same_rows(intake.live_feature_table(system.store).read(), live_features([*earlier, overtaken, overtaking]))
+
+
+def test_a_backlog_is_cut_at_the_same_times_for_both_topics(spark, new_system):
+    system, paid = new_system(), [payment(number, number * HOUR) for number in range(4)]
+    for number, row in reversed(list(enumerate(paid))):
+        system.send(topics.TRANSACTIONS, [message(number, event_payload(row), row["event_timestamp"])])
+    system.send(topics.LABELS, [message(n, label_payload(f"txn000{n}"), START + (n + 1) * HOUR) for n in range(3)])
+    spark.conf.set(runner.BATCH_ROWS_SETTING, 3)
+    try:
+        feedback.start_label_feedback(system.both, system.store).awaitTermination()
+    finally:
+        spark.conf.unset(runner.BATCH_ROWS_SETTING)
+    counted = feedback.counted_event_table(system.store)
+    assert len(counted.parts()) == 3
+    assert_same_rows(counted.read(), [{"transaction_id": f"txn000{n}", "customer_frauds": n} for n in range(4)])
+
+
+def test_a_lookup_reads_few_files_however_many_parts_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "LOOSE_PARTS", 4)
+    spark.range(-10, 0).write.parquet(f"{tmp_path}/seed")
+    table = AppendTable(spark, f"{tmp_path}/table", "id bigint", f"{tmp_path}/seed")
+    by_digit = lookups.Lookup(table, f"{tmp_path}/lookup", ["id"], F.pmod("id", F.lit(10)))
+    for number in range(25):
+        table.append(f"writer{number % 2}-{number:03d}", lambda: spark.range(10 * number, 10 * number + 10, 1, 1))
+        by_digit.read()
+    assert sorted(keyed(by_digit.read(), "id")) == list(range(-10, 250))
+    assert sorted(keyed(by_digit.read([7]), "id")) == [*range(-3, 240, 10), *range(240, 250)]
+    assert scanned(by_digit.read(spark.range(7, 8)), "numFiles") == 4
+
+
 def test_events_in_time_order_get_their_batch_features(spark, new_system):
     paid = [row | {"is_fraud": None} for row in made_up.awkward_payments(120, seed=2)]
     paid.sort(key=lambda row: (row["event_timestamp"], row["transaction_id"]))
@@ -220,6 +269,8 @@ def test_first_labels_win_and_orphans_wait_for_their_prediction(spark, new_syste
     assert list(keyed(book.held())) == ["txn0003"]
     later = system.store.predictions.read_added().unionByName(frame(spark, [prediction(3)], PREDICTION_SCHEMA), True)
     system.store.predictions.append("later", lambda: later)
+    feedback.start_label_ingestion(system.labels, system.store, system.broker).awaitTermination()
+    assert "txn0003" in keyed(book.ledger())
     ingest(("txn0003", False), ("txn0002", False))
 
     outcomes = {name: (row["is_fraud"], row["is_new"]) for name, row in keyed(book.ledger()).items()}
@@ -313,7 +364,52 @@ def test_scoring_degrades_while_the_history_is_corrupt_and_then_recovers(new_sys
         *([row for row in loop_outcome(it) if row["transaction_id"] not in outage] for it in (stricken, steady))
     )
     queued = keyed(outbox.outbox_state(stricken.store), "message_key")
-    assert len({row["outbox_id"] for row in queued.values() if row["published_at"] is None}) == 90
+    assert {row["outbox_id"] for row in queued.values() if row["published_at"] is None} == set(range(1, 91))
+    assert not list(Path(stricken.broker.root, "_drafts").iterdir())
+
+
+def test_a_storage_error_outside_the_history_fails_the_batch_instead_of_degrading_it(new_system, bundle, monkeypatch):
+    def lose_shared_folder(*_):
+        raise OSError("simulated loss of the shared folder")
+
+    system = new_system()
+    system.send(topics.TRANSACTIONS, late_and_early_events(5, seed=7))
+    monkeypatch.setattr("txnrisk.streaming.scoring.gather_marks", lose_shared_folder)
+    with pytest.raises(StreamingQueryException, match="simulated loss"):
+        Scorer(system.store, system.broker, bundle).start(system.events).awaitTermination()
+    assert loop_outcome(system) == []
+
+
+def test_stored_features_explain_alerts_and_show_where_a_rebuild_differs(spark, new_system, bundle, workspace):
+    events, system = late_and_early_events(80, seed=8), new_system()
+    system.send(topics.TRANSACTIONS, with_noise(events))
+    Scorer(system.store, system.broker, bundle).start(system.events).awaitTermination()
+    served = system.store.predictions.read_added()
+    assert_same_rows(served, live_features(events))
+
+    live, explained = keyed(served), rows(explain_alerts(served, bundle, workspace))
+    assert explained
+    assert_same_rows(explained, rows(attribution.explain_alerts(served, bundle).drop("input_value")))
+    for row in explained:
+        feature, _, category = row["input_name"].partition("=")
+        value = live[row["transaction_id"]][feature]
+        assert row["feature_value"] == (value == category if category else value)
+
+    def differ(first, second):
+        return abs(first - second) > 1e-6 + 1e-9 * max(abs(first), abs(second))
+
+    unlabeled = frame(spark, [event | {"is_fraud": None} for event in events], made_up.SCHEMA)
+    expected = [
+        {
+            "transaction_id": key,
+            "differing_features": [name for name in NUMERIC_FEATURES if differ(row[name], live[key][name])],
+            "offline_probability": row["fraud_probability"],
+            "decision_changed": row["decision"] != live[key]["decision"],
+        }
+        for key, row in keyed(score_by_bundle(feature_table(unlabeled), bundle)).items()
+    ]
+    assert 0 < sum(bool(row["differing_features"]) for row in expected) < 80
+    assert_same_rows(audit_parity(served, bundle, workspace), expected)
 
 
 def test_a_batch_without_a_single_good_event_stores_nothing(new_system, bundle):

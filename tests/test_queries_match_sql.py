@@ -25,7 +25,7 @@ from txnrisk.queries import (
     training,
     training_sql,
 )
-from txnrisk.sources.topics import BATCH_ROWS_SETTING
+from txnrisk.streaming.runner import BATCH_ROWS_SETTING
 
 CASES = [
     (ingestion.raw_csv_scan, ingestion_sql.RAW_RECORDS),

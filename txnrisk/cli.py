@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.errors import RiskError, SettingsError
 from txnrisk.models.bundle import Bundle, list_bundles, load_bundle
 from txnrisk.operators import ledger, messages, performance, profiling
-from txnrisk.plans import benchmark, features, ingestion, monitoring, scoring, selection
+from txnrisk.plans import benchmark, features, ingestion, live, monitoring, retraining, scoring, selection, training
 from txnrisk.plans.workspace import Workspace
 from txnrisk.runtime import session_builder, spread
 from txnrisk.schemas import MANIFEST_SCHEMA
@@ -37,7 +37,6 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "files-in-table": {"action": "store_true", "help": "--files is a Parquet table of file_name and file_text"},
     "manifest": {"required": True, "help": "the sender's list of files, as Parquet or a headered .csv"},
     "strict": {"action": "store_true", "help": "stop if a delivery check fails"},
-    "sample-cap": {"type": int, "help": "keep all frauds but only this many rows in total"},
     "transactions": {"help": "transaction table (default: the workspace's)"},
     "features": {"help": "feature table (default: the workspace's)"},
     "bundles": {"help": "bundle registry, one version of it, or a bundle table (default: the workspace's)"},
@@ -113,7 +112,7 @@ class Run:
             return self.broker().subscribe(*names)
         if not all(tables.values()):
             raise SettingsError("--events and --labels can only be replayed together")
-        return topics.replay(self.spark, tables, self.workspace.replay(self.options.command))
+        return topics.replay(self.spark, tables)
 
     def scorer(self) -> Scorer:
         return Scorer(self.store(), self.broker(), self.bundle(), self.settings, self.options.history)
@@ -146,10 +145,10 @@ def _validate(run: Run) -> Any:
     return records(ingestion.validate_delivery(run.delivery(), run.workspace, run.settings, strict=True))
 
 
-@_command("process", *_DELIVERY, "sample-cap")
+@_command("process", *_DELIVERY)
 def _process(run: Run) -> Any:
     """Turn raw files into the pseudonymized transaction table."""
-    table = ingestion.process_delivery(run.delivery(), run.workspace, run.settings, run.options.sample_cap)
+    table = ingestion.process_delivery(run.delivery(), run.workspace, run.settings)
     return _written(run.workspace.transactions, table)
 
 
@@ -181,6 +180,19 @@ def _bootstrap(run: Run) -> Any:
     return records(scored.groupBy("model_version", "decision").count())
 
 
+@_command("challenge", "features", "bundles")
+def _challenge(run: Run) -> Any:
+    """Train challengers to the current bundle, and request approval for the best."""
+    return records(retraining.challenge(run.table("features"), run.bundle(), run.workspace, run.settings))
+
+
+@_command("export-trees", "features")
+def _export_trees(run: Run) -> Any:
+    """Fit two boosters, and publish their nodes as a table."""
+    nodes = training.export_trees(run.table("features"), run.workspace, run.settings)
+    return _written(run.workspace.model("boosted_trees"), nodes)
+
+
 @_command("score", "features", "bundles")
 def _score(run: Run) -> Any:
     """Score a feature table with the current bundle."""
@@ -280,6 +292,20 @@ def _stream_loop(run: Run) -> Any:
     return _awaited(run.scorer().start_loop(run.messages(topics.TRANSACTIONS, topics.LABELS), run.options.every))
 
 
+@_command("explain-alerts", "bundles", *_STORE)
+def _explain_alerts(run: Run) -> Any:
+    """Explain the stream's alerts from the features stored with them."""
+    explained = live.explain_alerts(run.store().predictions.read_added(), run.bundle(), run.workspace)
+    return _written(run.workspace.alert_explanations, explained)
+
+
+@_command("parity", "bundles", *_STORE)
+def _parity(run: Run) -> Any:
+    """Compare the stream's features and decisions with an offline rebuild."""
+    audit = live.audit_parity(run.store().predictions.read_added(), run.bundle(), run.workspace)
+    return _written(run.workspace.report("feature_parity"), audit)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("txnrisk", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

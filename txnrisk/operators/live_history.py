@@ -7,6 +7,7 @@ from its future, and nothing that was decided is ever revised.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add, or_
 
@@ -18,7 +19,7 @@ from txnrisk.functions.numeric import join_dollars, split_dollars
 from txnrisk.operators.bitemporal import ARRIVED, DETAILS, TIMELINE, WEIGHTS, look_back, summary_mark
 from txnrisk.operators.history import COUNT_SPANS, LONGEST_SPAN, SPANS, SPEND_SPANS
 from txnrisk.operators.ordered import max_before, min_before, plan_slices, with_running
-from txnrisk.runtime import is_small, materialize, union_all
+from txnrisk.runtime import materialize, union_all
 from txnrisk.schemas import ENTITIES
 
 # The columns of earlier events that are needed to give later ones their history.
@@ -26,6 +27,10 @@ PAST_EVENT_SCHEMA = """
     customer_id string, merchant_id string, event_timestamp timestamp, amount double,
     merchant_latitude double, merchant_longitude double, message_id bigint, received_at timestamp
 """
+PAST_EVENT_COLUMNS = tuple(column.split()[0] for column in PAST_EVENT_SCHEMA.split(","))
+
+# Gives at least the stored events dated between two times, in microseconds.
+Past = Callable[[int, int], DataFrame]
 
 # Question 0 is about everything up to the event; the others about what lies beyond each span.
 _AGES = [0, *(length + 1 for length in SPANS.values())]
@@ -33,27 +38,27 @@ _QUESTION = {span: index for index, span in enumerate(SPANS, start=1)}
 _VISITS = "visits"
 
 
-def gather_marks(arrivals: DataFrame, past: DataFrame | None) -> DataFrame:
+def gather_marks(arrivals: DataFrame, past: Past | None, few_arrivals: bool) -> DataFrame:
     """Lay out new events, and all they need of `past` ones, on customer and merchant timelines.
 
-    This is the only step that reads `past`, and it reads only the last 30 days.
+    This is the only step that reads `past`, and it asks only for the last 30 days.
     """
     new = recent = _as_marks(arrivals)
     marks = [_questions(new)]
-    first, last = (None, None) if past is None else new.agg(F.min("micros"), F.max("micros")).first()
+    extremes = F.min("micros"), F.max("micros"), F.min("arrived")
+    first, last, first_arrival = [None] * 3 if past is None else new.agg(*extremes).first()
     if first is not None:
-        few_arrivals = is_small(arrivals)
 
         def recalled(entity: str, span: int) -> DataFrame:
             dated = F.col("event_timestamp").between(*(F.timestamp_micros(F.lit(at)) for at in (first - span, last)))
-            rows = past.where(dated)
+            rows = past(first - span, last).where(dated)
             # A large batch touches most entities anyway, and a shuffle by id would gather the busy ones.
             if few_arrivals:
                 rows = rows.join(F.broadcast(new.select(f"{entity}_id")), f"{entity}_id", "left_semi")
             return _as_marks(rows)
 
         for entity in ENTITIES:
-            marks += _condensed(recalled(entity, LONGEST_SPAN), entity, first, last)
+            marks += _condensed(recalled(entity, LONGEST_SPAN), entity, first, last, first_arrival)
         recent = new.unionByName(recalled("customer", HOUR))
     return materialize(union_all([*marks, _visit_marks(recent)]))
 
@@ -107,15 +112,20 @@ def _asked(entity: str) -> list[int]:
     return [0, *(_QUESTION[span] for span in COUNT_SPANS[entity])]
 
 
-def _condensed(past: DataFrame, entity: str, first: int, last: int) -> list[DataFrame]:
-    """An entity's past marks, merged over each stretch of time in which no span of a new event begins or ends."""
+def _condensed(past: DataFrame, entity: str, first: int, last: int, first_arrival: int) -> list[DataFrame]:
+    """An entity's past marks, merged over each stretch of time in which no span of a new event begins or ends.
+
+    Batches may overlap in arrival time. A stored mark that did not precede all new events counts for only some of them,
+    and so stays single too.
+    """
     marks = past.withColumns({"kind": F.lit(entity), "entity_id": F.col(f"{entity}_id"), "asks": F.lit(0)})
     micros, ages = F.col("micros"), [_AGES[number] for number in _asked(entity)]
     near_an_edge = reduce(or_, (micros.between(first - age, last - age) for age in ages))
+    stays_single = near_an_edge | (F.col("arrived") >= first_arrival)
     stretch = reduce(add, ((micros < first - age).cast("int") for age in ages))
-    merged = marks.where(~near_an_edge).groupBy(*TIMELINE, "asks", stretch).agg(*summary_mark())
+    merged = marks.where(~stays_single).groupBy(*TIMELINE, "asks", stretch).agg(*summary_mark())
     return [
-        marks.where(near_an_edge).select(*TIMELINE, "asks", *DETAILS, *WEIGHTS),
+        marks.where(stays_single).select(*TIMELINE, "asks", *DETAILS, *WEIGHTS),
         merged.select(*TIMELINE, "asks", "latest.*", *WEIGHTS),
     ]
 

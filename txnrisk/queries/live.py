@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import messages, service_metrics
 from txnrisk.operators.labels import label_rate_columns
+from txnrisk.plans.live import audit_parity, explain_alerts
 from txnrisk.queries.inputs import deployed_bundle, new_workspace, table_path, transactions
-from txnrisk.runtime import new_work_folder, spread
+from txnrisk.runtime import spread
 from txnrisk.schemas import NUMERIC_FEATURES
 from txnrisk.settings import utc
 from txnrisk.sources.topics import LABELS, TRANSACTIONS, FolderBroker, replay
@@ -21,7 +22,7 @@ _MESSAGE_TABLES = {TRANSACTIONS: "transaction_messages", LABELS: "label_messages
 
 def _replayed(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     tables = {topic: table_path(data_dir, _MESSAGE_TABLES[topic]) for topic in topics}
-    return replay(spark, tables, new_work_folder(spark, "replay"))
+    return replay(spark, tables)
 
 
 def new_live_system(spark: SparkSession, data_dir: str, **seed_tables: str) -> tuple[LiveStore, FolderBroker]:
@@ -95,12 +96,22 @@ def stream_label_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.counted_event_table(store).read().select("transaction_id", *label_rate_columns())
 
 
-def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: score each event that `prediction_ledger` lacks, and store its prediction and outgoing message."""
+def _scored(spark: SparkSession, data_dir: str) -> LiveStore:
     store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger")
     scorer = Scorer(store, broker, deployed_bundle(spark, data_dir))
     scorer.start(_replayed(spark, data_dir, TRANSACTIONS)).awaitTermination()
-    return new_predictions(store)
+    return store
+
+
+def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: score each event that `prediction_ledger` lacks, and store its prediction and outgoing message."""
+    return new_predictions(_scored(spark, data_dir))
+
+
+def feature_parity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: which features and decisions of the stream differ from an offline rebuild of the same events."""
+    served = _scored(spark, data_dir).predictions.read_added()
+    return audit_parity(served, deployed_bundle(spark, data_dir), new_workspace(spark, "parity"))
 
 
 def _ingested_labels(spark: SparkSession, data_dir: str) -> feedback.LabelBook:
@@ -119,11 +130,22 @@ def confirmed_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested_labels(spark, data_dir).counts()
 
 
-def live_scoring_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: scoring, label feedback and delivery together; each new prediction with its rates and final label."""
+def _looped(spark: SparkSession, data_dir: str) -> LiveStore:
     store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
     scorer = Scorer(store, broker, deployed_bundle(spark, data_dir))
     scorer.start_loop(_replayed(spark, data_dir, TRANSACTIONS, LABELS)).awaitTermination()
+    return store
+
+
+def explain_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: the ten largest contributions to each alert of the scoring loop, from the features stored with it."""
+    served = _looped(spark, data_dir).predictions.read_added()
+    return explain_alerts(served, deployed_bundle(spark, data_dir), new_workspace(spark, "explanations"))
+
+
+def live_scoring_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: scoring, label feedback and delivery together; each new prediction with its rates and final label."""
+    store = _looped(spark, data_dir)
     outcomes = store.labels.read_added().select("transaction_id", "is_fraud")
     predictions = new_predictions(store, "customer_confirmed_fraud_rate", "merchant_confirmed_fraud_rate")
     return predictions.join(outcomes, "transaction_id", "left")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -53,6 +55,17 @@ class Files:
         system.deleteOnExit(location)
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new, uniquely named folder that is removed again after use."""
+        path = f"{parent.rstrip('/')}/txnrisk-scratch-{uuid.uuid4().hex}"
+        self.make_folder(path)
+        try:
+            yield path
+        finally:
+            system, location = self._locate(path)
+            system.delete(location, True)
+
     def reveal(self, draft: str, target: str) -> None:
         """Give a finished draft its final name in one step. An existing target is never replaced."""
         system, location = self._locate(target)
@@ -60,10 +73,6 @@ class Files:
         if system.exists(location) or not system.rename(self._path(draft), location):
             raise OSError(f"cannot publish {draft} as {target}")
 
-    def set_modified(self, path: str, millis: int) -> None:
-        system, location = self._locate(path)
-        system.setTimes(location, millis, -1)
-
     def write_text(self, path: str, text: str) -> None:
         system, location = self._locate(path)
         stream = system.create(location)

@@ -41,7 +41,9 @@ def add_version(spark: SparkSession, path: str, write: Callable[[str], None]) ->
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder, or the newest version of a table this library wrote."""
-    return spark.read.parquet(current_version(spark, path))
+    folder = current_version(spark, path)
+    # The folders inside a version only arrange its files, and are no columns.
+    return spark.read.parquet(folder, recursiveFileLookup=folder != path)
 
 
 def stream_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -87,6 +89,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, for long-running jobs: the files are removed after use."""
+    spark = rows.sparkSession
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        write_parquet(rows, folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records, such as fitted settings, as a DataFrame that lives in the query plan."""
     rows = spark.range(0, 1, 1, 1).select(F.inline(constant(list(records), f"array<struct<{schema}>>")))
@@ -130,10 +141,14 @@ class AppendTable:
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
         return self._scan([self._folder(part) for part in parts])
 
+    def stream_added(self) -> DataFrame:
+        """All present and future parts, as a stream."""
+        self._files.make_folder(self.path)
+        return stream_table(self.spark, self.path, self.schema)
+
     def stream(self) -> DataFrame:
         """The seed and all present and future parts, as a stream."""
-        self._files.make_folder(self.path)
-        rows = stream_table(self.spark, self.path, self.schema)
+        rows = self.stream_added()
         for seed in self._seeds:
             rows = rows.unionByName(stream_table(self.spark, seed, self.schema))
         return rows
@@ -141,9 +156,9 @@ class AppendTable:
     def append(self, part: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store what `build` returns, unless the part exists. Returns the part as stored."""
         if not self._files.exists(self._folder(part)):
-            columns = [F.col(field.name).cast(field.dataType) for field in self._scan([]).schema]
+            columns = (f"CAST({it.name} AS {it.dataType.simpleString()}) AS {it.name}" for it in self._scan([]).schema)
             draft = draft_path(self.path)
-            write_parquet(build().select(*columns), draft)
+            write_parquet(build().selectExpr(*columns), draft)
             self._files.reveal(draft, self._folder(part))
         return self.read_parts([part])
 

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
-import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.runtime import union_all
 from txnrisk.schemas import MESSAGE_SCHEMA
-from txnrisk.sources.files import Files, draft_path
+from txnrisk.sources.files import Files
 from txnrisk.sources.tables import small_table, stream_table, write_parquet
 
 # The topic names that producers and consumers agree on.
@@ -24,44 +21,15 @@ ALERTS = "fraud_alerts.v1"
 LABELS = "fraud_labels.v1"
 DEAD_LETTERS = "dead_letter_transactions.v1"
 
-BATCH_ROWS_SETTING = "spark.txnrisk.batchRows"
-DEFAULT_BATCH_ROWS = 100_000_000
-
 _TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, topic string"
 _OFFSET_BITS = 48
 
 
-def batch_rows(spark: SparkSession) -> int:
-    """About the most messages that one micro-batch should take from a backlog."""
-    return int(spark.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
-
-
-def replay(spark: SparkSession, tables: Mapping[str, str], folder: str) -> DataFrame:
-    """Message tables, by topic, as one stream whose micro-batches follow arrival order.
-
-    Tables promise no row order. So unless they fit in one batch, they are sorted once into
-    `folder`, where a resumed job finds them again.
-    """
-    files = Files(spark)
-    files_per_batch = spark.sparkContext.defaultParallelism
-    if not files.exists(folder):
-        messages = _with_topics(tables, spark.read.schema(MESSAGE_SCHEMA).parquet)
-        batches = math.ceil(messages.count() / batch_rows(spark))
-        if batches <= 1:
-            return _with_topics(tables, partial(stream_table, spark, schema=MESSAGE_SCHEMA))
-        # A label counts for the events received at the same instant, so it must not fall behind them.
-        order = ("received_at", F.col("topic") != LABELS, "message_id")
-        draft = draft_path(posixpath.dirname(folder))
-        write_parquet(messages.repartitionByRange(batches * files_per_batch, *order), draft)
-        # The file source takes files in the order of their modification times.
-        for number, name in enumerate(sorted(files.names(draft, "part-*"), key=lambda name: (len(name), name))):
-            files.set_modified(f"{draft}/{name}", millis=1000 * (number + 1))
-        files.reveal(draft, folder)
-    return spark.readStream.schema(_TOPIC_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-
-
-def _with_topics(paths: Mapping[str, str], read: Callable[[str], DataFrame]) -> DataFrame:
-    return union_all(read(path).withColumn("topic", F.lit(topic)) for topic, path in paths.items())
+def replay(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
+    """Message tables, by topic, as one stream, just as a broker would give it."""
+    return union_all(
+        stream_table(spark, path, MESSAGE_SCHEMA).withColumn("topic", F.lit(topic)) for topic, path in tables.items()
+    )
 
 
 def outgoing(
@@ -96,16 +64,16 @@ class FolderBroker:
         folders = {topic: f"{self.root}/topic={topic}" for topic in topics}
         for folder in folders.values():
             Files(self.spark).make_folder(folder)
-        return _with_topics(folders, partial(stream_table, self.spark, schema=MESSAGE_SCHEMA))
+        return replay(self.spark, folders)
 
     def publish(self, messages: DataFrame, part: str) -> None:
         files = Files(self.spark)
-        draft = files.make_scratch_folder(f"{self.root}/_drafts")
-        write_parquet(messages, draft, partition_by=["topic"])
-        for folder in files.names(draft, "topic=*"):
-            target = f"{self.root}/{folder}/part={part}"
-            if not files.exists(target):
-                files.reveal(f"{draft}/{folder}", target)
+        with files.temporary_folder(f"{self.root}/_drafts") as draft:
+            write_parquet(messages, draft, partition_by=["topic"])
+            for folder in files.names(draft, "topic=*"):
+                target = f"{self.root}/{folder}/part={part}"
+                if not files.exists(target):
+                    files.reveal(f"{draft}/{folder}", target)
 
     def published(self) -> DataFrame:
         """Every message published so far, with its `topic`."""
@@ -122,11 +90,11 @@ class KafkaBroker:
     servers: str
 
     def subscribe(self, *topics: str) -> DataFrame:
+        # No limit on offsets: it would cut each partition at another time. Live jobs cut a backlog by arrival instead.
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": batch_rows(self.spark),
             "minPartitions": self.spark.sparkContext.defaultParallelism,
         }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())

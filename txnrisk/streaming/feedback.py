@@ -9,48 +9,56 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.operators.labels import known_from, label_weights, with_known_labels
 from txnrisk.operators.messages import valid_labels
 from txnrisk.operators.ordered import first_per_key
-from txnrisk.runtime import materialize
-from txnrisk.schemas import ARRIVAL, ENTITIES
+from txnrisk.runtime import is_small, materialize
+from txnrisk.schemas import ARRIVAL, ENTITIES, LABEL_SCHEMA
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources import topics
-from txnrisk.sources.tables import AppendTable
+from txnrisk.sources.tables import AppendTable, current_version, replace_table, small_table
 from txnrisk.streaming import intake
-from txnrisk.streaming.runner import absent_from, matching, start
-from txnrisk.streaming.store import LiveStore
+from txnrisk.streaming.lookups import day_of, days_between, id_bucket
+from txnrisk.streaming.runner import Batch, absent_from, matching, start
+from txnrisk.streaming.store import ARRIVAL_SCHEMA, PARTIES, LiveStore
 
-_PARTIES = ("transaction_id", "customer_id", "merchant_id")
+_HELD_SCHEMA = f"{LABEL_SCHEMA}, {ARRIVAL_SCHEMA}"
+_END_OF_TIME = 2**63 - 1
 
 
 class LabelBook:
     """Keeps a store's label ledger against a table of known `transactions`.
 
     The first label of a transaction wins. One whose transaction is not known is held, and tried
-    again with every later batch.
+    again with every later batch. Each batch stores anew the labels that are still held.
     """
 
     def __init__(self, store: LiveStore, transactions: AppendTable) -> None:
         self._store = store
         self._transactions = transactions
+        self._held_path = f"{store.root}/held_labels"
+        self._labeled = store.lookup(store.labels, "by_id", ["transaction_id"], id_bucket("transaction_id"))
+        placed = ["customer_id", "merchant_id", "is_fraud", "known_at", "known_after"]
+        self._by_day = store.lookup(store.labels, "by_day", placed, day_of("known_at"))
+        counted = ["entity", "entity_id", "labels", "frauds"]
+        self._totals = store.lookup(store.label_counts, "by_id", counted, id_bucket("entity_id"), _per_entity)
 
     def match(self, decoded: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
         """The first labels, held or new, that the ledger lacks; those still without a transaction have no customer."""
-        store = self._store
-        offered = store.held_labels.read().withColumn("is_new", F.lit(False))
-        offered = offered.unionByName(valid_labels(decoded).withColumn("is_new", F.lit(True)))
+        offered = valid_labels(decoded).withColumn("is_new", F.lit(True))
+        offered = offered.unionByName(self.held().withColumn("is_new", F.lit(False)))
         firsts = materialize(first_per_key(offered, ["transaction_id"], ["is_new", *ARRIVAL]))
+        are_few = is_small(firsts)
 
-        known = matching(self._transactions.read(), firsts, ["transaction_id"]).select(*_PARTIES, *ARRIVAL)
+        known = matching(self._store.parties(self._transactions).read(firsts), firsts, ["transaction_id"], are_few)
         if arrivals is not None:
             known = known.unionByName(arrivals.select(*known.columns))
         known = known.withColumnsRenamed({"received_at": "paid_at", "message_id": "payment_id"})
         known_at, known_after = known_from(F.col("received_at"), F.col("paid_at"), F.col("payment_id"))
         return materialize(
-            absent_from(store.labels.read(), firsts, ["transaction_id"])
+            absent_from(self._labeled.read(firsts), firsts, ["transaction_id"], are_few)
             .join(known, "transaction_id", "left")
             .withColumns({"known_at": known_at, "known_after": known_after})
         )
 
-    def with_counts(self, arrivals: DataFrame, matched: DataFrame) -> DataFrame:
+    def with_counts(self, arrivals: DataFrame, matched: DataFrame, batch: Batch) -> DataFrame:
         """Add to new events the label counts of their customer and merchant at their own arrival.
 
         Call this before `record`, while the stored counts do not include `matched` yet.
@@ -62,16 +70,16 @@ class LabelBook:
 
         # If the label topic ran ahead, some stored labels came after these events. They are taken
         # out of the opening counts and put back at their own place.
-        first_arrival = arrivals.agg(F.min(F.unix_micros("received_at"))).first()[0]
-        since = F.timestamp_micros(F.lit(first_arrival).cast("bigint"))
-        ahead = placed(self._store.labels.read_added().where(F.col("known_at") >= since))
+        recent = self._by_day.read(days_between(batch.first, _END_OF_TIME))
+        ahead = placed(recent.where(F.col("known_at") >= F.timestamp_micros(F.lit(batch.first))))
         in_place = ahead.unionByName(placed(_with_transaction(matched)))
 
         def timeline(entity: str) -> DataFrame:
             key = f"{entity}_id"
-            stored = self._count_changes().where(F.col("entity") == entity).withColumnRenamed("entity_id", key)
+            changes = self._count_changes(arrivals.select(F.col(key).alias("entity_id")))
+            stored = changes.where(F.col("entity") == entity).withColumnRenamed("entity_id", key)
             opening = (
-                matching(stored.drop("entity"), arrivals, [key])
+                batch.matching(stored.drop("entity"), arrivals, [key])
                 .unionByName(ahead.select(key, (-F.col("labels")).alias("labels"), (-F.col("frauds")).alias("frauds")))
                 .groupBy(key)
                 .agg(*_summed_counts())
@@ -84,7 +92,7 @@ class LabelBook:
         """Add the labels that found their transaction to the ledger and the counts, and hold the rest."""
         added = self._store.labels.append(part, lambda: _with_transaction(matched))
         self._store.label_counts.append(part, lambda: _counts_per_entity(added))
-        self._store.held_labels.append(part, lambda: matched.where(F.col("is_new") & F.col("customer_id").isNull()))
+        replace_table(matched.where(F.col("customer_id").isNull()).select(*self.held().columns), self._held_path)
 
     def ledger(self) -> DataFrame:
         """Every stored label with its customer and merchant; `is_new` unless it came with the seed."""
@@ -94,22 +102,25 @@ class LabelBook:
 
     def held(self) -> DataFrame:
         """The labels that are still waiting for their transaction."""
-        return self._store.held_labels.read().join(self._store.labels.read_added(), "transaction_id", "left_anti")
+        spark = self._store.spark
+        if (folder := current_version(spark, self._held_path)) == self._held_path:
+            return small_table(spark, [], _HELD_SCHEMA)
+        return spark.read.schema(_HELD_SCHEMA).parquet(folder)
 
     def counts(self) -> DataFrame:
         """The `labels` and `frauds` of each `entity` and `entity_id`."""
-        return self._count_changes().groupBy("entity", "entity_id").agg(*_summed_counts())
+        return _per_entity(self._count_changes())
 
     def _seeded_labels(self) -> DataFrame:
         seed = self._store.labels.read_seed().drop("customer_id", "merchant_id")
-        return seed.join(self._transactions.read().select(*_PARTIES), "transaction_id", "left")
+        return seed.join(self._transactions.read().select(*PARTIES), "transaction_id", "left")
 
-    def _count_changes(self) -> DataFrame:
+    def _count_changes(self, concerning: DataFrame | None = None) -> DataFrame:
         if self._store.labels.has_seed():
             self._store.label_counts.append(
                 "seed", lambda: _counts_per_entity(_with_transaction(self._seeded_labels()))
             )
-        return self._store.label_counts.read()
+        return self._totals.read(concerning)
 
 
 def _with_transaction(labels: DataFrame) -> DataFrame:
@@ -120,12 +131,15 @@ def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("labels", "frauds")]
 
 
+def _per_entity(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("entity", "entity_id").agg(*_summed_counts())
+
+
 def _counts_per_entity(labels: DataFrame) -> DataFrame:
     return (
         labels.select(*(F.col(f"{entity}_id").alias(entity) for entity in ENTITIES), *label_weights())
         .unpivot(["labels", "frauds"], list(ENTITIES), "entity", "entity_id")
-        .groupBy("entity", "entity_id")
-        .agg(*_summed_counts())
+        .transform(_per_entity)
     )
 
 
@@ -135,12 +149,14 @@ def start_label_ingestion(
     """Merge arriving labels into the store's label ledger; invalid ones become dead letters."""
     book = LabelBook(store, store.predictions)
 
-    def handle(batch: DataFrame, part: str) -> None:
+    def handle(batch: Batch) -> None:
         decoded = intake.read_labels(batch)
-        intake.record_dead_letters(store, broker, {topics.LABELS: decoded}, part)
-        book.record(book.match(decoded), part)
+        intake.record_dead_letters(store, broker, {topics.LABELS: decoded}, batch)
+        book.record(book.match(decoded), batch.part)
 
-    return start(labels, handle, store.checkpoint("label_ingestion"), interval)
+    # New predictions add no rows here, but start a batch, in which held labels are tried again.
+    woken = labels.unionByName(store.predictions.stream_added().where("false").select(*ARRIVAL), allowMissingColumns=True)
+    return start(woken, handle, store.checkpoint("label_ingestion"), interval)
 
 
 def counted_event_table(store: LiveStore) -> AppendTable:
@@ -155,11 +171,11 @@ def start_label_feedback(
     table = counted_event_table(store)
     book = LabelBook(store, table)
 
-    def handle(batch: DataFrame, part: str) -> None:
+    def handle(batch: Batch) -> None:
         decoded = intake.read_both(batch, settings)
-        arrivals = intake.new_events(decoded[topics.TRANSACTIONS], table)
+        arrivals = intake.new_events(store, table, decoded[topics.TRANSACTIONS], batch)
         matched = book.match(decoded[topics.LABELS], arrivals)
-        table.append(part, lambda: book.with_counts(arrivals, matched))
-        book.record(matched, part)
+        table.append(batch.part, lambda: book.with_counts(arrivals, matched, batch))
+        book.record(matched, batch.part)
 
     return start(both_topics, handle, store.checkpoint("label_feedback"), interval)

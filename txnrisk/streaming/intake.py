@@ -1,12 +1,14 @@
 """The first stages of the live path, each usable as a job of its own.
 
 Like all live jobs they take a stream from `Broker.subscribe` or `replay` and return the started query.
-Results do not depend on where the stream is cut, as long as micro-batches follow arrival order;
-within a batch, order does not matter.
+Whatever is waiting is handled in arrival order, so results do not depend on how a backlog is cut. A message that only
+turns up after later ones were handled still sees all that arrived before it, but nothing stored is revised for it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,59 +16,76 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.operators import messages
 from txnrisk.operators.features import with_features
 from txnrisk.operators.history import no_labels
-from txnrisk.operators.live_history import gather_marks, with_live_history
+from txnrisk.operators.live_history import PAST_EVENT_COLUMNS, Past, gather_marks, with_live_history
 from txnrisk.runtime import materialize, side_by_side, spread, union_all
-from txnrisk.schemas import ARRIVAL, NUMERIC_FEATURES, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from txnrisk.schemas import ARRIVAL, TRANSACTION_SCHEMA
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources import topics
 from txnrisk.sources.tables import AppendTable
-from txnrisk.streaming.runner import absent_from, appending, matching, start
-from txnrisk.streaming.store import ARRIVAL_SCHEMA, LiveStore
+from txnrisk.streaming.lookups import Lookup, day_of, days_between
+from txnrisk.streaming.runner import Batch, appending, start
+from txnrisk.streaming.store import ARRIVAL_SCHEMA, DERIVED_FEATURE_SCHEMA, LiveStore
 
 EVENT_SCHEMA = f"{TRANSACTION_SCHEMA}, {ARRIVAL_SCHEMA}"
 
 
-def _of_topic(batch: DataFrame, topic: str) -> DataFrame:
-    return spread(batch.where(F.col("topic") == topic).drop("topic"))
+def _of_topic(batch: Batch, topic: str) -> DataFrame:
+    return spread(batch.rows.where(F.col("topic") == topic).drop("topic"))
 
 
 def _without_accepted_payloads(decoded: DataFrame) -> DataFrame:
     return materialize(decoded.withColumn("payload", F.when(messages.is_rejected(decoded), F.col("payload"))))
 
 
-def read_events(batch: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def read_events(batch: Batch, settings: Settings = DEFAULTS) -> DataFrame:
     """A batch's transaction messages, decoded once for all later steps."""
     events = _of_topic(batch, topics.TRANSACTIONS)
     return _without_accepted_payloads(messages.decode_events(events, settings.timeliness))
 
 
-def read_labels(batch: DataFrame) -> DataFrame:
+def read_labels(batch: Batch) -> DataFrame:
     """A batch's label messages, decoded once for all later steps."""
     return _without_accepted_payloads(messages.decode_labels(_of_topic(batch, topics.LABELS)))
 
 
-def read_both(batch: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+def read_both(batch: Batch, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
     """A batch's events and labels, decoded by topic."""
-    events, labels = side_by_side(batch.sparkSession, lambda: read_events(batch, settings), lambda: read_labels(batch))
+    spark = batch.rows.sparkSession
+    events, labels = side_by_side(spark, lambda: read_events(batch, settings), lambda: read_labels(batch))
     return {topics.TRANSACTIONS: events, topics.LABELS: labels}
 
 
-def new_events(decoded: DataFrame, known: AppendTable) -> DataFrame:
+def new_events(store: LiveStore, known: AppendTable, decoded: DataFrame, batch: Batch) -> DataFrame:
     """The transactions of a decoded batch that `known` does not hold yet, each once."""
     firsts = messages.first_events(decoded)
     if not known.is_blank():
-        firsts = firsts.join(matching(known.read(), decoded, ["transaction_id"]), "transaction_id", "left_anti")
+        repeats = batch.matching(store.parties(known).read(decoded), decoded, ["transaction_id"])
+        firsts = firsts.join(repeats, "transaction_id", "left_anti")
     return materialize(firsts)
 
 
-def record_dead_letters(store: LiveStore, broker: topics.Broker, decoded: dict[str, DataFrame], part: str) -> None:
+def past_of(by_day: Lookup) -> Past | None:
+    """Stored events by day, in the form that `gather_marks` reads; None while there are none."""
+    return None if by_day.table.is_blank() else lambda first, last: by_day.read(days_between(first, last))
+
+
+def record_dead_letters(store: LiveStore, broker: topics.Broker, decoded: dict[str, DataFrame], batch: Batch) -> None:
     """Store and publish the rejected messages of a batch, decoded by topic. A redelivery adds nothing."""
 
     def unseen() -> DataFrame:
         letters = union_all(messages.dead_letters(rows, topic) for topic, rows in decoded.items())
-        return absent_from(store.dead_letters.read(), materialize(letters), ["source_topic", *ARRIVAL])
+        return _unrecorded(store, store.dead_letters, letters, ["source_topic", *ARRIVAL], batch)
+
+    broker.publish(messages.dead_letter_messages(store.dead_letters.append(batch.part, unseen)), batch.part)
+
 
-    broker.publish(messages.dead_letter_messages(store.dead_letters.append(part, unseen)), part)
+def _unrecorded(store: LiveStore, table: AppendTable, rows: DataFrame, keys: Sequence[str], batch: Batch) -> DataFrame:
+    """The messages that a table lacks. A redelivery keeps its `received_at`, so only the batch's own period is read."""
+    if table.is_blank():
+        return rows
+    stored = store.lookup(table, "by_day", keys, day_of("received_at")).read(days_between(batch.first, batch.last))
+    period = (F.timestamp_micros(F.lit(micros)) for micros in (batch.first, batch.last))
+    return rows.join(stored.where(F.col("received_at").between(*period)), list(keys), "left_anti")
 
 
 def start_dead_letters(
@@ -78,8 +97,8 @@ def start_dead_letters(
 ) -> StreamingQuery:
     """Turn the rejected messages of both topics into dead letters."""
 
-    def handle(batch: DataFrame, part: str) -> None:
-        record_dead_letters(store, broker, read_both(batch, settings), part)
+    def handle(batch: Batch) -> None:
+        record_dead_letters(store, broker, read_both(batch, settings), batch)
 
     return start(both_topics, handle, store.checkpoint("dead_letters"), interval)
 
@@ -97,10 +116,9 @@ def start_time_gate(
     """Record in `verdict_table` whether each valid message was timely, stale or dated in the future."""
     verdicts = verdict_table(store)
 
-    def judged(batch: DataFrame) -> DataFrame:
-        stored = verdicts.read()
-        valid = read_events(batch, settings).where("is_valid").select(*stored.columns).distinct()
-        return valid if verdicts.is_blank() else absent_from(stored, materialize(valid), ARRIVAL)
+    def judged(batch: Batch) -> DataFrame:
+        valid = read_events(batch, settings).where("is_valid").select(*verdicts.read_parts([]).columns)
+        return _unrecorded(store, verdicts, valid, ARRIVAL, batch).distinct()
 
     return start(events, appending(verdicts, judged), store.checkpoint("time_gate"), interval)
 
@@ -115,15 +133,14 @@ def start_deduplication(
     """Append each transaction to `transaction_table` exactly once, from its first accepted message."""
     transactions = transaction_table(store)
 
-    def unseen(batch: DataFrame) -> DataFrame:
-        return new_events(read_events(batch, settings), transactions)
+    def unseen(batch: Batch) -> DataFrame:
+        return new_events(store, transactions, read_events(batch, settings), batch)
 
     return start(events, appending(transactions, unseen), store.checkpoint("deduplication"), interval)
 
 
 def live_feature_table(store: LiveStore) -> AppendTable:
-    features = ", ".join(f"{name} double" for name in NUMERIC_FEATURES if name not in TRANSACTION_COLUMNS)
-    return store.table("features", f"{EVENT_SCHEMA}, {features}")
+    return store.table("features", f"{EVENT_SCHEMA}, {DERIVED_FEATURE_SCHEMA}")
 
 
 def start_features(
@@ -131,10 +148,11 @@ def start_features(
 ) -> StreamingQuery:
     """Append each new event with its model features to `live_feature_table`, which is also the history."""
     table = live_feature_table(store)
+    by_day = store.lookup(table, "by_day", PAST_EVENT_COLUMNS, day_of("event_timestamp"))
 
-    def featured(batch: DataFrame) -> DataFrame:
-        arrivals = new_events(read_events(batch, settings), table)
-        marks = gather_marks(arrivals, None if table.is_blank() else table.read())
+    def featured(batch: Batch) -> DataFrame:
+        arrivals = new_events(store, table, read_events(batch, settings), batch)
+        marks = gather_marks(arrivals, past_of(by_day), batch.is_small)
         return with_features(with_live_history(arrivals, marks).withColumns(no_labels()))
 
     return start(events, appending(table, featured), store.checkpoint("features"), interval)

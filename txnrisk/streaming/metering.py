@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators.service_metrics import METERED_COLUMNS, MINUTE_COUNT_SCHEMA, minute_counts
@@ -17,4 +18,5 @@ def minute_count_table(store: LiveStore) -> AppendTable:
 def start_metering(store: LiveStore, interval: str | None = None) -> StreamingQuery:
     """Count each prediction of the store's ledger once into `minute_count_table`."""
     served = store.predictions.stream().select(*METERED_COLUMNS)
-    return start(served, appending(minute_count_table(store), minute_counts), store.checkpoint("metering"), interval)
+    count = appending(minute_count_table(store), lambda batch: minute_counts(batch.rows))
+    return start(served, count, store.checkpoint("metering"), interval, F.unix_micros("created_at"))

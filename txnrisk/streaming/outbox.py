@@ -3,27 +3,36 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnrisk.functions.numeric import constant
 from txnrisk.operators.messages import score_payload, score_topic
 from txnrisk.runtime import materialize
 from txnrisk.settings import DEFAULTS, Settings
+from txnrisk.sources.files import Files
+from txnrisk.sources.tables import temporary_table
 from txnrisk.sources.topics import Broker, outgoing
-from txnrisk.streaming.runner import absent_from, start
+from txnrisk.streaming.lookups import id_bucket
+from txnrisk.streaming.runner import Batch, start
 from txnrisk.streaming.store import LiveStore
 
+_ID_RANGE_BITS = 22
+
 
 def enqueue(store: LiveStore, predictions: DataFrame, part: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each of some stored or materialized predictions one pending message, and return those."""
+    """Give each prediction of some Parquet files one pending message, with consecutive ids, and return those."""
 
     def pending() -> DataFrame:
-        last_id = store.outbox.read().agg(F.max("outbox_id")).first()[0] or 0
+        file = F.col("_metadata.file_name")
+        sizes = dict(predictions.groupBy(file).count().collect())
+        first_ids = dict(zip(sizes, accumulate(sizes.values(), initial=_reserve_ids(store, sum(sizes.values())))))
         threshold_version = F.coalesce("threshold_version", F.lit(settings.threshold_version))
         return predictions.select(
-            (F.monotonically_increasing_id() + (last_id + 1)).alias("outbox_id"),
+            (constant(first_ids, "map<string, bigint>")[file] + F.col("_metadata.row_index")).alias("outbox_id"),
             score_topic().alias("topic"),
             F.col("transaction_id").alias("message_key"),
             score_payload(threshold_version).alias("payload_json"),
@@ -35,12 +44,26 @@ def enqueue(store: LiveStore, predictions: DataFrame, part: str, settings: Setti
     return store.outbox.append(part, pending)
 
 
+def _reserve_ids(store: LiveStore, count: int) -> int:
+    """The first of `count` unused ids. A failed batch leaves a gap; without a whole note, the outbox is scanned."""
+    files, note = Files(store.spark), f"{store.root}/last_outbox_id"
+    noted = files.read_text(note) if files.exists(note) else ""
+    last_id = int(noted) if noted.endswith("\n") else store.outbox.read().agg(F.max("outbox_id")).first()[0] or 0
+    files.write_text(note, f"{last_id + count}\n")
+    return last_id + 1
+
+
 def deliver(store: LiveStore, broker: Broker, queued: DataFrame, part: str, clock: datetime | None = None) -> None:
     """Publish those of some outbox rows that are still pending, and only then note their delivery."""
+    by_range = store.lookup(store.receipts, "by_range", ["outbox_id"], F.shiftright("outbox_id", _ID_RANGE_BITS))
 
     def published() -> DataFrame:
-        unpublished = queued.where(F.col("published_at").isNull())
-        pending = materialize(absent_from(store.receipts.read(), unpublished, ["outbox_id"]))
+        pending = queued.where(F.col("published_at").isNull())
+        if not store.receipts.is_blank():
+            first, last = (each or 0 for each in pending.agg(F.min("outbox_id"), F.max("outbox_id")).first())
+            receipts = by_range.read(range(first >> _ID_RANGE_BITS, (last >> _ID_RANGE_BITS) + 1))
+            delivered = receipts.where(F.col("outbox_id").between(first, last))
+            pending = materialize(pending.join(delivered, "outbox_id", "left_anti"))
         broker.publish(outgoing(pending, *map(F.col, ("topic", "outbox_id", "message_key", "payload_json"))), part)
         return pending.withColumn("delivered_at", F.lit(clock) if clock else F.current_timestamp())
 
@@ -62,10 +85,10 @@ def start_publisher(
 ) -> StreamingQuery:
     """Deliver the outbox's pending messages, stamped with `clock` or else the time of delivery."""
 
-    def handle(batch: DataFrame, part: str) -> None:
-        deliver(store, broker, batch, part, clock)
+    def handle(batch: Batch) -> None:
+        deliver(store, broker, batch.rows, batch.part, clock)
 
-    return start(store.outbox.stream(), handle, store.checkpoint("publisher"), interval)
+    return start(store.outbox.stream(), handle, store.checkpoint("publisher"), interval, F.col("outbox_id"))
 
 
 def start_alert_routing(
@@ -76,10 +99,12 @@ def start_alert_routing(
     The scoring jobs queue their own messages. This is for a ledger written by something else, and
     must not share a store with a running scorer.
     """
+    announced = store.lookup(store.outbox, "by_key", ["message_key"], id_bucket("message_key"))
 
-    def handle(batch: DataFrame, part: str) -> None:
-        announced = store.outbox.read().select(F.col("message_key").alias("transaction_id"))
-        silent = materialize(absent_from(announced, batch, ["transaction_id"]))
-        deliver(store, broker, enqueue(store, silent, part, settings), part)
+    def handle(batch: Batch) -> None:
+        keyed = batch.rows.withColumn("message_key", F.col("transaction_id"))
+        with temporary_table(batch.absent_from(announced.read(keyed), keyed, ["message_key"])) as silent:
+            deliver(store, broker, enqueue(store, silent, batch.part, settings), batch.part)
 
-    return start(store.predictions.stream(), handle, store.checkpoint("alert_routing"), interval)
+    checkpoint = store.checkpoint("alert_routing")
+    return start(store.predictions.stream(), handle, checkpoint, interval, F.unix_micros("created_at"))

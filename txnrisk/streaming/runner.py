@@ -2,47 +2,133 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.runtime import is_small
-from txnrisk.sources.reports import read_json
-from txnrisk.sources.tables import AppendTable, microsecond_timestamps
+from txnrisk.functions.numeric import constant, count_at_most
+from txnrisk.runtime import BROADCAST_ROWS, shared_folder, shuffle_partitions
+from txnrisk.sources.files import Files, draft_path
+from txnrisk.sources.reports import read_json, write_json
+from txnrisk.sources.tables import AppendTable, microsecond_timestamps, write_parquet
 
-Handler = Callable[[DataFrame, str], object]
+BATCH_ROWS_SETTING = "spark.txnrisk.batchRows"
+DEFAULT_BATCH_ROWS = 20_000_000
 
 
-def start(source: DataFrame, handle: Handler, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Call `handle(batch, part)` for each micro-batch, every `interval` or else until the source is drained.
+@dataclass(frozen=True)
+class Batch:
+    """Rows to handle together, counted once, with the `first` and `last` value of their stream's order.
 
-    `part` names the batch. It is the same when a batch is retried, and differs between
-    checkpoints, so that reading a topic again is not mistaken for a retry.
+    `part` names the batch. It is the same when a batch is retried, and differs between checkpoints, so that reading a
+    topic again is not mistaken for a retry.
     """
 
-    def run_batch(batch: DataFrame, batch_no: int) -> None:
-        query_id = read_json(source.sparkSession, f"{checkpoint}/metadata")["id"]
-        # Set around the whole batch, because a handler's writes may overlap.
-        with microsecond_timestamps(source.sparkSession), microsecond_timestamps(batch.sparkSession):
-            handle(batch, f"{query_id}-{batch_no:010d}")
+    rows: DataFrame
+    part: str
+    size: int
+    first: int
+    last: int
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return source.writeStream.foreachBatch(run_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
+    @property
+    def is_small(self) -> bool:
+        """Whether the ids of any of its rows may be broadcast."""
+        return self.size <= BROADCAST_ROWS
 
+    def matching(self, table: DataFrame, own: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of a large table whose keys occur in some of this batch's `own` rows."""
+        return matching(table, own, keys, self.is_small)
 
-def appending(table: AppendTable, transform: Callable[[DataFrame], DataFrame]) -> Handler:
-    """A handler that stores each transformed batch as a part of `table`."""
-    return lambda batch, part: table.append(part, lambda: transform(batch))
+    def absent_from(self, table: DataFrame, own: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of this batch's `own` rows whose keys are not yet in a large table."""
+        return absent_from(table, own, keys, self.is_small)
+
+
+Handler = Callable[[Batch], object]
+
+
+def batch_rows(spark: SparkSession) -> int:
+    """About the most rows that one batch should take from a backlog."""
+    return int(spark.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
 
 
-def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in a materialized batch; a small batch spares it a shuffle."""
-    wanted = batch.select(*keys)
-    return table.join(F.broadcast(wanted) if is_small(wanted) else wanted.distinct(), list(keys), "left_semi")
+def start(
+    source: DataFrame, handle: Handler, checkpoint: str, interval: str | None = None, order: Column | None = None
+) -> StreamingQuery:
+    """Handle what the source has waiting, every `interval` or else once, in bounded batches that follow `order`.
 
+    The order is a BIGINT, by default the time at which messages were received. No table, folder or broker promises that
+    order, so a backlog is cut here, at bounds that hold for all its topics and partitions alike.
+    """
+    order = F.unix_micros("received_at") if order is None else order
+
+    def run(backlog: DataFrame, backlog_no: int) -> None:
+        name = f"{read_json(source.sparkSession, f'{checkpoint}/metadata')['id']}-{backlog_no:010d}"
+        # Set around the whole batch, because a handler's writes may overlap.
+        with microsecond_timestamps(source.sparkSession), microsecond_timestamps(backlog.sparkSession):
+            for batch in _batches(backlog, order, name, f"{checkpoint}/bounds"):
+                with _planned_for(batch):
+                    handle(batch)
 
-def absent_from(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a materialized batch whose keys are not yet in a large table."""
-    return batch.join(matching(table.select(*keys), batch, keys), list(keys), "left_anti")
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return source.writeStream.foreachBatch(run).trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+def appending(table: AppendTable, transform: Callable[[Batch], DataFrame]) -> Handler:
+    """A handler that stores each transformed batch as a part of `table`."""
+    return lambda batch: table.append(batch.part, lambda: transform(batch))
+
+
+def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str], are_few: bool) -> DataFrame:
+    """The rows of a large table whose keys occur in materialized `rows`; if those are few, the table is not shuffled."""
+    wanted = rows.select(*keys)
+    return table.join(F.broadcast(wanted) if are_few else wanted.distinct(), list(keys), "left_semi")
+
+
+def absent_from(table: DataFrame, rows: DataFrame, keys: Sequence[str], are_few: bool) -> DataFrame:
+    """Those of materialized `rows` whose keys are not yet in a large table."""
+    present = matching(table.select(*keys), rows, keys, are_few)
+    return rows.join(present, list(keys), "left_anti")
+
+
+def _batches(backlog: DataFrame, order: Column, name: str, bounds_folder: str) -> Iterator[Batch]:
+    spark, files = backlog.sparkSession, Files(backlog.sparkSession)
+    facts = F.count("*"), F.coalesce(F.min(order), F.lit(0)), F.coalesce(F.max(order), F.lit(0))
+    whole, bounds_path = Batch(backlog, name, *backlog.agg(*facts).first()), f"{bounds_folder}/{name}.json"
+    if not files.exists(bounds_path):
+        # Bounds are stored first, since a retry must cut the same batches whatever the settings are by then.
+        count = math.ceil(whole.size / batch_rows(spark))
+        quantiles = F.percentile_approx(order, [step / count for step in range(1, count)], 100 * count + 10_000)
+        write_json(spark, draft := draft_path(bounds_folder), backlog.agg(quantiles).first()[0] if count > 1 else [])
+        files.reveal(draft, bounds_path)
+    if not (bounds := read_json(spark, bounds_path)):
+        yield whole
+        return
+
+    numbered = backlog.withColumn("batch_no", count_at_most(constant(bounds, "array<bigint>"), order, len(bounds)))
+    with files.temporary_folder(shared_folder(spark)) as folder:
+        write_parquet(numbered.hint("rebalance", "batch_no"), folder, ["batch_no"])
+        for number, *own in sorted(spark.read.parquet(folder).groupBy("batch_no").agg(*facts).collect()):
+            rows = spark.read.schema(backlog.schema).parquet(f"{folder}/batch_no={number}")
+            yield Batch(rows, f"{name}.{number:06d}", *own)
+
+
+@contextmanager
+def _planned_for(batch: Batch) -> Iterator[None]:
+    """Run a small batch with one task per core and no replanning. The settings are those of the stream's own session."""
+    spark = batch.rows.sparkSession
+    tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    changes = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)} if batch.is_small else {}
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.errors import HistoryUnavailableError
 from txnrisk.models.bundle import Bundle
 from txnrisk.operators.features import with_degraded_features, with_features
-from txnrisk.operators.history import no_labels
-from txnrisk.operators.live_history import PAST_EVENT_SCHEMA, gather_marks, with_live_history
+from txnrisk.operators.history import LONGEST_SPAN, no_labels
+from txnrisk.operators.live_history import PAST_EVENT_COLUMNS, PAST_EVENT_SCHEMA, gather_marks, with_live_history
 from txnrisk.operators.scoring import score_by_bundle
 from txnrisk.runtime import side_by_side
 from txnrisk.settings import DEFAULTS, Settings
@@ -24,7 +24,8 @@ from txnrisk.sources.files import Files, is_storage_error
 from txnrisk.sources.tables import AppendTable
 from txnrisk.streaming import intake, outbox
 from txnrisk.streaming.feedback import LabelBook
-from txnrisk.streaming.runner import start
+from txnrisk.streaming.lookups import Lookup, day_of, days_between
+from txnrisk.streaming.runner import Batch, start
 from txnrisk.streaming.store import LiveStore
 
 log = logging.getLogger(__name__)
@@ -40,23 +41,39 @@ class EventHistory:
     def __init__(self, ledger: AppendTable, path: str) -> None:
         self._ledger = ledger
         self._table = AppendTable(ledger.spark, path, PAST_EVENT_SCHEMA)
+        self._by_day = Lookup(self._table, f"{path}/by_day", PAST_EVENT_COLUMNS, day_of("event_timestamp"))
 
-    def marks_for(self, arrivals: DataFrame) -> DataFrame:
-        """`gather_marks` for new events, or `HistoryUnavailableError`."""
+    def marks_for(self, arrivals: DataFrame, batch: Batch) -> DataFrame:
+        """`gather_marks` for new events, or `HistoryUnavailableError` if the history's own storage fails.
+
+        Any other failure, such as one of the ledger or the shared folder, ends the batch, which is then repeated in full.
+        """
         try:
             Files(self._table.spark).make_folder(self._table.path)
             for part in sorted(set(self._ledger.parts()) - set(self._table.parts())):
                 self._table.append(part, partial(self._ledger.read_parts, [part]))
-            return gather_marks(arrivals, None if self._table.is_blank() else self._table.read())
+            return gather_marks(arrivals, intake.past_of(self._by_day), batch.is_small)
+        except Exception as error:
+            if is_storage_error(error):
+                dated = F.unix_micros("event_timestamp")
+                self._probe(*arrivals.agg(F.min(dated), F.max(dated)).first())
+            raise
+
+    def _probe(self, first: int | None, last: int | None) -> None:
+        """Write to the history's storage and read a period from it, touching nothing else."""
+        try:
+            with Files(self._table.spark).temporary_folder(f"{self._table.path}/_probes") as folder:
+                Files(self._table.spark).write_text(f"{folder}/probe", "probe")
+            if first is not None:
+                self._by_day.read(days_between(first - LONGEST_SPAN, last)).write.format("noop").mode("append").save()
         except Exception as error:
-            # Any other failure ends the batch, which is then repeated with its history.
             if not is_storage_error(error):
                 raise
-            raise HistoryUnavailableError(f"cannot read the event history at {self._table.path}") from error
+            raise HistoryUnavailableError(f"cannot use the event history at {self._table.path}") from error
 
 
 class Scorer:
-    """Scores each new event once, and stores its prediction with one pending outgoing message.
+    """Scores each new event once, and stores its prediction and features with one pending outgoing message.
 
     While the history cannot be read, events are scored without it and none is approved. They still
     join the history afterwards, so later scores are the same as if nothing had happened.
@@ -79,17 +96,17 @@ class Scorer:
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Score the transaction topic. Without label feedback, both fraud rates stay at their prior."""
 
-        def score(decoded: DataFrame, part: str, started: float) -> None:
-            arrivals = intake.new_events(decoded, self._store.predictions)
-            self._store_predictions(arrivals, arrivals.withColumns(no_labels()), part, started)
+        def score(decoded: DataFrame, batch: Batch, started: float) -> None:
+            arrivals = intake.new_events(self._store, self._store.predictions, decoded, batch)
+            self._store_predictions(arrivals, arrivals.withColumns(no_labels()), batch, started)
 
-        def handle(batch: DataFrame, part: str) -> None:
+        def handle(batch: Batch) -> None:
             started = time.time()
             decoded = intake.read_events(batch, self._settings)
             side_by_side(
-                batch.sparkSession,
-                lambda: score(decoded, part, started),
-                lambda: intake.record_dead_letters(self._store, self._broker, {topics.TRANSACTIONS: decoded}, part),
+                self._store.spark,
+                lambda: score(decoded, batch, started),
+                lambda: intake.record_dead_letters(self._store, self._broker, {topics.TRANSACTIONS: decoded}, batch),
             )
 
         return start(events, handle, self._store.checkpoint("scoring"), interval)
@@ -98,35 +115,35 @@ class Scorer:
         """Run scoring, label feedback and delivery as one query, so that arriving labels change later scores."""
         book = LabelBook(self._store, self._store.predictions)
 
-        def score(decoded: Mapping[str, DataFrame], part: str, started: float) -> None:
-            arrivals = intake.new_events(decoded[topics.TRANSACTIONS], self._store.predictions)
+        def score(decoded: Mapping[str, DataFrame], batch: Batch, started: float) -> None:
+            arrivals = intake.new_events(self._store, self._store.predictions, decoded[topics.TRANSACTIONS], batch)
             matched = book.match(decoded[topics.LABELS], arrivals)
-            queued = self._store_predictions(arrivals, book.with_counts(arrivals, matched), part, started)
+            queued = self._store_predictions(arrivals, book.with_counts(arrivals, matched, batch), batch, started)
             side_by_side(
                 self._store.spark,
-                lambda: outbox.deliver(self._store, self._broker, queued, part),
-                lambda: book.record(matched, part),
+                lambda: outbox.deliver(self._store, self._broker, queued, batch.part),
+                lambda: book.record(matched, batch.part),
             )
 
-        def handle(batch: DataFrame, part: str) -> None:
+        def handle(batch: Batch) -> None:
             started = time.time()
             decoded = intake.read_both(batch, self._settings)
             side_by_side(
-                batch.sparkSession,
-                lambda: score(decoded, part, started),
-                lambda: intake.record_dead_letters(self._store, self._broker, decoded, part),
+                self._store.spark,
+                lambda: score(decoded, batch, started),
+                lambda: intake.record_dead_letters(self._store, self._broker, decoded, batch),
             )
 
         return start(both_topics, handle, self._store.checkpoint("scoring_loop"), interval)
 
-    def _store_predictions(self, arrivals: DataFrame, counted: DataFrame, part: str, started: float) -> DataFrame:
+    def _store_predictions(self, arrivals: DataFrame, counted: DataFrame, batch: Batch, started: float) -> DataFrame:
         """Store the predictions, then queue messages for them as stored, so that a retry cannot split the two."""
-        stored = self._store.predictions.append(part, lambda: self._predict(arrivals, counted, started))
-        return outbox.enqueue(self._store, stored, part, self._settings)
+        stored = self._store.predictions.append(batch.part, lambda: self._predict(arrivals, counted, batch, started))
+        return outbox.enqueue(self._store, stored, batch.part, self._settings)
 
-    def _predict(self, arrivals: DataFrame, counted: DataFrame, started: float) -> DataFrame:
+    def _predict(self, arrivals: DataFrame, counted: DataFrame, batch: Batch, started: float) -> DataFrame:
         try:
-            features = with_features(with_live_history(counted, self._history.marks_for(arrivals)))
+            features = with_features(with_live_history(counted, self._history.marks_for(arrivals, batch)))
         except HistoryUnavailableError as error:
             log.warning("scoring in degraded mode: %s (%s)", error, type(error.__cause__).__name__)
             features = with_degraded_features(arrivals)

@@ -7,16 +7,23 @@ to one task, where tables let every micro-batch spread it out.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
 
-from txnrisk.schemas import LABEL_SCHEMA, OUTBOX_SCHEMA, PREDICTION_SCHEMA
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from txnrisk.schemas import ARRIVAL, LABEL_SCHEMA, NUMERIC_FEATURES, OUTBOX_SCHEMA, PREDICTION_SCHEMA
 from txnrisk.sources.tables import AppendTable
+from txnrisk.streaming.lookups import Lookup, id_bucket
 
 ARRIVAL_SCHEMA = "message_id bigint, received_at timestamp"
+DERIVED_FEATURE_SCHEMA = ", ".join(f"{name} double" for name in NUMERIC_FEATURES if name != "amount")
+PARTIES = ("transaction_id", "customer_id", "merchant_id")
 
+# A prediction is stored in one row with its whole event and its features, so it can always be explained and audited.
 _SCORED_SCHEMA = f"""
-    {PREDICTION_SCHEMA}, threshold_version string, customer_confirmed_fraud_rate double,
-    merchant_confirmed_fraud_rate double, merchant_latitude double, merchant_longitude double, {ARRIVAL_SCHEMA}
+    {PREDICTION_SCHEMA}, threshold_version string, raw_score double, {ARRIVAL_SCHEMA},
+    customer_state string, customer_home_latitude double, customer_home_longitude double,
+    merchant_latitude double, merchant_longitude double, city_population bigint, {DERIVED_FEATURE_SCHEMA}
 """
 _MATCHED_LABEL_SCHEMA = f"""
     {LABEL_SCHEMA}, customer_id string, merchant_id string, known_at timestamp, known_after bigint
@@ -43,7 +50,6 @@ class LiveStore:
         self.root = root
         self.predictions = self.table("predictions", _SCORED_SCHEMA, prediction_seed)
         self.labels = self.table("labels", _MATCHED_LABEL_SCHEMA, label_seed)
-        self.held_labels = self.table("held_labels", f"{LABEL_SCHEMA}, {ARRIVAL_SCHEMA}")
         self.label_counts = self.table("label_counts", "entity string, entity_id string, labels bigint, frauds bigint")
         self.dead_letters = self.table("dead_letters", _DEAD_LETTER_SCHEMA)
         self.outbox = self.table("outbox", OUTBOX_SCHEMA, outbox_seed)
@@ -52,5 +58,19 @@ class LiveStore:
     def table(self, name: str, schema: str, seed: str | None = None) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{name}", schema, seed)
 
+    def lookup(
+        self,
+        table: AppendTable,
+        name: str,
+        columns: Sequence[str],
+        shelf: Column,
+        roll_up: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Lookup:
+        return Lookup(table, f"{self.root}/lookups/{table.path.rpartition('/')[2]}_{name}", columns, shelf, roll_up)
+
+    def parties(self, transactions: AppendTable) -> Lookup:
+        """Who took part in each of a table's transactions, and when it arrived, by bucket of `transaction_id`."""
+        return self.lookup(transactions, "by_id", [*PARTIES, *ARRIVAL], id_bucket("transaction_id"))
+
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
