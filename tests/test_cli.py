@@ -63,7 +63,7 @@ def test_from_raw_files_to_live_decisions(spark, run, raw_folder, workspace, tmp
     run("stream-score")
     run("stream-outbox")
     announced = keyed(broker.published().where(f"topic IN ('{topics.ALERTS}', '{topics.PREDICTIONS}')"), "message_key")
-    assert len(announced) == run("overview")["transactions"] == 50
+    assert len(announced) == run("overview")["transactions"] == run("parity")["rows"] == 50
 
     label = message(1, label_payload(min(announced))) | {"topic": topics.LABELS}
     broker.publish(frame(spark, [label], f"{MESSAGE_SCHEMA}, topic string"), "one-label")
@@ -80,9 +80,9 @@ def test_reports_on_existing_tables(run, data_dir, workspace):
         return f"{data_dir}/{name}.parquet"
 
     history, bundles = ("--transactions", table("card_transactions")), ("--bundles", table("model_bundles"))
-    assert run("features", *history, "--label-delay-days", 3)["rows"] > run(
-        "features", *history, "--since", "2020-12-01"
-    )["rows"] > 0
+    delay, since = ("--label-delay-days", 3), ("--since", "2020-12-01")
+    assert run("features", *history, *delay)["rows"] > run("features", *history, *delay, *since)["rows"] > 0
+    assert "label delay of 3 days" in run("features", *history, *since, code=1)
     assert len(run("explain", *bundles)) == 20
     assert len({row["segment_feature"] for row in run("segments", *bundles)}) == 4
 

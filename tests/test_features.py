@@ -5,14 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.payments import DAY, HOUR, MINUTE, SCHEMA, START, TICK, awkward_payments, payment, stored_features
-from tests.support import assert_same_rows, frame, keyed, physical_plan, rows
+from tests.support import assert_same_rows, frame, keyed, physical_plan, rows, scanned
 from txnrisk.functions import risk
 from txnrisk.operators.features import feature_table, with_degraded_features
 from txnrisk.operators.scoring import score_by_rules
+from txnrisk.operators.splits import in_splits
 from txnrisk.plans.features import build_features, extend_features
 from txnrisk.schemas import FEATURE_TABLE_COLUMNS
 from txnrisk.settings import Thresholds
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.tables import read_table, write_parquet
 
 
 def column(spark, payments, name):
@@ -113,6 +114,26 @@ def test_an_increment_equals_a_rebuild_and_repeats_harmlessly(spark, workspace,
     assert set(read_table(spark, workspace.features).inputFiles()) == set(extended.inputFiles())
 
 
+def test_a_filter_on_time_reads_only_the_files_of_its_period(spark, workspace):
+    table = build_features(frame(spark, [payment(day, day * DAY) for day in range(200)], SCHEMA), workspace)
+    assert scanned(table.where(in_splits("threshold")), "numOutputRows") == 30
+
+
+def test_a_failed_increment_leaves_the_table_as_it_was(spark, workspace, monkeypatch):
+    history = frame(spark, [payment(0), payment(1, 40 * DAY), payment(2, 80 * DAY)], SCHEMA)
+    build_features(history.limit(0), workspace)
+
+    def crash_after_writing(*arguments):
+        write_parquet(*arguments)
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr("txnrisk.plans.features.write_parquet", crash_after_writing)
+        extend_features(history, START, workspace)
+    assert read_table(spark, workspace.features).isEmpty()
+    assert extend_features(history, START, workspace).count() == 3
+
+
 def test_degraded_features_are_those_of_a_first_payment(spark):
     lone = frame(spark, [payment(0)], SCHEMA)
     (first,) = rows(feature_table(lone))

@@ -84,13 +84,10 @@ def with_history(
     recent = weighted = transactions.withColumns(weights)
     if since is not None:
         is_settled = F.col("event_timestamp") < F.lit(since - timedelta(microseconds=max(LONGEST_SPAN, delay)))
-        recent = weighted.where(~is_settled)
+        recent, opening = weighted.where(~is_settled), _opening_counts(weighted.where(is_settled))
 
     def with_opening(rows: DataFrame, entity: str) -> DataFrame:
-        if since is None:
-            return rows
-        totals = (F.max("micros").alias("micros"), F.sum("labels").alias("labels"), F.sum("frauds").alias("frauds"))
-        return union_all([rows, weighted.where(is_settled).groupBy(f"{entity}_id").agg(*totals)])
+        return rows if since is None else union_all([rows, opening.where(F.col(f"{entity}_id").isNotNull())])
 
     plan = partial(plan_slices, recent, order=_TIME_ORDER, row_count=recent.count())
     entities = [entity for entity in ENTITIES if any(name.startswith(entity) for name in wanted)]
@@ -110,6 +107,12 @@ def with_history(
     return rows.where(within(F.col("event_timestamp"), since, None)).select(*transactions.columns, *wanted)
 
 
+def _opening_counts(settled: DataFrame) -> DataFrame:
+    """One row per customer and one per merchant, from a single scan of the older history."""
+    totals = (F.max("micros").alias("micros"), F.sum("labels").alias("labels"), F.sum("frauds").alias("frauds"))
+    return stage(settled.groupingSets([[name] for name in _VISIT], *_VISIT).agg(*totals))
+
+
 def _with_totals_and_visits(
     rows: DataFrame, customers: Slicing, plan: Callable[[Sequence[str]], Slicing], wanted: Collection[str], delay: int
 ) -> DataFrame:

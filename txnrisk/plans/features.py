@@ -1,4 +1,8 @@
-"""Building and extending the feature table."""
+"""Building and extending the feature table.
+
+A version of the table has a folder for its first build and one for each extension. Inside, rows lie by month and in time
+order, so that a filter on `event_timestamp` reads only its own period.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,29 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.errors import SettingsError
+from txnrisk.functions.clock import DAY
 from txnrisk.operators.features import feature_table
 from txnrisk.plans.workspace import Workspace
 from txnrisk.runtime import materialize
 from txnrisk.settings import DEFAULTS, Settings
-from txnrisk.sources.tables import current_version, read_table, replace_table, write_parquet
+from txnrisk.sources.files import Files, draft_path
+from txnrisk.sources.reports import read_json, write_json
+from txnrisk.sources.tables import add_version, current_version, read_table, write_parquet
+
+_BUILT_WITH = "_built_with.json"
 
 
 def build_features(transactions: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the feature table with the features of all `transactions`."""
-    return replace_table(feature_table(transactions, settings.label_delay_days), workspace.features)
+    spark, features = transactions.sparkSession, feature_table(transactions, settings.label_delay_days)
+
+    def write(folder: str) -> None:
+        _write_by_month(features, f"{folder}/addition=0")
+        write_json(spark, f"{folder}/{_BUILT_WITH}", {"label_delay_days": settings.label_delay_days})
+
+    add_version(spark, workspace.features, write)
+    return read_table(spark, workspace.features)
 
 
 def extend_features(
@@ -24,17 +41,34 @@ def extend_features(
 ) -> DataFrame:
     """Add the transactions from `since` on that the feature table lacks, and return that period of it.
 
-    `transactions` is the whole history, of which only the last 30 days before `since` are sorted.
-    Stored rows are never touched, so running this again, even after a failure, only completes it.
+    `transactions` is the whole history, of which only the last 30 days before `since` are sorted. The new rows appear
+    all at once or not at all, and stored rows are never touched. The label delay must be the one the table was built with.
     """
-    spark = transactions.sparkSession
+    spark, files = transactions.sparkSession, Files(transactions.sparkSession)
+    version = current_version(spark, workspace.features)
+    if not files.exists(f"{version}/{_BUILT_WITH}"):
+        raise SettingsError(f"there is no feature table to extend at {workspace.features}; build one first")
+    if (delay := read_json(spark, f"{version}/{_BUILT_WITH}")["label_delay_days"]) != settings.label_delay_days:
+        raise SettingsError(f"the feature table has a label delay of {delay:g} days, not {settings.label_delay_days:g}")
+
     in_period = F.col("event_timestamp") >= F.lit(since)
+    target = f"{version}/addition={len(files.names(version, 'addition=*'))}"
     stored = read_table(spark, workspace.features).where(in_period)
     due = transactions.where(in_period).select("transaction_id")
     missing = materialize(due.join(stored, "transaction_id", "left_anti"))
     if not missing.isEmpty():
-        added = feature_table(transactions, settings.label_delay_days, since)
+        added = feature_table(transactions, delay, since)
         if not stored.isEmpty():
             added = added.join(missing, "transaction_id", "left_semi")
-        write_parquet(added, current_version(spark, workspace.features))
+        _write_by_month(added, draft := draft_path(version))
+        files.reveal(draft, target)
     return read_table(spark, workspace.features).where(in_period)
+
+
+def _write_by_month(features: DataFrame, folder: str) -> None:
+    day = F.date_from_unix_date(F.floor(F.unix_micros("event_timestamp") / DAY).cast("int"))
+    by_month = features.withColumn("month", F.trunc(day, "month")).hint("rebalance", "month")
+    write_parquet(by_month.sortWithinPartitions("month", "event_timestamp"), folder, ["month"])
+    if not Files(features.sparkSession).names(folder, "month=*"):
+        # Without rows there are no files by month, and so none that would tell readers the columns.
+        write_parquet(features.limit(0), folder)

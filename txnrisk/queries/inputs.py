@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk import schemas
 from txnrisk.models.bundle import Bundle, load_bundle
 from txnrisk.operators.features import feature_table
+from txnrisk.plans.features import build_features
 from txnrisk.plans.workspace import Workspace
 from txnrisk.runtime import new_work_folder
-from txnrisk.sources.tables import stage
 
 # A declared schema spares each read a job that opens the files to find it.
 _SCHEMAS = {
@@ -46,8 +46,8 @@ def features(spark: SparkSession, data_dir: str, since: datetime | None = None)
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of all transactions, computed once for several passes."""
-    return stage(features(spark, data_dir))
+    """The features of all transactions, written once by date for several passes."""
+    return build_features(transactions(spark, data_dir), new_workspace(spark, "features"))
 
 
 def deployed_bundle(spark: SparkSession, data_dir: str) -> Bundle:
