@@ -40,7 +40,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "3")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and not a whole hour, so that any reliance on the session zone shows.

@@ -14,11 +14,12 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 
 import pytest
 
-# Modules that share a process, in groups of similar length. All other modules form one more group.
+# Modules that share a process, in groups of similar length. The other modules of each folder form one more.
 GROUPS = (
-    {"test_live", "test_messages"},
-    {"test_training", "test_queries_without_sql", "test_monitoring"},
-    {"test_cli", "test_ingestion", "test_scoring", "test_evaluation"},
+    {"test_live"},
+    {"test_queries_without_sql", "test_monitoring", "test_messages"},
+    {"test_training", "test_boosting", "test_scoring"},
+    {"test_cli", "test_ingestion", "test_evaluation"},
 )
 
 
@@ -38,7 +39,7 @@ def run_in_groups(session: pytest.Session) -> bool:
     """Run the collected tests and report them as the session's own; False if they form a single group."""
     config, groups = session.config, defaultdict(list)
     for item in session.items:
-        groups[tuple(item.path.stem in names for names in GROUPS)].append(item.nodeid)
+        groups[item.path.parent, *(item.path.stem in names for names in GROUPS)].append(item.nodeid)
     if len(groups) < 2:
         return False
 
