@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import broadcast_if_fits, document_key, fits_broadcast, stage, text_or_empty
 
-# A run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# No word is empty, so this term can mark the position after each document's last word.
+_END = ""
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, with A to Z in lower case."""
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    """The runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case."""
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 @dataclass(frozen=True)
@@ -34,18 +36,19 @@ def write_index(docs: DataFrame, folder: str) -> PositionalIndex:
     term is spread over all segments.
     """
     texts = docs.select(document_key().alias("doc_key"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    postings = texts.select("doc_key", F.posexplode(words_of(F.col("text"))).alias("position", "term"))
+    terms = F.array_append(words_of(F.col("text")), _END)
+    postings = texts.select("doc_key", F.posexplode(terms).alias("position", "term"))
     postings.sortWithinPartitions("term").write.parquet(f"{folder}/postings", compression="zstd")
-    lengths = texts.select("doc_key", "doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"))
-    lengths.write.parquet(f"{folder}/documents", compression="zstd")
+
+    ends = _postings(docs.sparkSession, folder).where(F.col("term") == _END)
+    lengths = stage(ends.select("doc_key", F.col("position").cast("long").alias("n_words")).distinct())
+    texts.drop("text").join(lengths, "doc_key").write.parquet(f"{folder}/documents", compression="zstd")
     return read_index(docs.sparkSession, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> PositionalIndex:
-    return PositionalIndex(
-        spark.read.schema("term string, doc_key binary, position int").parquet(f"{folder}/postings"),
-        spark.read.schema("doc_key binary, doc_id long, n_words long").parquet(f"{folder}/documents"),
-    )
+    documents = spark.read.schema("doc_key binary, doc_id long, n_words long").parquet(f"{folder}/documents")
+    return PositionalIndex(_postings(spark, folder), documents)
 
 
 def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -56,7 +59,7 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     lie up to that many words from its place, and one word may serve equal terms. `positions` are the matched words.
     """
     terms = stage(phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term")))
-    frequencies = _lists_of(index.postings, terms).groupBy("term").agg(F.count("*").alias("frequency"))
+    frequencies = stage(_lists_of(index.postings, terms).groupBy("term").agg(F.count("*").alias("frequency")))
     rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset"))
     terms = stage(terms.join(frequencies, "term", "left").withColumn("rarity", rarity).drop("frequency"))
 
@@ -77,6 +80,10 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     )
 
 
+def _postings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("term string, doc_key binary, position int").parquet(f"{folder}/postings")
+
+
 def _lists_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
     return postings.join(broadcast_if_fits(terms.select("term").distinct()), "term", "semi")
 
