@@ -114,6 +114,13 @@ def test_an_increment_equals_a_rebuild_and_repeats_harmlessly(spark, workspace,
     assert set(read_table(spark, workspace.features).inputFiles()) == set(extended.inputFiles())
 
 
+def test_large_groups_cost_no_further_scan_of_the_transactions(spark, tmp_path, tiny_slices):
+    frame(spark, awkward_payments(400, seed=6), SCHEMA).write.parquet(f"{tmp_path}/payments")
+    leaves = feature_table(spark.read.parquet(f"{tmp_path}/payments"))._jdf.queryExecution().sparkPlan().collectLeaves()
+    paths = [leaves.apply(place).relation().location().rootPaths().toString() for place in range(leaves.size())]
+    assert sum("/payments" in path for path in paths) == 1 < len(paths)
+
+
 def test_a_filter_on_time_reads_only_the_files_of_its_period(spark, workspace):
     table = build_features(frame(spark, [payment(day, day * DAY) for day in range(200)], SCHEMA), workspace)
     assert scanned(table.where(in_splits("threshold")), "numOutputRows") == 30

@@ -13,17 +13,27 @@ A sliding sum is the difference of two growing ones, which costs the same for a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DAY, HOUR, MINUTE, within
 from txnrisk.functions.numeric import join_dollars, split_dollars
-from txnrisk.operators.ordered import Running, Slicing, following, plan_slices, previous, total_before, with_running
+from txnrisk.operators.ordered import (
+    Running,
+    Slicing,
+    following,
+    plan_slices,
+    plan_slicings,
+    previous,
+    total_before,
+    with_running,
+)
 from txnrisk.runtime import union_all
 from txnrisk.schemas import ENTITIES
 from txnrisk.settings import DEFAULTS
@@ -89,17 +99,19 @@ def with_history(
     def with_opening(rows: DataFrame, entity: str) -> DataFrame:
         return rows if since is None else union_all([rows, opening.where(F.col(f"{entity}_id").isNotNull())])
 
-    plan = partial(plan_slices, recent, order=_TIME_ORDER, row_count=recent.count())
     entities = [entity for entity in ENTITIES if any(name.startswith(entity) for name in wanted)]
-    slicings = {entity: plan([f"{entity}_id"]) for entity in entities}
+    slicings = dict(zip(entities, plan_slicings(recent, [[f"{entity}_id"] for entity in entities], _TIME_ORDER)))
     has_large_customers = "customer" in slicings and slicings["customer"].cuts
+    # The rows of large groups are read several times, and no scan of the whole table could skip to them.
+    is_large = [slicing.is_cut() for slicing in slicings.values() if slicing.cuts]
+    of_large_groups = stage(recent.where(reduce(or_, is_large))) if is_large else recent
 
     # Merchants add fewer columns, so they go first, unless large customers need a scan of their own.
     rows = recent
     for entity in entities if has_large_customers else reversed(entities):
-        rows, source = with_opening(rows, entity), with_opening(recent, entity)
+        rows, source = with_opening(rows, entity), with_opening(of_large_groups, entity)
         if entity == "customer" and "customer_merchants_1h" in wanted:
-            rows = _with_totals_and_visits(rows, slicings[entity], plan, wanted, delay)
+            rows = _with_totals_and_visits(rows, source, slicings[entity], wanted, delay)
         else:
             rows = _with_totals(rows, source, entity, slicings[entity], wanted, delay)
         if since is not None:
@@ -114,7 +126,7 @@ def _opening_counts(settled: DataFrame) -> DataFrame:
 
 
 def _with_totals_and_visits(
-    rows: DataFrame, customers: Slicing, plan: Callable[[Sequence[str]], Slicing], wanted: Collection[str], delay: int
+    rows: DataFrame, source: DataFrame, customers: Slicing, wanted: Collection[str], delay: int
 ) -> DataFrame:
     """Mark each customer's visits, then add the customer's history columns.
 
@@ -124,7 +136,8 @@ def _with_totals_and_visits(
     ordinary = _with_visit_marks(by_customer, Slicing(_VISIT, _TIME_ORDER))
     parts = [_with_totals(ordinary, ordinary, "customer", replace(customers, cuts=()), wanted, delay)]
     if customers.cuts:
-        large = stage(_with_visit_marks(rows.where(customers.is_cut()), plan(_VISIT)))
+        large = source.where(customers.is_cut())
+        large = stage(_with_visit_marks(large, plan_slices(large, _VISIT, _TIME_ORDER)))
         parts.append(_with_totals(large, large, "customer", customers, wanted, delay))
     return union_all(parts)
 

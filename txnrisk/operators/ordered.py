@@ -10,7 +10,7 @@ take a plain window.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -90,25 +90,39 @@ def plan_slices(
     By default a group is cut once it would fill a good part of a shuffle partition alone. A table
     without keys is one group, and is always spread over the cores.
     """
+    return plan_slicings(rows, [keys], order, row_count, max_slices)[0]
+
+
+def plan_slicings(
+    rows: DataFrame,
+    groupings: Sequence[Sequence[str]],
+    order: Sequence[str],
+    row_count: int | None = None,
+    max_slices: int | None = None,
+) -> list[Slicing]:
+    """`plan_slices` for several sets of keys, from one sample."""
     spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
     if max_slices is None:
         max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    fewest = 1 if keys else spark.sparkContext.defaultParallelism
+    fewest = 1 if all(groupings) else spark.sparkContext.defaultParallelism
     slices = min(max(round(row_count / slice_rows(spark)), fewest), max_slices, MAX_SLICES, row_count)
     if slices < 2:
-        return Slicing(keys, order)
+        return [Slicing(keys, order) for keys in groupings]
 
-    sample_size = min(slices * _SAMPLES_PER_SLICE, row_count)
-    positions = rows.select(_position(keys, [F.col(name) for name in order]).alias("position"))
+    sample_size, names = min(slices * _SAMPLES_PER_SLICE, row_count), [f"by_{n}" for n in range(len(groupings))]
+    positions = rows.select(*(_position(keys, [F.col(name) for name in order]) for keys in groupings)).toDF(*names)
     sample = positions.sample(sample_size / row_count, seed=0)
-    sorted_sample = sample.agg(F.to_json(F.sort_array(F.collect_list("position")))).first()[0]
-    cuts = []
-    for _, members in groupby(json.loads(sorted_sample), itemgetter("group")):
-        group = list(members)
-        pieces = round(len(group) * slices / sample_size)
-        cuts += [group[len(group) * piece // pieces] for piece in range(1, pieces)]
-    return Slicing(keys, order, cuts, positions.schema["position"].dataType)
+    sorted_samples = sample.agg(*(F.to_json(F.sort_array(F.collect_list(name))) for name in names)).first()
+
+    def cuts(sorted_sample: str) -> Iterator[Mapping[str, Any]]:
+        for _, members in groupby(json.loads(sorted_sample), itemgetter("group")):
+            group = list(members)
+            pieces = round(len(group) * slices / sample_size)
+            yield from (group[len(group) * piece // pieces] for piece in range(1, pieces))
+
+    planned = zip(groupings, sorted_samples, positions.schema)
+    return [Slicing(keys, order, list(cuts(sorted_sample)), field.dataType) for keys, sorted_sample, field in planned]
 
 
 def with_count_at_most(rows: DataFrame, name: str, edges: Column, value: Column, max_edges: int) -> DataFrame:
