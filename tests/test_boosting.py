@@ -35,7 +35,9 @@ def trees_of(nodes):
 
 
 def test_exported_trees_keep_their_budgets_and_score_as_the_saved_models(spark, data, workspace):
-    settings = replace(QUICK, training=replace(QUICK.training, boosting_rounds=14, boosting_depth=3, boosting_leaves=12))
+    settings = replace(
+        QUICK, training=replace(QUICK.training, boosting_rounds=14, boosting_depth=3, boosting_leaves=12)
+    )
     exported = export_trees(data.features, workspace, settings)
     for name in ("boosted_depthwise", "boosted_leafwise"):
         scored = load_model(spark, workspace.model(name))[1].score_encoded(data.encoded("test"), "score").collect()

@@ -89,7 +89,9 @@ def test_rankings_put_missing_values_last_and_settle_ties_by_name(spark, payment
     assert order(profiling.category_fraud_ranking(payments), "merchant_category") == ["home", "kids_pets", "travel"]
     psi = [{"feature": name, "psi": value} for name, value in {"a": None, "c": 0.1, "b": 0.1, "d": 0.3}.items()]
     assert order(drift.rank_by_stability(frame(spark, psi, "feature string, psi double"), 3), "feature") == list("dbc")
-    assert order(profiling.earliest_transactions(payments, 2), "transaction_id", "position_no") == ["txn0001", "txn0002"]
+    assert (
+        order(profiling.earliest_transactions(payments, 2), "transaction_id", "position_no") == ["txn0001", "txn0002"]
+    )
     assert order(ledger.newest_first(predictions), "fraud_probability", "position_no") == [0.2999, 0.75, 0.01, 0.3]
 
 
@@ -104,10 +106,16 @@ def test_segments_have_metrics_from_two_frauds(payments):
 
 
 def test_lookup_and_new_decisions(spark, predictions):
-    wanted = frame(spark, [{"transaction_id": it} for it in ("txn0002", "txn0002", "TXN0001", None)], "transaction_id string")
+    wanted = frame(
+        spark, [{"transaction_id": it} for it in ("txn0002", "txn0002", "TXN0001", None)], "transaction_id string"
+    )
     assert_same_rows(ledger.lookup(predictions, wanted), [{"decision": "BLOCK", "reason_codes": ["B", "A"]}])
-    redecided = ledger.redecide(predictions).orderBy("transaction_id").select("new_decision", "new_risk_level", "changed")
-    expected = [("REVIEW", "MEDIUM", True), ("BLOCK", "HIGH", False), ("REVIEW", "MEDIUM", True), ("APPROVE", "LOW", False)]
+    redecided = ledger.redecide(predictions).orderBy("transaction_id").select(
+        "new_decision", "new_risk_level", "changed"
+    )
+    expected = [
+        ("REVIEW", "MEDIUM", True), ("BLOCK", "HIGH", False), ("REVIEW", "MEDIUM", True), ("APPROVE", "LOW", False)
+    ]
     assert list(map(tuple, redecided.collect())) == expected
 
 
@@ -127,7 +135,9 @@ def test_the_profile_and_the_registry_difference_of_raw_records(spark):
     ]
     records = frame(spark, cells, ", ".join(f"`{name}` string" for name in RAW_COLUMNS))
     values = (3, 1, 1 / 3, 2, 2, 1, START, START, -2.5, 7.0, 66 - 14, ["Home", "home"])
-    assert_same_rows(raw_records.source_profile(records), [dict(zip([*raw_records.PROFILE_COLUMNS, "categories"], values))])
+    assert_same_rows(
+        raw_records.source_profile(records), [dict(zip([*raw_records.PROFILE_COLUMNS, "categories"], values))]
+    )
     absent = [{"category": name, "problem": "absent", "records": 0} for name in CATEGORIES if name != "home"]
     found = raw_records.category_registry_diff(raw_records.category_counts(records))
     assert_same_rows(found, [*absent, {"category": "Home", "problem": "unknown", "records": 1}])

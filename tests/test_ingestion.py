@@ -128,7 +128,9 @@ def test_records_equal_those_of_pythons_csv_reader(spark, deliver, every_file_is
 def test_a_file_that_changes_during_a_read_fails_it(spark, tmp_path):
     text = csv_text([record("t1"), record("t2")])
     Path(tmp_path, "a.csv").write_bytes(text.encode())
-    records = deliveries.FolderDelivery(str(tmp_path), frame(spark, listing({"a.csv": text}), MANIFEST_SCHEMA)).records()
+    records = (
+        deliveries.FolderDelivery(str(tmp_path), frame(spark, listing({"a.csv": text}), MANIFEST_SCHEMA)).records()
+    )
     Path(tmp_path, "a.csv").write_bytes(csv_text([record("t1")]).encode())
     with pytest.raises(PySparkException, match="changed while it was being read"):
         records.collect()

@@ -171,7 +171,9 @@ def test_challengers_are_gated_against_the_deployed_bundle_and_wait_for_approval
     deployed = replace(deployed_bundle(spark, data_dir), thresholds=Thresholds(0.0, 1.0))
     results = keyed(challenge(features, deployed, workspace, lenient), "model_name")
 
-    baseline, scored = results.pop("deployed"), rows(score_by_bundle(labeled(features).where(in_splits("test")), deployed))
+    baseline, scored = results.pop("deployed"), rows(
+        score_by_bundle(labeled(features).where(in_splits("test")), deployed)
+    )
     labels, probabilities = np.array([(row["is_fraud"], round(row["fraud_probability"], 9)) for row in scored]).T
     assert (baseline["test_rows"], baseline["training_seconds"], baseline["failed_gates"]) == (len(labels), None, None)
     assert baseline["pr_auc"] == pytest.approx(average_precision(labels, probabilities))
@@ -192,7 +194,9 @@ def test_challengers_are_gated_against_the_deployed_bundle_and_wait_for_approval
     assert [row for row in [baseline, *results.values()] if row["is_proposed"]] == [best]
     (request,) = (read_json(spark, str(path)) for path in Path(workspace.report("promotion_requests")).glob("*.json"))
     assert request["status"] == "awaiting_human_approval" and not Path(workspace.bundles).exists()
-    reloaded = score_by_bundle(labeled(features).where(in_splits("test")), load_bundle(spark, request["candidate_bundle"]))
+    reloaded = score_by_bundle(
+        labeled(features).where(in_splits("test")), load_bundle(spark, request["candidate_bundle"])
+    )
     errors = [(row["fraud_probability"] - row["is_fraud"]) ** 2 for row in rows(reloaded)]
     assert np.mean(errors) == pytest.approx(best["brier_score"], abs=1e-9)
 
@@ -204,7 +208,9 @@ def test_the_benchmark_picks_its_champion_by_the_gates(benchmarked):
     fraud_rate = baseline["test_frauds"] / baseline["test_rows"]
     assert results["always_legitimate"]["pr_auc"] == pytest.approx(fraud_rate)
     assert results["always_legitimate"]["expected_cost"] is results["rules"]["tune_pr_auc"] is None
-    assert all(results[name]["pr_auc"] >= 5 * fraud_rate and results[name]["training_seconds"] > 0 for name in learners())
+    assert all(
+        results[name]["pr_auc"] >= 5 * fraud_rate and results[name]["training_seconds"] > 0 for name in learners()
+    )
     accepted = [
         row
         for row in map(results.get, list(learners())[1:])

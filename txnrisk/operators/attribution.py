@@ -35,7 +35,8 @@ def top_contributions(
 ) -> DataFrame:
     """For each row that the bundle has scored, one row per input among its `limit` largest contributions.
 
-    `input_value` is the value that the model sees, or if not `scaled` the one before division. Columns in `keep` follow.
+    `input_value` is the value that the model sees, or if not `scaled` the one before division. Columns in `keep`
+    follow.
     """
     trees, shown = bundle.classifier.trees(), bundle.encoder if scaled else bundle.encoder.unscaled()
 

@@ -67,7 +67,7 @@ def checksum_audit(manifest: DataFrame, digests: DataFrame) -> DataFrame:
 
 
 def record_statistics(records: DataFrame, splits: Splits = DEFAULTS.splits, also: Sequence[Column] = ()) -> DataFrame:
-    """One row from one pass: the `PROFILE_COLUMNS`, counts of bad amounts and bad times, and `also` other aggregates."""
+    """One row from one pass: the `PROFILE_COLUMNS`, counts of bad amounts and times, and `also` other aggregates."""
     time, amount = F.col("event_timestamp"), F.col("amount")
     frauds = F.count_if(F.col("is_fraud") == 1)
 
@@ -99,7 +99,9 @@ def source_profile(records: DataFrame) -> DataFrame:
     return record_statistics(records, also=[categories]).select(*PROFILE_COLUMNS, "categories")
 
 
-def delivery_checks(statistics: DataFrame, registry_diff: DataFrame, audit: DataFrame, manifest: DataFrame) -> DataFrame:
+def delivery_checks(
+    statistics: DataFrame, registry_diff: DataFrame, audit: DataFrame, manifest: DataFrame
+) -> DataFrame:
     """The violations of each of the eight delivery checks; a failed check hides no other."""
 
     def amounts(totals: DataFrame, **by_check: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building and extending the feature table.
 
-A version of the table has a folder for its first build and one for each extension. Inside, rows lie by month and in time
-order, so that a filter on `event_timestamp` reads only its own period.
+A version of the table has a folder for its first build and one for each extension. Inside, rows lie by month and in
+time order, so that a filter on `event_timestamp` reads only its own period.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def extend_features(
     """Add the transactions from `since` on that the feature table lacks, and return that period of it.
 
     `transactions` is the whole history, of which only the last 30 days before `since` are sorted. The new rows appear
-    all at once or not at all, and stored rows are never touched. The label delay must be the one the table was built with.
+    all at once or not at all, and stored rows are never touched. The label delay must be the one the table was built
+    with.
     """
     spark, files = transactions.sparkSession, Files(transactions.sparkSession)
     version = current_version(spark, workspace.features)

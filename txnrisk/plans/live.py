@@ -56,7 +56,9 @@ def audit_parity(predictions: DataFrame, bundle: Bundle, workspace: Workspace) -
     )
 
     by_feature = audit.select(F.explode("differing_features").alias("feature")).groupBy("feature").count()
-    changes = audit.where("decision_changed").groupBy("live_decision", "offline_decision").agg(F.count("*").alias("events"))
+    changes = (
+        audit.where("decision_changed").groupBy("live_decision", "offline_decision").agg(F.count("*").alias("events"))
+    )
     report = {
         "events": audit.count(),
         "differing_events": dict.fromkeys(NUMERIC_FEATURES, 0) | dict(by_feature.collect()),

@@ -17,7 +17,8 @@ class Files:
     """Path operations through Hadoop, so that they resolve exactly as Spark's own reads do."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str):
@@ -40,7 +41,12 @@ class Files:
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted names in a folder that match a glob; none if there is no such folder."""
         system, location = self._locate(f"{folder}/{pattern}")
-        return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+        if not (found := system.globStatus(location)):
+            return []
+        # One string crosses to Python, instead of two calls for each of what may be very many names.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0"))
 
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)

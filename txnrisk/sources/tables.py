@@ -18,14 +18,18 @@ from txnrisk.functions.numeric import constant
 from txnrisk.runtime import shared_folder
 from txnrisk.sources.files import Files, draft_path
 
-_VERSION_GLOB = "v" + "[0-9]" * 6
+_VERSION_GLOB = "v" + "[0-9]" * 5 + "*[0-9]"
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
+def _version_number(name: str) -> int:
+    return int(name[1:])
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder with a table's newest version, or `path` itself if it has no versions."""
     versions = Files(spark).names(path, _VERSION_GLOB)
-    return f"{path}/{versions[-1]}" if versions else path
+    return f"{path}/{max(versions, key=_version_number)}" if versions else path
 
 
 def add_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
@@ -33,7 +37,7 @@ def add_version(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     files = Files(spark)
     draft = draft_path(path)
     write(draft)
-    newest = max((int(name[1:]) for name in files.names(path, _VERSION_GLOB)), default=0)
+    newest = max(map(_version_number, files.names(path, _VERSION_GLOB)), default=0)
     target = f"{path}/v{newest + 1:06d}"
     files.reveal(draft, target)
     return target

@@ -155,7 +155,9 @@ def start_label_ingestion(
         book.record(book.match(decoded), batch.part)
 
     # New predictions add no rows here, but start a batch, in which held labels are tried again.
-    woken = labels.unionByName(store.predictions.stream_added().where("false").select(*ARRIVAL), allowMissingColumns=True)
+    woken = labels.unionByName(
+        store.predictions.stream_added().where("false").select(*ARRIVAL), allowMissingColumns=True
+    )
     return start(woken, handle, store.checkpoint("label_ingestion"), interval)
 
 

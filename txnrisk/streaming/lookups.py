@@ -37,9 +37,9 @@ def days_between(first_micros: int, last_micros: int) -> range:
 class Lookup:
     """Some `columns` of a growing table, in folders by `shelf`: a day, a bucket of ids or a range of numbers.
 
-    Whenever `LOOSE_PARTS` parts have been added, they are merged into one run, together with the earlier runs that are no
-    larger. So n parts are read as about log n runs, and no row is rewritten more often than that. `roll_up` may shrink
-    rows as they are merged. The table itself is never changed, and a lookup that is lost is rebuilt from it.
+    Whenever `LOOSE_PARTS` parts have been added, they are merged into one run, together with the earlier runs that are
+    no larger. So n parts are read as about log n runs, and no row is rewritten more often than that. `roll_up` may
+    shrink rows as they are merged. The table itself is never changed, and a lookup that is lost is rebuilt from it.
     """
 
     table: AppendTable

@@ -85,7 +85,7 @@ def appending(table: AppendTable, transform: Callable[[Batch], DataFrame]) -> Ha
 
 
 def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str], are_few: bool) -> DataFrame:
-    """The rows of a large table whose keys occur in materialized `rows`; if those are few, the table is not shuffled."""
+    """The rows of a large table whose keys occur in materialized `rows`; few rows spare it a shuffle."""
     wanted = rows.select(*keys)
     return table.join(F.broadcast(wanted) if are_few else wanted.distinct(), list(keys), "left_semi")
 
@@ -120,10 +120,11 @@ def _batches(backlog: DataFrame, order: Column, name: str, bounds_folder: str) -
 
 @contextmanager
 def _planned_for(batch: Batch) -> Iterator[None]:
-    """Run a small batch with one task per core and no replanning. The settings are those of the stream's own session."""
+    """Run a small batch with one task per core and no replanning. Only the stream's own session changes."""
     spark = batch.rows.sparkSession
     tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    changes = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)} if batch.is_small else {}
+    lean = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    changes = lean if batch.is_small else {}
     before = {name: spark.conf.get(name) for name in changes}
     for name, value in changes.items():
         spark.conf.set(name, value)

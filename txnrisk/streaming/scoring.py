@@ -46,7 +46,8 @@ class EventHistory:
     def marks_for(self, arrivals: DataFrame, batch: Batch) -> DataFrame:
         """`gather_marks` for new events, or `HistoryUnavailableError` if the history's own storage fails.
 
-        Any other failure, such as one of the ledger or the shared folder, ends the batch, which is then repeated in full.
+        Any other failure, such as one of the ledger or the shared folder, ends the batch, which is then repeated in
+        full.
         """
         try:
             Files(self._table.spark).make_folder(self._table.path)
