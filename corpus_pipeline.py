@@ -1,9 +1,9 @@
 """From raw documents to token ids, in five stages.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds `documents.parquet` and `benchmark.parquet`, and works on all
-that the stage before it kept. All but the last return the columns they were given. A null or empty text is dropped by the
-first stage; given to a later one, it is kept unchanged and has no tokens. Ids may be null, and of rows that repeat, the
-second stage keeps one.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds `documents.parquet` and `benchmark.parquet`, and works on
+all that the stage before it kept. All but the last return the columns they were given. A null or empty text is dropped
+by the first stage; given to a later one, it is kept unchanged and has no tokens. Ids may be null, and of rows that
+repeat, the second stage keeps one.
 """
 
 from __future__ import annotations
