@@ -51,7 +51,9 @@ def test_a_character_split_over_tokens_appears_with_its_last_token(vocabulary):
 def test_odd_texts_encode_as_in_tiktoken_and_come_back(spark, vocabulary):
     draw = random.Random(1)
     texts = [None, "", " ", "it's  I'LL\n\n\tgo  \x1c\x85 42½", "漢字かな 😀\0 é Привет", "a" * 20_000, prose(0, 60_000)]
-    texts += ["".join(chr(draw.randrange(0xD800)) + draw.choice(["", " ", "a", "1"]) for _ in range(200)) for _ in range(20)]
+    texts += [
+        "".join(chr(draw.randrange(0xD800)) + draw.choice(["", " ", "a", "1"]) for _ in range(200)) for _ in range(20)
+    ]
     encoded = byte_bpe.with_token_ids(documents(spark, texts * 2, [None, 1] * len(texts)), vocabulary)
     found, expected = rows(byte_bpe.with_decoded_text(encoded, vocabulary)), library(vocabulary.ranks)
     assert len(found) == 2 * len(texts)
@@ -62,7 +64,9 @@ def test_odd_texts_encode_as_in_tiktoken_and_come_back(spark, vocabulary):
 
 def test_unknown_ids_empty_tables_and_incomplete_vocabularies(spark, vocabulary):
     lists = [None, [], [vocabulary.ranks[b"a"], -5, None, 10**9, vocabulary.ranks[b"\xe2"]]]
-    decoded = byte_bpe.with_decoded_text(frame(spark, [{"token_ids": ids} for ids in lists], "token_ids array<int>"), vocabulary)
+    decoded = byte_bpe.with_decoded_text(
+        frame(spark, [{"token_ids": ids} for ids in lists], "token_ids array<int>"), vocabulary
+    )
     assert [row["decoded"] for row in rows(decoded)] == [None, "", "a" + "�" * 4]
     assert byte_bpe.with_round_trip(documents(spark, []), vocabulary).isEmpty()
     with pytest.raises(SettingsError):

@@ -30,8 +30,15 @@ def test_the_report_and_the_filter_equal_brute_force(spark):
     long, common = prose(0, 30), prose(1, 25, vocabulary=2)
     items = [(9, long), (10, long[20:]), (2, "Été: TWO words"), (3, "?!"), (4, None), (5, common), (5, "solo")]
     items += [(None, "la " * 12), (6, f"{long[:45]} neverseen")]
-    texts = [f"Before, {long.upper()}; after", " ".join(long.split()[3:12]), " - ".join(long.split()[3:13]), "a\0solo_act\x7f😀"]
-    texts += ["Été two\nwords", "été two words", None, "", "la " * 30, prose(7, 60_000) + " " + long, "solo", "solo", "clean"]
+    texts = [
+        f"Before, {long.upper()}; after",
+        " ".join(long.split()[3:12]),
+        " - ".join(long.split()[3:13]),
+        "a\0solo_act\x7f😀",
+    ]
+    texts += [
+        "Été two\nwords", "été two words", None, "", "la " * 30, prose(7, 60_000) + " " + long, "solo", "solo", "clean"
+    ]
     texts += [prose(seed, 200, vocabulary=2) for seed in range(20, 30)]
     ids = [None, None, *range(8), 50, 50, 50, *range(60, 70)]
     docs, tests = documents(spark, texts, ids), benchmark(spark, items)

@@ -57,7 +57,9 @@ def test_distances_equal_the_plain_out_of_place_measure(spark, profiles):
             for name, theirs in known.items()
         }
         nearest = min(distances, key=distances.get)
-        assert (row["lang_pred"], row["lang_score"]) == (nearest, pytest.approx(1 - distances[nearest] / 150 / len(own)))
+        assert (row["lang_pred"], row["lang_score"]) == (
+            nearest, pytest.approx(1 - distances[nearest] / 150 / len(own))
+        )
         assert keeps_extra_columns(row)
 
 

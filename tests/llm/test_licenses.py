@@ -37,7 +37,9 @@ def test_notices_are_found_inside_longer_texts(spark):
     expected = {
         f"# Tool\n#\n{comment}\n\n{prose(1, 300)}": ["GPL-2.0"],
         f"{prose(2, 80_000)}\nRELEASED UNDER THE MIT LICENCE": ["MIT"],
-        "Some prose here. All rights reserved. More.\nLicensed under CC BY-NC 4.0": ["CC-BY-NC-4.0", "LicenseRef-Proprietary"],
+        "Some prose here. All rights reserved. More.\nLicensed under CC BY-NC 4.0": [
+            "CC-BY-NC-4.0", "LicenseRef-Proprietary"
+        ],
         "// SPDX-License-Identifier: Apache-2.0\n" * 3: ["Apache-2.0"],
         "This work is licensed under the Unheard License.": [],
         "word": [],
@@ -59,5 +61,7 @@ def test_the_query_finds_exactly_the_documents_with_a_notice(spark, data_dir):
     found = keyed(queries.document_licenses(spark, data_dir), "doc_id")
     for row in rows(queries.table(spark, data_dir, "documents")):
         text, own = row["text"] or "", found[row["doc_id"]]
-        assert (own["license"] is not None) == bool(re.search("(?i)(licensed|released) under|all rights reserved", text))
+        assert (own["license"] is not None) == bool(
+            re.search("(?i)(licensed|released) under|all rights reserved", text)
+        )
         assert ("MIT" in own["all_licenses"]) == ("MIT License" in text)

@@ -74,17 +74,25 @@ def test_components_and_pairs_equal_brute_force(spark, texts, tile_shingles):
 
 @pytest.mark.parametrize("percent", [51, 90])
 def test_no_link_is_lost_among_small_sets_at_other_thresholds(spark, percent):
-    distinct = list({shingles(text, 1): text for text in (prose(seed, 1 + seed % 30, 14) for seed in range(250))}.values())
+    distinct = list(
+        {shingles(text, 1): text for text in (prose(seed, 1 + seed % 30, 14) for seed in range(250))}.values()
+    )
     found = JaccardJoin(documents(spark, distinct), width=1, percent=percent).pairs()
-    assert {row[:2] for row in found.collect()} == links({n: shingles(text, 1) for n, text in enumerate(distinct)}, percent)
+    assert {row[:2] for row in found.collect()} == links(
+        {n: shingles(text, 1) for n, text in enumerate(distinct)}, percent
+    )
 
 
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     first, second, third = (prose(seed, 80) for seed in range(3))
-    docs = documents(spark, [first, f"{first} x", first, second, second, third, None, ""], [None, 4, 9, 4, 4, None, 1, 2])
+    docs = documents(
+        spark, [first, f"{first} x", first, second, second, third, None, ""], [None, 4, 9, 4, 4, None, 1, 2]
+    )
     kept = rows(JaccardJoin(docs).deduplicated())
     assert len(kept) == 5 and all(map(keeps_extra_columns, kept))
-    assert {(row["doc_id"], row["text"]) for row in kept} == {(4, f"{first} x"), (4, second), (None, third), (1, None), (2, "")}
+    assert {(row["doc_id"], row["text"]) for row in kept} == {
+        (4, f"{first} x"), (4, second), (None, third), (1, None), (2, "")
+    }
 
 
 def test_an_empty_table_and_a_threshold_too_low(spark):

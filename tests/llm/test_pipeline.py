@@ -11,7 +11,9 @@ DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars
 def write_tables(spark, folder, texts, leak):
     records = [{"doc_id": doc_id, "text": text, "lang": "xx" if doc_id else None} for doc_id, text in texts]
     frame(spark, records, DOCUMENT_SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, [{"item_id": 0, "text": leak}], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame(
+        spark, [{"item_id": 0, "text": leak}], "item_id long, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_path):

@@ -16,7 +16,9 @@ def test_statistics_by_hand(spark):
     measured = documents(spark, ["Go go go now!\n## 42"]).select(quality.text_statistics()).first()[0]
     assert measured.log_words == pytest.approx(math.log(7))
     assert (measured.distinct_word_share, measured.doubled_word_share) == pytest.approx((5 / 6, 1 / 6))
-    assert (measured.capital_share, measured.digit_share, measured.symbol_share) == pytest.approx((1 / 19, 2 / 19, 2 / 19))
+    assert (
+        (measured.capital_share, measured.digit_share, measured.symbol_share) == pytest.approx((1 / 19, 2 / 19, 2 / 19))
+    )
     assert measured.finished_line_share == 0.5
 
 
@@ -42,7 +44,9 @@ def test_compiled_rules_are_few_and_score_as_their_definition(spark):
     assert not runs_python(scored)
     for row in rows(scored):
         values = list(row["measured"].values())
-        fired = [rule for rule in ensemble.rules if all((values[at] > edge) == above for at, above, edge in rule.conditions)]
+        fired = [
+            rule for rule in ensemble.rules if all((values[at] > edge) == above for at, above, edge in rule.conditions)
+        ]
         assert row["quality_score"] == pytest.approx(trees.sigmoid(ensemble.intercept + sum(it.weight for it in fired)))
         assert row["doc_id"] not in range(60, 90) or (row["quality_score"] > 0.5) == (row["doc_id"] % 3 > 0)
         assert keeps_extra_columns(row)

@@ -31,7 +31,17 @@ def brute_force(texts, window):
 
 def test_suffix_arrays_equal_sorted_suffixes():
     draw = random.Random(0)
-    texts = [b"", b"a", b"banana", b"a" * 300, b"ab" * 150, b"\0\0\xff\0", b"", bytes(range(255, -1, -1)), prose(1, 400).encode()]
+    texts = [
+        b"",
+        b"a",
+        b"banana",
+        b"a" * 300,
+        b"ab" * 150,
+        b"\0\0\xff\0",
+        b"",
+        bytes(range(255, -1, -1)),
+        prose(1, 400).encode(),
+    ]
     texts += [bytes(draw.choices(b"\0ab"[: draw.randint(1, 3)], k=draw.randint(0, 90))) for _ in range(600)]
     offsets = offsets_of([len(text) for text in texts])
     found = suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), offsets)
@@ -42,10 +52,15 @@ def test_suffix_arrays_equal_sorted_suffixes():
 @pytest.mark.parametrize(("window", "bucket_bytes"), [(200, 16_384), (200, 600), (12, 200)])
 def test_removal_equals_brute_force(spark, window, bucket_bytes):
     draw, passage = random.Random(3), prose(0, 90)
-    texts = [f"{prose(n, 30)} é {passage[draw.randrange(99) : draw.randrange(200, 430)]} {prose(-n, 9, 77)}" for n in range(1, 40)]
+    texts = [
+        f"{prose(n, 30)} é {passage[draw.randrange(99) : draw.randrange(200, 430)]} {prose(-n, 9, 77)}"
+        for n in range(1, 40)
+    ]
     own = prose(50, 200)
     texts += [None, "", "short", "short", "q" * window, "r" * (window + 1), "xyz" * 400, f"{own[:300]}|{own[:300]}"]
-    texts += [f"<{own[400:][:window]}>", f"[{own[400:][:window]}]", f"<{own[700:][: window - 1]}>", own[700:][: window - 1]]
+    texts += [
+        f"<{own[400:][:window]}>", f"[{own[400:][:window]}]", f"<{own[700:][: window - 1]}>", own[700:][: window - 1]
+    ]
     texts += [prose(60, 60_000) + passage, *["😀" * 10 + prose(61, 70)] * 3]
     ids = [*range(len(texts) - 5), None, None, 7, 7, 7]
     expected = brute_force(texts, window)
@@ -62,7 +77,11 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_equals_brute_force(spark, data_dir):
     docs = rows(queries.table(spark, data_dir, "documents"))
-    expected, found = brute_force([row["text"] for row in docs], 200), keyed(queries.repeated_passages(spark, data_dir), "doc_id")
+    expected, found = brute_force([row["text"] for row in docs], 200), keyed(
+        queries.repeated_passages(spark, data_dir), "doc_id"
+    )
     for row in docs:
         (kept, spans), size = expected[row["text"]], len((row["text"] or "").encode())
-        assert list(found[row["doc_id"]].values())[1:] == [size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
+        assert list(found[row["doc_id"]].values())[1:] == [
+            size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        ]

@@ -16,7 +16,9 @@ CLASHING = "key doc_key row data start end span spans value words term position
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     draw = random.Random(seed)
-    return " ".join("".join("bacedifogu"[int(digit)] for digit in str(draw.randrange(vocabulary))) for _ in range(words))
+    return " ".join(
+        "".join("bacedifogu"[int(digit)] for digit in str(draw.randrange(vocabulary))) for _ in range(words)
+    )
 
 
 def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None) -> DataFrame:

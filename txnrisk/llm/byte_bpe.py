@@ -101,7 +101,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `decoded`, the text of `token_ids`, or null for null. Unknown or null ids and broken characters give U+FFFD."""
+    """Add `decoded`, the text of `token_ids`, or null for null. Unknown or null ids and broken UTF-8 give U+FFFD."""
     codec = _codec(rows, vocabulary)
 
     @F.arrow_udf("string")

@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, labels = stage(edges.select("first", "second")), None
     while labels is None or not edges.isEmpty():
-        ends = edges.select(F.explode(F.array("first", "second")).alias("vertex"), F.least("first", "second").alias("least"))
+        ends = edges.selectExpr("explode(array(first, second)) AS vertex", "least(first, second) AS least")
         merged = stage(ends.groupBy("vertex").agg(F.min("least").alias("component")))
         labels = merged if labels is None else relabel(labels, "component", merged)
         edges = relabel(relabel(edges, "first", merged), "second", merged).where("first <> second")

@@ -24,7 +24,8 @@ def benchmark_matches(index: PositionalIndex, benchmark: DataFrame, window: int
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = items.select("item_id", F.explode(F.transform(firsts, lambda at: F.slice("words", at, window))).alias("words"))
+    each_window = F.explode(F.transform(firsts, lambda first: F.slice("words", first, window)))
+    windows = items.select("item_id", each_window.alias("words"))
     windows = stage(windows.withColumn("phrase_id", digest(F.array_join("words", " "))))
     found = find_phrases(index, windows.select("phrase_id", "words").distinct(), slop)
     owners = broadcast_if_fits(windows.select("phrase_id", "item_id").distinct())
@@ -32,10 +33,11 @@ def benchmark_matches(index: PositionalIndex, benchmark: DataFrame, window: int
 
 
 def contamination_report(index: PositionalIndex, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """For each indexed row: `doc_id`, `n_words`, the sorted `hit_positions`, and the `item_ids` found, as sorted strings.
+    """For each indexed row: `doc_id`, `n_words`, the sorted `hit_positions`, and `item_ids` as sorted strings.
 
-    Both arrays are empty for a clean document, a null text or an empty benchmark. Rows of the benchmark with the same id
-    are one item, and a null id reads as the empty string. Rows with null or repeated ids are each judged by their own text.
+    Both arrays are empty for a clean document, a null text or an empty benchmark. Rows of the benchmark with the same
+    id are one item, and a null id reads as the empty string. Rows with null or repeated ids are each judged by their
+    own text.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     hits = (

@@ -51,7 +51,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure stored rows of numbers, strings and bytes against `BROADCAST_BYTES`."""
-    variable = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    variable = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
     row_bytes = sum(variable, F.lit(8 + 8 * len(rows.columns)).cast("long"))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 

@@ -1,8 +1,8 @@
 """Language identification by rank-order profiles (Cavnar and Trenkle, 1994).
 
-A profile lists the most frequent character n-grams of lower-cased words, each word padded with a boundary on both sides.
-A document gets the language whose profile its own is least out of place in. N-grams are held as 64-bit hashes, whose
-order also settles ties in frequency.
+A profile lists the most frequent character n-grams of lower-cased words, each word padded with a boundary on both
+sides. A document gets the language whose profile its own is least out of place in. N-grams are held as 64-bit hashes,
+whose order also settles ties in frequency.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ _CHARS_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class GramCounter:
-    """Counts n-grams of up to `longest` characters. `letters` maps a code point to its lower case, or 0 if no letter."""
+    """Counts n-grams of up to `longest` characters. `letters` maps letters to lower case, and all else to 0."""
 
     letters: np.ndarray
     longest: int

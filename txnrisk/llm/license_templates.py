@@ -27,7 +27,11 @@ _LICENSES = (
     ("GPL-2.0", "copyleft", ("the GNU General Public License, version 2",)),
     ("GPL-3.0", "copyleft", ("the GNU General Public License, version 3",)),
     ("AGPL-3.0", "copyleft", ("the GNU Affero General Public License, version 3",)),
-    ("CC-BY-SA-4.0", "copyleft", ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License")),
+    (
+        "CC-BY-SA-4.0",
+        "copyleft",
+        ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ),
     (
         "CC-BY-NC-4.0",
         "restricted",

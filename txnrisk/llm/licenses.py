@@ -29,8 +29,8 @@ def with_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     """Add `licenses`, an array of (license, category, dice) with each licence once, the closest match first.
 
     A passage counts for the template it is closest to if their Dice coefficient is at least `min_percent` percent. Ties
-    go to the first licence by name. Case, punctuation, line wrapping and the spelling "licence" make no difference. A null
-    or empty text has no licences. Each row is judged alone, so ids, repeated rows and empty tables need no care.
+    go to the first licence by name. Case, punctuation, line wrapping and the spelling "licence" make no difference. A
+    null or empty text has no licences. Each row is judged alone, so ids, repeated rows and empty tables need no care.
     """
     prepared = _prepared(docs.sparkSession, default_templates() if templates is None else templates)
     closest = let_sql(_closest_sql(prepared, min_percent), own=_bigrams_sql("passage"))
@@ -56,7 +56,7 @@ def _prepared(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
 
 
 def _closest_sql(templates: Sequence[Row], min_percent: int) -> str:
-    """The template closest to the bigrams `own`, among those that size bounds leave; null if none can be close enough."""
+    """The template closest to the bigrams `own`, among those that size bounds leave; null if none is in reach."""
 
     # Dice is 2c / (a + b) with c common bigrams. As c is at most b, reaching p percent takes (200 - p) c >= p a.
     def can_reach(common: str, size: str) -> str:

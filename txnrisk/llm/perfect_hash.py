@@ -15,8 +15,8 @@ _BITS_PER_KEY = 2
 class PerfectHash:
     """Sends n known keys to the slots 0 to n - 1, in about 3.3 bits per key and an expected constant time.
 
-    Each level has a bit for every key that landed there alone; keys that collided try the next level. A key's slot is the
-    number of bits set before its own.
+    Each level has a bit for every key that landed there alone; keys that collided try the next level. A key's slot is
+    the number of bits set before its own.
     """
 
     level_starts: np.ndarray

@@ -64,9 +64,13 @@ GENERATORS = (
         r"(?<![\w.%+-])[\w.%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]++)++",
         needs="contains(text, 'at]') OR contains(text, 'at)')",
     ),
-    Generator("colon_groups", "ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", "contains(text, ':')"),
+    Generator(
+        "colon_groups", "ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", "contains(text, ':')"
+    ),
     Generator("card_groups", "card", r"\d(?<!\d\d)\d{3}(?:(?:[ .-]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})(?!\d)"),
-    Generator("phone_groups", "phone", r"(?=[+(\d])(?<![\w.-])(?:\+\d{1,3} ?)?\(?\d{2,5}\)?[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)"),
+    Generator(
+        "phone_groups", "phone", r"(?=[+(\d])(?<![\w.-])(?:\+\d{1,3} ?)?\(?\d{2,5}\)?[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)"
+    ),
     Generator("id_groups", "national_id", r"\d(?<![\d-]\d)\d\d-\d\d-\d{4}(?![\d-])"),
     Generator(
         "assigned_value",
@@ -142,7 +146,9 @@ def fit_detector(annotated: DataFrame, fit_rows: int = 50_000, miss_cost: float
     others calibrate them and set the thresholds, where a miss costs `miss_cost` times a false alarm.
     """
     candidates = annotated.select(
-        F.xxhash64("text").alias("lot"), F.col("spans").alias("truth"), F.explode(F.expr(_candidates_sql())).alias("span")
+        F.xxhash64("text").alias("lot"),
+        F.col("spans").alias("truth"),
+        F.explode(F.expr(_candidates_sql())).alias("span"),
     )
     is_true = "exists(truth, it -> it.kind = span.kind AND it.start = span.start AND it.end = span.end)"
     sample = (
@@ -223,7 +229,8 @@ def _proposals_sql(generator: Generator) -> str:
     """One generator's spans. Spark reports no match positions, so they are summed from the matches and the gaps."""
     span = let_sql(
         f"""named_struct(
-            'kind', '{generator.kind}', 'generator', '{generator.name}', 'start', ends[i] - length(value), 'end', ends[i],
+            'kind', '{generator.kind}', 'generator', '{generator.name}',
+            'start', ends[i] - length(value), 'end', ends[i],
             'value', value, 'digits', digits, 'certain', {generator.rule},
             'before', right(gaps[i], {CONTEXT_CHARS}), 'after', left(gaps[i + 1], {CONTEXT_CHARS}))""",
         digits="regexp_replace(value, '[^0-9]+', '')",

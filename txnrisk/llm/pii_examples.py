@@ -41,13 +41,33 @@ _FAMILIES = (
     ("secret", ("AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-#" + "*" * 31), (*_PLAIN, "key "), ("",)),
     (None, ("^##.^##.^##.9##", "#.#.9##.####", "##.#.####.##"), (*_PLAIN, "version "), ("",)),
     (None, ("1#:3#:2#", "#:1#:4#", "%%:%%:%%:%%:%%:%%"), _PLAIN, ("",)),
-    (None, ("###############!", "4##############!", "#### #### #### ###!", "##############!"), _PLAIN + _REFERENCES, ("",)),
+    (
+        None,
+        ("###############!", "4##############!", "#### #### #### ###!", "##############!"),
+        _PLAIN + _REFERENCES,
+        ("",),
+    ),
     (None, ("978-#-####-####-#", "16###########", "19## 19## 20## 20##", "#" * 24), _PLAIN + _REFERENCES, ("",)),
     (None, ("^##-###-####", "^#-####-####", "^##-##-####", "^#### ######"), _REFERENCES, ("",)),
-    (None, ("^# ### ###", "^##.###.###", "^## ### ###", "+^.##", "+^ ###"), (*_PLAIN, "total "), ("", " USD", " units")),
+    (
+        None,
+        ("^# ### ###", "^##.###.###", "^## ### ###", "+^.##", "+^ ###"),
+        (*_PLAIN, "total "),
+        ("", " USD", " units"),
+    ),
     (None, ("%" * 32, "%" * 40, "%" * 64), (*_PLAIN, "commit ", "checksum: ", "md5=", "sha1 "), ("",)),
-    (None, ("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~~~_~~~~~~~_20##_~~~~", "~~~~-~~~~~~-~~~-~~~~~-##"), _PLAIN, ("",)),
-    (None, ("~" * 8, "~" * 13, "&~~~~~~~~~", "~~~~~_~~~~#", "20##-0#-1#", "#" * 9), ("note: ", "mode=", "size = ", "id="), ("",)),
+    (
+        None,
+        ("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~~~_~~~~~~~_20##_~~~~", "~~~~-~~~~~~-~~~-~~~~~-##"),
+        _PLAIN,
+        ("",),
+    ),
+    (
+        None,
+        ("~" * 8, "~" * 13, "&~~~~~~~~~", "~~~~~_~~~~#", "20##-0#-1#", "#" * 9),
+        ("note: ", "mode=", "size = ", "id="),
+        ("",),
+    ),
 )
 
 

@@ -1,4 +1,4 @@
-"""A positional inverted index of a corpus, and exact phrase and proximity search in it, in DataFrame operations only."""
+"""A positional inverted index with exact phrase and proximity search, in DataFrame operations only."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def words_of(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """`postings` has (term, doc_key, position) for every word, and `documents` (doc_key, doc_id, n_words) for every row."""
+    """`postings` has (term, doc_key, position) per word, and `documents` (doc_key, doc_id, n_words) per row."""
 
     postings: DataFrame
     documents: DataFrame
@@ -32,8 +32,8 @@ class PositionalIndex:
 def write_index(docs: DataFrame, folder: str) -> PositionalIndex:
     """Index every word of every `text` in a new `folder`. A null text has no words; null and repeated ids are kept.
 
-    Each input partition becomes one segment sorted by term. So nothing is shuffled, and the list of even the most common
-    term is spread over all segments.
+    Each input partition becomes one segment sorted by term. So nothing is shuffled, and the list of even the most
+    common term is spread over all segments.
     """
     texts = docs.select(document_key().alias("doc_key"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     terms = F.array_append(words_of(F.col("text")), _END)
@@ -52,13 +52,15 @@ def read_index(spark: SparkSession, folder: str) -> PositionalIndex:
 
 
 def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every occurrence of `phrases` (a distinct `phrase_id` and its `words`), as phrase_id, doc_key, start and positions.
+    """(phrase_id, doc_key, start, positions) of every occurrence of `phrases`: distinct ids with their `words`.
 
     The list of a phrase's rarest term, less that term's offset, proposes starts. The list of the second rarest thins
-    them out, and only the survivors are looked up in the long lists of the other terms. With `slop`, each other term may
-    lie up to that many words from its place, and one word may serve equal terms. `positions` are the matched words.
+    them out, and only the survivors are looked up in the long lists of the other terms. With `slop`, each other term
+    may lie up to that many words from its place, and one word may serve equal terms. `positions` are the matched words.
     """
-    terms = stage(phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term")))
+    terms = stage(
+        phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term"))
+    )
     frequencies = stage(_lists_of(index.postings, terms).groupBy("term").agg(F.count("*").alias("frequency")))
     rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset"))
     terms = stage(terms.join(frequencies, "term", "left").withColumn("rarity", rarity).drop("frequency"))

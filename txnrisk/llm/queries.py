@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table, as functions of `(spark, data_dir)` with compact, comparable results.
 
-`data_dir` holds `documents`, `embeddings`, `labels` and `benchmark`, each as `<name>.parquet`. Vocabulary files are read
-from `tokenizer_dir`, by default the folder that the environment variable `TOKENIZER_DIR` names.
+`data_dir` holds `documents`, `embeddings`, `labels` and `benchmark`, each as `<name>.parquet`. Vocabulary files are
+read from `tokenizer_dir`, by default the folder that the environment variable `TOKENIZER_DIR` names.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product over a bit-sliced index of quantised vectors.
 
-The index is a table of blocks, each with one bitmap per dimension and bit. Every block of queries meets every index block
-in some task, which adds up the weighted slices and forwards only its k best rows per query.
+The index is a table of blocks, each with one bitmap per dimension and bit. Every block of queries meets every index
+block in some task, which adds up the weighted slices and forwards only its k best rows per query.
 """
 
 from __future__ import annotations
@@ -49,7 +49,9 @@ def build_index(vectors: DataFrame) -> DataFrame:
                 lowest = values.min(initial=0)
                 slices = bit_slices.sliced((values - lowest).T)
                 block = rows["vec_id"].to_numpy(), lowest, np.int32(len(slices)), np.int32(dimensions), slices.tobytes()
-                yield pa.record_batch([[each] for each in block], ["vec_ids", "lowest", "width", "dimensions", "slices"])
+                yield pa.record_batch(
+                    [[each] for each in block], ["vec_ids", "lowest", "width", "dimensions", "slices"]
+                )
 
     return stage(vectors.select("vec_id", "vector").mapInArrow(blocks, INDEX_SCHEMA))
 
@@ -57,8 +59,8 @@ def build_index(vectors: DataFrame) -> DataFrame:
 def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True, block_queries: int = 2048) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of the `k` highest inner products of each quantised query.
 
-    Ties go to the smaller `vec_id`. With `skip_own`, rows with the query's id are no candidates. Shorter vectors count as
-    padded with zeros. A repeated query id is answered once, for its smallest vector; repeated rows of the index are
+    Ties go to the smaller `vec_id`. With `skip_own`, rows with the query's id are no candidates. Shorter vectors count
+    as padded with zeros. A repeated query id is answered once, for its smallest vector; repeated rows of the index are
     separate candidates. Without queries or candidates there are no rows.
     """
     spark = index.sparkSession
@@ -96,7 +98,8 @@ def _search_tile(tile: pa.StructScalar, k: int, skip_own: bool) -> pa.RecordBatc
     query_ids, weights = queries.field("vec_id").to_numpy(), np.zeros((len(queries), dimensions), np.int64)
     for row, vector in zip(weights, queries.field("vector")):
         row[: len(vector)] = vector.values.to_numpy()[:dimensions]
-    # A negative weight counts the complement of its column instead. Like `lowest`, that shifts all of a query's scores alike.
+    # A negative weight counts the complement of its column instead. Like `lowest`, that shifts all
+    # of a query's scores alike.
     columns = np.concatenate([slices, ~slices], axis=1)
     positive, negative = np.maximum(weights, 0), np.maximum(-weights, 0)
     shifts = lowest * weights.sum(axis=1) - ((1 << width) - 1) * negative.sum(axis=1)

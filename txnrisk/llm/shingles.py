@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from txnrisk.llm.arrays import chained, changes, offsets_of, runs, split_words
 from txnrisk.llm.frames import document_key, text_or_empty
 
-CATALOG_SCHEMA = "doc_key binary, doc_id long, set_key binary, n_shingles long, rare_keys array<long>, common_keys array<long>"
+CATALOG_SCHEMA = """
+    doc_key binary, doc_id long, set_key binary, n_shingles long, rare_keys array<long>, common_keys array<long>
+"""
 COMMON_SHINGLES = 200_000
 
 
@@ -35,7 +37,9 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     shingles, sets = runs_of(words, width), []
     for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-        own = np.sort(shingles[start : end - width + 1] if end - start >= width else runs_of(words[start:end], end - start))
+        own = np.sort(
+            shingles[start : end - width + 1] if end - start >= width else runs_of(words[start:end], end - start)
+        )
         sets.append(own[changes(own)])
     return sets
 
@@ -47,8 +51,8 @@ def catalog(docs: DataFrame, width: int, percent: int) -> DataFrame:
     common shingles, or the start and a common shingle, are neighbours in both, and that within a known prefix. The
     keys are those pairs of neighbours. Unlike single shingles, they are hardly ever shared by chance.
 
-    Boilerplate is ordered last, so that it seldom reaches a prefix. Where it does, its keys are listed apart, since only
-    they can have very many holders.
+    Boilerplate is ordered last, so that it seldom reaches a prefix. Where it does, its keys are listed apart, since
+    only they can have very many holders.
     """
     texts = docs.select(document_key().alias("doc_key"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     common, uses = _common_shingles(texts, width)
@@ -56,7 +60,9 @@ def catalog(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch["text"], width)
-            names = [xxhash.xxh3_128_digest(own) if len(own) else key for own, key in zip(sets, batch["doc_key"].to_pylist())]
+            names = [
+                xxhash.xxh3_128_digest(own) if len(own) else key for own, key in zip(sets, batch["doc_key"].to_pylist())
+            ]
             # Copies of a set have the same keys, so one of them in each batch is enough.
             speakers = {name: place for place, name in enumerate(names)}
             keys = [
@@ -82,13 +88,16 @@ def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
             starts, counts = runs(changes(shingles))
             yield pa.record_batch({"shingle": shingles[starts[counts > 1]], "uses": counts[counts > 1]})
 
-    totals = texts.select("text").mapInArrow(repeated, "shingle long, uses long").groupBy("shingle").agg(F.sum("uses").alias("uses"))
+    found = texts.select("text").mapInArrow(repeated, "shingle long, uses long")
+    totals = found.groupBy("shingle").agg(F.sum("uses").alias("uses"))
     top = totals.orderBy(F.desc("uses"), "shingle").limit(COMMON_SHINGLES).toArrow().sort_by("shingle")
     # The last entry is where a search for anything larger ends.
     return np.append(top["shingle"].to_numpy(), np.iinfo(np.int64).max), np.append(top["uses"].to_numpy(), 0)
 
 
-def _neighbour_keys(own: np.ndarray, common: np.ndarray, uses: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _neighbour_keys(
+    own: np.ndarray, common: np.ndarray, uses: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
     places = common.searchsorted(own)
     own_uses = uses[places] * (common[places] == own)
     # Before the first shared pair lie at most the set's own extra shingles, and one common shingle per difference.

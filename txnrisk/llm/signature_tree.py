@@ -55,10 +55,13 @@ class SignatureTree:
 
         words = min(tokens.max(initial=0), _BITS_PER_TOKEN * shared.max(), _MAX_TREE_BITS // len(sets)) // 64 + 1
         bitmaps = np.zeros((len(sets), words), np.uint64)
-        np.bitwise_or.at(bitmaps.ravel(), owners * words + tokens // 64 % words, np.uint64(1) << (tokens % 64).astype(np.uint64))
+        np.bitwise_or.at(
+            bitmaps.ravel(), owners * words + tokens // 64 % words, np.uint64(1) << (tokens % 64).astype(np.uint64)
+        )
         folded = shared - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
 
-        # Sets of like size with the same greatest token become neighbours, which keeps ranges narrow and bitmaps sparse.
+        # Sets of like size with the same greatest token become neighbours, which keeps ranges
+        # narrow and bitmaps sparse.
         greatest = np.zeros(len(sets), np.int64)
         np.maximum.at(greatest, owners, tokens)
         size_class = (4 * np.log2(sizes)).astype(int)

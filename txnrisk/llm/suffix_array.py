@@ -1,8 +1,8 @@
 """Suffix arrays by Lyndon grouping, without recursion (Baier, 2016).
 
 Suffixes start out grouped by their first byte. Groups are then taken from the highest down. By its turn, a group's
-members share their whole Lyndon prefix; each hands that prefix to its previous smaller suffix, which moves up into a new
-group. A second sweep, from the lowest group up, orders each group by the suffixes that follow its Lyndon prefix.
+members share their whole Lyndon prefix; each hands that prefix to its previous smaller suffix, which moves up into a
+new group. A second sweep, from the lowest group up, orders each group by the suffixes that follow its Lyndon prefix.
 
 Many short texts are sorted side by side, one group of each per step, so that every step is a few array operations.
 """

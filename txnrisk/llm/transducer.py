@@ -21,7 +21,9 @@ class MergeTransducer:
 
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 400_000) -> None:
         self._ranks, self._max_arcs = ranks, max_arcs
-        self._prefixes = {prefix: prefix for token in ranks for end in range(len(token)) if (prefix := token[: end + 1])}
+        self._prefixes = {
+            prefix: prefix for token in ranks for end in range(len(token)) if (prefix := token[: end + 1])
+        }
         self._histories: dict[bytes, list[tuple[float, bytes, bytes]] | None] = {}
         self._forget()
 
