@@ -3,12 +3,13 @@
 import json
 from collections import Counter
 from datetime import datetime
+from functools import partial, update_wrapper
 
 import numpy as np
 import pytest
 
 from tests.scores import assert_rank_error, average_precision
-from tests.support import assert_same_rows, keyed, run_queries, run_sql
+from tests.support import SHORT_SEARCH, assert_same_rows, keyed, run_queries, run_sql
 from txnrisk.queries import evaluation, exploration, live, monitoring, training
 from txnrisk.queries.exploration_sql import CHRONOLOGICAL_SPLITS
 from txnrisk.queries.features_sql import FEATURE_TABLE
@@ -16,6 +17,11 @@ from txnrisk.queries.ingestion_sql import PROCESSED_TRANSACTIONS
 from txnrisk.queries.ledger_sql import EVENT_VIOLATIONS, JUDGED_EVENTS, LABEL_VIOLATIONS
 
 
+def with_short_search(query):
+    """The full ranges are searched by `hyperparameter_search`; the jobs built on it need not repeat that."""
+    return update_wrapper(partial(query, settings=SHORT_SEARCH), query)
+
+
 def of(*queries):
     return pytest.mark.parametrize("query", queries)
 
@@ -122,7 +128,7 @@ def test_models_rank_the_test_split_far_above_chance(found, sizes):
         assert lift(own, "score") >= 10
 
 
-@of(training.bootstrap_from_files)
+@of(with_short_search(training.bootstrap_from_files))
 def test_the_bootstrapped_champion_decides_every_test_transaction(found, ask):
     columns = "transaction_id, event_timestamp, amount, is_fraud"
     tested = f"SELECT {columns} FROM ({PROCESSED_TRANSACTIONS}) WHERE event_timestamp >= '2020-07-01 00:00:00+00'"
@@ -133,7 +139,7 @@ def test_the_bootstrapped_champion_decides_every_test_transaction(found, ask):
     assert lift(found, "fraud_probability") >= 5
 
 
-@of(training.model_benchmark)
+@of(with_short_search(training.model_benchmark))
 def test_the_benchmark_has_one_champion_and_learners_far_above_chance(found, sizes):
     fraud_rate = sizes["test", 1] / (sizes["test", 0] + sizes["test", 1])
     assert (len(found), sum(row["is_champion"] for row in found)) == (7, 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.payments import SCHEMA, payment
 from tests.scores import average_precision
-from tests.support import assert_same_rows, frame, keyed, rows
+from tests.support import SHORT_SEARCH, assert_same_rows, frame, keyed, rows
 from txnrisk.errors import TrainingDataError
 from txnrisk.models import experiments
 from txnrisk.models.bundle import dataset_hash, list_bundles, load_bundle, save_bundle
@@ -31,9 +31,6 @@ from txnrisk.queries.inputs import deployed_bundle, stored_features
 from txnrisk.settings import DEFAULTS, QUICK, Costs, Gates, Thresholds, Training
 from txnrisk.sources.reports import read_json
 
-# The registered queries search the full ranges; these tests are about what follows a search.
-SHORT_SEARCH = replace(QUICK, training=replace(QUICK.training, search_rounds=(15, 55)))
-
 
 @pytest.fixture(scope="module")
 def features(spark, data_dir):
