@@ -83,7 +83,8 @@ def test_no_link_is_lost_among_small_sets_at_other_thresholds(spark, percent):
     )
 
 
-def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
+def test_one_row_of_each_group_stays_with_odd_ids_and_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr("txnrisk.llm.frames.BROADCAST_BYTES", -1)
     first, second, third = (prose(seed, 80) for seed in range(3))
     docs = documents(
         spark, [first, f"{first} x", first, second, second, third, None, ""], [None, 4, 9, 4, 4, None, 1, 2]

@@ -53,7 +53,8 @@ class JaccardJoin:
         """Every link between two `classes`, once, as `first_id`, `second_id` and `jaccard`."""
         members = self._members.withColumns({"component": F.col("set_key"), "is_settled": F.lit(False)})
         found = self._search(self._all_tile_pairs(members), _tile_pairs, "first binary, second binary, jaccard double")
-        first, second = (self._class_ids().toDF(name, f"{name}_id") for name in ("first", "second"))
+        class_ids = self._class_ids()
+        first, second = (class_ids.toDF(name, f"{name}_id") for name in ("first", "second"))
         named = found.distinct().join(first, "first").join(second, "second")
         ids = F.sort_array(F.array("first_id", "second_id"))
         return named.select(ids[0].alias("first_id"), ids[1].alias("second_id"), "jaccard")
@@ -61,7 +62,7 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """`doc_id`, `n_shingles` and `component_id`, the smallest id that links lead to; null if they lead to no id."""
         labeled = self._labeled()
-        names = labeled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        names = _totals(labeled, "component", component_id=F.min("doc_id"))
         return labeled.join(names, "component").select("doc_id", "n_shingles", "component_id")
 
     def deduplicated(self) -> DataFrame:
@@ -71,7 +72,7 @@ class JaccardJoin:
         return keyed_rows(self._docs).dropDuplicates(["doc_key"]).join(keepers, "doc_key", "semi").select("row.*")
 
     def _class_ids(self) -> DataFrame:
-        return self._sets.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
+        return _totals(self._sets, "set_key", class_id=F.min("doc_id"))
 
     def _cell_members(self, described: DataFrame) -> DataFrame:
         """(cell, set_key, doc_key, weight). Sets go by a short tag here; two with one tag only meet needlessly."""
@@ -79,7 +80,7 @@ class JaccardJoin:
         rare, common = (described.select(tag, F.explode(name).alias("key")) for name in ("rare_keys", "common_keys"))
         holders = Window.partitionBy("key")
         rare = rare.select("tag", F.min("tag").over(holders).alias("cell"), F.max("tag").over(holders).alias("last"))
-        extremes = common.groupBy("key").agg(F.min("tag").alias("cell"), F.max("tag").alias("last"))
+        extremes = _totals(common, "key", cell=F.min("tag"), last=F.max("tag"))
         met = rare.unionByName(common.join(extremes, "key").drop("key")).where("cell <> last")
         weight = (F.min("n_shingles") + _SET_OVERHEAD).alias("weight")
         sets = self._sets.groupBy("set_key").agg(F.min("doc_key").alias("doc_key"), weight)
@@ -91,7 +92,7 @@ class JaccardJoin:
         First each set is searched in two random tiles of its cell, which is all there is to a cell of one tile, and
         connects a large family in linear time. In larger cells, the sets outside the heaviest component then meet all others.
         """
-        tiles = self._members.groupBy("cell").agg(self._tile_count(F.col("weight")).alias("tiles"))
+        tiles = _totals(self._members, "cell", tiles=self._tile_count(F.col("weight")))
         members = stage(self._members.join(tiles, "cell")).withColumn("component", F.col("set_key"))
         drawn = F.explode(F.array_distinct(F.array(*(_drawn_tile(F.col("tiles"), draw) for draw in range(2)))))
         placed = members.withColumn("tile", drawn).withColumn("other", F.col("tile"))
@@ -100,7 +101,7 @@ class JaccardJoin:
         cut = stage(relabel(members.where("tiles > 1"), "component", merges[0]))
         if not cut.isEmpty():
             weights = cut.groupBy("cell", "component").agg(F.sum("weight").alias("weight"))
-            heaviest = weights.groupBy("cell").agg(F.max(F.struct("weight", "component"))["component"].alias("heaviest"))
+            heaviest = _totals(weights, "cell", heaviest=F.max(F.struct("weight", "component"))["component"])
             cut = cut.join(heaviest, "cell").withColumn("is_settled", F.col("component") == F.col("heaviest"))
             links = self._search(self._all_tile_pairs(stage(cut)), _tile_merges, "first binary, second binary")
             merges.append(connected_components(links))
@@ -116,9 +117,11 @@ class JaccardJoin:
     def _all_tile_pairs(self, members: DataFrame) -> DataFrame:
         """Give each member a `tile`, and a row for every `other` tile of its cell, unless both tiles are settled."""
         is_settled, n_open, n_settled = F.col("is_settled"), F.col("n_open"), F.col("n_settled")
-        counts = members.groupBy("cell").agg(
-            self._tile_count(F.when(is_settled, 0).otherwise(F.col("weight"))).alias("n_open"),
-            self._tile_count(F.when(is_settled, F.col("weight")).otherwise(0)).alias("n_settled"),
+        counts = _totals(
+            members,
+            "cell",
+            n_open=self._tile_count(F.when(is_settled, 0).otherwise(F.col("weight"))),
+            n_settled=self._tile_count(F.when(is_settled, F.col("weight")).otherwise(0)),
         )
         tile = F.when(is_settled, n_open + _drawn_tile(n_settled)).otherwise(_drawn_tile(n_open))
         others = F.sequence(F.lit(0), F.when(is_settled, n_open).otherwise(n_open + n_settled) - 1)
@@ -131,6 +134,11 @@ class JaccardJoin:
         return rows.join(self._texts, "set_key").groupBy("cell", "low", "high").applyInArrow(lambda it: search(it), schema)
 
 
+def _totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Aggregates to be joined back to their rows. Spark splits a skewed key only if both sides are shuffled anew."""
+    return stage(rows.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items())))
+
+
 def _drawn_tile(tiles: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(draw), "cell", "set_key"), tiles)
 
