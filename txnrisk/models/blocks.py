@@ -69,9 +69,11 @@ def to_blocks(rows: DataFrame, vector: str, label: str, layout: Layout) -> RDD:
     return packed.rdd.mapPartitionsWithIndex(join)
 
 
-def kept(blocks: RDD) -> RDD:
-    """Have the next pass cache blocks and write them to the shared folder, from where a lost executor's are reread."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+def kept(blocks: RDD, durably: bool = True) -> RDD:
+    """Have the next pass cache blocks. If kept `durably`, a lost executor's are reread from the shared folder."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    if durably:
+        blocks.checkpoint()
     return blocks
 
 
