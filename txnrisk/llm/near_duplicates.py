@@ -1,16 +1,16 @@
 """An exact Jaccard self-join on word shingles, by signature trees.
 
-Sets that share a key (see `shingles.catalog`) meet in the cell of that key's smallest holder, so a family of near copies
-gathers in a few cells however many keys it shares. Each cell is searched with a signature tree, and a cell too large for
-one task is cut into tiles. No link is lost, and nothing is capped or sampled.
+Sets that share a key (see `shingles.catalog`) meet in the cell of that key's smallest holder, so a family of near
+copies gathers in a few cells however many keys it shares. Each cell is searched with a signature tree, and a cell too
+large for one task is cut into tiles. No link is lost, and nothing is capped or sampled.
 
-In all functions, a null text or one without words has an empty set, which links with nothing. Rows with null or repeated
-ids are each judged by their own text, and an empty table gives no rows.
+In all functions, a null text or one without words has an empty set, which links with nothing. Rows with null or
+repeated ids are each judged by their own text, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,8 @@ class JaccardJoin:
         """The sets with their `component`, without comparing all pairs of a large family of near copies.
 
         First each set is searched in two random tiles of its cell, which is all there is to a cell of one tile, and
-        connects a large family in linear time. In larger cells, the sets outside the heaviest component then meet all others.
+        connects a large family in linear time. In larger cells, the sets outside the heaviest component then meet all
+        others.
         """
         tiles = _totals(self._members, "cell", tiles=self._tile_count(F.col("weight")))
         members = stage(self._members.join(tiles, "cell")).withColumn("component", F.col("set_key"))
@@ -125,13 +126,20 @@ class JaccardJoin:
         )
         tile = F.when(is_settled, n_open + _drawn_tile(n_settled)).otherwise(_drawn_tile(n_open))
         others = F.sequence(F.lit(0), F.when(is_settled, n_open).otherwise(n_open + n_settled) - 1)
-        return members.join(counts.where(n_open > 0), "cell").withColumn("tile", tile).withColumn("other", F.explode(others))
+        return (
+            members.join(counts.where(n_open > 0), "cell")
+            .withColumn("tile", tile)
+            .withColumn("other", F.explode(others))
+        )
 
-    def _search(self, placed: DataFrame, search, schema: str) -> DataFrame:
+    def _search(self, placed: DataFrame, search: Callable[[int, int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `search` to the texts of each pair of tiles."""
-        rows = placed.selectExpr("cell", "least(tile, other) AS low", "greatest(tile, other) AS high", "tile", "set_key", "component")
-        search = partial(search, self._width, self._percent)
-        return rows.join(self._texts, "set_key").groupBy("cell", "low", "high").applyInArrow(lambda it: search(it), schema)
+        rows = placed.selectExpr(
+            "cell", "least(tile, other) AS low", "greatest(tile, other) AS high", "tile", "set_key", "component"
+        )
+        tile_pairs = rows.join(self._texts, "set_key").groupBy("cell", "low", "high")
+        width, percent = self._width, self._percent
+        return tile_pairs.applyInArrow(lambda members: search(width, percent, members), schema)
 
 
 def _totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
@@ -150,7 +158,9 @@ def _tree(rows: pa.Table, width: int, percent: int) -> tuple[SignatureTree, list
 
 def _tile_pairs(width: int, percent: int, rows: pa.Table) -> pa.Table:
     (tree, sets), names = _tree(rows, width, percent), rows["set_key"].to_pylist()
-    links = [(*sorted((names[a], names[b])), both / (len(sets[a]) + len(sets[b]) - both)) for a, b, both in tree.pairs()]
+    links = [
+        (*sorted((names[a], names[b])), both / (len(sets[a]) + len(sets[b]) - both)) for a, b, both in tree.pairs()
+    ]
     kinds = pa.struct({"first": pa.binary(), "second": pa.binary(), "jaccard": pa.float64()})
     return pa.Table.from_struct_array(pa.array(links, kinds))
 
