@@ -1,7 +1,9 @@
+import random
 import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,6 +12,7 @@ from tests.support import frame, keyed, rows
 from txnrisk.errors import SettingsError
 from txnrisk.llm import queries
 from txnrisk.llm.perfect_hash import PerfectHash
+from txnrisk.llm.text_encoder import TextEncoder
 from txnrisk.llm.token_store import TokenStore, write_token_store
 
 TEXTS = [None, "", " \n", "It's  ÉTÉ é ́x J̌\t42!", "😀 ΟΔΟΣ <|endoftext|>", prose(1, 50_000), "x" * 3000]
@@ -45,6 +48,14 @@ def test_shards_hold_the_library_ids_in_id_order_and_keys_find_them(spark, tmp_p
     assert all(payload[row["start"] :][: row["n_tokens"]] == row["token_ids"] for row in fetched.values())
 
 
+def test_word_by_word_encoding_equals_the_library_on_any_characters():
+    draw, definition = random.Random(0), Path(vocabulary_file("word_bpe_49k.json")).read_text(encoding="utf-8")
+    alphabet = [*map(chr, range(0x370)), *"aeStÉß.,!'s   " * 150]
+    texts = ["".join(draw.choices(alphabet, k=60)) for _ in range(3000)]
+    ids, offsets = TextEncoder(True, "<u2", definition).encode(pa.array(texts))
+    assert [[*own, 2] for own in np.split(ids, offsets[1:-1])] == encoded("word_bpe_49k.json", texts)
+
+
 def test_repeated_ids_are_occurrences_and_null_ids_are_left_out(spark, tmp_path):
     docs = documents(spark, ["b", "a", "a", "lost"] + ["c"] * 10_050, [1, 1, 1, None] + [2] * 10_050)
     store = write_token_store(docs, str(tmp_path / "store"), vocabulary_file("word_bpe_49k.json"), 2, by_word=True)

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import io
 import json
-import os
 import struct
 import uuid
 from collections.abc import Iterator, Sequence
@@ -31,9 +30,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txnrisk.errors import SettingsError
-from txnrisk.llm.arrays import changes, offsets_of, runs, split_words
+from txnrisk.llm.arrays import changes, offsets_of, runs
 from txnrisk.llm.frames import ARROW_BATCH_BYTES, limit_arrow_batches, per_worker, text_or_empty
 from txnrisk.llm.perfect_hash import PerfectHash
+from txnrisk.llm.text_encoder import TextEncoder, ignores_white_space
 from txnrisk.runtime import shuffle_partitions
 from txnrisk.sources.files import Files
 
@@ -43,55 +43,9 @@ _SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("offset", "<i8"), (
 _KEY_SCHEMA = "doc_id long, occurrence long"
 _LOCATION_SCHEMA = f"{_KEY_SCHEMA}, shard int, offset long, n_tokens long"
 _TOKENS_PER_READER = 1 << 20
-_REMEMBERED_WORDS = 1_500_000
-_REMEMBERED_LENGTH = 32
 _SPARK_HASH_SEED = 42
 
 
-class TextEncoder:
-    """Encodes texts with the `tokenizers` library into packed ids.
-
-    With `by_word`, which suits tokenizers that drop white space, the library sees each distinct word only once.
-    """
-
-    def __init__(self, by_word: bool, dtype: str, definition: str) -> None:
-        # Spark runs one task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word, self._dtype, self._known = by_word, np.dtype(dtype), {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets of the texts among them."""
-        if not self._by_word:
-            return self._unpacked(pa.array(self._packed(texts.to_pylist()), pa.large_binary()))
-        words, places, word_offsets = split_words(texts)
-        ids, offsets = self._unpacked(pa.array(self._packed_words(words.to_pylist()), pa.large_binary()).take(places))
-        return ids, offsets[word_offsets]
-
-    def _packed_words(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for place, ids in zip(missing, self._packed([words[place] for place in missing])):
-            packed[place] = ids
-            if len(words[place]) <= _REMEMBERED_LENGTH:
-                self._known[words[place]] = ids
-        return packed
-
-    def _packed(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 256):
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + 256], add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}{self._dtype.char}", *encoding.ids)
-
-    def _unpacked(self, packed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        _, offsets, data = packed.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(packed) + 1) // self._dtype.itemsize
-        return np.frombuffer(data or b"", self._dtype, offsets[-1]), offsets
-
-
 @dataclass(frozen=True)
 class TokenStore:
     """A written store. A key is a `doc_id` and an `occurrence`, which counts the rows with that id from 0."""
@@ -185,15 +139,16 @@ def write_token_store(
     """Encode each whole `text` without special tokens, append `end_id`, and write a store in a new `folder`.
 
     A null or empty text is its end id alone. Rows that repeat an id are all stored, as its further occurrences; rows
-    without an id have no key and are left out. An empty table gives an empty store. There are `shards` shards, by default
-    as many as shuffle partitions. `by_word` is several times faster, and is refused if white space reaches the ids.
+    without an id have no key and are left out. An empty table gives an empty store. There are `shards` shards, by
+    default as many as shuffle partitions. `by_word` is several times faster, and is refused if white space reaches the
+    ids.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     files, shards = Files(spark), shards or shuffle_partitions(spark)
     if files.exists(folder):
         raise FileExistsError(f"{folder} exists; a store is written once, into a new folder")
     dtype = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
-    if by_word and not _ignores_white_space(definition):
+    if by_word and not ignores_white_space(definition):
         raise SettingsError("this tokenizer encodes white space, so it cannot be applied word by word")
     limit_arrow_batches(spark)
     files.make_folder(folder)
@@ -221,7 +176,9 @@ def write_token_store(
     return store
 
 
-def _write_shard(store: TokenStore, encoder: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    store: TokenStore, encoder: TextEncoder, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Stream one sorted partition into its shard, and yield where each document went."""
     batch = next(batches, None)
     if batch is None:
@@ -233,7 +190,9 @@ def _write_shard(store: TokenStore, encoder: TextEncoder, batches: Iterator[pa.R
             shard.write(np.insert(ids, offsets[1:], store.end_id).tobytes())
             offsets = written + offsets + np.arange(len(offsets))
             doc_ids = batch["doc_id"].to_numpy()
-            occurrences = np.arange(len(doc_ids)) - np.repeat(*runs(changes(doc_ids))) + last_count * (doc_ids == last_id)
+            occurrences = (
+                np.arange(len(doc_ids)) - np.repeat(*runs(changes(doc_ids))) + last_count * (doc_ids == last_id)
+            )
             written, last_id, last_count = offsets[-1], doc_ids[-1], occurrences[-1] + 1
             columns = [doc_ids, occurrences, batch["shard"], offsets[:-1], np.diff(offsets)]
             yield pa.record_batch(columns, ["doc_id", "occurrence", "shard", "offset", "n_tokens"])
@@ -277,12 +236,6 @@ def _grouped(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[int
             yield int(values[start]), batch.slice(start, length)
 
 
-def _ignores_white_space(definition: str) -> bool:
-    probe = pa.array([" One two,  three's\tfour\n\n5 6\x0b\x0c\r\n( été ) "])
-    whole, by_word = (TextEncoder(flag, "<u4", definition).encode(probe)[0] for flag in (False, True))
-    return np.array_equal(whole, by_word)
-
-
 def _shard_name(shard: int) -> str:
     return f"{shard:05d}.bin"
 
