@@ -75,9 +75,18 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
     searched = buckets.where(~F.col("is_settled")).mapInArrow(
         lambda batches: _search_buckets(batches, window), "data binary, start int, end int"
     )
-    found = found.unionByName(searched.select(piece_key.alias("key"), "start", "end")).withColumnRenamed("key", "piece")
+    found = _merged(found.unionByName(searched.select(piece_key.alias("key"), "start", "end")))
     places = pieces.select("key", piece_key.alias("piece"), F.col("start").alias("shift"))
-    return places.join(found, "piece").selectExpr("key", "shift + start AS start", "shift + end AS end")
+    placed = places.join(found.withColumnRenamed("key", "piece"), "piece")
+    return placed.selectExpr("key", "shift + start AS start", "shift + end AS end")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join the touching spans of each piece, before they are multiplied by its occurrences."""
+    extended = "named_struct('start', done[0].start, 'end', greatest(done[0].end, next.end))"
+    add = f"IF(next.start <= done[0].end, array_prepend(slice(done, 2, size(done)), {extended}), array_prepend(done, next))"
+    listed = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return listed.selectExpr("key", f"inline(aggregate(spans, slice(spans, 1, 1), (done, next) -> {add}))")
 
 
 def _pieces_with_shared_anchors(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
