@@ -33,9 +33,9 @@ def with_repeats_removed(docs: DataFrame, window: int = 200, bucket_bytes: int =
     """Remove each byte of the UTF-8 `text` that lies in `window` bytes which also start anywhere else.
 
     Adds `kept`, the remaining bytes, and `removed_spans`, the maximal removed runs as (start, end). All occurrences go,
-    overlapping ones and those within one document included; strings never reach across documents. A cut may fall inside a
-    character. A null text counts as empty, ids may be null, and repeated rows are copies of each other like any others.
-    `bucket_bytes` bounds the text in one suffix array and does not change the result.
+    overlapping ones and those within one document included; strings never reach across documents. A cut may fall inside
+    a character. A null text counts as empty, ids may be null, and repeated rows are copies of each other like any
+    others. `bucket_bytes` bounds the text in one suffix array and does not change the result.
     """
     limit_arrow_batches(docs.sparkSession)
     data = text_or_empty().cast("binary")
@@ -43,7 +43,9 @@ def with_repeats_removed(docs: DataFrame, window: int = 200, bucket_bytes: int =
     texts = docs.select(document_key().alias("key"), data.alias("data"))
     spans = _repeated_spans(texts, window, anchor_lengths, bucket_bytes)
     # The two names that are added anyway carry the key and the spans through the join.
-    listed = stage(spans.groupBy(F.col("key").alias("kept")).agg(F.collect_set(F.struct("start", "end")).alias("removed_spans")))
+    listed = stage(
+        spans.groupBy(F.col("key").alias("kept")).agg(F.collect_set(F.struct("start", "end")).alias("removed_spans"))
+    )
 
     @F.arrow_udf(f"data binary, spans {_SPANS}")
     def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
@@ -60,7 +62,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
     pieces = stage(_pieces_with_shared_anchors(texts, window, anchor_lengths[0]))
     distinct = stage(pieces.groupBy("anchor", "data").agg((F.count("*") > 1).alias("is_copied")))
     piece_key = digest(F.col("data"))
-    found = distinct.where("is_copied").select(piece_key.alias("key"), F.lit(0).alias("start"), F.length("data").alias("end"))
+    found = distinct.where("is_copied").select(
+        piece_key.alias("key"), F.lit(0).alias("start"), F.length("data").alias("end")
+    )
 
     if len(anchor_lengths) > 1:
         sizes = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("size"))
@@ -71,7 +75,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
             found = found.unionByName(_repeated_spans(again, window, anchor_lengths[1:], bucket_bytes))
             distinct = distinct.join(crowded, "anchor", "anti")
 
-    buckets = distinct.groupBy("anchor").agg(F.collect_list("data").alias("pieces"), F.min("is_copied").alias("is_settled"))
+    buckets = distinct.groupBy("anchor").agg(
+        F.collect_list("data").alias("pieces"), F.min("is_copied").alias("is_settled")
+    )
     searched = buckets.where(~F.col("is_settled")).mapInArrow(
         lambda batches: _search_buckets(batches, window), "data binary, start int, end int"
     )
