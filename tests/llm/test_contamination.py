@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.llm.texts import documents, keeps_extra_columns, prose, runs_python
 from tests.support import assert_same_table, frame, rows, run_sql
 from txnrisk.llm import contamination, postings, queries, queries_sql
@@ -62,6 +64,14 @@ def test_proximity_search_allows_words_to_move_by_the_slop(spark, tmp_path):
         assert dict(found.select("doc_id", "positions").collect()) == expected
 
 
+def test_words_with_the_same_hash_do_not_match_each_other(spark):
+    index = contamination.scratch_index(documents(spark, [prose(0, 200_000, vocabulary=10**12)]))
+    by_hash = index.postings.groupBy("term_hash").agg(F.collect_set("term").alias("terms"))
+    first, second = by_hash.where("size(terms) = 2").first().terms
+    kept = contamination.drop_contaminated(documents(spark, [first, second]), benchmark(spark, [(1, first)]))
+    assert [row.text for row in kept.collect()] == [second]
+
+
 def test_empty_tables(spark):
     assert contamination.drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     assert contamination.drop_contaminated(documents(spark, ["a"]), benchmark(spark, [])).count() == 1

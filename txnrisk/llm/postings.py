@@ -13,6 +13,8 @@ from txnrisk.llm.frames import broadcast_if_fits, document_key, fits_broadcast,
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # No word is empty, so this term can mark the position after each document's last word.
 _END = ""
+# These columns have too many values for Parquet's dictionaries to pay off.
+_WRITE_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in ("term", "term_hash", "position")}
 
 
 def words_of(text: Column) -> Column:
@@ -23,7 +25,7 @@ def words_of(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """`postings` has (term, doc_key, position) per word, and `documents` (doc_key, doc_id, n_words) per row."""
+    """`postings` has (term, term_hash, doc_key, position) per word; `documents` (doc_key, doc_id, n_words) per row."""
 
     postings: DataFrame
     documents: DataFrame
@@ -32,15 +34,17 @@ class PositionalIndex:
 def write_index(docs: DataFrame, folder: str) -> PositionalIndex:
     """Index every word of every `text` in a new `folder`. A null text has no words; null and repeated ids are kept.
 
-    Each input partition becomes one segment sorted by term. So nothing is shuffled, and the list of even the most
-    common term is spread over all segments.
+    Each input partition becomes one segment. So nothing is shuffled, and the list of even the most common term is
+    spread over all segments. Lists are ordered by the hash of their term, which Spark sorts without comparisons.
     """
     texts = docs.select(document_key().alias("doc_key"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     terms = F.array_append(words_of(F.col("text")), _END)
     postings = texts.select("doc_key", F.posexplode(terms).alias("position", "term"))
-    postings.sortWithinPartitions("term").write.parquet(f"{folder}/postings", compression="zstd")
+    segments = postings.sortWithinPartitions(_hash_of("term")).select("*", _hash_of("term"))
+    segments.write.options(**_WRITE_OPTIONS).parquet(f"{folder}/postings", compression="zstd")
 
-    ends = _postings(docs.sparkSession, folder).where(F.col("term") == _END)
+    is_end = (F.col("term_hash") == _hash_of(F.lit(_END))) & (F.col("term") == _END)
+    ends = _postings(docs.sparkSession, folder).where(is_end)
     lengths = stage(ends.select("doc_key", F.col("position").cast("long").alias("n_words")).distinct())
     texts.drop("text").join(lengths, "doc_key").write.parquet(f"{folder}/documents", compression="zstd")
     return read_index(docs.sparkSession, folder)
@@ -61,18 +65,20 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     terms = stage(
         phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term"))
     )
-    frequencies = stage(_lists_of(index.postings, terms).groupBy("term").agg(F.count("*").alias("frequency")))
+    frequencies = stage(_lists_of(index.postings, terms).groupBy("term_hash").agg(F.count("*").alias("frequency")))
     rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset"))
-    terms = stage(terms.join(frequencies, "term", "left").withColumn("rarity", rarity).drop("frequency"))
+    counted = terms.select("*", _hash_of("term")).join(frequencies, "term_hash", "left")
+    terms = stage(counted.select(*terms.columns, rarity.alias("rarity")))
 
-    rarest = broadcast_if_fits(terms.where("rarity = 1").select("term", "phrase_id", "offset"))
-    proposed = index.postings.join(rarest, "term").selectExpr("phrase_id", "doc_key", "position - offset AS start")
+    rarest = terms.where("rarity = 1").select("term", "phrase_id", "offset")
+    anchors = _lists_of(index.postings, rarest).join(broadcast_if_fits(rarest), "term")
+    proposed = anchors.selectExpr("phrase_id", "doc_key", "position - offset AS start")
     second = _intersect(proposed, terms.where("rarity = least(2, length)"), index.postings, slop)
     survivors = stage(second.select(*proposed.columns).distinct())
 
-    postings, touched = index.postings, stage(survivors.select("doc_key").distinct())
+    postings, touched = index.postings, stage(survivors.select(F.xxhash64("doc_key").alias("doc_hash")).distinct())
     if fits_broadcast(touched):
-        postings = postings.join(F.broadcast(touched), "doc_key", "semi")
+        postings = postings.join(F.broadcast(touched), F.xxhash64("doc_key") == F.col("doc_hash"), "semi")
     return (
         _intersect(survivors, terms, postings, slop)
         .groupBy(*proposed.columns, "length")
@@ -83,11 +89,16 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
 
 
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("term string, doc_key binary, position int").parquet(f"{folder}/postings")
+    return spark.read.schema("term string, term_hash int, doc_key binary, position int").parquet(f"{folder}/postings")
+
+
+def _hash_of(term: Column | str) -> Column:
+    return F.shiftrightunsigned(F.hash(term), 1).alias("term_hash")
 
 
 def _lists_of(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    return postings.join(broadcast_if_fits(terms.select("term").distinct()), "term", "semi")
+    """The postings of `terms`, and of any other term with one of their hashes. Matches compare the terms themselves."""
+    return postings.join(broadcast_if_fits(terms.select(_hash_of("term")).distinct()), "term_hash", "semi")
 
 
 def _intersect(starts: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
@@ -98,4 +109,4 @@ def _intersect(starts: DataFrame, terms: DataFrame, postings: DataFrame, slop: i
         "position", F.explode(F.sequence(place - leeway, place + leeway))
     )
     # Document and position are part of the key, so no term can crowd a partition.
-    return expected.join(_lists_of(postings, terms).hint("merge"), ["doc_key", "position", "term"])
+    return expected.join(_lists_of(postings, terms).drop("term_hash").hint("merge"), ["doc_key", "position", "term"])
