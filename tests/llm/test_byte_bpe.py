@@ -3,13 +3,16 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from tests.llm.texts import documents, keeps_extra_columns, prose, vocabulary_file
 from tests.support import frame, keyed, rows
 from txnrisk.errors import SettingsError
 from txnrisk.llm import byte_bpe, queries
+from txnrisk.llm.pieces import Splitter
 from txnrisk.llm.transducer import MergeTransducer, Utf8Stream
 
 
@@ -29,9 +32,23 @@ def test_the_transducer_equals_merging_by_rank_for_any_vocabulary(seed):
     tokens = [bytes((byte,)) for byte in range(256)] + draw.sample(longer, 36)
     ranks = {token: rank for rank, token in enumerate(tokens)}
     transducer, expected = MergeTransducer(ranks, max_arcs=draw.choice((7, 10_000))), library(ranks)
-    for _ in range(400):
-        text = "".join(draw.choices("ab", k=draw.randint(1, 30)))
-        assert np.frombuffer(transducer.encode(text.encode()), "<i4").tolist() == expected.encode_ordinary(text)
+    texts = ["".join(draw.choices("ab", k=draw.randint(1, longest))) for longest in [30] * 400 + [100] * 20]
+    together = transducer.encode_all(pa.array(texts, pa.large_binary())).to_pylist()
+    for text, ids in zip(texts, together, strict=True):
+        assert np.frombuffer(ids, "<i4").tolist() == expected.encode_ordinary(text)
+        assert transducer.encode(text.encode()) == ids
+
+
+@pytest.mark.parametrize("pattern", [byte_bpe.SPLIT_PATTERN, r"(\p{L})+|\p{N}{1,3}|\s*"])
+def test_pieces_are_the_matches_of_the_pattern(pattern):
+    draw, splitter = random.Random(0), Splitter(pattern)
+    parts = [*"'''   stmdrvelS1½.é漢😀\0\n\t\x1c\x85\xa0\u2003\ufeff", "'re", "'ve", "'ll"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(30_000)]
+    for batch in (texts, [], [""], ["", "a'"], ["a's"], ["we'l", "l"], [" ", "a"]):
+        pieces, offsets = splitter.split(pa.array(["sliced off", *batch])[1:])
+        pieces = pieces.cast(pa.string()).to_pylist()
+        expected = [[match[0] for match in regex.finditer(pattern, text) if match[0]] for text in batch]
+        assert [pieces[start:end] for start, end in zip(offsets, offsets[1:])] == expected
 
 
 def test_streamed_bytes_decode_as_they_would_at_once():

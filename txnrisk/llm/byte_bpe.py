@@ -14,20 +14,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingsError
-from txnrisk.llm.arrays import offsets_of
+from txnrisk.llm.arrays import bytes_of
 from txnrisk.llm.frames import limit_arrow_batches, per_worker, text_or_empty
+from txnrisk.llm.pieces import SPLIT_PATTERN, Splitter
 from txnrisk.llm.transducer import MergeTransducer, Utf8Stream
 
-# The GPT-2 rule for cutting a text into the pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_REMEMBERED_PIECES = 300_000
-_REMEMBERED_LENGTH = 32
 _IDS_AT_ONCE = 4096
 
 
@@ -49,35 +44,30 @@ def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-class Codec(dict):
-    """Encodes and decodes Arrow arrays. As a dictionary, it remembers the transducer's output for recent pieces."""
+class Codec:
+    """Encodes and decodes Arrow arrays."""
 
     def __init__(self, pattern: str, ranks: Mapping[bytes, int]) -> None:
-        super().__init__()
-        self._split, self._transducer = regex.compile(pattern).findall, MergeTransducer(ranks)
+        self._splitter, self._transducer = Splitter(pattern), MergeTransducer(ranks)
         # Shifted by one, so that clipping sends ids that are too small or too large to the replacement character.
-        self._tokens = np.full(max(ranks.values()) + 3, "�".encode(), object)
+        tokens = ["�".encode()] * (max(ranks.values()) + 3)
         for token, rank in ranks.items():
-            self._tokens[rank + 1] = token
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._transducer.encode(piece.encode())
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _REMEMBERED_LENGTH:
-            self[piece] = ids
-        return ids
+            tokens[rank + 1] = token
+        self._tokens = pa.array(tokens, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
-        offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+        """The ids of non-null texts. The transducer reads each distinct piece of the batch once."""
+        pieces, first_pieces = self._splitter.split(texts)
+        distinct = pieces.dictionary_encode()
+        ids, offsets = bytes_of(self._transducer.encode_all(distinct.dictionary).take(distinct.indices))
+        return pa.ListArray.from_arrays((offsets[first_pieces] // 4).astype(np.int32), ids.view("<i4"))
 
     def stream(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
         """The text that each further chunk of ids completes, and lastly what is left unfinished."""
         characters = Utf8Stream()
         for ids in chunks:
-            yield characters.feed(b"".join(self._tokens.take(np.asarray(ids, np.int64) + 1, mode="clip").tolist()))
+            tokens = self._tokens.take((np.asarray(ids, np.int64) + 1).clip(0, len(self._tokens) - 1))
+            yield characters.feed(bytes_of(tokens)[0].tobytes())
         yield characters.close()
 
     def decode(self, id_lists: pa.Array) -> pa.Array:

@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import math
 import struct
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from txnrisk.llm.arrays import binary_array, bytes_of
+
 # Tokens that are not emitted yet. The last one may still grow.
 Path = tuple[bytes, ...]
 
+# The symbols are the bytes and the end of a piece.
+_END = 256
+_SYMBOLS = 257
+_LONGEST_IN_STEP = 64
+
 
 class MergeTransducer:
     """Reads bytes once, left to right, and emits what merging by lowest rank would give.
@@ -19,56 +30,86 @@ class MergeTransducer:
     arc emits the tokens that all of them start with. How far output lags depends on the vocabulary, not on the input.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 400_000) -> None:
-        self._ranks, self._max_arcs = ranks, max_arcs
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 500_000) -> None:
+        self._ranks, self._max_arcs, self._tokens = ranks, max_arcs, pa.array(list(ranks), pa.large_binary())
         self._prefixes = {
             prefix: prefix for token in ranks for end in range(len(token)) if (prefix := token[: end + 1])
         }
         self._histories: dict[bytes, list[tuple[float, bytes, bytes]] | None] = {}
         self._forget()
 
-    def _forget(self) -> None:
-        # A state's number is a multiple of 256, so that adding a byte names an arc.
-        self._arcs: dict[int, tuple[bytes, int]] = {}
-        self._numbers: dict[bytes, int] = {b"": 0}
-        self._states: dict[int, tuple[tuple[Path, ...], Path, bytes]] = {0: ((), (), b"")}
-
     def encode(self, piece: bytes) -> bytes:
         """The ids of one piece as little-endian 32-bit integers."""
         if piece in self._ranks and self._history(piece) is None:
             # No merges lead to this token, but a whole piece may still be it.
             return self._packed((piece,))
-        arcs, state, output = self._arcs, 0, []
-        for byte in piece:
+        state, output = 0, []
+        for symbol in (*piece, _END):
             try:
-                emitted, state = arcs[state + byte]
+                emitted, state = self._arcs[state + symbol]
             except KeyError:
-                emitted, state = self._add_arc(state, byte)
-                arcs = self._arcs
+                emitted, state = self._add_arc(state + symbol)
+                (state,) = self._make_room([state])
             output.append(emitted)
-        output.append(self._states[state][2])
         return b"".join(output)
 
-    def _add_arc(self, state: int, byte: int) -> tuple[bytes, int]:
-        paths, complete, _ = self._states[state]
-        symbol = bytes((byte,))
-        paths = [(*path[:-1], longer) for path in paths if (longer := self._prefixes.get(path[-1] + symbol))]
-        paths.append((*complete, self._prefixes[symbol]))
-        settled = commonprefix([path[:-1] for path in paths])
-        is_full = len(self._arcs) >= self._max_arcs
-        if is_full:
-            self._forget()
-        arc = self._packed(settled), self._state_of(tuple(path[len(settled) :] for path in paths))
-        if not is_full:
-            self._arcs[state + byte] = arc
+    def encode_all(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """`encode` for many pieces. They advance in step, so an arc is looked up once for all that take it."""
+        data, offsets = bytes_of(pieces)
+        symbols, firsts = np.insert(data.astype(np.int16), offsets[1:], _END), offsets + np.arange(len(offsets))
+        alone = (np.diff(offsets) > _LONGEST_IN_STEP) | pc.is_in(pieces, self._tokens).to_numpy(zero_copy_only=False)
+        outputs = [b"", *map(self.encode, pieces.filter(alone).to_pylist())]
+        output_at = np.zeros(len(symbols), np.int32)
+        output_at[firsts[:-1][alone]] = np.arange(1, len(outputs))
+
+        at = firsts[:-1][~alone]
+        states = np.zeros(len(at), np.int64)
+        while len(at):
+            names, goes_on = pa.array(states + symbols[at]).dictionary_encode(), symbols[at] != _END
+            known, which = self._arcs.get, names.indices.to_numpy()
+            arcs = [known(name) or self._add_arc(name) for name in names.dictionary.to_numpy().tolist()]
+            output_at[at] = len(outputs) + which
+            outputs += [emitted for emitted, _ in arcs]
+            targets = np.array(self._make_room([target for _, target in arcs]))
+            at, states = at[goes_on] + 1, targets[which[goes_on]]
+        ids, starts = bytes_of(pa.array(outputs, pa.large_binary()).take(output_at))
+        return binary_array(ids, starts[firsts])
+
+    def _forget(self) -> None:
+        # A state's number is a multiple of the number of symbols, so that adding a symbol names an arc.
+        self._arcs: dict[int, tuple[bytes, int]] = {}
+        self._numbers: dict[bytes, int] = {b"": 0}
+        self._states: list[tuple[Path, ...]] = [((),)]
+
+    def _make_room(self, states: list[int]) -> list[int]:
+        """If the table is full, forget all but some states. Returns the numbers that they have from now on."""
+        if len(self._arcs) < self._max_arcs:
+            return states
+        kept = [self._states[state // _SYMBOLS] for state in states]
+        self._forget()
+        return list(map(self._state_of, kept))
+
+    def _add_arc(self, name: int) -> tuple[bytes, int]:
+        number, symbol = divmod(name, _SYMBOLS)
+        before = self._states[number]
+        if symbol == _END:
+            arc = self._packed(before[0]), 0
+        else:
+            byte = bytes((symbol,))
+            paths = [(*path[:-1], grown) for path in before if path and (grown := self._prefixes.get(path[-1] + byte))]
+            paths.append((*before[0], self._prefixes[byte]))
+            settled = commonprefix([path[:-1] for path in paths])
+            arc = self._packed(settled), self._state_of([path[len(settled) :] for path in paths])
+        self._arcs[name] = arc
         return arc
 
-    def _state_of(self, paths: tuple[Path, ...]) -> int:
+    def _state_of(self, paths: Sequence[Path]) -> int:
+        """The state with these open paths. It lists first the one that is right if the piece ends here."""
         pending = b"".join(paths[0])
         if pending not in self._numbers:
             complete = next(path for path in paths if self._may_end(path))
-            self._numbers[pending] = number = len(self._states) << 8
-            self._states[number] = paths, complete, self._packed(complete)
+            self._numbers[pending] = len(self._states) * _SYMBOLS
+            self._states.append((complete, *(path for path in paths if path is not complete)))
         return self._numbers[pending]
 
     def _may_end(self, path: Path) -> bool:
