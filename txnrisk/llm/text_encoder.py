@@ -3,21 +3,41 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from txnrisk.llm.arrays import split_words
+from txnrisk.llm.arrays import bytes_of, split_words
 
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 750_000
 _REMEMBERED_LENGTH = 32
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
 _PUNCTUATION = '.,;:!?")#$%&*'
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_PUNCTUATION}]*)")
+
+
+class _Memory:
+    """Looks up the packed ids of words, and has `encode` work out only those that it has not seen lately."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
+        self._encode, self._known = encode, {}
+
+    def packed(self, words: pa.Array) -> pa.LargeBinaryArray:
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, distinct))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        new_words = [distinct[place] for place in missing]
+        for place, word, ids in zip(missing, new_words, self._encode(new_words)):
+            found[place] = ids
+            if len(word) <= _REMEMBERED_LENGTH:
+                self._known[word] = ids
+        return pa.array(found, pa.large_binary()).take(coded.indices)
 
 
 class TextEncoder:
@@ -32,52 +52,51 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word, self._dtype, self._known = by_word, np.dtype(dtype), {}
-        self._merge = self._tokenizer.model.tokenize
+        self._by_word, self._dtype = by_word, np.dtype(dtype)
+        self._words, self._stems = _Memory(self._packed), _Memory(self._merged)
         self._spellings = self._letter_spellings() if by_word else None
+        probes = [_LATIN_LETTERS, f"camelCase{_PUNCTUATION}", *(f"Word{mark}" for mark in _PUNCTUATION)]
+        if self._packed_words(pa.array(probes)).to_pylist() != list(self._packed(probes)):
+            self._spellings = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         if not self._by_word:
             return self._unpacked(pa.array(self._packed(texts.to_pylist()), pa.large_binary()))
         words, places, word_offsets = split_words(texts)
-        ids, offsets = self._unpacked(pa.array(self._packed_words(words.to_pylist()), pa.large_binary()).take(places))
+        ids, offsets = self._unpacked(self._packed_words(words).take(places))
         return ids, offsets[word_offsets]
 
-    def _packed_words(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        return [self._known.get(word) or self._new_word(word, self._spellings) for word in words]
-
-    def _new_word(self, word: str, spellings: dict[int, str] | None) -> bytes:
-        if spellings and (plain := _PLAIN_WORD.fullmatch(word)):
-            letters, marks = plain.groups()
-            ids = self._pack([token.id for token in self._merge(letters.translate(spellings))])
-            if marks:
-                ids += self._known.get(marks) or self._new_word(marks, None)
-        else:
-            ids = next(self._packed([word]))
-        if len(word) <= _REMEMBERED_LENGTH:
-            self._known[word] = ids
-        return ids
+    def _packed_words(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """Plain words, which are letters and then punctuation, share the ids of their letters in lower case."""
+        if not self._spellings:
+            return self._words.packed(words)
+        stems = pc.ascii_rtrim(words, _PUNCTUATION)
+        is_plain = pc.match_substring_regex(stems, f"^[{_LATIN_LETTERS}]+$")
+        heads = self._stems.packed(pc.if_else(is_plain, pc.ascii_lower(stems), ""))
+        tails = self._words.packed(pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words))
+        return pc.binary_join_element_wise(heads, tails, pa.scalar(b"", pa.large_binary()))
 
     def _letter_spellings(self) -> dict[int, str] | None:
-        """What each letter looks like to the model, if a run of letters reaches it as one piece, letter by letter.
+        """What each letter looks like to the model, unless case matters or an added token looks like a plain word.
 
         Normalising and splitting take most of the library's time, and plain words can then skip both.
         """
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        added = [token.content.strip(_PUNCTUATION) for token in self._tokenizer.get_added_tokens_decoder().values()]
-        if normalizer is None or splitter is None or any(map(_PLAIN_WORD.fullmatch, added)):
+        added = [set(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if normalizer is None or splitter is None or any(map(set(_LATIN_LETTERS + _PUNCTUATION).issuperset, added)):
             return None
         spellings = {
-            ord(letter): "".join(piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(letter)))
+            letter: "".join(piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(letter)))
             for letter in _LATIN_LETTERS
         }
-        probes = [_LATIN_LETTERS, f"camelCase{_PUNCTUATION}", *(f"Word{mark}" for mark in _PUNCTUATION)]
-        agrees = [self._new_word(word, spellings) for word in probes] == list(self._packed(probes))
-        self._known.clear()
-        return spellings if agrees else None
+        ignores_case = all(spelling == spellings[letter.lower()] for letter, spelling in spellings.items())
+        return str.maketrans(spellings) if ignores_case else None
+
+    def _merged(self, stems: list[str]) -> Iterator[bytes]:
+        merge = self._tokenizer.model.tokenize
+        for stem in stems:
+            yield self._pack([token.id for token in merge(stem.translate(self._spellings))]) if stem else b""
 
     def _packed(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), 256):
@@ -88,9 +107,8 @@ class TextEncoder:
         return struct.pack(f"<{len(ids)}{self._dtype.char}", *ids)
 
     def _unpacked(self, packed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        _, offsets, data = packed.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(packed) + 1) // self._dtype.itemsize
-        return np.frombuffer(data or b"", self._dtype, offsets[-1]), offsets
+        data, offsets = bytes_of(packed)
+        return data.view(self._dtype), offsets // self._dtype.itemsize
 
 
 def ignores_white_space(definition: str) -> bool:
