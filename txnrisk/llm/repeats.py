@@ -90,7 +90,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
 def _merged(spans: DataFrame) -> DataFrame:
     """Join the touching spans of each piece, before they are multiplied by its occurrences."""
     extended = "named_struct('start', done[0].start, 'end', greatest(done[0].end, next.end))"
-    add = f"IF(next.start <= done[0].end, array_prepend(slice(done, 2, size(done)), {extended}), array_prepend(done, next))"
+    joined = f"array_prepend(slice(done, 2, size(done)), {extended})"
+    add = f"IF(next.start <= done[0].end, {joined}, array_prepend(done, next))"
     listed = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     return listed.selectExpr("key", f"inline(aggregate(spans, slice(spans, 1, 1), (done, next) -> {add}))")
 
