@@ -64,6 +64,9 @@ def test_from_raw_files_to_live_decisions(spark, run, raw_folder, workspace, tmp
     run("stream-outbox")
     announced = keyed(broker.published().where(f"topic IN ('{topics.ALERTS}', '{topics.PREDICTIONS}')"), "message_key")
     assert len(announced) == run("overview")["transactions"] == run("parity")["rows"] == 50
+    lasting = spark.sql("SELECT timestamp_micros(0) AS started_at, CAST(NULL AS timestamp) AS ended_at")
+    lasting.write.parquet(str(tmp_path / "outages"))
+    assert run("outage-impact", "--outages", tmp_path / "outages")["rows"] == 1
 
     label = message(1, label_payload(min(announced))) | {"topic": topics.LABELS}
     broker.publish(frame(spark, [label], f"{MESSAGE_SCHEMA}, topic string"), "one-label")

@@ -91,6 +91,7 @@ CASES = [
     (live.stream_features, live_sql.LIVE_FEATURES),
     (live.stream_label_feedback, live_sql.LIVE_LABEL_RATES),
     (live.score_transaction_stream, live_sql.LIVE_PREDICTIONS),
+    (live.outage_impact, live_sql.DECISIONS_CHANGED_BY_OUTAGES),
     (live.ingest_label_stream, live_sql.MERGED_LABEL_LEDGER),
     (live.confirmed_label_counts, live_sql.LABEL_COUNTS),
     (live.live_scoring_loop, live_sql.PREDICTIONS_WITH_FEEDBACK),

@@ -47,6 +47,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "prediction-ledger": {"help": "existing prediction ledger to start from"},
     "label-ledger": {"help": "existing label ledger to start from"},
     "outbox": {"help": "existing outbox table to start from"},
+    "outages": {"required": True, "help": "table of periods without history, from started_at to ended_at"},
     "kafka": {"help": "Kafka bootstrap servers (default: topic folders in the workspace)"},
     "events": {"help": "table of transaction messages to replay in place of the topic"},
     "labels": {"help": "table of label messages to replay in place of the topic"},
@@ -306,6 +307,14 @@ def _parity(run: Run) -> Any:
     return _written(run.workspace.report("feature_parity"), audit)
 
 
+@_command("outage-impact", "outages", "bundles", *_STORE)
+def _outage_impact(run: Run) -> Any:
+    """Count the stream's decisions that would change if the history were lost in some periods."""
+    outages = read_table(run.spark, run.options.outages)
+    impact = live.weigh_outages(run.store().predictions.read_added(), outages, run.bundle(), run.workspace)
+    return _written(run.workspace.report("outage_impact"), impact)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("txnrisk", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

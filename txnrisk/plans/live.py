@@ -1,4 +1,4 @@
-"""Jobs on what the scoring stream has stored: explaining its alerts, and checking its features against a rebuild."""
+"""Jobs on what the scoring stream has stored: explaining its alerts, checking its features and weighing outages."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from txnrisk.functions.risk import is_alert
 from txnrisk.models.bundle import Bundle
 from txnrisk.operators.attribution import top_contributions
 from txnrisk.operators.features import feature_table
+from txnrisk.operators.outages import outage_impact
 from txnrisk.operators.scoring import score_by_bundle
 from txnrisk.plans.workspace import Workspace
 from txnrisk.schemas import NUMERIC_FEATURES, TRANSACTION_COLUMNS
@@ -68,5 +69,11 @@ def audit_parity(predictions: DataFrame, bundle: Bundle, workspace: Workspace) -
     return audit
 
 
+def weigh_outages(predictions: DataFrame, outages: DataFrame, bundle: Bundle, workspace: Workspace) -> DataFrame:
+    """Write how the decisions of `bundle` would have changed if the history had been lost in the given periods."""
+    impact = outage_impact(_served_by(predictions, bundle), outages, bundle)
+    return replace_table(impact, workspace.report("outage_impact"))
+
+
 def _served_by(predictions: DataFrame, bundle: Bundle) -> DataFrame:
     return predictions.where(F.col("model_version") == bundle.lineage.model_version)

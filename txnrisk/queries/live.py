@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import messages, service_metrics
 from txnrisk.operators.labels import label_rate_columns
-from txnrisk.plans.live import audit_parity, explain_alerts
-from txnrisk.queries.inputs import deployed_bundle, new_workspace, table_path, transactions
+from txnrisk.plans.live import audit_parity, explain_alerts, weigh_outages
+from txnrisk.queries.inputs import deployed_bundle, new_workspace, table, table_path, transactions
 from txnrisk.runtime import spread
 from txnrisk.schemas import NUMERIC_FEATURES
 from txnrisk.settings import utc
@@ -114,6 +114,12 @@ def feature_parity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_parity(served, deployed_bundle(spark, data_dir), new_workspace(spark, "parity"))
 
 
+def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: how many of the stream's approvals and blocks each outage in `history_outages` costs, and for how much."""
+    served, outages = _scored(spark, data_dir).predictions.read_added(), table(spark, data_dir, "history_outages")
+    return weigh_outages(served, outages, deployed_bundle(spark, data_dir), new_workspace(spark, "outages"))
+
+
 def _ingested_labels(spark: SparkSession, data_dir: str) -> feedback.LabelBook:
     store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
     feedback.start_label_ingestion(_replayed(spark, data_dir, LABELS), store, broker).awaitTermination()

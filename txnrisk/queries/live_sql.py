@@ -2,7 +2,7 @@
 
 from txnrisk.operators.service_metrics import LATENCY_BOUNDS_MS, SCORE_BOUNDS
 from txnrisk.queries.features_sql import features_of
-from txnrisk.queries.ledger_sql import FIRST_EVENTS, FIRST_LABELS, JUDGED_EVENTS, label_rates_of
+from txnrisk.queries.ledger_sql import DEGRADED_SCORES, FIRST_EVENTS, FIRST_LABELS, JUDGED_EVENTS, label_rates_of
 from txnrisk.queries.scoring_sql import scored_by_bundle
 from txnrisk.schemas import NUMERIC_FEATURES
 
@@ -41,6 +41,33 @@ LIVE_PREDICTIONS = f"""
 SELECT {_PREDICTION_COLUMNS} FROM ({scored_by_bundle(_live_features(f"SELECT *, {_PRIOR_RATES} FROM ({_NEW_EVENTS})"))})
 """
 
+_MERGED_OUTAGES = """
+WITH periods AS (
+    SELECT started_at, coalesce(ended_at, 'infinity') AS until FROM history_outages WHERE until > started_at
+), starts AS (
+    SELECT p.started_at FROM periods p ANTI JOIN periods o ON o.started_at < p.started_at AND o.until >= p.started_at
+), ends AS (
+    SELECT p.until FROM periods p ANTI JOIN periods o ON o.started_at <= p.until AND o.until > p.until
+)
+SELECT started_at, min(until) AS until FROM starts JOIN ends ON until > started_at GROUP BY started_at
+"""
+
+DECISIONS_CHANGED_BY_OUTAGES = f"""
+SELECT started_at, if(isfinite(until), until, NULL) AS ended_at, count(*) AS events,
+    count(*) FILTER (is_held) AS held_up, count(*) FILTER (is_missed) AS missed_blocks,
+    count(*) FILTER (is_extra) AS extra_blocks, sum(if(is_held, amount, 0)) AS held_up_dollars,
+    sum(if(is_missed, amount, 0)) AS missed_blocks_dollars, sum(if(is_extra, amount, 0)) AS extra_blocks_dollars
+FROM (
+    SELECT transaction_id, amount, s.decision = 'APPROVE' AND d.decision <> 'APPROVE' AS is_held,
+        s.decision = 'BLOCK' AND d.decision <> 'BLOCK' AS is_missed,
+        s.decision <> 'BLOCK' AND d.decision = 'BLOCK' AS is_extra
+    FROM ({LIVE_PREDICTIONS}) s JOIN ({DEGRADED_SCORES}) d USING (transaction_id)
+)
+JOIN (SELECT transaction_id, received_at FROM ({FIRST_EVENTS})) USING (transaction_id)
+JOIN ({_MERGED_OUTAGES}) ON received_at >= started_at AND received_at < until
+GROUP BY started_at, until
+"""
+
 _EVERY_LABEL = f"""
 SELECT transaction_id, is_fraud, observed_at, label_source, '-infinity'::TIMESTAMPTZ AS labeled_at, false AS is_new
 FROM label_ledger
