@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from tests.parallel import ReportWriter, run_in_groups
 from txnrisk.operators.ordered import SLICE_ROWS_SETTING
 from txnrisk.plans.workspace import Workspace
 from txnrisk.runtime import session_builder
@@ -16,23 +15,6 @@ JVM_OPTIONS = (
 )
 
 
-def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR whose tables the tests read")
-    parser.addoption("--serial", action="store_true", help="run all test modules in this one process")
-    parser.addoption("--report-to", help="also append each result to this file, as JSON")
-
-
-def pytest_configure(config):
-    if path := config.getoption("--report-to", None):
-        config.pluginmanager.register(ReportWriter(config, path))
-
-
-def pytest_runtestloop(session):
-    option = session.config.getoption
-    in_this_process = option("--serial", True) or option("collectonly") or option("usepdb") or session.testsfailed
-    return None if in_this_process else run_in_groups(session) or None
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

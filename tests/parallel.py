@@ -37,25 +37,30 @@ class ReportWriter:
 
 def run_in_groups(session: pytest.Session) -> bool:
     """Run the collected tests and report them as the session's own; False if they form a single group."""
-    config, groups = session.config, defaultdict(list)
+    groups = defaultdict(list)
     for item in session.items:
-        groups[item.path.parent, *(item.path.stem in names for names in GROUPS)].append(item.nodeid)
+        groups[item.path.parent, *(item.path.stem in names for names in GROUPS)].append(item)
     if len(groups) < 2:
         return False
-
-    def run(tests: list[str]) -> list[str]:
-        with tempfile.NamedTemporaryFile("r") as reports:
-            options = [f"--{name}={config.getoption(name) or 0}" for name in ("tables", "maxfail")]
-            command = [sys.executable, "-m", "pytest", "--serial", f"--report-to={reports.name}", *options, *tests]
-            child = subprocess.run(command, cwd=config.rootpath, capture_output=True, text=True, errors="replace")
-            lines = reports.readlines()
-        if child.returncode and not any(json.loads(line)["outcome"] == "failed" for line in lines):
-            raise RuntimeError(f"a test process ended with code {child.returncode}:\n{child.stdout}{child.stderr}")
-        return lines
-
     with ThreadPoolExecutor(len(groups)) as pool:
-        for finished in as_completed([pool.submit(run, tests) for tests in groups.values()]):
-            for line in finished.result():
-                report = config.hook.pytest_report_from_serializable(config=config, data=json.loads(line))
-                config.hook.pytest_runtest_logreport(report=report)
+        for finished in as_completed([pool.submit(_run, session.config, items) for items in groups.values()]):
+            for report in finished.result():
+                session.config.hook.pytest_runtest_logreport(report=report)
     return True
+
+
+def _run(config: pytest.Config, items: list[pytest.Item]) -> list[pytest.TestReport]:
+    """The reports of a child process. If it dies, every test that it did not finish has failed."""
+    with tempfile.NamedTemporaryFile("r") as lines:
+        options = [f"--{name}={config.getoption(name) or 0}" for name in ("tables", "maxfail")]
+        command = [sys.executable, "-m", "pytest", "--serial", f"--report-to={lines.name}", *options]
+        command += [item.nodeid for item in items]
+        child = subprocess.run(command, cwd=config.rootpath, capture_output=True, text=True, errors="replace")
+        reports = [config.hook.pytest_report_from_serializable(config=config, data=json.loads(line)) for line in lines]
+    stopped_at_failure = child.returncode == pytest.ExitCode.TESTS_FAILED and any(report.failed for report in reports)
+    if stopped_at_failure:
+        return reports
+    finished = {report.nodeid for report in reports if report.when == "teardown"}
+    reason = f"the test process ended with code {child.returncode}:\n{child.stdout[-2000:]}{child.stderr[-2000:]}"
+    unfinished = (item for item in items if item.nodeid not in finished)
+    return reports + [pytest.TestReport(item.nodeid, item.location, {}, "failed", reason, "call") for item in unfinished]
