@@ -71,6 +71,7 @@ def top_rows(numbers: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarr
 
 
 def values_at(numbers: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The numbers at some places, modulo 2**64."""
-    bits = numbers[:64, columns, rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)
-    return (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64)
+    """The numbers at some places, as Python integers if they may not fit 64 bits."""
+    kind = np.int64 if len(numbers) < 63 else object
+    bits = numbers[:, columns, rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)
+    return (bits.astype(kind) << np.arange(len(bits)).astype(kind)[:, None]).sum(axis=0)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import bit_slices
 from txnrisk.llm.frames import limit_arrow_batches, stage
+from txnrisk.llm.vectors import checked, quantised, saturated, unbounded
 from txnrisk.runtime import shuffle_partitions
 
-INDEX_SCHEMA = "vec_ids array<long>, lowest long, width int, dimensions int, slices binary"
+INDEX_SCHEMA = "vec_ids array<long>, lowest double, width int, dimensions int, slices binary"
 
 # Queries are taken together until their bitmaps have this many words, which keeps the adders in the processor's cache.
 _WORDS_AT_ONCE = 1024
@@ -27,13 +28,9 @@ _WORDS_AT_ONCE = 1024
 def quantise(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
     """`vec_id` and `vector`, with each component x of `embedding` as floor(scale * x).
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the scaled vector is
-    longer than 2**31, so that an inner product might not fit 64 bits.
+    Rows take no part if their id or vector is null, or if a component is null or not finite.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    return quantised(embeddings, scale)
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
@@ -47,7 +44,7 @@ def build_index(vectors: DataFrame) -> DataFrame:
                 rows = batch.filter(lengths == dimensions).sort_by("vec_id")
                 values = rows["vector"].flatten().to_numpy().reshape(len(rows), dimensions)
                 lowest = values.min(initial=0)
-                slices = bit_slices.sliced((values - lowest).T)
+                slices = bit_slices.sliced((_integers(values, np.abs(values).max(initial=0)) - int(lowest)).T)
                 block = rows["vec_id"].to_numpy(), lowest, np.int32(len(slices)), np.int32(dimensions), slices.tobytes()
                 yield pa.record_batch(
                     [[each] for each in block], ["vec_ids", "lowest", "width", "dimensions", "slices"]
@@ -61,7 +58,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True, b
 
     Ties go to the smaller `vec_id`. With `skip_own`, rows with the query's id are no candidates. Shorter vectors count
     as padded with zeros. A repeated query id is answered once, for its smallest vector; repeated rows of the index are
-    separate candidates. Without queries or candidates there are no rows.
+    separate candidates. Without queries or candidates there are no rows. The job fails only if a score that it would
+    return does not fit a BIGINT.
     """
     spark = index.sparkSession
     asked = stage(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
@@ -86,7 +84,11 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True, b
     tiles = index_tiles.repartition(tasks, *tile).join(query_tiles.repartition(tasks, *tile).hint("merge"), tile)
     best = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", checked("score"))
+
+
+def _integers(values: np.ndarray, largest_result: float) -> np.ndarray:
+    return values.astype(np.int64) if largest_result < 2.0**61 else unbounded(values)
 
 
 def _search_tile(tile: pa.StructScalar, k: int, skip_own: bool) -> pa.RecordBatch:
@@ -95,20 +97,21 @@ def _search_tile(tile: pa.StructScalar, k: int, skip_own: bool) -> pa.RecordBatc
     words = -(-len(vec_ids) // 64)
     slices = np.frombuffer(tile["slices"].as_py(), "<u8").reshape(width, dimensions, words)
 
-    query_ids, weights = queries.field("vec_id").to_numpy(), np.zeros((len(queries), dimensions), np.int64)
+    query_ids, weights = queries.field("vec_id").to_numpy(), np.zeros((len(queries), dimensions))
     for row, vector in zip(weights, queries.field("vector")):
         row[: len(vector)] = vector.values.to_numpy()[:dimensions]
+    weights = _integers(weights, (abs(lowest) + 2.0**width) * (np.abs(weights).sum(axis=1).max() + 1))
     # A negative weight counts the complement of its column instead. Like `lowest`, that shifts all
     # of a query's scores alike.
     columns = np.concatenate([slices, ~slices], axis=1)
     positive, negative = np.maximum(weights, 0), np.maximum(-weights, 0)
-    shifts = lowest * weights.sum(axis=1) - ((1 << width) - 1) * negative.sum(axis=1)
+    shifts = int(lowest) * weights.sum(axis=1) - ((1 << width) - 1) * negative.sum(axis=1)
 
     found, step = [], max(1, _WORDS_AT_ONCE // words)
     for some in (slice(start, start + step) for start in range(0, len(query_ids), step)):
         scores = bit_slices.weighted_sums(columns, np.hstack([positive[some], negative[some]]))
         allowed = bit_slices.bitmaps((vec_ids != query_ids[some, None]) | (not skip_own))
         askers, rows = bit_slices.top_rows(scores, allowed, k)
-        exact = bit_slices.values_at(scores, askers, rows) + shifts[some][askers]
+        exact = saturated(bit_slices.values_at(scores, askers, rows) + shifts[some][askers])
         found.append((query_ids[some][askers], vec_ids[rows], exact))
     return pa.record_batch([np.concatenate(parts) for parts in zip(*found)], ["query_id", "vec_id", "score"])
