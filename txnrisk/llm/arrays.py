@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -57,6 +59,13 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def in_pieces(values: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+    """Runs of whole texts or byte strings of about `size` bytes, since working arrays are many times as large."""
+    # Short values count for more, so that the arrays with a line per value stay small too.
+    weights = np.maximum(pc.binary_length(values).fill_null(0).to_numpy(), 256)
+    return (values.slice(*piece) for piece in zip(*runs(changes(offsets_of(weights)[:-1] // size))))
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split non-null texts at ASCII white space into distinct words, each word's place among them, and text offsets."""
     pieces = pc.ascii_split_whitespace(texts)

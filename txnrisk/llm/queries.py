@@ -11,15 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.llm import byte_bpe, contamination, language, licenses, pii, quality, repeats, search
+from txnrisk.llm import byte_bpe, contamination, hard_negatives, language, licenses, pii, quality, repeats, search
+from txnrisk.llm.alignment import TokenAligner
 from txnrisk.llm.frames import text_or_empty
 from txnrisk.llm.near_duplicates import JaccardJoin
+from txnrisk.llm.simhash import SimHashJoin
 from txnrisk.llm.token_store import write_token_store
 from txnrisk.runtime import shared_folder
 from txnrisk.sources.files import Files
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -136,6 +139,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(table(spark, data_dir, "documents")).components()
 
 
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is a multiple of 50 and its five best positives, which three negatives are hardest?
+
+    A negative scores from 50% to 95% of its positive. Every seventh row has its label moved on by one, as label noise.
+    """
+    label = F.col("label").cast("long")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label)
+    vectors = hard_negatives.labelled_vectors(table(spark, data_dir, "embeddings").withColumn("label", noisy))
+    return hard_negatives.mine_triples(vectors, F.col("vec_id") % 50 == 0)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How do two tokenizers' tokens line up in each document, and how usual are its links in the corpus?"""
+    aligner = TokenAligner(spark, *(vocabulary_path(name, tokenizer_dir) for name in ALIGNED_VOCABULARIES))
+    summaries = aligner.summaries(table(spark, data_dir, "documents"))
+    return aligner.agreement(summaries, aligner.pair_counts(summaries))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are connected by SimHash fingerprints that differ in three bits or fewer?"""
+    components = SimHashJoin(table(spark, data_dir, "documents")).components()
+    return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row is in one of several folds by its id. Rows without an id are in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

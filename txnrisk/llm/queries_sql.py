@@ -15,6 +15,28 @@ FROM scores
 QUALIFY rank <= 5
 """
 
+HARD_NEGATIVE_TRIPLES = """
+WITH vectors AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label::BIGINT + 1) % 10, label) AS label,
+           list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE embeddings.label IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_positive,
+           list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON anchor.vec_id <> other.vec_id
+    WHERE anchor.vec_id % 50 = 0
+), positives AS (
+    FROM scores WHERE is_positive QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INTEGER AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_positive AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
 BENCHMARK_OVERLAP = r"""
 WITH texts AS (
     SELECT is_item, id, regexp_extract_all(

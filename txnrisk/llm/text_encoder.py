@@ -19,7 +19,7 @@ _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192,
 _PUNCTUATION = '.,;:!?")#$%&*'
 
 
-class _Memory:
+class WordMemory:
     """Looks up the packed ids of words, and has `encode` work out only those that it has not seen lately."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
@@ -53,7 +53,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word, self._dtype = by_word, np.dtype(dtype)
-        self._words, self._stems = _Memory(self._packed), _Memory(self._merged)
+        self._words, self._stems = WordMemory(self._packed), WordMemory(self._merged)
         self._spellings = self._letter_spellings() if by_word else None
         probes = [_LATIN_LETTERS, f"camelCase{_PUNCTUATION}", *(f"Word{mark}" for mark in _PUNCTUATION)]
         if self._packed_words(pa.array(probes)).to_pylist() != list(self._packed(probes)):
