@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -92,6 +93,23 @@ def _same(got: object, wanted: object, tolerance: float) -> bool:
     return got == wanted
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def spark_jobs(spark: SparkSession, run: Callable[[], object]) -> int:
+    """How many Spark jobs a call takes."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    run()
+    return scheduler.numTotalJobs() - before
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

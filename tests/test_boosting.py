@@ -1,16 +1,24 @@
 """The exported trees, replayed row by row from the table alone."""
 
 from dataclasses import replace
-from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.scores import average_precision
+from tests.support import rows, setting, spark_jobs
+from tests.trees import FitRows, members, trees_of
 from txnrisk.models import learners
+from txnrisk.models.bins import CUTS_PER_CLASS
+from txnrisk.models.blocks import TASK_ROWS_SETTING, luck
 from txnrisk.models.classifiers import INPUTS
-from txnrisk.models.experiments import ModelData
+from txnrisk.models.experiments import ModelData, score_with_all
+from txnrisk.models.growth import MIN_GAIN, Sapling
+from txnrisk.operators.splits import labeled
 from txnrisk.plans.training import export_trees, load_model
+from txnrisk.queries import training
 from txnrisk.queries.inputs import stored_features
 from txnrisk.settings import QUICK
 
@@ -20,20 +28,6 @@ def data(spark, data_dir):
     return ModelData.prepare(stored_features(spark, data_dir))
 
 
-def members(tree, value_of, size):
-    """Which rows reach each node."""
-    reached = {0: np.ones(size, bool)}
-    for node in tree:
-        if node["left_no"] is not None:
-            goes_left, own = value_of(node) <= node["threshold"], reached[node["node_no"]]
-            reached |= {node["left_no"]: own & goes_left, node["right_no"]: own & ~goes_left}
-    return reached
-
-
-def trees_of(nodes):
-    return [list(tree) for _, tree in groupby(rows(nodes.orderBy("tree_no", "node_no")), lambda node: node["tree_no"])]
-
-
 def test_exported_trees_keep_their_budgets_and_score_as_the_saved_models(spark, data, workspace):
     settings = replace(
         QUICK, training=replace(QUICK.training, boosting_rounds=14, boosting_depth=3, boosting_leaves=12)
@@ -58,7 +52,7 @@ def test_exported_trees_keep_their_budgets_and_score_as_the_saved_models(spark,
             if name == "boosted_depthwise":
                 assert max(depths.values()) == 3 and min(node["hessian"] for node in tree) >= 3
                 continue
-            assert len(tree) - len(gains) <= 12
+            assert len(tree) - len(gains) == 12
             for number, gain in gains.items():
                 waiting = [other for other in gains if other < tree[number]["left_no"] <= tree[other]["left_no"]]
                 assert gain == pytest.approx(max(map(gains.get, waiting)))
@@ -66,20 +60,89 @@ def test_exported_trees_keep_their_budgets_and_score_as_the_saved_models(spark,
         assert [row["score"] for row in scored] == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
-@pytest.mark.parametrize("name", learners.boosters())
-def test_node_totals_cover_all_partitions_under_all_earlier_trees(spark, data, monkeypatch, name):
-    monkeypatch.setattr(learners, "MIN_PARTITION_ROWS", 100)
-    fit_rows, booster = data.training_set("train"), replace(learners.boosters()[name], rounds=8, row_share=1.0)
-    model = learners.fit_all({name: booster}, fit_rows).classifiers[name]
-    assert fit_rows.rows.rdd.getNumPartitions() > 1
-
-    inputs, labels = map(np.array, zip(*((row[INPUTS].toArray(), row["is_fraud"]) for row in fit_rows.rows.collect())))
-    weights, margins = np.take(fit_rows.class_weights(booster), labels), np.full(len(labels), model.base_margin)
-    for tree in trees_of(model.node_table(spark)):
-        chances = 1 / (1 + np.exp(-margins))
-        reached = members(tree, lambda node: inputs[:, node["input_no"]], len(labels))
+def replayed(trees, booster, fit, base_margin):
+    """For each tree: its nodes, and the exact totals and best gain of each node over the tree's sampled rows."""
+    weight = booster.fraud_weight
+    weights = np.take([1, weight] if weight else len(fit.labels) / (2 * np.bincount(fit.labels)), fit.labels)
+    margins, size = np.full(len(weights), base_margin), 1 if booster.growth == "depthwise" else 2
+    for tree_no, tree in enumerate(trees):
+        chances, is_sampled = 1 / (1 + np.exp(-margins)), luck(fit.keys, 42, "tree", tree_no) <= booster.row_share
+        measures = np.array([weights * (chances - fit.labels), weights * chances * (1 - chances), np.ones(len(weights))])
+        goes_left = fit.goes_left[:, Sapling(booster, fit.bins, tree_no, 1.0).candidates]
+        reached, facts = members(tree, lambda node: fit.inputs[:, node["input_no"]], len(weights)), []
         for node in tree:
-            own = weights * reached[node["node_no"]]
-            expected = own @ (chances - labels), own @ (chances * (1 - chances))
-            assert (node["gradient"], node["hessian"]) == pytest.approx(expected, abs=1e-6)
+            own = reached[node["node_no"]] & is_sampled
+            whole, left = measures[:, own].sum(axis=1, keepdims=True), measures[:, own] @ goes_left[own]
+            worth = [side[0] ** 2 / (side[1] + 2) for side in (left, whole - left, whole)]
+            is_allowed = np.minimum(left, whole - left)[size] >= booster.min_leaf
+            facts.append((*whole[:2, 0], ((worth[0] + worth[1] - worth[2]) * is_allowed).max(initial=0)))
             margins += (node["value"] or 0) * reached[node["node_no"]]
+        yield tree, facts
+
+
+def test_every_exported_split_is_the_best_cut_and_no_tree_stops_while_one_gains(spark, data_dir, data):
+    fit, number_of = FitRows.of(data, "train", "tune"), F.array_position(F.lit(data.encoder.names), F.col("input_name"))
+    exported = training.export_boosted_trees(spark, data_dir).withColumn("input_no", number_of - 1)
+    for name in ("boosted_depthwise", "boosted_leafwise"):
+        trees = trees_of(exported.where(F.col("model_name") == name).withColumnRenamed("leaf_value", "value"))
+        for tree, facts in replayed(trees, learners.boosters()[name], fit, trees[0][0]["base_margin"]):
+            worth, depths = [it["gradient"] ** 2 / (it["hessian"] + 2) for it in tree], {0: 0}
+            for number, (node, (gradient, hessian, best_gain)) in enumerate(zip(tree, facts)):
+                assert (node["gradient"], node["hessian"]) == pytest.approx((gradient, hessian), abs=1e-9)
+                if (left := node["left_no"]) is not None:
+                    assert worth[left] + worth[left + 1] - worth[number] == pytest.approx(best_gain, abs=1e-7)
+                    depths |= dict.fromkeys((left, left + 1), depths[number] + 1)
+                else:
+                    is_spent = depths[number] == 7 if name == "boosted_depthwise" else len(tree) == 2 * 63 - 1
+                    assert is_spent or best_gain <= MIN_GAIN
+
+
+def test_node_totals_cover_all_partitions_under_all_earlier_trees(spark, data, monkeypatch):
+    boosters = {name: replace(it, rounds=8, tree_size=4) for name, it in learners.boosters().items()}
+    fit, in_one_task = FitRows.of(data, "train"), data.training_set("train").fit(boosters)
+    monkeypatch.setattr(learners, "MAX_PARTITION_ROWS", len(fit.keys) // 4 + 1)
+    with setting(spark, TASK_ROWS_SETTING, 100):
+        from_histograms = data.training_set("train").fit(boosters)
+    for name, model in from_histograms.items():
+        pd.testing.assert_frame_equal(model.nodes, in_one_task[name].nodes, check_exact=True)
+        for tree, facts in replayed(trees_of(model.node_table(spark)), boosters[name], fit, model.base_margin):
+            for node, (gradient, hessian, _) in zip(tree, facts):
+                assert (node["gradient"], node["hessian"]) == pytest.approx((gradient, hessian), abs=1e-9)
+
+
+def test_draws_are_the_same_on_any_partitions_and_rank_as_well_as_all_rows(spark, data, monkeypatch):
+    whole = {name: replace(it, rounds=60, draw_rows=None) for name, it in learners.boosters().items()}
+    drawn = {f"{name}_drawn": replace(it, draw_rows=1500, rounds_per_draw=6) for name, it in whole.items()}
+    on_one, on_four = data.training_set("train").fit(whole | drawn), {}
+    monkeypatch.setattr(learners, "MAX_PARTITION_ROWS", labeled(data.encoded("train")).count() // 4 + 1)
+    shuffled = replace(data, features=data.features.repartition(5)).training_set("train")
+    assert spark_jobs(spark, lambda: on_four.update(shuffled.fit(drawn))) <= 60 // 6 + 8
+
+    scored = pd.DataFrame(rows(score_with_all(labeled(data.encoded("tune", "test")), on_one)))
+    by_model = scored.groupby("model_name")
+    quality = {name: average_precision(own["is_fraud"].to_numpy(), own["score"].to_numpy()) for name, own in by_model}
+    for name in whole:
+        pd.testing.assert_frame_equal(on_four[f"{name}_drawn"].nodes, on_one[f"{name}_drawn"].nodes, check_exact=True)
+        assert on_one[f"{name}_drawn"].nodes["hessian"][0] == pytest.approx(on_one[name].nodes["hessian"][0], rel=0.05)
+        assert quality[f"{name}_drawn"] >= 0.9 * quality[name]
+
+
+def test_a_fit_under_a_mask_equals_one_on_those_rows_and_takes_no_more_jobs(spark, data):
+    booster = replace(learners.boosters()["boosted_leafwise"], rounds=9, draw_rows=1000, rounds_per_draw=3)
+    masks = {"train": F.col("split_name") == "train", "both": F.lit(True)}
+    masked, alone = learners.TrainingSet(data.encoded("train", "tune"), data.encoder, masks), data.training_set("train")
+    fits, single = {}, {}
+    for_both = spark_jobs(spark, lambda: fits.update(masked.fit_masked({mask: (booster, mask) for mask in masks})))
+    assert for_both <= spark_jobs(spark, lambda: single.update(alone.fit({"train": booster})))
+    pd.testing.assert_frame_equal(fits["train"].classifier.nodes, single["train"].nodes, check_exact=True)
+    assert fits["both"].classifier.nodes["cover"][0] > 1.1 * single["train"].nodes["cover"][0]
+
+
+def test_cuts_follow_each_class_over_all_partitions(data):
+    fit = FitRows.of(data, "train", partitions=7)
+    assert np.array_equal(fit.bins.threshold, FitRows.of(data, "train").bins.threshold)
+    for name in ("amount", "hour_sin"):
+        number = data.encoder.names.index(name)
+        for label in (0, 1):
+            sizes = np.bincount(fit.bins.cuts[number].searchsorted(fit.inputs[fit.labels == label, number]))
+            assert sizes.max() <= 3 * sizes.sum() / CUTS_PER_CLASS

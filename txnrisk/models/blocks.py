@@ -1,26 +1,33 @@
 """Training rows as one NumPy block per partition, for learners that make many short passes over them.
 
 Such a pass is a map and a sum. It runs on an RDD because planning a DataFrame query would take longer than the pass.
+Only plain tuples and arrays are stored or shuffled, so executors need not have this package.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnrisk.runtime import ship_with_tasks
+from txnrisk.runtime import shared_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 Total = TypeVar("Total")
+# Per row: a hash of its transaction id, its columns, whether it is fraud, and how often each row set holds it.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+TASK_ROWS_SETTING = "spark.txnrisk.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
 
 _SUMMED_AT_ONCE = 32
 
@@ -52,21 +59,52 @@ class Layout:
         return inputs
 
 
-def to_blocks(rows: DataFrame, vector: str, label: str, layout: Layout) -> RDD:
-    """One (partition number, columns, labels) per partition that has rows."""
+@dataclass(frozen=True)
+class RowSet:
+    """The rows that a model is fitted on: their `place` among the masks of a block, and their number by class."""
+
+    place: int
+    frauds: int
+    legitimate: int
+
+    @property
+    def size(self) -> int:
+        return self.frauds + self.legitimate
+
+    def class_weights(self, fraud_weight: float | None) -> tuple[float, float]:
+        """The weights of a legitimate row and of a fraud. Without a `fraud_weight`, the classes are balanced."""
+        if fraud_weight is None:
+            return self.size / (2 * self.legitimate), self.size / (2 * self.frauds)
+        return 1.0, fraud_weight
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most rows, at 40 bytes each, from which one task may grow a tree or branch. No model depends on it."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def to_blocks(rows: DataFrame, inputs: Column, copies: Sequence[Column], layout: Layout, partitions: int) -> RDD[Block]:
+    """Deal labeled rows into blocks by the hash of their id, so that each block is a fair sample of all."""
+    shared_folder(rows.sparkSession)
+    width = len(layout.numeric) + len(layout.groups)
+    record = np.dtype([("key", "u8"), ("columns", "f8", (width,)), ("label", "?"), ("copies", "u2", (len(copies),))])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = batch["inputs"].flatten().to_numpy().reshape(len(batch), -1)
-            yield pa.record_batch({"rows": [np.column_stack([layout.packed(inputs), batch[label]]).tobytes()]})
+            records = np.empty(len(batch), record)
+            records["key"], records["label"] = batch["key"].to_numpy().view("u8"), batch["is_fraud"].to_numpy()
+            records["columns"] = layout.packed(batch["inputs"].flatten().to_numpy().reshape(len(batch), -1))
+            records["copies"] = batch["copies"].flatten().to_numpy().reshape(len(batch), -1)
+            yield pa.record_batch({"rows": [records.tobytes()]})
 
-    def join(number: int, batches: Iterator[Any]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def join(batches: Iterator[Any]) -> Iterator[Block]:
         if data := b"".join(batch.rows for batch in batches):
-            table = np.frombuffer(data).reshape(-1, len(layout.numeric) + len(layout.groups) + 1)
-            yield number, table[:, :-1], table[:, -1] > 0
+            yield tuple(np.frombuffer(data, record)[name].copy() for name in record.names)
 
-    packed = rows.select(vector_to_array(vector).alias("inputs"), label).mapInArrow(pack, "rows binary")
-    return packed.rdd.mapPartitionsWithIndex(join)
+    keyed = rows.select(
+        F.xxhash64("transaction_id").alias("key"), inputs.alias("inputs"), "is_fraud", F.array(*copies).alias("copies")
+    )
+    return keyed.repartition(partitions, "key").mapInArrow(pack, "rows binary").rdd.mapPartitions(join)
 
 
 def kept(blocks: RDD, durably: bool = True) -> RDD:
@@ -77,9 +115,44 @@ def kept(blocks: RDD, durably: bool = True) -> RDD:
     return blocks
 
 
-def summed(blocks: RDD, measure: Callable[[Any], Total], add: Callable[[Total, Total], Total]) -> Total:
-    """Add up a measure of all blocks, in a tree if they are many."""
+def summed(
+    blocks: RDD, measure: Callable[[Any], dict[Hashable, Total]], add: Callable[[Total, Total], Total] = np.add
+) -> dict[Hashable, Total]:
+    """Add up named measures of all blocks in one pass, in a tree if the blocks are many."""
+
+    def add_all(first: dict, second: dict) -> dict:
+        return {name: add(total, second[name]) for name, total in first.items()}
+
     partitions = blocks.getNumPartitions()
     if partitions <= _SUMMED_AT_ONCE:
-        return blocks.map(measure).reduce(add)
-    return blocks.map(measure).treeReduce(add, math.ceil(math.log(partitions, _SUMMED_AT_ONCE)))
+        return blocks.map(measure).reduce(add_all)
+    return blocks.map(measure).treeReduce(add_all, math.ceil(math.log(partitions, _SUMMED_AT_ONCE)))
+
+
+def regrouped(blocks: RDD, deal: Callable[[Any], Iterable[tuple[int, tuple]]], lanes: int) -> RDD[tuple[int, tuple]]:
+    """Shuffle the arrays that each block deals to numbered lanes, and join a lane's along their last axis."""
+
+    def join(dealt: Iterator[tuple[int, tuple]]) -> Iterator[tuple[int, tuple]]:
+        if pieces := list(dealt):
+            yield pieces[0][0], tuple(np.concatenate(own, axis=-1) for own in zip(*(arrays for _, arrays in pieces)))
+
+    return blocks.flatMap(deal).partitionBy(lanes, int).mapPartitions(join)
+
+
+def salt(*names: object) -> np.uint64:
+    """64 random bits that depend only on the names, such as a seed, a purpose and a tree's number."""
+    return np.uint64(int.from_bytes(hashlib.blake2b(repr(names).encode(), digest_size=8).digest()))
+
+
+def mixed(keys: np.ndarray, salts: np.ndarray | np.uint64) -> np.ndarray:
+    """New random bits for each key and salt, by the SplitMix64 finalizer. Draws made so need no shared generator."""
+    bits = keys + salts
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(factor)
+    return bits ^ bits >> np.uint64(31)
+
+
+def luck(keys: np.ndarray, *names: object) -> np.ndarray:
+    """A uniform number above 0 and up to 1 for each key."""
+    return ((mixed(keys, salt(*names)) >> np.uint64(11)).view(np.int64) + 1) * 2.0**-53

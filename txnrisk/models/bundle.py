@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from typing import Any
 
@@ -22,7 +22,10 @@ from txnrisk.schemas import MODEL_FEATURES
 from txnrisk.settings import Thresholds
 from txnrisk.sources.files import Files
 from txnrisk.sources.reports import read_json, records, write_json
-from txnrisk.sources.tables import add_version, current_version
+from txnrisk.sources.tables import add_version, current_version, versions
+
+# An input of a bundle table. `pooled` is only set for one that stands for several rare categories, and may be absent.
+ENCODER_SCHEMA = "input_name string, feature string, category string, divisor double, pooled array<string>"
 
 _DESCRIPTION = "bundle.json"
 _CLASSIFIER = "classifier"
@@ -122,23 +125,58 @@ def list_bundles(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, schema, multiLine=True, recursiveFileLookup=True, pathGlobFilter=_DESCRIPTION)
 
 
+def load_all_bundles(spark: SparkSession, path: str) -> list[Bundle]:
+    """Every bundle of a registry folder or bundle table, the current one first. Each is checked as in `load_bundle`."""
+    folder, files = current_version(spark, path), Files(spark)
+    if files.exists(folder) and not _is_saved_bundle(files, folder):
+        return _table_bundles(spark.read.parquet(folder))
+    return [load_bundle(spark, version) for version in reversed(versions(spark, path) or [path])]
+
+
 def current_bundle(bundles: DataFrame) -> Bundle:
     """The newest row of a table of deployed forests."""
-    newest = records(bundles.orderBy(F.desc("created_at"), F.desc("model_version")).limit(1))
-    if not newest:
-        raise BundleError("the bundle table is empty")
-    row = newest[0]
-    encoder = Encoder([_stored_input(**each) for each in row["encoder"]])
-    nodes = pd.DataFrame(row["nodes"]).rename(columns={"fraud_share": "value"})
-    nodes["input_no"] = nodes["input_name"].map(encoder.names.index, na_action="ignore")
-    knots = calibration.Isotonic(
-        [knot["raw_score"] for knot in row["knots"]], [knot["probability"] for knot in row["knots"]]
+    return _table_bundles(bundles, limit=1)[0]
+
+
+def encoder_entries(encoder: Encoder) -> list[dict[str, Any]]:
+    """An encoder as rows of `ENCODER_SCHEMA`."""
+    return [
+        {
+            "input_name": each.name,
+            "feature": each.feature,
+            "category": each.categories and each.categories[0],
+            "divisor": each.divisor,
+            "pooled": each.categories if len(each.categories or ()) > 1 else None,
+        }
+        for each in encoder.inputs
+    ]
+
+
+def node_table_model(entries: Sequence[Mapping[str, Any]], nodes: pd.DataFrame) -> tuple[Encoder, Classifier]:
+    """A forest from encoder entries and nodes as a bundle table has them."""
+    encoder = Encoder([_stored_input(**each) for each in entries])
+    numbers = {name: number for number, name in enumerate(encoder.names)}
+    numbered = nodes.assign(
+        input_no=nodes["input_name"].map(numbers.__getitem__, na_action="ignore"), value=nodes["fraud_share"]
     )
-    return _bundle(row, encoder, NodeTableClassifier(Forest.from_nodes(nodes, averaged=True)), knots)
+    return encoder, NodeTableClassifier(Forest.from_nodes(numbered, averaged=True))
+
+
+def _table_bundles(bundles: DataFrame, limit: int | None = None) -> list[Bundle]:
+    newest_first = bundles.orderBy(F.desc("created_at"), F.desc("model_version"))
+    if not (rows := records(newest_first.limit(limit) if limit else newest_first)):
+        raise BundleError("the bundle table is empty")
+    return [_bundle(row, *node_table_model(row["encoder"], pd.DataFrame(row["nodes"])), _knots(row)) for row in rows]
+
+
+def _knots(row: Mapping[str, Any]) -> calibration.Calibrator:
+    return calibration.Isotonic(*([knot[name] for knot in row["knots"]] for name in ("raw_score", "probability")))
 
 
-def _stored_input(input_name: str, feature: str, category: str | None, divisor: float) -> Input:
-    return Input(input_name, feature, divisor, None if category is None else [category])
+def _stored_input(
+    input_name: str, feature: str, category: str | None, divisor: float, pooled: list[str] | None = None
+) -> Input:
+    return Input(input_name, feature, divisor, None if category is None else pooled or [category])
 
 
 def _is_saved_bundle(files: Files, folder: str) -> bool:

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from dataclasses import asdict, dataclass, fields, replace
 from typing import Any, ClassVar, Protocol
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +65,7 @@ class Trained(ABC):
     @staticmethod
     def load(spark: SparkSession, path: str) -> Trained:
         description = read_json(spark, f"{path}/{_DESCRIPTION}")
-        kinds = {each.kind: each for each in (LinearModel, SparkForest, BoostedTrees)}
+        kinds = {each.kind: each for each in (LinearModel, BaggedTrees, BoostedTrees)}
         return kinds[description.pop("kind")]._read(spark, path, description)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -115,79 +113,58 @@ class LinearModel(Trained):
 
 
 @dataclass(frozen=True, eq=False)
-class BoostedTrees(Trained):
-    """Log-odds are `base_margin` plus the values of the leaves reached; `nodes` has `boosting.NODE_COLUMNS`."""
+class TreeModel(Trained):
+    """Trees as a table of `nodes` in the form that `Forest.from_nodes` reads, and the `settings` that grew them."""
 
-    kind = "boosted_trees"
     nodes: pd.DataFrame
-    base_margin: float
     settings: dict[str, Any]
 
-    def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
-        return encoded.withColumn(name, sigmoid(self.trees().output(vector_to_array(INPUTS))))
-
-    def trees(self) -> Forest:
-        return replace(Forest.from_nodes(self.nodes, averaged=False), offset=self.base_margin)
-
     def node_table(self, spark: SparkSession) -> DataFrame:
         table = spark.createDataFrame(pa.Table.from_pandas(self.nodes, preserve_index=False))
         return table.withColumns({name: F.col(name).cast("int") for name in table.columns if name.endswith("_no")})
 
     def _write(self, spark: SparkSession, path: str) -> dict[str, Any]:
         write_parquet(self.node_table(spark).coalesce(1), f"{path}/nodes")
-        return {"base_margin": self.base_margin, "settings": self.settings}
+        return {field.name: getattr(self, field.name) for field in fields(self) if field.name != "nodes"}
 
     @classmethod
-    def _read(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> BoostedTrees:
-        return cls(_collected(spark.read.parquet(f"{path}/nodes")), **description)
+    def _read(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> TreeModel:
+        return cls(collect_nodes(spark.read.parquet(f"{path}/nodes")), **description)
 
 
 @dataclass(frozen=True, eq=False)
-class SparkForest(Trained):
-    """An MLlib forest, and the table of its nodes if it was loaded from storage."""
+class BoostedTrees(TreeModel):
+    """Log-odds are `base_margin` plus the values of the leaves reached."""
 
-    kind = "forest"
-    model: RandomForestRegressionModel
-    stored_nodes: DataFrame | None = None
+    kind = "boosted_trees"
+    base_margin: float
 
     def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
-        score = F.greatest(F.lit(0.0), F.least("prediction", F.lit(1.0)))
-        return self.model.transform(encoded).select(*encoded.columns, score.alias(name))
+        return encoded.withColumn(name, sigmoid(self.trees().output(vector_to_array(INPUTS))))
 
     def trees(self) -> Forest:
-        if self.stored_nodes is None:
-            raise UnsupportedModelError("trees are read from a saved model; save and load it first")
-        return self._forest
-
-    @cached_property
-    def _forest(self) -> Forest:
-        is_split = F.col("leftChild") >= 0
-        nodes = self.stored_nodes.select(F.col("treeID").alias("tree_no"), "nodeData.*").select(
-            "tree_no",
-            F.col("id").alias("node_no"),
-            F.when(is_split, F.col("split.featureIndex")).alias("input_no"),
-            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            F.when(is_split, F.col("leftChild")).alias("left_no"),
-            F.when(is_split, F.col("rightChild")).alias("right_no"),
-            F.col("impurityStats")[0].alias("cover"),
-            F.col("prediction").alias("value"),
-        )
-        return Forest.from_nodes(_collected(nodes), averaged=True)
+        return replace(Forest.from_nodes(self.nodes, averaged=False), offset=self.base_margin)
 
-    def _write(self, spark: SparkSession, path: str) -> dict[str, Any]:
-        self.model.save(f"{path}/mllib")
-        return {}
 
-    @classmethod
-    def _read(cls, spark: SparkSession, path: str, description: dict[str, Any]) -> SparkForest:
-        return cls(RandomForestRegressionModel.load(f"{path}/mllib"), spark.read.parquet(f"{path}/mllib/data"))
+@dataclass(frozen=True, eq=False)
+class BaggedTrees(TreeModel):
+    """The score is the mean fraud share of the leaves reached."""
+
+    kind = "bagged_trees"
+
+    def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
+        return encoded.withColumn(name, self.trees().output(vector_to_array(INPUTS)))
+
+    def trees(self) -> Forest:
+        return Forest.from_nodes(self.nodes, averaged=True)
 
 
 def _plus(total: Column, term: Column) -> Column:
     return total + term
 
 
-def _collected(nodes: DataFrame) -> pd.DataFrame:
+def collect_nodes(nodes: DataFrame) -> pd.DataFrame:
+    """A stored table of nodes, unless it is too large to score with."""
     if (count := nodes.count()) > MAX_NODES:
         raise TooManyRowsError(f"the model has {count:,} nodes; at most {MAX_NODES:,} can be sent to Python workers")
     return nodes.toArrow().to_pandas()

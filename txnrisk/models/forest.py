@@ -20,6 +20,7 @@ MAX_NODES = 8_000_000
 
 _LEAVES_AT_ONCE = 8192
 _ROWS_AT_ONCE = 256
+_LEVELS_AT_ONCE = 4
 _CELLS_AT_ONCE = 1 << 15
 
 
@@ -135,9 +136,16 @@ class Forest:
         """
 
         @F.arrow_udf("array<double>")
-        def shapley_values(batch: pa.Array) -> pa.Array:
-            values = self._attribute(np.ascontiguousarray(_by_case(batch).T))
-            return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(values), np.int32), values.T.ravel())
+        def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            boxes = None
+            for batch in batches:
+                cases = np.ascontiguousarray(_by_case(batch).T)
+                boxes = list(self._leaves(len(cases))) if boxes is None else boxes
+                values = np.zeros_like(cases)
+                for leaves in boxes:
+                    leaves.add_contributions(cases, values)
+                offsets = np.arange(0, values.size + 1, len(values), np.int32)
+                yield pa.ListArray.from_arrays(offsets, values.T.ravel() / self.divisor)
 
         return shapley_values(inputs)
 
@@ -149,22 +157,22 @@ class Forest:
         return float(self.offset + worth / self.divisor)
 
     def _descend(self, cases: np.ndarray) -> np.ndarray:
+        """Walk a few trees at a time, setting aside the walks that have ended after every few levels."""
         children, starts = np.column_stack([self.left, self.right]), np.arange(0, cases.size, cases.shape[1])
-        total = np.zeros(len(cases))
-        for root in self.roots:
-            above, at = None, np.full(len(cases), root)
-            while not np.array_equal(above, at):
-                goes_right = cases.take(starts + self.input_no.take(at)) > self.threshold.take(at)
-                above, at = at, children.take(2 * at + goes_right)
-            total += self.value.take(at)
+        total, step = np.zeros(len(cases)), max(1, _CELLS_AT_ONCE // len(cases))
+        for roots in (self.roots[first : first + step] for first in range(0, len(self.roots), step)):
+            at, own_starts = roots.repeat(len(cases)), np.tile(starts, len(roots))
+            ends, walks = at.copy(), np.arange(len(at))
+            while len(at):
+                for _ in range(_LEVELS_AT_ONCE):
+                    goes_right = cases.take(own_starts + self.input_no.take(at)) > self.threshold.take(at)
+                    at = children.take(2 * at + goes_right)
+                ends[walks], going_on = at, np.flatnonzero(self.left.take(at) != at)
+                at, own_starts, walks = (each.take(going_on) for each in (at, own_starts, walks))
+            for values in self.value.take(ends).reshape(len(roots), -1):
+                total += values
         return total / self.divisor + self.offset
 
-    def _attribute(self, inputs: np.ndarray) -> np.ndarray:
-        values = np.zeros_like(inputs)
-        for leaves in self._leaves(len(inputs)):
-            leaves.add_contributions(inputs, values)
-        return values / self.divisor
-
     def _leaves(self, n_inputs: int) -> Iterator[Leaves]:
         """The leaves that are worth anything, found by walking up from a few thousand at a time."""
         nodes = np.arange(len(self.left))

@@ -102,16 +102,26 @@ class Training:
 
     seed: int = 42
     forest_trees: int = 300
-    forest_depth: int = 30
+    # 0 sets no limit.
+    forest_depth: int = 0
+    forest_min_leaf: int = 2
     boosting_rounds: int = 350
     boosting_depth: int = 7
     boosting_leaves: int = 63
     leaf_penalty: float = 2.0
+    # Boosted trees are fitted on so many rows, drawn anew from all rows by their gradients; with 0, on all rows.
+    draw_rows: int = 32_768
+    rounds_per_draw: int = 25
     search_trials: int = 20
     search_rounds: tuple[int, int] = (150, 550)
     search_rows: int = 250_000
     min_isotonic_frauds: int = 100
 
+    def __post_init__(self) -> None:
+        sizes = "forest_trees", "forest_min_leaf", "boosting_rounds", "boosting_depth", "leaf_penalty", "rounds_per_draw"
+        if wrong := [name for name in sizes if getattr(self, name) <= 0]:
+            raise SettingsError(f"{', '.join(wrong)} must be above 0")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -119,6 +129,7 @@ class Settings:
 
     pseudonym_salt: str = "portfolio-v1"
     label_delay_days: float = 7
+    snapshot_days: float = 30
     threshold_version: str = "business-policy-v1"
     splits: Splits = Splits()
     thresholds: Thresholds = Thresholds()
@@ -136,7 +147,7 @@ class Settings:
 DEFAULTS = Settings()
 
 # The same data, protocol and search ranges as a full run, with smaller preset learners and fewer trials.
-QUICK = Settings(training=Training(forest_trees=40, forest_depth=10, boosting_rounds=20, search_trials=2))
+QUICK = Settings(training=Training(forest_trees=40, boosting_rounds=20, search_trials=2))
 
 PROFILES = {"full": DEFAULTS, "quick": QUICK}
 

@@ -11,13 +11,15 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.numeric import constant
 from txnrisk.runtime import shared_folder
 from txnrisk.sources.files import Files, draft_path
 
+SORTED_GROUP_ROWS = 16_384
+
 _VERSION_GLOB = "v" + "[0-9]" * 5 + "*[0-9]"
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
@@ -26,10 +28,14 @@ def _version_number(name: str) -> int:
     return int(name[1:])
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders with a table's versions, from the oldest."""
+    return [f"{path}/{name}" for name in sorted(Files(spark).names(path, _VERSION_GLOB), key=_version_number)]
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder with a table's newest version, or `path` itself if it has no versions."""
-    versions = Files(spark).names(path, _VERSION_GLOB)
-    return f"{path}/{max(versions, key=_version_number)}" if versions else path
+    return [path, *versions(spark, path)][-1]
 
 
 def add_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
@@ -78,6 +84,17 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
         rows.write.parquet(folder, mode="append", partitionBy=list(partition_by), compression="zstd")
 
 
+def write_sorted(rows: DataFrame, folder: str, order: Sequence[Column | str], key: str | None = None) -> None:
+    """Write rows in `order` and in small row groups, which filters skip by their ranges and by Bloom filters on `key`."""
+    options = {"parquet.block.row.count.limit": SORTED_GROUP_ROWS, "parquet.page.row.count.limit": SORTED_GROUP_ROWS // 16}
+    if key:
+        bloom = {"enabled": "true", "expected.ndv": SORTED_GROUP_ROWS, "fpp": 0.0001}
+        options |= {f"parquet.bloom.filter.{name}#{key}": value for name, value in bloom.items()}
+    with microsecond_timestamps(rows.sparkSession):
+        in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        in_order.write.options(**options).parquet(folder, compression="zstd")
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the content of the table at `path`, and return them as read back."""
     spark = rows.sparkSession
@@ -108,6 +125,11 @@ def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
     return rows if records else rows.limit(0)
 
 
+def writer_of(part: str) -> str:
+    """A writer names its parts in rising order after the last dash."""
+    return part.rpartition("-")[0] or part
+
+
 class AppendTable:
     """A Parquet table that grows by named parts, each written at most once.
 
@@ -118,6 +140,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, seed: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self.schema = schema
         self._seeds = [current_version(spark, seed)] if seed else []
         self._files = Files(spark)
@@ -143,7 +166,7 @@ class AppendTable:
         return self.read_parts(self.parts())
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        return self._scan([self._folder(part) for part in parts])
+        return self._scan([self.folder(part) for part in parts])
 
     def stream_added(self) -> DataFrame:
         """All present and future parts, as a stream."""
@@ -159,14 +182,14 @@ class AppendTable:
 
     def append(self, part: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store what `build` returns, unless the part exists. Returns the part as stored."""
-        if not self._files.exists(self._folder(part)):
+        if not self._files.exists(self.folder(part)):
             columns = (f"CAST({it.name} AS {it.dataType.simpleString()}) AS {it.name}" for it in self._scan([]).schema)
             draft = draft_path(self.path)
             write_parquet(build().selectExpr(*columns), draft)
-            self._files.reveal(draft, self._folder(part))
+            self._files.reveal(draft, self.folder(part))
         return self.read_parts([part])
 
-    def _folder(self, part: str) -> str:
+    def folder(self, part: str) -> str:
         return f"{self.path}/part={part}"
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
