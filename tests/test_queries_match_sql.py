@@ -95,6 +95,10 @@ CASES = [
     (live.ingest_label_stream, live_sql.MERGED_LABEL_LEDGER),
     (live.confirmed_label_counts, live_sql.LABEL_COUNTS),
     (live.live_scoring_loop, live_sql.PREDICTIONS_WITH_FEEDBACK),
+    (live.history_outage_failover, live_sql.PREDICTIONS_THROUGH_OUTAGES),
+    (live.expire_live_state, live_sql.STATE_AFTER_EXPIRY),
+    (live.backfill_live_history, live_sql.PREDICTIONS_AFTER_LOADING),
+    (live.shadow_compare_bundles, live_sql.BUNDLES_COMPARED),
     (live.publish_outbox, live_sql.DRAINED_OUTBOX),
     (live.decision_rate_windows, live_sql.DECISION_RATES),
     (live.latency_quantile_windows, live_sql.LATENCY_PERCENTILES),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.errors import RiskError, SettingsError
-from txnrisk.models.bundle import Bundle, list_bundles, load_bundle
+from txnrisk.models.bundle import Bundle, list_bundles, load_all_bundles, load_bundle
 from txnrisk.operators import ledger, messages, performance, profiling
 from txnrisk.plans import benchmark, features, ingestion, live, monitoring, retraining, scoring, selection, training
 from txnrisk.plans.workspace import Workspace
@@ -28,7 +28,7 @@ from txnrisk.sources.deliveries import Delivery, FolderDelivery, TableDelivery
 from txnrisk.sources.files import Files
 from txnrisk.sources.reports import records, to_json
 from txnrisk.sources.tables import read_table
-from txnrisk.streaming import feedback, metering, outbox
+from txnrisk.streaming import feedback, metering, outbox, upkeep
 from txnrisk.streaming.scoring import Scorer
 from txnrisk.streaming.store import LiveStore
 
@@ -52,12 +52,17 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "events": {"help": "table of transaction messages to replay in place of the topic"},
     "labels": {"help": "table of label messages to replay in place of the topic"},
     "history": {"help": "folder for the history of live events (default: in the workspace)"},
+    "history-outages": {"help": "table of periods, from started_at to ended_at, to score in degraded mode"},
+    "daily-cleanup": {"action": "store_true", "help": "expire old snapshots and history as messages pass midnight UTC"},
+    "clock": {"type": utc, "required": True, "help": "UTC time before which snapshots and history expire"},
+    "ids": {"nargs": "+", "required": True, "help": "transaction ids"},
     "every": {"help": "keep running at this interval, such as '10 seconds' (default: drain and stop)"},
     "earliest": {"type": int, "help": "publish only this many transactions, from the oldest"},
 }
 _DELIVERY = ("files", "files-in-table", "manifest")
 _STORE = ("prediction-ledger", "label-ledger", "outbox")
 _LIVE = (*_STORE, "kafka", "every")
+_SCORER = ("bundles", "history", "history-outages", "daily-cleanup", "events", *_LIVE)
 _REPLAY_OPTIONS = {topics.TRANSACTIONS: "events", topics.LABELS: "labels"}
 
 
@@ -83,7 +88,7 @@ class Run:
     def path(self, name: str) -> str:
         path = getattr(self.options, name) or getattr(self.workspace, name)
         if not Files(self.spark).exists(path):
-            raise SettingsError(f"found no {name} at {path}; name another place with --{name}")
+            raise SettingsError(f"found no {name} at {path}; name another place with --{name.replace('_', '-')}")
         return path
 
     def table(self, name: str) -> DataFrame:
@@ -99,6 +104,7 @@ class Run:
             prediction_seed=self.options.prediction_ledger,
             label_seed=self.options.label_ledger,
             outbox_seed=self.options.outbox,
+            history_path=getattr(self.options, "history", None),
         )
 
     def broker(self) -> topics.Broker:
@@ -116,7 +122,9 @@ class Run:
         return topics.replay(self.spark, tables)
 
     def scorer(self) -> Scorer:
-        return Scorer(self.store(), self.broker(), self.bundle(), self.settings, self.options.history)
+        store, outages = self.store(), self.table("history_outages") if self.options.history_outages else None
+        cleanups = upkeep.Cleanups(store, self.settings, daily=self.options.daily_cleanup)
+        return Scorer(store, self.broker(), self.bundle(), self.settings, outages, cleanups)
 
 
 Command = Callable[[Run], Any]
@@ -194,6 +202,13 @@ def _export_trees(run: Run) -> Any:
     return _written(run.workspace.model("boosted_trees"), nodes)
 
 
+@_command("export-forest", "features")
+def _export_forest(run: Run) -> Any:
+    """Grow the forest to full depth, and publish its nodes and encoder as tables."""
+    nodes = training.export_forest(run.table("features"), run.workspace, run.settings)
+    return _written(run.workspace.model("full_forest"), nodes)
+
+
 @_command("score", "features", "bundles")
 def _score(run: Run) -> Any:
     """Score a feature table with the current bundle."""
@@ -262,7 +277,7 @@ def _publish(run: Run) -> Any:
     return {"topic": topics.TRANSACTIONS}
 
 
-@_command("stream-score", "bundles", "history", "events", *_LIVE)
+@_command("stream-score", *_SCORER)
 def _stream_score(run: Run) -> Any:
     """Score the transaction topic into the ledger and the outbox."""
     return _awaited(run.scorer().start(run.messages(topics.TRANSACTIONS), run.options.every))
@@ -287,23 +302,49 @@ def _stream_metrics(run: Run) -> Any:
     return _awaited(metering.start_metering(run.store(), run.options.every))
 
 
-@_command("stream-loop", "bundles", "history", "events", "labels", *_LIVE)
+@_command("stream-loop", "labels", *_SCORER)
 def _stream_loop(run: Run) -> Any:
     """Run scoring, label feedback and delivery together."""
     return _awaited(run.scorer().start_loop(run.messages(topics.TRANSACTIONS, topics.LABELS), run.options.every))
 
 
+@_command("backfill", "transactions", "history", *_STORE)
+def _backfill(run: Run) -> Any:
+    """Load stored payments and their labels into the live history."""
+    return {"loaded": upkeep.load_history(run.store(), run.table("transactions"), run.settings)}
+
+
+@_command("expire", "clock", "history", *_STORE)
+def _expire(run: Run) -> Any:
+    """Drop expired snapshots and history, and sort the ledger by id."""
+    return {"superseded_folders": upkeep.clean_up(run.store(), run.options.clock, run.settings)}
+
+
+@_command("lookup", "ids", *_STORE)
+def _lookup(run: Run) -> Any:
+    """Fetch the stored predictions of some transactions."""
+    return records(run.store().fetch(run.options.ids))
+
+
+@_command("shadow", "bundles", *_STORE)
+def _shadow(run: Run) -> Any:
+    """Compare all bundles on the features and labels that the streams have stored."""
+    store, bundles = run.store(), load_all_bundles(run.spark, run.path("bundles"))
+    served = store.snapshots.read(), store.labels.read_added()
+    return records(live.compare_in_shadow(*served, bundles, run.workspace, run.settings))
+
+
 @_command("explain-alerts", "bundles", *_STORE)
 def _explain_alerts(run: Run) -> Any:
     """Explain the stream's alerts from the features stored with them."""
-    explained = live.explain_alerts(run.store().predictions.read_added(), run.bundle(), run.workspace)
+    explained = live.explain_alerts(run.store().snapshots.read(), run.bundle(), run.workspace)
     return _written(run.workspace.alert_explanations, explained)
 
 
 @_command("parity", "bundles", *_STORE)
 def _parity(run: Run) -> Any:
     """Compare the stream's features and decisions with an offline rebuild."""
-    audit = live.audit_parity(run.store().predictions.read_added(), run.bundle(), run.workspace)
+    audit = live.audit_parity(run.store().snapshots.read(), run.bundle(), run.workspace)
     return _written(run.workspace.report("feature_parity"), audit)
 
 
@@ -311,7 +352,7 @@ def _parity(run: Run) -> Any:
 def _outage_impact(run: Run) -> Any:
     """Count the stream's decisions that would change if the history were lost in some periods."""
     outages = read_table(run.spark, run.options.outages)
-    impact = live.weigh_outages(run.store().predictions.read_added(), outages, run.bundle(), run.workspace)
+    impact = live.weigh_outages(run.store().snapshots.read(), outages, run.bundle(), run.workspace)
     return _written(run.workspace.report("outage_impact"), impact)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
+def micros_of(moment: datetime) -> int:
+    return (moment - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 def floor_to(micros: Column, unit: int) -> Column:
     return micros - F.pmod(micros, F.lit(unit))
 

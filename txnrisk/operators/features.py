@@ -96,7 +96,8 @@ def travel() -> Formulas:
     is_recent = gap <= LONGEST_SPAN
     seconds = F.when(is_recent, gap / SECOND).otherwise(0.0)
     last_place = (last["latitude"], last["longitude"])
-    distance = F.when(is_recent, great_circle_km(last_place, _merchant_place())).otherwise(0.0)
+    # A payment whose place is not known is no distance away.
+    distance = F.coalesce(F.when(is_recent, great_circle_km(last_place, _merchant_place())), F.lit(0.0))
     speed = ratio(distance, seconds / 3600)
     impossible = (distance >= IMPOSSIBLE_DISTANCE_KM) & (speed >= IMPOSSIBLE_SPEED_KMH)
     return {

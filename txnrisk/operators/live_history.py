@@ -3,18 +3,21 @@
 This yields the columns that `history` describes, except the label counts, under the live rule: an
 event's history is what arrived before it and is not dated after it. So a late event sees nothing
 from its future, and nothing that was decided is ever revised.
+
+Past events are kept three times: singly, and as each entity's totals per hour and per day. A batch reads single events
+only in the hours where one of its windows begins or ends, and totals in between.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import add, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import HOUR, floor_to
+from txnrisk.functions.clock import DAY, HOUR, floor_to
 from txnrisk.functions.numeric import join_dollars, split_dollars
 from txnrisk.operators.bitemporal import ARRIVED, DETAILS, TIMELINE, WEIGHTS, look_back, summary_mark
 from txnrisk.operators.history import COUNT_SPANS, LONGEST_SPAN, SPANS, SPEND_SPANS
@@ -22,47 +25,73 @@ from txnrisk.operators.ordered import max_before, min_before, plan_slices, with_
 from txnrisk.runtime import materialize, union_all
 from txnrisk.schemas import ENTITIES
 
-# The columns of earlier events that are needed to give later ones their history.
-PAST_EVENT_SCHEMA = """
-    customer_id string, merchant_id string, event_timestamp timestamp, amount double,
-    merchant_latitude double, merchant_longitude double, message_id bigint, received_at timestamp
-"""
-PAST_EVENT_COLUMNS = tuple(column.split()[0] for column in PAST_EVENT_SCHEMA.split(","))
-
-# Gives at least the stored events dated between two times, in microseconds.
-Past = Callable[[int, int], DataFrame]
+# The `grain` of a stored mark is the length of the period that it totals, or this for one event.
+SINGLE = 0
 
 # Question 0 is about everything up to the event; the others about what lies beyond each span.
 _AGES = [0, *(length + 1 for length in SPANS.values())]
 _QUESTION = {span: index for index, span in enumerate(SPANS, start=1)}
 _VISITS = "visits"
+_BEFORE_ALL = -(2**62)
 
 
-def gather_marks(arrivals: DataFrame, past: Past | None, few_arrivals: bool) -> DataFrame:
-    """Lay out new events, and all they need of `past` ones, on customer and merchant timelines.
+class Extent(NamedTuple):
+    """In microseconds: the times of a batch's events, its first arrival, and how late any event may have arrived."""
 
-    This is the only step that reads `past`, and it asks only for the last 30 days.
-    """
+    first: int
+    last: int
+    first_arrival: int
+    lateness: int
+
+
+def past_marks(events: DataFrame) -> DataFrame:
+    """Events as the history keeps them, each still a total of its own. Without `received_at` they arrived first."""
+    parties = (F.struct(F.lit(name).alias("kind"), F.col(f"{name}_id").alias("entity_id")) for name in ENTITIES)
+    marks = _as_marks(events, "transaction_id").select("*", F.inline(F.array(*parties)))
+    of_customer = (F.when(F.col("kind") == "customer", F.col(it)).alias(it) for it in ("transaction_id", "merchant_id"))
+    return _at_grains(marks.select(*TIMELINE, *DETAILS, *WEIGHTS, *of_customer), SINGLE, HOUR, DAY)
+
+
+def with_totals(marks: DataFrame) -> DataFrame:
+    """The single ones of `past_marks`, and one total for each entity's hour and day. Its time is its latest event's."""
+    singles = marks.where(F.col("grain") == SINGLE)
+    period = F.col("micros") - F.pmod("micros", "grain")
+    totals = _at_grains(singles, HOUR, DAY).groupBy(*TIMELINE, "grain", period).agg(*summary_mark())
+    return union_all([singles, totals.select(*TIMELINE, "grain", "latest.*", *WEIGHTS)])
+
+
+def gather_marks(arrivals: DataFrame, past: DataFrame | None, extent: Extent) -> DataFrame:
+    """Lay out new events, and all they need of the `past_marks`, on customer and merchant timelines."""
     new = recent = _as_marks(arrivals)
     marks = [_questions(new)]
-    extremes = F.min("micros"), F.max("micros"), F.min("arrived")
-    first, last, first_arrival = [None] * 3 if past is None else new.agg(*extremes).first()
-    if first is not None:
-
-        def recalled(entity: str, span: int) -> DataFrame:
-            dated = F.col("event_timestamp").between(*(F.timestamp_micros(F.lit(at)) for at in (first - span, last)))
-            rows = past(first - span, last).where(dated)
-            # A large batch touches most entities anyway, and a shuffle by id would gather the busy ones.
-            if few_arrivals:
-                rows = rows.join(F.broadcast(new.select(f"{entity}_id")), f"{entity}_id", "left_semi")
-            return _as_marks(rows)
-
-        for entity in ENTITIES:
-            marks += _condensed(recalled(entity, LONGEST_SPAN), entity, first, last, first_arrival)
-        recent = new.unionByName(recalled("customer", HOUR))
+    if past is not None:
+        marks.append(_condensed(past.where(is_needed(extent)), extent))
+        visits = past.where((F.col("grain") == SINGLE) & (F.col("kind") == "customer"))
+        visits = visits.where(F.col("micros").between(extent.first - HOUR, extent.last))
+        recent = new.unionByName(visits.withColumnRenamed("entity_id", "customer_id").select(new.columns))
     return materialize(union_all([*marks, _visit_marks(recent)]))
 
 
+def is_needed(extent: Extent) -> Column:
+    """Picks the coarsest stored marks that answer a batch exactly; between them they hold each event once.
+
+    A total serves if no window begins or ends in its period, and if all its events must have arrived before the batch.
+    """
+    first, last, first_arrival, lateness = extent
+    edges = [(first - age, last - age) for age in _AGES] + [(first_arrival - lateness, last)]
+
+    def has_edge(grain: int) -> str:
+        periods = sorted({(start - start % grain, end - end % grain + grain - 1) for start, end in edges})
+        return f"({' OR '.join(f'micros BETWEEN {start} AND {end}' for start, end in periods)})"
+
+    return F.expr(
+        f"""micros BETWEEN {first - LONGEST_SPAN} AND {last} AND (
+            grain = {SINGLE} AND {has_edge(HOUR)}
+            OR grain = {HOUR} AND {has_edge(DAY)} AND NOT {has_edge(HOUR)}
+            OR grain = {DAY} AND NOT {has_edge(DAY)})"""
+    )
+
+
 def with_live_history(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the history columns to new events, from the marks gathered for them."""
 
@@ -83,16 +112,20 @@ def with_live_history(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
     return arrivals.withColumn("arrived", F.unix_micros("received_at")).join(history, list(ARRIVED)).drop("arrived")
 
 
-def _as_marks(events: DataFrame) -> DataFrame:
+def _at_grains(marks: DataFrame, *grains: int) -> DataFrame:
+    return marks.withColumn("grain", F.explode(F.array(*(F.lit(grain).cast("bigint") for grain in grains))))
+
+
+def _as_marks(events: DataFrame, *more: str) -> DataFrame:
     columns = {
         "micros": F.unix_micros("event_timestamp"),
-        "arrived": F.unix_micros("received_at"),
+        "arrived": F.coalesce(F.unix_micros("received_at"), F.lit(_BEFORE_ALL)),
         "latitude": F.col("merchant_latitude"),
         "longitude": F.col("merchant_longitude"),
         "payments": F.lit(1.0),
         **split_dollars(F.col("amount")),
     }
-    return events.withColumns(columns).select("customer_id", "merchant_id", *DETAILS, *WEIGHTS)
+    return events.withColumns(columns).select("customer_id", "merchant_id", *DETAILS, *WEIGHTS, *more)
 
 
 def _questions(new: DataFrame) -> DataFrame:
@@ -112,22 +145,18 @@ def _asked(entity: str) -> list[int]:
     return [0, *(_QUESTION[span] for span in COUNT_SPANS[entity])]
 
 
-def _condensed(past: DataFrame, entity: str, first: int, last: int, first_arrival: int) -> list[DataFrame]:
-    """An entity's past marks, merged over each stretch of time in which no span of a new event begins or ends.
+def _condensed(past: DataFrame, extent: Extent) -> DataFrame:
+    """Past marks, merged over each stretch of time in which no span of a new event begins or ends.
 
     Batches may overlap in arrival time. A stored mark that did not precede all new events counts for only some of them,
     and so stays single too.
     """
-    marks = past.withColumns({"kind": F.lit(entity), "entity_id": F.col(f"{entity}_id"), "asks": F.lit(0)})
-    micros, ages = F.col("micros"), [_AGES[number] for number in _asked(entity)]
-    near_an_edge = reduce(or_, (micros.between(first - age, last - age) for age in ages))
-    stays_single = near_an_edge | (F.col("arrived") >= first_arrival)
-    stretch = reduce(add, ((micros < first - age).cast("int") for age in ages))
-    merged = marks.where(~stays_single).groupBy(*TIMELINE, "asks", stretch).agg(*summary_mark())
-    return [
-        marks.where(stays_single).select(*TIMELINE, "asks", *DETAILS, *WEIGHTS),
-        merged.select(*TIMELINE, "asks", "latest.*", *WEIGHTS),
-    ]
+    micros = F.col("micros")
+    near_an_edge = reduce(or_, (micros.between(extent.first - age, extent.last - age) for age in _AGES))
+    identity = F.when(near_an_edge | (F.col("arrived") >= extent.first_arrival), F.struct(*ARRIVED))
+    stretch = reduce(add, ((micros < extent.first - age).cast("int") for age in _AGES))
+    merged = past.groupBy(*TIMELINE, stretch, identity).agg(*summary_mark())
+    return merged.select(*TIMELINE, F.lit(0).alias("asks"), "latest.*", *WEIGHTS)
 
 
 def _visit_marks(marks: DataFrame) -> DataFrame:

@@ -156,13 +156,16 @@ def timely(events: DataFrame) -> DataFrame:
     return events.where(F.col("verdict") == "timely")
 
 
+def with_defaults(events: DataFrame) -> DataFrame:
+    """Fill in the state and city size of decoded events that have none."""
+    return events.withColumns(
+        {"customer_state": category_value("customer_state"), "city_population": F.coalesce("city_population", F.lit(0))}
+    )
+
+
 def first_events(events: DataFrame) -> DataFrame:
     """One transaction per id from decoded events: its first timely message, with defaults filled in."""
-    defaults = {
-        "customer_state": category_value("customer_state"),
-        "city_population": F.coalesce("city_population", F.lit(0)),
-    }
-    accepted = timely(events).withColumns(defaults).select(*TRANSACTION_COLUMNS, "message_id", "received_at")
+    accepted = with_defaults(timely(events)).select(*TRANSACTION_COLUMNS, "message_id", "received_at")
     return first_per_key(accepted, ["transaction_id"], ARRIVAL)
 
 
@@ -184,11 +187,18 @@ def is_rejected(decoded: DataFrame) -> Column:
 
 
 def dead_letters(decoded: DataFrame, source_topic: str) -> DataFrame:
-    """The rejected ones of decoded events or labels, each once, without payment or customer data.
+    """The rejected ones of decoded events or labels, each once, without payment or customer data."""
+    letters = with_rejection(decoded.where(is_rejected(decoded)), source_topic)
+    described = letters.columns[len(decoded.columns) + 1 :]
+    return letters.select("source_topic", "message_id", "message_key", "received_at", *described).distinct()
+
+
+def with_rejection(decoded: DataFrame, source_topic: str) -> DataFrame:
+    """Add what a dead letter says. It means nothing for accepted messages, whose payloads are not parsed again.
 
     Of a payload only the schema version and transaction id are kept, or its length if it is not JSON.
     """
-    is_valid, payload = F.col("is_valid"), F.col("payload")
+    is_valid, payload = F.col("is_valid"), F.when(is_rejected(decoded), F.col("payload"))
     message = (
         F.when(~is_valid, F.concat(F.lit("schema violations: "), F.array_join("violations", ", ")))
         .when(_verdict(decoded) == "stale", "event is too old to score")
@@ -198,20 +208,16 @@ def dead_letters(decoded: DataFrame, source_topic: str) -> DataFrame:
     texts = strict_json.member_texts(spelled)
     variants = strict_json.member_variants(strict_json.parse_sealed(spelled), spelled, kept)
     return (
-        decoded.where(is_rejected(decoded))
-        .withColumn("is_json", strict_json.unseal(strict_json.parse_sealed(payload), payload).isNotNull())
+        decoded.withColumn("is_json", strict_json.unseal(strict_json.parse_sealed(payload), payload).isNotNull())
         .withColumn("spelled", F.when(F.col("is_json"), strict_json.quote_numbers(payload)))
         .select(
+            *decoded.columns,
             F.lit(source_topic).alias("source_topic"),
-            "message_id",
-            "message_key",
-            "received_at",
             F.when(is_valid, "ValueError").otherwise("ValidationError").alias("error_type"),
             F.substring(message, 1, MAX_ERROR_LENGTH).alias("error_message"),
             *(string(Member.of(texts, variants, name)).alias(f"payload_{name}") for name in kept),
             F.when(~F.col("is_json"), F.octet_length(payload)).alias("payload_bytes"),
         )
-        .distinct()
     )
 
 

@@ -28,6 +28,12 @@ def received_in_outages(rows: DataFrame, outages: DataFrame) -> DataFrame:
     return rows.where(passed % 2 == 1).withColumns({name: F.timestamp_micros(at) for name, at in period.items()})
 
 
+def is_in_outage(outages: DataFrame) -> Column:
+    """Whether a row is among the `received_in_outages`."""
+    bounds = _merged_bounds(outages)
+    return count_at_most(constant(bounds, "array<bigint>"), F.unix_micros("received_at"), len(bounds)) % 2 == 1
+
+
 def outage_impact(predictions: DataFrame, outages: DataFrame, bundle: Bundle) -> DataFrame:
     """Score again, without history, what was received in an outage and scored with it. One row per outage with events.
 

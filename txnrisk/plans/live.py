@@ -1,7 +1,9 @@
-"""Jobs on what the scoring stream has stored: explaining its alerts, checking its features and weighing outages."""
+"""Jobs on what the scoring stream has stored: explaining alerts, checking features, weighing outages and bundles."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from txnrisk.operators.attribution import top_contributions
 from txnrisk.operators.features import feature_table
 from txnrisk.operators.outages import outage_impact
 from txnrisk.operators.scoring import score_by_bundle
+from txnrisk.operators.shadow import compare_bundles, shadow_decisions
 from txnrisk.plans.workspace import Workspace
 from txnrisk.schemas import NUMERIC_FEATURES, TRANSACTION_COLUMNS
+from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources.reports import records, write_json
 from txnrisk.sources.tables import replace_table
 
@@ -75,5 +79,20 @@ def weigh_outages(predictions: DataFrame, outages: DataFrame, bundle: Bundle, wo
     return replace_table(impact, workspace.report("outage_impact"))
 
 
+def compare_in_shadow(
+    snapshots: DataFrame,
+    labels: DataFrame,
+    bundles: Sequence[Bundle],
+    workspace: Workspace,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Write what every bundle, the current one first, would have decided on the served features, and how well."""
+    decisions = replace_table(shadow_decisions(snapshots, labels, bundles), workspace.shadow_decisions)
+    comparison = replace_table(compare_bundles(decisions, bundles, settings), workspace.report("shadow_comparison"))
+    listed = records(comparison.orderBy(F.desc("is_current"), "model_version"))
+    write_json(snapshots.sparkSession, workspace.report("shadow_comparison.json"), listed)
+    return comparison
+
+
 def _served_by(predictions: DataFrame, bundle: Bundle) -> DataFrame:
     return predictions.where(F.col("model_version") == bundle.lineage.model_version)

@@ -39,6 +39,10 @@ class Workspace:
     def alert_explanations(self) -> str:
         return f"{self.root}/tables/alert_explanations"
 
+    @property
+    def shadow_decisions(self) -> str:
+        return f"{self.root}/tables/shadow_decisions"
+
     @property
     def live(self) -> str:
         return f"{self.root}/live"

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.models.bundle import load_all_bundles
 from txnrisk.operators import messages, service_metrics
 from txnrisk.operators.labels import label_rate_columns
-from txnrisk.plans.live import audit_parity, explain_alerts, weigh_outages
+from txnrisk.plans.live import audit_parity, compare_in_shadow, explain_alerts, weigh_outages
 from txnrisk.queries.inputs import deployed_bundle, new_workspace, table, table_path, transactions
 from txnrisk.runtime import spread
-from txnrisk.schemas import NUMERIC_FEATURES
+from txnrisk.schemas import NUMERIC_FEATURES, WARM_START_FEATURES
 from txnrisk.settings import utc
 from txnrisk.sources.topics import LABELS, TRANSACTIONS, FolderBroker, replay
-from txnrisk.streaming import feedback, intake, metering, outbox
+from txnrisk.streaming import feedback, intake, metering, outbox, upkeep
 from txnrisk.streaming.scoring import Scorer
 from txnrisk.streaming.store import LiveStore
 
@@ -25,16 +28,16 @@ def _replayed(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
     return replay(spark, tables)
 
 
-def new_live_system(spark: SparkSession, data_dir: str, **seed_tables: str) -> tuple[LiveStore, FolderBroker]:
+def _new_system(spark: SparkSession, data_dir: str, **seed_tables: str) -> tuple[LiveStore, FolderBroker]:
     """A new store and broker; each keyword names the table that one of the store's seeds starts from."""
     workspace = new_workspace(spark, "live")
     seeds = {seed: table_path(data_dir, name) for seed, name in seed_tables.items()}
     return LiveStore(spark, workspace.live, **seeds), FolderBroker(spark, workspace.topics)
 
 
-def new_predictions(store: LiveStore, *more_columns: str) -> DataFrame:
+def _new_predictions(store: LiveStore, *more_columns: str) -> DataFrame:
     """The predictions that a scorer has added to a store, with the topic of their message."""
-    return store.predictions.read_added().select(
+    return store.snapshots.read().select(
         "transaction_id",
         "event_timestamp",
         "customer_id",
@@ -54,7 +57,7 @@ def new_predictions(store: LiveStore, *more_columns: str) -> DataFrame:
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: publish `card_transactions` as event messages without labels, and read them back from the topic."""
-    _, broker = new_live_system(spark, data_dir)
+    _, broker = _new_system(spark, data_dir)
     broker.publish(messages.event_messages(spread(transactions(spark, data_dir))), "history")
     event = F.from_json("payload", "timestamp timestamp, customer_id string, amount double, customer_state string")
     read_back = broker.published().withColumn("event", event).select("message_key", "topic", "payload", "event.*")
@@ -63,65 +66,71 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_time_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each valid event was timely, stale or dated in the future when it was received."""
-    store, _ = new_live_system(spark, data_dir)
+    store, _ = _new_system(spark, data_dir)
     intake.start_time_gate(_replayed(spark, data_dir, TRANSACTIONS), store).awaitTermination()
     return intake.verdict_table(store).read().drop("received_at")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction of the at-least-once topic exactly once, from its first accepted message."""
-    store, _ = new_live_system(spark, data_dir)
+    store, _ = _new_system(spark, data_dir)
     intake.start_deduplication(_replayed(spark, data_dir, TRANSACTIONS), store).awaitTermination()
     return intake.transaction_table(store).read()
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected messages of both topics, stored and published without payment or customer data."""
-    store, broker = new_live_system(spark, data_dir)
+    store, broker = _new_system(spark, data_dir)
     intake.start_dead_letters(_replayed(spark, data_dir, TRANSACTIONS, LABELS), store, broker).awaitTermination()
     return store.dead_letters.read()
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 29 model features of each live event, from the events that arrived before it."""
-    store, _ = new_live_system(spark, data_dir)
+    store, _ = _new_system(spark, data_dir)
     intake.start_features(_replayed(spark, data_dir, TRANSACTIONS), store).awaitTermination()
     return intake.live_feature_table(store).read().select("transaction_id", "event_timestamp", *NUMERIC_FEATURES)
 
 
 def stream_label_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confirmed fraud rates that each live event sees, from the labels received by then."""
-    store, _ = new_live_system(spark, data_dir)
+    store, _ = _new_system(spark, data_dir)
     feedback.start_label_feedback(_replayed(spark, data_dir, TRANSACTIONS, LABELS), store).awaitTermination()
     return feedback.counted_event_table(store).read().select("transaction_id", *label_rate_columns())
 
 
-def _scored(spark: SparkSession, data_dir: str) -> LiveStore:
-    store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger")
-    scorer = Scorer(store, broker, deployed_bundle(spark, data_dir))
+def _scored(spark: SparkSession, data_dir: str, outages: DataFrame | None = None) -> LiveStore:
+    store, broker = _new_system(spark, data_dir, prediction_seed="prediction_ledger")
+    scorer = Scorer(store, broker, deployed_bundle(spark, data_dir), outages=outages)
     scorer.start(_replayed(spark, data_dir, TRANSACTIONS)).awaitTermination()
     return store
 
 
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: score each event that `prediction_ledger` lacks, and store its prediction and outgoing message."""
-    return new_predictions(_scored(spark, data_dir))
+    return _new_predictions(_scored(spark, data_dir))
+
+
+def history_outage_failover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: score the stream through the `history_outages`, in degraded mode during each and in full after it."""
+    store = _scored(spark, data_dir, table(spark, data_dir, "history_outages"))
+    return _new_predictions(store, "received_at", "customer_transactions_24h", "merchant_avg_amount_30d")
 
 
 def feature_parity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: which features and decisions of the stream differ from an offline rebuild of the same events."""
-    served = _scored(spark, data_dir).predictions.read_added()
+    served = _scored(spark, data_dir).snapshots.read()
     return audit_parity(served, deployed_bundle(spark, data_dir), new_workspace(spark, "parity"))
 
 
 def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: how many of the stream's approvals and blocks each outage in `history_outages` costs, and for how much."""
-    served, outages = _scored(spark, data_dir).predictions.read_added(), table(spark, data_dir, "history_outages")
+    served, outages = _scored(spark, data_dir).snapshots.read(), table(spark, data_dir, "history_outages")
     return weigh_outages(served, outages, deployed_bundle(spark, data_dir), new_workspace(spark, "outages"))
 
 
 def _ingested_labels(spark: SparkSession, data_dir: str) -> feedback.LabelBook:
-    store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
+    store, broker = _new_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
     feedback.start_label_ingestion(_replayed(spark, data_dir, LABELS), store, broker).awaitTermination()
     return feedback.LabelBook(store, store.predictions)
 
@@ -136,16 +145,40 @@ def confirmed_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested_labels(spark, data_dir).counts()
 
 
-def _looped(spark: SparkSession, data_dir: str) -> LiveStore:
-    store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
-    scorer = Scorer(store, broker, deployed_bundle(spark, data_dir))
+def _looped(spark: SparkSession, data_dir: str, loaded: DataFrame | None = None, clocks: Sequence[str] = ()) -> LiveStore:
+    store, broker = _new_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
+    if loaded is not None:
+        upkeep.load_history(store, loaded)
+    cleanups = upkeep.Cleanups(store, clocks=[utc(clock) for clock in clocks])
+    scorer = Scorer(store, broker, deployed_bundle(spark, data_dir), cleanups=cleanups)
     scorer.start_loop(_replayed(spark, data_dir, TRANSACTIONS, LABELS)).awaitTermination()
     return store
 
 
+def backfill_live_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: load `card_transactions` and `prediction_ledger` into the live history, and score the topics from there."""
+    store = _looped(spark, data_dir, loaded=transactions(spark, data_dir))
+    return store.snapshots.read().select("transaction_id", *WARM_START_FEATURES, "fraud_probability", "decision")
+
+
+def expire_live_state(
+    spark: SparkSession, data_dir: str, clocks: Sequence[str] = ("2021-04-08",), last_clock: str = "2021-04-12"
+) -> DataFrame:
+    """Job: what the live store holds after the scoring loop, with cleanups on the way at `clocks` and one at the end."""
+    store = _looped(spark, data_dir, clocks=clocks)
+    upkeep.clean_up(store, max(map(utc, (*clocks, last_clock))))
+    return upkeep.working_state(store)
+
+
+def shadow_compare_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: each bundle's workload, quality and cost on the features that the scoring loop served."""
+    store, bundles = _looped(spark, data_dir), load_all_bundles(spark, table_path(data_dir, "model_bundles"))
+    return compare_in_shadow(store.snapshots.read(), store.labels.read_added(), bundles, new_workspace(spark, "shadow"))
+
+
 def explain_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the ten largest contributions to each alert of the scoring loop, from the features stored with it."""
-    served = _looped(spark, data_dir).predictions.read_added()
+    served = _looped(spark, data_dir).snapshots.read()
     return explain_alerts(served, deployed_bundle(spark, data_dir), new_workspace(spark, "explanations"))
 
 
@@ -153,27 +186,27 @@ def live_scoring_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: scoring, label feedback and delivery together; each new prediction with its rates and final label."""
     store = _looped(spark, data_dir)
     outcomes = store.labels.read_added().select("transaction_id", "is_fraud")
-    predictions = new_predictions(store, "customer_confirmed_fraud_rate", "merchant_confirmed_fraud_rate")
+    predictions = _new_predictions(store, "customer_confirmed_fraud_rate", "merchant_confirmed_fraud_rate")
     return predictions.join(outcomes, "transaction_id", "left")
 
 
 def publish_outbox(spark: SparkSession, data_dir: str, clock: str = "2021-04-12") -> DataFrame:
     """Job: `outbox_events` after one run, at `clock`, that delivers every pending message."""
-    store, broker = new_live_system(spark, data_dir, outbox_seed="outbox_events")
+    store, broker = _new_system(spark, data_dir, outbox_seed="outbox_events")
     outbox.start_publisher(store, broker, utc(clock)).awaitTermination()
     return outbox.outbox_state(store).withColumn("sent_now", F.col("delivered_at").isNotNull()).drop("delivered_at")
 
 
 def alert_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score message published for each stored prediction that had none, on the alert or prediction topic."""
-    store, broker = new_live_system(spark, data_dir, prediction_seed="prediction_ledger", outbox_seed="outbox_events")
+    store, broker = _new_system(spark, data_dir, prediction_seed="prediction_ledger", outbox_seed="outbox_events")
     outbox.start_alert_routing(store, broker).awaitTermination()
     decision = F.get_json_object("payload", "$.decision").alias("decision")
     return broker.published().select("message_key", "topic", decision, F.col("payload").alias("payload_json"))
 
 
 def _minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _ = new_live_system(spark, data_dir, prediction_seed="prediction_ledger")
+    store, _ = _new_system(spark, data_dir, prediction_seed="prediction_ledger")
     metering.start_metering(store).awaitTermination()
     return metering.minute_count_table(store).read()
 

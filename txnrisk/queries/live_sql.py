@@ -4,14 +4,14 @@ from txnrisk.operators.service_metrics import LATENCY_BOUNDS_MS, SCORE_BOUNDS
 from txnrisk.queries.features_sql import features_of
 from txnrisk.queries.ledger_sql import DEGRADED_SCORES, FIRST_EVENTS, FIRST_LABELS, JUDGED_EVENTS, label_rates_of
 from txnrisk.queries.scoring_sql import scored_by_bundle
-from txnrisk.schemas import NUMERIC_FEATURES
+from txnrisk.schemas import NUMERIC_FEATURES, WARM_START_FEATURES
 
 _ARRIVED_EARLIER = "({0}.received_at, {0}.message_id) < (t.received_at, t.message_id)"
 _PRIOR_RATES = "0.005::DOUBLE AS customer_confirmed_fraud_rate, 0.005::DOUBLE AS merchant_confirmed_fraud_rate"
 _NEW_EVENTS = f"SELECT * FROM ({FIRST_EVENTS}) ANTI JOIN prediction_ledger USING (transaction_id)"
 _PREDICTION_COLUMNS = """
     transaction_id, event_timestamp, customer_id, merchant_id, amount, merchant_category, model_version,
-    fraud_probability, decision, risk_level, false AS degraded_mode, reason_codes,
+    fraud_probability, decision, risk_level, history_unavailable = 1 AS degraded_mode, reason_codes,
     if(decision = 'APPROVE', 'fraud_predictions.v1', 'fraud_alerts.v1') AS topic
 """
 
@@ -41,6 +41,19 @@ LIVE_PREDICTIONS = f"""
 SELECT {_PREDICTION_COLUMNS} FROM ({scored_by_bundle(_live_features(f"SELECT *, {_PRIOR_RATES} FROM ({_NEW_EVENTS})"))})
 """
 
+_IN_OUTAGE = "history_outages ON received_at >= started_at AND received_at < coalesce(ended_at, 'infinity')"
+_STEADY_FEATURES = _live_features(f"SELECT *, {_PRIOR_RATES} FROM ({_NEW_EVENTS}) ANTI JOIN {_IN_OUTAGE}")
+_OUTAGE_FEATURES = features_of(
+    f"SELECT *, {_PRIOR_RATES}, 1::DOUBLE AS history_unavailable FROM ({_NEW_EVENTS}) SEMI JOIN {_IN_OUTAGE}",
+    "false",
+    "h.message_id",
+)
+
+PREDICTIONS_THROUGH_OUTAGES = f"""
+SELECT {_PREDICTION_COLUMNS}, received_at, customer_transactions_24h, merchant_avg_amount_30d
+FROM ({scored_by_bundle(f"({_STEADY_FEATURES}) UNION ALL BY NAME ({_OUTAGE_FEATURES})")})
+"""
+
 _MERGED_OUTAGES = """
 WITH periods AS (
     SELECT started_at, coalesce(ended_at, 'infinity') AS until FROM history_outages WHERE until > started_at
@@ -88,21 +101,102 @@ FROM (SELECT is_fraud, customer_id AS customer, merchant_id AS merchant FROM ({M
 GROUP BY entity, entity_id
 """
 
-_LOOP_RATES = label_rates_of(
-    _NEW_EVENTS,
-    f"""FROM ({_EVERY_LABEL}) JOIN (
-        SELECT transaction_id, customer_id, merchant_id, received_at, message_id FROM ({_NEW_EVENTS})
-        UNION ALL SELECT transaction_id, customer_id, merchant_id, '-infinity'::TIMESTAMPTZ, 0 FROM prediction_ledger
-    ) USING (transaction_id)""",
-    f"l.labeled_at <= t.received_at AND {_ARRIVED_EARLIER.format('l')}",
-)
+_LOOP_LABELS = f"""
+FROM ({_EVERY_LABEL}) JOIN (
+    SELECT transaction_id, customer_id, merchant_id, received_at, message_id FROM ({_NEW_EVENTS})
+    UNION ALL SELECT transaction_id, customer_id, merchant_id, '-infinity'::TIMESTAMPTZ, 0 FROM prediction_ledger
+) USING (transaction_id)
+"""
+_HAS_ARRIVED = f"l.labeled_at <= t.received_at AND {_ARRIVED_EARLIER.format('l')}"
+_LOOP_RATES = label_rates_of(_NEW_EVENTS, _LOOP_LABELS, _HAS_ARRIVED)
+_LOOP_FEATURES = _live_features(f"FROM ({_NEW_EVENTS}) JOIN ({_LOOP_RATES}) USING (transaction_id)")
+_OUTCOMES = f"(SELECT transaction_id, is_fraud FROM ({FIRST_LABELS}))"
 
 PREDICTIONS_WITH_FEEDBACK = f"""
 SELECT {_PREDICTION_COLUMNS}, customer_confirmed_fraud_rate, merchant_confirmed_fraud_rate, is_fraud
-FROM ({scored_by_bundle(_live_features(f"FROM ({_NEW_EVENTS}) JOIN ({_LOOP_RATES}) USING (transaction_id)"))})
-LEFT JOIN (SELECT transaction_id, is_fraud FROM ({FIRST_LABELS})) USING (transaction_id)
+FROM ({scored_by_bundle(_LOOP_FEATURES)}) LEFT JOIN {_OUTCOMES} USING (transaction_id)
+"""
+
+STATE_AFTER_EXPIRY = f"""
+WITH scored AS MATERIALIZED ({scored_by_bundle(_LOOP_FEATURES)})
+FROM (
+    SELECT 'snapshot' AS kind, transaction_id AS item_id, received_at + INTERVAL 720 HOURS AS expires_at,
+        fraud_probability
+    FROM scored
+    UNION ALL SELECT 'history', transaction_id, event_timestamp + INTERVAL 744 HOURS, NULL FROM scored
+) WHERE expires_at >= '2021-04-12 00:00:00+00'
+UNION ALL BY NAME
+SELECT 'held_label' AS kind, transaction_id AS item_id
+FROM ({FIRST_LABELS}) ANTI JOIN prediction_ledger USING (transaction_id) ANTI JOIN scored USING (transaction_id)
+UNION ALL BY NAME
+SELECT kind, item_id, count(*) AS labels, count(*) FILTER (is_fraud) AS frauds
+FROM (SELECT is_fraud, customer_id AS customer, merchant_id AS merchant FROM ({_LOOP_LABELS}))
+    UNPIVOT (item_id FOR kind IN (customer, merchant))
+GROUP BY kind, item_id
 """
 
+_LOADED = """
+SELECT *, '-infinity'::TIMESTAMPTZ AS received_at,
+    row_number() OVER (ORDER BY event_timestamp, transaction_id) AS message_id
+FROM (
+    SELECT * EXCLUDE (is_fraud) FROM card_transactions
+    UNION ALL BY NAME SELECT transaction_id, customer_id, merchant_id, event_timestamp, amount FROM prediction_ledger
+)
+"""
+_WARM_RATES = label_rates_of(
+    _NEW_EVENTS,
+    f"""({_LOOP_LABELS}) UNION ALL BY NAME
+        SELECT transaction_id, customer_id, merchant_id, is_fraud = 1 AS is_fraud,
+            event_timestamp + INTERVAL 168 HOURS AS matures_at
+        FROM card_transactions WHERE card_transactions.is_fraud IS NOT NULL""",
+    f"coalesce(l.matures_at <= t.event_timestamp, {_HAS_ARRIVED})",
+)
+_WARM_FEATURES = _live_features(
+    f"FROM ({_NEW_EVENTS}) JOIN ({_WARM_RATES}) USING (transaction_id) UNION ALL BY NAME ({_LOADED})"
+)
+
+PREDICTIONS_AFTER_LOADING = f"""
+SELECT transaction_id, {", ".join(WARM_START_FEATURES)}, fraud_probability, decision
+FROM ({scored_by_bundle(f"FROM ({_WARM_FEATURES}) WHERE isfinite(received_at)")})
+"""
+
+
+def bundles_compared(min_labels: int, min_fraud_labels: int) -> str:
+    """Every bundle on the loop's features, with its quality if there are so many labels."""
+    return f"""
+    WITH judged AS MATERIALIZED (
+        SELECT transaction_id, model_version, round(fraud_probability, 9) AS score, decision, amount, is_fraud,
+            decision <> 'APPROVE' AS is_alert, CASE decision WHEN 'BLOCK' THEN 1 WHEN 'REVIEW' THEN 0.8 ELSE 0 END AS saved
+        FROM ({scored_by_bundle(_LOOP_FEATURES, only_current=False)}) LEFT JOIN {_OUTCOMES} USING (transaction_id)
+    ), versions AS (
+        SELECT model_version, row_number() OVER (ORDER BY created_at DESC, model_version DESC) = 1 AS is_current
+        FROM model_bundles
+    ), served AS (
+        SELECT transaction_id, decision AS served FROM judged JOIN versions USING (model_version) WHERE is_current
+    ), ranked AS (
+        SELECT *, avg(is_fraud::INT) OVER (PARTITION BY model_version ORDER BY score DESC) AS precision_so_far
+        FROM judged JOIN served USING (transaction_id)
+    ), totals AS (
+        SELECT model_version, is_current, count(decision) AS events, count(*) FILTER (decision = 'REVIEW') AS reviews,
+            count(*) FILTER (decision = 'BLOCK') AS blocks, count(*) FILTER (decision <> served) AS changed_decisions,
+            count(is_fraud) AS labels, count(*) FILTER (is_fraud) AS fraud_labels,
+            if(labels >= {min_labels} AND fraud_labels >= {min_fraud_labels}, 'ready', 'insufficient_labels') AS status,
+            if(status = 'ready', {{
+                precision: coalesce(avg(is_fraud::INT) FILTER (is_alert), 0),
+                recall: avg(is_alert::INT) FILTER (is_fraud),
+                pr_auc: avg(precision_so_far) FILTER (is_fraud),
+                expected_cost: sum(5 * (decision = 'REVIEW')::INT
+                    + if(is_fraud, amount * (1 - saved), 25 * (decision = 'BLOCK')::INT)) FILTER (is_fraud IS NOT NULL),
+                fraud_dollar_capture: sum(amount * saved) FILTER (is_fraud) / sum(amount) FILTER (is_fraud)
+            }}, NULL) AS quality
+        FROM versions LEFT JOIN ranked USING (model_version) GROUP BY model_version, is_current
+    )
+    SELECT * EXCLUDE (quality), quality.* FROM totals
+    """
+
+
+BUNDLES_COMPARED = bundles_compared(200, 20)
+
 DRAINED_OUTBOX = """
 SELECT outbox_id, topic, message_key, payload_json, coalesce(o.published_at, '2021-04-12 00:00:00+00') AS published_at,
     attempts + (o.published_at IS NULL)::INT AS attempts, created_at, o.published_at IS NULL AS sent_now

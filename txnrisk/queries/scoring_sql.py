@@ -19,35 +19,37 @@ CASE WHEN decision = 'APPROVE' THEN [] ELSE {_REASONS} END AS reason_codes
 """
 
 
-def scored_by_bundle(features: str) -> str:
-    """Rows of features with the current bundle's scores, decision, reasons, versions and review threshold."""
+def scored_by_bundle(features: str, only_current: bool = True) -> str:
+    """Rows of features with the scores, decision, reasons, versions and review threshold of one or every bundle."""
     return f"""
     WITH RECURSIVE bundle AS MATERIALIZED (
-        SELECT * FROM model_bundles ORDER BY created_at DESC, model_version DESC LIMIT 1
+        SELECT * FROM model_bundles ORDER BY created_at DESC, model_version DESC {"LIMIT 1" * only_current}
     ), tree_nodes AS MATERIALIZED (
         SELECT *, list_position({list(NUMERIC_FEATURES)}, feature) AS feature_no
-        FROM (SELECT unnest(nodes, recursive := true) FROM bundle)
-        LEFT JOIN (SELECT unnest(encoder, recursive := true) FROM bundle) USING (input_name)
+        FROM (SELECT model_version AS version, unnest(nodes, recursive := true) FROM bundle)
+        LEFT JOIN (SELECT model_version AS version, unnest(encoder, recursive := true) FROM bundle)
+            USING (version, input_name)
     ), featured AS MATERIALIZED (
         SELECT *, [{", ".join(NUMERIC_FEATURES)}] AS numbers FROM ({features})
-    ), walk(transaction_id, tree_no, node_no) AS (
-        SELECT transaction_id, unnest((SELECT list(DISTINCT tree_no) FROM tree_nodes)), 0 FROM featured
+    ), walk(transaction_id, version, tree_no, node_no) AS (
+        SELECT transaction_id, version, tree_no, 0 FROM featured, (FROM tree_nodes WHERE node_no = 0)
         UNION ALL
-        SELECT transaction_id, tree_no, if(
+        SELECT transaction_id, version, tree_no, if(
             CASE feature WHEN 'merchant_category' THEN (merchant_category = category)::INT
                  WHEN 'customer_state' THEN (coalesce(customer_state, 'NA') = category)::INT
                  ELSE numbers[feature_no] END / divisor <= threshold, left_no, right_no)
-        FROM walk JOIN tree_nodes USING (tree_no, node_no) JOIN featured USING (transaction_id)
+        FROM walk JOIN tree_nodes USING (version, tree_no, node_no) JOIN featured USING (transaction_id)
         WHERE left_no IS NOT NULL
     ), voted AS (
-        SELECT transaction_id, avg(fraud_share ORDER BY tree_no) AS raw_score,
+        SELECT transaction_id, version, avg(fraud_share ORDER BY tree_no) AS raw_score,
             least(greatest(raw_score, 0.000001), 0.999999) AS clipped
-        FROM walk JOIN tree_nodes USING (tree_no, node_no) GROUP BY transaction_id
+        FROM walk JOIN tree_nodes USING (version, tree_no, node_no) GROUP BY transaction_id, version
     ), bracketed AS (
         SELECT *,
             list_filter(b.knots, lambda knot: knot.raw_score <= clipped)[-1] AS below,
             list_filter(b.knots, lambda knot: knot.raw_score > clipped)[1] AS above
-        FROM (SELECT *, (SELECT slim FROM (SELECT * EXCLUDE (nodes, encoder) FROM bundle) slim) AS b FROM voted)
+        FROM voted
+        JOIN (SELECT slim AS b FROM (SELECT * EXCLUDE (nodes, encoder) FROM bundle) slim) ON b.model_version = version
     ), decided AS (
         SELECT featured.*, raw_score, b.model_version, b.threshold_version, b.review_threshold,
             coalesce(below.probability + (above.probability - below.probability) * (clipped - below.raw_score)

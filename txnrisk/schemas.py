@@ -86,6 +86,20 @@ FEATURE_TABLE_COLUMNS = (
     *NUMERIC_FEATURES,
 )
 
+# The features that show most plainly whether an event was scored with a history.
+WARM_START_FEATURES = (
+    "customer_transactions_24h",
+    "customer_avg_amount_30d",
+    "time_since_previous_seconds",
+    "impossible_travel_flag",
+    "customer_confirmed_fraud_rate",
+    "merchant_transactions_24h",
+    "merchant_avg_amount_30d",
+    "merchant_confirmed_fraud_rate",
+    "customer_cold_start",
+    "merchant_cold_start",
+)
+
 # The two parties of a payment that have a history; each has an `<entity>_id` column.
 ENTITIES = ("customer", "merchant")
 

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 # The error conditions with which Spark reports a file that it could not find, read or write.
 _FILE_CONDITIONS = ("[PATH_NOT_FOUND", "[FAILED_READ_FILE", "[TASK_WRITE_FAILED")
+# What this process has published, and so may remove again.
+_REVEALED: set[str] = set()
 
 
 class Files:
@@ -38,6 +40,11 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of all files under a path."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted names in a folder that match a glob; none if there is no such folder."""
         system, location = self._locate(f"{folder}/{pattern}")
@@ -78,6 +85,16 @@ class Files:
         system.mkdirs(location.getParent())
         if system.exists(location) or not system.rename(self._path(draft), location):
             raise OSError(f"cannot publish {draft} as {target}")
+        _REVEALED.add(target)
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder if this very process revealed it, and say whether it did. Any other path is left alone."""
+        if path not in _REVEALED:
+            return False
+        system, location = self._locate(path)
+        system.delete(location, True)
+        _REVEALED.discard(path)
+        return not system.exists(location)
 
     def write_text(self, path: str, text: str) -> None:
         system, location = self._locate(path)

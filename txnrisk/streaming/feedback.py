@@ -6,93 +6,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.operators.labels import known_from, label_weights, with_known_labels
-from txnrisk.operators.messages import valid_labels
-from txnrisk.operators.ordered import first_per_key
-from txnrisk.runtime import is_small, materialize
-from txnrisk.schemas import ARRIVAL, ENTITIES, LABEL_SCHEMA
+from txnrisk.functions.clock import DAY
+from txnrisk.operators.history import LABEL_COLUMNS
+from txnrisk.operators.labels import label_weights, with_known_labels
+from txnrisk.runtime import materialize, side_by_side, union_all
+from txnrisk.schemas import ARRIVAL, ENTITIES
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources import topics
-from txnrisk.sources.tables import AppendTable, current_version, replace_table, small_table
+from txnrisk.sources.tables import AppendTable
 from txnrisk.streaming import intake
-from txnrisk.streaming.lookups import day_of, days_between, id_bucket
-from txnrisk.streaming.runner import Batch, absent_from, matching, start
-from txnrisk.streaming.store import ARRIVAL_SCHEMA, PARTIES, LiveStore
+from txnrisk.streaming.history import Arrivals
+from txnrisk.streaming.runner import Batch
+from txnrisk.streaming.state import EVENT, LABEL, LETTER, FirstMessages, held_labels, of_kind
+from txnrisk.streaming.store import PARTIES, LiveStore
 
-_HELD_SCHEMA = f"{LABEL_SCHEMA}, {ARRIVAL_SCHEMA}"
-_END_OF_TIME = 2**63 - 1
+# The jobs in whose state labels wait.
+INGESTION_JOB, FEEDBACK_JOB, LOOP_JOB = "label_ingestion", "label_feedback", "scoring_loop"
 
 
 class LabelBook:
-    """Keeps a store's label ledger against a table of known `transactions`.
+    """A store's label ledger for a table of `transactions`, and the counts per customer and merchant that follow.
 
-    The first label of a transaction wins. One whose transaction is not known is held, and tried
-    again with every later batch. Each batch stores anew the labels that are still held.
+    The first label of a transaction wins. One whose transaction is not known waits in the state of its job.
     """
 
-    def __init__(self, store: LiveStore, transactions: AppendTable) -> None:
-        self._store = store
-        self._transactions = transactions
-        self._held_path = f"{store.root}/held_labels"
-        self._labeled = store.lookup(store.labels, "by_id", ["transaction_id"], id_bucket("transaction_id"))
-        placed = ["customer_id", "merchant_id", "is_fraud", "known_at", "known_after"]
-        self._by_day = store.lookup(store.labels, "by_day", placed, day_of("known_at"))
-        counted = ["entity", "entity_id", "labels", "frauds"]
-        self._totals = store.lookup(store.label_counts, "by_id", counted, id_bucket("entity_id"), _per_entity)
-
-    def match(self, decoded: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
-        """The first labels, held or new, that the ledger lacks; those still without a transaction have no customer."""
-        offered = valid_labels(decoded).withColumn("is_new", F.lit(True))
-        offered = offered.unionByName(self.held().withColumn("is_new", F.lit(False)))
-        firsts = materialize(first_per_key(offered, ["transaction_id"], ["is_new", *ARRIVAL]))
-        are_few = is_small(firsts)
-
-        known = matching(self._store.parties(self._transactions).read(firsts), firsts, ["transaction_id"], are_few)
-        if arrivals is not None:
-            known = known.unionByName(arrivals.select(*known.columns))
-        known = known.withColumnsRenamed({"received_at": "paid_at", "message_id": "payment_id"})
-        known_at, known_after = known_from(F.col("received_at"), F.col("paid_at"), F.col("payment_id"))
-        return materialize(
-            absent_from(self._labeled.read(firsts), firsts, ["transaction_id"], are_few)
-            .join(known, "transaction_id", "left")
-            .withColumns({"known_at": known_at, "known_after": known_after})
-        )
-
-    def with_counts(self, arrivals: DataFrame, matched: DataFrame, batch: Batch) -> DataFrame:
+    def __init__(self, store: LiveStore, transactions: AppendTable, settings: Settings = DEFAULTS) -> None:
+        self._store, self._transactions = store, transactions
+        self._delay = round(settings.label_delay_days * DAY)
+        self._by_time = store.lookup(store.labels, "by_time", ["known_at"])
+        by_entity = {"rows_of": _as_counts, "roll_up": _per_entity, "key": "entity_id"}
+        seed = self._seeded_labels if store.labels.has_seed() else None
+        self._totals = [
+            store.lookup(store.labels, "counts", ["entity_id"], seed=seed, **by_entity),
+            store.lookup(store.loaded, "counts", ["entity_id"], **by_entity),
+        ]
+
+    def with_counts(self, arrivals: Arrivals) -> DataFrame:
         """Add to new events the label counts of their customer and merchant at their own arrival.
 
-        Call this before `record`, while the stored counts do not include `matched` yet.
+        Call this before `record`, while the stored counts do not include the labels of their batch yet.
         """
 
         def placed(labels: DataFrame) -> DataFrame:
             place = (F.col("known_at").alias("received_at"), F.col("known_after").alias("message_id"))
-            return labels.select("customer_id", "merchant_id", *place, *label_weights())
+            return _as_counts(labels, *place)
 
+        self._totals[0].sort_seed()
         # If the label topic ran ahead, some stored labels came after these events. They are taken
         # out of the opening counts and put back at their own place.
-        recent = self._by_day.read(days_between(batch.first, _END_OF_TIME))
-        ahead = placed(recent.where(F.col("known_at") >= F.timestamp_micros(F.lit(batch.first))))
-        in_place = ahead.unionByName(placed(_with_transaction(matched)))
-
-        def timeline(entity: str) -> DataFrame:
-            key = f"{entity}_id"
-            changes = self._count_changes(arrivals.select(F.col(key).alias("entity_id")))
-            stored = changes.where(F.col("entity") == entity).withColumnRenamed("entity_id", key)
-            opening = (
-                batch.matching(stored.drop("entity"), arrivals, [key])
-                .unionByName(ahead.select(key, (-F.col("labels")).alias("labels"), (-F.col("frauds")).alias("frauds")))
-                .groupBy(key)
-                .agg(*_summed_counts())
-            )
-            return in_place.unionByName(opening, allowMissingColumns=True)
-
-        return with_known_labels(arrivals, {entity: timeline(entity) for entity in ENTITIES}, ARRIVAL)
-
-    def record(self, matched: DataFrame, part: str) -> None:
-        """Add the labels that found their transaction to the ledger and the counts, and hold the rest."""
-        added = self._store.labels.append(part, lambda: _with_transaction(matched))
-        self._store.label_counts.append(part, lambda: _counts_per_entity(added))
-        replace_table(matched.where(F.col("customer_id").isNull()).select(*self.held().columns), self._held_path)
+        ahead = placed(self._by_time.read().where(F.col("known_at") >= F.timestamp_micros(F.lit(arrivals.batch.first))))
+        opening = _per_entity(union_all([arrivals.concerning(self._stored_counts()), _negated(ahead)]))
+        timeline = materialize(union_all([opening, ahead, placed(of_kind(arrivals.batch, LABEL))]))
+        return self._without_immature(with_known_labels(arrivals.rows, _by_entity(timeline), ARRIVAL), arrivals.first)
+
+    def record(self, batch: Batch) -> None:
+        """Add the labels that have met their transaction to the ledger, and so to the counts."""
+        self._store.labels.append(batch.part, lambda: of_kind(batch, LABEL))
+        for lookup in (self._by_time, self._totals[0]):
+            lookup.compact()
 
     def ledger(self) -> DataFrame:
         """Every stored label with its customer and merchant; `is_new` unless it came with the seed."""
@@ -102,63 +73,71 @@ class LabelBook:
 
     def held(self) -> DataFrame:
         """The labels that are still waiting for their transaction."""
-        spark = self._store.spark
-        if (folder := current_version(spark, self._held_path)) == self._held_path:
-            return small_table(spark, [], _HELD_SCHEMA)
-        return spark.read.schema(_HELD_SCHEMA).parquet(folder)
+        return held_labels(self._store, (INGESTION_JOB, FEEDBACK_JOB, LOOP_JOB))
 
     def counts(self) -> DataFrame:
         """The `labels` and `frauds` of each `entity` and `entity_id`."""
-        return _per_entity(self._count_changes())
+        return _per_entity(self._stored_counts())
+
+    def clean(self) -> list[str]:
+        """`Lookup.clean` for all copies of the labels. Nothing of them expires."""
+        return [folder for lookup in (self._by_time, *self._totals) for folder in lookup.clean()]
+
+    def _stored_counts(self) -> DataFrame:
+        return union_all(lookup.read() for lookup in self._totals)
 
     def _seeded_labels(self) -> DataFrame:
         seed = self._store.labels.read_seed().drop("customer_id", "merchant_id")
         return seed.join(self._transactions.read().select(*PARTIES), "transaction_id", "left")
 
-    def _count_changes(self, concerning: DataFrame | None = None) -> DataFrame:
-        if self._store.labels.has_seed():
-            self._store.label_counts.append(
-                "seed", lambda: _counts_per_entity(_with_transaction(self._seeded_labels()))
-            )
-        return self._totals.read(concerning)
+    def _without_immature(self, counted: DataFrame, earliest: int | None) -> DataFrame:
+        """Take out the labels of loaded payments that are younger than the label delay at each event's own time."""
+        latest = self._store.loaded_until()
+        if earliest is None or latest is None or latest + self._delay <= earliest:
+            return counted
+        dated = F.col("event_timestamp")
+        young = self._store.loaded.read().where(dated > F.timestamp_micros(F.lit(earliest - self._delay)))
+        # With time running backwards, the labels that precede an event are those that mature after it.
+        maturing = _as_counts(young, (-F.unix_micros(dated) - self._delay).alias("backwards"))
+        events = counted.withColumnsRenamed({name: f"all_{name}" for name in LABEL_COLUMNS})
+        events = materialize(events.withColumn("backwards", -F.unix_micros(dated)))
+        both = with_known_labels(events, _by_entity(maturing), ["backwards"])
+        return both.withColumns({name: both[f"all_{name}"] - both[name] for name in LABEL_COLUMNS}).select(counted.columns)
 
 
-def _with_transaction(labels: DataFrame) -> DataFrame:
-    return labels.where(F.col("customer_id").isNotNull())
+def _as_counts(labels: DataFrame, *more: Column) -> DataFrame:
+    """Each known outcome as counts for its customer and for its merchant."""
+    parties = (F.struct(F.lit(name).alias("entity"), F.col(f"{name}_id").alias("entity_id")) for name in ENTITIES)
+    known = labels.where(F.col("is_fraud").isNotNull() & F.col("customer_id").isNotNull())
+    return known.select(F.inline(F.array(*parties)), *label_weights(), *more)
 
 
-def _summed_counts() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("labels", "frauds")]
+def _per_entity(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("entity", "entity_id").agg(*(F.sum(name).alias(name) for name in ("labels", "frauds")))
 
 
-def _per_entity(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("entity", "entity_id").agg(*_summed_counts())
+def _negated(counts: DataFrame) -> DataFrame:
+    return counts.withColumns({name: -F.col(name) for name in ("labels", "frauds")})
 
 
-def _counts_per_entity(labels: DataFrame) -> DataFrame:
-    return (
-        labels.select(*(F.col(f"{entity}_id").alias(entity) for entity in ENTITIES), *label_weights())
-        .unpivot(["labels", "frauds"], list(ENTITIES), "entity", "entity_id")
-        .transform(_per_entity)
-    )
+def _by_entity(counts: DataFrame) -> dict[str, DataFrame]:
+    return {name: counts.where(F.col("entity") == name).withColumnRenamed("entity_id", f"{name}_id") for name in ENTITIES}
 
 
 def start_label_ingestion(
     labels: DataFrame, store: LiveStore, broker: topics.Broker, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge arriving labels into the store's label ledger; invalid ones become dead letters."""
+    """Merge arriving labels into the store's label ledger; invalid ones become dead letters.
+
+    The prediction ledger is read as a stream too, so each new prediction releases the label that waited for it.
+    """
     book = LabelBook(store, store.predictions)
 
     def handle(batch: Batch) -> None:
-        decoded = intake.read_labels(batch)
-        intake.record_dead_letters(store, broker, {topics.LABELS: decoded}, batch)
-        book.record(book.match(decoded), batch.part)
+        side_by_side(store.spark, lambda: intake.record_dead_letters(store, broker, batch), lambda: book.record(batch))
 
-    # New predictions add no rows here, but start a batch, in which held labels are tried again.
-    woken = labels.unionByName(
-        store.predictions.stream_added().where("false").select(*ARRIVAL), allowMissingColumns=True
-    )
-    return start(woken, handle, store.checkpoint("label_ingestion"), interval)
+    job = FirstMessages(store, INGESTION_JOB, {LABEL: store.labels, LETTER: store.dead_letters})
+    return job.start(handle, interval, labels=labels, scored=store.predictions.stream())
 
 
 def counted_event_table(store: LiveStore) -> AppendTable:
@@ -171,13 +150,11 @@ def start_label_feedback(
 ) -> StreamingQuery:
     """Append each new event to `counted_event_table` with the label counts known when it arrived."""
     table = counted_event_table(store)
-    book = LabelBook(store, table)
+    book = LabelBook(store, table, settings)
 
     def handle(batch: Batch) -> None:
-        decoded = intake.read_both(batch, settings)
-        arrivals = intake.new_events(store, table, decoded[topics.TRANSACTIONS], batch)
-        matched = book.match(decoded[topics.LABELS], arrivals)
-        table.append(batch.part, lambda: book.with_counts(arrivals, matched, batch))
-        book.record(matched, batch.part)
+        table.append(batch.part, lambda: book.with_counts(Arrivals(of_kind(batch, EVENT), batch)))
+        book.record(batch)
 
-    return start(both_topics, handle, store.checkpoint("label_feedback"), interval)
+    job = FirstMessages(store, FEEDBACK_JOB, {EVENT: table, LABEL: store.labels}, settings.timeliness)
+    return job.start(handle, interval, events=both_topics, labels=both_topics)

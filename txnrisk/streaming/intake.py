@@ -7,8 +7,6 @@ turns up after later ones were handled still sees all that arrived before it, bu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,76 +14,24 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.operators import messages
 from txnrisk.operators.features import with_features
 from txnrisk.operators.history import no_labels
-from txnrisk.operators.live_history import PAST_EVENT_COLUMNS, Past, gather_marks, with_live_history
-from txnrisk.runtime import materialize, side_by_side, spread, union_all
+from txnrisk.operators.live_history import with_live_history
+from txnrisk.runtime import spread
 from txnrisk.schemas import ARRIVAL, TRANSACTION_SCHEMA
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources import topics
 from txnrisk.sources.tables import AppendTable
-from txnrisk.streaming.lookups import Lookup, day_of, days_between
+from txnrisk.streaming.history import Arrivals, EventHistory
 from txnrisk.streaming.runner import Batch, appending, start
+from txnrisk.streaming.state import EVENT, LETTER, FirstMessages, of_kind
 from txnrisk.streaming.store import ARRIVAL_SCHEMA, DERIVED_FEATURE_SCHEMA, LiveStore
 
 EVENT_SCHEMA = f"{TRANSACTION_SCHEMA}, {ARRIVAL_SCHEMA}"
 
 
-def _of_topic(batch: Batch, topic: str) -> DataFrame:
-    return spread(batch.rows.where(F.col("topic") == topic).drop("topic"))
-
-
-def _without_accepted_payloads(decoded: DataFrame) -> DataFrame:
-    return materialize(decoded.withColumn("payload", F.when(messages.is_rejected(decoded), F.col("payload"))))
-
-
-def read_events(batch: Batch, settings: Settings = DEFAULTS) -> DataFrame:
-    """A batch's transaction messages, decoded once for all later steps."""
-    events = _of_topic(batch, topics.TRANSACTIONS)
-    return _without_accepted_payloads(messages.decode_events(events, settings.timeliness))
-
-
-def read_labels(batch: Batch) -> DataFrame:
-    """A batch's label messages, decoded once for all later steps."""
-    return _without_accepted_payloads(messages.decode_labels(_of_topic(batch, topics.LABELS)))
-
-
-def read_both(batch: Batch, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """A batch's events and labels, decoded by topic."""
-    spark = batch.rows.sparkSession
-    events, labels = side_by_side(spark, lambda: read_events(batch, settings), lambda: read_labels(batch))
-    return {topics.TRANSACTIONS: events, topics.LABELS: labels}
-
-
-def new_events(store: LiveStore, known: AppendTable, decoded: DataFrame, batch: Batch) -> DataFrame:
-    """The transactions of a decoded batch that `known` does not hold yet, each once."""
-    firsts = messages.first_events(decoded)
-    if not known.is_blank():
-        repeats = batch.matching(store.parties(known).read(decoded), decoded, ["transaction_id"])
-        firsts = firsts.join(repeats, "transaction_id", "left_anti")
-    return materialize(firsts)
-
-
-def past_of(by_day: Lookup) -> Past | None:
-    """Stored events by day, in the form that `gather_marks` reads; None while there are none."""
-    return None if by_day.table.is_blank() else lambda first, last: by_day.read(days_between(first, last))
-
-
-def record_dead_letters(store: LiveStore, broker: topics.Broker, decoded: dict[str, DataFrame], batch: Batch) -> None:
-    """Store and publish the rejected messages of a batch, decoded by topic. A redelivery adds nothing."""
-
-    def unseen() -> DataFrame:
-        letters = union_all(messages.dead_letters(rows, topic) for topic, rows in decoded.items())
-        return _unrecorded(store, store.dead_letters, letters, ["source_topic", *ARRIVAL], batch)
-
-    broker.publish(messages.dead_letter_messages(store.dead_letters.append(batch.part, unseen)), batch.part)
-
-
-def _unrecorded(store: LiveStore, table: AppendTable, rows: DataFrame, keys: Sequence[str], batch: Batch) -> DataFrame:
-    """The messages that a table lacks. A redelivery keeps its `received_at`, so only the batch's own period is read."""
-    if table.is_blank():
-        return rows
-    stored = store.lookup(table, "by_day", keys, day_of("received_at")).read(days_between(batch.first, batch.last))
-    period = (F.timestamp_micros(F.lit(micros)) for micros in (batch.first, batch.last))
-    return rows.join(stored.where(F.col("received_at").between(*period)), list(keys), "left_anti")
+def record_dead_letters(store: LiveStore, broker: topics.Broker, batch: Batch) -> None:
+    """Store and publish the rejected messages of a batch."""
+    letters = store.dead_letters.append(batch.part, lambda: of_kind(batch, LETTER))
+    broker.publish(messages.dead_letter_messages(letters), batch.part)
 
 
 def start_dead_letters(
@@ -95,12 +41,11 @@ def start_dead_letters(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Turn the rejected messages of both topics into dead letters."""
-
-    def handle(batch: Batch) -> None:
-        record_dead_letters(store, broker, read_both(batch, settings), batch)
-
-    return start(both_topics, handle, store.checkpoint("dead_letters"), interval)
+    """Turn the rejected messages of both topics into dead letters. A redelivery adds nothing."""
+    job = FirstMessages(store, "dead_letters", {LETTER: store.dead_letters}, settings.timeliness)
+    return job.start(
+        lambda batch: record_dead_letters(store, broker, batch), interval, events=both_topics, labels=both_topics
+    )
 
 
 def verdict_table(store: LiveStore) -> AppendTable:
@@ -115,10 +60,16 @@ def start_time_gate(
 ) -> StreamingQuery:
     """Record in `verdict_table` whether each valid message was timely, stale or dated in the future."""
     verdicts = verdict_table(store)
+    by_arrival = store.lookup(verdicts, "by_arrival", ARRIVAL, rows_of=lambda rows: rows.select(*ARRIVAL))
 
     def judged(batch: Batch) -> DataFrame:
-        valid = read_events(batch, settings).where("is_valid").select(*verdicts.read_parts([]).columns)
-        return _unrecorded(store, verdicts, valid, ARRIVAL, batch).distinct()
+        own = spread(batch.rows.where(F.col("topic") == topics.TRANSACTIONS))
+        valid = messages.decode_events(own, settings.timeliness).where("is_valid")
+        # A redelivery keeps its `received_at`, so only the batch's own period is read.
+        period = (F.timestamp_micros(F.lit(micros)) for micros in (batch.first, batch.last))
+        by_arrival.compact()
+        recorded = by_arrival.read().where(F.col("received_at").between(*period))
+        return valid.select(verdicts.read_parts([]).columns).distinct().join(recorded, list(ARRIVAL), "left_anti")
 
     return start(events, appending(verdicts, judged), store.checkpoint("time_gate"), interval)
 
@@ -131,12 +82,9 @@ def start_deduplication(
     events: DataFrame, store: LiveStore, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
     """Append each transaction to `transaction_table` exactly once, from its first accepted message."""
-    transactions = transaction_table(store)
-
-    def unseen(batch: Batch) -> DataFrame:
-        return new_events(store, transactions, read_events(batch, settings), batch)
-
-    return start(events, appending(transactions, unseen), store.checkpoint("deduplication"), interval)
+    table = transaction_table(store)
+    job = FirstMessages(store, "deduplication", {EVENT: table}, settings.timeliness)
+    return job.start(appending(table, lambda batch: of_kind(batch, EVENT)), interval, events=events)
 
 
 def live_feature_table(store: LiveStore) -> AppendTable:
@@ -146,13 +94,13 @@ def live_feature_table(store: LiveStore) -> AppendTable:
 def start_features(
     events: DataFrame, store: LiveStore, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each new event with its model features to `live_feature_table`, which is also the history."""
+    """Append each new event with its model features to `live_feature_table`, from which the history is made."""
     table = live_feature_table(store)
-    by_day = store.lookup(table, "by_day", PAST_EVENT_COLUMNS, day_of("event_timestamp"))
+    history = EventHistory([table], store.history_path, settings)
 
     def featured(batch: Batch) -> DataFrame:
-        arrivals = new_events(store, table, read_events(batch, settings), batch)
-        marks = gather_marks(arrivals, past_of(by_day), batch.is_small)
-        return with_features(with_live_history(arrivals, marks).withColumns(no_labels()))
+        arrivals = Arrivals(of_kind(batch, EVENT), batch)
+        return with_features(with_live_history(arrivals.rows, history.marks_for(arrivals)).withColumns(no_labels()))
 
-    return start(events, appending(table, featured), store.checkpoint("features"), interval)
+    job = FirstMessages(store, "features", {EVENT: table}, settings.timeliness)
+    return job.start(appending(table, featured), interval, events=events)

@@ -1,4 +1,4 @@
-"""Narrow, partitioned copies of live tables, so that a micro-batch reads only the state that can concern it."""
+"""Sorted copies of live tables, in which Parquet's own statistics and Bloom filters skip what a reader does not need."""
 
 from __future__ import annotations
 
@@ -8,101 +8,113 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import DAY
 from txnrisk.runtime import union_all
+from txnrisk.sources.files import Files, draft_path
 from txnrisk.sources.reports import read_json, write_json
-from txnrisk.sources.tables import AppendTable, add_version, current_version, write_parquet
+from txnrisk.sources.tables import AppendTable, versions, write_sorted, writer_of
 
-# Stored runs depend on the number of buckets.
-ID_BUCKETS = 64
+# A merge is due once the parts that no run covers reach either size.
 LOOSE_PARTS = 16
+LOOSE_BYTES = 2 << 20
 
-_SHELF = "shelf"
 _CONTENTS = "_contents.json"
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def id_bucket(name: str) -> Column:
-    return F.pmod(F.xxhash64(name), F.lit(ID_BUCKETS))
 
+def is_one_of(name: str, values: Collection[str]) -> Column:
+    """Like `isin` for texts, but built in one call however many they are. Spark pushes it into Parquet scans."""
+    return F.expr(f"{name} IN ({', '.join(f"string(X'{value.encode().hex()}')" for value in values) or 'NULL'})")
 
-def day_of(name: str) -> Column:
-    return F.floor(F.unix_micros(name) / DAY)
 
-
-def days_between(first_micros: int, last_micros: int) -> range:
-    return range(first_micros // DAY, last_micros // DAY + 1)
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """Some `columns` of a growing table, in folders by `shelf`: a day, a bucket of ids or a range of numbers.
+    """The `rows_of` a growing table's parts, and of a `seed`, in a few runs that are sorted by `order`.
 
-    Whenever `LOOSE_PARTS` parts have been added, they are merged into one run, together with the earlier runs that are
-    no larger. So n parts are read as about log n runs, and no row is rewritten more often than that. `roll_up` may
-    shrink rows as they are merged. The table itself is never changed, and a lookup that is lost is rebuilt from it.
+    New parts are merged with the runs that are at most twice their size. So n parts are read as about log n runs, and a
+    row is rewritten about as often. `roll_up` may total rows as they are merged, and the column `key` gets Bloom
+    filters. A lookup that is lost is rebuilt from its table, unless it `replaces_parts`.
     """
 
     table: AppendTable
     path: str
-    columns: Sequence[str]
-    shelf: Column
-    roll_up: Callable[[DataFrame], DataFrame] | None = None
-
-    def read(self, shelves: Collection[int] | DataFrame | None = None) -> DataFrame:
-        """At least the rows on the given shelves, or on those of a materialized batch's rows; by default all rows."""
-        contents, parts = self._contents(), self.table.parts()
-        loose = [part for part in parts if part > contents["through"].get(_writer(part), "")]
-        if len(loose) >= LOOSE_PARTS:
-            contents, loose = self._merge(contents, loose), []
-        rows = [self.table.read_parts(loose), *([] if contents["runs"] else [self.table.read_seed()])]
-        if contents["runs"]:
-            runs = union_all(self._run(run) for run in contents["runs"])
-            rows.append(runs if shelves is None else runs.where(self._is_on(shelves)))
-        return union_all(each.select(*self.columns) for each in rows)
-
-    def _is_on(self, shelves: Collection[int] | DataFrame) -> Column:
-        if isinstance(shelves, range):
-            return F.col(_SHELF).between(shelves.start, shelves.stop - 1)
-        if isinstance(shelves, DataFrame):
-            shelves = shelves.agg(F.collect_set(self.shelf)).first()[0]
-        return F.col(_SHELF).isin(list(shelves))
+    order: Sequence[Column | str]
+    rows_of: Transform = _unchanged
+    roll_up: Transform = _unchanged
+    key: str | None = None
+    seed: Callable[[], DataFrame] | None = None
+    replaces_parts: bool = False
+
+    def read(self, with_loose_parts: bool = True) -> DataFrame:
+        """All rows. Filters on the result reach the runs' files."""
+        contents = self._contents()
+        return self._rows(contents, contents["runs"], self._loose(contents) if with_loose_parts else [])
+
+    def compact(self) -> None:
+        """Merge the loose parts if that is due. Only the job that uses a lookup may call this."""
+        loose, files = self._loose(contents := self._contents()), Files(self.table.spark)
+        if len(loose) >= LOOSE_PARTS or sum(files.size(self.table.folder(part)) for part in loose) >= LOOSE_BYTES:
+            self._merge(contents, loose)
+
+    def sort_seed(self) -> None:
+        """Make sure that the seed is read from a run."""
+        if self.seed and not (contents := self._contents())["runs"]:
+            self._merge(contents, self._loose(contents))
+
+    def clean(self, is_expired: Column | None = None) -> list[str]:
+        """Merge all loose parts, and rewrite the runs with expired rows. Returns what `_sweep` does."""
+        self.sort_seed()
+        contents = self._contents()
+        stale = [it for it in contents["runs"] if is_expired is not None and not self._run(it).where(is_expired).isEmpty()]
+        if (loose := self._loose(contents)) or stale:
+            self._merge(contents, loose, stale, is_expired)
+        return self._sweep()
 
     def _contents(self) -> dict:
-        """The runs to read, each with its number of parts, and the last part of each writer that they cover."""
-        folder = current_version(self.table.spark, self.path)
-        if folder == self.path:
-            return {"runs": [], "through": {}}
-        contents = read_json(self.table.spark, f"{folder}/{_CONTENTS}")
-        contents["runs"][-1]["version"] = folder.rpartition("/")[2]
-        return contents
-
-    def _merge(self, contents: dict, loose: Sequence[str]) -> dict:
-        if self.table.has_seed() and not contents["runs"]:
-            # A seed may dwarf all that follows, so it counts as too large ever to be merged again.
-            contents = self._add_run(self.table.read_seed(), [{"parts": 1 << 62}], {})
-        runs, rows, size = contents["runs"], [self.table.read_parts(loose)], len(loose)
-        while runs and runs[-1]["parts"] <= size:
-            size += runs[-1]["parts"]
-            rows.append(self._run(runs.pop()))
-        through = contents["through"] | {_writer(part): part for part in loose}
-        return self._add_run(union_all(rows), [*runs, {"parts": size}], through)
-
-    def _add_run(self, rows: DataFrame, runs: list[dict], through: dict[str, str]) -> dict:
-        rows = rows.select(*self.columns)
-        shelved = (self.roll_up(rows) if self.roll_up else rows).withColumn(_SHELF, self.shelf)
-
-        def write(folder: str) -> None:
-            write_parquet(shelved.hint("rebalance", _SHELF), folder, [_SHELF])
-            write_json(self.table.spark, f"{folder}/{_CONTENTS}", {"runs": runs, "through": through})
-
-        add_version(self.table.spark, self.path, write)
-        return self._contents()
-
-    def _run(self, run: dict) -> DataFrame:
-        schema = self.table.read_parts([]).select(*self.columns, F.lit(0).cast("bigint").alias(_SHELF)).schema
-        return self.table.spark.read.schema(schema).parquet(f"{self.path}/{run['version']}")
-
-
-def _writer(part: str) -> str:
-    """A streaming query names its parts in rising order after the last dash."""
-    return part.rpartition("-")[0] or part
+        """The newest version's number, the size of each run by folder, and the last merged part of each writer."""
+        if not (folders := versions(self.table.spark, self.path)):
+            return {"version": 0, "runs": {}, "through": {}}
+        return read_json(self.table.spark, f"{folders[-1]}/{_CONTENTS}")
+
+    def _loose(self, contents: dict) -> list[str]:
+        return [part for part in self.table.parts() if part > contents["through"].get(writer_of(part), "")]
+
+    def _rows(self, contents: dict, runs: Collection[str], loose: Sequence[str]) -> DataFrame:
+        unmerged = [self.table.read_parts(loose), *([self.seed()] if self.seed and not contents["runs"] else [])]
+        return union_all([*map(self.rows_of, unmerged), *([self._run(*runs)] if runs else [])])
+
+    def _run(self, *names: str) -> DataFrame:
+        schema = self.rows_of(self.table.read_parts([])).schema
+        return self.table.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def _merge(
+        self, contents: dict, loose: Sequence[str], stale: Sequence[str] = (), is_expired: Column | None = None
+    ) -> None:
+        spark, files, runs, merged = self.table.spark, Files(self.table.spark), dict(contents["runs"]), list(stale)
+        size = sum(files.size(self.table.folder(part)) for part in loose) + sum(map(runs.pop, stale))
+        while runs and runs[newest := next(reversed(runs))] <= 2 * size:
+            size += runs.pop(newest)
+            merged.append(newest)
+        rows = self._rows(contents, merged, loose)
+        rows = self.roll_up(rows if is_expired is None else rows.where(~is_expired))
+        write_sorted(rows, draft := draft_path(self.path), self.order, self.key)
+
+        version, through = contents["version"] + 1, contents["through"] | {writer_of(part): part for part in loose}
+        # A run is as large as its parts, unless rows have expired from it or it holds the seed.
+        runs[name := f"v{version:06d}"] = files.size(draft) if stale or not contents["runs"] and self.seed else size
+        write_json(spark, f"{draft}/{_CONTENTS}", {"version": version, "runs": runs, "through": through})
+        # This fails, rather than lose rows, if another process has merged in the meantime.
+        files.reveal(draft, f"{self.path}/{name}")
+        self._sweep()
+
+    def _sweep(self) -> list[str]:
+        """Remove the superseded folders that this process made, and return those that earlier ones did."""
+        folders, contents = versions(self.table.spark, self.path), self._contents()
+        superseded = [folder for folder in folders if folder.rpartition("/")[2] not in contents["runs"]]
+        if self.replaces_parts:
+            superseded += map(self.table.folder, sorted(set(self.table.parts()) - set(self._loose(contents))))
+        return [folder for folder in superseded if not Files(self.table.spark).remove_own(folder)]

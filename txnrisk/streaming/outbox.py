@@ -16,12 +16,9 @@ from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources.files import Files
 from txnrisk.sources.tables import temporary_table
 from txnrisk.sources.topics import Broker, outgoing
-from txnrisk.streaming.lookups import id_bucket
 from txnrisk.streaming.runner import Batch, start
 from txnrisk.streaming.store import LiveStore
 
-_ID_RANGE_BITS = 22
-
 
 def enqueue(store: LiveStore, predictions: DataFrame, part: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each prediction of some Parquet files one pending message, with consecutive ids, and return those."""
@@ -55,14 +52,14 @@ def _reserve_ids(store: LiveStore, count: int) -> int:
 
 def deliver(store: LiveStore, broker: Broker, queued: DataFrame, part: str, clock: datetime | None = None) -> None:
     """Publish those of some outbox rows that are still pending, and only then note their delivery."""
-    by_range = store.lookup(store.receipts, "by_range", ["outbox_id"], F.shiftright("outbox_id", _ID_RANGE_BITS))
+    by_id = store.lookup(store.receipts, "by_id", ["outbox_id"], rows_of=lambda rows: rows.select("outbox_id"))
 
     def published() -> DataFrame:
         pending = queued.where(F.col("published_at").isNull())
         if not store.receipts.is_blank():
             first, last = (each or 0 for each in pending.agg(F.min("outbox_id"), F.max("outbox_id")).first())
-            receipts = by_range.read(range(first >> _ID_RANGE_BITS, (last >> _ID_RANGE_BITS) + 1))
-            delivered = receipts.where(F.col("outbox_id").between(first, last))
+            by_id.compact()
+            delivered = by_id.read().where(F.col("outbox_id").between(first, last))
             pending = materialize(pending.join(delivered, "outbox_id", "left_anti"))
         broker.publish(outgoing(pending, *map(F.col, ("topic", "outbox_id", "message_key", "payload_json"))), part)
         return pending.withColumn("delivered_at", F.lit(clock) if clock else F.current_timestamp())
@@ -97,13 +94,16 @@ def start_alert_routing(
     """Queue and publish a message for every prediction in the ledger that has none.
 
     The scoring jobs queue their own messages. This is for a ledger written by something else, and
-    must not share a store with a running scorer.
+    must not share a store with a scorer. The outbox is read once, for the predictions that are there at the first
+    start. After that, the stream's own offsets hand over each new prediction exactly once.
     """
-    announced = store.lookup(store.outbox, "by_key", ["message_key"], id_bucket("message_key"))
 
     def handle(batch: Batch) -> None:
-        keyed = batch.rows.withColumn("message_key", F.col("transaction_id"))
-        with temporary_table(batch.absent_from(announced.read(keyed), keyed, ["message_key"])) as silent:
+        unannounced = batch.rows
+        if batch.is_opening:
+            announced = store.outbox.read().select(F.col("message_key").alias("transaction_id"))
+            unannounced = unannounced.join(announced, "transaction_id", "left_anti")
+        with temporary_table(unannounced) as silent:
             deliver(store, broker, enqueue(store, silent, batch.part, settings), batch.part)
 
     checkpoint = store.checkpoint("alert_routing")

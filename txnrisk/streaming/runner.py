@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import threading
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.numeric import constant, count_at_most
-from txnrisk.runtime import BROADCAST_ROWS, shared_folder, shuffle_partitions
+from txnrisk.runtime import BROADCAST_ROWS, materialize, shared_folder, shuffle_partitions
 from txnrisk.sources.files import Files, draft_path
 from txnrisk.sources.reports import read_json, write_json
 from txnrisk.sources.tables import AppendTable, microsecond_timestamps, write_parquet
@@ -20,6 +22,16 @@ from txnrisk.sources.tables import AppendTable, microsecond_timestamps, write_pa
 BATCH_ROWS_SETTING = "spark.txnrisk.batchRows"
 DEFAULT_BATCH_ROWS = 20_000_000
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A commit then uploads only what its batch changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -34,20 +46,16 @@ class Batch:
     size: int
     first: int
     last: int
+    # When work on its rows began, in seconds since the epoch.
+    started: float
+    # Whether it is from the first backlog that its checkpoint has seen.
+    is_opening: bool
 
     @property
     def is_small(self) -> bool:
         """Whether the ids of any of its rows may be broadcast."""
         return self.size <= BROADCAST_ROWS
 
-    def matching(self, table: DataFrame, own: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of a large table whose keys occur in some of this batch's `own` rows."""
-        return matching(table, own, keys, self.is_small)
-
-    def absent_from(self, table: DataFrame, own: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of this batch's `own` rows whose keys are not yet in a large table."""
-        return absent_from(table, own, keys, self.is_small)
-
 
 Handler = Callable[[Batch], object]
 
@@ -58,25 +66,43 @@ def batch_rows(spark: SparkSession) -> int:
 
 
 def start(
-    source: DataFrame, handle: Handler, checkpoint: str, interval: str | None = None, order: Column | None = None
+    source: DataFrame,
+    handle: Handler,
+    checkpoint: str,
+    interval: str | None = None,
+    order: Column | None = None,
+    cuts: Sequence[int] = (),
+    is_stateful: bool = False,
 ) -> StreamingQuery:
     """Handle what the source has waiting, every `interval` or else once, in bounded batches that follow `order`.
 
     The order is a BIGINT, by default the time at which messages were received. No table, folder or broker promises that
-    order, so a backlog is cut here, at bounds that hold for all its topics and partitions alike.
+    order, so a backlog is cut here, at bounds that hold for all its topics and partitions alike, and before each of the
+    `cuts`. A source that `is_stateful` keeps its state in RocksDB and hands over the rows that changed.
     """
-    order = F.unix_micros("received_at") if order is None else order
+    spark, order = source.sparkSession, F.unix_micros("received_at") if order is None else order
 
     def run(backlog: DataFrame, backlog_no: int) -> None:
-        name = f"{read_json(source.sparkSession, f'{checkpoint}/metadata')['id']}-{backlog_no:010d}"
+        started, name = time.time(), f"{writer_name(spark, checkpoint)}-{backlog_no:010d}"
         # Set around the whole batch, because a handler's writes may overlap.
-        with microsecond_timestamps(source.sparkSession), microsecond_timestamps(backlog.sparkSession):
-            for batch in _batches(backlog, order, name, f"{checkpoint}/bounds"):
-                with _planned_for(batch):
+        with microsecond_timestamps(spark), microsecond_timestamps(backlog.sparkSession):
+            # State must be updated exactly once, and even if a retry finds nothing left to write.
+            backlog = materialize(backlog) if is_stateful else backlog
+            for facts in _batches(backlog, order, cuts, name, f"{checkpoint}/bounds"):
+                with _planned_for(batch := Batch(*facts, started, is_opening=backlog_no == 0)):
                     handle(batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return source.writeStream.foreachBatch(run).trigger(**trigger).start(checkpointLocation=checkpoint)
+    writer = source.writeStream.outputMode("update" if is_stateful else "append").foreachBatch(run).trigger(**trigger)
+    # A query takes a copy of the session's settings when it starts.
+    with _STARTING, _settings(spark, _STATE_STORE if is_stateful else {}):
+        return writer.start(checkpointLocation=checkpoint)
+
+
+def writer_name(spark: SparkSession, checkpoint: str) -> str | None:
+    """What the parts that are written under a checkpoint are named after; None before it is first used."""
+    path = f"{checkpoint}/metadata"
+    return read_json(spark, path)["id"] if Files(spark).exists(path) else None
 
 
 def appending(table: AppendTable, transform: Callable[[Batch], DataFrame]) -> Handler:
@@ -84,52 +110,55 @@ def appending(table: AppendTable, transform: Callable[[Batch], DataFrame]) -> Ha
     return lambda batch: table.append(batch.part, lambda: transform(batch))
 
 
-def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str], are_few: bool) -> DataFrame:
-    """The rows of a large table whose keys occur in materialized `rows`; few rows spare it a shuffle."""
-    wanted = rows.select(*keys)
-    return table.join(F.broadcast(wanted) if are_few else wanted.distinct(), list(keys), "left_semi")
-
-
-def absent_from(table: DataFrame, rows: DataFrame, keys: Sequence[str], are_few: bool) -> DataFrame:
-    """Those of materialized `rows` whose keys are not yet in a large table."""
-    present = matching(table.select(*keys), rows, keys, are_few)
-    return rows.join(present, list(keys), "left_anti")
-
-
-def _batches(backlog: DataFrame, order: Column, name: str, bounds_folder: str) -> Iterator[Batch]:
+def _batches(backlog: DataFrame, order: Column, cuts: Sequence[int], name: str, bounds_folder: str) -> Iterator[tuple]:
+    """The rows, name, size, and first and last place of each batch."""
     spark, files = backlog.sparkSession, Files(backlog.sparkSession)
-    facts = F.count("*"), F.coalesce(F.min(order), F.lit(0)), F.coalesce(F.max(order), F.lit(0))
-    whole, bounds_path = Batch(backlog, name, *backlog.agg(*facts).first()), f"{bounds_folder}/{name}.json"
+    facts, bounds_path = (F.count("*"), F.min(order), F.max(order)), f"{bounds_folder}/{name}.json"
+    size, first, last = backlog.agg(*facts).first()
+    if not size:
+        return
     if not files.exists(bounds_path):
         # Bounds are stored first, since a retry must cut the same batches whatever the settings are by then.
-        count = math.ceil(whole.size / batch_rows(spark))
-        quantiles = F.percentile_approx(order, [step / count for step in range(1, count)], 100 * count + 10_000)
-        write_json(spark, draft := draft_path(bounds_folder), backlog.agg(quantiles).first()[0] if count > 1 else [])
+        count, bounds = math.ceil(size / batch_rows(spark)), [cut for cut in cuts if first < cut <= last]
+        if count > 1:
+            quantiles = F.percentile_approx(order, [step / count for step in range(1, count)], 100 * count + 10_000)
+            bounds += backlog.agg(quantiles).first()[0]
+        write_json(spark, draft := draft_path(bounds_folder), sorted(bounds))
         files.reveal(draft, bounds_path)
     if not (bounds := read_json(spark, bounds_path)):
-        yield whole
+        yield backlog, name, size, first, last
         return
 
     numbered = backlog.withColumn("batch_no", count_at_most(constant(bounds, "array<bigint>"), order, len(bounds)))
     with files.temporary_folder(shared_folder(spark)) as folder:
-        write_parquet(numbered.hint("rebalance", "batch_no"), folder, ["batch_no"])
-        for number, *own in sorted(spark.read.parquet(folder).groupBy("batch_no").agg(*facts).collect()):
-            rows = spark.read.schema(backlog.schema).parquet(f"{folder}/batch_no={number}")
-            yield Batch(rows, f"{name}.{number:06d}", *own)
+        with _settings(spark, {_ADAPTIVE: "true"}):
+            write_parquet(numbered.hint("rebalance", "batch_no"), folder, ["batch_no"])
+        stored = spark.read.schema(numbered.schema).parquet(folder)
+        for number, *own in sorted(stored.groupBy("batch_no").agg(*facts).collect()):
+            yield spark.read.schema(backlog.schema).parquet(f"{folder}/batch_no={number}"), f"{name}.{number:06d}", *own
 
 
-@contextmanager
-def _planned_for(batch: Batch) -> Iterator[None]:
-    """Run a small batch with one task per core and no replanning. Only the stream's own session changes."""
+def _planned_for(batch: Batch) -> AbstractContextManager:
+    """Run a small batch with one task per core and no replanning. Only the stream's own session changes.
+
+    Nothing large is shuffled then: stored state is first narrowed to the batch's own keys, and then totalled.
+    """
     spark = batch.rows.sparkSession
     tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    lean = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    changes = lean if batch.is_small else {}
-    before = {name: spark.conf.get(name) for name in changes}
+    lean = {_ADAPTIVE: "false", "spark.sql.shuffle.partitions": str(tasks)}
+    return _settings(spark, lean if batch.is_small else {_ADAPTIVE: "true"})
+
+
+@contextmanager
+def _settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in changes}
     for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,70 +12,34 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.errors import HistoryUnavailableError
 from txnrisk.models.bundle import Bundle
 from txnrisk.operators.features import with_degraded_features, with_features
-from txnrisk.operators.history import LONGEST_SPAN, no_labels
-from txnrisk.operators.live_history import PAST_EVENT_COLUMNS, PAST_EVENT_SCHEMA, gather_marks, with_live_history
+from txnrisk.operators.history import no_labels
+from txnrisk.operators.live_history import with_live_history
+from txnrisk.operators.outages import is_in_outage
 from txnrisk.operators.scoring import score_by_bundle
 from txnrisk.runtime import side_by_side
+from txnrisk.schemas import NUMERIC_FEATURES
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources import topics
-from txnrisk.sources.files import Files, is_storage_error
-from txnrisk.sources.tables import AppendTable
 from txnrisk.streaming import intake, outbox
-from txnrisk.streaming.feedback import LabelBook
-from txnrisk.streaming.lookups import Lookup, day_of, days_between
-from txnrisk.streaming.runner import Batch, start
+from txnrisk.streaming.feedback import LOOP_JOB, LabelBook
+from txnrisk.streaming.history import Arrivals, EventHistory
+from txnrisk.streaming.runner import Batch
+from txnrisk.streaming.state import EVENT, LABEL, LETTER, FirstMessages, of_kind
 from txnrisk.streaming.store import LiveStore
+from txnrisk.streaming.upkeep import Cleanups
 
 log = logging.getLogger(__name__)
 
-
-class EventHistory:
-    """The scored events that features look back on: a narrow copy of the ledger's parts.
-
-    It may live on faster, less durable storage than the ledger. Whatever it lacks, after an outage
-    or a total loss, is copied from the ledger before it is read.
-    """
-
-    def __init__(self, ledger: AppendTable, path: str) -> None:
-        self._ledger = ledger
-        self._table = AppendTable(ledger.spark, path, PAST_EVENT_SCHEMA)
-        self._by_day = Lookup(self._table, f"{path}/by_day", PAST_EVENT_COLUMNS, day_of("event_timestamp"))
-
-    def marks_for(self, arrivals: DataFrame, batch: Batch) -> DataFrame:
-        """`gather_marks` for new events, or `HistoryUnavailableError` if the history's own storage fails.
-
-        Any other failure, such as one of the ledger or the shared folder, ends the batch, which is then repeated in
-        full.
-        """
-        try:
-            Files(self._table.spark).make_folder(self._table.path)
-            for part in sorted(set(self._ledger.parts()) - set(self._table.parts())):
-                self._table.append(part, partial(self._ledger.read_parts, [part]))
-            return gather_marks(arrivals, intake.past_of(self._by_day), batch.is_small)
-        except Exception as error:
-            if is_storage_error(error):
-                dated = F.unix_micros("event_timestamp")
-                self._probe(*arrivals.agg(F.min(dated), F.max(dated)).first())
-            raise
-
-    def _probe(self, first: int | None, last: int | None) -> None:
-        """Write to the history's storage and read a period from it, touching nothing else."""
-        try:
-            with Files(self._table.spark).temporary_folder(f"{self._table.path}/_probes") as folder:
-                Files(self._table.spark).write_text(f"{folder}/probe", "probe")
-            if first is not None:
-                self._by_day.read(days_between(first - LONGEST_SPAN, last)).write.format("noop").mode("append").save()
-        except Exception as error:
-            if not is_storage_error(error):
-                raise
-            raise HistoryUnavailableError(f"cannot use the event history at {self._table.path}") from error
+# Adds the label counts to new events.
+Counter = Callable[[Arrivals], DataFrame]
 
 
 class Scorer:
-    """Scores each new event once, and stores its prediction and features with one pending outgoing message.
+    """Scores each new event once, and stores its features and prediction with one pending outgoing message.
 
-    While the history cannot be read, events are scored without it and none is approved. They still
-    join the history afterwards, so later scores are the same as if nothing had happened.
+    An event is scored in degraded mode if it was received in one of the `outages`, a table of periods from `started_at`
+    to `ended_at`, or if the history cannot be read at the time. It is then never approved, and never joins the history.
+    `cleanups` are run between batches.
     """
 
     def __init__(
@@ -86,74 +48,95 @@ class Scorer:
         broker: topics.Broker,
         bundle: Bundle,
         settings: Settings = DEFAULTS,
-        history_path: str | None = None,
+        outages: DataFrame | None = None,
+        cleanups: Cleanups | None = None,
     ) -> None:
         self._store = store
         self._broker = broker
         self._bundle = bundle
         self._settings = settings
-        self._history = EventHistory(store.predictions, history_path or f"{store.root}/history")
+        self._history = EventHistory.of_scorer(store, settings)
+        self._is_in_outage = None if outages is None else is_in_outage(outages)
+        self._cleanups = cleanups or Cleanups(store, settings)
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Score the transaction topic. Without label feedback, both fraud rates stay at their prior."""
 
-        def score(decoded: DataFrame, batch: Batch, started: float) -> None:
-            arrivals = intake.new_events(self._store, self._store.predictions, decoded, batch)
-            self._store_predictions(arrivals, arrivals.withColumns(no_labels()), batch, started)
-
-        def handle(batch: Batch) -> None:
-            started = time.time()
-            decoded = intake.read_events(batch, self._settings)
-            side_by_side(
-                self._store.spark,
-                lambda: score(decoded, batch, started),
-                lambda: intake.record_dead_letters(self._store, self._broker, {topics.TRANSACTIONS: decoded}, batch),
-            )
+        def score(batch: Batch) -> None:
+            self._commit(batch, lambda arrivals: arrivals.rows.withColumns(no_labels()))
 
-        return start(events, handle, self._store.checkpoint("scoring"), interval)
+        return self._start("scoring", score, interval, events)
 
     def start_loop(self, both_topics: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run scoring, label feedback and delivery as one query, so that arriving labels change later scores."""
-        book = LabelBook(self._store, self._store.predictions)
+        book = LabelBook(self._store, self._store.predictions, self._settings)
 
-        def score(decoded: Mapping[str, DataFrame], batch: Batch, started: float) -> None:
-            arrivals = intake.new_events(self._store, self._store.predictions, decoded[topics.TRANSACTIONS], batch)
-            matched = book.match(decoded[topics.LABELS], arrivals)
-            queued = self._store_predictions(arrivals, book.with_counts(arrivals, matched, batch), batch, started)
+        def score(batch: Batch) -> None:
+            queued = self._commit(batch, book.with_counts)
             side_by_side(
                 self._store.spark,
                 lambda: outbox.deliver(self._store, self._broker, queued, batch.part),
-                lambda: book.record(matched, batch.part),
+                lambda: book.record(batch),
             )
 
+        return self._start(LOOP_JOB, score, interval, both_topics, both_topics)
+
+    def _start(
+        self,
+        name: str,
+        score: Callable[[Batch], None],
+        interval: str | None,
+        events: DataFrame,
+        labels: DataFrame | None = None,
+    ) -> StreamingQuery:
+        store = self._store
+
         def handle(batch: Batch) -> None:
-            started = time.time()
-            decoded = intake.read_both(batch, self._settings)
+            self._cleanups.run_due(batch.first)
             side_by_side(
-                self._store.spark,
-                lambda: score(decoded, batch, started),
-                lambda: intake.record_dead_letters(self._store, self._broker, decoded, batch),
+                store.spark,
+                lambda: score(batch),
+                lambda: intake.record_dead_letters(store, self._broker, batch),
+                store.predictions_by_id.compact,
             )
 
-        return start(both_topics, handle, self._store.checkpoint("scoring_loop"), interval)
+        stored = {EVENT: store.predictions, LETTER: store.dead_letters} | ({} if labels is None else {LABEL: store.labels})
+        job = FirstMessages(store, name, stored, self._settings.timeliness)
+        return job.start(handle, interval, events=events, labels=labels, cuts=self._cleanups.clocks)
 
-    def _store_predictions(self, arrivals: DataFrame, counted: DataFrame, batch: Batch, started: float) -> DataFrame:
-        """Store the predictions, then queue messages for them as stored, so that a retry cannot split the two."""
-        stored = self._store.predictions.append(batch.part, lambda: self._predict(arrivals, counted, batch, started))
-        return outbox.enqueue(self._store, stored, batch.part, self._settings)
+    def _commit(self, batch: Batch, count: Counter) -> DataFrame:
+        """Decide a batch by storing its snapshots, and return its outbox rows.
 
-    def _predict(self, arrivals: DataFrame, counted: DataFrame, batch: Batch, started: float) -> DataFrame:
-        try:
-            features = with_features(with_live_history(counted, self._history.marks_for(arrivals, batch)))
-        except HistoryUnavailableError as error:
-            log.warning("scoring in degraded mode: %s (%s)", error, type(error.__cause__).__name__)
-            features = with_degraded_features(arrivals)
+        Ledger, history and outbox are projections of that one commit, so a retry completes them and decides nothing.
+        """
+        store, part = self._store, batch.part
+        stored = store.predictions.append(part, lambda: store.scored.append(part, lambda: self._predict(batch, count)))
+        return outbox.enqueue(store, stored, part, self._settings)
+
+    def _predict(self, batch: Batch, count: Counter) -> DataFrame:
         # `current_timestamp` is fixed when a query starts; this clock is read as each row is scored.
         clock = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
         stamps = {
             "reason_codes_json": F.to_json("reason_codes"),
-            "latency_ms": F.greatest(F.col("scored_at_ms") - started * 1000, F.lit(0.0)),
+            "latency_ms": F.greatest(F.col("scored_at_ms") - batch.started * 1000, F.lit(0.0)),
             "created_at": F.timestamp_millis("scored_at_ms"),
             "request_source": F.lit("stream"),
         }
-        return score_by_bundle(features, self._bundle).withColumn("scored_at_ms", clock).withColumns(stamps)
+        scored = score_by_bundle(self._features(batch, count), self._bundle)
+        return scored.withColumn("scored_at_ms", clock).withColumns(stamps)
+
+    def _features(self, batch: Batch, count: Counter) -> DataFrame:
+        events, is_out = of_kind(batch, EVENT), self._is_in_outage
+        arrivals = Arrivals(events if is_out is None else events.where(~is_out), batch)
+        try:
+            counted, marks = side_by_side(
+                self._store.spark, lambda: count(arrivals), lambda: self._history.marks_for(arrivals)
+            )
+        except HistoryUnavailableError as error:
+            log.warning("scoring in degraded mode: %s (%s)", error, type(error.__cause__).__name__)
+            return with_degraded_features(events)
+        features = with_features(with_live_history(counted, marks))
+        if is_out is None:
+            return features
+        columns = list(dict.fromkeys([*events.columns, *NUMERIC_FEATURES]))
+        return features.select(columns).unionByName(with_degraded_features(events.where(is_out)).select(columns))

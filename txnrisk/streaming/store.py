@@ -1,41 +1,52 @@
-"""The tables that live jobs keep their state in.
+"""The tables that live jobs keep.
 
-State lives in Parquet rather than in Spark's state store, for two reasons. A transaction id stays
-used for ever, long past any watermark. And a state store would pin a busy merchant's whole month
-to one task, where tables let every micro-batch spread it out.
+What is keyed by transaction id lives in Spark's state store; see `state`. What is kept per customer and merchant lives
+in Parquet, because a state store would pin a busy merchant's whole month to one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.schemas import ARRIVAL, LABEL_SCHEMA, NUMERIC_FEATURES, OUTBOX_SCHEMA, PREDICTION_SCHEMA
+from txnrisk.schemas import LABEL_SCHEMA, NUMERIC_FEATURES, OUTBOX_SCHEMA, PREDICTION_SCHEMA
+from txnrisk.sources.files import Files
 from txnrisk.sources.tables import AppendTable
-from txnrisk.streaming.lookups import Lookup, id_bucket
+from txnrisk.streaming.lookups import Lookup, is_one_of
 
 ARRIVAL_SCHEMA = "message_id bigint, received_at timestamp"
 DERIVED_FEATURE_SCHEMA = ", ".join(f"{name} double" for name in NUMERIC_FEATURES if name != "amount")
 PARTIES = ("transaction_id", "customer_id", "merchant_id")
 
-# A prediction is stored in one row with its whole event and its features, so it can always be explained and audited.
-_SCORED_SCHEMA = f"""
-    {PREDICTION_SCHEMA}, threshold_version string, raw_score double, {ARRIVAL_SCHEMA},
-    customer_state string, customer_home_latitude double, customer_home_longitude double,
-    merchant_latitude double, merchant_longitude double, city_population bigint, {DERIVED_FEATURE_SCHEMA}
+_REJECTION_SCHEMA = """
+    error_type string, error_message string, payload_schema_version string, payload_transaction_id string,
+    payload_bytes int
+"""
+LETTER_SCHEMA = f"source_topic string, message_key string, {_REJECTION_SCHEMA}"
+_DEAD_LETTER_SCHEMA = f"""
+    source_topic string, message_id bigint, message_key string, received_at timestamp, {_REJECTION_SCHEMA}
+"""
+_PLACE_SCHEMA = "merchant_latitude double, merchant_longitude double"
+# The ledger holds all that the history is made from, so that a lost history can be rebuilt.
+_LEDGER_SCHEMA = f"{PREDICTION_SCHEMA}, threshold_version string, raw_score double, {ARRIVAL_SCHEMA}, {_PLACE_SCHEMA}"
+# A snapshot is a prediction with its whole event and its features, from which it can be explained and audited.
+_SNAPSHOT_SCHEMA = f"""
+    {_LEDGER_SCHEMA}, customer_state string, customer_home_latitude double, customer_home_longitude double,
+    city_population bigint, {DERIVED_FEATURE_SCHEMA}
 """
 _MATCHED_LABEL_SCHEMA = f"""
     {LABEL_SCHEMA}, customer_id string, merchant_id string, known_at timestamp, known_after bigint
 """
-_DEAD_LETTER_SCHEMA = """
-    source_topic string, message_id bigint, message_key string, received_at timestamp, error_type string,
-    error_message string, payload_schema_version string, payload_transaction_id string, payload_bytes int
+_LOADED_SCHEMA = f"""
+    transaction_id string, customer_id string, merchant_id string, event_timestamp timestamp, amount double,
+    {_PLACE_SCHEMA}, {ARRIVAL_SCHEMA}, is_fraud boolean
 """
 
 
 class LiveStore:
-    """Ledgers, outbox and checkpoints under `root`. The three seeds name existing tables to start from."""
+    """Ledgers, snapshots, outbox and checkpoints under `root`. The three seeds name existing tables to start from."""
 
     def __init__(
         self,
@@ -45,32 +56,39 @@ class LiveStore:
         prediction_seed: str | None = None,
         label_seed: str | None = None,
         outbox_seed: str | None = None,
+        history_path: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
-        self.predictions = self.table("predictions", _SCORED_SCHEMA, prediction_seed)
+        self.history_path = history_path or f"{root}/history"
+        self.predictions = self.table("predictions", _LEDGER_SCHEMA, prediction_seed)
         self.labels = self.table("labels", _MATCHED_LABEL_SCHEMA, label_seed)
-        self.label_counts = self.table("label_counts", "entity string, entity_id string, labels bigint, frauds bigint")
+        self.loaded = self.table("loaded", _LOADED_SCHEMA)
         self.dead_letters = self.table("dead_letters", _DEAD_LETTER_SCHEMA)
         self.outbox = self.table("outbox", OUTBOX_SCHEMA, outbox_seed)
         self.receipts = self.table("outbox_receipts", "outbox_id bigint, delivered_at timestamp")
+        # Batches are committed to `scored`, from where cleanups move them on. Read them as `snapshots`.
+        self.scored = self.table("scored", _SNAPSHOT_SCHEMA)
+        self.snapshots = Lookup(self.scored, f"{root}/snapshots", ["received_at"], replaces_parts=True)
+        seed = self.predictions.read_seed if prediction_seed else None
+        self.predictions_by_id = self.lookup(self.predictions, "by_id", PARTIES[:1], key=PARTIES[0], seed=seed)
+
+    def fetch(self, transaction_ids: Collection[str]) -> DataFrame:
+        """The stored predictions of a few transactions, read from only the row groups that hold them."""
+        return self.predictions_by_id.read().where(is_one_of("transaction_id", transaction_ids))
 
     def table(self, name: str, schema: str, seed: str | None = None) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/{name}", schema, seed)
 
-    def lookup(
-        self,
-        table: AppendTable,
-        name: str,
-        columns: Sequence[str],
-        shelf: Column,
-        roll_up: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> Lookup:
-        return Lookup(table, f"{self.root}/lookups/{table.path.rpartition('/')[2]}_{name}", columns, shelf, roll_up)
-
-    def parties(self, transactions: AppendTable) -> Lookup:
-        """Who took part in each of a table's transactions, and when it arrived, by bucket of `transaction_id`."""
-        return self.lookup(transactions, "by_id", [*PARTIES, *ARRIVAL], id_bucket("transaction_id"))
+    def lookup(self, table: AppendTable, name: str, order: Sequence[str], **options: Any) -> Lookup:
+        return Lookup(table, f"{self.root}/lookups/{table.name}_{name}", order, **options)
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
+
+    def note_load(self, latest: int) -> None:
+        """Say, before they are loaded, up to which time in microseconds some payments are dated."""
+        Files(self.spark).write_text(f"{self.root}/loaded_until/{latest}", "")
+
+    def loaded_until(self) -> int | None:
+        return max(map(int, Files(self.spark).names(f"{self.root}/loaded_until", "*[0-9]")), default=None)
