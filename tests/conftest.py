@@ -2,9 +2,12 @@ import os
 
 import pytest
 
+from tests.streams import System
 from txnrisk.operators.ordered import SLICE_ROWS_SETTING
 from txnrisk.plans.workspace import Workspace
+from txnrisk.queries.inputs import deployed_bundle
 from txnrisk.runtime import session_builder
+from txnrisk.streaming import lookups
 
 JVM_OPTIONS = (
     # Test inputs are too small for the optimizing compiler to pay off.
@@ -43,6 +46,18 @@ def workspace(tmp_path):
     return Workspace(str(tmp_path / "workspace"))
 
 
+@pytest.fixture(scope="session")
+def bundle(spark, data_dir):
+    return deployed_bundle(spark, data_dir)
+
+
+@pytest.fixture
+def new_system(spark, tmp_path_factory, monkeypatch):
+    # Lookups are merged after every second part, so that short tests read merged and loose state alike.
+    monkeypatch.setattr(lookups, "LOOSE_PARTS", 2)
+    return lambda **seeds: System.at(spark, tmp_path_factory.mktemp("live"), **seeds)
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Makes groups of a few dozen rows count as too large for one task."""

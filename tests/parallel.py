@@ -17,9 +17,9 @@ import pytest
 # Modules that share a process, in groups of similar length. The other modules of each folder form one more.
 GROUPS = (
     {"test_live"},
-    {"test_queries_without_sql", "test_monitoring", "test_messages"},
-    {"test_training", "test_boosting", "test_scoring"},
-    {"test_cli", "test_ingestion", "test_evaluation"},
+    {"test_queries_without_sql", "test_monitoring", "test_messages", "test_ingestion", "test_evaluation"},
+    {"test_training", "test_boosting", "test_forest", "test_scoring"},
+    {"test_cli", "test_live_state", "test_shadow"},
 )
 
 

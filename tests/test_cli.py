@@ -13,6 +13,7 @@ from txnrisk.errors import SettingsError
 from txnrisk.schemas import MESSAGE_SCHEMA
 from txnrisk.settings import DEFAULTS, overridden, utc
 from txnrisk.sources import topics
+from txnrisk.sources.tables import read_table
 
 TINY_LEARNERS = """
 [training]
@@ -76,6 +77,14 @@ def test_from_raw_files_to_live_decisions(spark, run, raw_folder, workspace, tmp
     run("stream-loop")
     assert run("overview")["transactions"] == 60
     assert [(row["model_version"], row["labels"]) for row in run("performance")] == [(version, 1)]
+    assert [(row["events"], row["labels"], row["changed_decisions"]) for row in run("shadow")] == [(60, 1, 0)]
+
+    # The first scorer's checkpoint has not seen the ten events that the loop has scored since.
+    run("stream-score", "--history-outages", tmp_path / "outages", "--daily-cleanup")
+    assert run("expire", "--clock", "2030-01-01") == {"superseded_folders": []}
+    assert run("overview")["transactions"] == 60
+    assert [row["model_version"] for row in run("lookup", "--ids", min(announced), "unknown")] == [version]
+    assert run("backfill")["loaded"] == read_table(spark, workspace.transactions).count() - 60
 
 
 def test_reports_on_existing_tables(run, data_dir, workspace):

@@ -2,137 +2,27 @@
 
 import json
 import random
-from dataclasses import dataclass
-from datetime import timedelta
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests import payments as made_up
 from tests.payments import DAY, HOUR, MINUTE, START, TICK, event_payload, label_payload, message, payment
-from tests.support import assert_same_rows, frame, keyed, rows, scanned
-from txnrisk.models.bundle import load_bundle
+from tests.streams import arrival, in_thirds, late_and_early_events, live_features, loop_outcome, prediction, with_noise
+from tests.support import assert_same_rows, frame, keyed, rows
 from txnrisk.operators import attribution, messages, service_metrics
 from txnrisk.operators.features import feature_table
 from txnrisk.operators.labels import label_rate_columns
 from txnrisk.operators.scoring import score_by_bundle
 from txnrisk.plans.live import audit_parity, explain_alerts
-from txnrisk.schemas import LABEL_SCHEMA, MESSAGE_SCHEMA, NUMERIC_FEATURES, OUTBOX_SCHEMA, PREDICTION_SCHEMA
+from txnrisk.schemas import NUMERIC_FEATURES, OUTBOX_SCHEMA, PREDICTION_SCHEMA
 from txnrisk.sources import topics
-from txnrisk.sources.tables import AppendTable
-from txnrisk.streaming import feedback, intake, lookups, metering, outbox, runner
+from txnrisk.sources.files import Files
+from txnrisk.streaming import feedback, intake, metering, outbox, runner
+from txnrisk.streaming.history import EventHistory
 from txnrisk.streaming.scoring import Scorer
-from txnrisk.streaming.store import LiveStore
-
-
-@dataclass
-class System:
-    store: LiveStore
-    broker: topics.FolderBroker
-    sent: int = 0
-
-    def send(self, topic, records):
-        self.sent += 1
-        table = frame(
-            self.store.spark, [record | {"topic": topic} for record in records], f"{MESSAGE_SCHEMA}, topic string"
-        )
-        self.broker.publish(table, f"test-{self.sent}")
-
-    @property
-    def events(self):
-        return self.broker.subscribe(topics.TRANSACTIONS)
-
-    @property
-    def labels(self):
-        return self.broker.subscribe(topics.LABELS)
-
-    @property
-    def both(self):
-        return self.broker.subscribe(topics.TRANSACTIONS, topics.LABELS)
-
-    def published(self, *names):
-        return [record for record in rows(self.broker.published()) if record["topic"] in names]
-
-
-@pytest.fixture
-def new_system(spark, tmp_path_factory, monkeypatch):
-    # Lookups are merged after every second part, so that short tests read merged and loose state alike.
-    monkeypatch.setattr(lookups, "LOOSE_PARTS", 2)
-    monkeypatch.setattr(lookups, "ID_BUCKETS", 4)
-
-    def build(**seeds):
-        root = tmp_path_factory.mktemp("live")
-        schemas = {"prediction_seed": PREDICTION_SCHEMA, "label_seed": LABEL_SCHEMA, "outbox_seed": OUTBOX_SCHEMA}
-        for name, records in seeds.items():
-            frame(spark, records, schemas[name]).coalesce(1).write.parquet(f"{root}/{name}")
-        store = LiveStore(spark, f"{root}/store", **{name: f"{root}/{name}" for name in seeds})
-        return System(store, topics.FolderBroker(spark, f"{root}/topics"))
-
-    return build
-
-
-@pytest.fixture(scope="module")
-def bundle(spark, data_dir):
-    return load_bundle(spark, f"{data_dir}/model_bundles.parquet")
-
-
-def arrival(record):
-    return record["received_at"], record["message_id"]
-
-
-def late_and_early_events(count, seed):
-    """Payments that are also their own messages, in arrival order, which is not their time order."""
-    draw = random.Random(seed)
-    lags = [timedelta(0), timedelta(0), -5 * MINUTE, DAY, 30 * MINUTE, HOUR, 7 * HOUR]
-    ids = draw.sample(range(count), count)
-    events = [
-        paid | message(number, event_payload(paid), paid["event_timestamp"] + draw.choice(lags))
-        for number, paid in zip(ids, made_up.awkward_payments(count, seed))
-    ]
-    return sorted(events, key=arrival)
-
-
-def with_noise(events):
-    """Adds what must change nothing: copies, altered repeats, and made-up broken or stale messages."""
-    noise = []
-    for number, event in enumerate(events[::10]):
-        later = event["received_at"] + 20 * DAY
-        noise += [
-            event,
-            message(10_000 + number, event_payload(event, amount=5, timestamp=later.isoformat()), later),
-            message(20_000 + number, event["payload"][:-9], event["received_at"] - MINUTE),
-            message(30_000 + number, event["payload"], event["event_timestamp"] - HOUR),
-        ]
-    return sorted(events + noise, key=arrival)
-
-
-def in_thirds(records):
-    return [records[len(records) * third // 3 : len(records) * (third + 1) // 3] for third in range(3)]
-
-
-def live_features(events):
-    def seen_by(place, event):
-        earlier = [other for other in events[:place] if other["event_timestamp"] <= event["event_timestamp"]]
-        return sorted(earlier, key=lambda other: other["event_timestamp"])
-
-    return [made_up.history_features(event, seen_by(place, event)) for place, event in enumerate(events)]
-
-
-def prediction(number, **changes):
-    served = {
-        "model_version": "v1",
-        "fraud_probability": 0.1,
-        "decision": "APPROVE",
-        "risk_level": "LOW",
-        "latency_ms": 7.0,
-        "degraded_mode": False,
-        "reason_codes_json": "[]",
-        "created_at": START,
-        "request_source": "api",
-    }
-    return payment(number) | served | changes
 
 
 def test_features_equal_brute_force_across_restarts(new_system, either_slicing):
@@ -172,19 +62,6 @@ def test_a_backlog_is_cut_at_the_same_times_for_both_topics(spark, new_system):
     assert_same_rows(counted.read(), [{"transaction_id": f"txn000{n}", "customer_frauds": n} for n in range(4)])
 
 
-def test_a_lookup_reads_few_files_however_many_parts_there_are(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lookups, "LOOSE_PARTS", 4)
-    spark.range(-10, 0).write.parquet(f"{tmp_path}/seed")
-    table = AppendTable(spark, f"{tmp_path}/table", "id bigint", f"{tmp_path}/seed")
-    by_digit = lookups.Lookup(table, f"{tmp_path}/lookup", ["id"], F.pmod("id", F.lit(10)))
-    for number in range(25):
-        table.append(f"writer{number % 2}-{number:03d}", lambda: spark.range(10 * number, 10 * number + 10, 1, 1))
-        by_digit.read()
-    assert sorted(keyed(by_digit.read(), "id")) == list(range(-10, 250))
-    assert sorted(keyed(by_digit.read([7]), "id")) == [*range(-3, 240, 10), *range(240, 250)]
-    assert scanned(by_digit.read(spark.range(7, 8)), "numFiles") == 4
-
-
 def test_events_in_time_order_get_their_batch_features(spark, new_system):
     paid = [row | {"is_fraud": None} for row in made_up.awkward_payments(120, seed=2)]
     paid.sort(key=lambda row: (row["event_timestamp"], row["transaction_id"]))
@@ -280,10 +157,6 @@ def test_first_labels_win_and_orphans_wait_for_their_prediction(spark, new_syste
     assert len(system.published(topics.DEAD_LETTERS)) == 1
 
 
-def loop_outcome(system):
-    return rows(system.store.predictions.read_added().drop("latency_ms", "created_at"))
-
-
 def test_the_loop_recovers_from_a_crash_before_any_of_its_writes(new_system, bundle, monkeypatch):
     events = late_and_early_events(60, seed=5)
     labels = [
@@ -306,19 +179,15 @@ def test_the_loop_recovers_from_a_crash_before_any_of_its_writes(new_system, bun
     send(shaky, lambda record: record["received_at"] <= middle)
     run(shaky)
     send(shaky, lambda record: record["received_at"] > middle)
-    append, crashed_at = AppendTable.append, set()
-
-    def crash_once_per_table(table, part, build):
-        def interrupted():
-            built = build()
-            if table.path not in crashed_at:
-                crashed_at.add(table.path)
-                raise RuntimeError("simulated crash")
-            return built
+    reveal, crashed_at = Files.reveal, set()
 
-        return append(table, part, interrupted)
+    def crash_once_per_folder(files, draft, target):
+        if (folder := target.rpartition("/")[0]) not in crashed_at:
+            crashed_at.add(folder)
+            raise RuntimeError("simulated crash")
+        reveal(files, draft, target)
 
-    monkeypatch.setattr(AppendTable, "append", crash_once_per_table)
+    monkeypatch.setattr(Files, "reveal", crash_once_per_folder)
     for _ in range(12):
         try:
             run(shaky)
@@ -340,29 +209,26 @@ def test_the_loop_recovers_from_a_crash_before_any_of_its_writes(new_system, bun
 
 
 def test_scoring_degrades_while_the_history_is_corrupt_and_then_recovers(new_system, bundle, tmp_path):
-    thirds = in_thirds(late_and_early_events(90, seed=6))
-    steady, stricken = new_system(), new_system()
-
-    def score(system, events, history=None):
-        system.send(topics.TRANSACTIONS, events)
-        Scorer(system.store, system.broker, bundle, history_path=history).start(system.events).awaitTermination()
-
-    score(steady, [event for third in thirds for event in third])
-    score(stricken, thirds[0])
-    # A deliberately corrupted history file, made up for the test.
-    damaged = Path(tmp_path, "damaged", f"part={stricken.store.predictions.parts()[0]}")
-    damaged.mkdir(parents=True)
-    (damaged / "rows.parquet").write_text("this is no Parquet file")
-    score(stricken, thirds[1], str(damaged.parent))
-    score(stricken, thirds[2], str(tmp_path / "replacement"))
-
-    outage = {event["transaction_id"] for event in thirds[1]}
-    during = [row for row in loop_outcome(stricken) if row["transaction_id"] in outage]
+    thirds, stricken = in_thirds(late_and_early_events(90, seed=6)), new_system()
+
+    def score(events, history):
+        stricken.store.history_path = f"{tmp_path}/{history}"
+        stricken.send(topics.TRANSACTIONS, events)
+        Scorer(stricken.store, stricken.broker, bundle).start(stricken.events).awaitTermination()
+
+    score(thirds[0], "sound")
+    EventHistory.of_scorer(stricken.store).clean()
+    # Deliberately corrupted history files, made up for the test.
+    for file in Path(shutil.copytree(tmp_path / "sound", tmp_path / "damaged")).rglob("*.parquet"):
+        file.write_text("this is no Parquet file")
+    score(thirds[1], "damaged")
+    score(thirds[2], "replacement")
+
+    outage, outcome = {event["transaction_id"] for event in thirds[1]}, loop_outcome(stricken)
+    during = [row for row in outcome if row["transaction_id"] in outage]
     assert len(during) == 30
     assert all(row["degraded_mode"] and row["decision"] != "APPROVE" for row in during)
-    assert_same_rows(
-        *([row for row in loop_outcome(it) if row["transaction_id"] not in outage] for it in (stricken, steady))
-    )
+    assert_same_rows([row for row in outcome if not row["degraded_mode"]], live_features(thirds[0] + thirds[2]))
     queued = keyed(outbox.outbox_state(stricken.store), "message_key")
     assert {row["outbox_id"] for row in queued.values() if row["published_at"] is None} == set(range(1, 91))
     assert not list(Path(stricken.broker.root, "_drafts").iterdir())
@@ -373,8 +239,10 @@ def test_a_storage_error_outside_the_history_fails_the_batch_instead_of_degradin
         raise OSError("simulated loss of the shared folder")
 
     system = new_system()
+    earlier = frame(system.store.spark, [prediction(9)], PREDICTION_SCHEMA)
+    system.store.predictions.append("earlier", lambda: system.store.predictions.read().unionByName(earlier, True))
     system.send(topics.TRANSACTIONS, late_and_early_events(5, seed=7))
-    monkeypatch.setattr("txnrisk.streaming.scoring.gather_marks", lose_shared_folder)
+    monkeypatch.setattr("txnrisk.streaming.history.gather_marks", lose_shared_folder)
     with pytest.raises(StreamingQueryException, match="simulated loss"):
         Scorer(system.store, system.broker, bundle).start(system.events).awaitTermination()
     assert loop_outcome(system) == []
@@ -384,7 +252,7 @@ def test_stored_features_explain_alerts_and_show_where_a_rebuild_differs(spark,
     events, system = late_and_early_events(80, seed=8), new_system()
     system.send(topics.TRANSACTIONS, with_noise(events))
     Scorer(system.store, system.broker, bundle).start(system.events).awaitTermination()
-    served = system.store.predictions.read_added()
+    served = system.store.snapshots.read()
     assert_same_rows(served, live_features(events))
 
     live, explained = keyed(served), rows(explain_alerts(served, bundle, workspace))
@@ -467,11 +335,13 @@ def test_the_publisher_delivers_each_pending_message_once(spark, new_system):
     assert state == {1: (1, START + DAY), 2: (5, START + DAY), 3: (1, START), 4: (1, START + 2 * DAY)}
 
 
-def test_routing_gives_each_silent_prediction_one_message(new_system):
+def test_routing_gives_each_silent_prediction_one_message_and_reads_the_outbox_once(spark, new_system, monkeypatch):
     blocked = prediction(2, decision="BLOCK", risk_level="HIGH", reason_codes_json='["Z", "A"]')
-    system = new_system(
-        prediction_seed=[prediction(1), blocked, prediction(3)], outbox_seed=[queued(1, topics.PREDICTIONS)]
-    )
+    system = new_system(prediction_seed=[prediction(1), blocked], outbox_seed=[queued(1, topics.PREDICTIONS)])
+    outbox.start_alert_routing(system.store, system.broker).awaitTermination()
+    later = frame(spark, [prediction(3)], PREDICTION_SCHEMA)
+    system.store.predictions.append("later", lambda: system.store.predictions.read_added().unionByName(later, True))
+    monkeypatch.setattr(system.store.outbox, "read", None)
     for _ in range(2):
         outbox.start_alert_routing(system.store, system.broker).awaitTermination()
     sent = keyed(system.broker.published(), "message_key")

@@ -15,10 +15,11 @@ from txnrisk.queries.exploration_sql import CHRONOLOGICAL_SPLITS
 from txnrisk.queries.features_sql import FEATURE_TABLE
 from txnrisk.queries.ingestion_sql import PROCESSED_TRANSACTIONS
 from txnrisk.queries.ledger_sql import EVENT_VIOLATIONS, JUDGED_EVENTS, LABEL_VIOLATIONS
+from txnrisk.queries.live_sql import LIVE_PREDICTIONS, PREDICTIONS_WITH_FEEDBACK
 
 
 def with_short_search(query):
-    """The full ranges are searched by `hyperparameter_search`; the jobs built on it need not repeat that."""
+    """The full ranges are searched by `hyperparameter_search` and `retrain_challengers`; other jobs need not be."""
     return update_wrapper(partial(query, settings=SHORT_SEARCH), query)
 
 
@@ -120,6 +121,26 @@ def test_routed_messages_read_back_exactly(found, ask):
     assert_same_rows([json.loads(row["payload_json"]) | row for row in found], ask(silent), tolerance=0)
 
 
+@of(live.explain_live_alerts)
+def test_live_alerts_are_explained_from_the_fraud_rates_that_they_were_scored_with(found, ask):
+    alerts = keyed(ask(f"FROM ({PREDICTIONS_WITH_FEEDBACK}) WHERE decision <> 'APPROVE'"))
+    assert Counter(row["transaction_id"] for row in found) == dict.fromkeys(alerts, 10)
+    for row in found:
+        served = alerts[row["transaction_id"]]
+        assert row["fraud_probability"] == pytest.approx(served["fraud_probability"])
+        assert row["feature_value"] == pytest.approx(served.get(row["input_name"], row["feature_value"]))
+    assert any(row["input_name"].endswith("fraud_rate") and row["feature_value"] != 0.005 for row in found)
+
+
+@of(live.feature_parity_audit)
+def test_the_parity_audit_has_the_served_decisions_and_blames_features_for_every_change(found, ask):
+    served = "transaction_id, fraud_probability AS live_probability, decision AS live_decision"
+    assert_same_rows(found, ask(f"SELECT {served} FROM ({LIVE_PREDICTIONS})"))
+    agreeing = [row for row in found if not row["differing_features"]]
+    assert 0 < len(agreeing) < len(found)
+    assert all(row["offline_probability"] == pytest.approx(row["live_probability"]) for row in agreeing)
+
+
 @of(training.logistic_model, training.forest_model, training.boosted_models)
 def test_models_rank_the_test_split_far_above_chance(found, sizes):
     for name in {row.get("model_name") for row in found}:
@@ -146,6 +167,16 @@ def test_the_benchmark_has_one_champion_and_learners_far_above_chance(found, siz
     assert sum(row["pr_auc"] >= 5 * fraud_rate for row in found if row["tune_pr_auc"] is not None) == 5
 
 
+@of(training.retrain_challengers)
+def test_challengers_rank_far_above_chance_and_only_the_cheapest_to_pass_is_proposed(found, sizes):
+    challengers = [row for row in found if row["model_name"] != "deployed"]
+    fraud_rate = sizes["test", 1] / (sizes["test", 0] + sizes["test", 1])
+    assert (len(found), len(challengers)) == (6, 5)
+    assert all(row["pr_auc"] >= 5 * fraud_rate and row["training_seconds"] > 0 for row in challengers)
+    costs = sorted(row["selection_cost"] for row in challengers if not row["failed_gates"])
+    assert [row["selection_cost"] for row in found if row["is_proposed"]] == pytest.approx(costs[:1])
+
+
 @of(training.imbalance_comparison, training.hyperparameter_search)
 def test_experiments_rank_the_tune_split_far_above_chance(found, sizes):
     fraud_rate = sizes["tune", 1] / (sizes["tune", 0] + sizes["tune", 1])

@@ -109,7 +109,9 @@ def with_live_history(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
             cents, dust = (sliding(entity, weight, span) for weight in ("cents", "dust"))
             columns[f"{entity}_spend_{span}"] = join_dollars(cents, dust)
     history = look_back(marks, _AGES).groupBy(*ARRIVED).agg(*(value.alias(name) for name, value in columns.items()))
-    return arrivals.withColumn("arrived", F.unix_micros("received_at")).join(history, list(ARRIVED)).drop("arrived")
+    # Spark cannot estimate the size of a micro-batch, so it must not choose to broadcast one.
+    placed = arrivals.withColumn("arrived", F.unix_micros("received_at"))
+    return placed.join(history.hint("merge"), list(ARRIVED)).drop("arrived")
 
 
 def _at_grains(marks: DataFrame, *grains: int) -> DataFrame:
@@ -120,6 +122,7 @@ def _as_marks(events: DataFrame, *more: str) -> DataFrame:
     columns = {
         "micros": F.unix_micros("event_timestamp"),
         "arrived": F.coalesce(F.unix_micros("received_at"), F.lit(_BEFORE_ALL)),
+        "message_id": F.zeroifnull("message_id"),
         "latitude": F.col("merchant_latitude"),
         "longitude": F.col("merchant_longitude"),
         "payments": F.lit(1.0),

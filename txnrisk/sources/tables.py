@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from txnrisk.runtime import shared_folder
 from txnrisk.sources.files import Files, draft_path
 
 SORTED_GROUP_ROWS = 16_384
+SORTED_PAGE_ROWS = 128
 
 _VERSION_GLOB = "v" + "[0-9]" * 5 + "*[0-9]"
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
@@ -86,7 +88,7 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 
 def write_sorted(rows: DataFrame, folder: str, order: Sequence[Column | str], key: str | None = None) -> None:
     """Write rows in `order` and in small row groups, which filters skip by their ranges and by Bloom filters on `key`."""
-    options = {"parquet.block.row.count.limit": SORTED_GROUP_ROWS, "parquet.page.row.count.limit": SORTED_GROUP_ROWS // 16}
+    options = {"parquet.block.row.count.limit": SORTED_GROUP_ROWS, "parquet.page.row.count.limit": SORTED_PAGE_ROWS}
     if key:
         bloom = {"enabled": "true", "expected.ndv": SORTED_GROUP_ROWS, "fpp": 0.0001}
         options |= {f"parquet.bloom.filter.{name}#{key}": value for name, value in bloom.items()}
@@ -125,6 +127,11 @@ def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schem
     return rows if records else rows.limit(0)
 
 
+def scan(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The Parquet files of some folders, or no rows if there are none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
+
+
 def writer_of(part: str) -> str:
     """A writer names its parts in rising order after the last dash."""
     return part.rpartition("-")[0] or part
@@ -160,13 +167,13 @@ class AppendTable:
         return self.read_seed().unionByName(self.read_added())
 
     def read_seed(self) -> DataFrame:
-        return self._scan(self._seeds)
+        return scan(self.spark, self._seeds, self.schema)
 
     def read_added(self) -> DataFrame:
         return self.read_parts(self.parts())
 
-    def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        return self._scan([self.folder(part) for part in parts])
+    def read_parts(self, parts: Sequence[str], spark: SparkSession | None = None) -> DataFrame:
+        return scan(spark or self.spark, [self.folder(part) for part in parts], self.schema)
 
     def stream_added(self) -> DataFrame:
         """All present and future parts, as a stream."""
@@ -183,16 +190,15 @@ class AppendTable:
     def append(self, part: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store what `build` returns, unless the part exists. Returns the part as stored."""
         if not self._files.exists(self.folder(part)):
-            columns = (f"CAST({it.name} AS {it.dataType.simpleString()}) AS {it.name}" for it in self._scan([]).schema)
+            columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._columns)
             draft = draft_path(self.path)
             write_parquet(build().selectExpr(*columns), draft)
             self._files.reveal(draft, self.folder(part))
         return self.read_parts([part])
 
+    @cached_property
+    def _columns(self) -> list[tuple[str, str]]:
+        return self.read_parts([]).dtypes
+
     def folder(self, part: str) -> str:
         return f"{self.path}/part={part}"
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)

@@ -55,7 +55,7 @@ class LabelBook:
         # If the label topic ran ahead, some stored labels came after these events. They are taken
         # out of the opening counts and put back at their own place.
         ahead = placed(self._by_time.read().where(F.col("known_at") >= F.timestamp_micros(F.lit(arrivals.batch.first))))
-        opening = _per_entity(union_all([arrivals.concerning(self._stored_counts()), _negated(ahead)]))
+        opening = _per_entity(union_all([arrivals.concerning(self._totals), _negated(ahead)]))
         timeline = materialize(union_all([opening, ahead, placed(of_kind(arrivals.batch, LABEL))]))
         return self._without_immature(with_known_labels(arrivals.rows, _by_entity(timeline), ARRIVAL), arrivals.first)
 
@@ -77,15 +77,12 @@ class LabelBook:
 
     def counts(self) -> DataFrame:
         """The `labels` and `frauds` of each `entity` and `entity_id`."""
-        return _per_entity(self._stored_counts())
+        return _per_entity(union_all(lookup.read() for lookup in self._totals))
 
     def clean(self) -> list[str]:
         """`Lookup.clean` for all copies of the labels. Nothing of them expires."""
         return [folder for lookup in (self._by_time, *self._totals) for folder in lookup.clean()]
 
-    def _stored_counts(self) -> DataFrame:
-        return union_all(lookup.read() for lookup in self._totals)
-
     def _seeded_labels(self) -> DataFrame:
         seed = self._store.labels.read_seed().drop("customer_id", "merchant_id")
         return seed.join(self._transactions.read().select(*PARTIES), "transaction_id", "left")

@@ -33,8 +33,9 @@ class Arrivals:
         dated = F.unix_micros("event_timestamp")
         self.first, self.last, self._ids = self._named.agg(F.min(dated), F.max(dated), ids).first()
 
-    def concerning(self, state: DataFrame) -> DataFrame:
+    def concerning(self, lookups: Sequence[Lookup]) -> DataFrame:
         """At least those rows whose `entity_id` is a customer or merchant of these events."""
+        state = union_all(lookup.read(self.rows.sparkSession) for lookup in lookups)
         if self._ids is not None:
             return state.where(is_one_of("entity_id", self._ids))
         # A large batch touches most entities anyway, and a shuffle by id would gather the busy ones.
@@ -72,7 +73,7 @@ class EventHistory:
         try:
             for lookup in self._lookups if has_past else ():
                 lookup.compact()
-            return gather_marks(arrivals.rows, arrivals.concerning(self.read()) if has_past else None, extent)
+            return gather_marks(arrivals.rows, arrivals.concerning(self._lookups) if has_past else None, extent)
         except Exception as error:
             if has_past and is_storage_error(error):
                 self._probe(extent)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.runtime import union_all
-from txnrisk.sources.files import Files, draft_path
+from txnrisk.sources.files import Files
 from txnrisk.sources.reports import read_json, write_json
-from txnrisk.sources.tables import AppendTable, versions, write_sorted, writer_of
+from txnrisk.sources.tables import AppendTable, scan, versions, write_sorted, writer_of
 
 # A merge is due once the parts that no run covers reach either size.
 LOOSE_PARTS = 16
@@ -49,10 +50,10 @@ class Lookup:
     seed: Callable[[], DataFrame] | None = None
     replaces_parts: bool = False
 
-    def read(self, with_loose_parts: bool = True) -> DataFrame:
-        """All rows. Filters on the result reach the runs' files."""
+    def read(self, spark: SparkSession | None = None, with_loose_parts: bool = True) -> DataFrame:
+        """All rows. Filters on the result reach the runs' files, under the settings of `spark` if that is given."""
         contents = self._contents()
-        return self._rows(contents, contents["runs"], self._loose(contents) if with_loose_parts else [])
+        return self._rows(contents, contents["runs"], self._loose(contents) if with_loose_parts else [], spark)
 
     def compact(self) -> None:
         """Merge the loose parts if that is due. Only the job that uses a lookup may call this."""
@@ -83,13 +84,20 @@ class Lookup:
     def _loose(self, contents: dict) -> list[str]:
         return [part for part in self.table.parts() if part > contents["through"].get(writer_of(part), "")]
 
-    def _rows(self, contents: dict, runs: Collection[str], loose: Sequence[str]) -> DataFrame:
-        unmerged = [self.table.read_parts(loose), *([self.seed()] if self.seed and not contents["runs"] else [])]
-        return union_all([*map(self.rows_of, unmerged), *([self._run(*runs)] if runs else [])])
+    def _rows(
+        self, contents: dict, runs: Collection[str], loose: Sequence[str], spark: SparkSession | None = None
+    ) -> DataFrame:
+        unmerged = [self.seed()] if self.seed and not contents["runs"] else []
+        if loose:
+            unmerged.append(self.table.read_parts(loose))
+        return union_all([self._run(*runs, spark=spark), *map(self.rows_of, unmerged)])
 
-    def _run(self, *names: str) -> DataFrame:
-        schema = self.rows_of(self.table.read_parts([])).schema
-        return self.table.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+    def _run(self, *names: str, spark: SparkSession | None = None) -> DataFrame:
+        return scan(spark or self.table.spark, [f"{self.path}/{name}" for name in names], self._schema)
+
+    @cached_property
+    def _schema(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.rows_of(self.table.read_parts([])).dtypes)
 
     def _merge(
         self, contents: dict, loose: Sequence[str], stale: Sequence[str] = (), is_expired: Column | None = None
@@ -101,14 +109,14 @@ class Lookup:
             merged.append(newest)
         rows = self._rows(contents, merged, loose)
         rows = self.roll_up(rows if is_expired is None else rows.where(~is_expired))
-        write_sorted(rows, draft := draft_path(self.path), self.order, self.key)
-
         version, through = contents["version"] + 1, contents["through"] | {writer_of(part): part for part in loose}
-        # A run is as large as its parts, unless rows have expired from it or it holds the seed.
-        runs[name := f"v{version:06d}"] = files.size(draft) if stale or not contents["runs"] and self.seed else size
-        write_json(spark, f"{draft}/{_CONTENTS}", {"version": version, "runs": runs, "through": through})
-        # This fails, rather than lose rows, if another process has merged in the meantime.
-        files.reveal(draft, f"{self.path}/{name}")
+        with files.temporary_folder(f"{self.path}/_drafts") as scratch:
+            write_sorted(rows, draft := f"{scratch}/run", self.order, self.key)
+            # A run is as large as its parts, unless rows have expired from it or it holds the seed.
+            runs[name := f"v{version:06d}"] = files.size(draft) if stale or not contents["runs"] and self.seed else size
+            write_json(spark, f"{draft}/{_CONTENTS}", {"version": version, "runs": runs, "through": through})
+            # This fails, rather than lose rows, if another process has merged in the meantime.
+            files.reveal(draft, f"{self.path}/{name}")
         self._sweep()
 
     def _sweep(self) -> list[str]:

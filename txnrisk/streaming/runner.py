@@ -30,6 +30,8 @@ _STATE_STORE = {
     # A commit then uploads only what its batch changed.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Up to so many keys of a filter are sought one by one, which skips pages and not only row groups.
+_PAGE_SKIPPING = {"spark.sql.parquet.pushdown.inFilterThreshold": "512"}
 _STARTING = threading.Lock()
 
 
@@ -145,7 +147,7 @@ def _planned_for(batch: Batch) -> AbstractContextManager:
     """
     spark = batch.rows.sparkSession
     tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    lean = {_ADAPTIVE: "false", "spark.sql.shuffle.partitions": str(tasks)}
+    lean = {_ADAPTIVE: "false", "spark.sql.shuffle.partitions": str(tasks), **_PAGE_SKIPPING}
     return _settings(spark, lean if batch.is_small else {_ADAPTIVE: "true"})
 
 

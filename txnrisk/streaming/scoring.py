@@ -110,7 +110,8 @@ class Scorer:
         Ledger, history and outbox are projections of that one commit, so a retry completes them and decides nothing.
         """
         store, part = self._store, batch.part
-        stored = store.predictions.append(part, lambda: store.scored.append(part, lambda: self._predict(batch, count)))
+        store.predictions.append(part, lambda: store.scored.append(part, lambda: self._predict(batch, count)))
+        stored = store.predictions.read_parts([part], batch.rows.sparkSession)
         return outbox.enqueue(store, stored, part, self._settings)
 
     def _predict(self, batch: Batch, count: Counter) -> DataFrame:
