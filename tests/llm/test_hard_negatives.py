@@ -59,7 +59,8 @@ def test_triples_equal_brute_force_with_odd_rows(spark, monkeypatch, spread):
     draw = random.Random(2)
     sound = [(n, draw.choice([0, 0, 1, 2]), [draw.uniform(-spread, spread) for _ in range(6)]) for n in range(-5, 120)]
     sound += [(n, n % 3, sound[3][2]) for n in range(400, 460)]
-    sound += [(200, 0, []), (201, 1, [0.0] * 6), (202, 9, [spread]), (203, 2, [spread] * 9), sound[9], (7, 0, sound[0][2])]
+    sound += [(200, 0, []), (201, 1, [0.0] * 6), (202, 9, [spread]), (203, 2, [spread] * 9)]
+    sound += [sound[9], (7, 0, sound[0][2])]
     unusable = [(300, 0, None), (301, 0, [1.0, None]), (302, 1, [math.nan]), (303, None, [1.0]), (None, 1, [1.0])]
     assert mined(spark, sound + unusable, tile_values=700) == brute_force(sound) != []
 

@@ -1,22 +1,41 @@
 import random
 import re
 import textwrap
+from functools import cache
 from itertools import pairwise
 
 import pytest
+import regex
 
 from tests.llm.texts import documents, keeps_extra_columns, prose, runs_python
 from tests.support import keyed, rows
-from txnrisk.llm import queries
-from txnrisk.llm.license_templates import Template, default_templates
+from txnrisk.llm import licenses, queries
+from txnrisk.llm.license_templates import NAME_FILLERS, Template, default_templates
 from txnrisk.llm.licenses import with_licenses
 
 
+@cache
+def bigrams(text):
+    words = re.findall(r"[^\W_]+", re.sub(licenses._HOLDER, "", text).lower().replace("licence", "license"))
+    return frozenset(pairwise(words))
+
+
 def dice(first, second):
-    a, b = (set(pairwise(re.findall(r"[^\W_]+", text.lower()))) for text in (first, second))
+    a, b = bigrams(first), bigrams(second)
     return 2 * len(a & b) / max(len(a) + len(b), 1)
 
 
+def unpruned_scan(text, templates):
+    """The best Dice coefficient of each licence, from comparing every passage with every template."""
+    lines = text.split("\n")
+    names = [name for rest in re.findall(licenses._LEAD_IN, text) for name in re.split(licenses._NAME_BREAK, rest)]
+    passages = [text, *re.split(licenses._PARAGRAPH_BREAK, text), *lines]
+    passages += [sentence for line in lines for sentence in regex.split(licenses._SENTENCE_BREAK, line)]
+    passages += [f"under {re.sub(NAME_FILLERS, ' ', name)} license" for name in names]
+    closest = (min((-dice(passage, each.text), each.license) for each in templates) for passage in set(passages))
+    return {name: -lack for lack, name in sorted(closest, reverse=True) if -lack >= 0.8}
+
+
 def test_pruning_by_size_loses_no_match(spark):
     draw = random.Random(0)
     templates = [Template(f"L{size:02d}", "made_up", prose(0, size, 30)) for size in (2, 3, 5, 8, 12, 20, 40)]
@@ -52,16 +71,44 @@ def test_notices_are_found_inside_longer_texts(spark):
         assert [match["license"] for match in row["licenses"]] == expected[row["text"]] and keeps_extra_columns(row)
 
 
+def test_whole_licence_texts_and_everyday_notices_are_named(spark):
+    # The holder is made up for the test.
+    holder, whole = "the Regents of the Example Institute", {it.license: it.text for it in default_templates()}
+    signed = {
+        name: f"Copyright (c) 1999 {holder}.\n\n" + re.sub(r"(?i)the\s+copyright\s+holders?", holder, text)
+        for name, text in whole.items()
+        if len(text) > 1000
+    }
+    expected = {text: [name] for name, own in signed.items() for text in (own, " ".join(own.lower().split()))} | {
+        f"Copyright {holder}.\nAll rights reserved.\n\n{signed['BSD-3-Clause']}": ["BSD-3-Clause"],
+        f"{signed['BSD-3-Clause']}\n\n{prose(3, 900)}": ["BSD-3-Clause"],
+        f"{prose(3, 3000)}\n\n{whole['CC0-1.0']}": ["CC0-1.0"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Some-exception) */": ["GPL-2.0"],
+        "This work is licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+        "Text is available under a Creative Commons Attribution-ShareAlike 3.0 License; more applies": ["CC-BY-SA-3.0"],
+        "It is distributed under the terms of the GNU GPLv3 or later.": ["GPL-3.0"],
+        "Released under CC BY-NC-ND 2.0.": [],
+        "All rights reserved. Released under the MIT license.": ["MIT", "LicenseRef-Proprietary"],
+    }
+    assert len(signed) == 11
+    for row in rows(with_licenses(documents(spark, list(expected)))):
+        assert [match["license"] for match in row["licenses"]] == expected[row["text"]], row["text"][:200]
+
+
 def test_no_documents_or_no_templates(spark):
     assert with_licenses(documents(spark, [])).isEmpty()
     assert with_licenses(documents(spark, ["All rights reserved."]), []).first().licenses == []
 
 
-def test_the_query_finds_exactly_the_documents_with_a_notice(spark, data_dir):
-    found = keyed(queries.document_licenses(spark, data_dir), "doc_id")
+def test_the_query_equals_an_unpruned_scan_and_finds_exactly_the_documents_with_a_notice(spark, data_dir):
+    found, templates = keyed(queries.document_licenses(spark, data_dir), "doc_id"), default_templates()
     for row in rows(queries.table(spark, data_dir, "documents")):
         text, own = row["text"] or "", found[row["doc_id"]]
         assert (own["license"] is not None) == bool(
             re.search("(?i)(licensed|released) under|all rights reserved", text)
         )
         assert ("MIT" in own["all_licenses"]) == ("MIT License" in text)
+        expected = unpruned_scan(text, templates)
+        assert (own["all_licenses"], own["dice"]) == (",".join(sorted(expected)), expected.get(own["license"]))

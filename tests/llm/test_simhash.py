@@ -55,7 +55,8 @@ def test_tiles_lose_no_pair_even_in_crowded_buckets(spark, monkeypatch, radius):
         start = draw.choice([prints[3], draw.choice(prints), draw.getrandbits(64)])
         prints.append(start ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4))))
     prints = {(each + 2**63) % 2**64 - 2**63 for each in prints}
-    table, expected = frame(spark, [{"fingerprint": each} for each in prints], "fingerprint long"), close(prints, radius)
+    table = frame(spark, [{"fingerprint": each} for each in prints], "fingerprint long")
+    expected = close(prints, radius)
     assert sorted(row[:2] for row in hamming.close_pairs(table, radius).collect()) == expected
     assert groups_of(prints, hamming.connecting_links(table, radius).collect()) == groups_of(prints, expected)
 
@@ -75,7 +76,8 @@ def test_any_three_flipped_bits_leave_one_key_whole_at_every_size(count):
 
 def test_components_and_deduplication_equal_brute_force_with_odd_rows(spark):
     base = prose(1, 1500).split()
-    texts = [" ".join(base[:-cut]) for cut in range(1, 120, 4)] + [prose(2, 50)] * 40 + [prose(n, 30) for n in range(3, 40)]
+    texts = [" ".join(base[:-cut]) for cut in range(1, 120, 4)] + [prose(2, 50)] * 40
+    texts += [prose(n, 30) for n in range(3, 40)]
     texts += [None, "", "\n", "only without an id", texts[0], texts[-1], "another text of a used id"]
     ids = [*range(500, 500 - len(texts) + 4, -1), None, None, 394, 500]
     join, expected = SimHashJoin(documents(spark, texts, ids)), brute_force(ids, texts)

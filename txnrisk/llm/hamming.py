@@ -31,12 +31,12 @@ Links = tuple[np.ndarray, np.ndarray]
 
 def close_pairs(fingerprints: DataFrame, radius: int) -> DataFrame:
     """`first`, `second` and `distance` of every two close ones in a stored table of distinct `fingerprint`s."""
-    pairs = _compared(fingerprints, radius, lambda first, second: (np.minimum(first, second), np.maximum(first, second)))
+    pairs = _compared(fingerprints, radius, lambda *ends: (np.minimum(*ends), np.maximum(*ends)))
     return pairs.distinct().withColumn("distance", F.bit_count(F.col("first").bitwiseXOR(F.col("second"))))
 
 
 def connecting_links(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Edges (`first`, `second`) that connect just what `close_pairs` does, with one per fingerprint and task at most."""
+    """Edges (`first`, `second`) that connect just what `close_pairs` does; at most one per fingerprint and task."""
     return _compared(fingerprints, radius, _stars)
 
 

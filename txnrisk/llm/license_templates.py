@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -11,54 +13,55 @@ class Template(NamedTuple):
     text: str
 
 
-# SPDX identifier, category, and the names by which notices call the licence.
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+# Licences whose wording is part of other licences' texts, and so says nothing where one of those is found.
+CONTAINED_IN = {"BSD-2-Clause": ("BSD-3-Clause",), RIGHTS_RESERVED: ("BSD-2-Clause", "BSD-3-Clause")}
+
+# A notice is compared as "under <name> license", whatever leads in to the name and without these words in it.
+_FILLER_WORDS = "the|an?|terms|of|either|gnu|licen[sc]es?|version|v|only|or|later|international"
+NAME_FILLERS = rf"(?i)\b(?:{_FILLER_WORDS})\b|v(?=\d)|\.0\b"
+
+_CREATIVE_COMMONS_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+_CREATIVE_COMMONS = {"BY": "permissive", "BY-SA": "copyleft"} | dict.fromkeys(
+    ("BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"), "restricted"
+)
+
+# SPDX identifier, category, and the other names by which notices call the licence.
 _LICENSES = (
-    ("MIT", "permissive", ("the MIT License",)),
-    ("ISC", "permissive", ("the ISC License",)),
-    ("BSD-2-Clause", "permissive", ("the BSD 2-Clause License",)),
-    ("BSD-3-Clause", "permissive", ("the BSD 3-Clause License",)),
-    ("Apache-2.0", "permissive", ("the Apache License, Version 2.0",)),
-    ("CC-BY-4.0", "permissive", ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License")),
-    ("CC0-1.0", "public_domain", ("CC0 1.0",)),
+    ("MIT", "permissive", ()),
+    ("ISC", "permissive", ()),
+    ("BSD-2-Clause", "permissive", ("2-Clause BSD", "Simplified BSD")),
+    ("BSD-3-Clause", "permissive", ("3-Clause BSD", "New BSD")),
+    ("Apache-2.0", "permissive", ()),
+    ("CC0-1.0", "public_domain", ("CC0", "CC0 1.0 Universal")),
     ("Unlicense", "public_domain", ()),
-    ("MPL-2.0", "copyleft", ("the Mozilla Public License, Version 2.0",)),
-    ("LGPL-2.1", "copyleft", ("the GNU Lesser General Public License, version 2.1",)),
-    ("LGPL-3.0", "copyleft", ("the GNU Lesser General Public License, version 3",)),
-    ("GPL-2.0", "copyleft", ("the GNU General Public License, version 2",)),
-    ("GPL-3.0", "copyleft", ("the GNU General Public License, version 3",)),
-    ("AGPL-3.0", "copyleft", ("the GNU Affero General Public License, version 3",)),
-    (
-        "CC-BY-SA-4.0",
-        "copyleft",
-        ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ),
-    (
-        "CC-BY-NC-4.0",
-        "restricted",
-        ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ),
-    (
-        "CC-BY-ND-4.0",
-        "restricted",
-        ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("MPL-2.0", "copyleft", ("Mozilla Public License 2.0",)),
+    ("LGPL-2.0", "copyleft", ("Library General Public License 2",)),
+    ("LGPL-2.1", "copyleft", ("Lesser General Public License 2.1",)),
+    ("LGPL-3.0", "copyleft", ("Lesser General Public License 3",)),
+    ("GPL-2.0", "copyleft", ("General Public License 2",)),
+    ("GPL-3.0", "copyleft", ("General Public License 3",)),
+    ("AGPL-3.0", "copyleft", ("Affero General Public License 3",)),
+    ("GFDL-1.3", "copyleft", ("Free Documentation License 1.3",)),
+    *(
+        (
+            f"CC-{terms}-{version}",
+            category,
+            (f"Creative Commons {' '.join(map(_CREATIVE_COMMONS_TERMS.get, terms.split('-')))} {version}",),
+        )
+        for terms, category in _CREATIVE_COMMONS.items()
+        for version in ("3.0", "4.0")
     ),
-    (
-        "CC-BY-NC-SA-4.0",
-        "restricted",
-        ("CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
-    ),
-    ("LicenseRef-Proprietary", "restricted", ()),
+    (RIGHTS_RESERVED, "restricted", ()),
 )
 
-_LEAD_INS = ("Licensed under", "Released under", "Distributed under the terms of", "This work is licensed under")
-
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
     "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
     "option) any later version."
 )
 
-# The paragraph by which each licence text or standard file header is recognised.
+# The paragraphs by which a standard file header, or a licence text inside a longer document, is recognised.
 _PARAGRAPHS = (
     (
         "MIT",
@@ -95,21 +98,28 @@ _PARAGRAPHS = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
+    ("LGPL-2.0", _GNU_NOTICE.format("Library ", "2")),
     ("LGPL-2.1", _GNU_NOTICE.format("Lesser ", "2.1")),
     ("LGPL-3.0", _GNU_NOTICE.format("Lesser ", "3")),
     ("GPL-2.0", _GNU_NOTICE.format("", "2")),
     ("GPL-3.0", _GNU_NOTICE.format("", "3")),
     ("AGPL-3.0", _GNU_NOTICE.format("Affero ", "3")),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    (RIGHTS_RESERVED, "All rights reserved."),
 )
 
 
 def default_templates() -> list[Template]:
-    """Each licence's SPDX tag, its one-line notices and its characteristic paragraphs."""
+    """Each licence's notices, its characteristic paragraphs, and its whole text if `license_texts` has that."""
     templates = []
     for identifier, category, names in _LICENSES:
-        texts = [f"SPDX-License-Identifier: {identifier}"]
-        texts += [f"{lead_in} {name}." for name in names for lead_in in _LEAD_INS]
+        texts = [f"under {re.sub(NAME_FILLERS, ' ', name)} license" for name in (identifier, *names)]
         texts += [text for owner, text in _PARAGRAPHS if owner == identifier]
+        if (whole := files(__package__) / "license_texts" / f"{identifier}.txt").is_file():
+            texts.append(whole.read_text(encoding="utf-8"))
         templates += [Template(identifier, category, text) for text in texts]
     return templates

@@ -1,7 +1,8 @@
 """Recognising licences by the Dice coefficient between sets of word bigrams.
 
-A notice is usually a small part of a document, so each paragraph, line and sentence is compared on its own, as is the
-whole text. The scan is one SQL expression with the templates as a literal: no shuffle, and no Python on the executors.
+A notice is usually a small part of a document, so each paragraph, line and sentence is compared on its own, as are the
+whole text and each name after words like "licensed under". The scan is one SQL expression with the templates as a
+literal: no shuffle, and no Python on the executors.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingsError
 from txnrisk.llm.frames import let_sql
-from txnrisk.llm.license_templates import Template, default_templates
+from txnrisk.llm.license_templates import CONTAINED_IN, NAME_FILLERS, RIGHTS_RESERVED, Template, default_templates
 from txnrisk.sources.tables import small_table
 
 MAX_TEMPLATE_CHARS = 4_000_000
@@ -23,27 +24,45 @@ _TEMPLATES_TYPE = "array<struct<license: string, category: string, bigrams: arra
 # A line with nothing but comment marks on it ends a paragraph too.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*+\n"
 _SENTENCE_BREAK = r"[.!?] ++(?=\p{Lu})"
+_GRANTING_VERBS = "licen[sc]ed|released|distributed|published|available"
+_LEAD_IN = rf"(?i)\b(?:(?:{_GRANTING_VERBS})\s+under\b|SPDX-License-Identifier:)\s*(.+)"
+_NAME_BREAK = r"(?i)[.!?](?!\S)|[;()<>]| (?:-|or|and|with|see|under) "
+_HOLDER = r"(?is)(?<=neither the name) of .{1,100}?(?=\snor\s)"
+# The bigrams of templates up to this size are listed in the query, to rule out most passages before any comparison.
+_SHORT_BIGRAMS = 300
 
 
 def with_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_percent: int = 80) -> DataFrame:
     """Add `licenses`, an array of (license, category, dice) with each licence once, the closest match first.
 
     A passage counts for the template it is closest to if their Dice coefficient is at least `min_percent` percent. Ties
-    go to the first licence by name. Case, punctuation, line wrapping and the spelling "licence" make no difference. A
-    null or empty text has no licences. Each row is judged alone, so ids, repeated rows and empty tables need no care.
+    go to the first licence by name, and "All rights reserved" comes after every grant. Case, punctuation, line wrapping
+    and the spelling "licence" make no difference. Texts of any length are scanned whole, and a null or empty one has no
+    licences. Each row is judged alone, so ids, repeated rows and empty tables need no care.
     """
     prepared = _prepared(docs.sparkSession, default_templates() if templates is None else templates)
     closest = let_sql(_closest_sql(prepared, min_percent), own=_bigrams_sql("passage"))
+    is_contained = " OR ".join(
+        f"it.license = '{name}' AND arrays_overlap(matches.license, array{_listed(others)})"
+        for name, others in CONTAINED_IN.items()
+    )
     licenses = let_sql(
-        """transform(filter(matches, (it, i) -> array_position(matches.license, it.license) = i + 1),
-                     it -> named_struct('license', it.license, 'category', it.category, 'dice', -it.lack))""",
+        f"""transform(filter(matches, (it, i) -> array_position(matches.license, it.license) = i + 1
+                                                 AND NOT ({is_contained})),
+                      it -> named_struct('license', it.license, 'category', it.category, 'dice', -it.lack))""",
         lines=r"split(text, '\n')",
-        passages=f"""array_distinct(concat(array(text), split(text, r'{_PARAGRAPH_BREAK}'), lines,
-                                           flatten(transform(lines, line -> split(line, r'{_SENTENCE_BREAK}')))))""",
-        matches=f"""sort_array(array_distinct(
+        names=f"flatten(transform(regexp_extract_all(text, r'{_LEAD_IN}'), rest -> split(rest, r'{_NAME_BREAK}')))",
+        passages=f"""array_distinct(concat(
+            array(text), split(text, r'{_PARAGRAPH_BREAK}'), lines,
+            flatten(transform(lines, line -> split(line, r'{_SENTENCE_BREAK}'))),
+            transform(names, name -> concat('under ', regexp_replace(name, r'{NAME_FILLERS}', ' '), ' license'))))""",
+        by_dice=f"""sort_array(array_distinct(
             filter(transform(passages, passage -> {closest}), it -> -it.lack >= {min_percent / 100!r}D)))""",
+        matches=f"""concat(filter(by_dice, it -> it.license <> '{RIGHTS_RESERVED}'),
+                           filter(by_dice, it -> it.license = '{RIGHTS_RESERVED}'))""",
     )
-    may_match = f"exists({_words_sql('text')}, word -> word IN {_listed(_telling_words(prepared, min_percent))})"
+    telling = _listed(["under", "spdx", *_telling_words(prepared, min_percent)])
+    may_match = f"exists({_words_sql('text')}, word -> word IN {telling})"
     return docs.withColumn("licenses", F.expr(f"IF({may_match}, {licenses}, array())"))
 
 
@@ -63,13 +82,15 @@ def _closest_sql(templates: Sequence[Row], min_percent: int) -> str:
         return f"{200 - min_percent}L * {common} >= {min_percent}L * {size}"
 
     as_json = json.dumps([row.asDict() for row in templates]).encode().hex()
-    known = f"size(filter(own, bigram -> bigram IN {_listed(bigram for row in templates for bigram in row.bigrams)}))"
+    short = _listed(bigram for row in templates if len(row.bigrams) <= _SHORT_BIGRAMS for bigram in row.bigrams)
+    known = f"size(filter(own, bigram -> bigram IN {short}))"
+    may_match = f"{can_reach('size(own)', str(_SHORT_BIGRAMS))} OR {can_reach(known, 'size(own)')}"
     in_bounds = f"{can_reach('size(own)', 'size(it.bigrams)')} AND {can_reach('size(it.bigrams)', 'size(own)')}"
     closest = f"""array_min(transform(
         filter(from_json(string(X'{as_json}'), '{_TEMPLATES_TYPE}'), it -> {in_bounds}),
         it -> named_struct('lack', -2D * size(array_intersect(own, it.bigrams)) / (size(own) + size(it.bigrams)),
                            'license', it.license, 'category', it.category)))"""
-    return f"IF(size(own) > 0 AND {can_reach(known, 'size(own)')}, {closest}, NULL)"
+    return f"IF(size(own) > 0 AND ({may_match}), {closest}, NULL)"
 
 
 def _telling_words(templates: Sequence[Row], min_percent: int) -> Iterator[str]:
@@ -90,4 +111,4 @@ def _words_sql(text: str) -> str:
 
 def _bigrams_sql(text: str) -> str:
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
-    return let_sql(f"array_distinct({pairs})", words=_words_sql(text))
+    return let_sql(f"array_distinct({pairs})", words=_words_sql(f"regexp_replace({text}, r'{_HOLDER}', '')"))

@@ -84,7 +84,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True, b
     tiles = index_tiles.repartition(tasks, *tile).join(query_tiles.repartition(tasks, *tile).hint("merge"), tile)
     best = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", checked("score"))
+    ranked = best.withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", checked("score"))
 
 
 def _integers(values: np.ndarray, largest_result: float) -> np.ndarray:
