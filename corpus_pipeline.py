@@ -1,9 +1,10 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds `documents.parquet` and `benchmark.parquet`, and works on
-all that the stage before it kept. All but the last return the columns they were given. A null or empty text is dropped
-by the first stage; given to a later one, it is kept unchanged and has no tokens. Ids may be null, and of rows that
-repeat, the second stage keeps one.
+all that the stage before it kept. All but the last return the columns they were given, whatever their names. Texts of
+any length are processed whole. A null or empty text is dropped by the first stage; given to a later one, it is kept
+unchanged and has no tokens. Ids may be null, and of rows that repeat, the second stage keeps one. An empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ from txnrisk.llm.queries import BYTE_VOCABULARY, table, vocabulary_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a profile for each value of `lang`, and drop the documents that have no letters or resemble no profile."""
-    return language.keep_languages(docs, language.learn_profiles(docs))
+    """Learn a profile for each value of `lang`, and drop the documents that have no letters or resemble no profile.
+
+    If no row has a `lang` there is nothing to resemble, and all documents with letters stay.
+    """
+    profiles = language.learn_profiles(docs)
+    return language.keep_languages(docs, profiles) if profiles.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +38,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by tags, and bring `n_chars` up to date."""
-    return pii.redact(docs, pii.default_detector(spark)).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and secrets by tags, and bring `n_chars` up to date if there is such a column."""
+    redacted = pii.redact(docs, pii.default_detector(spark))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

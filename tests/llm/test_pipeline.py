@@ -1,7 +1,8 @@
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.texts import prose, vocabulary_file
+from tests.llm.texts import documents, keeps_extra_columns, prose, vocabulary_file
 from tests.support import frame, keyed
 from txnrisk.llm import byte_bpe
 
@@ -36,3 +37,11 @@ def test_all_stages_but_the_last_keep_the_columns_of_an_empty_table(spark, tmp_p
     results = [apply(spark, docs, str(tmp_path)) for _, apply in corpus_pipeline.STAGES]
     assert all(result.isEmpty() for result in results)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
+
+
+def test_stages_keep_documents_without_any_lang_and_just_the_columns_they_were_given(spark, data_dir):
+    docs = documents(spark, ["some words", "123", None]).withColumn("lang", F.lit(None).cast("string"))
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.redact_personal_data):
+        docs, columns = stage(spark, docs, data_dir), docs.columns
+        assert docs.columns == columns
+    assert [(row["text"], keeps_extra_columns(row)) for row in docs.collect()] == [("some words", True)]
