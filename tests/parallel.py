@@ -63,4 +63,4 @@ def _run(config: pytest.Config, items: list[pytest.Item]) -> list[pytest.TestRep
     finished = {report.nodeid for report in reports if report.when == "teardown"}
     reason = f"the test process ended with code {child.returncode}:\n{child.stdout[-2000:]}{child.stderr[-2000:]}"
     unfinished = (item for item in items if item.nodeid not in finished)
-    return reports + [pytest.TestReport(item.nodeid, item.location, {}, "failed", reason, "call") for item in unfinished]
+    return reports + [pytest.TestReport(it.nodeid, it.location, {}, "failed", reason, "call") for it in unfinished]

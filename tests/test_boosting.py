@@ -67,7 +67,7 @@ def replayed(trees, booster, fit, base_margin):
     margins, size = np.full(len(weights), base_margin), 1 if booster.growth == "depthwise" else 2
     for tree_no, tree in enumerate(trees):
         chances, is_sampled = 1 / (1 + np.exp(-margins)), luck(fit.keys, 42, "tree", tree_no) <= booster.row_share
-        measures = np.array([weights * (chances - fit.labels), weights * chances * (1 - chances), np.ones(len(weights))])
+        measures = np.array([*weights * [chances - fit.labels, chances * (1 - chances)], np.ones(len(weights))])
         goes_left = fit.goes_left[:, Sapling(booster, fit.bins, tree_no, 1.0).candidates]
         reached, facts = members(tree, lambda node: fit.inputs[:, node["input_no"]], len(weights)), []
         for node in tree:

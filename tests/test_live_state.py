@@ -16,7 +16,6 @@ from txnrisk.sources import tables, topics
 from txnrisk.sources.files import Files
 from txnrisk.sources.tables import AppendTable
 from txnrisk.streaming import lookups, outbox, upkeep
-from txnrisk.streaming.feedback import LabelBook
 from txnrisk.streaming.history import EventHistory
 from txnrisk.streaming.scoring import Scorer
 from txnrisk.streaming.store import LiveStore
@@ -66,7 +65,8 @@ def test_superseded_folders_of_another_process_are_reported_and_left_alone(spark
     lookup("own").table.append("writer-2", lambda: spark.range(5, 9))
     inherited = shutil.copytree(tmp_path / "own", tmp_path / "inherited")
     before = set(inherited.rglob("*"))
-    assert lookup("inherited").clean(F.col("id") < 2) == [f"{inherited}/lookup/v000001", f"{inherited}/table/part=writer-2"]
+    left = lookup("inherited").clean(F.col("id") < 2)
+    assert left == [f"{inherited}/lookup/v000001", f"{inherited}/table/part=writer-2"]
     assert sorted(keyed(lookup("inherited").read(), "id")) == list(range(2, 9)) and before < set(inherited.rglob("*"))
 
 
@@ -108,7 +108,8 @@ def test_events_received_in_an_outage_are_degraded_and_never_join_the_history(sp
     events, system = late_and_early_events(60, seed=9), new_system()
     times = [event["received_at"] for event in events]
     periods = [(times[10], times[25]), (times[20], times[35]), (times[40], times[40]), (times[55], None)]
-    outages = frame(spark, [{"started_at": a, "ended_at": b} for a, b in periods], "started_at timestamp, ended_at timestamp")
+    records = [{"started_at": start, "ended_at": end} for start, end in periods]
+    outages = frame(spark, records, "started_at timestamp, ended_at timestamp")
     steady = [it for it in events if not (times[10] <= it["received_at"] < times[35] or it["received_at"] >= times[55])]
     resent = message(999, event_payload(events[20], timestamp=times[45].isoformat()), times[45])
     for batch in (events[:30], [*events[30:], resent]):
@@ -121,8 +122,8 @@ def test_events_received_in_an_outage_are_degraded_and_never_join_the_history(sp
 
 
 def test_going_live_from_loaded_payments_equals_brute_force(spark, new_system, bundle):
-    events = late_and_early_events(60, seed=10)
-    stored = [row | {"transaction_id": f"old_{row['transaction_id']}"} for row in made_up.awkward_payments(150, seed=10)]
+    events, awkward = late_and_early_events(60, seed=10), made_up.awkward_payments(150, seed=10)
+    stored = [row | {"transaction_id": f"old_{row['transaction_id']}"} for row in awkward]
     cards, ledger = stored[::2], [prediction(0, **row) | {"degraded_mode": True} for row in stored[1::2]]
     system = new_system(prediction_seed=ledger)
     loads = [upkeep.load_history(system.store, frame(spark, cards * copies, made_up.SCHEMA)) for copies in (2, 1)]
@@ -137,10 +138,10 @@ def test_going_live_from_loaded_payments_equals_brute_force(spark, new_system, b
         past = [row for row in earlier if row["event_timestamp"] <= event["event_timestamp"]]
         # A ledger row has no place, which is as if it were at the event's own.
         here = {name: event[name] for name in ("merchant_latitude", "merchant_longitude")}
-        past = sorted((row | here if row in stored[1::2] else row for row in past), key=lambda row: row["event_timestamp"])
-        labeled = [row for row in cards if row["is_fraud"] is not None]
-        rates = made_up.fraud_rates(event, labeled, lambda it: it["event_timestamp"] + 7 * DAY <= event["event_timestamp"])
-        return made_up.history_features(event, past) | rates
+        past.sort(key=lambda row: row["event_timestamp"])
+        mature = [row for row in cards if row["event_timestamp"] + 7 * DAY <= event["event_timestamp"]]
+        rates = made_up.fraud_rates(event, mature, lambda row: row["is_fraud"] is not None)
+        return made_up.history_features(event, [row | here if row in stored[1::2] else row for row in past]) | rates
 
     assert_same_rows(loop_outcome(system), [features(*numbered) for numbered in enumerate(events)])
     assert set(keyed(outbox.outbox_state(system.store), "message_key")) == set(keyed(events))
@@ -173,7 +174,8 @@ def test_cleanups_drop_what_has_expired_and_change_no_score(spark, new_system, b
     files = set(Path(store.root).rglob("*.parquet"))
     assert upkeep.clean_up(store, last) == [] and set(Path(store.root).rglob("*.parquet")) == files
 
-    items = [("snapshot", f"txn000{n}", None) for n in (3, 4, 5)] + [("history", f"txn000{n}", None) for n in (2, 3, 4, 5)]
+    items = [("snapshot", f"txn000{n}", None) for n in (3, 4, 5)]
+    items += [("history", f"txn000{n}", None) for n in (2, 3, 4, 5)]
     items += [("held_label", "txn0099", None), ("customer", "cust_a", 2), ("merchant", "shop_a", 2)]
     assert_same_rows(upkeep.working_state(store), [dict(zip(("kind", "item_id", "frauds"), item)) for item in items])
     for folders, oldest in (((store.scored.path, store.snapshots.path), "txn0003"), ((store.history_path,), "txn0002")):

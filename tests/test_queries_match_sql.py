@@ -117,7 +117,7 @@ def test_query_matches_its_sql(results, data_dir, query, sql):
 
 
 def test_a_replay_in_several_batches_gives_the_same_result(spark, data_dir):
-    batch_rows = spark.read.parquet(f"{data_dir}/transaction_messages.parquet").count() * 2 // 3
+    batch_rows = spark.read.parquet(f"{data_dir}/transaction_messages.parquet").count() // 2
     spark.conf.set(BATCH_ROWS_SETTING, batch_rows)
     try:
         predictions = live.live_scoring_loop(spark, data_dir)

@@ -34,8 +34,9 @@ def test_figures_equal_those_worked_out_by_hand(spark, bundles):
     versions = [bundle.lineage.model_version for bundle in bundles[:3]]
     judged = [(0.9, "BLOCK", 100.0, True), (0.8, "BLOCK", 10.0, False), (0.1, "REVIEW", 50.0, True)]
     judged += [(0.1 + 1e-12, "APPROVE", 7.0, False), (0.05, "APPROVE", 30.0, True), (0.5, "REVIEW", 999.0, None)]
+    columns = ("fraud_probability", "decision", "amount", "is_fraud")
     records = [
-        dict(zip(("fraud_probability", "decision", "amount", "is_fraud"), row), model_version=version, served_decision="BLOCK")
+        dict(zip(columns, row), model_version=version, served_decision="BLOCK")
         for version, own in zip(versions, (judged, judged[1:]))
         for row in own
     ]
@@ -54,11 +55,8 @@ def test_each_bundle_decides_as_it_would_alone_and_the_evidence_is_written(spark
     served = stage(score_by_bundle(features.withColumn("history_unavailable", F.floor("amount") % 2.0), bundle))
     labels = served.select("transaction_id", F.col("is_fraud").cast("boolean"))
     comparison = keyed(compare_in_shadow(served, labels, bundles, workspace), "model_version")
-    alone = [
-        row
-        for each in bundles
-        for row in rows(score_by_bundle(served, each).select("transaction_id", "model_version", "fraud_probability", "decision"))
-    ]
+    columns = ("transaction_id", "model_version", "fraud_probability", "decision")
+    alone = [row for each in bundles for row in rows(score_by_bundle(served, each).select(*columns))]
     assert_same_rows(read_table(spark, workspace.shadow_decisions), alone)
     current = read_json(spark, workspace.report("shadow_comparison.json"))[0]
     assert current == comparison[bundle.lineage.model_version] and current["changed_decisions"] == 0

@@ -52,9 +52,8 @@ def compare_bundles(decisions: DataFrame, bundles: Sequence[Bundle], settings: S
         "fraud_labels": F.count_if("is_fraud"),
     }
     outcomes = decisions.withColumn("is_fraud", F.col("is_fraud").cast("tinyint"))
-    decided = outcomes.withColumn(
-        "score", F.when(decision == "BLOCK", _AS_SCORES.block).when(decision == "REVIEW", _AS_SCORES.review).otherwise(0.0)
-    )
+    as_score = F.when(decision == "BLOCK", _AS_SCORES.block).when(decision == "REVIEW", _AS_SCORES.review)
+    decided = outcomes.withColumn("score", as_score.otherwise(0.0))
     listed = [{"model_version": it.lineage.model_version, "is_current": it is bundles[0]} for it in bundles]
     comparison = small_table(decisions.sparkSession, listed, "model_version string, is_current boolean")
     for measured in (

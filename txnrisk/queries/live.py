@@ -145,7 +145,9 @@ def confirmed_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested_labels(spark, data_dir).counts()
 
 
-def _looped(spark: SparkSession, data_dir: str, loaded: DataFrame | None = None, clocks: Sequence[str] = ()) -> LiveStore:
+def _looped(
+    spark: SparkSession, data_dir: str, loaded: DataFrame | None = None, clocks: Sequence[str] = ()
+) -> LiveStore:
     store, broker = _new_system(spark, data_dir, prediction_seed="prediction_ledger", label_seed="label_ledger")
     if loaded is not None:
         upkeep.load_history(store, loaded)
@@ -164,7 +166,7 @@ def backfill_live_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_live_state(
     spark: SparkSession, data_dir: str, clocks: Sequence[str] = ("2021-04-08",), last_clock: str = "2021-04-12"
 ) -> DataFrame:
-    """Job: what the live store holds after the scoring loop, with cleanups on the way at `clocks` and one at the end."""
+    """Job: what the live store holds after the scoring loop, with cleanups at `clocks` and at the end."""
     store = _looped(spark, data_dir, clocks=clocks)
     upkeep.clean_up(store, max(map(utc, (*clocks, last_clock))))
     return upkeep.working_state(store)

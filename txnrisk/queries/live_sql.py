@@ -166,7 +166,8 @@ def bundles_compared(min_labels: int, min_fraud_labels: int) -> str:
     return f"""
     WITH judged AS MATERIALIZED (
         SELECT transaction_id, model_version, round(fraud_probability, 9) AS score, decision, amount, is_fraud,
-            decision <> 'APPROVE' AS is_alert, CASE decision WHEN 'BLOCK' THEN 1 WHEN 'REVIEW' THEN 0.8 ELSE 0 END AS saved
+            decision <> 'APPROVE' AS is_alert,
+            CASE decision WHEN 'BLOCK' THEN 1 WHEN 'REVIEW' THEN 0.8 ELSE 0 END AS saved
         FROM ({scored_by_bundle(_LOOP_FEATURES, only_current=False)}) LEFT JOIN {_OUTCOMES} USING (transaction_id)
     ), versions AS (
         SELECT model_version, row_number() OVER (ORDER BY created_at DESC, model_version DESC) = 1 AS is_current

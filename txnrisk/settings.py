@@ -118,7 +118,7 @@ class Training:
     min_isotonic_frauds: int = 100
 
     def __post_init__(self) -> None:
-        sizes = "forest_trees", "forest_min_leaf", "boosting_rounds", "boosting_depth", "leaf_penalty", "rounds_per_draw"
+        sizes = "forest_trees forest_min_leaf boosting_rounds boosting_depth leaf_penalty rounds_per_draw".split()
         if wrong := [name for name in sizes if getattr(self, name) <= 0]:
             raise SettingsError(f"{', '.join(wrong)} must be above 0")
 

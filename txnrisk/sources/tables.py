@@ -87,7 +87,7 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 
 
 def write_sorted(rows: DataFrame, folder: str, order: Sequence[Column | str], key: str | None = None) -> None:
-    """Write rows in `order` and in small row groups, which filters skip by their ranges and by Bloom filters on `key`."""
+    """Write rows in `order` and in small row groups, which scans skip by range and by Bloom filters on `key`."""
     options = {"parquet.block.row.count.limit": SORTED_GROUP_ROWS, "parquet.page.row.count.limit": SORTED_PAGE_ROWS}
     if key:
         bloom = {"enabled": "true", "expected.ndv": SORTED_GROUP_ROWS, "fpp": 0.0001}

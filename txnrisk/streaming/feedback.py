@@ -99,7 +99,8 @@ class LabelBook:
         events = counted.withColumnsRenamed({name: f"all_{name}" for name in LABEL_COLUMNS})
         events = materialize(events.withColumn("backwards", -F.unix_micros(dated)))
         both = with_known_labels(events, _by_entity(maturing), ["backwards"])
-        return both.withColumns({name: both[f"all_{name}"] - both[name] for name in LABEL_COLUMNS}).select(counted.columns)
+        mature = {name: both[f"all_{name}"] - both[name] for name in LABEL_COLUMNS}
+        return both.withColumns(mature).select(counted.columns)
 
 
 def _as_counts(labels: DataFrame, *more: Column) -> DataFrame:
@@ -118,7 +119,7 @@ def _negated(counts: DataFrame) -> DataFrame:
 
 
 def _by_entity(counts: DataFrame) -> dict[str, DataFrame]:
-    return {name: counts.where(F.col("entity") == name).withColumnRenamed("entity_id", f"{name}_id") for name in ENTITIES}
+    return {it: counts.where(F.col("entity") == it).withColumnRenamed("entity_id", f"{it}_id") for it in ENTITIES}
 
 
 def start_label_ingestion(

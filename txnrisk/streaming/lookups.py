@@ -1,4 +1,4 @@
-"""Sorted copies of live tables, in which Parquet's own statistics and Bloom filters skip what a reader does not need."""
+"""Sorted copies of live tables, in which Parquet's own statistics and Bloom filters skip what is not needed."""
 
 from __future__ import annotations
 
@@ -63,14 +63,15 @@ class Lookup:
 
     def sort_seed(self) -> None:
         """Make sure that the seed is read from a run."""
-        if self.seed and not (contents := self._contents())["runs"]:
+        if self._lacks_seed(contents := self._contents()):
             self._merge(contents, self._loose(contents))
 
     def clean(self, is_expired: Column | None = None) -> list[str]:
         """Merge all loose parts, and rewrite the runs with expired rows. Returns what `_sweep` does."""
         self.sort_seed()
         contents = self._contents()
-        stale = [it for it in contents["runs"] if is_expired is not None and not self._run(it).where(is_expired).isEmpty()]
+        mortal = () if is_expired is None else contents["runs"]
+        stale = [name for name in mortal if not self._run(name).where(is_expired).isEmpty()]
         if (loose := self._loose(contents)) or stale:
             self._merge(contents, loose, stale, is_expired)
         return self._sweep()
@@ -78,16 +79,19 @@ class Lookup:
     def _contents(self) -> dict:
         """The newest version's number, the size of each run by folder, and the last merged part of each writer."""
         if not (folders := versions(self.table.spark, self.path)):
-            return {"version": 0, "runs": {}, "through": {}}
+            return {"version": 0, "runs": {}, "through": {}, "has_seed": False}
         return read_json(self.table.spark, f"{folders[-1]}/{_CONTENTS}")
 
+    def _lacks_seed(self, contents: dict) -> bool:
+        return self.seed is not None and not contents["has_seed"]
+
     def _loose(self, contents: dict) -> list[str]:
         return [part for part in self.table.parts() if part > contents["through"].get(writer_of(part), "")]
 
     def _rows(
         self, contents: dict, runs: Collection[str], loose: Sequence[str], spark: SparkSession | None = None
     ) -> DataFrame:
-        unmerged = [self.seed()] if self.seed and not contents["runs"] else []
+        unmerged = [self.seed()] if self._lacks_seed(contents) else []
         if loose:
             unmerged.append(self.table.read_parts(loose))
         return union_all([self._run(*runs, spark=spark), *map(self.rows_of, unmerged)])
@@ -113,8 +117,10 @@ class Lookup:
         with files.temporary_folder(f"{self.path}/_drafts") as scratch:
             write_sorted(rows, draft := f"{scratch}/run", self.order, self.key)
             # A run is as large as its parts, unless rows have expired from it or it holds the seed.
-            runs[name := f"v{version:06d}"] = files.size(draft) if stale or not contents["runs"] and self.seed else size
-            write_json(spark, f"{draft}/{_CONTENTS}", {"version": version, "runs": runs, "through": through})
+            runs[name := f"v{version:06d}"] = files.size(draft) if stale or self._lacks_seed(contents) else size
+            has_seed = contents["has_seed"] or self.seed is not None
+            described = {"version": version, "runs": runs, "through": through, "has_seed": has_seed}
+            write_json(spark, f"{draft}/{_CONTENTS}", described)
             # This fails, rather than lose rows, if another process has merged in the meantime.
             files.reveal(draft, f"{self.path}/{name}")
         self._sweep()

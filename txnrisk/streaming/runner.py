@@ -22,6 +22,8 @@ from txnrisk.sources.tables import AppendTable, microsecond_timestamps, write_pa
 BATCH_ROWS_SETTING = "spark.txnrisk.batchRows"
 DEFAULT_BATCH_ROWS = 20_000_000
 
+# A state store may have thousands of partitions, and a small batch should not write a file for each.
+_FEWEST_TASK_ROWS = 2000
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -128,7 +130,7 @@ def _batches(backlog: DataFrame, order: Column, cuts: Sequence[int], name: str,
         write_json(spark, draft := draft_path(bounds_folder), sorted(bounds))
         files.reveal(draft, bounds_path)
     if not (bounds := read_json(spark, bounds_path)):
-        yield backlog, name, size, first, last
+        yield backlog.coalesce(size // _FEWEST_TASK_ROWS + 2), name, size, first, last
         return
 
     numbered = backlog.withColumn("batch_no", count_at_most(constant(bounds, "array<bigint>"), order, len(bounds)))

@@ -100,7 +100,9 @@ class Scorer:
                 store.predictions_by_id.compact,
             )
 
-        stored = {EVENT: store.predictions, LETTER: store.dead_letters} | ({} if labels is None else {LABEL: store.labels})
+        stored = {EVENT: store.predictions, LETTER: store.dead_letters}
+        if labels is not None:
+            stored[LABEL] = store.labels
         job = FirstMessages(store, name, stored, self._settings.timeliness)
         return job.start(handle, interval, events=events, labels=labels, cuts=self._cleanups.clocks)
 

@@ -128,7 +128,8 @@ def _record(kind: str, columns: set[str] | None = None) -> Column:
 
 
 def _offers(rows: DataFrame, records: Mapping[str, Column]) -> DataFrame:
-    return rows.select(*(records.get(kind, F.lit(None)).cast(f"struct<{it}>").alias(kind) for kind, it in _SCHEMAS.items()))
+    typed = (records.get(kind, F.lit(None)).cast(f"struct<{schema}>") for kind, schema in _SCHEMAS.items())
+    return rows.select(*typed).toDF(*_SCHEMAS)
 
 
 def _remembered(rows: DataFrame, kind: str) -> DataFrame:
@@ -166,7 +167,11 @@ def _news(offers: DataFrame) -> DataFrame:
     placed = {name: event[name] for name in PARTIES} | {"known_at": known_at, "known_after": known_after}
     for name, value in placed.items():
         label = label.withField(name, value)
-    times = F.when(is_new[EVENT], event.received_at), F.when(have_met, known_at), F.when(is_new[LETTER], letter.received_at)
+    times = (
+        F.when(is_new[EVENT], event.received_at),
+        F.when(have_met, known_at),
+        F.when(is_new[LETTER], letter.received_at),
+    )
     return (
         updated.select("*", F.posexplode(F.array(*times)).alias("place", "time"))
         .where(F.col("time").isNotNull())

@@ -64,7 +64,7 @@ def clean_up(store: LiveStore, clock: datetime, settings: Settings = DEFAULTS) -
 
 
 class Cleanups:
-    """Cleanups that a scorer runs as the arrival time of its messages passes some `clocks`, or midnight UTC if `daily`."""
+    """Cleanups that a scorer runs as its messages' arrival passes some `clocks`, or midnight UTC if `daily`."""
 
     def __init__(
         self, store: LiveStore, settings: Settings = DEFAULTS, clocks: Sequence[datetime] = (), daily: bool = False
