@@ -1,6 +1,8 @@
+import io
 import random
 import zlib
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,30 @@ def test_repeated_ids_are_occurrences_and_null_ids_are_left_out(spark, tmp_path)
     assert sorted(row["start"] for row in rows(store.read(store.keys(spark)))) == list(range(0, 2 * 10_053, 2))
 
 
+def test_a_warm_lookup_in_an_object_store_reads_one_slot_and_its_own_ids(spark, tmp_path, monkeypatch):
+    folder, bytes_read = tmp_path / "store", []
+    write_token_store(documents(spark, ["a b"] * 2000), str(folder), vocabulary_file("word_bpe_49k.json"), 2, True, 1)
+
+    class CountedFile(io.BytesIO):
+        def read(self, size=-1):
+            bytes_read.append(len(data := super().read(size)))
+            return data
+
+        def read_at(self, size, offset):
+            self.seek(offset)
+            return self.read(size)
+
+    # The bucket is made up for the test, and is served from the local folder.
+    system = SimpleNamespace(open_input_file=lambda path: CountedFile(Path(path).read_bytes()))
+    known = {"s3://bucket/store": (system, str(folder))}
+    monkeypatch.setattr("txnrisk.llm.token_store.FileSystem", SimpleNamespace(from_uri=known.__getitem__))
+    store = TokenStore.open("s3a://bucket/store")
+    store.get(0)
+    bytes_read.clear()
+    assert [store.get(1234).tolist()] == encoded("word_bpe_49k.json", ["a b"])
+    assert bytes_read == [28, 6]
+
+
 def test_empty_tables_existing_folders_and_unsuitable_tokenizers(spark, tmp_path):
     nothing, words = documents(spark, []), vocabulary_file("word_bpe_49k.json")
     store = write_token_store(nothing, str(tmp_path / "store"), words, 2)

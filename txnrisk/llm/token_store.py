@@ -2,7 +2,8 @@
 
     manifest.json   id width, end id, number of index parts, and each shard's first position; written last
     00007.bin       little-endian ids of consecutive documents by ascending id, with nothing in between
-    00003.npz       one part of the index: a perfect hash, and per slot a fingerprint, shard, offset and length
+    00003.npz       the perfect hash of one part of the index
+    00003.slots     that part's records of fixed width: per slot a fingerprint, shard, offset and length
     keys/           every stored key, as Parquet
 
 Tasks write the files through Arrow's file systems (local, HDFS, S3 or GCS). A file gets its name only when it is
@@ -18,7 +19,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +44,7 @@ _SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("offset", "<i8"), (
 _KEY_SCHEMA = "doc_id long, occurrence long"
 _LOCATION_SCHEMA = f"{_KEY_SCHEMA}, shard int, offset long, n_tokens long"
 _TOKENS_PER_READER = 1 << 20
+_CACHED_HASHES = 256
 _SPARK_HASH_SEED = 42
 
 
@@ -63,16 +65,22 @@ class TokenStore:
             return TokenStore(uri, **json.loads(manifest.read()))
 
     def get(self, doc_id: int, occurrence: int = 0) -> np.ndarray | None:
-        """One document's ids, or None if it is not stored, from one index part and one ranged read."""
+        """One document's ids, or None if it is not stored. With its part's hash cached, this is two ranged reads."""
         fingerprint = _SPARK_HASH_SEED
         for value in (occurrence, doc_id):
             fingerprint = xxhash.xxh64_intdigest(struct.pack("<q", value), fingerprint)
-        wanted = np.array([fingerprint], np.uint64).view(np.int64)
-        _, found = _look_up(self._index_part(wanted[0] % self.index_parts), wanted)
-        for slot in found:
-            with _reader(self.uri, _shard_name(slot["shard"])) as shard:
-                return self._ids_at(shard, slot["offset"], slot["n_tokens"])
-        return None
+        wanted = np.array([fingerprint], np.uint64)
+        signed = int(wanted.view(np.int64)[0])
+        part = signed % self.index_parts
+        place = int(self._cached_hash(part).slots(wanted)[0])
+        if place < 0:
+            return None
+        with _reader(self.uri, _slots_name(part)) as slots:
+            (slot,) = np.frombuffer(slots.read_at(_SLOT.itemsize, place * _SLOT.itemsize), _SLOT)
+        if slot["fingerprint"] != signed:
+            return None
+        with _reader(self.uri, _shard_name(slot["shard"])) as shard:
+            return self._ids_at(shard, slot["offset"], slot["n_tokens"])
 
     def keys(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(_KEY_SCHEMA).parquet(f"{self.uri}/keys")
@@ -125,8 +133,23 @@ class TokenStore:
         return keys.withColumns({"fingerprint": fingerprint, "part": F.pmod(fingerprint, F.lit(self.index_parts))})
 
     def _index_part(self, part: int) -> tuple[PerfectHash, np.ndarray]:
-        with _reader(self.uri, _part_name(part)) as source, np.load(io.BytesIO(source.read())) as stored:
-            return PerfectHash.of(stored["level_starts"], stored["words"]), stored["slots"]
+        with _reader(self.uri, _slots_name(part)) as slots:
+            return self._stored_hash(part), np.frombuffer(slots.read(), _SLOT)
+
+    def _stored_hash(self, part: int) -> PerfectHash:
+        with _reader(self.uri, _hash_name(part)) as source, np.load(io.BytesIO(source.read())) as stored:
+            return PerfectHash.of(stored["level_starts"], stored["words"])
+
+    @cached_property
+    def _hashes(self) -> dict[int, PerfectHash]:
+        """The hashes that `get` has used, the latest last."""
+        return {}
+
+    def _cached_hash(self, part: int) -> PerfectHash:
+        function = self._hashes[part] = self._hashes.pop(part, None) or self._stored_hash(part)
+        if len(self._hashes) > _CACHED_HASHES:
+            del self._hashes[next(iter(self._hashes))]
+        return function
 
     def _ids_at(self, shard: pa.NativeFile, offset: int, length: int) -> np.ndarray:
         width = np.dtype(self.dtype).itemsize
@@ -209,9 +232,10 @@ def _write_index(store: TokenStore, locations: DataFrame) -> None:
         for name in _SLOT.names:
             slots[name][places] = rows[name].to_numpy()
         content = io.BytesIO()
-        np.savez(content, level_starts=function.level_starts, words=function.words, slots=slots)
-        with _writer(store.uri, _part_name(part["part"][0].as_py())) as target:
-            target.write(content.getvalue())
+        np.savez(content, level_starts=function.level_starts, words=function.words)
+        for name_of, data in ((_hash_name, content.getvalue()), (_slots_name, slots.tobytes())):
+            with _writer(store.uri, name_of(part["part"][0].as_py())) as target:
+                target.write(data)
         return part
 
     parts = locations.sparkSession.range(store.index_parts).toDF("part").groupBy("part")
@@ -240,18 +264,27 @@ def _shard_name(shard: int) -> str:
     return f"{shard:05d}.bin"
 
 
-def _part_name(part: int) -> str:
+def _hash_name(part: int) -> str:
     return f"{part:05d}.npz"
 
 
+def _slots_name(part: int) -> str:
+    return f"{part:05d}.slots"
+
+
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow knows Hadoop's `s3a` scheme as `s3`."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _reader(uri: str, name: str) -> pa.NativeFile:
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = _file_system(uri)
     return system.open_input_file(f"{folder}/{name}")
 
 
 @contextmanager
 def _writer(uri: str, name: str) -> Iterator[pa.NativeFile]:
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = _file_system(uri)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as target:
         yield target
