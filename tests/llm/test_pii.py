@@ -86,6 +86,33 @@ def test_redaction_follows_format_and_context(spark, detector):
     assert [redacted[number]["text"] for number in range(len(expected))] == list(expected.values())
 
 
+def test_hand_written_sentences_lose_their_secrets_and_keep_their_words(spark, detector):
+    harmless = [
+        "Key: Understanding the problem",
+        "The secret: happiness is simple",
+        "Primary key: customer_id",
+        "Foreign key: billingAddress, which may be null",
+        "Her secret: patience, and a lot of butter.",
+        "Unexpected token: semicolon on line 4",
+        "Password: required for all accounts",
+        "rows.sort(key=itemgetter)",
+        "One key point: well-being matters more than pay.",
+        "By the same token: everything has its price.",
+    ]
+    secrets = {
+        "Log in with password: {} and change it": "Winter2031",
+        "export MAIL_PASSWORD={}": "correcthorse",
+        "?user=jo&pwd={} was in the log": "opensesame",
+        "My API key: {} (do not share)": "q8Zr41LmT0vXe7Bn2KdP",
+        'client_secret = "{}"': "9f2c47d1e08b3a65c4d7f0192e8a5b3c",
+        "The reset link has token={}.": "Xk29dLq0Pz7w",
+    }
+    texts = harmless + [text.format(value) for text, value in secrets.items()]
+    redacted = keyed(pii.redact(documents(spark, texts), detector), "doc_id")
+    expected = harmless + [text.format("<SECRET>") for text in secrets]
+    assert [redacted[number]["text"] for number in range(len(texts))] == expected
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark, detector):
     repeated = pii.redact(documents(spark, ["a@b.co"] * 3, [None, 1, 1]), detector)
     assert [row["text"] for row in rows(repeated)] == ["<EMAIL>"] * 3

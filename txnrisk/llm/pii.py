@@ -111,6 +111,9 @@ FEATURES = {
     "meets_rule": "int(span.certain)",
     "passes_luhn": f"int({let_sql(_LUHN, digits='span.digits')})",
     "has_key_prefix": "int(span.value RLIKE '^(?:AKIA|gh[pos]_|sk[-_]|xox[bp]-)')",
+    "is_made_of_words": "int(span.value RLIKE '^(?:[A-Z]?[a-z]{2,}+[_-]?)++$')",
+    "after_equals_sign": r"int(span.before RLIKE r'= ?[\x22\x27]?$')",
+    "after_password_word": _follows("password|passwd|pwd"),
     "after_phone_word": _follows("phone|tel|call|mobile|fax|dial"),
     "after_card_word": _follows("card|visa|amex|mastercard"),
     "after_network_word": _follows("ip|host|client|address|server"),

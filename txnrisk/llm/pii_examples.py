@@ -16,6 +16,7 @@ _ALPHABETS = {
     "#": string.digits,
     "^": "23456789",
     "~": string.ascii_lowercase,
+    "$": string.ascii_uppercase,
     "%": "0123456789abcdef",
     "&": string.ascii_uppercase + "234567",
     "*": string.ascii_letters + string.digits,
@@ -23,6 +24,7 @@ _ALPHABETS = {
 
 _PLAIN = ("", "", "see ", "at ")
 _REFERENCES = ("order ", "invoice no. ", "serial ", "part ", "ref ", "ISBN ", "ticket id ")
+_WORDS = ("~" * 8, "~" * 10, "~" * 14, "$~~~~~~~~", "$~~~~~~~~~~~~", "~~~~~~~~_~~", "~~~~-~~~~~~", "~~~~~$~~~~~")
 
 # The kind, or None for a harmless look-alike; the shapes of the value; what may precede it; what may follow it.
 _FAMILIES = (
@@ -39,6 +41,9 @@ _FAMILIES = (
     ("secret", ("%" * 18, "%" * 32, "%" * 40, "*" * 24), ('token = "', 'secret: "', 'api_key="'), ('"',)),
     ("secret", ("%" * 18, "%" * 40, "*" * 12, "~~~~~~##", "*" * 32), ("password=", "passwd: ", "token="), ("",)),
     ("secret", ("AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-#" + "*" * 31), (*_PLAIN, "key "), ("",)),
+    ("secret", _WORDS, ("password=", "passwd=", "pwd=", "password = ", "DB_PASSWORD="), ("",)),
+    ("secret", ("$~~~~~##", "~~~~#~~~#~", "*" * 15 + "#", "%" * 32), ("Password: ", "secret: ", "API key: "), ("",)),
+    (None, _WORDS, ("Key: ", "primary key: ", "the secret: ", "Token: ", "password: ", "key=", "sort key = "), ("",)),
     (None, ("^##.^##.^##.9##", "#.#.9##.####", "##.#.####.##"), (*_PLAIN, "version "), ("",)),
     (None, ("1#:3#:2#", "#:1#:4#", "%%:%%:%%:%%:%%:%%"), _PLAIN, ("",)),
     (
