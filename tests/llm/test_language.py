@@ -1,4 +1,6 @@
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -71,6 +73,19 @@ def test_texts_without_letters_or_resemblance_are_rejected(spark, profiles):
     assert set(keyed(language.keep_languages(docs, profiles, ["de"]), "doc_id")) == {5}
 
 
+def test_gibberish_and_an_unknown_language_fall_short_of_the_typical_score(spark, data_dir):
+    # The random letters and the Finnish sentence are made up for the test.
+    draw = random.Random(0)
+    strangers = ["".join(draw.choices(string.ascii_lowercase + "    ", k=length)) for length in (100, 500, 5000)]
+    strangers.append("Sää on tänään kaunis ja lapset leikkivät puutarhassa ystäviensä kanssa koko iltapäivän.")
+    records = [{"doc_id": None, "text": text, "lang": "en"} for text in [*strangers, "", None]]
+    known = queries.table(spark, data_dir, "documents").select("doc_id", "text", "lang").where(r"text RLIKE r'\p{L}'")
+    docs = known.unionByName(frame(spark, records, "doc_id long, text string, lang string"))
+    kept = language.keep_typical(docs, language.learn_profiles(docs))
+    assert kept.where("doc_id IS NULL").isEmpty()
+    assert kept.count() >= 0.995 * known.count()
+
+
 def test_nothing_to_learn_from(spark):
     nothing = documents(spark, []).withColumn("lang", F.lit("en"))
     empty = language.learn_profiles(nothing)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.errors import TooManyRowsError
 from txnrisk.llm.arrays import GOLDEN, changes, ranges, runs
-from txnrisk.llm.frames import limit_arrow_batches, text_or_empty
+from txnrisk.llm.frames import broadcast_if_fits, document_key, keyed_rows, limit_arrow_batches, stage, text_or_empty
 from txnrisk.runtime import shuffle_partitions
 
 UNDETERMINED = "und"
@@ -157,6 +157,26 @@ def keep_languages(
     return docs.where(nearest["language"].isin(wanted) & (nearest["score"] >= min_score))
 
 
+def keep_typical(
+    docs: DataFrame, profiles: LanguageProfiles, share: float = 0.4, min_score: float = 0.1, document_size: int = 400
+) -> DataFrame:
+    """The rows, unchanged, that reach `share` of the typical score of their nearest language, and `min_score`.
+
+    Any text in a known alphabet resembles some profile a little, so no fixed score tells gibberish and unknown
+    languages from the learned ones. A language's typical score is the median, to three decimals, over all rows whose
+    `lang` names it and that are nearest to it; without such rows only `min_score` applies. Null texts and texts without
+    letters go. Ids may be null, repeated rows share their fate, and an empty table stays empty.
+    """
+    limit_arrow_batches(docs.sparkSession)
+    nearest = _nearest_language(profiles, document_size).alias("nearest")
+    judged = stage(docs.select(document_key().alias("doc_key"), "lang", nearest).select("doc_key", "lang", "nearest.*"))
+    medians = judged.where("lang = language").groupBy("language").agg(F.median(F.round("score", 3)).alias("typical"))
+    compared = judged.join(broadcast_if_fits(stage(medians)), "language", "left")
+    is_low = F.col("score") < F.greatest(share * F.col("typical"), F.lit(min_score))
+    rejected = stage(compared.where(is_low | (F.col("language") == UNDETERMINED)).select("doc_key").distinct())
+    return keyed_rows(docs).join(broadcast_if_fits(rejected), "doc_key", "anti").select("row.*")
+
+
 def _nearest_language(profiles: LanguageProfiles, document_size: int) -> Column:
     @F.arrow_udf("language string, score double")
     def nearest(texts: pa.Array) -> pa.Array:
