@@ -21,10 +21,11 @@ from txnrisk.llm.queries import BYTE_VOCABULARY, table, vocabulary_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn a profile for each value of `lang`, and drop the documents that have no letters or resemble no profile.
 
-    If no row has a `lang` there is nothing to resemble, and all documents with letters stay.
+    How close a document must come follows from the scores of its language's labelled documents. If no row has a `lang`
+    there is nothing to resemble, and all documents with letters stay.
     """
     profiles = language.learn_profiles(docs)
-    return language.keep_languages(docs, profiles) if profiles.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_typical(docs, profiles) if profiles.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
