@@ -1,5 +1,6 @@
+import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -72,6 +73,34 @@ def test_words_with_the_same_hash_do_not_match_each_other(spark):
     assert [row.text for row in kept.collect()] == [second]
 
 
+def test_one_large_partition_becomes_many_small_segments_and_the_session_is_left_as_it_was(spark, tmp_path):
+    docs = documents(spark, [prose(seed, 100) for seed in range(2000)]).coalesce(1)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    index = postings.write_index(docs, str(tmp_path), segment_bytes=1 << 16)
+    sizes = [row["count"] for row in rows(index.postings.groupBy("_metadata.file_name").count())]
+    assert sum(sizes) == 2000 * 101 and max(sizes) <= sum(sizes) / 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+def test_the_query_equals_a_sliding_window_over_every_text(spark, data_dir):
+    owners, expected = defaultdict(set), []
+    for item in rows(queries.table(spark, data_dir, "benchmark")):
+        own = words(item["text"])
+        for at in range(max(len(own) - 9, bool(own))):
+            owners[tuple(own[at : at + 10])].add("" if item["item_id"] is None else str(item["item_id"]))
+    widths = set(map(len, owners))
+    for doc in rows(queries.table(spark, data_dir, "documents")):
+        own, hit, items = tuple(words(doc["text"])), set(), set()
+        for width in widths:
+            for at in range(len(own) - width + 1):
+                if found := owners.get(own[at : at + width]):
+                    hit.update(range(at, at + width))
+                    items |= found
+        listed = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        expected.append((doc["doc_id"], len(own), len(hit), len(items), listed, bool(hit)))
+    assert Counter(map(tuple, queries.benchmark_overlap(spark, data_dir).collect())) == Counter(expected)
+
+
 def test_empty_tables(spark):
     assert contamination.drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     assert contamination.drop_contaminated(documents(spark, ["a"]), benchmark(spark, [])).count() == 1

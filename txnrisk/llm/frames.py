@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,15 +39,21 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc_key"), F.struct("*").alias("row"))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value for the jobs that run inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and free the shuffle files behind them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         return tables.stage(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -8,8 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import broadcast_if_fits, document_key, fits_broadcast, stage, text_or_empty
+from txnrisk.llm.frames import broadcast_if_fits, document_key, session_setting, stage, text_or_empty
 
+SEGMENT_BYTES = 1 << 20
+# Beyond this many segments they grow instead, and their sorts may spill.
+MAX_SEGMENTS = 200_000
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # No word is empty, so this term can mark the position after each document's last word.
 _END = ""
@@ -25,42 +30,53 @@ def words_of(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """`postings` has (term, term_hash, doc_key, position) per word; `documents` (doc_key, doc_id, n_words) per row."""
+    """`postings` has (term, term_hash, doc_key, position) per word.
+
+    Per row, `documents` has (doc_key, doc_id, n_words) and `texts` has (doc_key, doc_id, text).
+    """
 
     postings: DataFrame
     documents: DataFrame
+    texts: DataFrame
 
 
-def write_index(docs: DataFrame, folder: str) -> PositionalIndex:
+def write_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:
     """Index every word of every `text` in a new `folder`. A null text has no words; null and repeated ids are kept.
 
-    Each input partition becomes one segment. So nothing is shuffled, and the list of even the most common term is
-    spread over all segments. Lists are ordered by the hash of their term, which Spark sorts without comparisons.
+    The texts are stored first, and about every `segment_bytes` of that store become one segment, whatever the input's
+    partitions. So nothing is shuffled, a task sorts little, and the list of even the most common term is spread over
+    all segments. Lists are ordered by the hash of their term, which Spark sorts without comparisons.
     """
+    spark = docs.sparkSession
     texts = docs.select(document_key().alias("doc_key"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    terms = F.array_append(words_of(F.col("text")), _END)
-    postings = texts.select("doc_key", F.posexplode(terms).alias("position", "term"))
-    segments = postings.sortWithinPartitions(_hash_of("term")).select("*", _hash_of("term"))
-    segments.write.options(**_WRITE_OPTIONS).parquet(f"{folder}/postings", compression="zstd")
+    layout = {"parquet.block.size": segment_bytes, "parquet.page.size": segment_bytes // 8}
+    texts.write.options(**layout).parquet(f"{folder}/texts", compression="zstd")
+
+    texts = _texts(spark, folder)
+    stored_bytes = int(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    with session_setting(spark, _SPLIT_SETTING, str(max(segment_bytes, stored_bytes // MAX_SEGMENTS))):
+        segments = _words_by_position(texts).sortWithinPartitions(_hash_of("term")).select("*", _hash_of("term"))
+        segments.write.options(**_WRITE_OPTIONS).parquet(f"{folder}/postings", compression="zstd")
 
     is_end = (F.col("term_hash") == _hash_of(F.lit(_END))) & (F.col("term") == _END)
-    ends = _postings(docs.sparkSession, folder).where(is_end)
+    ends = _postings(spark, folder).where(is_end)
     lengths = stage(ends.select("doc_key", F.col("position").cast("long").alias("n_words")).distinct())
     texts.drop("text").join(lengths, "doc_key").write.parquet(f"{folder}/documents", compression="zstd")
-    return read_index(docs.sparkSession, folder)
+    return read_index(spark, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> PositionalIndex:
     documents = spark.read.schema("doc_key binary, doc_id long, n_words long").parquet(f"{folder}/documents")
-    return PositionalIndex(_postings(spark, folder), documents)
+    return PositionalIndex(_postings(spark, folder), documents, _texts(spark, folder))
 
 
 def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """(phrase_id, doc_key, start, positions) of every occurrence of `phrases`: distinct ids with their `words`.
 
-    The list of a phrase's rarest term, less that term's offset, proposes starts. The list of the second rarest thins
-    them out, and only the survivors are looked up in the long lists of the other terms. With `slop`, each other term
-    may lie up to that many words from its place, and one word may serve equal terms. `positions` are the matched words.
+    The list of a phrase's rarest term, less that term's offset, proposes starts, and the list of the second rarest
+    thins them out; one scan fetches both. The long lists of the other terms are needed only in the documents that
+    survive, so those parts are made from their stored texts. With `slop`, each term but the rarest may lie up to that
+    many words from its place, and one word may serve equal terms. `positions` are the matched words.
     """
     terms = stage(
         phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term"))
@@ -71,14 +87,15 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     terms = stage(counted.select(*terms.columns, rarity.alias("rarity")))
 
     rarest = terms.where("rarity = 1").select("term", "phrase_id", "offset")
-    anchors = _lists_of(index.postings, rarest).join(broadcast_if_fits(rarest), "term")
+    rare_lists = stage(_lists_of(index.postings, terms.where("rarity <= 2")))
+    anchors = rare_lists.join(broadcast_if_fits(rarest), "term")
     proposed = anchors.selectExpr("phrase_id", "doc_key", "position - offset AS start")
-    second = _intersect(proposed, terms.where("rarity = least(2, length)"), index.postings, slop)
+    second = _intersect(proposed, terms.where("rarity = least(2, length)"), rare_lists, slop)
     survivors = stage(second.select(*proposed.columns).distinct())
 
-    postings, touched = index.postings, stage(survivors.select(F.xxhash64("doc_key").alias("doc_hash")).distinct())
-    if fits_broadcast(touched):
-        postings = postings.join(F.broadcast(touched), F.xxhash64("doc_key") == F.col("doc_hash"), "semi")
+    touched = broadcast_if_fits(stage(survivors.select(F.xxhash64("doc_key").alias("doc_hash")).distinct()))
+    texts = index.texts.join(touched, F.xxhash64("doc_key") == F.col("doc_hash"), "semi")
+    postings = _words_by_position(texts).select("*", _hash_of("term"))
     return (
         _intersect(survivors, terms, postings, slop)
         .groupBy(*proposed.columns, "length")
@@ -88,6 +105,15 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     )
 
 
+def _words_by_position(texts: DataFrame) -> DataFrame:
+    terms = F.array_append(words_of(F.col("text")), _END)
+    return texts.select("doc_key", F.posexplode(terms).alias("position", "term"))
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("doc_key binary, doc_id long, text string").parquet(f"{folder}/texts")
+
+
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("term string, term_hash int, doc_key binary, position int").parquet(f"{folder}/postings")
 
