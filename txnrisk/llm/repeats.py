@@ -35,7 +35,7 @@ def with_repeats_removed(docs: DataFrame, window: int = 200, bucket_bytes: int =
     Adds `kept`, the remaining bytes, and `removed_spans`, the maximal removed runs as (start, end). All occurrences go,
     overlapping ones and those within one document included; strings never reach across documents. A cut may fall inside
     a character. A null text counts as empty, ids may be null, and repeated rows are copies of each other like any
-    others. `bucket_bytes` bounds the text in one suffix array and does not change the result.
+    others. An empty table stays empty. `bucket_bytes` bounds the text in one suffix array and changes no result.
     """
     limit_arrow_batches(docs.sparkSession)
     data = text_or_empty().cast("binary")
@@ -81,7 +81,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
     searched = buckets.where(~F.col("is_settled")).mapInArrow(
         lambda batches: _search_buckets(batches, window), "data binary, start int, end int"
     )
-    found = _merged(found.unionByName(searched.select(piece_key.alias("key"), "start", "end")))
+    # Stored first: Spark splits a much-copied piece's occurrences only if both sides of the join are shuffled anew.
+    found = stage(_merged(found.unionByName(searched.select(piece_key.alias("key"), "start", "end"))))
     places = pieces.select("key", piece_key.alias("piece"), F.col("start").alias("shift"))
     placed = places.join(found.withColumnRenamed("key", "piece"), "piece")
     return placed.selectExpr("key", "shift + start AS start", "shift + end AS end")
