@@ -83,6 +83,47 @@ def test_no_link_is_lost_among_small_sets_at_other_thresholds(spark, percent):
     )
 
 
+@pytest.fixture
+def moved_texts(monkeypatch):
+    """How many texts each search of tiles was sent."""
+    counts, search = [], JaccardJoin._search
+
+    def counted(join, placed, *arguments):
+        counts.append(placed.count())
+        return search(join, placed, *arguments)
+
+    monkeypatch.setattr(JaccardJoin, "_search", counted)
+    return counts
+
+
+def with_boilerplate(count):
+    return [f"{prose(0, 140)} {prose(seed, 40, vocabulary=10**6)}" for seed in range(1, count + 1)]
+
+
+def test_no_text_moves_for_boilerplate_that_is_too_short_to_link(spark, moved_texts):
+    found = JaccardJoin(documents(spark, with_boilerplate(1000)), tile_shingles=20_000).components()
+    assert all(row["doc_id"] == row["component_id"] for row in rows(found))
+    assert sum(moved_texts) <= 10
+
+
+def test_texts_that_link_only_through_their_bare_boilerplate_move_a_few_times_each(spark, moved_texts):
+    found = JaccardJoin(documents(spark, [*with_boilerplate(1000), prose(0, 140)]), tile_shingles=20_000).components()
+    assert {row["component_id"] for row in rows(found)} == {0}
+    assert sum(moved_texts) <= 4 * 1000
+
+
+def test_no_link_is_lost_among_mixtures_of_shared_passages(spark):
+    draw, passages = random.Random(7), [prose(seed, 10 + 9 * seed) for seed in range(6)]
+    mixed = (
+        " ".join([*draw.sample(passages, draw.randint(1, 3)), prose(draw.randrange(100, 160), draw.randint(0, 20))])
+        for _ in range(400)
+    )
+    texts = list({shingles(text): text for text in mixed}.values())
+    sets, join = dict(enumerate(map(shingles, texts))), JaccardJoin(documents(spark, texts), tile_shingles=4000)
+    assert sorted(row[:2] for row in join.pairs().collect()) == sorted(links(sets))
+    assert sorted(map(tuple, join.components().collect())) == components(sets)
+
+
 def test_one_row_of_each_group_stays_with_odd_ids_and_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("txnrisk.llm.frames.BROADCAST_BYTES", -1)
     first, second, third = (prose(seed, 80) for seed in range(3))

@@ -2,7 +2,8 @@
 
 Sets that share a key (see `shingles.catalog`) meet in the cell of that key's smallest holder, so a family of near
 copies gathers in a few cells however many keys it shares. Each cell is searched with a signature tree, and a cell too
-large for one task is cut into tiles. No link is lost, and nothing is capped or sampled.
+large for one task is cut into tiles. Sets that share boilerplate, but too little of it for their sizes, are ruled out
+before any text moves. No link is lost, and nothing is capped or sampled.
 
 In all functions, a null text or one without words has an empty set, which links with nothing. Rows with null or
 repeated ids are each judged by their own text, and an empty table gives no rows.
@@ -25,6 +26,9 @@ from txnrisk.llm.signature_tree import SignatureTree
 
 # What a set weighs in a tile besides its shingles, so that a tile also holds a bounded number of tiny sets.
 _SET_OVERHEAD = 256
+# The bits of a member's role in its cell. Two members with a bit in common need not be compared there.
+_SETTLED, _FOLLOWER = 1, 2
+_ROLES = 4
 
 
 class JaccardJoin:
@@ -75,16 +79,42 @@ class JaccardJoin:
         return _totals(self._sets, "set_key", class_id=F.min("doc_id"))
 
     def _cell_members(self, described: DataFrame) -> DataFrame:
-        """(cell, set_key, doc_key, weight). Sets go by a short tag here; two with one tag only meet needlessly."""
+        """(cell, set_key, doc_key, weight, leads). Sets go by a short tag here; two with one tag meet needlessly."""
         tag = F.xxhash64("set_key").alias("tag")
-        rare, common = (described.select(tag, F.explode(name).alias("key")) for name in ("rare_keys", "common_keys"))
         holders = Window.partitionBy("key")
-        rare = rare.select("tag", F.min("tag").over(holders).alias("cell"), F.max("tag").over(holders).alias("last"))
-        extremes = _totals(common, "key", cell=F.min("tag"), last=F.max("tag"))
-        met = rare.unionByName(common.join(extremes, "key").drop("key")).where("cell <> last")
+        by_rare_key = (
+            described.select(tag, F.explode("rare_keys").alias("key"))
+            .select("tag", F.min("tag").over(holders).alias("cell"), F.max("tag").over(holders).alias("last"))
+            .where("cell <> last")
+            .select("cell", "tag", F.lit(True).alias("leads"))
+        )
+        met = by_rare_key.unionByName(self._met_by_prefix(described.select(tag, "n_shingles", "prefix")))
         weight = (F.min("n_shingles") + _SET_OVERHEAD).alias("weight")
         sets = self._sets.groupBy("set_key").agg(F.min("doc_key").alias("doc_key"), weight)
-        return met.select("cell", "tag").distinct().join(sets.select("*", tag), "tag").drop("tag")
+        members = met.groupBy("cell", "tag").agg(F.max("leads").alias("leads"))
+        return members.join(sets.select("*", tag), "tag").drop("tag")
+
+    def _met_by_prefix(self, sets: DataFrame) -> DataFrame:
+        """(cell, tag, leads) for each shingle of a `prefix` that can be the first one which two linked sets share.
+
+        Their overlap is then at most what is left from that shingle on, which is enough for partners up to some size,
+        the set's reach. Each must be within the other's reach, so the smaller one reaches its own size: it leads. A
+        set that does not lead only follows, and is dropped unless the shingle has a leader that suits it.
+        """
+        size, reach, leads = F.col("n_shingles"), F.col("reach"), F.col("leads")
+        held = (
+            sets.select("tag", size, F.posexplode("prefix").alias("place", "key"))
+            .withColumn("reach", F.expr(f"(n_shingles - place) * {100 + self._percent} div {self._percent}") - size)
+            .withColumn("leads", reach >= size)
+        )
+        leaders = held.groupBy("key").agg(
+            F.min(F.when(leads, F.col("tag"))).alias("cell"),
+            F.min(F.when(leads, size)).alias("smallest"),
+            F.max(F.when(leads, reach)).alias("farthest"),
+            (F.min("tag") != F.max("tag")).alias("is_shared"),
+        )
+        met = held.join(stage(leaders.where("is_shared AND cell IS NOT NULL")), "key")
+        return met.where((reach >= F.col("smallest")) & (size <= F.col("farthest"))).select("cell", "tag", "leads")
 
     def _labeled(self) -> DataFrame:
         """The sets with their `component`, without comparing all pairs of a large family of near copies.
@@ -116,20 +146,21 @@ class JaccardJoin:
         return F.ceil(F.sum(weight) / self._tile_shingles)
 
     def _all_tile_pairs(self, members: DataFrame) -> DataFrame:
-        """Give each member a `tile`, and a row for every `other` tile of its cell, unless both tiles are settled."""
-        is_settled, n_open, n_settled = F.col("is_settled"), F.col("n_open"), F.col("n_settled")
-        counts = _totals(
-            members,
-            "cell",
-            n_open=self._tile_count(F.when(is_settled, 0).otherwise(F.col("weight"))),
-            n_settled=self._tile_count(F.when(is_settled, F.col("weight")).otherwise(0)),
-        )
-        tile = F.when(is_settled, n_open + _drawn_tile(n_settled)).otherwise(_drawn_tile(n_open))
-        others = F.sequence(F.lit(0), F.when(is_settled, n_open).otherwise(n_open + n_settled) - 1)
+        """Give each member a `tile` of its role, and a row for every `other` tile of its cell that it has to meet."""
+        role, tiles = F.col("role"), F.col("tiles")
+        bits = F.when(F.col("is_settled"), _SETTLED).otherwise(0) + F.when(F.col("leads"), 0).otherwise(_FOLLOWER)
+        members = members.select("cell", "set_key", "component", "weight", bits.alias("role"))
+        weights = (F.when(role == each, F.col("weight")).otherwise(0) for each in range(_ROLES))
+        counts = _totals(members, "cell", tiles=F.array(*map(self._tile_count, weights)))
+
+        def tiles_to_meet(other_role: int) -> Column:
+            numbers = F.sequence(F.lit(other_role), _ROLES * tiles[other_role] - 1, F.lit(_ROLES))
+            return F.when((role.bitwiseAND(other_role) == 0) & (tiles[other_role] > 0), numbers).otherwise(F.array())
+
         return (
-            members.join(counts.where(n_open > 0), "cell")
-            .withColumn("tile", tile)
-            .withColumn("other", F.explode(others))
+            members.join(counts, "cell")
+            .withColumn("tile", role + _ROLES * _drawn_tile(tiles[role]))
+            .withColumn("other", F.explode(F.concat(*map(tiles_to_meet, range(_ROLES)))))
         )
 
     def _search(self, placed: DataFrame, search: Callable[[int, int, pa.Table], pa.Table], schema: str) -> DataFrame:

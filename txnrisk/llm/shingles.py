@@ -15,7 +15,7 @@ from txnrisk.llm.arrays import chained, changes, offsets_of, runs, split_words
 from txnrisk.llm.frames import document_key, text_or_empty
 
 CATALOG_SCHEMA = """
-    doc_key binary, doc_id long, set_key binary, n_shingles long, rare_keys array<long>, common_keys array<long>
+    doc_key binary, doc_id long, set_key binary, n_shingles long, rare_keys array<long>, prefix array<long>
 """
 COMMON_SHINGLES = 200_000
 
@@ -51,8 +51,9 @@ def catalog(docs: DataFrame, width: int, percent: int) -> DataFrame:
     common shingles, or the start and a common shingle, are neighbours in both, and that within a known prefix. The
     keys are those pairs of neighbours. Unlike single shingles, they are hardly ever shared by chance.
 
-    Boilerplate is ordered last, so that it seldom reaches a prefix. Where it does, its keys are listed apart, since
-    only they can have very many holders.
+    Boilerplate is ordered last, so that it seldom comes that early. Its pairs would bring all its holders together, so
+    they are left out of `rare_keys`. A set that loses a key this way lists its first single shingles as `prefix`: any
+    two similar sets of that kind have their first common shingle there, and its place bounds their overlap.
     """
     texts = docs.select(document_key().alias("doc_key"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     common, uses = _common_shingles(texts, width)
@@ -66,12 +67,12 @@ def catalog(docs: DataFrame, width: int, percent: int) -> DataFrame:
             # Copies of a set have the same keys, so one of them in each batch is enough.
             speakers = {name: place for place, name in enumerate(names)}
             keys = [
-                _neighbour_keys(own if speakers[name] == place else own[:0], common, uses, percent)
+                _keys(own if speakers[name] == place else own[:0], common, uses, percent)
                 for place, (own, name) in enumerate(zip(sets, names))
             ]
             sizes = pa.array([len(own) for own in sets], pa.int64())
             columns = [batch["doc_key"], batch["doc_id"], pa.array(names, pa.binary()), sizes, *map(_lists, zip(*keys))]
-            yield pa.record_batch(columns, ["doc_key", "doc_id", "set_key", "n_shingles", "rare_keys", "common_keys"])
+            yield pa.record_batch(columns, ["doc_key", "doc_id", "set_key", "n_shingles", "rare_keys", "prefix"])
 
     return texts.mapInArrow(describe, CATALOG_SCHEMA)
 
@@ -95,19 +96,17 @@ def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     return np.append(top["shingle"].to_numpy(), np.iinfo(np.int64).max), np.append(top["uses"].to_numpy(), 0)
 
 
-def _neighbour_keys(
-    own: np.ndarray, common: np.ndarray, uses: np.ndarray, percent: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _keys(own: np.ndarray, common: np.ndarray, uses: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     places = common.searchsorted(own)
     own_uses = uses[places] * (common[places] == own)
     # Before the first shared pair lie at most the set's own extra shingles, and one common shingle per difference.
     least_overlap = -(-percent * len(own) // 100)
-    prefix = len(own) - least_overlap + least_overlap * (100 - percent) // percent + 1
-    ordered = own[own_uses.argsort(kind="stable")[:prefix]].view(np.uint64)
+    extras, differences = len(own) - least_overlap, least_overlap * (100 - percent) // percent
+    ordered = own[own_uses.argsort(kind="stable")[: extras + differences + 1]].view(np.uint64)
     keys = np.concatenate((ordered[:1], chained(ordered[:-1], ordered[1:]))).view(np.int64)
     n_rare = len(own) - np.count_nonzero(own_uses)
     n_rare += n_rare > 0
-    return keys[:n_rare], keys[n_rare:]
+    return keys[:n_rare], ordered[: extras + 1 if n_rare < len(keys) else 0].view(np.int64)
 
 
 def _lists(parts: tuple[np.ndarray, ...]) -> pa.ListArray:
