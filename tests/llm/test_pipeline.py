@@ -39,6 +39,15 @@ def test_all_stages_but_the_last_keep_the_columns_of_an_empty_table(spark, tmp_p
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
 
 
+def test_columns_with_the_names_of_working_columns_pass_through_every_stage(spark, data_dir):
+    more = dict.fromkeys(("lang", "language", "score", "typical", "nearest", "role", "leads"), F.lit("xx"))
+    docs = given = documents(spark, [prose(seed, 60) for seed in range(3)]).withColumns(more)
+    for _, apply in corpus_pipeline.STAGES[:-1]:
+        docs = apply(spark, docs, data_dir)
+    assert sorted(docs.collect()) == sorted(given.collect()) and docs.columns == given.columns
+    assert corpus_pipeline.encode_tokens(spark, docs, data_dir).where("decodes_to_text").count() == 3
+
+
 def test_stages_keep_documents_without_any_lang_and_just_the_columns_they_were_given(spark, data_dir):
     docs = documents(spark, ["some words", "123", None]).withColumn("lang", F.lit(None).cast("string"))
     for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.redact_personal_data):
