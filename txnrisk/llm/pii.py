@@ -204,7 +204,9 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
         wide="encode(text, 'UTF-32')",
         reach=_running_sql("concat(array(0), spans.end)", "greatest({}, {})"),
     )
-    return docs.withColumn("text", F.expr(let_sql(f"IF(size(spans) > 0, {rebuilt}, text)", spans=_spans_sql(detector))))
+    redacted = F.expr(let_sql(f"IF(size(spans) > 0, {rebuilt}, text)", spans=_spans_sql(detector)))
+    # A one-row generator stops Spark from copying the formula into later filters, where a Python UDF over it fails.
+    return docs.withColumn("text", F.explode(F.array(redacted)))
 
 
 def _spans_sql(detector: Detector) -> str:
