@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, keeps_extra_columns, prose, runs_python
-from tests.support import assert_same_table, frame, rows, run_sql
+from tests.support import assert_same_table, frame, rows, run_sql, scanned
 from txnrisk.llm import contamination, postings, queries, queries_sql
 
 
@@ -82,6 +82,17 @@ def test_one_large_partition_becomes_many_small_segments_and_the_session_is_left
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
 
 
+def test_a_few_terms_read_only_their_pages_and_get_the_lists_that_a_full_scan_finds(spark, monkeypatch):
+    texts = [prose(seed, 100_000) for seed in range(6)]
+    index = contamination.scratch_index(documents(spark, texts).coalesce(1))
+    terms = frame(spark, [{"term": "ace"}, {"term": "neverseen"}], "term string")
+    sought = postings.posting_lists(index, terms)
+    assert scanned(sought, "numOutputRows") <= 600_000 / 5
+    assert sought.count() == sum(text.split().count("ace") for text in texts) > 0
+    monkeypatch.setattr(postings, "SOUGHT_TERMS", 0)
+    assert sought.exceptAll(postings.posting_lists(index, terms).select(sought.columns)).isEmpty()
+
+
 def test_the_query_equals_a_sliding_window_over_every_text(spark, data_dir):
     owners, expected = defaultdict(set), []
     for item in rows(queries.table(spark, data_dir, "benchmark")):

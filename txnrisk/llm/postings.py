@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from txnrisk.llm.frames import broadcast_if_fits, document_key, session_setting,
 SEGMENT_BYTES = 1 << 20
 # Beyond this many segments they grow instead, and their sorts may spill.
 MAX_SEGMENTS = 200_000
+# A segment has a few dozen Parquet pages, so more terms than this leave hardly any to skip.
+SOUGHT_TERMS = 32
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
@@ -70,6 +74,18 @@ def read_index(spark: SparkSession, folder: str) -> PositionalIndex:
     return PositionalIndex(_postings(spark, folder), documents, _texts(spark, folder))
 
 
+def posting_lists(index: PositionalIndex, terms: DataFrame) -> DataFrame:
+    """The stored postings of each `term`, and of any other term with the same hash.
+
+    Up to `SOUGHT_TERMS` are pushed into the scan, which then reads only their pages. More are selected by a join.
+    """
+    hashes = terms.select(_hash_of("term")).distinct().limit(SOUGHT_TERMS + 1).collect()
+    if len(hashes) > SOUGHT_TERMS:
+        return _lists_of(index.postings, terms)
+    # Parquet skips pages for each equality, but for an IN list only by its smallest and largest value.
+    return index.postings.where(reduce(or_, (F.col("term_hash") == each for (each,) in hashes), F.lit(False)))
+
+
 def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """(phrase_id, doc_key, start, positions) of every occurrence of `phrases`: distinct ids with their `words`.
 
@@ -81,13 +97,13 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     terms = stage(
         phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "term"))
     )
-    frequencies = stage(_lists_of(index.postings, terms).groupBy("term_hash").agg(F.count("*").alias("frequency")))
+    frequencies = stage(posting_lists(index, terms).groupBy("term_hash").agg(F.count("*").alias("frequency")))
     rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "offset"))
     counted = terms.select("*", _hash_of("term")).join(frequencies, "term_hash", "left")
     terms = stage(counted.select(*terms.columns, rarity.alias("rarity")))
 
     rarest = terms.where("rarity = 1").select("term", "phrase_id", "offset")
-    rare_lists = stage(_lists_of(index.postings, terms.where("rarity <= 2")))
+    rare_lists = stage(posting_lists(index, terms.where("rarity <= 2")))
     anchors = rare_lists.join(broadcast_if_fits(rarest), "term")
     proposed = anchors.selectExpr("phrase_id", "doc_key", "position - offset AS start")
     second = _intersect(proposed, terms.where("rarity = least(2, length)"), rare_lists, slop)
