@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingsError
-from txnrisk.llm.arrays import bytes_of
-from txnrisk.llm.frames import limit_arrow_batches, per_worker, text_or_empty
+from txnrisk.llm.arrays import bytes_of, in_pieces
+from txnrisk.llm.frames import ARROW_BATCH_BYTES, per_worker, text_or_empty
 from txnrisk.llm.pieces import SPLIT_PATTERN, Splitter
 from txnrisk.llm.transducer import MergeTransducer, Utf8Stream
 
@@ -56,7 +56,12 @@ class Codec:
         self._tokens = pa.array(tokens, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of non-null texts. The transducer reads each distinct piece of the batch once."""
+        """The ids of non-null texts, a few megabytes at a time however large the batch."""
+        lots = [self._encode_lot(lot) for lot in in_pieces(texts, ARROW_BATCH_BYTES)]
+        return pa.chunked_array(lots, pa.list_(pa.int32())).combine_chunks()
+
+    def _encode_lot(self, texts: pa.Array) -> pa.ListArray:
+        """The transducer reads each distinct piece of these texts once."""
         pieces, first_pieces = self._splitter.split(texts)
         distinct = pieces.dictionary_encode()
         ids, offsets = bytes_of(self._transducer.encode_all(distinct.dictionary).take(distinct.indices))
@@ -115,5 +120,4 @@ def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _codec(rows: DataFrame, vocabulary: Vocabulary) -> Callable[[], Codec]:
-    limit_arrow_batches(rows.sparkSession)
     return per_worker(rows.sparkSession, partial(Codec, vocabulary.pattern), dict(vocabulary.ranks))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,10 +68,10 @@ def broadcast_if_fits(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batch size, since working arrays are many times the size of the texts behind them."""
-    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > ARROW_BATCH_BYTES:
-        spark.conf.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Bound the Arrow batches of the jobs inside the block, since working arrays are many times their size."""
+    allowed = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    return session_setting(spark, _ARROW_BATCH_SETTING, str(min(allowed, ARROW_BATCH_BYTES)))
 
 
 def per_worker(spark: SparkSession, build: Callable[[Any], Built], source: Any) -> Callable[[], Built]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.errors import TooManyRowsError
 from txnrisk.llm.arrays import GOLDEN, changes, ranges, runs
-from txnrisk.llm.frames import broadcast_if_fits, document_key, keyed_rows, limit_arrow_batches, stage, text_or_empty
+from txnrisk.llm.frames import broadcast_if_fits, document_key, keyed_rows, small_batches, stage, text_or_empty
 from txnrisk.runtime import shuffle_partitions
 
 UNDETERMINED = "und"
@@ -100,7 +100,6 @@ class LanguageProfiles:
 def learn_profiles(docs: DataFrame, profile_size: int = 5000, longest: int = 5) -> LanguageProfiles:
     """Rank each language's n-grams by their exact counts over all rows with both a `text` and a `lang`."""
     spark, counter = docs.sparkSession, GramCounter.of(longest)
-    limit_arrow_batches(spark)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +123,8 @@ def learn_profiles(docs: DataFrame, profile_size: int = 5000, longest: int = 5)
     )
     # A language's vocabulary has no bound, so it is ranked in parts first, and only the parts' winners meet.
     finalists = most_used(totals, "lang", F.pmod(F.xxhash64("gram"), F.lit(shuffle_partitions(spark))))
-    entries = most_used(finalists, "lang").limit(MAX_PROFILE_ENTRIES + 1).toArrow().sort_by("gram")
+    with small_batches(spark):
+        entries = most_used(finalists, "lang").limit(MAX_PROFILE_ENTRIES + 1).toArrow().sort_by("gram")
     if len(entries) > MAX_PROFILE_ENTRIES:
         raise TooManyRowsError(f"more than {MAX_PROFILE_ENTRIES:,} profile entries; is `lang` a language code?")
     languages, places = np.unique(entries["lang"].to_numpy(), return_inverse=True)
@@ -138,7 +138,6 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles, document_size: in
     A null text, one without letters, and any text if no language was learned get `und` and 0. Equally near languages go
     to the first by name. Each row is judged alone, so ids and repeated rows do not matter.
     """
-    limit_arrow_batches(docs.sparkSession)
     judged = docs.withColumn("lang_pred", _nearest_language(profiles, document_size))
     return judged.withColumns({"lang_pred": F.col("lang_pred.language"), "lang_score": F.col("lang_pred.score")})
 
@@ -151,7 +150,6 @@ def keep_languages(
     document_size: int = 400,
 ) -> DataFrame:
     """The documents that `with_language` gives one of `languages`, by default any learned one, and `min_score`."""
-    limit_arrow_batches(docs.sparkSession)
     nearest = _nearest_language(profiles, document_size)
     wanted = [name for name in (profiles.languages if languages is None else languages) if name != UNDETERMINED]
     return docs.where(nearest["language"].isin(wanted) & (nearest["score"] >= min_score))
@@ -167,7 +165,6 @@ def keep_typical(
     `lang` names it and that are nearest to it; without such rows only `min_score` applies. Null texts and texts without
     letters go. Ids may be null, repeated rows share their fate, and an empty table stays empty.
     """
-    limit_arrow_batches(docs.sparkSession)
     nearest = _nearest_language(profiles, document_size).alias("nearest")
     judged = stage(docs.select(document_key().alias("doc_key"), "lang", nearest).select("doc_key", "lang", "nearest.*"))
     medians = judged.where("lang = language").groupBy("language").agg(F.median(F.round("score", 3)).alias("typical"))
@@ -180,7 +177,7 @@ def keep_typical(
 def _nearest_language(profiles: LanguageProfiles, document_size: int) -> Column:
     @F.arrow_udf("language string, score double")
     def nearest(texts: pa.Array) -> pa.Array:
-        found = [profiles.nearest(text, document_size) for text in texts.to_pylist()]
+        found = [profiles.nearest(text.as_py(), document_size) for text in texts]
         return pa.array(found, pa.struct({"language": pa.string(), "score": pa.float64()}))
 
     return nearest(text_or_empty())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.errors import SettingsError
 from txnrisk.llm.components import connected_components, relabel
-from txnrisk.llm.frames import broadcast_if_fits, document_key, keyed_rows, limit_arrow_batches, stage
+from txnrisk.llm.frames import broadcast_if_fits, document_key, keyed_rows, small_batches, stage
 from txnrisk.llm.shingles import catalog, shingle_sets
 from txnrisk.llm.signature_tree import SignatureTree
 
@@ -40,9 +40,9 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, width: int = 5, percent: int = 75, tile_shingles: int = 500_000) -> None:
         if not 50 < percent <= 100:
             raise SettingsError("the similarity must be above 50 and at most 100 percent")
-        limit_arrow_batches(docs.sparkSession)
         self._docs, self._width, self._percent, self._tile_shingles = docs, width, percent, tile_shingles
-        described = stage(catalog(docs, width, percent))
+        with small_batches(docs.sparkSession):
+            described = stage(catalog(docs, width, percent))
         self._sets = described.select("doc_key", "doc_id", "set_key", "n_shingles")
         self._members = stage(self._cell_members(described))
         speakers = broadcast_if_fits(stage(self._members.select("doc_key", "set_key").distinct()))

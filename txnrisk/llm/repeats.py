@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numeric import let
 from txnrisk.llm.arrays import GOLDEN, chained, changes, offsets_of, ranges, runs
-from txnrisk.llm.frames import broadcast_if_fits, digest, document_key, limit_arrow_batches, stage, text_or_empty
+from txnrisk.llm.frames import broadcast_if_fits, digest, document_key, small_batches, stage, text_or_empty
 from txnrisk.llm.suffix_array import suffix_arrays
 
 # Anchor lengths as shares of the window. At the last, a bucket holds only copies of one window.
@@ -37,11 +37,11 @@ def with_repeats_removed(docs: DataFrame, window: int = 200, bucket_bytes: int =
     a character. A null text counts as empty, ids may be null, and repeated rows are copies of each other like any
     others. An empty table stays empty. `bucket_bytes` bounds the text in one suffix array and changes no result.
     """
-    limit_arrow_batches(docs.sparkSession)
     data = text_or_empty().cast("binary")
     anchor_lengths = sorted({max(1, round(share * window)) for share in _ANCHOR_SHARES})
     texts = docs.select(document_key().alias("key"), data.alias("data"))
-    spans = _repeated_spans(texts, window, anchor_lengths, bucket_bytes)
+    with small_batches(docs.sparkSession):
+        spans = _repeated_spans(texts, window, anchor_lengths, bucket_bytes)
     # The two names that are added anyway carry the key and the spans through the join.
     listed = stage(
         spans.groupBy(F.col("key").alias("kept")).agg(F.collect_set(F.struct("start", "end")).alias("removed_spans"))

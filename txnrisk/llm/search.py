@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm import bit_slices
-from txnrisk.llm.frames import limit_arrow_batches, stage
+from txnrisk.llm.frames import small_batches, stage
 from txnrisk.llm.vectors import checked, quantised, saturated, unbounded
 from txnrisk.runtime import shuffle_partitions
 
@@ -35,7 +35,6 @@ def quantise(embeddings: DataFrame, scale: float = 256.0) -> DataFrame:
 
 def build_index(vectors: DataFrame) -> DataFrame:
     """Index all quantised vectors where they lie, without a shuffle. The result can be stored like any table."""
-    limit_arrow_batches(vectors.sparkSession)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +49,8 @@ def build_index(vectors: DataFrame) -> DataFrame:
                     [[each] for each in block], ["vec_ids", "lowest", "width", "dimensions", "slices"]
                 )
 
-    return stage(vectors.select("vec_id", "vector").mapInArrow(blocks, INDEX_SCHEMA))
+    with small_batches(vectors.sparkSession):
+        return stage(vectors.select("vec_id", "vector").mapInArrow(blocks, INDEX_SCHEMA))
 
 
 def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own: bool = True, block_queries: int = 2048) -> DataFrame:

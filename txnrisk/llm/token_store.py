@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 
 from txnrisk.errors import SettingsError
 from txnrisk.llm.arrays import changes, offsets_of, runs
-from txnrisk.llm.frames import ARROW_BATCH_BYTES, limit_arrow_batches, per_worker, text_or_empty
+from txnrisk.llm.frames import ARROW_BATCH_BYTES, per_worker, small_batches, text_or_empty
 from txnrisk.llm.perfect_hash import PerfectHash
 from txnrisk.llm.text_encoder import TextEncoder, ignores_white_space
 from txnrisk.runtime import shuffle_partitions
@@ -173,20 +173,20 @@ def write_token_store(
     dtype = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
     if by_word and not ignores_white_space(definition):
         raise SettingsError("this tokenizer encodes white space, so it cannot be applied word by word")
-    limit_arrow_batches(spark)
     files.make_folder(folder)
     store = TokenStore(files.uri(folder), dtype, end_id)
 
     encoder = per_worker(spark, partial(TextEncoder, by_word, dtype), definition)
-    (
+    written = (
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         .where(F.col("doc_id").isNotNull())
         .repartitionByRange(shards, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
         .mapInArrow(lambda batches: _write_shard(store, encoder(), batches), _LOCATION_SCHEMA)
-        .write.parquet(f"{folder}/keys")
     )
+    with small_batches(spark):
+        written.write.parquet(f"{folder}/keys")
     locations = spark.read.schema(_LOCATION_SCHEMA).parquet(f"{folder}/keys")
     tokens, n_keys = np.zeros(shards, np.int64), 0
     for shard, n_tokens, n_documents in locations.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect():
