@@ -11,8 +11,8 @@ from tests.scores import average_precision
 from tests.support import rows, setting, spark_jobs
 from tests.trees import FitRows, members, trees_of
 from txnrisk.models import learners
-from txnrisk.models.bins import CUTS_PER_CLASS
-from txnrisk.models.blocks import TASK_ROWS_SETTING, luck
+from txnrisk.models.bins import CUTS_PER_CLASS, Bins
+from txnrisk.models.blocks import TASK_ROWS_SETTING, Layout, luck
 from txnrisk.models.classifiers import INPUTS
 from txnrisk.models.experiments import ModelData, score_with_all
 from txnrisk.models.growth import MIN_GAIN, Sapling
@@ -138,6 +138,22 @@ def test_a_fit_under_a_mask_equals_one_on_those_rows_and_takes_no_more_jobs(spar
     assert fits["both"].classifier.nodes["cover"][0] > 1.1 * single["train"].nodes["cover"][0]
 
 
+@pytest.mark.parametrize("n_splits", [0, 1, 62, 255, 256, 700])
+def test_each_row_gets_the_value_of_the_leaf_that_a_walk_from_the_root_ends_in(n_splits):
+    draw, layout = np.random.default_rng(n_splits), Layout([0, 1, 2], [[3, 4]], np.ones(5))
+    bins = Bins.of([np.linspace(0.05, 0.95, 19)] * 3, layout)
+    columns = np.column_stack([draw.random((500, 3)), draw.integers(0, 3, 500)])
+    inputs, ends, splits = layout.unpacked(columns), np.zeros(500, int), []
+    for number in range(n_splits):
+        node, candidate = int(draw.choice(ends)), int(draw.integers(len(bins.input_no)))
+        goes_right = inputs[:, bins.input_no[candidate]] > bins.threshold[candidate]
+        ends = np.where(ends == node, 2 * number + 1 + goes_right, ends)
+        splits.append((node, candidate))
+    values = draw.random(2 * n_splits + 1)
+    assert np.array_equal(bins.leaf_values(bins.codes(columns), splits, values), values[ends])
+    assert not len(bins.leaf_values(bins.codes(columns[:0]), splits, values))
+
+
 def test_cuts_follow_each_class_over_all_partitions(data):
     fit = FitRows.of(data, "train", partitions=7)
     assert np.array_equal(fit.bins.threshold, FitRows.of(data, "train").bins.threshold)
