@@ -166,7 +166,9 @@ def keep_typical(
     letters go. Ids may be null, repeated rows share their fate, and an empty table stays empty.
     """
     nearest = _nearest_language(profiles, document_size).alias("nearest")
-    judged = stage(docs.select(document_key().alias("doc_key"), "lang", nearest).select("doc_key", "lang", "nearest.*"))
+    keyed = docs.select(document_key().alias("doc_key"), "lang", nearest)
+    with small_batches(docs.sparkSession):
+        judged = stage(keyed.select("doc_key", "lang", "nearest.*"))
     medians = judged.where("lang = language").groupBy("language").agg(F.median(F.round("score", 3)).alias("typical"))
     compared = judged.join(broadcast_if_fits(stage(medians)), "language", "left")
     is_low = F.col("score") < F.greatest(share * F.col("typical"), F.lit(min_score))
