@@ -1,10 +1,13 @@
 """Passes over blocks of training rows."""
 
 import os
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from txnrisk.models.blocks import summed
+from txnrisk.models.bins import Bins, coded
+from txnrisk.models.blocks import Layout, _joined, summed
 
 
 @pytest.mark.parametrize("count", [5, 40])
@@ -18,3 +21,16 @@ def test_the_measures_of_blocks_are_added_in_order_and_not_on_the_driver(spark,
 
     blocks = spark.sparkContext.parallelize(range(count), count + 2)
     assert summed(blocks, lambda block: {"seen": [block]}, add) == {"seen": list(range(count))}
+
+
+def test_a_block_is_built_and_coded_without_a_second_copy_of_its_rows():
+    record = np.dtype([("key", "u8"), ("columns", "f8", (30,)), ("label", "?"), ("copies", "u2", (1,))])
+    batch, bins = np.ones(1000, record), Bins.of([np.array([0.5])] * 30, Layout(range(30), [], np.ones(30)))
+    batch["columns"] = np.random.default_rng(0).random((1000, 30))
+    tracemalloc.start()
+    try:
+        (block,) = _joined(record, (batch.tobytes() for _ in range(50)))
+        codes, peak = coded({0: bins}, block)[0][1], tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(codes.T, np.tile(batch["columns"] > 0.5, (50, 1))) and peak < 1.6 * 50 * batch.nbytes
