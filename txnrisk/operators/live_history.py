@@ -14,7 +14,7 @@ from functools import reduce
 from operator import add, or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DAY, HOUR, floor_to
@@ -25,8 +25,9 @@ from txnrisk.operators.ordered import max_before, min_before, plan_slices, with_
 from txnrisk.runtime import materialize, union_all
 from txnrisk.schemas import ENTITIES
 
-# The `grain` of a stored mark is the length of the period that it totals, or this for one event.
-SINGLE = 0
+# The `grain` of a stored mark is the length of the period that it totals, or one of these for one event. An event that
+# is alone in its entity's hour or day serves as that total too, which is then not stored.
+SINGLE, ALONE_IN_HOUR, ALONE_IN_DAY = 0, 1, 2
 
 # Question 0 is about everything up to the event; the others about what lies beyond each span.
 _AGES = [0, *(length + 1 for length in SPANS.values())]
@@ -44,20 +45,52 @@ class Extent(NamedTuple):
     lateness: int
 
 
+def is_single() -> Column:
+    """Whether a stored mark is that of one event."""
+    return F.col("grain") <= ALONE_IN_DAY
+
+
 def past_marks(events: DataFrame) -> DataFrame:
     """Events as the history keeps them, each still a total of its own. Without `received_at` they arrived first."""
     parties = (F.struct(F.lit(name).alias("kind"), F.col(f"{name}_id").alias("entity_id")) for name in ENTITIES)
     marks = _as_marks(events, "transaction_id").select("*", F.inline(F.array(*parties)))
-    of_customer = (F.when(F.col("kind") == "customer", F.col(it)).alias(it) for it in ("transaction_id", "merchant_id"))
-    return _at_grains(marks.select(*TIMELINE, *DETAILS, *WEIGHTS, *of_customer), SINGLE, HOUR, DAY)
+    # A merchant's history is only ever counted and summed.
+    details = "transaction_id", "merchant_id", "latitude", "longitude"
+    marks = marks.withColumns({name: F.when(F.col("kind") == "customer", F.col(name)) for name in details})
+    return _at_grains(marks.select(*TIMELINE, *DETAILS, *WEIGHTS, *details[:2]), SINGLE, HOUR, DAY)
 
 
 def with_totals(marks: DataFrame) -> DataFrame:
-    """The single ones of `past_marks`, and one total for each entity's hour and day. Its time is its latest event's."""
-    singles = marks.where(F.col("grain") == SINGLE)
-    period = F.col("micros") - F.pmod("micros", "grain")
-    totals = _at_grains(singles, HOUR, DAY).groupBy(*TIMELINE, "grain", period).agg(*summary_mark())
-    return union_all([singles, totals.select(*TIMELINE, "grain", "latest.*", *WEIGHTS)])
+    """The single ones of `past_marks`, and one total for each entity's hour and day. Its time is its latest event's.
+
+    A period with one event gets no total of its own. Only the single marks are shuffled, and only once: into ranges of
+    month, entity and day, in which the result stays.
+    """
+    micros, grain = F.col("micros"), F.col("grain")
+    periods = {"month": floor_to(micros, LONGEST_SPAN), "day": floor_to(micros, DAY)}
+    singles = marks.where(is_single()).drop("grain").withColumns(periods)
+    dealt = singles.repartitionByRange("month", "entity_id", "day").withColumn("hour", floor_to(micros, HOUR))
+
+    # Both windows run on one sort. The last mark of a period has its running totals, and is repeated with them.
+    own_day = "month", "entity_id", "day", "kind"
+    windows = {
+        DAY: Window.partitionBy(*own_day).orderBy("hour", *DETAILS),
+        HOUR: Window.partitionBy(*own_day, "hour").orderBy(*DETAILS),
+    }
+    for length, window in windows.items():
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = {f"{name}_{length}": F.sum(name).over(so_far) for name in WEIGHTS}
+        dealt = dealt.withColumns(running | {f"next_{length}": F.lead("micros").over(window)})
+    has_others = {length: (F.col(f"payments_{length}") > 1) | F.isnotnull(f"next_{length}") for length in windows}
+    own = F.when(has_others[HOUR], SINGLE).when(has_others[DAY], ALONE_IN_HOUR).otherwise(ALONE_IN_DAY)
+    ends = (F.when(has_others[length] & F.isnull(f"next_{length}"), length) for length in windows)
+    repeated = dealt.withColumn("grain", F.explode(F.array(own, *ends))).where(grain.isNotNull())
+
+    def total(name: str) -> Column:
+        return F.coalesce(*(F.when(grain == length, F.col(f"{name}_{length}")) for length in windows), name)
+
+    ids = {name: F.when(is_single(), F.col(name)) for name in ("transaction_id", "merchant_id")}
+    return repeated.withColumns({name: total(name) for name in WEIGHTS} | ids).select(marks.columns)
 
 
 def gather_marks(arrivals: DataFrame, past: DataFrame | None, extent: Extent) -> DataFrame:
@@ -66,7 +99,7 @@ def gather_marks(arrivals: DataFrame, past: DataFrame | None, extent: Extent) ->
     marks = [_questions(new)]
     if past is not None:
         marks.append(_condensed(past.where(is_needed(extent)), extent))
-        visits = past.where((F.col("grain") == SINGLE) & (F.col("kind") == "customer"))
+        visits = past.where(is_single() & (F.col("kind") == "customer"))
         visits = visits.where(F.col("micros").between(extent.first - HOUR, extent.last))
         recent = new.unionByName(visits.withColumnRenamed("entity_id", "customer_id").select(new.columns))
     return materialize(union_all([*marks, _visit_marks(recent)]))
@@ -87,6 +120,8 @@ def is_needed(extent: Extent) -> Column:
     return F.expr(
         f"""micros BETWEEN {first - LONGEST_SPAN} AND {last} AND (
             grain = {SINGLE} AND {has_edge(HOUR)}
+            OR grain = {ALONE_IN_HOUR} AND {has_edge(DAY)}
+            OR grain = {ALONE_IN_DAY}
             OR grain = {HOUR} AND {has_edge(DAY)} AND NOT {has_edge(HOUR)}
             OR grain = {DAY} AND NOT {has_edge(DAY)})"""
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.errors import HistoryUnavailableError
 from txnrisk.functions.clock import DAY, HOUR
 from txnrisk.operators.history import LONGEST_SPAN
-from txnrisk.operators.live_history import SINGLE, Extent, gather_marks, past_marks, with_totals
+from txnrisk.operators.live_history import ALONE_IN_DAY, Extent, gather_marks, is_single, past_marks, with_totals
 from txnrisk.runtime import union_all
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources.files import Files, is_storage_error
@@ -54,9 +54,11 @@ class EventHistory:
         self._tables, self._path = tables, path
         self._lateness = round(settings.timeliness.max_age_hours * HOUR)
         # Time comes before the entity, so that a large batch skips by time and a small one by both.
-        period = F.floor(F.col("micros") / F.when(F.col("grain") == DAY, LONGEST_SPAN).otherwise(DAY))
+        period = F.floor(F.col("micros") / F.when(F.col("grain").isin(DAY, ALONE_IN_DAY), LONGEST_SPAN).otherwise(DAY))
         order = ["grain", period, "entity_id", "micros"]
-        self._lookups = [Lookup(it, f"{path}/{it.name}", order, _joining, with_totals, "entity_id") for it in tables]
+        self._lookups = [
+            Lookup(it, f"{path}/{it.name}", order, _joining, with_totals, "entity_id", is_ranged=True) for it in tables
+        ]
 
     @classmethod
     def of_scorer(cls, store: LiveStore, settings: Settings = DEFAULTS) -> EventHistory:
@@ -85,7 +87,7 @@ class EventHistory:
 
     def events(self) -> DataFrame:
         """The `transaction_id` of each event that is kept, and when it `expires_at`."""
-        own = self.read().where((F.col("grain") == SINGLE) & (F.col("kind") == "customer"))
+        own = self.read().where(is_single() & (F.col("kind") == "customer"))
         return own.select("transaction_id", F.timestamp_micros(F.col("micros") + self._lifetime).alias("expires_at"))
 
     def clean(self, clock: int | None = None) -> list[str]:

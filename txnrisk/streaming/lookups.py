@@ -37,8 +37,9 @@ class Lookup:
     """The `rows_of` a growing table's parts, and of a `seed`, in a few runs that are sorted by `order`.
 
     New parts are merged with the runs that are at most twice their size. So n parts are read as about log n runs, and a
-    row is rewritten about as often. `roll_up` may total rows as they are merged, and the column `key` gets Bloom
-    filters. A lookup that is lost is rebuilt from its table, unless it `replaces_parts`.
+    row is rewritten about as often. `roll_up` may total rows as they are merged; its result is shuffled into ranges
+    unless it `is_ranged` already. The column `key` gets Bloom filters. A lookup that is lost is rebuilt from its table,
+    unless it `replaces_parts`.
     """
 
     table: AppendTable
@@ -49,6 +50,7 @@ class Lookup:
     key: str | None = None
     seed: Callable[[], DataFrame] | None = None
     replaces_parts: bool = False
+    is_ranged: bool = False
 
     def read(self, spark: SparkSession | None = None, with_loose_parts: bool = True) -> DataFrame:
         """All rows. Filters on the result reach the runs' files, under the settings of `spark` if that is given."""
@@ -113,6 +115,7 @@ class Lookup:
             merged.append(newest)
         rows = self._rows(contents, merged, loose)
         rows = self.roll_up(rows if is_expired is None else rows.where(~is_expired))
+        rows = rows if self.is_ranged else rows.repartitionByRange(*self.order)
         version, through = contents["version"] + 1, contents["through"] | {writer_of(part): part for part in loose}
         with files.temporary_folder(f"{self.path}/_drafts") as scratch:
             write_sorted(rows, draft := f"{scratch}/run", self.order, self.key)

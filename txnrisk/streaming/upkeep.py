@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DAY, micros_of
 from txnrisk.operators.ordered import first_per_key, with_position
-from txnrisk.runtime import side_by_side, union_all
+from txnrisk.runtime import is_small, materialize, side_by_side, union_all
 from txnrisk.settings import DEFAULTS, Settings
 from txnrisk.sources.reports import write_json
 from txnrisk.sources.tables import temporary_table
@@ -36,8 +36,7 @@ def load_history(store: LiveStore, transactions: DataFrame, settings: Settings =
         ]
     )
     known = union_all(table.read_added().select("transaction_id") for table in (store.loaded, store.predictions))
-    distinct = first_per_key(offered, ["transaction_id"], [F.col("merchant_latitude").isNull()])
-    with temporary_table(distinct.join(known, "transaction_id", "left_anti")) as new:
+    with temporary_table(_distinct(offered).join(known, "transaction_id", "left_anti")) as new:
         count, latest = new.agg(F.count("*"), F.max(F.unix_micros("event_timestamp"))).first()
         if count:
             store.note_load(latest)
@@ -96,6 +95,17 @@ def working_state(store: LiveStore, settings: Settings = DEFAULTS) -> DataFrame:
     return union_all([*items, counts]).select(*_ITEM_COLUMNS)
 
 
+def _distinct(payments: DataFrame) -> DataFrame:
+    """One row per transaction, with its place if any has one. Where repeats are few, only they are shuffled whole."""
+    hashed = payments.withColumn("id_hash", F.xxhash64("transaction_id"))
+    repeated = materialize(hashed.groupBy("id_hash").count().where("count > 1").select("id_hash"))
+    rule = ["transaction_id"], [F.col("merchant_latitude").isNull()]
+    if not is_small(repeated):
+        return first_per_key(payments, *rule)
+    lone, contested = (hashed.join(F.broadcast(repeated), "id_hash", how) for how in ("left_anti", "left_semi"))
+    return lone.unionByName(first_per_key(contested, *rule)).drop("id_hash")
+
+
 def _snapshot_lifetime(settings: Settings) -> int:
     return round(settings.snapshot_days * DAY)
 
