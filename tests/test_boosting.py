@@ -162,3 +162,13 @@ def test_cuts_follow_each_class_over_all_partitions(data):
         for label in (0, 1):
             sizes = np.bincount(fit.bins.cuts[number].searchsorted(fit.inputs[fit.labels == label, number]))
             assert sizes.max() <= 3 * sizes.sum() / CUTS_PER_CLASS
+
+
+def test_rows_of_one_partition_are_scored_on_all_cores_and_sweeps_equal_walks(spark, data):
+    models = data.training_set("train").fit({name: replace(it, rounds=6) for name, it in learners.boosters().items()})
+    scored = score_with_all(data.encoded("tune").coalesce(1), models)
+    assert scored.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    cases = FitRows.of(data, "tune").inputs
+    cases[::7, 0] = np.nan
+    for trees in (model.trees() for model in models.values()):
+        assert trees._suits_sweeps and np.array_equal(trees._sweep(cases), trees._descend(cases))
