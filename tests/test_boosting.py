@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.scores import average_precision
-from tests.support import rows, setting, spark_jobs
+from tests.support import physical_plan, rows, setting, spark_jobs
 from tests.trees import FitRows, members, trees_of
 from txnrisk.models import learners
 from txnrisk.models.bins import CUTS_PER_CLASS, Bins
 from txnrisk.models.blocks import TASK_ROWS_SETTING, Layout, luck
-from txnrisk.models.classifiers import INPUTS
+from txnrisk.models.classifiers import INPUTS, BoostedTrees, Trained
 from txnrisk.models.experiments import ModelData, score_with_all
 from txnrisk.models.growth import MIN_GAIN, Sapling
 from txnrisk.operators.splits import labeled
@@ -172,3 +172,27 @@ def test_rows_of_one_partition_are_scored_on_all_cores_and_sweeps_equal_walks(sp
     cases[::7, 0] = np.nan
     for trees in (model.trees() for model in models.values()):
         assert trees._suits_sweeps and np.array_equal(trees._sweep(cases), trees._descend(cases))
+
+
+def test_a_large_booster_is_saved_in_pieces_and_never_as_part_of_a_plan(spark, tmp_path):
+    tree_no, node_no = np.divmod(np.arange(60_000), 3)
+    splits = {"input_no": tree_no % 7, "threshold": tree_no / 7, "left_no": 1, "right_no": 2}
+    stumps = pd.DataFrame(
+        {
+            "tree_no": tree_no,
+            "node_no": node_no,
+            **{name: np.where(node_no == 0, value, np.nan) for name, value in splits.items()},
+            "cover": 1.0,
+            "value": np.where(node_no == 0, np.nan, tree_no / 3 - node_no),
+        }
+    )
+    model = BoostedTrees(stumps, {"rounds": 20_000}, -1.5)
+    table = model.node_table(spark)
+    assert "LocalTableScan" not in physical_plan(table)
+    assert {kind for name, kind in table.dtypes if name.endswith("_no")} == {"int"}
+    model.save(spark, str(tmp_path))
+    files = spark.read.parquet(f"{tmp_path}/nodes").groupBy(F.input_file_name()).count()
+    assert max(row["count"] for row in rows(files)) <= 15_000
+    loaded = Trained.load(spark, str(tmp_path))
+    pd.testing.assert_frame_equal(loaded.nodes, stumps, check_dtype=False, check_exact=True)
+    assert (loaded.settings, loaded.base_margin) == (model.settings, model.base_margin)
