@@ -17,6 +17,7 @@ from txnrisk.sources.files import Files
 from txnrisk.sources.tables import AppendTable
 from txnrisk.streaming import lookups, outbox, upkeep
 from txnrisk.streaming.history import EventHistory
+from txnrisk.streaming.runner import without_state_count
 from txnrisk.streaming.scoring import Scorer
 from txnrisk.streaming.store import LiveStore
 
@@ -182,3 +183,15 @@ def test_cleanups_drop_what_has_expired_and_change_no_score(spark, new_system, b
         on_disk = spark.read.parquet(*(str(file) for folder in folders for file in Path(folder).rglob("*.parquet")))
         assert on_disk.agg(F.min("transaction_id")).first()[0] == oldest
     assert store.predictions.read().count() == 6 and store.fetch(["txn0000"]).count() == 1
+
+
+def test_a_job_that_does_not_count_its_state_reads_each_key_once(spark, new_system, bundle):
+    system = new_system(prediction_seed=[prediction(number) for number in range(1000, 1200)])
+    system.send(topics.TRANSACTIONS, [sent(number, HOUR) for number in (1, 2, 1000)])
+    with without_state_count(spark):
+        query = Scorer(system.store, system.broker, bundle).start(system.events)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    # The metric covers the reads made while saving, after each key was read to restore it.
+    assert (state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]) == (202, 0)
+    assert set(keyed(loop_outcome(system))) == {"txn0001", "txn0002"}

@@ -9,7 +9,7 @@ earlier arrival slices, with one summary mark per arrival slice standing in for
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numeric import constant
 from txnrisk.operators.ordered import MAX_SLICES, Slicing, plan_slices, slice_rows
-from txnrisk.runtime import ship_with_tasks
+from txnrisk.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -58,20 +58,23 @@ def look_back(marks: DataFrame, ages: Sequence[int]) -> DataFrame:
     totals = ", ".join(f"{weight}_{index} double" for index in range(len(ages)) for weight in WEIGHTS)
     latest = marks.select(F.struct(*DETAILS)).schema[0].dataType.simpleString()
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        return _answer(bucket, ages)
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if bucket := list(batches):
+            yield from _answer(pa.Table.from_batches(bucket), ages).to_batches()
 
+    # A partition is a bucket, so nothing has to be sorted into groups.
     return (
         work.withColumn("bucket", F.pmod(F.xxhash64(*TIMELINE, "block"), F.lit(buckets)).cast("int"))
         .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(answer, f"kind string, arrived bigint, message_id bigint, {totals}, latest {latest}")
+        .drop("bucket")
+        .mapInArrow(answer, f"kind string, arrived bigint, message_id bigint, {totals}, latest {latest}")
     )
 
 
 def _across_arrival_slices(marks: DataFrame, by_arrival: Slicing, ages: Sequence[int]) -> DataFrame:
     """The marks of cut timelines again, in blocks of time, each taking its arrival slice as its turn."""
-    cut = by_arrival.with_slice(marks.where(by_arrival.is_cut()), "turn").withColumn("tie", F.lit(0))
+    # These marks are read seven times, and no scan of all marks could skip to them.
+    cut = materialize(by_arrival.with_slice(marks.where(by_arrival.is_cut()), "turn")).withColumn("tie", F.lit(0))
     each_question = [{"bit": 1 << index, "age": age} for index, age in enumerate(ages)]
     questions = (
         cut.drop(*WEIGHTS)
@@ -129,7 +132,17 @@ def _answer(bucket: pa.Table, ages: Sequence[int]) -> pa.Table:
     places = block[counting] * stride + np.searchsorted(times, micros[counting])
     up_to = np.searchsorted(times, micros[asker] - np.asarray(ages)[question], side="right")
     start, stop = np.searchsorted(places, [block[asker] * stride, block[asker] * stride + up_to])
-    sums, last = _range_totals(turn[counting], weights, start, stop, turn[asker])
+
+    # Marks mostly arrive in time order. A range counts whole up to the first mark of its block that is not before the
+    # asker's turn, so only what follows that one has to be searched.
+    due = block * (turn.max() + 1) + turn
+    whole = np.minimum(np.searchsorted(np.maximum.accumulate(due[counting]), due[asker]), stop)
+    running = _running_totals(weights)
+    sums, last = running.take(whole, axis=0) - running.take(start, axis=0), np.where(whole > start, whole - 1, -1)
+    if len(mixed := np.flatnonzero(whole + 1 < stop)):
+        more, later = _range_totals(turn[counting], weights, whole[mixed] + 1, stop[mixed], turn[asker[mixed]])
+        sums[mixed] += more
+        last[mixed] = np.maximum(last[mixed], later)
 
     totals = np.zeros((len(ages), len(WEIGHTS), len(askers)))
     totals[question, :, asker_no] = sums
@@ -155,6 +168,11 @@ def _dense_rank(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return rank
 
 
+def _running_totals(weights: np.ndarray) -> np.ndarray:
+    """The total weights before each item, and then those of all."""
+    return np.concatenate([np.zeros((1, weights.shape[1])), np.cumsum(weights, axis=0)])
+
+
 def _range_totals(
     turns: np.ndarray, weights: np.ndarray, start: np.ndarray, stop: np.ndarray, before: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +192,7 @@ def _range_totals(
         goes_high = before >> bit & 1 == 1
 
         gains = np.flatnonzero(goes_high & (low_stop > low_start))
-        running = np.concatenate([np.zeros((1, weights.shape[1])), np.cumsum(weights[lows], axis=0)])
+        running = _running_totals(weights.take(lows, axis=0))
         totals[gains] += running[low_stop[gains]] - running[low_start[gains]]
         last[gains] = np.maximum(last[gains], lows[low_stop[gains] - 1])
 

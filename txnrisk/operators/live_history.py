@@ -129,13 +129,18 @@ def is_needed(extent: Extent) -> Column:
 
 def with_live_history(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the history columns to new events, from the marks gathered for them."""
+    parts: list[Column] = []
+
+    def part(kind: str, value: Column) -> Column:
+        parts.append(F.when(F.col("kind") == kind, value).alias(name := f"part_{len(parts)}"))
+        return F.col(name)
 
     def sliding(entity: str, weight: str, span: str) -> Column:
-        return F.sum(F.when(F.col("kind") == entity, F.col(f"{weight}_0") - F.col(f"{weight}_{_QUESTION[span]}")))
+        return F.sum(part(entity, F.col(f"{weight}_0") - F.col(f"{weight}_{_QUESTION[span]}")))
 
     columns = {
-        "customer_merchants_1h": F.sum(F.when(F.col("kind") == _VISITS, F.col("payments_0"))),
-        "customer_previous": F.max(F.when(F.col("kind") == "customer", F.col("latest"))),
+        "customer_merchants_1h": F.sum(part(_VISITS, F.col("payments_0"))),
+        "customer_previous": F.max(part("customer", F.col("latest"))),
     }
     for entity in ENTITIES:
         for span in COUNT_SPANS[entity]:
@@ -143,7 +148,9 @@ def with_live_history(arrivals: DataFrame, marks: DataFrame) -> DataFrame:
         for span in SPEND_SPANS[entity]:
             cents, dust = (sliding(entity, weight, span) for weight in ("cents", "dust"))
             columns[f"{entity}_spend_{span}"] = join_dollars(cents, dust)
-    history = look_back(marks, _AGES).groupBy(*ARRIVED).agg(*(value.alias(name) for name, value in columns.items()))
+    # An event's few answers come from different tasks, so sorting them to add up before the shuffle would be in vain.
+    answers = look_back(marks, _AGES).select(*ARRIVED, *parts).repartition(*ARRIVED)
+    history = answers.groupBy(*ARRIVED).agg(*(value.alias(name) for name, value in columns.items()))
     # Spark cannot estimate the size of a micro-batch, so it must not choose to broadcast one.
     placed = arrivals.withColumn("arrived", F.unix_micros("received_at"))
     return placed.join(history.hint("merge"), list(ARRIVED)).drop("arrived")

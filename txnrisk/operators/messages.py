@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import strict_json
 from txnrisk.functions.clock import HOUR, MINUTE, utc_date
-from txnrisk.functions.numeric import constant
 from txnrisk.functions.risk import category_value, is_alert
 from txnrisk.functions.strict_json import Member, flag, moment, number, serialize, string, whole_number
 from txnrisk.functions.text import matches
@@ -90,14 +89,15 @@ def _decode(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     names, payload = [field.name for field in fields], F.col("payload")
     texts, variants = F.col("_texts"), F.col("_variants")
-    extras = F.array_except(F.map_keys(texts), constant(names, "array<string>"))
+    # A strict object has no key twice, so counting its known members is enough.
+    extras = F.array_size(F.map_keys(texts)) - reduce(add, (variants[name].isNotNull().cast("int") for name in names))
     parsed = (
         messages.where(payload.isNotNull())
         .withColumns({"_sealed": strict_json.parse_sealed(payload), "_texts": strict_json.member_texts(payload)})
         .withColumn("_variants", strict_json.member_variants(F.col("_sealed"), payload, names))
         .select(
             *messages.columns,
-            F.when(variants.isNotNull(), F.array_size(extras)).alias("_extras"),
+            F.when(variants.isNotNull(), extras).alias("_extras"),
             *(
                 column.alias(f"_{name}_{part}")
                 for name in names

@@ -17,6 +17,7 @@ from txnrisk.schemas import NUMERIC_FEATURES, WARM_START_FEATURES
 from txnrisk.settings import utc
 from txnrisk.sources.topics import LABELS, TRANSACTIONS, FolderBroker, replay
 from txnrisk.streaming import feedback, intake, metering, outbox, upkeep
+from txnrisk.streaming.runner import without_state_count
 from txnrisk.streaming.scoring import Scorer
 from txnrisk.streaming.store import LiveStore
 
@@ -153,7 +154,9 @@ def _looped(
         upkeep.load_history(store, loaded)
     cleanups = upkeep.Cleanups(store, clocks=[utc(clock) for clock in clocks])
     scorer = Scorer(store, broker, deployed_bundle(spark, data_dir), cleanups=cleanups)
-    scorer.start_loop(_replayed(spark, data_dir, TRANSACTIONS, LABELS)).awaitTermination()
+    with without_state_count(spark):
+        loop = scorer.start_loop(_replayed(spark, data_dir, TRANSACTIONS, LABELS))
+    loop.awaitTermination()
     return store
 
 
